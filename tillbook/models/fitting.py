@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import array_total
 from tillbook.functions.text import or_default
 
 # A trait gets a weight of its own if it is among the most common and was seen often enough.
 _MAX_TRAITS = 2000
 _MIN_TRAIT_ROWS = 10
 
+# Keeps an estimate finite even for inputs far outside anything that was learned from.
+_MAX_LOGARITHM = 30.0
+
 # Probabilities closer than this count as tied in the ROC curve, which bounds its number of points.
 _ROC_RESOLUTION = 1e-4
 
@@ -35,48 +40,51 @@ def trait(name: str, value: Column | str) -> Column:
 
 
 def features(numbers: list[Column], traits: Column | None = None) -> list[Column]:
-    """The two input columns of a model, from non-null numbers and an array of traits."""
+    """The input columns of a model, from non-null numbers and an array of distinct traits."""
     return [
         F.array(*(number.cast("double") for number in numbers)).alias("numbers"),
         *([] if traits is None else [traits.alias("traits")]),
     ]
 
 
-def with_probability(training: DataFrame, rows: DataFrame, label: Column, name: str) -> DataFrame:
-    """Learn the boolean ``label`` by logistic regression, and add its probability to ``rows``."""
-    learner = LogisticRegression(regParam=0.01, tol=1e-4)
-    return _fit_and_apply(learner, training, rows, label, name, vector_to_array("probability")[1])
+def learn_probability(training: DataFrame, label: str) -> Column:
+    """Fit a logistic regression, and return the expression for the probability of the boolean ``label``."""
+    log_odds = _linear_score(LogisticRegression(regParam=0.01, tol=1e-4), training, F.col(label).cast("double"))
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def with_estimate(training: DataFrame, rows: DataFrame, label: Column, name: str) -> DataFrame:
-    """Learn the non-negative ``label`` by least squares on its logarithm, and add the estimate to ``rows``.
+def learn_estimate(training: DataFrame, label: str) -> Column:
+    """Fit least squares to the logarithm of a non-negative ``label``, and return the expression that estimates it.
 
     Effects thus multiply, and the estimate aims at the median, which minimises absolute error.
     """
-    learner = LinearRegression(regParam=0.001, solver="normal")
-    estimate = F.greatest(F.expm1(F.least("prediction", F.lit(30.0))), F.lit(0.0))
-    return _fit_and_apply(learner, training, rows, F.log1p(label), name, estimate)
+    logarithm = _linear_score(LinearRegression(regParam=0.001, solver="normal"), training, F.log1p(label))
+    return F.expm1(F.greatest(F.least(logarithm, F.lit(_MAX_LOGARITHM)), F.lit(0.0)))
+
 
+def _linear_score(learner: Estimator, training: DataFrame, label: Column) -> Column:
+    """The fitted linear function as a plain expression over ``features``; 0 with nothing to learn from.
 
-def _fit_and_apply(
-    learner: Estimator, training: DataFrame, rows: DataFrame, label: Column, name: str, output: Column
-) -> DataFrame:
-    """With nothing to learn from, the output is 0."""
+    The fitted model itself is not shipped to tasks. It holds on to the session, which in Spark 4.1 can
+    no longer be serialized once any query has observed a metric.
+    """
     if training.isEmpty():
-        return rows.withColumn(name, F.lit(0.0))
+        return F.lit(0.0)
+    examples = training.withColumns({"label": label, "features": array_to_vector("numbers")})
+    known_traits: list[str] = []
     if "traits" in training.columns:
-        numbers = "number_vector"
-        stages = [
-            CountVectorizer(
-                inputCol="traits", outputCol="trait_vector", vocabSize=_MAX_TRAITS, minDF=_MIN_TRAIT_ROWS, binary=True
-            ),
-            VectorAssembler(inputCols=[numbers, "trait_vector"], outputCol="features"),
-        ]
-    else:
-        numbers, stages = "features", []
-    as_vector = {numbers: array_to_vector("numbers")}
-    model = Pipeline(stages=[*stages, learner]).fit(training.withColumns({**as_vector, "label": label.cast("double")}))
-    return model.transform(rows.withColumns(as_vector)).select(*rows.columns, output.alias(name))
+        encoder = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS, minDF=_MIN_TRAIT_ROWS)
+        encoding = encoder.fit(training)
+        if known_traits := encoding.vocabulary:
+            assembler = VectorAssembler(inputCols=["flags", "measures"], outputCol="features")
+            examples = assembler.transform(encoding.transform(examples.withColumnRenamed("features", "measures")))
+    model = learner.fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    terms = F.zip_with("numbers", F.lit(weights[len(known_traits) :]), lambda number, weight: number * weight)
+    if known_traits:
+        by_trait = F.from_json(F.lit(json.dumps(dict(zip(known_traits, weights, strict=False)))), "map<string, double>")
+        terms = F.concat(terms, F.transform("traits", lambda name: or_default(F.try_element_at(by_trait, name), 0.0)))
+    return array_total(terms, "double") + model.intercept
 
 
 def metric(name: str, value: Column, baseline: Column, row_count: Column) -> list[Column]:

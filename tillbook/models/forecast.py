@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import Scored, absolute_error, features, with_estimate
+from tillbook.models.fitting import Scored, absolute_error, features, learn_estimate
 from tillbook.operators.calendar import join_daily
 from tillbook.operators.markets import country_days
 from tillbook.session import materialize
@@ -25,7 +25,7 @@ def forecast_orders(orders: DataFrame, ad_days: DataFrame, horizon: int = 28) ->
     counts = country_days(orders)
     days = materialize(_store_days(counts, ad_days, horizon))
     ordinary = F.col("orders").between(F.col("usual") / _ONE_OFF_FACTOR, (F.col("usual") + 1) * _ONE_OFF_FACTOR)
-    totals = with_estimate(days.where("NOT is_test").where(ordinary), days.where("is_test"), F.col("orders"), "expected")
+    expected = learn_estimate(days.where("NOT is_test").where(ordinary), "orders").alias("expected")
     shares = (
         join_daily(counts, days.where("NOT is_test").select("date", "orders"), "inner")
         .groupBy("country")
@@ -33,7 +33,7 @@ def forecast_orders(orders: DataFrame, ad_days: DataFrame, horizon: int = 28) ->
         .where("mean > 0")
     )
     forecast = materialize(
-        join_daily(counts, totals.select("date", "expected"), "inner")
+        join_daily(counts, days.where("is_test").select("date", expected), "inner")
         .join(shares, "country")
         .withColumns({"actual_orders": F.col("order_count"), "forecast_orders": F.col("expected") * F.col("share")})
     )

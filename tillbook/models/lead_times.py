@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import MICROS_PER_HOUR, micros_between
-from tillbook.models.fitting import Scored, absolute_error, features, trait, with_estimate
+from tillbook.models.fitting import Scored, absolute_error, features, learn_estimate, trait
 from tillbook.operators.fulfilment import with_catalogue_details
 from tillbook.session import materialize
 
@@ -35,8 +35,7 @@ def predict_lead_times(print_orders: DataFrame, catalogue: DataFrame, cut_off: d
         )
     )
     training = orders.where("is_past AND actual_hours IS NOT NULL")
-    scored = with_estimate(training, orders.where("NOT is_past"), F.col("actual_hours"), "predicted_hours").select(
-        "order_id", "actual_hours", "predicted_hours"
-    )
+    predicted = learn_estimate(training, "actual_hours").alias("predicted_hours")
+    scored = orders.where("NOT is_past").select("order_id", "actual_hours", predicted)
     usual_hours = training.agg(F.percentile_approx("actual_hours", 0.5)).first()[0]
     return Scored(scored, absolute_error(scored, "actual_hours", "predicted_hours", F.lit(usual_hours)))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import Scored, features, ranking_quality, trait, with_probability
+from tillbook.models.fitting import Scored, features, learn_probability, ranking_quality, trait
 from tillbook.operators.attribution import with_channel
 from tillbook.operators.products import ordered_products
 from tillbook.operators.skew import lookup
@@ -32,7 +32,6 @@ def refund_risk(orders: DataFrame, products: DataFrame, cut_off: date) -> Scored
         .join(product_types, "order_id", "left")
         .select("order_id", "has_refund", (F.col("business_date") < cut_off).alias("is_past"), *features(numbers, traits))
     )
-    scored = with_probability(
-        checkouts.where("is_past"), checkouts.where("NOT is_past"), F.col("has_refund"), "refund_probability"
-    ).select("order_id", "has_refund", "refund_probability")
+    probability = learn_probability(checkouts.where("is_past"), "has_refund").alias("refund_probability")
+    scored = checkouts.where("NOT is_past").select("order_id", "has_refund", probability)
     return Scored(scored, ranking_quality(scored, "has_refund", "refund_probability"))

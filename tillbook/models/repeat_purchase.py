@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import Scored, features, ranking_quality, with_probability
+from tillbook.models.fitting import Scored, features, learn_probability, ranking_quality
 from tillbook.session import materialize
 
 
@@ -37,7 +37,6 @@ def predict_repeat_purchases(orders: DataFrame, cut_off: date, horizon_days: int
         .where("past_orders > 0")
     )
     is_current = F.col("as_of") == cut_off
-    scored = with_probability(
-        snapshots.where(~is_current), snapshots.where(is_current), F.col("ordered_again"), "return_probability"
-    ).select("customer_id", "past_orders", "ordered_again", "return_probability")
+    probability = learn_probability(snapshots.where(~is_current), "ordered_again").alias("return_probability")
+    scored = snapshots.where(is_current).select("customer_id", "past_orders", "ordered_again", probability)
     return Scored(scored, ranking_quality(scored, "ordered_again", "return_probability"))
