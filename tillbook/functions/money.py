@@ -12,23 +12,23 @@ MONEY = "decimal(18,2)"
 RATE = "decimal(18,6)"
 
 # How the services spell an amount in units, a count or amount in cents, and any JSON number.
-AMOUNT_PATTERN = r"^-?\d{1,10}(?:\.\d{1,2})?\z"
-INTEGER_PATTERN = r"^-?\d{1,8}\z"
-NUMBER_PATTERN = r"^-?\d+(?:\.\d+)?(?:[eE][+-]?\d{1,3})?\z"
+AMOUNT_PATTERN = r"-?\d{1,10}(?:\.\d{1,2})?"
+INTEGER_PATTERN = r"-?\d{1,8}"
+NUMBER_PATTERN = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d{1,3})?"
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_malformed(text: Column | str, pattern: str) -> Column:
-    """Whether text breaks the pattern. Null is missing, not malformed."""
-    return F.regexp_like(text, F.lit(pattern)).eqNullSafe(False)
+def all_match(pattern: str, *texts: Column | str) -> Column:
+    """Whether all texts, single or in arrays, match the pattern in full. Nulls are passed over.
 
-
-def any_malformed(texts: Column | str, pattern: str) -> Column:
-    """Whether an element of an array breaks the pattern."""
-    return F.exists(texts, lambda text: is_malformed(text, pattern))
+    They are matched as one list, because a lambda would take the filter out of generated code. The
+    second test catches a text that holds the separator and could pass for two.
+    """
+    listed, run_together = F.concat_ws(";", *texts, F.lit("")), F.concat_ws("", *texts)
+    return listed.rlike(rf"^(?:{pattern};)*+\z") & ~run_together.contains(";")
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -43,7 +43,7 @@ def parse_integer(text: Column | str, default: int = 0) -> Column:
 
 def parse_number(text: Column | str, decimal_type: str) -> Column:
     """Unscreened text as a decimal of the given type; null if it is no number or does not fit."""
-    return F.when(F.regexp_like(text, F.lit(NUMBER_PATTERN)), _column(text).try_cast(decimal_type))
+    return F.when(_column(text).rlike(rf"^{NUMBER_PATTERN}\z"), _column(text).try_cast(decimal_type))
 
 
 def money(value: Column | str) -> Column:

@@ -23,6 +23,10 @@ def parse_time(text: Column | str) -> Column:
     return F.when(F.regexp_like(text, F.lit(_TIME)), F.try_to_timestamp(text))
 
 
+def is_time(text: Column | str) -> Column:
+    return F.isnotnull(parse_time(text))
+
+
 def written_day(text: Column | str) -> Column:
     """The date that the text starts with, whatever offset follows; null if there is none."""
     return F.when(F.regexp_like(text, F.lit(_DATE)), F.substring(text, 1, 10).try_cast("date"))
@@ -31,7 +35,7 @@ def written_day(text: Column | str) -> Column:
 def normalized_time(text: Column | str) -> Column:
     """A time as it was written, but with ``T`` as separator and a numeric offset."""
     spelled = F.replace(F.translate(text, " ", "T"), F.lit("Z"), F.lit("+00:00"))
-    return F.when(parse_time(text).isNotNull(), spelled)
+    return F.when(is_time(text), spelled)
 
 
 def floor_div(number: Column, unit: int) -> Column:

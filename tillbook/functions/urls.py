@@ -24,7 +24,8 @@ def query_value(query: Column | str, name: str) -> Column:
     The name is matched in every percent-encoded spelling, so only the value has to be decoded.
     """
     spellings = "".join(f"(?:{re.escape(letter)}|%(?i:{ord(letter):02x}))" for letter in name)
-    return _decoded(F.regexp_extract(query, f"(?:^|&){spellings}=([^&]+)", 1))
+    value = F.regexp_extract(F.concat(F.lit("&"), query), f"&{spellings}=([^&]+)", 1)
+    return F.when(F.contains(query, F.lit(name)) | F.contains(query, F.lit("%")), _decoded(value)).otherwise("")
 
 
 def _decoded(value: Column) -> Column:

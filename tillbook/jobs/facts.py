@@ -59,7 +59,7 @@ def _session_facts(run: Run) -> DataFrame:
 
 
 def _fulfilment_facts(run: Run) -> DataFrame:
-    return fulfilment_facts(run.of_shop(run.raw.print_orders(run.days)), run.raw.table("fulfilment_catalogue"))
+    return fulfilment_facts(run.raw.print_orders(run.days), run.raw.table("fulfilment_catalogue"), run.shop)
 
 
 def _payout_facts(run: Run) -> DataFrame:

@@ -13,7 +13,7 @@ from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
 from tillbook.sinks.tables import RevisedTable
 from tillbook.sources.records import ORDERS, PRODUCTS, arrival_order
-from tillbook.sources.responses import ORDER_ENDPOINT, PRODUCT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
+from tillbook.sources.responses import PRODUCT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
 
 
 def latest_documents(run: Run, responses: DataFrame, endpoint: Endpoint) -> DataFrame:

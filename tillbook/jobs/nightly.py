@@ -67,7 +67,7 @@ def _run_chain(run: Run, chain: list[Job]) -> dict[str, str]:
             continue
         status, detail = (BLOCKED, "An earlier job failed.") if FAILED in statuses.values() else _attempt(run, job)
         log.record(**entry, status=status, detail=detail)
-        logger.info("%s %s: %s", job.name, status, detail)
+        logger.info("%s %s for %s", job.name, status, run.days)
         statuses[job.name] = status
     return statuses
 

@@ -6,12 +6,13 @@ import threading
 import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, time
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ALL_DAYS, ONE_DAY, DayRange
-from tillbook.operators.fulfilment import of_shop
+from tillbook.operators.fulfilment import Shop
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
@@ -45,9 +46,9 @@ class Run:
     def spark(self) -> SparkSession:
         return self.raw.spark
 
-    def of_shop(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to this run's fulfilment shop."""
-        return of_shop(rows, self.raw.table("fulfilment_shops"), self.shop_id)
+    @cached_property
+    def shop(self) -> Shop:
+        return self.raw.shop(self.shop_id)
 
     def quarantine(self, kind: RecordKind) -> int:
         """Put a table's unusable copies aside and count those that no earlier run had found.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +51,22 @@ DOMESTIC_COUNTRIES = ("United States", "US", "USA")
 RATINGS = ("fast", "average", "slow", "unknown")
 
 
-def of_shop(print_orders: DataFrame, shops: DataFrame, shop_id: int | None = None) -> DataFrame:
-    """The rows of the given shop, else of the one listed first, with its ``shop_name`` added."""
-    if shop_id is None:
-        listing = F.struct("list_position", "id")
-        chosen = shops.agg(F.min_by("id", listing).alias("shop_id"), F.min_by("title", listing).alias("shop_name"))
-    else:
-        chosen = shops.where(F.col("id") == shop_id).agg(F.lit(shop_id).alias("shop_id"), F.max("title").alias("shop_name"))
-    one_row = F.broadcast(chosen.fillna({"shop_name": "Unknown Shop"}))
-    return print_orders.join(one_row, "shop_id")
+class Shop(NamedTuple):
+    """A shop at the fulfilment service. Its id is None if the service lists no shop at all."""
+
+    id: int | None
+    name: str
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The print orders or responses that belong to this shop."""
+        return rows.where(F.col("shop_id") == self.id)
+
+
+def choose_shop(shops: DataFrame, shop_id: int | None = None) -> Shop:
+    """The shop with the given id, else the one that the service lists first."""
+    candidates = shops if shop_id is None else shops.where(F.col("id") == shop_id)
+    found_id, title = candidates.orderBy("list_position", "id").select("id", "title").first() or (shop_id, None)
+    return Shop(found_id, "Unknown Shop" if title is None else title)
 
 
 def cost_cents(include_shipping: bool = True, include_tax: bool = False) -> Column:
@@ -179,7 +187,6 @@ def _fact_columns() -> list[Column | str]:
         or_default("fulfilment_type", "ordinary").alias("fulfillment_type"),
         or_default("metadata.order_type", "regular").alias("order_type"),
         or_default("shipping_method", "standard").alias("shipping_method"),
-        "shop_name",
         *margins(),
         F.col("line_count").alias("variant_count"),
         *lead_time(),
@@ -190,6 +197,7 @@ def _fact_columns() -> list[Column | str]:
     ]
 
 
-def fulfilment_facts(shop_orders: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One fact row for each print order that ``of_shop`` returned."""
-    return with_catalogue_details(shop_orders, catalogue).select(_fact_columns())
+def fulfilment_facts(print_orders: DataFrame, catalogue: DataFrame, shop: Shop) -> DataFrame:
+    """One fact row for each of the shop's print orders."""
+    detailed = with_catalogue_details(shop.only(print_orders), catalogue)
+    return detailed.select(*_fact_columns(), F.lit(shop.name).alias("shop_name"))

@@ -12,12 +12,12 @@ from tillbook.sources.raw import RawData
 
 
 def _shop_orders(raw: RawData, shop_id: int | None, days: DayRange = ALL_DAYS) -> DataFrame:
-    return fulfilment.of_shop(raw.print_orders(days), raw.table("fulfilment_shops"), shop_id)
+    return raw.shop(shop_id).only(raw.print_orders(days))
 
 
 def primary_shop_orders(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> DataFrame:
     """The print orders of the given shop, else of the one listed first."""
-    return _shop_orders(RawData(spark, data_dir), shop_id).select("order_id", "shop_id", "shop_name", "business_date")
+    return _shop_orders(RawData(spark, data_dir), shop_id).select("order_id", "shop_id", "business_date")
 
 
 def fulfilment_in_range(

@@ -10,7 +10,6 @@ from tillbook.days import DayRange
 from tillbook.jobs import kpis as kpi_jobs
 from tillbook.jobs.run import Run
 from tillbook.operators import kpis
-from tillbook.operators.fulfilment import of_shop
 from tillbook.operators.sales import accepted_days, daily_sales
 from tillbook.sinks import layout
 from tillbook.sources.pages import KPI_LABELS, decode_kpi_pages
@@ -46,7 +45,7 @@ def kpis_in_range(
 
 
 def _profit_days(raw: RawData) -> DataFrame:
-    shop_orders = of_shop(raw.print_orders(), raw.table("fulfilment_shops"))
+    shop_orders = raw.shop().only(raw.print_orders())
     days = kpis.with_ads_and_costs(accepted_days(daily_sales(raw.orders())), raw.ad_days(), shop_orders)
     return kpis.with_profit(days, raw.quotes())
 

@@ -1 +1 @@
-SELECT order_id, shop_id, shop_name, business_date FROM current_prints JOIN primary_shop USING (shop_id)
+SELECT order_id, shop_id, business_date FROM current_prints JOIN primary_shop USING (shop_id)

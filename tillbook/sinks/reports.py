@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import RATE, money
-from tillbook.functions.text import if_present, is_present, or_default, present_or, trimmed
+from tillbook.functions.text import if_present, or_default, present_or, trimmed
 from tillbook.functions.times import normalized_time, written_day
 from tillbook.sinks.pages import Property, Report
 from tillbook.sources.pages import KPI_COUNTS, KPI_LABELS, kpi_title

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from tillbook.session import new_work_folder
 from tillbook.sinks import layout
 from tillbook.sinks.tables import InsertOnlyTable, Journal, LoadCounts, RevisedTable, TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -44,4 +47,5 @@ class Warehouse:
         """Put a load's counts on record, and hand them on."""
         entry = {"job_name": job_name, "load_id": load_id, **asdict(counts), "total": counts.total}
         self.journal(layout.LOAD_LOG, job_name).record(**entry)
+        logger.info("%s, load %s: %s", job_name, load_id, counts)
         return counts

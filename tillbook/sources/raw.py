@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import ALL_DAYS, DayRange
+from tillbook.operators.fulfilment import Shop, choose_shop
 from tillbook.sources import ads, pages, rates
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS, RecordKind
 from tillbook.sources.schemas import RAW_TABLES
@@ -39,6 +40,10 @@ class RawData:
         """The current print orders of all shops."""
         return PRINT_ORDERS.current(self.copies(PRINT_ORDERS), days)
 
+    def shop(self, shop_id: int | None = None) -> Shop:
+        """The fulfilment shop with the given id, else the one listed first."""
+        return choose_shop(self.table("fulfilment_shops"), shop_id)
+
     def payouts(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The current payouts."""
         return PAYOUTS.current(self.copies(PAYOUTS), days)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ from tillbook.days import ALL_DAYS, ONE_DAY, DayRange
 from tillbook.functions.money import (
     AMOUNT_PATTERN,
     INTEGER_PATTERN,
-    any_malformed,
+    all_match,
     array_total,
     parse_amount,
     parse_integer,
 )
 from tillbook.functions.text import first_match, if_present, is_present, or_default
-from tillbook.functions.times import BUSINESS_ZONE, day_of, parse_time
+from tillbook.functions.times import BUSINESS_ZONE, day_of, is_time, parse_time
 from tillbook.operators.copies import first_per_key, last_per_key
 from tillbook.sources.schemas import PAYOUT_SUMMARY_FIELDS
 
@@ -35,6 +36,8 @@ DEFAULT_PAYOUT_CURRENCY = "EUR"
 # How far the date of one instant can differ between any two offsets.
 MAX_DAY_SHIFT = 2 * ONE_DAY
 
+_ORDER_TOTALS = ("total_price", "subtotal_price", "total_tax", "total_discounts")
+
 
 def arrival_order(copies: DataFrame) -> list[str]:
     """The columns that put copies in the order in which they arrived."""
@@ -55,7 +58,7 @@ class RecordKind:
     time_field: str | None = None
     zone: str = BUSINESS_ZONE
     required_amounts: tuple[str, ...] = ()
-    has_bad_number: Callable[[], Column] | None = None
+    numbers_are_valid: Callable[[], Column] | None = None
     measures: Callable[[], dict[str, Column]] = dict
 
     def in_zone(self, zone: str) -> RecordKind:
@@ -67,16 +70,25 @@ class RecordKind:
         """A raw copy's id as text, null if it is absent."""
         return if_present(F.col(self.id_field).cast("string"))
 
+    @cached_property
+    def _checks(self) -> list[tuple[Column, str]]:
+        """What a raw copy has to meet, each with the reason for rejecting one that does not."""
+        checks = [(F.isnotnull(self.id_field) & is_present(F.col(self.id_field).cast("string")), "missing_id")]
+        if self.time_field:
+            checks.append((is_time(self.time_field), "bad_time"))
+        checks += [(F.isnotnull(name), "missing_amount") for name in self.required_amounts]
+        if self.numbers_are_valid:
+            checks.append((self.numbers_are_valid(), "bad_number"))
+        return checks
+
+    @cached_property
+    def is_usable(self) -> Column:
+        return reduce(and_, (check for check, _ in self._checks))
+
     @cached_property
     def reject_reason(self) -> Column:
         """The first thing wrong with a raw copy, null if it is usable."""
-        rules = [(self.record_id.isNull(), "missing_id")]
-        if self.time_field:
-            rules.append((parse_time(self.time_field).isNull(), "bad_time"))
-        rules += [(F.isnull(name), "missing_amount") for name in self.required_amounts]
-        if self.has_bad_number:
-            rules.append((self.has_bad_number(), "bad_number"))
-        return first_match(rules)
+        return first_match((~check, reason) for check, reason in self._checks)
 
     @cached_property
     def business_date(self) -> Column:
@@ -94,12 +106,12 @@ class RecordKind:
 
     def accepted(self, copies: DataFrame) -> DataFrame:
         """The usable copies, still in their raw form."""
-        return copies.where(self.reject_reason.isNull())
+        return copies.where(self.is_usable)
 
     def rejects(self, copies: DataFrame) -> DataFrame:
         """The unusable copies with a reason and their content as JSON, repeated deliveries once."""
         return (
-            copies.where(self.reject_reason.isNotNull())
+            copies.where(~self.is_usable)
             .select(
                 F.lit(self.table).alias("source_table"),
                 "fetch_seq",
@@ -111,10 +123,6 @@ class RecordKind:
             .distinct()
         )
 
-    def tally(self, copies: DataFrame) -> tuple[int, int]:
-        """How many rows there are, repeats included, and how many of them are unusable."""
-        return tuple(copies.agg(F.count("*"), F.count(self.reject_reason)).first())
-
     def typed(self, copies: DataFrame) -> DataFrame:
         """Accepted copies with real instants and exact amounts."""
         return copies.withColumns(self._typed_columns).withColumnRenamed(self.id_field, self.key)
@@ -150,13 +158,9 @@ def _line_count() -> Column:
     return or_default(F.array_size("line_items"), 0).cast("bigint")
 
 
-def _order_has_bad_number() -> Column:
-    totals = F.array("total_price", "subtotal_price", "total_tax", "total_discounts")
-    return (
-        any_malformed(totals, AMOUNT_PATTERN)
-        | any_malformed("shipping_lines.price", AMOUNT_PATTERN)
-        | F.exists("refunds.refund_line_items", lambda lines: any_malformed(lines["subtotal"], AMOUNT_PATTERN))
-    )
+def _order_numbers_are_valid() -> Column:
+    refund_lines = F.flatten(F.array_except("refunds.refund_line_items", F.array(F.lit(None))))
+    return all_match(AMOUNT_PATTERN, *_ORDER_TOTALS, "shipping_lines.price", refund_lines["subtotal"])
 
 
 def _order_measures() -> dict[str, Column]:
@@ -164,7 +168,7 @@ def _order_measures() -> dict[str, Column]:
         return array_total(F.transform(amounts, parse_amount))
 
     return {
-        **{name: parse_amount(name) for name in ("total_price", "subtotal_price", "total_tax", "total_discounts")},
+        **{name: parse_amount(name) for name in _ORDER_TOTALS},
         "shipping_total": total("shipping_lines.price"),
         "refund_total": array_total(F.transform("refunds.refund_line_items", lambda lines: total(lines["subtotal"]))),
         "has_refund": or_default(F.array_size("refunds") > 0, False),
@@ -173,10 +177,9 @@ def _order_measures() -> dict[str, Column]:
     }
 
 
-def _print_order_has_bad_number() -> Column:
-    totals = F.array("total_price", "total_shipping", "total_tax")
-    line_numbers = F.concat("line_items.quantity", "line_items.cost", "line_items.shipping_cost")
-    return any_malformed(totals, INTEGER_PATTERN) | any_malformed(line_numbers, INTEGER_PATTERN)
+def _print_order_numbers_are_valid() -> Column:
+    line_numbers = (f"line_items.{name}" for name in ("quantity", "cost", "shipping_cost"))
+    return all_match(INTEGER_PATTERN, "total_price", "total_shipping", "total_tax", *line_numbers)
 
 
 def _print_order_measures() -> dict[str, Column]:
@@ -198,9 +201,8 @@ def _print_order_measures() -> dict[str, Column]:
     }
 
 
-def _payout_has_bad_number() -> Column:
-    amounts = F.array("net.amount", *(f"summary.{name}.amount" for name in PAYOUT_SUMMARY_FIELDS))
-    return any_malformed(amounts, AMOUNT_PATTERN)
+def _payout_numbers_are_valid() -> Column:
+    return all_match(AMOUNT_PATTERN, "net.amount", *(f"summary.{name}.amount" for name in PAYOUT_SUMMARY_FIELDS))
 
 
 def _payout_measures() -> dict[str, Column]:
@@ -218,7 +220,7 @@ ORDERS = RecordKind(
     key="order_id",
     time_field="created_at",
     required_amounts=("total_price", "subtotal_price"),
-    has_bad_number=_order_has_bad_number,
+    numbers_are_valid=_order_numbers_are_valid,
     measures=_order_measures,
 )
 
@@ -229,7 +231,7 @@ PRINT_ORDERS = RecordKind(
     id_field="id",
     key="order_id",
     time_field="created_at",
-    has_bad_number=_print_order_has_bad_number,
+    numbers_are_valid=_print_order_numbers_are_valid,
     measures=_print_order_measures,
 )
 
@@ -240,6 +242,6 @@ PAYOUTS = RecordKind(
     time_field="issued_at",
     zone="UTC",
     required_amounts=("net.amount", "summary.charges_gross.amount", "summary.charges_fee.amount"),
-    has_bad_number=_payout_has_bad_number,
+    numbers_are_valid=_payout_numbers_are_valid,
     measures=_payout_measures,
 )

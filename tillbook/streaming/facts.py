@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -40,23 +41,26 @@ class FactStream(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    @cached_property
     def stored_elsewhere(self) -> DataFrame | None:
-        return self.facts.stored_as_pages(self.run)
+        """The keys that have a page. Pages are decoded once, not for every batch."""
+        keys = self.facts.stored_as_pages(self.run)
+        return None if keys is None else materialize(keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        kind, load_id = self.facts.source, self.load_id(batch_id)
+        load_id = self.load_id(batch_id)
         if self.endpoint is None:
-            copies, rejects = batch, kind.rejects(batch)
+            offered, copies, rejects = batch, batch, self.facts.source.rejects(batch)
         else:
-            unwrapped = materialize(unwrap(batch, self.endpoint))
-            copies, rejects = copies_in(unwrapped), rejects_in(unwrapped, self.endpoint)
-        loaded, (total, failed), _ = concurrently(
+            offered = materialize(unwrap(batch, self.endpoint)).where("outcome != 'empty'")
+            copies, rejects = copies_in(offered), rejects_in(offered, self.endpoint)
+        loaded, rejected, total = concurrently(
             self.run.spark,
-            lambda: self.table.load(self.build(copies, load_id), load_id, self.stored_elsewhere()),
-            lambda: kind.tally(copies),
+            lambda: self.table.load(self.build(copies, load_id), load_id, self.stored_elsewhere),
             lambda: self.quarantine(rejects, batch_id),
+            offered.count,
         )
-        counts = LoadCounts(loaded.successful, total - failed - loaded.successful, failed)
+        counts = LoadCounts(loaded.successful, total - loaded.successful - rejected.total, rejected.total)
         self.warehouse.log_load(self.name, load_id, counts)
 
 
@@ -66,9 +70,8 @@ class OrderStream(FactStream):
     name = "order_stream"
     tables = (ORDERS.table,)
     facts = ORDER_FACTS
-
-    def stored_elsewhere(self) -> None:
-        """Orders that have a page are stored all the same, because the table is the customer history."""
+    # Orders that have a page are stored all the same, because the table is the customer history.
+    stored_elsewhere = None
 
     def build(self, copies: DataFrame, load_id: str) -> DataFrame:
         earlier = self.table.not_written_by(load_id)
@@ -96,11 +99,11 @@ class FulfilmentStream(FactStream):
     facts = FULFILMENT_FACTS
     endpoint = FULFILMENT_ENDPOINT
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(self.run.of_shop(batch), batch_id)
+    def arrivals(self) -> DataFrame:
+        return self.run.shop.only(super().arrivals())
 
     def build(self, copies: DataFrame, load_id: str) -> DataFrame:
-        return fulfilment_facts(self.run.of_shop(PRINT_ORDERS.first(copies)), self.run.raw.table("fulfilment_catalogue"))
+        return fulfilment_facts(PRINT_ORDERS.first(copies), self.run.raw.table("fulfilment_catalogue"), self.run.shop)
 
 
 class PayoutStream(FactStream):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.run import Run
+from tillbook.session import concurrently
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sources.schemas import RAW_TABLES
 
@@ -37,8 +40,8 @@ class StreamJob(ABC):
         self.run = run
         self.warehouse = run.warehouse
         self.inbox = inbox or run.warehouse.path("streams", self.name, "inbox")
-        # The fetch times of rows that are known to be still on their way, as they are in a replay.
-        self.undelivered: DataFrame | None = None
+        # Per table, the rows of each batch where they are known in advance, as they are in a replay.
+        self.announced: dict[str, list[DataFrame]] = {}
 
     def read(self, table: str) -> DataFrame:
         return self.run.spark.readStream.schema(RAW_TABLES[table]).parquet(f"{self.inbox}/{table}")
@@ -55,13 +58,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job maintains, as it stands."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Continue from saved progress: at an interval such as ``"1 minute"``, or until the inbox is done."""
-        writer = (
-            self.arrivals()
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.warehouse.path("streams", self.name, "progress"))
-        )
+    def start(self, every: str | None = None, alongside: Callable[[int], None] | None = None) -> StreamingQuery:
+        """Continue from saved progress: at an interval such as ``"1 minute"``, or until the inbox is done.
+
+        ``alongside`` is called with each batch's id while that batch is processed. The job does not look
+        for new files before it has returned.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            side_work = [partial(alongside, batch_id)] if alongside else []
+            concurrently(self.run.spark, partial(self.process, batch, batch_id), *side_work)
+
+        progress = self.warehouse.path("streams", self.name, "progress")
+        writer = self.arrivals().writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def load_id(self, batch_id: int) -> str:
@@ -70,11 +79,15 @@ class StreamJob(ABC):
     def quarantine(self, rejects: DataFrame, batch_id: int) -> LoadCounts:
         return self.warehouse.quarantine(self.name).load(rejects, self.load_id(batch_id))
 
-    def advance_clock(self, batch_id: int, reading: datetime | None) -> tuple[datetime | None, datetime | None]:
-        """Move the job's clock on to ``reading``, never back, and return it before and after the batch."""
-        journal = self.warehouse.journal(_CLOCK, self.name)
-        earlier = journal.files.read().where(F.col("batch_id") < batch_id)
-        before = instant_in(earlier, F.max("clock")) if batch_id else None
+    def clock_before(self, batch_id: int) -> datetime | None:
+        """Where the job's clock stood before a batch; None until it has been set."""
+        if batch_id == 0:
+            return None
+        readings = self.warehouse.journal(_CLOCK, self.name).files.read()
+        return instant_in(readings.where(F.col("batch_id") < batch_id), F.max("clock"))
+
+    def advance_clock(self, batch_id: int, before: datetime | None, reading: datetime | None) -> datetime | None:
+        """Move the job's clock on to ``reading``, never back, and return where it stands."""
         after = max((instant for instant in (before, reading) if instant), default=None)
-        journal.record(batch_id=batch_id, clock=after)
-        return before, after
+        self.warehouse.journal(_CLOCK, self.name).record(batch_id=batch_id, clock=after)
+        return after

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame
+from functools import partial
 
 from tillbook.operators.copies import arrival_batches
 from tillbook.session import concurrently
@@ -12,19 +10,24 @@ from tillbook.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, batch_count: int = 3) -> None:
-    """Deliver the run's raw tables to the job's empty inbox in order of arrival, a batch at a time.
+    """Deliver the run's raw tables to a new job's inbox in order of arrival, one micro-batch at a time.
 
-    The job works off each delivery and stops, and starts from its saved progress for the next. It can
-    therefore never see half a delivery, however many files that is made of.
+    Each delivery is written while the job is busy with the one before, so the job never sees half of
+    it. After the first batch the job is stopped and started again, which proves its saved progress.
     """
     spark = job.run.spark
-    batches = concurrently(spark, *(partial(arrival_batches, job.run.raw.table(name), batch_count) for name in job.tables))
-
-    def deliver(table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{job.inbox}/{table}")
-
-    for number in range(batch_count):
-        concurrently(spark, *(partial(deliver, name, parts[number]) for name, parts in zip(job.tables, batches, strict=True)))
-        later = [part.select("fetched_at") for parts in batches for part in parts[number + 1 :]]
-        job.undelivered = reduce(DataFrame.union, later) if later else None
-        job.start().awaitTermination()
+    batches = {name: arrival_batches(job.run.raw.table(name), batch_count) for name in job.tables}
+
+    def deliver(number: int) -> None:
+        if number < batch_count:
+            writes = (partial(parts[number].write.parquet, f"{job.inbox}/{name}", "append") for name, parts in batches.items())
+            concurrently(spark, *writes)
+
+    job.announced = batches
+    deliver(0)
+    job.start(alongside=lambda batch_id: deliver(batch_id + 1)).awaitTermination()
+    query = job.start(every="0 seconds", alongside=lambda batch_id: deliver(batch_id + 1))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

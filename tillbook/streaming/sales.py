@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import oldest_open_day
 from tillbook.operators.copies import first_per_key
 from tillbook.operators.sales import (
     CUSTOMER_MEASURES,
@@ -16,7 +18,6 @@ from tillbook.operators.sales import (
     sales_measures,
     summed,
 )
-from tillbook.functions.times import oldest_open_day
 from tillbook.session import concurrently, materialize
 from tillbook.sinks.layout import ORDER_AMOUNT_COLUMNS, SALES_COLUMNS
 from tillbook.sinks.tables import TableSpec
@@ -62,28 +63,33 @@ class ClosedDayStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_id = self.load_id(batch_id)
-        before, after = self.advance_clock(batch_id, self._clock_reading(batch))
+        before = self.clock_before(batch_id)
         is_late = (F.col("business_date") < oldest_open_day("fetched_at", self.grace)) | self._closed_at(before)
         copies = ORDERS.accepted(batch).withColumn("business_date", ORDERS.business_date)
+        counted, late = self.warehouse.insert_only(COUNTED_ORDERS), self.warehouse.insert_only(LATE_COPIES)
 
         def close_days() -> None:
-            counted = self.warehouse.insert_only(COUNTED_ORDERS)
-            counted.load(first_per_key(ORDERS.typed(copies.where(~is_late)), counted.key, ["fetch_seq"]), load_id)
+            after, _ = concurrently(
+                self.run.spark,
+                lambda: self.advance_clock(batch_id, before, self._clock_reading(batch, batch_id)),
+                lambda: counted.load(first_per_key(ORDERS.typed(copies.where(~is_late)), counted.key, ["fetch_seq"]), load_id),
+            )
             closing = counted.read().where(self._closed_at(after) & ~self._closed_at(before))
             self.warehouse.insert_only(CLOSED_DAYS).load(sales_by_day(closing), load_id)
 
-        def set_late_aside() -> None:
-            late = first_per_key(copies.where(is_late), LATE_COPIES.key, ["fetched_at"])
-            self.warehouse.insert_only(LATE_COPIES).load(late, load_id)
-
-        concurrently(self.run.spark, close_days, set_late_aside, lambda: self.quarantine(ORDERS.rejects(batch), batch_id))
+        concurrently(
+            self.run.spark,
+            close_days,
+            lambda: late.load(first_per_key(copies.where(is_late), late.key, ["fetched_at"]), load_id),
+            lambda: self.quarantine(ORDERS.rejects(batch), batch_id),
+        )
 
-    def _clock_reading(self, batch: DataFrame) -> datetime | None:
-        """The batch's last fetch time, held back to that of any earlier fetch that is still to come."""
-        readings = batch.agg(F.max("fetched_at").alias("fetched_at"))
-        if self.undelivered is not None:
-            readings = readings.union(self.undelivered)
-        return instant_in(readings, F.min("fetched_at"))
+    def _clock_reading(self, batch: DataFrame, batch_id: int) -> datetime | None:
+        """The latest fetch time so far, held back to that of any earlier fetch that is known to be coming."""
+        announced = self.announced.get(ORDERS.table, [])
+        latest = reduce(DataFrame.union, announced[:batch_id], batch).agg(F.max("fetched_at").alias("fetched_at"))
+        coming = (rows.select("fetched_at") for rows in announced[batch_id + 1 :])
+        return instant_in(reduce(DataFrame.union, coming, latest), F.min("fetched_at"))
 
     def _closed_at(self, clock: datetime | None) -> Column:
         return F.col("business_date") < oldest_open_day(F.lit(clock), self.grace) if clock else F.lit(False)

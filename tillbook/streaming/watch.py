@@ -41,7 +41,7 @@ class FulfilmentWatch(StreamJob):
 
     def arrivals(self) -> DataFrame:
         def screened(kind: RecordKind) -> DataFrame:
-            return kind.typed(self.read(kind.table).withColumn("is_usable", kind.reject_reason.isNull()))
+            return kind.typed(self.read(kind.table).withColumn("is_usable", kind.is_usable))
 
         orders = screened(ORDERS).select("fetch_seq", "is_usable", "order_id", "created_at")
         prints = screened(PRINT_ORDERS).select(
@@ -58,9 +58,10 @@ class FulfilmentWatch(StreamJob):
         load_id = self.load_id(batch_id)
         orders, prints = self.warehouse.insert_only(WATCHED_ORDERS), self.warehouse.insert_only(WATCHED_PRINTS)
         usable, is_print = batch.where("is_usable"), F.isnotnull("print_fetched_at")
-        (before, after), *_ = concurrently(
+        before = self.clock_before(batch_id)
+        after, *_ = concurrently(
             self.run.spark,
-            lambda: self.advance_clock(batch_id, instant_in(batch, F.max("print_fetched_at"))),
+            lambda: self.advance_clock(batch_id, before, instant_in(batch, F.max("print_fetched_at"))),
             lambda: orders.load(first_per_key(usable.where(~is_print), orders.key, ["fetch_seq"]), load_id),
             lambda: prints.load(first_per_key(usable.where(is_print), prints.key, ["fetch_seq"]), load_id),
         )
