@@ -34,6 +34,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=lambda row: [(value is not None, value) for value in row])
 
 
+def texts_of(result: DataFrame, *columns: str) -> list[str]:
+    """The sorted rows with their values joined by spaces, which shows decimals with their scale."""
+    return [" ".join(map(str, row)) for row in rows_of(result, *columns)]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Columns and rows must agree exactly, except that floats may differ in their last digits."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))

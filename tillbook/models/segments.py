@@ -27,14 +27,12 @@ def segment_customers(customers: DataFrame, segment_count: int = 5, seed: int =
     Segments are numbered from the lowest spending to the highest.
     """
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
-    count, means, spreads = customers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
+    means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     point = F.array(
         *((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True))
     )
     points = materialize(customers.withColumn("point", point)).withColumn("features", array_to_vector("point"))
-    if count:
+    if any(spreads):
         model = KMeans(k=segment_count, seed=seed, tol=0.01).fit(points)
         spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
         numbers = [sorted(spending).index(entry) for entry in spending]
