@@ -43,6 +43,13 @@ def test_a_load_that_is_repeated_completes_its_first_attempt(warehouse, items):
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
 
 
+def test_files_that_a_killed_load_had_staged_are_not_published(warehouse, items, tmp_path):
+    items(a=1).write.parquet(str(tmp_path / "items" / "_temporary" / "0" / "task_of_the_killed_load"))
+    table = warehouse.insert_only(ITEMS)
+    table.load(items(a=1), "rerun")
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_a_plain_append_skips_nothing(warehouse, items):
     table = warehouse.insert_only(ITEMS)
     table.load(items(a=1), "first")

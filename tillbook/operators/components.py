@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import lookup
 from tillbook.session import materialize
 
 # How many Arrow batches of edges a task simplifies at once: a million edges at Spark's default size.
@@ -25,24 +26,17 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     solved the same way. Each pass removes a constant share of the nodes, so even a long chain takes
     only a logarithmic number of passes, and a node's neighbours are never gathered in one place.
     """
-    ranked = edges.where("node != other").distinct().withColumns(
-        {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
-    )
-    stars = materialize(_as_local_stars(ranked))
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
+    stars = materialize(_as_local_stars(edges.where("node != other").distinct().withColumns(ranks)))
     # Edges now point to the lower rank, and a star's centre has an edge to itself.
-    merged = materialize(stars.groupBy("node").agg(F.min_by("other", "other_rank").alias("component")))
-    remaining = materialize(
-        stars.join(merged, "node")
-        .join(merged.toDF("other", "other_component"), "other")
-        .select(F.col("component").alias("node"), F.col("other_component").alias("other"))
-        .where("node != other")
-    )
-    if remaining.isEmpty():
+    merged = stars.groupBy("node").agg(F.min_by("other", "other_rank").alias("component"))
+    if stars.isEmpty():
         return merged
+    merged = materialize(merged)
+    relabelled = lookup(stars.join(merged, "node"), merged.toDF("other", "other_component"), "other", "inner")
+    remaining = relabelled.select("component", "other_component").toDF("node", "other")
     final = connected_components(remaining, seed + 1).toDF("component", "final")
-    return materialize(
-        merged.join(final, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
-    )
+    return lookup(merged, final, "component").select("node", F.coalesce("final", "component").alias("component"))
 
 
 def _as_local_stars(ranked_edges: DataFrame) -> DataFrame:

@@ -39,15 +39,11 @@ def with_customer_type(orders: DataFrame) -> DataFrame:
 def customer_types_on_arrival(arriving: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``customer_type`` of each arriving order, judged only by the orders that arrived before it.
 
-    ``earlier`` holds the ``customer_id`` and ``created_at`` of everything ahead of ``arriving``.
+    ``earlier`` holds the ``customer_id`` and ``created_at`` of these customers' orders ahead of ``arriving``.
     """
     arriving = arriving.select("order_id", "fetch_seq", "customer_id", "created_at")
     known = arriving.where("customer_id IS NOT NULL")
-    history = (
-        earlier.join(known.select("customer_id"), "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.min("created_at").alias("created_at"))
-    )
+    history = earlier.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("created_at").alias("created_at"))
     # History has no fetch_seq, which sorts it ahead of the customer's arrivals.
     judged = with_running_totals(
         known.unionByName(history, allowMissingColumns=True),

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A nightly run has more distinct stages than the default 100, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ class PageFiles:
             f"{folder}/pages",
             StructType.fromDDL(schema),
             file_format="json",
-            ignoreNullFields=not report.explicit_nulls,
+            write_options={"ignoreNullFields": not report.explicit_nulls},
         )
         self.definition = Folder(spark, f"{folder}/definition", StructType.fromDDL("value string"), file_format="text")
 
@@ -103,7 +103,7 @@ class PageFiles:
             F.current_timestamp().alias("created_time"),
             F.struct(*(prop.encoded(self.report.explicit_nulls) for prop in self.report.properties)).alias("properties"),
         )
-        return InsertOnlyTable(self.files, ("page_id",)).load(pages, load_id)
+        return InsertOnlyTable(self.files, ["page_id"]).load(pages, load_id)
 
     def as_stored_pages(self) -> DataFrame:
         """The pages in the form that ``tillbook.sources.pages`` decodes."""
@@ -137,4 +137,4 @@ class PageFiles:
         )
 
     def _read(self, columns: str) -> DataFrame:
-        return Folder(self.spark, self.files.path, StructType.fromDDL(columns), file_format="json").read()
+        return replace(self.files, schema=StructType.fromDDL(columns)).read()

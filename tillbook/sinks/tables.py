@@ -7,7 +7,9 @@ object stores too. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import secrets
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property, reduce
 from operator import and_
@@ -25,6 +27,10 @@ MONTH = "month"
 REVISION = "revision"
 REMOVED = "removed"
 
+# Names the folder in which a write stages its files. By default all writes share one, and a rerun
+# would publish the files that a killed run left there along with its own.
+_STAGING_ID = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -53,67 +59,68 @@ class LoadCounts:
         return self.successful + self.skipped + self.failed
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+@dataclass(frozen=True)
+class Folder:
+    """Files of one schema. A folder that does not exist yet reads as empty.
 
+    With ``wanted``, a DataFrame of one key column, only the rows with those values are read. Their range
+    goes to the file scan, which skips most of the history where keys rise with time.
+    """
 
-class Folder:
-    """Files of one schema. A folder that does not exist yet reads as empty."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        dated_by: str | None = None,
-        file_format: str = "parquet",
-        **write_options: object,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.dated_by = dated_by
-        self.file_format = file_format
-        self.write_options = write_options
+    spark: SparkSession
+    path: str
+    schema: StructType
+    dated_by: str | None = None
+    file_format: str = "parquet"
+    write_options: Mapping[str, object] = field(default_factory=dict)
+    wanted: DataFrame | None = None
 
     def exists(self) -> bool:
-        return folder_exists(self.spark, self.path)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        return self.spark.read.load(self.path, self.file_format, self.schema).drop(MONTH)
-
-    def in_files(self, rows: DataFrame) -> DataFrame:
-        """Regroup rows into tasks that each write a well-sized file; a heavy month gets several."""
+        rows = self.spark.read.load(self.path, self.file_format, self.schema).drop(MONTH)
+        if self.wanted is None:
+            return rows
+        [key] = self.wanted.columns
+        lowest, highest = (self.wanted.agg(end(key)).scalar() for end in (F.min, F.max))
+        return rows.where(F.col(key).between(lowest, highest)).join(self.wanted, key, "left_semi").select(rows.columns)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in this schema, grouped by month so that files come out large; a heavy month is split."""
         rows = rows.to(self.schema)
-        if self.dated_by is None:
-            return rows.hint("rebalance")
-        return rows.withColumn(MONTH, month_of(self.dated_by)).hint("rebalance", MONTH)
+        return rows.withColumn(MONTH, month_of(self.dated_by)).hint("rebalance", MONTH) if self.dated_by else rows
 
     def append(self, rows: DataFrame) -> None:
-        rows = rows.to(self.schema)
-        if self.dated_by is not None:
+        rows, partitions = rows.to(self.schema), None
+        if self.dated_by:
             rows = rows.withColumn(MONTH, month_of(self.dated_by)).sortWithinPartitions(MONTH, self.dated_by)
-        partitions = None if self.dated_by is None else MONTH
-        rows.write.save(self.path, self.file_format, "append", partitions, **self.write_options)
+            partitions = MONTH
+        options = {**self.write_options, _STAGING_ID: secrets.randbits(31)}
+        rows.write.save(self.path, self.file_format, "append", partitions, **options)
 
 
 def _extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)])
 
 
+@dataclass(frozen=True)
 class InsertOnlyTable:
     """A table that stores each key once and never changes a row. Rows remember the load that wrote them."""
 
-    def __init__(self, files: Folder, key: tuple[str, ...]) -> None:
-        self.files = files
-        self.key = list(key)
+    files: Folder
+    key: list[str]
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> InsertOnlyTable:
-        return cls(Folder(spark, path, _extended(spec.schema, f"{LOAD_ID} string"), spec.dated_by), spec.key)
+        return cls(Folder(spark, path, _extended(spec.schema, f"{LOAD_ID} string"), spec.dated_by), list(spec.key))
+
+    def narrowed_to(self, keys: DataFrame) -> InsertOnlyTable:
+        """A view that only reads the given values of a key column, for a batch far smaller than the table."""
+        return replace(self, files=replace(self.files, wanted=keys))
 
     def read(self) -> DataFrame:
         return self.files.read().drop(LOAD_ID)
@@ -140,16 +147,16 @@ class InsertOnlyTable:
             marked = rows.join(stored, self.key, "left")
         has_key = reduce(and_, (is_present(F.col(name).cast("string")) for name in self.key))
         # Counting in the stage that writes keeps the counts exact when earlier stages are recomputed.
-        counts = Observation()
-        observed = self.files.in_files(marked).observe(
-            counts,
+        observation = Observation()
+        observed = self.files.arranged(marked).observe(
+            observation,
             F.count("*").alias("total"),
             F.count_if(has_key & (F.col(LOAD_ID) != load_id)).alias("skipped"),
             F.count_if(~has_key).alias("failed"),
         )
         self.files.append(observed.where(has_key & F.isnull(LOAD_ID)).withColumn(LOAD_ID, F.lit(load_id)))
-        total, skipped, failed = (counts.get[name] for name in ("total", "skipped", "failed"))
-        return LoadCounts(total - skipped - failed, skipped, failed)
+        counts = observation.get
+        return LoadCounts(counts["total"] - counts["skipped"] - counts["failed"], counts["skipped"], counts["failed"])
 
     def _stored_keys(self, elsewhere: DataFrame | None) -> DataFrame | None:
         """Each stored key once, with the load that wrote it; the empty load if it is stored elsewhere."""
@@ -161,6 +168,7 @@ class InsertOnlyTable:
         return reduce(DataFrame.union, parts).groupBy(self.key).agg(F.min(LOAD_ID).alias(LOAD_ID))
 
 
+@dataclass(frozen=True)
 class RevisedTable:
     """A table whose rows can be replaced and removed.
 
@@ -169,11 +177,18 @@ class RevisedTable:
     changes away, seed a new table with ``read()``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.key = list(spec.key)
-        self.base = InsertOnlyTable.at(spark, f"{path}/base", spec)
+    base: InsertOnlyTable
+    changes: Folder
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> RevisedTable:
         change_schema = _extended(spec.schema, f"{REVISION} bigint, {REMOVED} boolean")
-        self.changes = Folder(spark, f"{path}/changes", change_schema, spec.dated_by)
+        changes = Folder(spark, f"{path}/changes", change_schema, spec.dated_by)
+        return cls(InsertOnlyTable.at(spark, f"{path}/base", spec), changes)
+
+    @property
+    def key(self) -> list[str]:
+        return self.base.key
 
     def seed(self, rows: DataFrame) -> LoadCounts:
         """Write the starting rows. Keys that the base already has are left alone."""
@@ -188,26 +203,28 @@ class RevisedTable:
         if revision is None:
             last = self.changes.read().agg(F.max(REVISION)).first()[0] if self.changes.exists() else None
             revision = 0 if last is None else last + 1
-        marks = {REVISION: F.lit(revision), REMOVED: F.lit(False) if remove is None else remove}
-        self.changes.append(self.changes.in_files(rows.withColumns(marks)))
+        marks = {REVISION: F.lit(revision), REMOVED: F.lit(False) if remove is None else remove.eqNullSafe(True)}
+        self.changes.append(self.changes.arranged(rows.withColumns(marks)))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows in force now, or ``before`` a revision. ``matching`` narrows them by key columns."""
-        base, changes = self.base.read(), self.changes.read()
+        """The rows in force now, or ``before`` a revision; only those ``matching`` values of a key column, if given."""
+        base, changes = self.base.narrowed_to(matching).read(), replace(self.changes, wanted=matching).read()
         if before is not None:
             changes = changes.where(F.col(REVISION) < before)
-        if matching is not None:
-            base, changes = (rows.join(matching, matching.columns, "left_semi") for rows in (base, changes))
         changed = last_per_key(changes, self.key, [REVISION]).where(~F.col(REMOVED)).drop(REVISION, REMOVED)
         return changed.unionByName(base.join(changes.select(self.key), self.key, "left_anti"))
 
 
+@dataclass(frozen=True)
 class Journal:
     """A record of what jobs did, one row per event. Of entries with the same key, the last counts."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.key = spec.key
-        self.files = Folder(spark, path, _extended(spec.schema, "recorded_at timestamp"))
+    files: Folder
+    key: list[str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> Journal:
+        return cls(Folder(spark, path, _extended(spec.schema, "recorded_at timestamp")), list(spec.key))
 
     def record(self, **values: object) -> None:
         entry = {name: F.lit(value) for name, value in {**values, "recorded_at": datetime.now(UTC)}.items()}

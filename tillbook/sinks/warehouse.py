@@ -33,11 +33,11 @@ class Warehouse:
         return InsertOnlyTable.at(self.spark, self.path(spec.name), spec)
 
     def revised(self, spec: TableSpec) -> RevisedTable:
-        return RevisedTable(self.spark, self.path(spec.name), spec)
+        return RevisedTable.at(self.spark, self.path(spec.name), spec)
 
     def journal(self, spec: TableSpec, writer: str) -> Journal:
         """One writer's part of a journal. Jobs run side by side, so each has a folder of its own."""
-        return Journal(self.spark, self.path(spec.name, writer), spec)
+        return Journal.at(self.spark, self.path(spec.name, writer), spec)
 
     def quarantine(self, source: str) -> InsertOnlyTable:
         """The rejected input of one source."""

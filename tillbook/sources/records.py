@@ -138,15 +138,17 @@ class RecordKind:
     def current(self, copies: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
         """The current copy of each id, typed, where that copy falls on one of the ``days``.
 
-        A later copy can move a record to another day, so all copies decide which is current. That
-        takes only the screened columns; the wide ones are read just for copies near the days.
+        A later copy can move a record to another day, so everything that arrived after the days' first
+        copy has a say in which is current. Only the screened columns of those copies are read, and a run
+        over recent days skips the files of the older history altogether.
         """
         arrival = arrival_order(copies)
-        everything = last_per_key(self.usable(copies), [self.key], arrival)
         if not days.bounded:
-            return everything
-        candidates = self.current(copies.where(self.written_near(days))).where(days.covers("business_date"))
-        return candidates.join(everything, [self.key, *arrival], "left_semi")
+            return last_per_key(self.usable(copies), [self.key], arrival)
+        nearby = copies.where(self.written_near(days))
+        since = copies.where(F.col("fetch_seq") >= nearby.agg(F.min("fetch_seq")).scalar())
+        candidates = self.current(nearby).where(days.covers("business_date"))
+        return candidates.join(self.current(since), [self.key, *arrival], "left_semi")
 
     def written_near(self, days: DayRange) -> Column:
         """A filter on raw text, which reaches the file scan, that keeps every copy of the days."""

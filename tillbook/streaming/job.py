@@ -67,7 +67,10 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             side_work = [partial(alongside, batch_id)] if alongside else []
-            concurrently(self.run.spark, partial(self.process, batch, batch_id), *side_work)
+            try:
+                concurrently(self.run.spark, partial(self.process, batch.persist(), batch_id), *side_work)
+            finally:
+                batch.unpersist()
 
         progress = self.warehouse.path("streams", self.name, "progress")
         writer = self.arrivals().writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)

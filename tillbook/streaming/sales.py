@@ -66,13 +66,15 @@ class ClosedDayStream(StreamJob):
         before = self.clock_before(batch_id)
         is_late = (F.col("business_date") < oldest_open_day("fetched_at", self.grace)) | self._closed_at(before)
         copies = ORDERS.accepted(batch).withColumn("business_date", ORDERS.business_date)
-        counted, late = self.warehouse.insert_only(COUNTED_ORDERS), self.warehouse.insert_only(LATE_COPIES)
+        on_time = first_per_key(ORDERS.typed(copies.where(~is_late)), ["order_id"], ["fetch_seq"])
+        counted = self.warehouse.insert_only(COUNTED_ORDERS)
+        late = self.warehouse.insert_only(LATE_COPIES).narrowed_to(batch.select("fetch_seq"))
 
         def close_days() -> None:
             after, _ = concurrently(
                 self.run.spark,
                 lambda: self.advance_clock(batch_id, before, self._clock_reading(batch, batch_id)),
-                lambda: counted.load(first_per_key(ORDERS.typed(copies.where(~is_late)), counted.key, ["fetch_seq"]), load_id),
+                lambda: counted.narrowed_to(_order_ids(batch)).load(on_time, load_id),
             )
             closing = counted.read().where(self._closed_at(after) & ~self._closed_at(before))
             self.warehouse.insert_only(CLOSED_DAYS).load(sales_by_day(closing), load_id)
@@ -116,8 +118,7 @@ class LiveSalesStream(StreamJob):
     def _book(self, batch: DataFrame, revision: int) -> None:
         orders, visits, days = (self.warehouse.revised(spec) for spec in (LIVE_ORDERS, LIVE_VISITS, LIVE_DAYS))
         arriving = ORDERS.current(batch).withColumnRenamed("business_date", "date")
-        arriving_ids = batch.select(F.col("id").alias("order_id"))
-        bookings = materialize(_bookings(arriving, orders.read(before=revision, matching=arriving_ids)))
+        bookings = materialize(_bookings(arriving, orders.read(before=revision, matching=_order_ids(batch))))
         by_customers = bookings.where("customer_id IS NOT NULL")
         moved_visits = materialize(
             _moved_visits(visits.read(before=revision, matching=by_customers.select("customer_id")), by_customers)
@@ -131,6 +132,10 @@ class LiveSalesStream(StreamJob):
         )
 
 
+def _order_ids(copies: DataFrame) -> DataFrame:
+    return copies.select(F.col(ORDERS.id_field).alias(ORDERS.key))
+
+
 def _bookings(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """Each newer copy with an ``order_count`` of 1, and the copy it replaces with all amounts negated."""
 

@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import first_match
 from tillbook.operators.copies import first_per_key
 from tillbook.operators.linkage import first_print_within, linked_order_id
-from tillbook.session import concurrently
-from tillbook.sinks.tables import TableSpec
+from tillbook.session import concurrently, materialize
+from tillbook.sinks.tables import InsertOnlyTable, TableSpec
 from tillbook.sources.records import ORDERS, PRINT_ORDERS, RecordKind
 from tillbook.streaming.job import StreamJob, instant_in
 
@@ -59,17 +60,22 @@ class FulfilmentWatch(StreamJob):
         orders, prints = self.warehouse.insert_only(WATCHED_ORDERS), self.warehouse.insert_only(WATCHED_PRINTS)
         usable, is_print = batch.where("is_usable"), F.isnotnull("print_fetched_at")
         before = self.clock_before(batch_id)
+
+        def store_first(table: InsertOnlyTable, copies: DataFrame) -> None:
+            table.narrowed_to(copies.select(table.key)).load(first_per_key(copies, table.key, ["fetch_seq"]), load_id)
+
         after, *_ = concurrently(
             self.run.spark,
             lambda: self.advance_clock(batch_id, before, instant_in(batch, F.max("print_fetched_at"))),
-            lambda: orders.load(first_per_key(usable.where(~is_print), orders.key, ["fetch_seq"]), load_id),
-            lambda: prints.load(first_per_key(usable.where(is_print), prints.key, ["fetch_seq"]), load_id),
+            lambda: store_first(orders, usable.where(~is_print)),
+            lambda: store_first(prints, usable.where(is_print)),
         )
+        mentioned = orders.narrowed_to(usable.select("order_id")).read()
         turned_overdue = orders.read().where(self._overdue_at(after) & ~self._overdue_at(before))
-        newly_linked = orders.read().join(prints.written_by(load_id), "order_id", "left_semi")
-        affected = orders.written_by(load_id).union(turned_overdue).union(newly_linked).distinct()
-        state = F.when(F.isnotnull("fulfilment_id"), "matched").when(self._overdue_at(after), "overdue").otherwise("waiting")
-        states = first_print_within(affected, prints.read(), self.match_within).withColumn("state", state)
+        affected = materialize(mentioned.union(turned_overdue).distinct())
+        their_prints = prints.narrowed_to(affected.select("order_id")).read()
+        state = first_match([(F.isnotnull("fulfilment_id"), "matched"), (self._overdue_at(after), "overdue")], "waiting")
+        states = first_print_within(affected, their_prints, self.match_within).withColumn("state", state)
         self.warehouse.revised(ORDER_STATES).merge(states, revision=batch_id)
 
     def _overdue_at(self, clock: datetime | None) -> Column:
