@@ -33,7 +33,9 @@ URLS = [
     "/q?fbclid=1&utm_medium=cpc",
     "/q?fbclid=&UTM_SOURCE=x&utm_campaign",
 ]
-REFERRERS = ["", "https://Google.example/search", "https://google.example", "https://surfboards.example", "HTTP://Ü.example"]
+REFERRERS = [
+    "", "https://Google.example/search", "https://google.example", "https://surfboards.example", "HTTP://Ü.example"
+]
 
 
 class _Store:
@@ -194,7 +196,9 @@ class _Store:
             "other": {"orders": []},
         }
         endpoint = self.pick(*documents)
-        return response(endpoint, self.body(documents[endpoint]), shop_id=self.pick(1, 2, 2), fetched_at=self.later(START))
+        return response(
+            endpoint, self.body(documents[endpoint]), shop_id=self.pick(1, 2, 2), fetched_at=self.later(START)
+        )
 
     def day(self) -> str:
         return str(START.date() + timedelta(days=self.random.randint(-5, DAYS + 5)))
@@ -230,7 +234,9 @@ class _Store:
             **{label: {"select": {"name": self.pick("paid", "")}} for label in ("Order Status", "Currency")},
             **{label: {"number": self.pick(30, 19.985, "many")} for label in ("Total Revenue", "Gross Sales")},
         }
-        return page(self.rarely(["", "null"], self.with_nulls(properties)), report=report, created_time=self.later(START))
+        return page(
+            self.rarely(["", "null"], self.with_nulls(properties)), report=report, created_time=self.later(START)
+        )
 
     def deliveries(self, make, count: int) -> list[dict]:
         """Numbered rows in no order, some of them twice."""

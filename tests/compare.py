@@ -46,6 +46,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     has_floats = any(pa.types.is_floating(field.type) for field in actual.schema)
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=False):
         if has_floats:
-            wanted = tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            wanted = tuple(
+                pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted
+            )
         assert found == wanted, f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"

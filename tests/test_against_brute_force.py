@@ -55,7 +55,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         *((-1, -leaf) for leaf in range(2, 700)),
         *(tuple(draw.sample(range(2000, 2900), 2)) for _ in range(500)),
     ]
-    labels = rows_of(connected_components(frame(spark, "node bigint, other bigint", [*edges, (5, 5)])), "component", "node")
+    labels = rows_of(
+        connected_components(frame(spark, "node bigint, other bigint", [*edges, (5, 5)])), "component", "node"
+    )
     assert len(labels) == len({node for edge in edges for node in edge})
     assert {frozenset(nodes) for nodes in grouped(labels).values()} == components_of(edges)
 
@@ -80,7 +82,9 @@ def test_product_sets_stop_at_four_even_when_a_large_basket_repeats(make_raw):
     draw = random.Random(4)
     baskets = [list(range(100, 126))] * 3 + [draw.choices([*range(9), None], k=draw.randrange(7)) for _ in range(60)]
     raw = make_raw(store_orders=[order(number, products=basket) for number, basket in enumerate(baskets)])
-    counts = Counter(s for basket in baskets for size in (2, 3, 4) for s in combinations(sorted(set(basket) - {None}), size))
+    counts = Counter(
+        s for basket in baskets for size in (2, 3, 4) for s in combinations(sorted(set(basket) - {None}), size)
+    )
     expected = sorted((",".join(map(str, members)), count) for members, count in counts.items() if count >= 3)
     assert rows_of(frequent_product_sets(raw.orders()), "product_set", "order_count") == expected
 
@@ -114,7 +118,9 @@ def test_ad_response_is_the_least_squares_fit(raw):
     verdicts = rows_of(stated("validate_daily_sales", raw.folder), "date", "reason")
     days = [day for day, reason in verdicts if reason == "ok" and spend.get(day, 0) > 0]
     orders = Counter(rows_of(stated("attributed_orders", raw.folder), "traffic_source", "business_date"))
-    terms = np.array([[spend[day], (day - days[0]).days, *(day.weekday() == w for w in range(7))] for day in days], float)
+    terms = np.array(
+        [[spend[day], (day - days[0]).days, *(day.weekday() == w for w in range(7))] for day in days], float
+    )
     result = rows_of(ad_spend_response(raw.orders(), raw.ad_days()))
     assert {row[0] for row in result} == {source for source, day in orders if day in days}
     for source, *figures in result:
@@ -129,6 +135,8 @@ def test_ad_response_is_null_where_spend_cannot_be_told_from_the_other_terms(mak
     days = range(1, 29)
     raw = make_raw(
         store_orders=[order(100 * day + n, f"2025-08-{day:02}T12:00:00Z") for day in days for n in range(1 + day % 3)],
-        ad_responses=[daily_response(f"2025-08-{day:02}", {"data": [{"spend": str(7 + day * daily_rise)}]}) for day in days],
+        ad_responses=[
+            daily_response(f"2025-08-{day:02}", {"data": [{"spend": str(7 + day * daily_rise)}]}) for day in days
+        ],
     )
     assert rows_of(ad_spend_response(raw.orders(), raw.ad_days())) == [("direct", 28, 56, None, None, None)]

@@ -36,7 +36,9 @@ def test_a_fulfilment_page_has_explicit_nulls_no_name_and_is_written_once(make_r
     assert properties["Sent to Production"] == {"date": None}
     assert properties["Lead Time Hours"] == {"number": None}
     assert properties["Product Titles"] == {"multi_select": []}
-    assert json.loads(definition)["properties"] == {label: dict.fromkeys(value, {}) for label, value in properties.items()}
+    assert json.loads(definition)["properties"] == {
+        label: dict.fromkeys(value, {}) for label, value in properties.items()
+    }
     assert rows_of(files.properties(), "order_id") == [("a|b",)] * 34
 
 

@@ -12,7 +12,9 @@ def test_costs_and_margins(make_raw):
     lines = [{"quantity": "2", "cost": "1000", "shipping_cost": "300"}, {"cost": "500", "shipping_cost": "100"}]
     row = print_order("a", lines=lines, total_price="5000", total_shipping="500", total_tax="200")
     orders = make_raw(fulfilment_orders=[row]).print_orders()
-    assert texts_of(orders.select(fulfilment.margins())) == ["50.00 5.00 2.00 25.00 7.00 34.00 25.00 16.00 12.50 50.0 32.0 2"]
+    assert texts_of(orders.select(fulfilment.margins())) == [
+        "50.00 5.00 2.00 25.00 7.00 34.00 25.00 16.00 12.50 50.0 32.0 2"
+    ]
     assert texts_of(production.daily_cogs(orders)) == ["created 2025-08-06 1 34.00 25.00 27.00 34.00 34.00"]
 
 
@@ -61,7 +63,9 @@ def test_provider_names_and_zones(make_raw):
 
 
 def test_a_configured_shop_goes_before_the_first_listed(awkward):
-    assert [awkward.shop(), awkward.shop(1), awkward.shop(9)] == [Shop(2, "Unknown Shop"), Shop(1, "Outlet"), Shop(9, "Unknown Shop")]
+    assert [awkward.shop(), awkward.shop(1), awkward.shop(9)] == [
+        Shop(2, "Unknown Shop"), Shop(1, "Outlet"), Shop(9, "Unknown Shop")
+    ]
 
 
 def test_the_backlog_ends_with_the_last_order_even_a_canceled_one(make_raw):

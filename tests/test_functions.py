@@ -92,7 +92,9 @@ def test_ratio_is_exact(spark, drawn):
     assert rows_of(quotients) == sorted((n, d, expected(n, d)) for n, d in pairs)
 
 
-QUERY_PIECES = ["&", "&utm_source=", "&%75tm%5fsource=", "&UTM_source=", "=", "+", "%", "%2", "%25", "%26", "?", "|", " ", "é"]
+QUERY_PIECES = [
+    "&", "&utm_source=", "&%75tm%5fsource=", "&UTM_source=", "=", "+", "%", "%2", "%25", "%26", "?", "|", " ", "é"
+]
 ESCAPES = ["%41", "%C3", "%A9", "%E2%82", "%AC", "%ED", "%A0", "%80", "%F0%9F", "%F4%90", "%C0", "%E0", "%ff"]
 
 

@@ -19,7 +19,10 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 def events():
     """Rows of id, key, time and value. Key 0 has most of them, and times tie and go below zero."""
     draw = random.Random(5)
-    return [(n, draw.choice([0, 0, draw.randrange(40)]), draw.randrange(-60, 200), draw.randrange(-9, 99)) for n in range(900)]
+    return [
+        (n, draw.choice([0, 0, draw.randrange(40)]), draw.randrange(-60, 200), draw.randrange(-9, 99))
+        for n in range(900)
+    ]
 
 
 @pytest.fixture
@@ -50,7 +53,9 @@ def test_running_totals(events, rows, folds):
 @pytest.mark.parametrize(("step", "steps"), [(7, 4), (1, 2), (30, 1)])
 def test_trailing_totals(events, rows, folds, step, steps):
     totals = skew.with_trailing_totals(rows, "key", F.col("at"), step, steps, **folds)
-    assert rows_of(totals, "id", *folds) == brute_force(events, lambda row, other: 0 <= row[2] - other[2] <= step * steps)
+    assert rows_of(totals, "id", *folds) == brute_force(
+        events, lambda row, other: 0 <= row[2] - other[2] <= step * steps
+    )
 
 
 def test_a_hot_key_is_spread_over_blocks(events, rows):
@@ -70,7 +75,9 @@ def test_a_lookup_lets_spark_split_a_hot_partition(spark, set_conf, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["order_status_history", "customer_rfm_scores", "recent_payouts", "multi_touch_attribution", "order_categories"]
+    "name", [
+        "order_status_history", "customer_rfm_scores", "recent_payouts", "multi_touch_attribution", "order_categories"
+    ]
 )
 def test_queries_hold_when_their_rows_are_split_over_tasks(awkward, name):
     assert_same_rows(all_queries()[name](awkward.spark, awkward.folder), stated(name, awkward.folder))

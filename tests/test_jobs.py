@@ -87,21 +87,29 @@ def test_adjoining_ranges_in_any_order_add_up_to_the_backfill(awkward):
 def test_a_day_without_any_data_raises_an_alert_and_stores_nothing(small):
     run = new_run(small, DayRange.parse("2026-03-02"))
     assert kpis.load_daily_kpis(run).total == kpis.load_platform_metrics(run).total == 0
-    assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == ["2026-03-02 weekday_zero"]
+    assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == [
+        "2026-03-02 weekday_zero"
+    ]
 
 
 def test_a_run_can_name_its_shop(small):
-    assert rows_of(facts.FULFILMENT_FACTS.build(new_run(small, shop_id=2)), "order_id", "shop_name") == [("b", "Unknown Shop")]
+    assert rows_of(
+        facts.FULFILMENT_FACTS.build(new_run(small, shop_id=2)), "order_id", "shop_name"
+    ) == [("b", "Unknown Shop")]
 
 
 def test_restating_touches_only_the_days_asked_for(small):
     run = new_run(small)
     history = run.warehouse.revised(layout.KPI_HISTORY)
     kpis.restate_days(run, [date(2025, 8, 4), date(2025, 8, 5)])
-    assert texts_of(history.read(), "date", "gross_sales", "outcome") == ["2025-07-01 0.00 kept", "2025-08-04 10.00 restated"]
+    assert texts_of(history.read(), "date", "gross_sales", "outcome") == [
+        "2025-07-01 0.00 kept", "2025-08-04 10.00 restated"
+    ]
     kpis.restate_days(run)
     assert texts_of(history.read(), "gross_sales", "outcome") == ["0.00 retry_failed", "10.00 restated"]
-    assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == ["2025-07-01 missing_data"]
+    assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == [
+        "2025-07-01 missing_data"
+    ]
 
 
 def test_arrivals_move_an_order_and_empty_its_old_day_however_often_they_are_applied(small):

@@ -55,8 +55,12 @@ def test_refund_risk_ranks_refunds_first_without_seeing_them(store, orders):
     scored = refund_risk(orders, store.products(), CUT_OFF)
     assert_ranks_well(scored, "has_refund", "refund_probability", 0.65)
     hidden = orders.withColumn("has_refund", F.col("has_refund") & (F.col("business_date") < CUT_OFF))
-    at_checkout = hidden.drop("refunds", "refund_total", "fulfillments", "financial_status", "fulfillment_status", "tags")
-    assert_same_rows(refund_risk(at_checkout, store.products(), CUT_OFF).rows.drop("has_refund"), scored.rows.drop("has_refund"))
+    at_checkout = hidden.drop(
+        "refunds", "refund_total", "fulfillments", "financial_status", "fulfillment_status", "tags"
+    )
+    assert_same_rows(
+        refund_risk(at_checkout, store.products(), CUT_OFF).rows.drop("has_refund"), scored.rows.drop("has_refund")
+    )
 
 
 def test_repeat_purchases_are_predicted_from_the_past_alone(orders):
@@ -125,13 +129,17 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(orders):
 
 
 def test_a_customer_who_has_almost_everything_gets_what_is_left(make_raw):
-    raw = make_raw(store_orders=[order(1, customer_id=1, products=range(20)), order(2, customer_id=2, products=range(22))])
+    raw = make_raw(
+        store_orders=[order(1, customer_id=1, products=range(20)), order(2, customer_id=2, products=range(22))]
+    )
     assert rows_of(recommend_products(raw.orders(), CUT_OFF).rows, "customer_id", "product_id") == [(1, 20), (1, 21)]
 
 
 @pytest.mark.parametrize("store_name", ["awkward", "one order", "empty"])
 def test_every_model_answers_whatever_the_store(spark, awkward, make_raw, store_name):
-    raw = awkward if store_name == "awkward" else make_raw(store_orders=[order(1, customer_id=1)] * (store_name != "empty"))
+    raw = awkward if store_name == "awkward" else make_raw(
+        store_orders=[order(1, customer_id=1)] * (store_name != "empty")
+    )
     outputs = {
         predictions.order_volume_forecast: "forecast_orders",
         predictions.refund_risk_model: "refund_probability",

@@ -25,7 +25,10 @@ def check(make_raw):
 
 def test_value_bands_include_their_borders_in_medium(check):
     bands = {"29.99": "Low", "30": "Medium", "80": "Medium", "80.01": "High"}
-    check(lambda rows: rows.select("order_id", orders.value_band()), [({"total": t}, (band,)) for t, band in bands.items()])
+    check(
+        lambda rows: rows.select("order_id", orders.value_band()),
+        [({"total": t}, (band,)) for t, band in bands.items()],
+    )
 
 
 def test_processing_days_count_whole_days_to_the_first_listed_success(check):
@@ -45,7 +48,10 @@ def test_processing_days_count_whole_days_to_the_first_listed_success(check):
 def test_the_buyer_comes_from_the_first_source_that_has_anything(check):
     address = {"name": " On Parcel ", "last_name": "Last"}
     cases = [
-        ({"customer": {"first_name": "Ada", "email": ""}, "contact_email": " ", "email": "a@mail.example"}, (" ", "Ada")),
+        (
+            {"customer": {"first_name": "Ada", "email": ""}, "contact_email": " ", "email": "a@mail.example"},
+            (" ", "Ada"),
+        ),
         ({"shipping_address": address}, ("", " On Parcel ")),
         ({"shipping_address": {**address, "name": ""}}, ("", "Last")),
         ({"customer": {"first_name": "\t"}, "shipping_address": address, "order_number": 7}, ("", "Guest Customer #7")),
@@ -76,7 +82,9 @@ def test_referrer_rules_can_be_replaced(check):
 
 def test_session_ids_are_stable(make_raw):
     known = make_raw(store_orders=[order(1001, customer_id=7), order(1003)]).orders()
-    assert texts_of(known.select("order_id", session_id())) == ["1001 session_8a3b36d16e98", "1003 session_9f0ffe52319d"]
+    assert texts_of(known.select("order_id", session_id())) == [
+        "1001 session_8a3b36d16e98", "1003 session_9f0ffe52319d"
+    ]
 
 
 def test_categories_come_from_the_current_products(make_raw):

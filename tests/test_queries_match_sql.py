@@ -25,7 +25,10 @@ def results(request, spark, data_dir):
     """Runs the selected queries ahead of their tests, several at a time; small jobs leave most cores idle."""
     selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in dict.fromkeys(selected)}
+    yield {
+        name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name])
+        for name in dict.fromkeys(selected)
+    }
     pool.shutdown(cancel_futures=True)
 
 

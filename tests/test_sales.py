@@ -20,7 +20,9 @@ WEDNESDAY = DayRange.parse("2025-08-06")
 
 @pytest.fixture(scope="module")
 def orders(make_raw):
-    extras = {"total_discounts": "5.00", "shipping_lines": shipping("4.00", "6.00"), "refunds": [refund("10.00", "2.50")]}
+    extras = {
+        "total_discounts": "5.00", "shipping_lines": shipping("4.00", "6.00"), "refunds": [refund("10.00", "2.50")]
+    }
     return make_raw(
         store_orders=[
             order(1000, "2025-08-01T12:00:00+02:00", "10.00", 7),
@@ -85,7 +87,8 @@ def test_profit_uses_the_rate_in_force(make_raw):
         ad_responses=[daily_response(day, {"data": [{"spend": "40.00"}]}) for day in days],
         fx_responses=[daily_response(days[1], {"rates": {"EUR": 0.8}}), daily_response(days[3], {"rates": {}})],
     )
-    assert texts_of(daily_profit(raw.spark, raw.folder), "date", "exchange_rate", "fx_fallback", "profit_usd", "profit_eur") == [
+    days = daily_profit(raw.spark, raw.folder)
+    assert texts_of(days, "date", "exchange_rate", "fx_fallback", "profit_usd", "profit_eur") == [
         "2025-08-04 1.000000 True 126.00 126.00",
         "2025-08-05 0.800000 False 116.00 92.80",
         "2025-08-06 0.800000 False 116.00 92.80",

@@ -81,8 +81,12 @@ def test_one_misshapen_document_does_not_spoil_its_response(make_raw):
     documents = [order("7", total=12345678.9), "text", order(8, shipping_address="none")]
     raw = make_raw(saved_responses=[response("orders", {"orders": documents})])
     unwrapped = responses.unwrap(raw.table("saved_responses"), responses.ORDER_ENDPOINT)
-    assert texts_of(ORDERS.usable(responses.copies_in(unwrapped)), "order_id", "total_price") == ["7 12345678.90", "8 10.00"]
-    assert rows_of(responses.rejects_in(unwrapped, responses.ORDER_ENDPOINT), "position", "reason") == [(1, "missing_id")]
+    assert texts_of(ORDERS.usable(responses.copies_in(unwrapped)), "order_id", "total_price") == [
+        "7 12345678.90", "8 10.00"
+    ]
+    assert rows_of(
+        responses.rejects_in(unwrapped, responses.ORDER_ENDPOINT), "position", "reason"
+    ) == [(1, "missing_id")]
 
 
 def test_responses_survive_their_files_unchanged(awkward, tmp_path):
@@ -92,7 +96,9 @@ def test_responses_survive_their_files_unchanged(awkward, tmp_path):
 
 
 def test_the_last_valid_ad_response_counts_with_its_first_purchase(make_raw):
-    actions = [{"action_type": kind, "value": value} for kind, value in [("click", "x"), ("purchase", 100), ("purchase", 9)]]
+    actions = [
+        {"action_type": kind, "value": value} for kind, value in [("click", "x"), ("purchase", 100), ("purchase", 9)]
+    ]
     raw = make_raw(
         ad_responses=[
             daily_response("2025-08-06", {"data": [{"spend": "1"}]}),

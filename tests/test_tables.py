@@ -31,7 +31,9 @@ def test_a_load_accounts_for_every_row_and_never_updates(spark, warehouse, items
     table = warehouse.insert_only(ITEMS)
     table.load(items(a=1), "first")
     batch = frame(spark, ITEMS.columns, [("a", 2), ("b", 2), ("c", 2), ("", 2), (None, 2)])
-    assert table.load(batch, "second", stored_elsewhere=items(a=0, c=0)) == LoadCounts(successful=1, skipped=2, failed=2)
+    assert table.load(batch, "second", stored_elsewhere=items(a=0, c=0)) == LoadCounts(
+        successful=1, skipped=2, failed=2
+    )
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 

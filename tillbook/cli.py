@@ -18,6 +18,7 @@ from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
 from tillbook.sources.responses import ENDPOINTS, read_response_files
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
+from tillbook.streaming.health import FetchAlertStream
 from tillbook.streaming.sales import ClosedDayStream, LiveSalesStream
 from tillbook.streaming.watch import FulfilmentWatch
 
@@ -31,6 +32,7 @@ STREAMS = {
         ClosedDayStream,
         LiveSalesStream,
         FulfilmentWatch,
+        FetchAlertStream,
     )
 }
 

@@ -32,7 +32,8 @@ def export_tables(run: Run) -> dict[str, LoadCounts]:
         layout.FULFILMENT_FACTS: reports.FULFILMENT_REPORT,
         layout.PAYOUT_FACTS: reports.payout_report(run.started_at.date()),
     }
-    return {
-        report.name: export(run, report, run.warehouse.insert_only(table).read().where(run.days.covers(table.dated_by or "date")))
-        for table, report in table_reports.items()
-    }
+    counts = {}
+    for table, report in table_reports.items():
+        rows = run.warehouse.insert_only(table).read().where(run.days.covers(table.day_column))
+        counts[report.name] = export(run, report, rows)
+    return counts

@@ -84,4 +84,5 @@ def refresh_changed_days(daily_sales: RevisedTable, orders: DataFrame, arrivals:
     touched = materialize(arrivals.select("date").union(replaced.select("date")).distinct())
     staying = join_daily(orders, touched, "left_semi").join(arrivals, "order_id", "left_anti")
     recomputed = sales_by_day(staying.unionByName(arrivals).withColumnRenamed("date", "business_date"))
-    daily_sales.merge(join_daily(touched, recomputed).withColumn("refreshed", F.lit(True)), remove=F.isnull("order_count"))
+    changes = join_daily(touched, recomputed).withColumn("refreshed", F.lit(True))
+    daily_sales.merge(changes, remove=F.isnull("order_count"))

@@ -33,7 +33,8 @@ def judged_days(run: Run, days: DayRange) -> DataFrame:
 def unpaged_kpis(run: Run, judged: DataFrame) -> DataFrame:
     """The accepted days that have no stored KPI page, with their rate and profit."""
     titles = stored_kpi_titles(run.raw.table("kpi_pages"))
-    return with_profit(judged.where("is_valid").join(titles, kpi_title("date") == titles.title, "left_anti"), run.raw.quotes())
+    unpaged = judged.where("is_valid").join(titles, kpi_title("date") == titles.title, "left_anti")
+    return with_profit(unpaged, run.raw.quotes())
 
 
 def raise_alerts(run: Run, judged: DataFrame) -> None:
@@ -101,6 +102,5 @@ def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
     alerts = join_daily(failed.select("date"), judged).withColumns(
         {"is_valid": F.lit(False), "reason": or_default("reason", "missing_data")}
     )
-    concurrently(
-        run.spark, lambda: raise_alerts(run, alerts), lambda: history.merge(failed.union(restated.select(failed.columns)))
-    )
+    changes = failed.union(restated.select(failed.columns))
+    concurrently(run.spark, lambda: raise_alerts(run, alerts), lambda: history.merge(changes))

@@ -87,7 +87,7 @@ def table_overview(warehouse: Warehouse) -> DataFrame:
         return warehouse.insert_only(table).read().select(
             F.lit(table.name).alias("job_name"),
             F.concat_ws("|", *table.key).alias("key"),
-            F.col(table.dated_by or "date").alias("date"),
+            F.col(table.day_column).alias("date"),
         )
 
     every_job = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(JOB_NAMES))).alias("job_name"))

@@ -77,11 +77,15 @@ def _design(counts: DataFrame, ad_days: DataFrame) -> DataFrame:
         return (value * weekday_days - F.sum(value).over(same_weekday)).cast("double") / weekday_days
 
     spend, time = F.col("spend"), F.col("time")
-    products = {"spend_spend": spend * spend, "spend_time": spend * time, "time_time": time * time, "day_count": F.lit(1)}
+    products = {
+        "spend_spend": spend * spend, "spend_time": spend * time, "time_time": time * time, "day_count": F.lit(1)
+    }
     return (
         join_daily(with_verdict(sales_days).where("reason = 'ok'"), ad_days.where("ad_spend > 0"), "inner")
         .withColumn("weekday", F.weekday("date"))
-        .withColumns({"spend": centred(F.col("ad_spend")), "time": centred(F.unix_date("date")), "weekday_days": weekday_days})
+        .withColumns(
+            {"spend": centred(F.col("ad_spend")), "time": centred(F.unix_date("date")), "weekday_days": weekday_days}
+        )
         .select("date", "weekday", "weekday_days", "spend", "time")
         .withColumns({name: F.sum(product).over(all_days) for name, product in products.items()})
     )

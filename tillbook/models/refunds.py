@@ -30,7 +30,9 @@ def refund_risk(orders: DataFrame, products: DataFrame, cut_off: date) -> Scored
     checkouts = materialize(
         with_channel(orders)
         .join(product_types, "order_id", "left")
-        .select("order_id", "has_refund", (F.col("business_date") < cut_off).alias("is_past"), *features(numbers, traits))
+        .select(
+            "order_id", "has_refund", (F.col("business_date") < cut_off).alias("is_past"), *features(numbers, traits)
+        )
     )
     probability = learn_probability(checkouts.where("is_past"), "has_refund").alias("refund_probability")
     scored = checkouts.where("NOT is_past").select("order_id", "has_refund", probability)

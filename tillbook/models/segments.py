@@ -28,9 +28,8 @@ def segment_customers(customers: DataFrame, segment_count: int = 5, seed: int =
     """
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    point = F.array(
-        *((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads, strict=True))
-    )
+    axes = zip(logs, means, spreads, strict=True)
+    point = F.array(*((log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in axes))
     points = materialize(customers.withColumn("point", point)).withColumn("features", array_to_vector("point"))
     if any(spreads):
         model = KMeans(k=segment_count, seed=seed, tol=0.01).fit(points)

@@ -28,7 +28,9 @@ def status_history(copies: DataFrame) -> DataFrame:
 
     by_arrival = Window.partitionBy(*piece).orderBy("fetch_seq")
     runs = (
-        blocks.withColumns({"opens": differs_from_previous("state"), "is_new_fetch": differs_from_previous("fetch_seq")})
+        blocks.withColumns(
+            {"opens": differs_from_previous("state"), "is_new_fetch": differs_from_previous("fetch_seq")}
+        )
         .withColumn("run", F.count_if("opens").over(by_arrival))
         .groupBy(*piece, "run", "state")
         .agg(F.min_by("fetched_at", "fetch_seq").alias("valid_from"), F.count_if("is_new_fetch").alias("copy_count"))

@@ -7,7 +7,6 @@ thus sends at most one row per key, however many copies the key has, and unused
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,9 +32,9 @@ def arrival_batches(copies: DataFrame, count: int) -> list[DataFrame]:
     if count < 1:
         raise ValueError("There must be at least one batch.")
     shares = [number / count for number in range(count)]
-    borders = (copies.agg(F.percentile_approx("fetch_seq", shares, 100)).first()[0] or [0] * count)[1:]
-    arrival, everything = F.col("fetch_seq"), F.lit(True)
-    return [
-        copies.where(everything if low is None else arrival > low).where(everything if high is None else arrival <= high)
-        for low, high in pairwise([None, *borders, None])
-    ]
+    _, *borders = copies.agg(F.percentile_approx("fetch_seq", shares, 100)).first()[0] or [0] * count
+    batches, rest = [], copies
+    for border in borders:
+        batches.append(rest.where(F.col("fetch_seq") <= border))
+        rest = copies.where(F.col("fetch_seq") > border)
+    return [*batches, rest]

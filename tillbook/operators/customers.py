@@ -42,11 +42,10 @@ def customer_types_on_arrival(arriving: DataFrame, earlier: DataFrame) -> DataFr
     ``earlier`` holds the ``customer_id`` and ``created_at`` of these customers' orders ahead of ``arriving``.
     """
     arriving = arriving.select("order_id", "fetch_seq", "customer_id", "created_at")
-    known = arriving.where("customer_id IS NOT NULL")
-    history = earlier.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("created_at").alias("created_at"))
+    history = earlier.groupBy("customer_id").agg(F.min("created_at").alias("created_at"))
     # History has no fetch_seq, which sorts it ahead of the customer's arrivals.
     judged = with_running_totals(
-        known.unionByName(history, allowMissingColumns=True),
+        arriving.unionByName(history, allowMissingColumns=True).where("customer_id IS NOT NULL"),
         ["customer_id"],
         ["fetch_seq"],
         first_order_at=least_of(F.col("created_at")),

@@ -13,9 +13,8 @@ from tillbook.session import materialize
 
 def _identifiers() -> Column:
     """The order's customer id and emails. Only emails contain ``@``, so the two cannot be confused."""
-    emails = (
-        F.when(F.col(name).contains("@"), F.lower(trimmed(name))) for name in ("customer.email", "contact_email", "email")
-    )
+    fields = ("customer.email", "contact_email", "email")
+    emails = (F.when(F.col(name).contains("@"), F.lower(trimmed(name))) for name in fields)
     return F.array_except(F.array(F.col("customer_id").cast("string"), *emails), F.array(F.lit(None).cast("string")))
 
 
@@ -34,11 +33,13 @@ def buyer_clusters(orders: DataFrame) -> DataFrame:
     )
     components = connected_components(anchored.select("node", F.explode("stand_ins").alias("other")))
     grouped = lookup(anchored, components, "node").withColumn("component", F.coalesce("component", "node"))
-    return with_group_totals(
+    buyers = with_group_totals(
         grouped,
         "component",
         "order_id",
         buyer_id=least_of(F.col("order_id")),
         buyer_orders=sum_of(F.lit(1)),
         first_order_at=least_of(F.col("created_at")),
-    ).select("order_id", "buyer_id", "buyer_orders", (F.col("created_at") > F.col("first_order_at")).alias("is_returning"))
+    )
+    is_returning = F.col("created_at") > F.col("first_order_at")
+    return buyers.select("order_id", "buyer_id", "buyer_orders", is_returning.alias("is_returning"))

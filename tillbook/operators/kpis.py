@@ -68,7 +68,11 @@ def with_profit(days: DataFrame, quotes: DataFrame) -> DataFrame:
     rate = conversion_rate("exchange_rate")
     profit_eur = (money(F.col("gross_sales") - F.col("cogs")) * rate - F.col("ad_spend")).cast("decimal(32,8)")
     return with_exchange_rate(days, quotes, "date").withColumns(
-        {"ad_spend_usd": ratio("ad_spend", rate), "profit_usd": ratio(profit_eur, rate), "profit_eur": money(profit_eur)}
+        {
+            "ad_spend_usd": ratio("ad_spend", rate),
+            "profit_usd": ratio(profit_eur, rate),
+            "profit_eur": money(profit_eur),
+        }
     )
 
 
@@ -79,7 +83,9 @@ def profit_and_loss(profit_days: DataFrame) -> DataFrame:
     return (
         profit_days.withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(F.count("*").alias("day_count"), *summed("order_count"), *(money_sum(name).alias(name) for name in amounts))
+        .agg(
+            F.count("*").alias("day_count"), *summed("order_count"), *(money_sum(name).alias(name) for name in amounts)
+        )
         .withColumn("profit_after_fees", money(F.expr("profit_usd + shipping + refunds - fees")))
         .withColumn("margin_percent", percent("profit_usd", "gross_sales", 1))
     )
@@ -96,6 +102,14 @@ def platform_metrics(kpi_days: DataFrame) -> DataFrame:
     )
 
 
+def stale_days(stored_days: DataFrame, sales_days: DataFrame) -> DataFrame:
+    """The stored days whose sales or order count differ from what the orders give now."""
+    stored = stored_days.select("date", "gross_sales", "order_count").toDF("date", "stored_sales", "stored_orders")
+    current = sales_days.select("date", "gross_sales", "order_count").toDF("date", "current_sales", "current_orders")
+    compared = join_daily(stored, current, "inner")
+    return compared.where("stored_sales != current_sales OR stored_orders != current_orders")
+
+
 def missing_days(kpi_pages: DataFrame, orders: DataFrame) -> DataFrame:
     """The stretches of days without a KPI page, and how many orders wait in each."""
     days = (

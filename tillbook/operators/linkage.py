@@ -52,13 +52,18 @@ def order_profitability(orders: DataFrame, print_orders: DataFrame, fees: FeeSch
 
 def reconcile_print_orders(orders: DataFrame, print_orders: DataFrame) -> DataFrame:
     """Store orders that were never sent to print, and print orders that are unlinked, orphaned or repeated."""
-    shared = [F.col("order_id").cast("string").alias("record_id"), "created_at", "business_date"]
-    records = materialize(
-        orders.select(*shared, F.col("order_id").cast("string").alias("store_order_id"), F.lit(False).alias("is_print"))
-        .unionByName(
-            print_orders.select(*shared, if_present("store_order_id").alias("store_order_id"), F.lit(True).alias("is_print"))
+
+    def as_records(rows: DataFrame, store_order_id: Column, is_print: bool) -> DataFrame:
+        return rows.select(
+            F.col("order_id").cast("string").alias("record_id"),
+            store_order_id.cast("string").alias("store_order_id"),
+            F.lit(is_print).alias("is_print"),
+            "created_at",
+            "business_date",
         )
-    )
+
+    ordered = as_records(orders, F.col("order_id"), is_print=False)
+    records = materialize(ordered.union(as_records(print_orders, if_present("store_order_id"), is_print=True)))
     is_print = F.col("is_print")
     grouped = with_group_totals(
         records,
@@ -75,7 +80,8 @@ def reconcile_print_orders(orders: DataFrame, print_orders: DataFrame) -> DataFr
             (F.col("first_print.record_id") != F.col("record_id"), "repeated"),
         ]
     )
-    return grouped.select(issue.alias("issue"), "record_id", "store_order_id", "business_date").where("issue IS NOT NULL")
+    findings = grouped.select(issue.alias("issue"), "record_id", "store_order_id", "business_date")
+    return findings.where("issue IS NOT NULL")
 
 
 def first_print_within(orders: DataFrame, print_orders: DataFrame, within: timedelta) -> DataFrame:

@@ -66,7 +66,9 @@ def multi_touch_attribution(orders: DataFrame, lookback_hours: int = 720) -> Dat
         earned=sum_of(price.cast("double") / F.col("touches")),
         **window,
     )
-    guests = visits.where("customer_id IS NULL").withColumns({"first_touch": own_source, "earned": price.cast("double")})
+    guests = visits.where("customer_id IS NULL").withColumns(
+        {"first_touch": own_source, "earned": price.cast("double")}
+    )
     to_first_touch = F.col("to_first_touch")
     return (
         guests.unionByName(looked_ahead.drop("touches"))

@@ -86,7 +86,9 @@ def sales_by_place(orders: DataFrame) -> DataFrame:
             F.count_distinct("customer_id").alias("customer_count"),
             money_sum("total_price").alias("revenue"),
         )
-        .select("level", *(or_default(name, "").alias(name) for name in places), "order_count", "customer_count", "revenue")
+        .select(
+            "level", *(or_default(name, "").alias(name) for name in places), "order_count", "customer_count", "revenue"
+        )
         .withColumn("average_order", ratio("revenue", "order_count"))
     )
 

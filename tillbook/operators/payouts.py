@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import pairwise
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +91,8 @@ def payouts_by_id(usable_copies: DataFrame, wanted: DataFrame) -> DataFrame:
         "payout_id", F.substr("id", F.lit(len(GLOBAL_ID_PREFIX) + 1))
     )
     latest = payout_facts(last_per_key(numbered, ["payout_id"], ["fetch_seq"]))
-    return wanted.join(latest, "payout_id", "left").select("payout_id", F.isnotnull("currency").alias("found"), *details)
+    found = F.isnotnull("payout_graphql_id").alias("found")
+    return wanted.join(latest, "payout_id", "left").select("payout_id", found, *details)
 
 
 def payout_totals(payouts: DataFrame, *group: Column | str) -> DataFrame:
@@ -131,6 +134,20 @@ def period_summary(payouts: DataFrame, borders: Sequence[date]) -> DataFrame:
     )
 
 
+def unbalanced_payouts(payouts: DataFrame) -> DataFrame:
+    """The payouts whose net amount is not their gross amounts less their fees, and by how much."""
+    gross = reduce(add, (F.col(name) for name in _AMOUNTS if "gross" in name))
+    fees = reduce(add, (F.col(name) for name in _AMOUNTS if name.endswith("_fee")))
+    return payouts.select(
+        "payout_id",
+        "business_date",
+        "currency",
+        "net_amount",
+        money(gross - fees).alias("expected_net"),
+        money(F.col("net_amount") - gross + fees).alias("difference"),
+    ).where("difference != 0")
+
+
 def recent_payouts(payout_pages: DataFrame, today: date, days_back: int = 7) -> DataFrame:
     """The stored payouts settled in the last ``days_back`` days or later, numbered newest first."""
     recent = payout_pages.withColumn("settlement_day", written_day("settlement_date")).where(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.days import ALL_DAYS, DayRange
 from tillbook.functions.money import from_cents, percent
 from tillbook.functions.times import day_of, month_of, written_day
-from tillbook.operators.fulfilment import RATINGS, cost_cents, lead_time
+from tillbook.operators.fulfilment import RATINGS, cost_cents, lead_time, shipping_zone
 from tillbook.session import materialize
 
 CREATED = "created"
@@ -52,6 +52,18 @@ def daily_cogs(print_orders: DataFrame, bases: Sequence[str] = (CREATED, PRODUCT
     )
 
 
+def shipping_recovery(print_orders: DataFrame) -> DataFrame:
+    """What buyers paid for shipping beside what it cost, per month and zone. Margins only show the cost."""
+    paid, cost = F.sum("shipping_price_cents"), F.sum("shipping_cost_cents")
+    return print_orders.groupBy(month_of("business_date").alias("month"), shipping_zone()).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(F.col("shipping_price_cents") < F.col("shipping_cost_cents")).alias("subsidised_orders"),
+        from_cents(paid).alias("shipping_revenue"),
+        from_cents(cost).alias("shipping_cogs"),
+        percent(from_cents(paid), from_cents(cost), 1, otherwise=None).alias("recovered_percent"),
+    )
+
+
 def provider_scorecard(print_orders: DataFrame) -> DataFrame:
     """Speed, cost and margin per provider and month.
 
@@ -135,9 +147,8 @@ def production_backlog(print_orders: DataFrame, overdue_days: int = 3) -> DataFr
 
 def _stays(print_orders: DataFrame) -> DataFrame:
     """How many ``orders`` of each provider wait from ``start`` up to but not including ``end``."""
-    stays = materialize(
-        print_orders.groupBy("print_provider", F.col("business_date").alias("start"), day_of("produced_at").alias("end"))
-        .agg(F.count_if(~F.col("status").eqNullSafe("canceled")).alias("orders"))
-    )
+    start, end = F.col("business_date").alias("start"), day_of("produced_at").alias("end")
+    orders = F.count_if(~F.col("status").eqNullSafe("canceled")).alias("orders")
+    stays = materialize(print_orders.groupBy("print_provider", start, end).agg(orders))
     past_horizon = stays.agg(F.date_add(F.max("start"), 1)).first()[0]
     return stays.withColumn("end", F.least("end", F.lit(past_horizon))).where("orders > 0 AND start < end")

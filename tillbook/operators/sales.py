@@ -58,7 +58,9 @@ def daily_sales(orders: DataFrame, days: DayRange = ALL_DAYS, fees: FeeSchedule
     return fill_empty_days(sales_by_day(orders, fees), days)
 
 
-def daily_sales_and_customers(history: DataFrame, days: DayRange = ALL_DAYS, fees: FeeSchedule = CARD_FEES) -> DataFrame:
+def daily_sales_and_customers(
+    history: DataFrame, days: DayRange = ALL_DAYS, fees: FeeSchedule = CARD_FEES
+) -> DataFrame:
     """``daily_sales`` plus distinct new and returning customers and guest orders, in one pass.
 
     A customer is new on the first day they order, so ``history`` must hold all orders, not just those

@@ -57,7 +57,9 @@ def _session_columns() -> list[Column | str]:
     ]
 
 
-def session_facts(orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: str = "order_id") -> DataFrame:
+def session_facts(
+    orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: str = "order_id"
+) -> DataFrame:
     """One row per session id. Of orders that give the same id, the one lowest in ``keep_lowest`` stays."""
     sessions = with_channel(orders).select(session_id(shop_domain), keep_lowest, *_session_columns())
     return first_per_key(sessions, ["session_id"], [keep_lowest]).drop(keep_lowest)

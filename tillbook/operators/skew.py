@@ -56,10 +56,8 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **folds: Fold)
     """
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), _SALT_COUNT))
     whole_key = Window.partitionBy(key)
-    totals = (
-        _per_piece(salted, [key, _SALT], folds)
-        .withColumns({name: fold.aggregate(name).over(whole_key) for name, fold in folds.items()})
-    )
+    merged = {name: fold.aggregate(name).over(whole_key) for name, fold in folds.items()}
+    totals = _per_piece(salted, [key, _SALT], folds).withColumns(merged)
     return salted.join(totals, [key, _SALT], "left").drop(_SALT)
 
 
@@ -72,7 +70,9 @@ def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold
+) -> DataFrame:
     """Add aggregates over a key's rows up to and including each row; without keys, over all rows.
 
     Keys must not be null, and ``order`` must be unique within a key.

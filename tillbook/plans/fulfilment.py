@@ -33,7 +33,8 @@ def fulfilment_in_range(
 
 def fulfilment_on_day(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The day that each print order's cost falls on, by creation and by production."""
-    return production.on_cost_days(RawData(spark, data_dir).print_orders(), days).select("order_id", "date_basis", "date")
+    dated = production.on_cost_days(RawData(spark, data_dir).print_orders(), days)
+    return dated.select("order_id", "date_basis", "date")
 
 
 def fulfilment_cogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,11 @@ def daily_cogs_range(spark: SparkSession, data_dir: str, shop_id: int | None = N
     return days.select("date", "min_order_cogs", "max_order_cogs")
 
 
+def shipping_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the cost of shipping the buyers pay, per month and zone."""
+    return production.shipping_recovery(RawData(spark, data_dir).print_orders())
+
+
 def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print providers month by month: speed, cost and margin."""
     return production.provider_scorecard(RawData(spark, data_dir).print_orders())

@@ -107,7 +107,8 @@ def scan_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_kpi_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored KPI page as a date and 13 measures, with the page in force for each date marked."""
-    return pages.with_latest_mark(pages.decode_kpi_pages(RawData(spark, data_dir).table("kpi_pages"))).drop("created_time")
+    decoded = pages.decode_kpi_pages(RawData(spark, data_dir).table("kpi_pages"))
+    return pages.with_latest_mark(decoded).drop("created_time")
 
 
 def scan_payout_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,8 @@ def _profit_days(raw: RawData) -> DataFrame:
 
 def daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted day's profit in USD and EUR, from sales, converted ad spend and cost of goods."""
-    return _profit_days(RawData(spark, data_dir)).select(
-        "date", "gross_sales", "ad_spend", "cogs", "exchange_rate", "fx_fallback", "ad_spend_usd", "profit_usd", "profit_eur"
-    )
+    inputs = ["gross_sales", "ad_spend", "cogs", "exchange_rate", "fx_fallback"]
+    return _profit_days(RawData(spark, data_dir)).select("date", *inputs, "ad_spend_usd", "profit_usd", "profit_eur")
 
 
 def profit_and_loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +61,12 @@ def profit_and_loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.profit_and_loss(_profit_days(RawData(spark, data_dir)))
 
 
+def stale_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPI days that a restatement would change, because their orders have changed since."""
+    raw = RawData(spark, data_dir)
+    return kpis.stale_days(raw.stored_kpis(), accepted_days(daily_sales(raw.orders())))
+
+
 def missing_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that have no stored KPI page, with the orders waiting in them."""
     raw = RawData(spark, data_dir)

@@ -20,8 +20,8 @@ def orders_in_range(
     spark: SparkSession, data_dir: str, days: DayRange = DayRange.half_open(date(2025, 10, 1), date(2025, 12, 1))
 ) -> DataFrame:
     """The orders of a range of business days, whatever offset their times are written in."""
-    written_date = written_day("written_at").alias("written_date")
-    return RawData(spark, data_dir).orders(days).select("order_id", "created_at", "business_date", written_date, "total_price")
+    selected = RawData(spark, data_dir).orders(days).withColumn("written_date", written_day("written_at"))
+    return selected.select("order_id", "created_at", "business_date", "written_date", "total_price")
 
 
 def order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def country_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's buyer: email, name, place and time zone, from whichever fields are filled."""
-    return RawData(spark, data_dir).orders().select("order_id", *orders.buyer(), *orders.place(), orders.buyer_timezone())
+    identity = [*orders.buyer(), *orders.place(), orders.buyer_timezone()]
+    return RawData(spark, data_dir).orders().select("order_id", *identity)
 
 
 def order_processing_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,11 +48,18 @@ def loaded_payout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.payout_totals(rows_not_stored(raw.payouts(), raw.stored_keys("payouts"), PAYOUTS.key))
 
 
-def recent_payouts(spark: SparkSession, data_dir: str, today: date = date(2025, 12, 31), days_back: int = 7) -> DataFrame:
+def recent_payouts(
+    spark: SparkSession, data_dir: str, today: date = date(2025, 12, 31), days_back: int = 7
+) -> DataFrame:
     """Recently settled stored payouts, newest first."""
     return payouts.recent_payouts(decode_payout_pages(RawData(spark, data_dir).table("fact_pages")), today, days_back)
 
 
+def unbalanced_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payouts whose parts do not add up to what reached the bank."""
+    return payouts.unbalanced_payouts(RawData(spark, data_dir).payouts())
+
+
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly order revenue and estimated fees beside what payouts really settled and charged."""
     raw = RawData(spark, data_dir)

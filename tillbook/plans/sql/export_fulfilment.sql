@@ -1,7 +1,8 @@
 WITH timed AS (
     SELECT *, [
         if(
-            t SIMILAR TO '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)' AND try_cast(t AS TIMESTAMPTZ) IS NOT NULL,
+            t SIMILAR TO '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'
+                AND try_cast(t AS TIMESTAMPTZ) IS NOT NULL,
             t[:10] || 'T' || replace(t[12:], 'Z', '+00:00'),
             NULL
         )

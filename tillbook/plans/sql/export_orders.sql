@@ -24,7 +24,10 @@ FROM (
         ('Has Refund', 'checkbox', has_refund::VARCHAR, NULL, NULL),
         (if(customer_email <> '', 'Customer Email', NULL), 'email', customer_email, NULL, NULL),
         (if(product_categories <> [], 'Product Categories', NULL), 'multi_select', NULL, NULL, product_categories[:10]),
-        (if(tags <> [], 'Tags', NULL), 'multi_select', NULL, NULL, [t FOR t IN tags[:10] IF t NOT SIMILAR TO '[\t-\r\x85\pZ]*'])
+        (
+            if(tags <> [], 'Tags', NULL), 'multi_select', NULL, NULL,
+            [tag FOR tag IN tags[:10] IF tag NOT SIMILAR TO '[\t-\r\x85\pZ]*']
+        )
     ]) AS p
     FROM order_facts
 )

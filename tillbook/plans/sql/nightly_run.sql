@@ -9,7 +9,8 @@ WITH fresh_metrics AS (
 )
 SELECT job_name, row_count, row_count AS key_count, first_date, last_date
 FROM (
-    SELECT 'daily_kpis' AS job_name, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date FROM daily_kpis
+    SELECT 'daily_kpis' AS job_name, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date
+    FROM daily_kpis
     UNION ALL SELECT 'platform_metrics', count(*), min(date), max(date) FROM metrics
     UNION ALL SELECT 'order_facts', count(*), min(business_date), max(business_date) FROM order_facts
     UNION ALL SELECT 'session_facts', count(*), min(business_date), max(business_date) FROM session_facts

@@ -4,7 +4,8 @@ WITH labels (measure, platform, metric_type, category, subcategory, description)
     ('order_count', 'Shopify', 'Orders', 'Volume', 'Orders', 'Number of Shopify orders'),
     ('aov', 'Shopify', 'AOV', 'Performance', 'Average', 'Average order value'),
     ('new_customers', 'Shopify', 'New Customers', 'Customers', 'New', 'Number of new customers'),
-    ('returning_customers', 'Shopify', 'Returning Customers', 'Customers', 'Returning', 'Number of returning customers'),
+    ('returning_customers', 'Shopify', 'Returning Customers', 'Customers', 'Returning',
+        'Number of returning customers'),
     ('ad_spend', 'Meta', 'Ad Spend', 'Expense', 'Advertising', 'Meta ads spending'),
     ('impressions', 'Meta', 'Impressions', 'Performance', 'Reach', 'Meta ads impressions'),
     ('ad_clicks', 'Meta', 'Clicks', 'Performance', 'Engagement', 'Meta ads clicks'),

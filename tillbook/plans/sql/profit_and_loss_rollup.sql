@@ -6,7 +6,8 @@ FROM (
         sum(COLUMNS(* EXCLUDE (period, order_count)))
     FROM (
         SELECT order_count, s.gross_sales, shipping, discounts, refunds, fees, cogs, ad_spend_usd, profit_usd,
-            unnest([strftime(date, '%Y-%m'), year(date) || '-Q' || quarter(date), strftime(date, '%Y'), 'all']) AS period
+            unnest([strftime(date, '%Y-%m'), year(date) || '-Q' || quarter(date), strftime(date, '%Y'), 'all'])
+                AS period
         FROM daily_profit JOIN daily_sales AS s USING (date)
     )
     GROUP BY period

@@ -8,7 +8,7 @@ WITH pairs AS (
 ), decoded AS (
     SELECT fetch_seq, place, [
         array_to_string([
-            CASE WHEN piece SIMILAR TO '%.+' THEN coalesce(try(url_decode(piece)), chr(65533)) ELSE replace(piece, '+', ' ') END
+            if(piece SIMILAR TO '%.+', coalesce(try(url_decode(piece)), chr(65533)), replace(piece, '+', ' '))
             FOR piece IN regexp_extract_all(side, replace(
                 '(?i)%(?:c[2-9a-f]|dh)%[89ab]h'
                 || '|(?:%e0%[ab]h|%e[1-9abcef]%[89ab]h|%ed%[89]h)(?:%[89ab]h)?'

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT origin, fetch_seq, place, generate_subscripts(line_items, 1) AS line, unnest(line_items).product_id AS product_id
+    SELECT origin, fetch_seq, place,
+        generate_subscripts(line_items, 1) AS line, unnest(line_items).product_id AS product_id
     FROM usable_prints
 ), named AS (
     SELECT origin, fetch_seq, place,

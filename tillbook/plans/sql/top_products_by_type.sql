@@ -5,7 +5,8 @@ WITH lines AS (
     WHERE product_id IS NOT NULL
 )
 SELECT month, product_type,
-    (row_number() OVER (PARTITION BY month, product_type ORDER BY count(DISTINCT id) DESC, product_id))::INT AS position,
+    (row_number() OVER (PARTITION BY month, product_type ORDER BY count(DISTINCT id) DESC, product_id))::INT
+        AS position,
     product_id, count(DISTINCT id) AS order_count, count(*) AS line_count
 FROM lines
 GROUP BY month, product_type, product_id

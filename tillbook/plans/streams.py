@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.jobs.run import Run
 from tillbook.sinks import layout
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
+from tillbook.streaming.health import FetchAlertStream
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay
 from tillbook.streaming.sales import ClosedDayStream, LiveSalesStream
@@ -52,3 +53,8 @@ def stream_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fulfilment_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each arriving store order was sent to print within a day."""
     return _replayed(FulfilmentWatch, spark, data_dir)
+
+
+def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's responses per hour as they arrive, with an alert where most are bad."""
+    return _replayed(FetchAlertStream, spark, data_dir)

@@ -126,7 +126,8 @@ CURRENT_ORDERS = TableSpec(
 
 FIRST_SIGHTINGS = TableSpec(
     "first_sightings",
-    f"order_id string, origin string, fetch_seq bigint, business_date date, financial_status string, {_money('total_price')}",
+    "order_id string, origin string, fetch_seq bigint, business_date date, financial_status string, "
+    + _money("total_price"),
     key=("order_id",),
     dated_by="business_date",
 )
@@ -160,7 +161,9 @@ JOB_LOG = TableSpec(
 )
 
 MODEL_QUALITY = TableSpec(
-    "model_quality", "model string, metric string, value double, baseline double, row_count bigint", key=("model", "metric")
+    "model_quality",
+    "model string, metric string, value double, baseline double, row_count bigint",
+    key=("model", "metric"),
 )
 
 SEGMENT_CENTRES = TableSpec(

@@ -97,11 +97,12 @@ class PageFiles:
 
     def write(self, rows: DataFrame, load_id: str) -> LoadCounts:
         """Write a page for each row that has none yet."""
+        properties = (prop.encoded(self.report.explicit_nulls) for prop in self.report.properties)
         pages = rows.select(
             F.concat_ws(_KEY_SEPARATOR, *self.report.key).alias("page_id"),
             F.lit(self.report.name).alias("report"),
             F.current_timestamp().alias("created_time"),
-            F.struct(*(prop.encoded(self.report.explicit_nulls) for prop in self.report.properties)).alias("properties"),
+            F.struct(*properties).alias("properties"),
         )
         return InsertOnlyTable(self.files, ["page_id"]).load(pages, load_id)
 
@@ -122,6 +123,7 @@ class PageFiles:
         key = [F.get(key_parts, i).cast(kind).alias(name) for i, (name, kind) in enumerate(self.report.key.items())]
         content = F.col("content")
         values = {kind: property_value(content, kind) for kind in kinds}
+        kind_found = first_match((content[kind].isNotNull(), kind) for kind in kinds)
         numbers, lists = values.pop("number"), values.pop("multi_select", None)
         return (
             pages.select(*key, "properties")
@@ -129,7 +131,7 @@ class PageFiles:
             .select(
                 *self.report.key,
                 "property",
-                first_match(((content[kind].isNotNull(), kind) for kind in kinds), mapped("property", labelled)).alias("kind"),
+                F.coalesce(kind_found, mapped("property", labelled)).alias("kind"),
                 F.coalesce(*(value.cast("string") for value in values.values())).alias("text_value"),
                 numbers.alias("number_value"),
                 *([] if lists is None else [lists.alias("list_value")]),

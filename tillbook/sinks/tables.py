@@ -45,6 +45,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def day_column(self) -> str:
+        """The column that a range of days applies to."""
+        return self.dated_by or "date"
+
 
 @dataclass(frozen=True)
 class LoadCounts:

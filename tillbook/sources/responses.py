@@ -131,8 +131,8 @@ def as_rejects(responses: DataFrame, source_table: str, reason: str) -> DataFram
     ).distinct()
 
 
-def fetch_health(responses: DataFrame) -> DataFrame:
-    """Responses and documents per endpoint, UTC day and outcome: ok, empty, failed or unreadable."""
+def fetch_outcomes(responses: DataFrame) -> DataFrame:
+    """Each response's number of ``documents`` and its ``outcome``: ok, empty, failed or unreadable."""
     document_count = first_match(
         (F.col("endpoint") == name, F.array_size(endpoint.locate("parsed", "struct<id string>")))
         for name, endpoint in ENDPOINTS.items()
@@ -140,14 +140,16 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("parsed", parse_document("body"))
         .withColumn("documents", document_count)
-        .select(
-            "fetch_seq",
-            "endpoint",
-            day_of("fetched_at", "UTC").alias("fetch_date"),
-            _outcome("parsed", F.col("documents")).alias("outcome"),
-            or_default("documents", 0).alias("documents"),
-        )
+        .withColumns({"outcome": _outcome("parsed", F.col("documents")), "documents": or_default("documents", 0)})
+        .select("fetch_seq", "fetched_at", "endpoint", "outcome", "documents")
+    )
+
+
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Responses and documents per endpoint, UTC day and outcome, repeated deliveries once."""
+    return (
+        fetch_outcomes(responses)
         .distinct()
-        .groupBy("endpoint", "fetch_date", "outcome")
+        .groupBy("endpoint", day_of("fetched_at", "UTC").alias("fetch_date"), "outcome")
         .agg(F.count("*").alias("response_count"), F.sum("documents").alias("document_count"))
     )

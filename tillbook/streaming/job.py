@@ -73,8 +73,9 @@ class StreamJob(ABC):
                 batch.unpersist()
 
         progress = self.warehouse.path("streams", self.name, "progress")
-        writer = self.arrivals().writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.arrivals().writeStream.outputMode("update").foreachBatch(on_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def load_id(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"

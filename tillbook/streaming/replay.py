@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from tillbook.operators.copies import arrival_batches
-from tillbook.session import concurrently
 from tillbook.streaming.job import StreamJob
 
 
@@ -15,13 +12,12 @@ def replay(job: StreamJob, batch_count: int = 3) -> None:
     Each delivery is written while the job is busy with the one before, so the job never sees half of
     it. After the first batch the job is stopped and started again, which proves its saved progress.
     """
-    spark = job.run.spark
     batches = {name: arrival_batches(job.run.raw.table(name), batch_count) for name in job.tables}
 
     def deliver(number: int) -> None:
         if number < batch_count:
-            writes = (partial(parts[number].write.parquet, f"{job.inbox}/{name}", "append") for name, parts in batches.items())
-            concurrently(spark, *writes)
+            for name, parts in batches.items():
+                parts[number].write.parquet(f"{job.inbox}/{name}", "append")
 
     job.announced = batches
     deliver(0)

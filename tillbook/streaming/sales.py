@@ -112,7 +112,9 @@ class LiveSalesStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         concurrently(
-            self.run.spark, lambda: self._book(batch, batch_id), lambda: self.quarantine(ORDERS.rejects(batch), batch_id)
+            self.run.spark,
+            lambda: self._book(batch, batch_id),
+            lambda: self.quarantine(ORDERS.rejects(batch), batch_id),
         )
 
     def _book(self, batch: DataFrame, revision: int) -> None:

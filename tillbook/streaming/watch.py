@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import first_match
 from tillbook.operators.copies import first_per_key
 from tillbook.operators.linkage import first_print_within, linked_order_id
 from tillbook.session import concurrently, materialize
@@ -74,7 +73,8 @@ class FulfilmentWatch(StreamJob):
         turned_overdue = orders.read().where(self._overdue_at(after) & ~self._overdue_at(before))
         affected = materialize(mentioned.union(turned_overdue).distinct())
         their_prints = prints.narrowed_to(affected.select("order_id")).read()
-        state = first_match([(F.isnotnull("fulfilment_id"), "matched"), (self._overdue_at(after), "overdue")], "waiting")
+        is_matched = F.isnotnull("fulfilment_id")
+        state = F.when(is_matched, "matched").when(self._overdue_at(after), "overdue").otherwise("waiting")
         states = first_print_within(affected, their_prints, self.match_within).withColumn("state", state)
         self.warehouse.revised(ORDER_STATES).merge(states, revision=batch_id)
 
