@@ -44,7 +44,7 @@ def test_a_fulfilment_page_has_explicit_nulls_no_name_and_is_written_once(make_r
 
 def test_exported_kpi_pages_decode_to_their_measures(awkward):
     run = Run.backfill(awkward.spark, awkward.folder)
-    days = materialize(kpis.unpaged_kpis(run, kpis.judged_days(run, run.days)))
+    days = materialize(kpis.accepted_kpis(run, kpis.judged_days(run, run.days)))
     assert exports.export(run, reports.KPI_REPORT, days).successful > 0
     decoded = pages.decode_kpi_pages(exports.page_files(run, reports.KPI_REPORT).as_stored_pages())
     assert_same_rows(decoded.select("date", *pages.KPI_LABELS), days.select("date", *pages.KPI_LABELS))

@@ -13,6 +13,7 @@ from tillbook.days import ALL_DAYS, DayRange
 from tillbook.jobs import facts, ingest, kpis, nightly, screening
 from tillbook.jobs.run import Run
 from tillbook.sinks import layout
+from tillbook.sinks.tables import LoadCounts
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.records import ORDERS
 from tillbook.sources.responses import ORDER_ENDPOINT
@@ -86,7 +87,8 @@ def test_adjoining_ranges_in_any_order_add_up_to_the_backfill(awkward):
 
 def test_a_day_without_any_data_raises_an_alert_and_stores_nothing(small):
     run = new_run(small, DayRange.parse("2026-03-02"))
-    assert kpis.load_daily_kpis(run).total == kpis.load_platform_metrics(run).total == 0
+    assert kpis.load_daily_kpis(run) == LoadCounts(failed=1)
+    assert kpis.load_platform_metrics(run) == LoadCounts()
     assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == [
         "2026-03-02 weekday_zero"
     ]

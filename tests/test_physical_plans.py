@@ -55,7 +55,7 @@ def test_facts_need_no_python_no_nested_loop_and_no_forced_broadcast(awkward, pl
     for table in (facts.ORDER_FACTS, facts.SESSION_FACTS, facts.FULFILMENT_FACTS, facts.PAYOUT_FACTS):
         assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan_of(table.without_pages(run)))
     assert not re.search(
-        "Python|Cartesian|NestedLoop", plan_of(kpis.unpaged_kpis(run, kpis.judged_days(run, run.days)))
+        "Python|Cartesian|NestedLoop", plan_of(kpis.accepted_kpis(run, kpis.judged_days(run, run.days)))
     )
 
 

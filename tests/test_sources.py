@@ -129,6 +129,12 @@ def test_the_kpi_page_created_last_is_in_force(make_raw):
     assert texts_of(raw.stored_kpis(), "date", "order_count", "gross_sales") == ["2025-08-06 3 0.00"]
 
 
+def test_only_an_exact_title_marks_a_day_as_stored(make_raw):
+    near_misses = ["August 6, 2025", "august 07, 2025", "August 08, 2025 ", "February 30, 2025", "0000"]
+    titled = [page({"ID": title(f"KPIs for {day}")}) for day in ["December 31, 2024", *near_misses]]
+    assert texts_of(make_raw(kpi_pages=titled).stored_kpi_dates()) == ["2024-12-31"]
+
+
 def test_payout_pages_fall_back_on_defaults(make_raw):
     raw = make_raw(fact_pages=[page({}, report="payouts"), page({"Payout ID": title("9")}, report="orders")])
     decoded = pages.decode_payout_pages(raw.table("fact_pages"))

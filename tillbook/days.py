@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -16,9 +17,10 @@ ONE_DAY = timedelta(days=1)
 
 def parse_date(text: str) -> date:
     """Read ``YYYY-MM-DD`` and refuse everything else."""
-    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
-        raise ValueError(f"Expected a date like 2025-08-06, got {text!r}.")
-    return date.fromisoformat(text)
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+        with suppress(ValueError):
+            return date.fromisoformat(text)
+    raise ValueError(f"Expected a date like 2025-08-06, got {text!r}.")
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
 from tillbook.sinks.tables import LoadCounts
 from tillbook.sources.ads import rejected_ad_responses
-from tillbook.sources.pages import KPI_LABELS, kpi_title, stored_kpi_titles
+from tillbook.sources.pages import KPI_LABELS
 from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, PRINT_ORDERS
 
 
@@ -30,16 +31,14 @@ def judged_days(run: Run, days: DayRange) -> DataFrame:
     return with_ads_and_costs(sales_days, run.raw.ad_days(), shop_orders)
 
 
-def unpaged_kpis(run: Run, judged: DataFrame) -> DataFrame:
-    """The accepted days that have no stored KPI page, with their rate and profit."""
-    titles = stored_kpi_titles(run.raw.table("kpi_pages"))
-    unpaged = judged.where("is_valid").join(titles, kpi_title("date") == titles.title, "left_anti")
-    return with_profit(unpaged, run.raw.quotes())
+def accepted_kpis(run: Run, judged: DataFrame) -> DataFrame:
+    """The days that passed the gate, with their rate and profit."""
+    return with_profit(judged.where("is_valid"), run.raw.quotes())
 
 
-def raise_alerts(run: Run, judged: DataFrame) -> None:
-    """Put each rejected day on record with its reason and figures, once."""
-    run.warehouse.insert_only(layout.DAY_ALERTS).load(judged.where("NOT is_valid"), run.run_id)
+def raise_alerts(run: Run, judged: DataFrame) -> int:
+    """Put each rejected day on record with its reason and figures, once, and count the rejected days."""
+    return run.warehouse.insert_only(layout.DAY_ALERTS).load(judged.where("NOT is_valid"), run.run_id).total
 
 
 def quarantine_ad_responses(run: Run) -> None:
@@ -49,15 +48,17 @@ def quarantine_ad_responses(run: Run) -> None:
 
 
 def load_daily_kpis(run: Run) -> LoadCounts:
-    """Store the KPIs of each accepted day that is not stored yet, and raise an alert for each rejected day."""
+    """Store the KPIs of each accepted day that is not stored yet. A rejected day fails and raises an alert."""
 
     def store() -> LoadCounts:
         judged = materialize(judged_days(run, run.days))
         table = run.warehouse.insert_only(layout.DAILY_KPIS)
-        counts, _ = concurrently(
-            run.spark, lambda: table.load(unpaged_kpis(run, judged), run.run_id), lambda: raise_alerts(run, judged)
+        loaded, rejected = concurrently(
+            run.spark,
+            lambda: table.load(accepted_kpis(run, judged), run.run_id, run.raw.stored_kpi_dates()),
+            lambda: raise_alerts(run, judged),
         )
-        return run.warehouse.log_load(layout.DAILY_KPIS.name, run.run_id, counts)
+        return run.warehouse.log_load(layout.DAILY_KPIS.name, run.run_id, replace(loaded, failed=rejected))
 
     counts, *_ = concurrently(
         run.spark,

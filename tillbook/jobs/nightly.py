@@ -63,6 +63,7 @@ def _run_chain(run: Run, chain: list[Job]) -> dict[str, str]:
         log = run.warehouse.journal(layout.JOB_LOG, job.name)
         entry = {"run_id": run.run_id, "days": str(run.days), "job_name": job.name}
         if log.has(**entry, status=SUCCEEDED):
+            logger.info("%s has already succeeded in run %s", job.name, run.run_id)
             statuses[job.name] = SUCCEEDED
             continue
         status, detail = (BLOCKED, "An earlier job failed.") if FAILED in statuses.values() else _attempt(run, job)

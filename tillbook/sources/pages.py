@@ -121,9 +121,19 @@ def kpi_title(day: Column | str) -> Column:
     return F.date_format(day, "'KPIs for 'MMMM dd, yyyy")
 
 
-def stored_kpi_titles(pages: DataFrame) -> DataFrame:
-    """The ``title`` of every KPI page."""
-    return read_properties(pages, {"title": ("ID", "title")}).select("title")
+def stored_kpi_dates(pages: DataFrame) -> DataFrame:
+    """The dates whose exact title is on a KPI page, whatever else that page says.
+
+    A title is compared with those of its year's days. Parsing it instead would raise an error on near
+    misses, such as a day of one digit.
+    """
+    return (
+        read_properties(pages, {"title": ("ID", "title")})
+        .withColumn("new_year", F.regexp_extract("title", r"\d{4}$", 0).try_cast("date"))
+        .withColumn("date", F.explode(F.sequence("new_year", F.date_add("new_year", 365))))
+        .where(kpi_title("date") == F.col("title"))
+        .select("date")
+    )
 
 
 def decode_kpi_pages(pages: DataFrame) -> DataFrame:

@@ -60,6 +60,10 @@ class RawData:
         """The KPI page in force for each date that earlier runs stored."""
         return pages.latest_kpis(pages.decode_kpi_pages(self.table("kpi_pages")))
 
+    def stored_kpi_dates(self) -> DataFrame:
+        """The dates that count as stored, because a KPI page bears their title."""
+        return pages.stored_kpi_dates(self.table("kpi_pages"))
+
     def stored_keys(self, report: str) -> DataFrame:
         """The keys that earlier runs stored as pages of a report."""
         return pages.stored_keys(self.table("fact_pages"), report)
