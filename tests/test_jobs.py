@@ -50,7 +50,7 @@ def test_a_stopped_nightly_run_resumes_and_a_later_one_adds_nothing(small, monke
     assert statuses == all_succeeded | {"daily_kpis": "failed", "platform_metrics": "blocked"}
     assert texts_of(run.warehouse.journal(layout.JOB_LOG, "daily_kpis").read(), "detail") == ["OSError: stopped"]
 
-    assert nightly.run_nightly(replace(run)) == nightly.run_nightly(replace(run, run_id="later")) == all_succeeded
+    assert nightly.run_nightly(run) == nightly.run_nightly(replace(run, run_id="later")) == all_succeeded
     assert texts_of(nightly.table_overview(run.warehouse), "job_name", "row_count", "key_count") == [
         "daily_kpis 1 1",
         "fulfilment_facts 1 1",

@@ -50,7 +50,7 @@ class Facts:
 
 
 def _order_facts(run: Run) -> DataFrame:
-    customer_types = with_customer_type(run.raw.orders()).where(run.days.covers("business_date"))
+    customer_types = with_customer_type(run.order_history()).where(run.days.covers("business_date"))
     return order_facts(run.raw.orders(run.days), run.raw.products(), customer_types)
 
 
@@ -75,9 +75,8 @@ PAYOUT_FACTS = Facts(layout.PAYOUT_FACTS, PAYOUTS, _payout_facts, report="payout
 def load_order_facts(run: Run) -> LoadCounts:
     """Store the days' new orders, and bring each day's order count, revenue and average up to date."""
     summary = run.warehouse.revised(layout.DAILY_ORDER_SUMMARY)
-    counts, _ = concurrently(
-        run.spark, lambda: ORDER_FACTS.load(run), lambda: summary.merge(daily_order_summary(run.raw.orders(run.days)))
-    )
+    days = daily_order_summary(run.raw.orders(run.days) if run.days.bounded else run.order_history())
+    counts, _ = concurrently(run.spark, lambda: ORDER_FACTS.load(run), lambda: summary.merge(days))
     return counts
 
 

@@ -25,7 +25,7 @@ from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, PRINT_ORDERS
 
 def judged_days(run: Run, days: DayRange) -> DataFrame:
     """Sales, customers, ads and cost of goods for each day, with the verdict on its sales."""
-    sales_days = with_verdict(daily_sales_and_customers(run.raw.orders(), days))
+    sales_days = with_verdict(daily_sales_and_customers(run.order_history(), days))
     # Costs are dated as the service wrote them, which can differ from the business day.
     shop_orders = run.shop.only(run.raw.print_orders(days.widened(MAX_DAY_SHIFT)))
     return with_ads_and_costs(sales_days, run.raw.ad_days(), shop_orders)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -52,6 +53,7 @@ def run_nightly(run: Run, job_names: Collection[str] = JOB_NAMES) -> dict[str, s
     """
     if unknown := set(job_names) - set(JOB_NAMES):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(JOB_NAMES)}.")
+    run = replace(run, shares_history={layout.DAILY_KPIS.name, layout.ORDER_FACTS.name} <= set(job_names))
     chains = [[job for job in chain if job.name in job_names] for chain in CHAINS]
     outcomes = concurrently(run.spark, *(partial(_run_chain, run, chain) for chain in chains))
     return {name: status for statuses in outcomes for name, status in statuses.items()}

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, time
-from functools import cached_property
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.days import ALL_DAYS, ONE_DAY, DayRange
+from tillbook.days import ALL_DAYS, DayRange
 from tillbook.operators.fulfilment import Shop
+from tillbook.operators.sales import ORDER_AMOUNTS
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
+from tillbook.session import materialize
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
-from tillbook.sources.records import RecordKind
+from tillbook.sources.records import MAX_DAY_SHIFT, RecordKind
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,7 @@ class Run:
     """Where a run reads and writes, and which days it covers: yesterday, unless told otherwise.
 
     ``shop_id`` picks the fulfilment shop; without it the one listed first is used. Starting again with
-    the same ``run_id`` continues a run that was stopped.
+    the same ``run_id`` continues a run that was stopped. ``shares_history`` is for runs of several jobs.
     """
 
     raw: RawData
@@ -34,8 +37,9 @@ class Run:
     shop_domain: str = DEFAULT_SHOP_DOMAIN
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    _screening: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
-    _rejected: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+    shares_history: bool = False
+    _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _results: dict[str, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def backfill(cls, spark: SparkSession, data_dir: str) -> Run:
@@ -46,9 +50,17 @@ class Run:
     def spark(self) -> SparkSession:
         return self.raw.spark
 
-    @cached_property
+    @property
     def shop(self) -> Shop:
-        return self.raw.shop(self.shop_id)
+        return self._once("shop", lambda: self.raw.shop(self.shop_id))
+
+    def order_history(self) -> DataFrame:
+        """Customer, time and amounts of every current order, of whatever day.
+
+        It is the one part of a night's work that grows with the age of the store, so jobs can share it.
+        """
+        history = self.raw.orders().select("order_id", "customer_id", "created_at", "business_date", *ORDER_AMOUNTS)
+        return self._once("history", lambda: materialize(history)) if self.shares_history else history
 
     def quarantine(self, kind: RecordKind) -> int:
         """Put a table's unusable copies aside and count those that no earlier run had found.
@@ -56,13 +68,17 @@ class Run:
         Jobs that share a source screen it once. An unusable copy may have no readable day, so a run
         over some days takes those that were written or fetched close to them.
         """
-        with self._screening.setdefault(kind.table, threading.Lock()):
-            if kind.table not in self._rejected:
-                copies = self.raw.copies(kind)
-                if self.days.bounded:
-                    start = datetime.combine(self.days.first - ONE_DAY, time(), UTC)
-                    end = datetime.combine(self.days.last + 2 * ONE_DAY, time(), UTC)
-                    copies = copies.where(kind.written_near(self.days) | F.col("fetched_at").between(start, end))
-                counts = self.warehouse.quarantine(kind.table).load(kind.rejects(copies), self.run_id)
-                self._rejected[kind.table] = counts.successful
-            return self._rejected[kind.table]
+        copies = self.raw.copies(kind)
+        if self.days.bounded:
+            near = self.days.widened(MAX_DAY_SHIFT)
+            start, end = (datetime.combine(day, time(), UTC) for day in (near.first, near.last))
+            copies = copies.where(kind.written_near(self.days) | F.col("fetched_at").between(start, end))
+        table = self.warehouse.quarantine(kind.table)
+        return self._once(kind.table, lambda: table.load(kind.rejects(copies), self.run_id).successful)
+
+    def _once[T](self, name: str, compute: Callable[[], T]) -> T:
+        """The result of ``compute``, which only the first of the jobs that ask for it runs."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]

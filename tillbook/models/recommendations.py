@@ -91,8 +91,15 @@ def _best_seller_candidates(purchases: DataFrame, count: int) -> DataFrame:
     ranking = with_running_totals(
         purchases.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1))
     )
-    wanted = purchases.groupBy("customer_id").agg(F.sequence(F.lit(1), F.count("*") + count).alias("rank"))
-    return lookup(wanted.withColumn("rank", F.explode("rank")), ranking, "rank", "inner").select(
+    stretch = F.sequence("first_rank", F.least(F.col("first_rank") + _HISTORY_LENGTH - 1, "last_rank"))
+    wanted = (
+        purchases.groupBy("customer_id")
+        .agg((F.count("*") + count).alias("last_rank"))
+        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "last_rank", F.lit(_HISTORY_LENGTH))))
+        .hint("rebalance")
+        .withColumn("rank", F.explode(stretch))
+    )
+    return lookup(wanted, ranking, "rank", "inner").select(
         "customer_id", "product_id", (_MIN_CONFIDENCE / (F.col("rank") + 1)).alias("score")
     )
 
