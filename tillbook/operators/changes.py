@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money, money_sum
@@ -20,20 +20,15 @@ def status_history(copies: DataFrame) -> DataFrame:
     order that was fetched without end is spread over many tasks.
     """
     state = F.struct("financial_status", "fulfillment_status", "total_price").alias("state")
-    blocks = in_blocks(copies.select("order_id", "fetch_seq", "fetched_at", state), ["order_id", "fetch_seq"])
+    fetches = copies.select("order_id", "fetch_seq", "fetched_at", state).distinct()
     piece = ["order_id", BLOCK]
-
-    def differs_from_previous(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.lag(name).over(by_arrival))
-
     by_arrival = Window.partitionBy(*piece).orderBy("fetch_seq")
     runs = (
-        blocks.withColumns(
-            {"opens": differs_from_previous("state"), "is_new_fetch": differs_from_previous("fetch_seq")}
-        )
+        in_blocks(fetches, ["order_id", "fetch_seq"])
+        .withColumn("opens", ~F.col("state").eqNullSafe(F.lag("state").over(by_arrival)))
         .withColumn("run", F.count_if("opens").over(by_arrival))
         .groupBy(*piece, "run", "state")
-        .agg(F.min_by("fetched_at", "fetch_seq").alias("valid_from"), F.count_if("is_new_fetch").alias("copy_count"))
+        .agg(F.min_by("fetched_at", "fetch_seq").alias("valid_from"), F.count("*").alias("copy_count"))
     )
 
     by_block = Window.partitionBy("order_id").orderBy(BLOCK)

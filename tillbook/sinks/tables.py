@@ -87,7 +87,9 @@ class Folder:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        rows = self.spark.read.load(self.path, self.file_format, self.schema).drop(MONTH)
+        return self.only_wanted(self.spark.read.load(self.path, self.file_format, self.schema).drop(MONTH))
+
+    def only_wanted(self, rows: DataFrame) -> DataFrame:
         if self.wanted is None:
             return rows
         [key] = self.wanted.columns
@@ -167,7 +169,7 @@ class InsertOnlyTable:
         """Each stored key once, with the load that wrote it; the empty load if it is stored elsewhere."""
         parts = [self.files.read().select(*self.key, LOAD_ID)] if self.files.exists() else []
         if elsewhere is not None:
-            parts.append(elsewhere.select(*self.key, F.lit("").alias(LOAD_ID)))
+            parts.append(self.files.only_wanted(elsewhere).select(*self.key, F.lit("").alias(LOAD_ID)))
         if not parts:
             return None
         return reduce(DataFrame.union, parts).groupBy(self.key).agg(F.min(LOAD_ID).alias(LOAD_ID))

@@ -28,9 +28,9 @@ def instant_in(rows: DataFrame, aggregate: Column) -> datetime | None:
 class StreamJob(ABC):
     """A job that follows raw tables as Parquet files land in ``<inbox>/<table>``, in order of arrival.
 
-    A copy can arrive weeks late and still has to be recognised, so no watermark could ever release
-    what these jobs remember. They keep it in warehouse tables instead of the state store, tagged with
-    the batch that wrote it. A batch that is replayed after a crash sees what its first attempt saw.
+    A record's next copy can come at any time, so no watermark could ever release what is remembered
+    about records. Jobs keep that in warehouse tables instead of the state store, tagged with the batch
+    that wrote it. A batch that is replayed after a crash sees what its first attempt saw.
     """
 
     name: str

@@ -7,7 +7,7 @@ from tillbook.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, batch_count: int = 3) -> None:
-    """Deliver the run's raw tables to a new job's inbox in order of arrival, one micro-batch at a time.
+    """Deliver the run's raw tables to an unused inbox in order of arrival, one micro-batch at a time.
 
     Each delivery is written while the job is busy with the one before, so the job never sees half of
     it. After the first batch the job is stopped and started again, which proves its saved progress.
@@ -17,7 +17,7 @@ def replay(job: StreamJob, batch_count: int = 3) -> None:
     def deliver(number: int) -> None:
         if number < batch_count:
             for name, parts in batches.items():
-                parts[number].write.parquet(f"{job.inbox}/{name}", "append")
+                parts[number].write.parquet(f"{job.inbox}/{name}", "append" if number else "errorifexists")
 
     job.announced = batches
     deliver(0)
