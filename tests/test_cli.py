@@ -48,6 +48,12 @@ def test_responses_are_ingested(command, raw, warehouse, tmp_path):
     assert rows_of(warehouse.revised(layout.ingested(ORDERS)).read(), "id") == [(3,)]
 
 
+def test_responses_update_the_stored_sales(command, raw, warehouse, tmp_path):
+    write_response_files(raw.table("saved_responses"), str(tmp_path / "responses"))
+    assert command("update", str(tmp_path / "responses")) == 0
+    assert rows_of(warehouse.revised(layout.DAILY_SALES).read(), "order_count", "refreshed") == [(1, False), (2, True)]
+
+
 def test_a_stream_catches_up_and_stops(command, raw, warehouse, tmp_path):
     raw.table("store_orders").write.parquet(str(tmp_path / "inbox" / "store_orders"))
     assert command("stream", "session_stream", "--inbox", str(tmp_path / "inbox")) == 0

@@ -40,7 +40,7 @@ def test_keywords_count_inside_words_and_unknown_products_get_a_stand_in_title(m
         fulfilment_orders=[print_order(name, lines=[{"product_id": ""}, {"product_id": name}]) for name in titles],
         fulfilment_catalogue=[{"product_id": name, "title": title} for name, title in titles.items()],
     )
-    detailed = fulfilment.with_catalogue_details(raw.print_orders(), raw.table("fulfilment_catalogue"))
+    detailed = fulfilment.catalogue_details(raw.print_orders(), raw.table("fulfilment_catalogue"))
     assert rows_of(detailed, "product_titles", "primary_category") == [
         (("Cozy Sweatshirt",), "shirt"),
         (("Product 01234567",), "other"),

@@ -15,8 +15,6 @@ from tillbook.jobs.run import Run
 from tillbook.sinks import layout
 from tillbook.sinks.tables import LoadCounts
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.records import ORDERS
-from tillbook.sources.responses import ORDER_ENDPOINT
 
 
 def new_run(raw, days=ALL_DAYS, **settings) -> Run:
@@ -116,11 +114,10 @@ def test_restating_touches_only_the_days_asked_for(small):
 
 def test_arrivals_move_an_order_and_empty_its_old_day_however_often_they_are_applied(small):
     run = new_run(small)
-    orders, days = ingest.seed_orders(run), ingest.seed_daily_sales(run)
-    arrivals = ingest.latest_documents(run, small.table("saved_responses"), ORDER_ENDPOINT)
+    orders, days = run.warehouse.revised(layout.CURRENT_ORDERS), run.warehouse.revised(layout.DAILY_SALES)
     for last_change in ("inserted", "updated"):
-        ingest.refresh_changed_days(days, ORDERS.typed(orders.read()), ORDERS.typed(arrivals))
-        ingest.upsert_orders(orders, arrivals)
+        ingest.update_orders_and_sales(run, small.table("saved_responses"))
+        assert orders.is_seeded and days.is_seeded
         assert texts_of(days.read(), "date", "order_count", "gross_sales") == ["2025-08-06 3 45.00"]
         assert texts_of(orders.read(), "id", "total_price", "change") == [
             "1 25.00 updated",

@@ -8,7 +8,7 @@ from tests.builders import order
 from tests.compare import rows_of, texts_of
 from tillbook.operators import changes, marketing, orders
 from tillbook.operators.attribution import Channel, ReferrerRule, with_channel
-from tillbook.operators.products import with_categories
+from tillbook.operators.products import order_categories
 from tillbook.operators.sessions import session_id
 
 
@@ -92,7 +92,7 @@ def test_categories_come_from_the_current_products(make_raw):
         store_orders=[order(1, products=[5, 5, 6, None]), order(2)],
         store_products=[{"id": 5, "tags": "old"}, {"id": 5, "product_type": "Mug ", "tags": "b,a, \tMug, , Z"}],
     )
-    categorised = with_categories(raw.orders(), raw.products())
+    categorised = order_categories(raw.orders(), raw.products())
     assert rows_of(categorised, "order_id", "product_categories", "unmatched_lines") == [
         (1, ("Mug", "Mug ", "Z", "b,a"), 2),
         (2, (), 0),

@@ -87,6 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("responses", help="folder of JSON Lines files")
     command.set_defaults(action=_ingest)
 
+    command = commands.add_parser("update", parents=[writes], help="apply responses to orders, sales and products")
+    command.add_argument("responses", help="folder of JSON Lines files")
+    command.set_defaults(action=_update)
+
     command = commands.add_parser("stream", parents=[writes], help="follow raw tables as their files arrive")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder with a sub-folder of Parquet files per raw table")
@@ -128,6 +132,13 @@ def _ingest(run: Run, options: argparse.Namespace) -> int:
     return 0
 
 
+def _update(run: Run, options: argparse.Namespace) -> int:
+    responses = read_response_files(run.spark, options.responses)
+    ingest.update_orders_and_sales(run, responses)
+    ingest.merge_products(run, responses)
+    return 0
+
+
 def _stream(run: Run, options: argparse.Namespace) -> int:
     STREAMS[options.job](run, options.inbox).start(options.every).awaitTermination()
     return 0

@@ -13,7 +13,7 @@ from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
 from tillbook.sinks.tables import RevisedTable
 from tillbook.sources.records import ORDERS, PRODUCTS, arrival_order
-from tillbook.sources.responses import PRODUCT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
+from tillbook.sources.responses import ORDER_ENDPOINT, PRODUCT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
 
 
 def latest_documents(run: Run, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -50,10 +50,11 @@ def merge_products(run: Run, responses: DataFrame) -> RevisedTable:
 
 
 def seed_orders(run: Run) -> RevisedTable:
-    """Start the table of current orders, with all their fields, from the raw copies."""
+    """The table of current orders with all their fields, started from the raw copies if it is new."""
     table = run.warehouse.revised(layout.CURRENT_ORDERS)
-    current = last_per_key(ORDERS.accepted(run.raw.copies(ORDERS)), table.key, ["fetch_seq"])
-    table.seed(current.withColumns({"business_date": ORDERS.business_date, "change": F.lit("kept")}))
+    if not table.is_seeded:
+        current = last_per_key(ORDERS.accepted(run.raw.copies(ORDERS)), table.key, ["fetch_seq"])
+        table.seed(current.withColumns({"business_date": ORDERS.business_date, "change": F.lit("kept")}))
     return table
 
 
@@ -65,9 +66,10 @@ def upsert_orders(table: RevisedTable, arrivals: DataFrame) -> None:
 
 
 def seed_daily_sales(run: Run) -> RevisedTable:
-    """Start the daily sales table from the current orders."""
+    """The daily sales table, started from the raw orders if it is new."""
     table = run.warehouse.revised(layout.DAILY_SALES)
-    table.seed(sales_by_day(run.raw.orders()).withColumn("refreshed", F.lit(False)))
+    if not table.is_seeded:
+        table.seed(sales_by_day(run.raw.orders()).withColumn("refreshed", F.lit(False)))
     return table
 
 
@@ -86,3 +88,15 @@ def refresh_changed_days(daily_sales: RevisedTable, orders: DataFrame, arrivals:
     recomputed = sales_by_day(staying.unionByName(arrivals).withColumnRenamed("date", "business_date"))
     changes = join_daily(touched, recomputed).withColumn("refreshed", F.lit(True))
     daily_sales.merge(changes, remove=F.isnull("order_count"))
+
+
+def update_orders_and_sales(run: Run, responses: DataFrame) -> None:
+    """Carry the order responses into the stored orders and the stored daily sales."""
+    orders, daily_sales, arrivals = concurrently(
+        run.spark,
+        lambda: seed_orders(run),
+        lambda: seed_daily_sales(run),
+        lambda: materialize(latest_documents(run, responses, ORDER_ENDPOINT)),
+    )
+    refresh_changed_days(daily_sales, ORDERS.typed(orders.read()), ORDERS.typed(arrivals))
+    upsert_orders(orders, arrivals)

@@ -71,30 +71,31 @@ def load_daily_kpis(run: Run) -> LoadCounts:
 
 
 def known_kpis(run: Run) -> DataFrame:
-    """The measures of the run's days: from a day's stored page if it has one, else from the KPI table."""
+    """The measures of every stored day: from its page if it has one, else from the KPI table."""
     measures = ["date", *KPI_LABELS]
     paged = run.raw.stored_kpis().select(measures)
     computed = run.warehouse.insert_only(layout.DAILY_KPIS).read().select(measures)
-    return paged.union(join_daily(computed, paged, "left_anti")).where(run.days.covers("date"))
+    return paged.union(join_daily(computed, paged, "left_anti"))
 
 
 def load_platform_metrics(run: Run) -> LoadCounts:
     """Store the days' KPIs in long form, each labelled metric once."""
-    counts = run.warehouse.insert_only(layout.PLATFORM_METRICS).load(platform_metrics(known_kpis(run)), run.run_id)
+    metrics = platform_metrics(known_kpis(run).where(run.days.covers("date")))
+    counts = run.warehouse.insert_only(layout.PLATFORM_METRICS).load(metrics, run.run_id)
     return run.warehouse.log_load(layout.PLATFORM_METRICS.name, run.run_id, counts)
 
 
 def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
     """Recompute stored days and replace those that now pass the gate; the others raise an alert.
 
-    The KPI history starts from the stored pages. Without ``dates``, every day that it holds with no
-    sales is retried, since that is what a failed fetch leaves behind.
+    The KPI history takes in each day as it was first stored. Without ``dates``, every day that it holds
+    with no sales is retried, since that is what a failed fetch leaves behind.
     """
     history = run.warehouse.revised(layout.KPI_HISTORY)
     judged, _ = concurrently(
         run.spark,
         lambda: materialize(judged_days(run, ALL_DAYS)),
-        lambda: history.seed(run.raw.stored_kpis().withColumn("outcome", F.lit("kept"))),
+        lambda: history.seed(known_kpis(run).withColumn("outcome", F.lit("kept"))),
     )
     retried = history.read().where(F.col("gross_sales") <= 0 if dates is None else F.col("date").isin(list(dates)))
     accepted = judged.where("is_valid")

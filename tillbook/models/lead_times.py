@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import MICROS_PER_HOUR, micros_between
 from tillbook.models.fitting import Scored, absolute_error, features, learn_estimate, trait
-from tillbook.operators.fulfilment import with_catalogue_details
+from tillbook.operators.fulfilment import catalogue_details
 from tillbook.session import materialize
 
 
@@ -26,8 +26,9 @@ def predict_lead_times(print_orders: DataFrame, catalogue: DataFrame, cut_off: d
         trait("category", "primary_category"),
         trait("weekday", F.weekday("business_date")),
     )
+    carried = ["created_at", "produced_at", "business_date", "print_provider", "shipping_method", "line_count"]
     orders = materialize(
-        with_catalogue_details(print_orders, catalogue).select(
+        catalogue_details(print_orders, catalogue, carried).select(
             "order_id",
             F.when(hours >= 0, hours).alias("actual_hours"),
             (F.col("business_date") < cut_off).alias("is_past"),

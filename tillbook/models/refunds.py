@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.fitting import Scored, features, learn_probability, ranking_quality, trait
 from tillbook.operators.attribution import with_channel
+from tillbook.operators.orders import country
 from tillbook.operators.products import ordered_products
 from tillbook.operators.skew import lookup
 from tillbook.session import materialize
@@ -16,24 +17,16 @@ from tillbook.session import materialize
 
 def refund_risk(orders: DataFrame, products: DataFrame, cut_off: date) -> Scored:
     """Learn from the orders before ``cut_off`` and score the rest, using only what is known at checkout."""
-    lines = orders.select("order_id", F.explode(ordered_products()).alias("product_id"))
-    product_types = (
-        lookup(lines, products, "product_id", "inner")
-        .groupBy("order_id")
-        .agg(F.collect_set(trait("type", F.lower(F.trim("product_type")))).alias("product_types"))
-    )
     numbers = [F.log1p(F.greatest("total_price", F.lit(0))), F.col("total_discounts") > 0, F.log1p("line_count")]
-    traits = F.concat(
-        F.array(trait("country", "shipping_address.country"), trait("medium", "medium")),
-        F.coalesce("product_types", F.array()),
-    )
-    checkouts = materialize(
+    product_types = F.collect_set(trait("type", F.lower(F.trim("product_type"))))
+    traits = F.concat(F.array(trait("country", "country"), trait("medium", "medium")), product_types)
+    carried = ["order_id", "has_refund", "is_past", "total_price", "total_discounts", "line_count", "country", "medium"]
+    lines = (
         with_channel(orders)
-        .join(product_types, "order_id", "left")
-        .select(
-            "order_id", "has_refund", (F.col("business_date") < cut_off).alias("is_past"), *features(numbers, traits)
-        )
+        .withColumns({"is_past": F.col("business_date") < cut_off, "country": country()})
+        .select(*carried, F.explode_outer(ordered_products()).alias("product_id"))
     )
+    checkouts = materialize(lookup(lines, products, "product_id").groupBy(carried).agg(*features(numbers, traits)))
     probability = learn_probability(checkouts.where("is_past"), "has_refund").alias("refund_probability")
     scored = checkouts.where("NOT is_past").select("order_id", "has_refund", probability)
     return Scored(scored, ranking_quality(scored, "has_refund", "refund_probability"))

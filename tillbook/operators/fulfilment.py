@@ -145,33 +145,32 @@ def routing() -> list[Column]:
     ]
 
 
-def with_catalogue_details(
-    print_orders: DataFrame, catalogue: DataFrame, keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS
+def catalogue_details(
+    print_orders: DataFrame,
+    catalogue: DataFrame,
+    carried: Sequence[str] = (),
+    keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS,
 ) -> DataFrame:
-    """Add ``product_titles`` in line order, the ``blueprint_ids`` and a ``primary_category``.
+    """Each order's ``product_titles`` in line order, ``blueprint_ids`` and ``primary_category``.
 
-    A product that the catalogue does not name is titled after the start of its id.
+    A product that the catalogue does not name is titled after the start of its id. Of the orders' own
+    columns, only the id and the ``carried`` ones are kept.
     """
-    lines = print_orders.select("order_id", F.posexplode("line_items.product_id").alias("line", "product_id"))
+    product_ids = F.posexplode_outer(F.filter("line_items.product_id", is_present)).alias("line", "product_id")
     title = present_or("title", F.concat(F.lit("Product "), F.substring("product_id", 1, 8))).alias("title")
-    details = (
-        lookup(lines.where(is_present("product_id")), catalogue, "product_id")
-        .groupBy("order_id")
+    titled_lines = F.collect_list(F.when(F.isnotnull("line"), F.struct("line", title)))
+    categories = ((contains_any(F.col("wording"), words), category) for category, words in keywords.items())
+    return (
+        lookup(print_orders.select("order_id", *carried, product_ids), catalogue, "product_id")
+        .groupBy("order_id", *carried)
         .agg(
-            F.sort_array(F.collect_list(F.struct("line", title)))["title"].alias("product_titles"),
+            F.sort_array(titled_lines)["title"].alias("product_titles"),
             F.array_join(F.sort_array(F.collect_set(if_present("blueprint_id"))), ", ").alias("blueprint_ids"),
         )
-        .withColumn("_wording", F.lower(F.array_join("product_titles", " ")))
+        .withColumn("wording", F.lower(F.array_join("product_titles", " ")))
+        .withColumn("primary_category", first_match(categories, otherwise="other"))
+        .drop("wording")
     )
-    wording = F.col("_wording")
-    completed = {
-        "product_titles": F.coalesce("product_titles", F.array()),
-        "blueprint_ids": or_default("blueprint_ids", ""),
-        "primary_category": first_match(
-            ((contains_any(wording, words), category) for category, words in keywords.items()), otherwise="other"
-        ),
-    }
-    return print_orders.join(details, "order_id", "left").withColumns(completed).drop("_wording")
 
 
 @cache
@@ -199,5 +198,6 @@ def _fact_columns() -> list[Column | str]:
 
 def fulfilment_facts(print_orders: DataFrame, catalogue: DataFrame, shop: Shop) -> DataFrame:
     """One fact row for each of the shop's print orders."""
-    detailed = with_catalogue_details(shop.only(print_orders), catalogue)
+    shop_orders = shop.only(print_orders)
+    detailed = shop_orders.join(catalogue_details(shop_orders, catalogue), "order_id")
     return detailed.select(*_fact_columns(), F.lit(shop.name).alias("shop_name"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import money
 from tillbook.functions.text import first_match, full_name, if_present, is_present, mapped, or_default, present_or
 from tillbook.functions.times import MICROS_PER_DAY, floor_div, micros_between, parse_time
-from tillbook.operators.products import with_categories
+from tillbook.operators.products import order_categories
 
 UNKNOWN = "Unknown"
 
@@ -131,7 +131,7 @@ def order_facts(orders: DataFrame, products: DataFrame, customer_types: DataFram
     The types are passed in because they depend on more history than the orders at hand.
     """
     return (
-        with_categories(orders, products)
+        orders.join(order_categories(orders, products), "order_id")
         .join(customer_types.select("order_id", "customer_type"), "order_id")
         .select(_fact_columns())
     )

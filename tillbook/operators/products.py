@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,32 +25,28 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.select("product_id", categories.alias("categories"))
 
 
-def with_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each order's sorted ``product_categories`` and its number of ``unmatched_lines``.
+def order_categories(orders: DataFrame, products: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each order's sorted ``product_categories`` and its number of ``unmatched_lines``.
 
-    Only ids travel to the products and back, so the orders themselves stay where they are.
+    Only ids and the ``carried`` columns travel to the products and back. Wide rows should stay where
+    they are and be joined to the result.
     """
-    lines = orders.select("order_id", F.explode("line_items.product_id").alias("product_id"))
-    matched = (
-        lookup(lines, product_categories(products), "product_id", "inner")
-        .groupBy("order_id")
-        .agg(F.flatten(F.collect_list("categories")).alias("_categories"), F.count("*").alias("_matched_lines"))
+    lines = orders.select("order_id", *carried, F.posexplode_outer("line_items.product_id").alias("line", "product_id"))
+    return (
+        lookup(lines, product_categories(products), "product_id")
+        .groupBy("order_id", *carried)
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("product_categories"),
+            (F.count("line") - F.count("categories")).alias("unmatched_lines"),
+        )
     )
-    added = {
-        "product_categories": F.coalesce(F.sort_array(F.array_distinct("_categories")), F.array()),
-        "unmatched_lines": F.col("line_count") - or_default("_matched_lines", 0),
-    }
-    return orders.join(matched, "order_id", "left").withColumns(added).drop("_categories", "_matched_lines")
 
 
 def category_refund_rates(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, revenue and refunds per category. An order counts in full under each of its categories."""
-    amounts = ["order_id", "total_price", "has_refund", "refund_total"]
-    lines = orders.select(*amounts, F.explode(ordered_products()).alias("product_id"))
     return (
-        lookup(lines, product_categories(products), "product_id", "inner")
-        .select(*amounts, F.explode("categories").alias("category"))
-        .distinct()
+        order_categories(orders, products, carried=["total_price", "has_refund", "refund_total"])
+        .withColumn("category", F.explode("product_categories"))
         .groupBy("category")
         .agg(
             F.count("*").alias("order_count"),

@@ -55,8 +55,7 @@ def fulfilment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def fulfilment_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each print order's product titles and blueprints, and its category by keywords."""
     raw = RawData(spark, data_dir)
-    detailed = fulfilment.with_catalogue_details(raw.print_orders(), raw.table("fulfilment_catalogue"))
-    return detailed.select("order_id", "product_titles", "blueprint_ids", "primary_category")
+    return fulfilment.catalogue_details(raw.print_orders(), raw.table("fulfilment_catalogue"))
 
 
 def fulfilment_routing(spark: SparkSession, data_dir: str) -> DataFrame:

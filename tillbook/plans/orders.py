@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import DayRange
 from tillbook.functions.times import written_day
-from tillbook.operators import changes, exchange, orders
+from tillbook.operators import changes, exchange, orders, products
 from tillbook.operators.customers import with_customer_type
-from tillbook.operators.products import with_categories
 from tillbook.sources.pages import decode_order_pages
 from tillbook.sources.raw import RawData
 from tillbook.sources.records import ORDERS
@@ -64,7 +63,7 @@ def order_processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each order's products, from their types and tags."""
     raw = RawData(spark, data_dir)
-    return with_categories(raw.orders(), raw.products()).select("order_id", "product_categories", "unmatched_lines")
+    return products.order_categories(raw.orders(), raw.products())
 
 
 def order_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,6 +197,11 @@ class RevisedTable:
     def key(self) -> list[str]:
         return self.base.key
 
+    @property
+    def is_seeded(self) -> bool:
+        """Whether a seeding has run to its end."""
+        return replace(self.base.files, path=f"{self.base.files.path}/_SUCCESS").exists()
+
     def seed(self, rows: DataFrame) -> LoadCounts:
         """Write the starting rows. Keys that the base already has are left alone."""
         return self.base.load(rows, "seed")
