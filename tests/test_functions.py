@@ -1,4 +1,4 @@
-"""Column expressions at their boundaries, and against the standard library."""
+"""Column expressions at their boundaries, and against the standard library. All broken text is made up."""
 
 from __future__ import annotations
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, order
 from tests.compare import assert_same_rows, rows_of, stated
 from tillbook.operators import skew
+from tillbook.operators.changes import duplicate_suspects
+from tillbook.operators.marketing import multi_touch_attribution
 from tillbook.plans import all_queries
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -50,6 +53,12 @@ def test_running_totals(events, rows, folds):
     assert rows_of(totals, "id", *folds) == brute_force(events, lambda row, other: other[0] <= row[0])
 
 
+def test_previous_rows(events, rows):
+    ids = [row[0] for row in sorted(events, key=lambda row: (row[1], row[0]))]
+    found = skew.with_previous_row(rows, ["key", "id"]).select("id", F.col("previous.id").alias("before"))
+    assert rows_of(found) == sorted(zip(ids, [None, *ids], strict=False))
+
+
 @pytest.mark.parametrize(("step", "steps"), [(7, 4), (1, 2), (30, 1)])
 def test_trailing_totals(events, rows, folds, step, steps):
     totals = skew.with_trailing_totals(rows, "key", F.col("at"), step, steps, **folds)
@@ -81,3 +90,10 @@ def test_a_lookup_lets_spark_split_a_hot_partition(spark, set_conf, capsys):
 )
 def test_queries_hold_when_their_rows_are_split_over_tasks(awkward, name):
     assert_same_rows(all_queries()[name](awkward.spark, awkward.folder), stated(name, awkward.folder))
+
+
+def test_a_storm_of_identical_checkouts_is_kept_whole(make_raw):
+    orders = make_raw(store_orders=[order(number, customer_id=7) for number in range(3000)]).orders()
+    suspects = duplicate_suspects(orders)
+    assert rows_of(suspects, "previous_order_id", "order_id") == list(pairwise(range(3000)))
+    assert rows_of(multi_touch_attribution(orders)) == [("direct", 30_000, 30_000, 30_000)]

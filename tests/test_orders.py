@@ -99,7 +99,7 @@ def test_categories_come_from_the_current_products(make_raw):
     ]
 
 
-def test_duplicate_suspects_chain_across_time_slots(make_raw):
+def test_duplicate_suspects_form_chains_of_at_most_ten_minute_gaps(make_raw):
     times = ["11:55:00", "11:55:00", "12:05:00", "12:15:00.001"]
     rows = [order(number, f"2025-08-06T{time}Z", customer_id=7) for number, time in enumerate(times)]
     raw = make_raw(store_orders=[*rows, order(9, "2025-08-06T12:00:00Z", "11.00", 7)])

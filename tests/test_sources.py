@@ -1,4 +1,4 @@
-"""Screening of copies, and decoding of responses and pages, on cases worked out by hand."""
+"""Screening of copies, and decoding of responses and pages, on made-up and deliberately broken cases."""
 
 from __future__ import annotations
 

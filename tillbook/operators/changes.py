@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import money, money_sum
 from tillbook.functions.text import first_match
-from tillbook.functions.times import MICROS_PER_SECOND, floor_div, in_micros, oldest_open_day
-from tillbook.operators.skew import BLOCK, in_blocks
+from tillbook.functions.times import MICROS_PER_SECOND, floor_div, in_micros, micros_between, oldest_open_day
+from tillbook.operators.skew import BLOCK, in_blocks, with_previous_row
 
 
 def status_history(copies: DataFrame) -> DataFrame:
@@ -64,23 +64,20 @@ def status_history(copies: DataFrame) -> DataFrame:
 
 
 def duplicate_suspects(orders: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Orders placed ``within`` a short time after the same customer's previous order of the same total.
-
-    Orders are compared inside time slots, so a busy customer is spread over many tasks. One that is
-    close to the end of its slot also visits the next, where it can only serve as a predecessor.
-    """
-    limit = in_micros(within)
-    slot_length = 6 * max(limit, MICROS_PER_SECOND)
-    at = F.col("at")
-    by_time = Window.partitionBy("customer_id", "total_price", "slot").orderBy("at", "order_id")
+    """Orders placed ``within`` a short time after the same customer's previous order of the same total."""
+    order = ["customer_id", "total_price", "created_at", "order_id"]
+    gap = micros_between("previous.created_at", "created_at")
     return (
-        orders.where("customer_id IS NOT NULL")
-        .select("order_id", "customer_id", "total_price", F.unix_micros("created_at").alias("at"))
-        .withColumn("slot", F.explode(F.sequence(floor_div(at, slot_length), floor_div(at + limit, slot_length))))
-        .withColumns({"previous_order_id": F.lag("order_id").over(by_time), "gap": at - F.lag(at).over(by_time)})
-        .where((F.col("slot") == floor_div(at, slot_length)) & (F.col("gap") <= limit))
-        .withColumn("gap_seconds", floor_div(F.col("gap"), MICROS_PER_SECOND))
-        .select("order_id", "previous_order_id", "customer_id", "total_price", "gap_seconds")
+        with_previous_row(orders.where("customer_id IS NOT NULL").select(order), order)
+        .where("previous.customer_id = customer_id AND previous.total_price = total_price")
+        .where(gap <= in_micros(within))
+        .select(
+            "order_id",
+            F.col("previous.order_id").alias("previous_order_id"),
+            "customer_id",
+            "total_price",
+            floor_div(gap, MICROS_PER_SECOND).alias("gap_seconds"),
+        )
     )
 
 

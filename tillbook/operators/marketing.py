@@ -44,34 +44,35 @@ def multi_touch_attribution(orders: DataFrame, lookback_hours: int = 720) -> Dat
 
     An order's touches are its customer's orders within the lookback, itself included. They are never
     listed. One window looks back to count them and find the first; a second looks ahead to add up
-    the shares that each touch earns from the orders that follow it.
+    the shares that each touch earns from the orders that follow it. Orders of one customer, instant
+    and source are merged beforehand.
     """
+    at = F.when(F.isnotnull("customer_id"), F.unix_micros("created_at")).alias("at")
     visits = materialize(
-        with_channel(orders).select(
-            "order_id", "customer_id", "traffic_source", "total_price", F.unix_micros("created_at").alias("at")
-        )
+        with_channel(orders)
+        .groupBy("customer_id", at, "traffic_source")
+        .agg(F.count("*").alias("orders"), F.min("order_id").alias("lowest_id"), F.sum("total_price").alias("price"))
     )
-    own_source, price = F.col("traffic_source"), F.col("total_price")
+    own_source, price = F.col("traffic_source"), F.col("price")
     window = {"key": "customer_id", "step": MICROS_PER_HOUR, "steps": lookback_hours}
     looked_back = with_trailing_totals(
         visits.where("customer_id IS NOT NULL"),
         clock=F.col("at"),
-        touches=sum_of(F.lit(1)),
-        first_touch=least_of(F.struct("at", "order_id", "traffic_source")),
+        touches=sum_of(F.col("orders")),
+        first_touch=least_of(F.struct("at", "lowest_id", "traffic_source")),
         **window,
     )
     looked_ahead = with_trailing_totals(
         materialize(looked_back.withColumn("first_touch", F.col("first_touch.traffic_source"))),
         clock=-F.col("at"),
-        earned=sum_of(price.cast("double") / F.col("touches")),
+        share=sum_of(price.cast("double") / F.col("touches")),
         **window,
     )
-    guests = visits.where("customer_id IS NULL").withColumns(
-        {"first_touch": own_source, "earned": price.cast("double")}
-    )
+    customers = looked_ahead.withColumn("earned", F.col("share") * F.col("orders")).drop("touches", "share")
+    guests = visits.where("customer_id IS NULL").withColumns({"first_touch": own_source, "earned": price})
     to_first_touch = F.col("to_first_touch")
     return (
-        guests.unionByName(looked_ahead.drop("touches"))
+        customers.unionByName(guests)
         .withColumn("to_first_touch", F.explode(F.lit([True, False])))
         .groupBy(F.when(to_first_touch, F.col("first_touch")).otherwise(own_source).alias("traffic_source"))
         .agg(

@@ -70,6 +70,18 @@ def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def with_previous_row(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: the row just before each row in ``order``, which must be unique."""
+    blocks, row = in_blocks(rows, order), F.struct(*rows.columns)
+    one_per_block = (
+        blocks.groupBy(BLOCK)
+        .agg(F.max_by(row, F.struct(*order)).alias("last_row"))
+        .select(BLOCK, F.lag("last_row").over(Window.orderBy(BLOCK)).alias("previous"))
+    )
+    previous = F.coalesce(F.lag(row).over(Window.partitionBy(BLOCK).orderBy(*order)), "previous")
+    return blocks.join(F.broadcast(one_per_block), BLOCK).withColumn("previous", previous).drop(BLOCK)
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold
 ) -> DataFrame:
