@@ -83,6 +83,13 @@ def test_adjoining_ranges_in_any_order_add_up_to_the_backfill(awkward):
     assert {day.strftime("%a") for (day,) in rows_of(days.where(~in_span), "date")} == {"Sat", "Sun"}
 
 
+def test_overlapping_ranges_store_each_key_once(small):
+    wednesday = new_run(small, DayRange.parse("2025-08-06"))
+    week = replace(wednesday, days=DayRange.parse("2025-08-04", "2025-08-10"), run_id="week")
+    assert facts.load_session_facts(wednesday) == LoadCounts(successful=1, failed=1)
+    assert facts.load_session_facts(week) == LoadCounts(successful=1, skipped=1)
+
+
 def test_a_day_without_any_data_raises_an_alert_and_stores_nothing(small):
     run = new_run(small, DayRange.parse("2026-03-02"))
     assert kpis.load_daily_kpis(run) == LoadCounts(failed=1)

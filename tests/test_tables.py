@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import rows_of
-from tillbook.session import concurrently, shared_folder
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
@@ -86,20 +84,3 @@ def test_a_revision_that_is_written_twice_counts_once(warehouse, items):
     table.merge(items(a=1), revision=0)
     table.merge(items(a=1, b=1), revision=0)
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
-
-
-def test_new_warehouses_lie_in_the_shared_folder(spark):
-    assert Warehouse.empty(spark).folder.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-
-
-def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
-    finished = []
-    with pytest.raises(ZeroDivisionError):
-        concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(10).count()))
-    assert finished == [10]

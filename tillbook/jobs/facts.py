@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs.run import Run
@@ -14,21 +14,30 @@ from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts, payout_totals
 from tillbook.operators.sales import daily_order_summary
-from tillbook.operators.sessions import session_facts
+from tillbook.operators.sessions import session_facts, session_id
 from tillbook.session import concurrently
 from tillbook.sinks import layout
-from tillbook.sinks.tables import LoadCounts, TableSpec
+from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, RecordKind
 
 
 @dataclass(frozen=True)
 class Facts:
-    """A fact table, the records it is built from, and the report whose pages count as stored rows."""
+    """A fact table, the records it is built from, and the report whose pages count as stored rows.
+
+    ``key`` gives the table's key for a typed copy, where that is not simply the record's id.
+    """
 
     table: TableSpec
     source: RecordKind
     build: Callable[[Run], DataFrame]
     report: str | None = None
+    key: Callable[[Run], Column] | None = None
+
+    def table_for(self, run: Run, copies: DataFrame) -> InsertOnlyTable:
+        """The table, narrowed to the keys that the facts of some raw copies can have."""
+        key = self.key(run) if self.key else F.col(self.source.key).cast("string")
+        return run.warehouse.insert_only(self.table).narrowed_to(self.source.typed(copies).select(key))
 
     def stored_as_pages(self, run: Run) -> DataFrame | None:
         return run.raw.stored_keys(self.report) if self.report else None
@@ -41,6 +50,8 @@ class Facts:
     def load(self, run: Run) -> LoadCounts:
         """Append the new facts and log the load. Copies that go to quarantine count as failed."""
         table = run.warehouse.insert_only(self.table)
+        if run.days.bounded:
+            table = self.table_for(run, run.raw.copies(self.source).where(self.source.written_near(run.days)))
         loaded, rejected = concurrently(
             run.spark,
             lambda: table.load(self.build(run), run.run_id, self.stored_as_pages(run)),
@@ -67,7 +78,7 @@ def _payout_facts(run: Run) -> DataFrame:
 
 
 ORDER_FACTS = Facts(layout.ORDER_FACTS, ORDERS, _order_facts, report="orders")
-SESSION_FACTS = Facts(layout.SESSION_FACTS, ORDERS, _session_facts)
+SESSION_FACTS = Facts(layout.SESSION_FACTS, ORDERS, _session_facts, key=lambda run: session_id(run.shop_domain))
 FULFILMENT_FACTS = Facts(layout.FULFILMENT_FACTS, PRINT_ORDERS, _fulfilment_facts, report="fulfilment")
 PAYOUT_FACTS = Facts(layout.PAYOUT_FACTS, PAYOUTS, _payout_facts, report="payouts")
 

@@ -27,6 +27,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _folder_lock = threading.Lock()
 
 
@@ -36,6 +40,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
+    """Set the number of shuffle partitions from the size of the input, unless it has been set.
+
+    Adaptive execution can merge partitions that turn out small, but Spark's default of 200 would leave
+    it nothing to work with on a large store.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS_SETTING, None) is None:
+        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, max(wanted, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.files import exists
 from tillbook.functions.text import is_present
 from tillbook.functions.times import month_of
 from tillbook.operators.copies import last_per_key
@@ -81,8 +82,7 @@ class Folder:
     wanted: DataFrame | None = None
 
     def exists(self) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -200,7 +200,7 @@ class RevisedTable:
     @property
     def is_seeded(self) -> bool:
         """Whether a seeding has run to its end."""
-        return replace(self.base.files, path=f"{self.base.files.path}/_SUCCESS").exists()
+        return exists(self.changes.spark, f"{self.base.files.path}/_SUCCESS")
 
     def seed(self, rows: DataFrame) -> LoadCounts:
         """Write the starting rows. Keys that the base already has are left alone."""

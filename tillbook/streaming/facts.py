@@ -13,7 +13,7 @@ from tillbook.operators.customers import customer_types_on_arrival
 from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
-from tillbook.operators.sessions import session_facts, session_id
+from tillbook.operators.sessions import session_facts
 from tillbook.session import concurrently, materialize
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS
@@ -38,11 +38,6 @@ class FactStream(StreamJob):
     def build(self, copies: DataFrame, load_id: str) -> DataFrame:
         """The facts of a batch of raw copies, each key once."""
 
-    def keys(self, copies: DataFrame) -> DataFrame:
-        """Every key that the facts of these copies can have."""
-        kind = self.facts.source
-        return copies.select(kind.record_id.alias(kind.key))
-
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -59,7 +54,7 @@ class FactStream(StreamJob):
         else:
             offered = materialize(unwrap(batch, self.endpoint)).where("outcome != 'empty'")
             copies, rejects = copies_in(offered), rejects_in(offered, self.endpoint)
-        table = self.table.narrowed_to(self.keys(copies))
+        table = self.facts.table_for(self.run, copies)
         loaded, rejected, total = concurrently(
             self.run.spark,
             lambda: table.load(self.build(copies, load_id), load_id, self.stored_elsewhere),
@@ -80,7 +75,7 @@ class OrderStream(FactStream):
     stored_elsewhere = None
 
     def build(self, copies: DataFrame, load_id: str) -> DataFrame:
-        seen = self.table.narrowed_to(self.keys(copies)).not_written_by(load_id)
+        seen = self.facts.table_for(self.run, copies).not_written_by(load_id)
         earlier = self.table.narrowed_to(ORDERS.typed(copies).select("customer_id")).not_written_by(load_id)
         orders = ORDERS.first(copies)
         unseen = orders.join(seen.select(seen.order_id.cast("bigint")), "order_id", "left_anti")
@@ -94,9 +89,6 @@ class SessionStream(FactStream):
     tables = (ORDERS.table,)
     facts = SESSION_FACTS
 
-    def keys(self, copies: DataFrame) -> DataFrame:
-        return ORDERS.typed(copies).select(session_id(self.run.shop_domain))
-
     def build(self, copies: DataFrame, load_id: str) -> DataFrame:
         return session_facts(ORDERS.usable(copies), self.run.shop_domain, keep_lowest="fetch_seq")
 
