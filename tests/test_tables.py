@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -58,6 +59,11 @@ def test_a_plain_append_skips_nothing(warehouse, items):
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
+def test_rows_that_lack_a_column_are_refused(warehouse, items):
+    with pytest.raises(AnalysisException, match="value"):
+        warehouse.insert_only(ITEMS).load(items(a=1).drop("value"), "first")
+
+
 def test_a_dated_table_is_split_by_month(spark, warehouse, tmp_path):
     spec = TableSpec("dated", "key int, day date", key=("key",), dated_by="day")
     rows = [(1, date(2025, 1, 31)), (2, date(2025, 2, 1)), (3, None)]

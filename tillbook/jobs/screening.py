@@ -49,10 +49,10 @@ def load_first_sightings(run: Run, batch_count: int = 2) -> InsertOnlyTable:
     """
     table = run.warehouse.insert_only(layout.FIRST_SIGHTINGS)
     copies = run.raw.copies(ORDERS)
+    unknown = dict.fromkeys(("fetch_seq", "business_date", "financial_status", "total_price"), F.lit(None))
+    paged = run.raw.stored_keys("orders").withColumns({"origin": F.lit("stored"), **unknown})
     batches, _ = concurrently(
-        run.spark,
-        lambda: arrival_batches(copies, batch_count),
-        lambda: table.load(run.raw.stored_keys("orders").withColumn("origin", F.lit("stored")), f"{run.run_id}-pages"),
+        run.spark, lambda: arrival_batches(copies, batch_count), lambda: table.load(paged, f"{run.run_id}-pages")
     )
     for number, batch in enumerate(batches):
         load_id = f"{run.run_id}-{number}"

@@ -42,13 +42,13 @@ class Property:
     def _content(self, value: Column) -> Column:
         match self.kind:
             case "title" | "rich_text":
-                return F.array(_object("text", _object("content", value)))
+                return F.array(_object("text", _object("content", value.cast("string"))))
             case "select":
                 return _object("name", value)
             case "multi_select":
                 return F.arrays_zip(value).cast(PROPERTY_TYPES["multi_select"])
             case "date":
-                return _object("start", value)
+                return _object("start", value.cast("string"))
         return value
 
 

@@ -98,17 +98,27 @@ class Folder:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in this schema, grouped by month so that files come out large; a heavy month is split."""
-        rows = rows.to(self.schema)
+        rows = self._conformed(rows)
         return rows.withColumn(MONTH, month_of(self.dated_by)).hint("rebalance", MONTH) if self.dated_by else rows
 
     def append(self, rows: DataFrame) -> None:
-        rows, partitions = rows.to(self.schema), None
+        rows, partitions = self._conformed(rows), None
         if self.dated_by:
             rows = rows.withColumn(MONTH, month_of(self.dated_by)).sortWithinPartitions(MONTH, self.dated_by)
             partitions = MONTH
         options = {**self.write_options, _STAGING_ID: secrets.randbits(31)}
         rows.write.save(self.path, self.file_format, "append", partitions, **options)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The schema's columns, cast where their type differs. ``DataFrame.to`` would rebuild every struct."""
+        rows = rows.select(self.schema.names)
+        casts = {
+            column.name: F.col(column.name).cast(column.dataType)
+            for column, (_, found) in zip(self.schema, rows.dtypes, strict=True)
+            if found != column.dataType.simpleString()
+        }
+        return rows.withColumns(casts)
+
 
 def _extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(columns)])
