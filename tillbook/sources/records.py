@@ -73,6 +73,7 @@ class RecordKind:
     @cached_property
     def _checks(self) -> list[tuple[Column, str]]:
         """What a raw copy has to meet, each with the reason for rejecting one that does not."""
+        # The plain null test is implied, but it is the part that a file scan can apply.
         checks = [(F.isnotnull(self.id_field) & is_present(F.col(self.id_field).cast("string")), "missing_id")]
         if self.time_field:
             checks.append((is_time(self.time_field), "bad_time"))
@@ -161,6 +162,7 @@ def _line_count() -> Column:
 
 
 def _order_numbers_are_valid() -> Column:
+    # One null list would make the flattened whole null.
     refund_lines = F.flatten(F.array_except("refunds.refund_line_items", F.array(F.lit(None))))
     return all_match(AMOUNT_PATTERN, *_ORDER_TOTALS, "shipping_lines.price", refund_lines["subtotal"])
 
