@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import or_default
 from tillbook.models.fitting import Scored, metric
 from tillbook.operators.products import ordered_products
 from tillbook.operators.skew import lookup, sum_of, with_group_totals, with_running_totals
@@ -15,11 +16,12 @@ from tillbook.session import concurrently, materialize
 # Two products are neighbours if a customer discovered them within this many purchases of each other.
 _NEIGHBOURHOOD = 3
 
-# Added to a product's number of neighbours, so that one chance pairing does not look like a rule.
+# Each product is given this many imaginary neighbours, drawn by overall popularity, so that a chance
+# pairing of a rare product does not outweigh a best seller.
 _SMOOTHING = 20
 
-# The share of a product's neighbours that another must make up to be recommended after it.
-_MIN_CONFIDENCE = 0.02
+# The share of a product's neighbours that another must make up for the two to form a rule.
+_MIN_CONFIDENCE = 0.01
 
 # A longer history, such as a reseller's, is read as several of about this length.
 _HISTORY_LENGTH = 10_000
@@ -29,9 +31,9 @@ def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scor
     """Recommend ``count`` products to each customer from the orders before ``cut_off``.
 
     Rules of the form "who bought this bought that" are learned from neighbouring purchases, so the work
-    grows with the purchases and not with their pairs. A customer's products vote by the confidence of
-    their rules, and best sellers fill what is left. The quality is the number of customers who go on to
-    order a recommendation, beside that for best sellers alone.
+    grows with the purchases and not with their pairs. Each of a customer's products votes by its rules,
+    and for best sellers as far as little is known about it. The quality is the number of customers who
+    go on to order a recommendation, beside that for best sellers alone.
     """
     lines = materialize(
         orders.where("customer_id IS NOT NULL").select(
@@ -44,23 +46,38 @@ def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scor
     purchases = materialize(
         lines.where("is_past").groupBy("customer_id", "product_id").agg(F.min("created_at").alias("discovered_at"))
     )
-    rules, best_sellers = concurrently(
-        orders.sparkSession,
-        lambda: materialize(_rules(purchases)),
-        lambda: materialize(_top(_best_seller_candidates(purchases, count), purchases, count)),
+    rules, popularity = concurrently(
+        orders.sparkSession, lambda: materialize(_rules(purchases)), lambda: materialize(_popularity(purchases))
     )
-    votes = lookup(purchases, rules, "product_id", "inner").select("customer_id", F.inline("consequences"))
-    candidates = (
-        votes.unionByName(best_sellers.drop("position"))
+    best_sellers = materialize(_top(_leading_products(purchases, popularity, count), F.asc("rank"), purchases, count))
+
+    voters = lookup(purchases, rules, "product_id")
+    doubts = voters.groupBy("customer_id").agg(F.sum(or_default("doubt", 1.0)).alias("doubt"))
+    votes = (
+        voters.select("customer_id", F.inline("consequences"))
+        .union(best_sellers.select("customer_id", "product_id", F.lit(0.0)))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"))
+        .agg(F.sum("confidence").alias("confidence"))
     )
-    recommended = materialize(_top(candidates, purchases, count).select("customer_id", "position", "product_id"))
+    candidates = lookup(lookup(votes, popularity, "product_id"), doubts, "customer_id")
+    # Floating-point sums depend on their order; single precision keeps that from deciding ties.
+    score = F.expr("confidence + doubt * share").cast("float")
+    recommended = materialize(_top(candidates, score.desc(), purchases, count))
     return Scored(recommended, _hits(recommended, best_sellers, lines.where("NOT is_past")))
 
 
+def _popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``share`` of all purchases, and its ``rank`` by that."""
+    buyers = purchases.groupBy("product_id").count()
+    ranked = with_running_totals(buyers, [], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1)))
+    return ranked.select("product_id", "rank", (F.col("count") / purchases.count()).alias("share"))
+
+
 def _rules(purchases: DataFrame) -> DataFrame:
-    """Per product, its ``consequences``. Confidences add up to less than 1, which bounds their number."""
+    """Per product, its ``consequences`` and the ``doubt`` that is left to popularity.
+
+    A product's confidences add up to less than 1, which bounds the number of its consequences.
+    """
     sized = with_group_totals(purchases, "customer_id", "product_id", owned=sum_of(F.lit(1)))
     part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _HISTORY_LENGTH))
     history = Window.partitionBy("customer_id", part).orderBy("discovered_at", "product_id")
@@ -74,23 +91,18 @@ def _rules(purchases: DataFrame) -> DataFrame:
         .count()
     )
     neighbours = pairs.groupBy("product_id").agg(F.sum("count").alias("neighbours"))
+    weight = F.col("neighbours") + _SMOOTHING
+    confidence = F.col("count") / weight
+    rule = F.struct(F.col("other").alias("product_id"), confidence.alias("confidence"))
     return (
         lookup(pairs, neighbours, "product_id")
-        .withColumn("score", F.col("count") / (F.col("neighbours") + _SMOOTHING))
-        .where(F.col("score") >= _MIN_CONFIDENCE)
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct(F.col("other").alias("product_id"), "score")).alias("consequences"))
+        .groupBy("product_id", (_SMOOTHING / weight).alias("doubt"))
+        .agg(F.collect_list(F.when(confidence >= _MIN_CONFIDENCE, rule)).alias("consequences"))
     )
 
 
-def _best_seller_candidates(purchases: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough best sellers that ``count`` remain without those they own.
-
-    Their scores rise with the number of buyers but stay below that of any rule.
-    """
-    ranking = with_running_totals(
-        purchases.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1))
-    )
+def _leading_products(purchases: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough best sellers that ``count`` remain without those they own."""
     stretch = F.sequence("first_rank", F.least(F.col("first_rank") + _HISTORY_LENGTH - 1, "last_rank"))
     wanted = (
         purchases.groupBy("customer_id")
@@ -99,17 +111,15 @@ def _best_seller_candidates(purchases: DataFrame, count: int) -> DataFrame:
         .hint("rebalance")
         .withColumn("rank", F.explode(stretch))
     )
-    return lookup(wanted, ranking, "rank", "inner").select(
-        "customer_id", "product_id", (_MIN_CONFIDENCE / (F.col("rank") + 1)).alias("score")
-    )
+    return lookup(wanted, popularity, "rank", "inner")
 
 
-def _top(candidates: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    # Sums of floating-point scores depend on their order; single precision hides the difference.
-    best_first = Window.partitionBy("customer_id").orderBy(F.col("score").cast("float").desc(), "product_id")
+def _top(candidates: DataFrame, best_first: Column, purchases: DataFrame, count: int) -> DataFrame:
+    """Each customer's best candidates among those they do not own."""
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(best_first, "product_id"))
     return (
         candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
-        .withColumn("position", F.row_number().over(best_first))
+        .select("customer_id", position.alias("position"), "product_id")
         .where(F.col("position") <= count)
     )
 
