@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillbook.files import size_in_bytes
-from tillbook.session import concurrently, fit_shuffles_to, materialize, shared_folder
+from tillbook.session import concurrently, materialize, shared_folder, shuffles_fitted_to
 from tillbook.sinks.warehouse import Warehouse
 
 
@@ -39,11 +39,12 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
 
 def test_shuffles_follow_the_input_unless_they_were_set(spark):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
-    fit_shuffles_to(session, 2**40)
-    assert session.conf.get(setting) == "8"
+    with shuffles_fitted_to(session, 2**40):
+        assert session.conf.get(setting) == "8"
     session.conf.unset(setting)
-    fit_shuffles_to(session, 2**40)
-    assert session.conf.get(setting) == "16384"
+    with shuffles_fitted_to(session, 2**40):
+        assert session.conf.get(setting) == "16384"
+    assert session.conf.get(setting, None) is None
 
 
 def test_the_size_of_a_folder(spark, tmp_path):

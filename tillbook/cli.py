@@ -14,7 +14,7 @@ from tillbook.jobs import exports, ingest, kpis, nightly
 from tillbook.jobs.run import Run
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.plans import all_queries
-from tillbook.session import build_session, fit_shuffles_to
+from tillbook.session import build_session, shuffles_fitted_to
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
 from tillbook.sources.responses import ENDPOINTS, read_response_files
@@ -49,12 +49,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = spark or build_session()
-    fit_shuffles_to(spark, size_in_bytes(spark, options.raw))
-    if options.command == "query":
-        return _query(spark, options)
-    resumed = {"run_id": options.run_id} if options.run_id else {}
-    raw, warehouse = RawData(spark, options.raw), Warehouse(spark, options.warehouse)
-    return options.action(Run(raw, warehouse, days, options.shop_id, options.shop_domain, **resumed), options)
+    with shuffles_fitted_to(spark, size_in_bytes(spark, options.raw)):
+        if options.command == "query":
+            return _query(spark, options)
+        resumed = {"run_id": options.run_id} if options.run_id else {}
+        raw, warehouse = RawData(spark, options.raw), Warehouse(spark, options.warehouse)
+        return options.action(Run(raw, warehouse, days, options.shop_id, options.shop_domain, **resumed), options)
 
 
 def _parser() -> argparse.ArgumentParser:

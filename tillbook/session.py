@@ -6,8 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -40,15 +41,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
-    """Set the number of shuffle partitions from the size of the input, unless it has been set.
+@contextmanager
+def shuffles_fitted_to(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """For a while, let the number of shuffle partitions follow the size of the input, unless it has been set.
 
-    Adaptive execution can merge partitions that turn out small, but Spark's default of 200 would leave
-    it nothing to work with on a large store.
+    Spark's default of 200 is far too few for a large store, and far too many for a small stream's state.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS_SETTING, None) is None:
-        wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, max(wanted, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(_SHUFFLE_PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, max(wanted, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS_SETTING)
 
 
 def shared_folder(spark: SparkSession) -> str:

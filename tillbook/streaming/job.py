@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.files import size_in_bytes
 from tillbook.jobs.run import Run
-from tillbook.session import concurrently
+from tillbook.session import concurrently, shuffles_fitted_to
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sources.schemas import RAW_TABLES
 
@@ -75,7 +76,8 @@ class StreamJob(ABC):
         progress = self.warehouse.path("streams", self.name, "progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.arrivals().writeStream.outputMode("update").foreachBatch(on_batch)
-        return writer.trigger(**trigger).start(checkpointLocation=progress)
+        with shuffles_fitted_to(self.run.spark, size_in_bytes(self.run.spark, self.inbox)):
+            return writer.trigger(**trigger).start(checkpointLocation=progress)
 
     def load_id(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"
