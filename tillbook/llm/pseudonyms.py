@@ -12,11 +12,12 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import first_match
 from tillbook.llm.frames import let, with_fields_of
 
 FEISTEL_STEPS = 10
@@ -118,17 +119,31 @@ def _write_social_security(_: Column, digits: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
-# The lowest value of each digit of a North American number: area code and exchange start with 2 to 9.
-_LOWEST_DIALLED = (2, 0, 0, 2, 0, 0, 0, 0, 0, 0)
+def _dialled(text: Column) -> Column:
+    """The ten digits of a North American number, each with the ``lowest`` value and ``radix`` of its range.
+
+    In a number that can be assigned, the area code and the exchange start with 2 to 9. A pseudonym can be
+    assigned exactly if its number can.
+    """
+
+    def with_range(digit: Column, place: Column) -> Column:
+        is_leading = place.isin(0, 3)
+        lowest = F.when(is_leading & (digit >= 2), 2).otherwise(0)
+        radix = F.when(~is_leading, 10).when(digit >= 2, 8).otherwise(2)
+        return F.struct(digit.alias("digit"), lowest.alias("lowest"), radix.alias("radix"))
+
+    return F.transform(F.slice(_numbers(text), -10, 10), with_range)
 
 
 def _read_american_phone(text: Column) -> Column:
-    digits = F.zip_with(F.slice(_numbers(text), -10, 10), F.lit(list(_LOWEST_DIALLED)), lambda digit, low: digit - low)
-    return F.when(F.array_min(digits) >= 0, _numeral(digits, F.lit([10 - low for low in _LOWEST_DIALLED])))
+    """A country code or brackets show that a number is dialled. Without them, it must be one that can be assigned."""
+    dialled = _dialled(text)
+    is_valid = text.rlike("[+(]") | ~F.array_contains(dialled["radix"], 2)
+    return F.when(is_valid, _numeral(F.transform(dialled, lambda each: each.digit - each.lowest), dialled["radix"]))
 
 
 def _write_american_phone(text: Column, digits: Column) -> Column:
-    return _with_last_digits(text, F.zip_with(digits, F.lit(list(_LOWEST_DIALLED)), lambda digit, low: digit + low))
+    return _with_last_digits(text, F.zip_with(_dialled(text), digits, lambda old, digit: old.lowest + digit))
 
 
 def _read_international_phone(text: Column) -> Column:
@@ -177,7 +192,8 @@ def _read_mailbox(text: Column) -> Column:
     """Before the @, letters stay letters of their case and digits stay digits. The domain stays as it is."""
     codes = _mailbox_codes(text)
     radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
-    return F.when(F.size(codes) > 0, _numeral(F.transform(codes, lambda code: code - _first_of_alphabet(code)), radices))
+    digits = F.transform(codes, lambda code: code - _first_of_alphabet(code))
+    return F.when(F.size(codes) > 0, _numeral(digits, radices))
 
 
 def _write_mailbox(text: Column, digits: Column) -> Column:
@@ -204,7 +220,7 @@ def date_format(pattern: str, layout: str) -> Format:
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_CARD = _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
+_CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
 _AMERICAN_PHONE = _number(
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
@@ -266,7 +282,7 @@ def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMA
     text, any_candidate = F.col("text"), "|".join(f"(?:{each.pattern})" for each in formats)
 
     def by_format(number: Column, value: Callable[[Format], Column]) -> Column:
-        return reduce(lambda case, each: case.when(number == each[0], value(each[1])), enumerate(formats), F)
+        return first_match((number == place, value(each)) for place, each in enumerate(formats))
 
     def replacement(match: Column, number: Column) -> Column:
         kind = by_format(number, lambda each: F.lit(each.kind))
@@ -283,9 +299,9 @@ def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMA
         fits = F.array(*(match.rlike(rf"\A(?:{each.pattern})\z") for each in formats))
         return let(F.array_position(fits, True) - 1, partial(replacement, match))
 
-    def result(replacements: Column) -> Column:
-        new_text = F.when(F.size(replacements) > 0, _refilled(text, any_candidate, replacements["text"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(replacements["kind"]).alias("replaced_kinds"))
+    def result(values: Column) -> Column:
+        new_text = F.when(F.size(values) > 0, _refilled(text, any_candidate, values["text"])).otherwise(text)
+        return F.struct(new_text.alias("text"), F.array_compact(values["kind"]).alias("replaced_kinds"))
 
     candidates = F.when(text.rlike("[0-9@]"), _found(text, any_candidate)).otherwise(F.array())
     return with_fields_of(docs, let(F.transform(candidates, replaced), result))
