@@ -104,8 +104,8 @@ def fit_language_model(
     """
     ship_package(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
-    partial_counts = docs.select("text").mapInArrow(_count, "token bigint, spelling smallint, n bigint")
-    counts = materialize(partial_counts.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")))
+    by_slice = docs.select("text").mapInArrow(_count, "token bigint, spelling smallint, n bigint")
+    counts = materialize(by_slice.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")))
 
     # One row for each spelling class and power of two.
     summary = counts.groupBy("spelling", (F.length(F.bin("n")) - 1).alias("power")).agg(F.count("*"), F.sum("n"))

@@ -72,7 +72,8 @@ def minimum_covariance_determinant(
         estimates = materialize(_estimated(sums, least_spreads, consistency))
         if step and estimates.where(F.col("previous") - F.col("log_determinant") > _LEAST_IMPROVEMENT).isEmpty():
             break
-    best = F.min_by(F.struct("n_points", "centre", "precision", "log_determinant"), F.struct("log_determinant", "start"))
+    estimate = F.struct("n_points", "centre", "precision", "log_determinant")
+    best = F.min_by(estimate, F.struct("log_determinant", "start"))
     return estimates.groupBy("population").agg(best.alias("best")).select("population", "best.*")
 
 
