@@ -41,6 +41,7 @@ VALUES = {
     "+1 (212) 555-0142": ("phone", matches(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}")),
     "+1 (012) 555-0142": ("phone", matches(r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}")),
     "212.555.0142": ("phone", matches(r"[2-9]\d\d\.[2-9]\d\d\.\d{4}")),
+    "415 555 0100": ("phone", matches(r"[2-9]\d\d [2-9]\d\d \d{4}")),
     "+44 20 7946 0958": ("phone", matches(r"\+44 2\d \d{4} \d{4}")),
     "192.0.2.44": ("ip", ipaddress.IPv4Address),
     "2024-02-29": ("date", date.fromisoformat),

@@ -224,7 +224,7 @@ _CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}
 _AMERICAN_PHONE = _number(
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
-    r"(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}",
+    r"(?:1[.-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
 )
 
 FORMATS = (
