@@ -53,8 +53,9 @@ def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) ->
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns that have the names of results and of working columns."""
-    return rows.withColumns(dict.fromkeys(("result", "_result", "row", "part", "rank", "count", *names), F.lit("mine")))
+    """Add columns that have the names of results and of working columns, and one with a dot in its name."""
+    working = ("result", "_result", "row", "part", "rank", "count", "text.hash")
+    return rows.withColumns(dict.fromkeys((*working, *names), F.lit("mine")))
 
 
 def lower_cased(text: str | None) -> str:

@@ -69,11 +69,9 @@ def without_near_duplicates(
     rows = docs.select(identity.alias("identity"), fingerprint(docs, shingle_words).alias("fingerprint"))
     key, rank = unused_name(docs, "identity"), unused_name(docs, "rank")
     kept = _components(materialize(rows), "identity", max_distance, CELL_SIZE).where("least <=> component_id")
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
     return (
-        docs.withColumn(key, identity)
-        .withColumn(rank, F.row_number().over(among_repeats))
+        docs.withColumns({key: identity, rank: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
+        .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
         .where(F.col(rank) == 1)
         .join(kept.select(F.col("least").alias(key)), key, "semi")
         .drop(key, rank)
