@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, order
 from tests.compare import assert_same_rows, rows_of, stated
 from tillbook.operators import skew
+from tillbook.operators.baskets import extended_sets
 from tillbook.operators.changes import duplicate_suspects
 from tillbook.operators.marketing import multi_touch_attribution
 from tillbook.plans import all_queries
@@ -97,3 +99,18 @@ def test_a_storm_of_identical_checkouts_is_kept_whole(make_raw):
     suspects = duplicate_suspects(orders)
     assert rows_of(suspects, "previous_order_id", "order_id") == list(pairwise(range(3000)))
     assert rows_of(multi_touch_attribution(orders)) == [("direct", 30_000, 30_000, 30_000)]
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    lines = spark.range(4000).withColumn("key", F.expr("if(id < 10, id, NULL)"))
+    joined = skew.lookup(lines, spark.range(5).selectExpr("id AS key", "id AS found"), "key", spread_by="id")
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")))
+    assert max(size for _, size, _ in tasks) < 1000
+    assert sum(found for _, _, found in tasks) == 5
+
+
+def test_the_pairs_of_one_large_basket_are_made_in_many_tasks(spark):
+    tails = spark.range(1).selectExpr("id AS basket", "1 AS copies", "array(-1) AS stem", "sequence(0, 599) AS tail")
+    found = rows_of(extended_sets(tails).select("members", F.spark_partition_id().alias("task")))
+    assert [members for members, _ in found] == [(-1, *pair) for pair in combinations(range(600), 2)]
+    assert max(Counter(task for _, task in found).values()) < len(found) / 2

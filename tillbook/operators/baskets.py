@@ -13,6 +13,9 @@ from tillbook.operators.products import ordered_products
 from tillbook.operators.skew import lookup
 from tillbook.session import materialize
 
+# The pairs of a longer tail are worked out in tiles of this many products each way.
+_TILE = 128
+
 
 def frequent_product_sets(
     orders: DataFrame, max_size: int = 4, min_orders: int = 3, min_share: Fraction = Fraction(1, 5000)
@@ -31,18 +34,21 @@ def frequent_product_sets(
         .agg(F.min("order_id").alias("basket"), F.count("*").alias("copies"))
     )
     basket_count = baskets.agg(F.sum("copies")).first()[0] or 0
-    is_frequent = F.col("order_count") >= max(min_orders, math.ceil(basket_count * min_share))
+    support = max(min_orders, math.ceil(basket_count * min_share))
+    is_frequent = F.col("order_count") >= support
     order_count = F.sum("copies").alias("order_count")
 
     lines = baskets.withColumn("product_id", F.explode("products"))
-    frequent_products = lines.groupBy("product_id").agg(order_count).where(is_frequent)
+    # A product that is mostly ordered alone can be frequent, but in no frequent set.
+    accompanied = F.sum(F.when(F.size("products") > 1, F.col("copies"))).alias("accompanied")
+    frequent_products = lines.groupBy("product_id").agg(order_count, accompanied).where(F.col("accompanied") >= support)
     # Members sort rarest first, which keeps best sellers out of the stems and the tails short.
     found = lookup(lines.where("size(products) > 1"), frequent_products, "product_id", "inner").select(
         "basket", "copies", F.array(F.struct("order_count", "product_id")).alias("members")
     )
     levels = []
     for size in range(2, max_size + 1):
-        candidates = _extended(materialize(_tails(found, size - 1)))
+        candidates = extended_sets(materialize(_tails(found, size - 1)))
         levels.append(materialize(candidates.groupBy("members").agg(order_count).where(is_frequent)))
         found = candidates.join(levels[-1], "members", "left_semi")
 
@@ -66,10 +72,30 @@ def _tails(found: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _extended(tails: DataFrame) -> DataFrame:
-    """The candidates of the next size: a stem, one tail product, and one that follows it."""
+def extended_sets(tails: DataFrame) -> DataFrame:
+    """The candidates of the next size: a stem, one tail product, and one that follows it.
+
+    A long tail is first cut into strips and these into tiles, each dealt to a task of its own. Their number is
+    given, because Spark would judge them by their few bytes and put them together again.
+    """
+    tasks = int(tails.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_long = F.size("tail") > _TILE
+    starts = F.explode(F.sequence(F.lit(1), F.size("tail"), F.lit(_TILE)))
+    tiles = (
+        tails.where(is_long)
+        .withColumn("strip", starts)
+        .withColumn("tail", F.slice("tail", F.col("strip"), F.size("tail")))
+        .repartition(tasks, "basket", "stem", "strip")
+        .withColumn("tile", starts)
+        .withColumns({"firsts": F.slice("tail", 1, _TILE), "tail": F.slice("tail", F.col("tile"), _TILE)})
+        .repartition(tasks, "basket", "stem", "strip", "tile")
+        .drop("strip")
+    )
+    whole = tails.where(~is_long).withColumns({"tile": F.lit(1), "firsts": F.col("tail")})
+    first_follower = F.when(F.col("tile") == 1, F.col("place") + 2).otherwise(1)
     return (
-        tails.select("*", F.posexplode("tail").alias("place", "member"))
-        .withColumn("follower", F.explode(F.slice("tail", F.col("place") + 2, F.size("tail"))))
+        whole.unionByName(tiles)
+        .select("*", F.posexplode("firsts").alias("place", "member"))
+        .withColumn("follower", F.explode(F.slice("tail", first_follower, F.size("tail"))))
         .select("basket", "copies", F.concat("stem", F.array("member", "follower")).alias("members"))
     )

@@ -12,7 +12,7 @@ from tillbook.functions.text import first_match, or_default
 from tillbook.functions.times import month_of
 from tillbook.operators.attribution import with_channel
 from tillbook.operators.linkage import with_print_costs
-from tillbook.operators.skew import least_of, sum_of, with_group_totals, with_running_totals
+from tillbook.operators.skew import least_of, lookup, sum_of, with_running_totals
 from tillbook.session import materialize
 
 GUEST = "Guest"
@@ -23,7 +23,8 @@ RETURNING_CUSTOMER = "Returning Customer"
 _SKETCH_LOG_SIZE = 14
 
 
-def _customer_type() -> Column:
+def customer_type() -> Column:
+    """An order's label, given its customer's ``first_order_at``."""
     return first_match(
         [(F.isnull("customer_id"), GUEST), (F.col("created_at") > F.col("first_order_at"), RETURNING_CUSTOMER)],
         otherwise=NEW_CUSTOMER,
@@ -32,8 +33,10 @@ def _customer_type() -> Column:
 
 def with_customer_type(orders: DataFrame) -> DataFrame:
     """Add ``first_order_at`` and ``customer_type``. Pass the whole history, or everyone looks new."""
-    first_orders = with_group_totals(orders, "customer_id", "order_id", first_order_at=least_of(F.col("created_at")))
-    return first_orders.withColumn("customer_type", _customer_type())
+    by_customer = orders.where("customer_id IS NOT NULL").groupBy("customer_id")
+    first_orders = by_customer.agg(F.min("created_at").alias("first_order_at"))
+    dated = lookup(orders, first_orders, "customer_id", spread_by="order_id")
+    return dated.withColumn("customer_type", customer_type())
 
 
 def customer_types_on_arrival(arriving: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def customer_types_on_arrival(arriving: DataFrame, earlier: DataFrame) -> DataFr
     return (
         judged.where("order_id IS NOT NULL")
         .unionByName(arriving.where("customer_id IS NULL"), allowMissingColumns=True)
-        .select("order_id", _customer_type().alias("customer_type"))
+        .select("order_id", customer_type().alias("customer_type"))
     )
 
 

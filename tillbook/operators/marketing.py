@@ -26,7 +26,7 @@ def channel_performance(orders: DataFrame) -> DataFrame:
         "order_id", "customer_id", "created_at", "business_date", "total_price", "refund_total", *channel
     )
     return (
-        with_customer_type(attributed)
+        with_customer_type(materialize(attributed))
         .groupBy(month_of("business_date").alias("month"), *channel)
         .agg(
             F.count("*").alias("order_count"),

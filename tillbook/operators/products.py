@@ -19,26 +19,30 @@ def ordered_products() -> Column:
 
 
 def product_categories(products: DataFrame) -> DataFrame:
-    """Each product's ``categories``: its type and its trimmed tags."""
+    """Add each product's ``categories``: its type and its trimmed tags."""
     tags = F.transform(F.split(or_default("tags", ""), ", "), trimmed)
     categories = F.array_distinct(F.filter(F.concat(F.array("product_type"), tags), is_present))
-    return products.select("product_id", categories.alias("categories"))
+    return products.withColumn("categories", categories)
 
 
 def order_categories(orders: DataFrame, products: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each order's sorted ``product_categories`` and its number of ``unmatched_lines``.
 
     Only ids and the ``carried`` columns travel to the products and back. Wide rows should stay where
-    they are and be joined to the result.
+    they are and be joined to the result. If ``products`` has one row per product and ``business_date``,
+    a line takes the row of its order's day.
     """
-    lines = orders.select("order_id", *carried, F.posexplode_outer("line_items.product_id").alias("line", "product_id"))
-    return (
-        lookup(lines, product_categories(products), "product_id")
-        .groupBy("order_id", *carried)
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("product_categories"),
-            (F.count("line") - F.count("categories")).alias("unmatched_lines"),
-        )
+    day = ["business_date"] if "business_date" in products.columns else []
+    categories = product_categories(products).select("product_id", *day, "categories")
+    product_ids = F.posexplode_outer("line_items.product_id").alias("line", "product_id")
+    lines = orders.select("order_id", *dict.fromkeys([*carried, *day]), product_ids)
+    if day:
+        matched = lookup(lines, categories, ["product_id", *day])
+    else:
+        matched = lookup(lines, categories, "product_id", spread_by="order_id")
+    return matched.groupBy("order_id", *carried).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("product_categories"),
+        (F.count("line") - F.count("categories")).alias("unmatched_lines"),
     )
 
 

@@ -18,6 +18,7 @@ from tillbook.session import materialize
 
 BLOCK = "_block"
 
+_MATCH = "_match"
 _SALT = "_salt"
 _SALT_COUNT = 4096
 
@@ -39,14 +40,22 @@ def least_of(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Join rows with possibly hot keys to a dimension of any size that has one row per key.
 
     Spark broadcasts the dimension if it measures small enough. Otherwise adaptive execution splits
     the hot partitions, but only when both sides come straight from a shuffle. A dimension just
     grouped by the key would not, so it is rebalanced first.
+
+    Rows whose single key is null match nothing. With ``spread_by`` they are dealt out by that column instead.
     """
-    return rows.join(dimension.hint("rebalance"), key, how)
+    if spread_by is None:
+        return rows.join(dimension.hint("rebalance"), key, how)
+    stand_in = F.coalesce(key, F.xxhash64(spread_by).cast(rows.schema[key].dataType))
+    dimension = dimension.withColumnRenamed(key, _MATCH).hint("rebalance")
+    return rows.join(dimension, (stand_in == F.col(_MATCH)) & F.isnotnull(key), how).drop(_MATCH)
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **folds: Fold) -> DataFrame:
