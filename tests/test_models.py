@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import order
 from tests.compare import assert_same_rows, rows_of
+from tillbook.models.fitting import features, learn_estimate, learn_probability, trait
 from tillbook.models.forecast import forecast_orders
 from tillbook.models.lead_times import predict_lead_times
 from tillbook.models.recommendations import recommend_products
@@ -48,7 +50,7 @@ def assert_ranks_well(scored, outcome: str, probability: str, min_area: float) -
     assert area >= min_area
     assert 0.5 <= rows[probability].mean() / rows[outcome].mean() <= 2
     reported = dict(rows_of(scored.quality, "metric", "value"))
-    assert reported == pytest.approx({"area_under_roc": area, "mean_probability": rows[probability].mean()}, abs=1e-3)
+    assert reported == pytest.approx({"area_under_roc": area, "mean_probability": rows[probability].mean()}, abs=1e-9)
 
 
 def test_refund_risk_ranks_refunds_first_without_seeing_them(store, orders):
@@ -135,6 +137,43 @@ def test_a_customer_who_has_almost_everything_gets_what_is_left(make_raw):
     assert rows_of(recommend_products(raw.orders(), CUT_OFF).rows, "customer_id", "product_id") == [(1, 20), (1, 21)]
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_recommendations_are_those_of_scoring_every_product_for_every_customer(make_raw):
+    draw = random.Random(2)
+    owned = {customer: draw.sample(range(90), draw.choice([1, 3, 30, 84])) for customer in range(1, 60)}
+    buyers = Counter(product for products in owned.values() for product in products)
+    steps = defaultdict(Counter)
+    for products in owned.values():
+        for one, other in pairwise(sorted(products, key=lambda product: (-buyers[product], product))):
+            steps[one][other] += 1
+            steps[other][one] += 1
+
+    def best_five(products: list[int]) -> list[int]:
+        def chance(product: int) -> float:
+            by_step = (steps[own][product] / (steps[own].total() + 20) for own in products)
+            return max(buyers[product] / buyers.total(), *by_step)
+
+        return sorted(buyers.keys() - products, key=lambda product: (-chance(product), product))[:5]
+
+    raw = make_raw(store_orders=[order(n, customer_id=n, products=products) for n, products in owned.items()])
+    assert rows_of(recommend_products(raw.orders(), CUT_OFF).rows) == [
+        (customer, *place) for customer, products in owned.items() for place in enumerate(best_five(products), 1)
+    ]
+
+
+def test_the_rarest_of_thousands_of_traits_moves_a_score(spark):
+    rows = spark.range(30_002).selectExpr("least(id div 10, 3000) AS kind", "id % 2 = 0 OR id >= 30000 AS label")
+    examples = rows.select("*", *features([F.lit(0)], F.array(trait("kind", "kind"))))
+    scores = dict(examples.select("kind", learn_probability(examples, "label")).distinct().collect())
+    assert scores[3000] > scores[0] + 0.02
+
+
+def test_a_robust_estimate_is_barely_moved_by_a_few_wild_rows(spark):
+    days = spark.range(100).selectExpr("id", "if(id % 25 = 0, 1e7, 100 + id % 3) AS orders")
+    examples = days.select("orders", *features([F.sqrt("id")]))
+    assert examples.select(learn_estimate(examples, "orders", robust=True)).first()[0] == pytest.approx(101, abs=3)
+
+
 @pytest.mark.parametrize("store_name", ["awkward", "one order", "empty"])
 def test_every_model_answers_whatever_the_store(spark, awkward, make_raw, store_name):
     raw = awkward if store_name == "awkward" else make_raw(

@@ -7,25 +7,25 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import array_total
 from tillbook.functions.text import or_default
+from tillbook.operators.skew import sum_of, with_running_totals
 
-# A trait gets a weight of its own if it is among the most common and was seen often enough.
-_MAX_TRAITS = 2000
-_MIN_TRAIT_ROWS = 10
+# Traits are hashed to this many weights, so that every one counts and the model's size is still bounded.
+_TRAIT_SLOTS = 2**16
+
+# Weights are pulled towards 0 as if by this many rows, which holds back rare traits and spares common ones.
+_PRIOR_ROWS = 5
 
 # Keeps an estimate finite even for inputs far outside anything that was learned from.
 _MAX_LOGARITHM = 30.0
 
-# Probabilities closer than this count as tied in the ROC curve, which bounds its number of points.
-_ROC_RESOLUTION = 1e-4
-
 
 class Scored(NamedTuple):
     """A model's output, and rows of ``metric``, ``value``, ``baseline`` and ``row_count`` that judge it."""
@@ -35,8 +35,8 @@ class Scored(NamedTuple):
 
 
 def trait(name: str, value: Column | str) -> Column:
-    """A categorical value, tagged with what it is. A missing value is a category too."""
-    return F.concat_ws("=", F.lit(name), value)
+    """The slot of a categorical value, tagged with what it is. A missing value is a category too."""
+    return F.pmod(F.xxhash64(F.lit(name), value), _TRAIT_SLOTS).cast("int")
 
 
 def features(numbers: list[Column], traits: Column | None = None) -> list[Column]:
@@ -49,16 +49,18 @@ def features(numbers: list[Column], traits: Column | None = None) -> list[Column
 
 def learn_probability(training: DataFrame, label: str) -> Column:
     """Fit a logistic regression, and return the expression for the probability of the boolean ``label``."""
-    log_odds = _linear_score(LogisticRegression(regParam=0.01, tol=1e-4), training, F.col(label).cast("double"))
+    log_odds = _linear_score(LogisticRegression(tol=1e-5), training, F.col(label).cast("double"))
     return 1 / (1 + F.exp(-log_odds))
 
 
-def learn_estimate(training: DataFrame, label: str) -> Column:
-    """Fit least squares to the logarithm of a non-negative ``label``, and return the expression that estimates it.
+def learn_estimate(training: DataFrame, label: str, robust: bool = False) -> Column:
+    """Fit a line to the logarithm of a non-negative ``label``, and return the expression that estimates it.
 
-    Effects thus multiply, and the estimate aims at the median, which minimises absolute error.
+    Effects thus multiply, and the estimate aims at the median, which minimises absolute error. If ``robust``,
+    Huber's loss takes the place of least squares, so that a few rows far off the line barely move it.
     """
-    logarithm = _linear_score(LinearRegression(regParam=0.001, solver="normal"), training, F.log1p(label))
+    learner = LinearRegression(loss="huber" if robust else "squaredError")
+    logarithm = _linear_score(learner, training, F.log1p(label))
     return F.expm1(F.greatest(F.least(logarithm, F.lit(_MAX_LOGARITHM)), F.lit(0.0)))
 
 
@@ -68,22 +70,24 @@ def _linear_score(learner: Estimator, training: DataFrame, label: Column) -> Col
     The fitted model itself is not shipped to tasks. It holds on to the session, which in Spark 4.1 can
     no longer be serialized once any query has observed a metric.
     """
-    if training.isEmpty():
+    if not (row_count := training.count()):
         return F.lit(0.0)
     examples = training.withColumns({"label": label, "features": array_to_vector("numbers")})
-    known_traits: list[str] = []
+    slots: list[int] = []
     if "traits" in training.columns:
-        encoder = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS, minDF=_MIN_TRAIT_ROWS)
-        encoding = encoder.fit(training)
-        if known_traits := encoding.vocabulary:
-            assembler = VectorAssembler(inputCols=["flags", "measures"], outputCol="features")
-            examples = assembler.transform(encoding.transform(examples.withColumnRenamed("features", "measures")))
-    model = learner.fit(examples)
+        slots = sorted(slot for (slot,) in training.select(F.explode("traits")).distinct().collect())
+    if slots:
+        encoding = CountVectorizerModel.from_vocabulary(list(map(str, slots)), "traits", "flags")
+        named = examples.withColumn("traits", F.col("traits").cast("array<string>"))
+        assembler = VectorAssembler(inputCols=["flags", "measures"], outputCol="features")
+        examples = assembler.transform(encoding.transform(named.withColumnRenamed("features", "measures")))
+    model = learner.fit(examples, {learner.regParam: _PRIOR_ROWS / row_count, learner.standardization: False})
     weights = model.coefficients.toArray().tolist()
-    terms = F.zip_with("numbers", F.lit(weights[len(known_traits) :]), lambda number, weight: number * weight)
-    if known_traits:
-        by_trait = F.from_json(F.lit(json.dumps(dict(zip(known_traits, weights, strict=False)))), "map<string, double>")
-        terms = F.concat(terms, F.transform("traits", lambda name: or_default(F.try_element_at(by_trait, name), 0.0)))
+    terms = F.zip_with("numbers", F.lit(weights[len(slots) :]), lambda number, weight: number * weight)
+    if slots:
+        of_slot = dict(zip(slots, weights, strict=False))
+        table = F.from_json(F.lit(json.dumps([of_slot.get(slot, 0) for slot in range(_TRAIT_SLOTS)])), "array<double>")
+        terms = F.concat(terms, F.transform("traits", lambda slot: table[slot]))
     return array_total(terms, "double") + model.intercept
 
 
@@ -105,15 +109,13 @@ def absolute_error(rows: DataFrame, actual: str, predicted: str, baseline: Colum
 
 def ranking_quality(rows: DataFrame, outcome: str, probability: str) -> DataFrame:
     """The area under the ROC curve beside that of guessing, and the mean probability beside the true share."""
-    negatives_below = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    steps = (
-        rows.groupBy(F.floor(F.col(probability) / _ROC_RESOLUTION).alias("step"))
-        .agg(
-            F.count_if(outcome).alias("positives"),
-            F.count_if(~F.col(outcome)).alias("negatives"),
-            F.sum(probability).alias("expected"),
-        )
-        .withColumn("pairs_in_order", F.col("positives") * negatives_below)
+    ties = rows.groupBy(probability).agg(
+        F.count_if(outcome).alias("positives"),
+        F.count_if(~F.col(outcome)).alias("negatives"),
+        F.sum(probability).alias("expected"),
+    )
+    steps = with_running_totals(ties, [], [probability], negatives_so_far=sum_of(F.col("negatives"))).withColumn(
+        "pairs_in_order", F.expr("positives * (negatives_so_far - negatives / 2)")
     )
     positives, negatives = F.sum("positives"), F.sum("negatives")
     total = positives + negatives

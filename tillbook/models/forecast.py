@@ -10,22 +10,17 @@ from tillbook.operators.calendar import join_daily
 from tillbook.operators.markets import country_days
 from tillbook.session import materialize
 
-# A day is a one-off, such as an outage or a flash sale, if it is this many times off its surroundings.
-_ONE_OFF_FACTOR = 3
-_SURROUNDING_DAYS = 14
-
 
 def forecast_orders(orders: DataFrame, ad_days: DataFrame, horizon: int = 28) -> Scored:
     """Forecast the last ``horizon`` days from the days before, beside what really happened.
 
     The store's total is learned from weekday, a flattening trend and ad spend, which is taken as a
     planned budget. Each country gets its past share of it; on their own, small markets are mostly noise.
-    The baseline is each country's mean daily count.
+    A robust loss keeps outages and flash sales from bending the fit. The baseline is each country's mean count.
     """
     counts = country_days(orders)
     days = materialize(_store_days(counts, ad_days, horizon))
-    ordinary = F.col("orders").between(F.col("usual") / _ONE_OFF_FACTOR, (F.col("usual") + 1) * _ONE_OFF_FACTOR)
-    expected = learn_estimate(days.where("NOT is_test").where(ordinary), "orders").alias("expected")
+    expected = learn_estimate(days.where("NOT is_test"), "orders", robust=True).alias("expected")
     shares = (
         join_daily(counts, days.where("NOT is_test").select("date", "orders"), "inner")
         .groupBy("country")
@@ -46,13 +41,11 @@ def forecast_orders(orders: DataFrame, ad_days: DataFrame, horizon: int = 28) ->
 def _store_days(counts: DataFrame, ad_days: DataFrame, horizon: int) -> DataFrame:
     """One row per calendar day with the store's orders and the day's features."""
     all_days = Window.partitionBy()
-    surroundings = Window.partitionBy("is_test").orderBy("date").rowsBetween(-_SURROUNDING_DAYS, _SURROUNDING_DAYS)
     spend = F.coalesce("ad_spend", F.avg("ad_spend").over(all_days), F.lit(0))
     age = F.sqrt(F.datediff("date", F.min("date").over(all_days)))
     weekdays = [F.weekday("date") == weekday for weekday in range(1, 7)]
     return (
         join_daily(counts.groupBy("date").agg(F.sum("order_count").alias("orders")), ad_days)
         .withColumn("is_test", F.datediff(F.max("date").over(all_days), "date") < horizon)
-        .withColumn("usual", F.percentile_approx("orders", 0.5).over(surroundings))
-        .select("date", "orders", "is_test", "usual", *features([spend, age, *weekdays]))
+        .select("date", "orders", "is_test", *features([spend, age, *weekdays]))
     )

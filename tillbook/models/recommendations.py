@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import or_default
 from tillbook.models.fitting import Scored, metric
 from tillbook.operators.products import ordered_products
-from tillbook.operators.skew import lookup, sum_of, with_group_totals, with_running_totals
-from tillbook.session import concurrently, materialize
+from tillbook.operators.skew import lookup, sum_of, with_previous_row, with_running_totals
+from tillbook.session import materialize
 
-# Two products are neighbours if a customer discovered them within this many purchases of each other.
-_NEIGHBOURHOOD = 3
-
-# Each product is given this many imaginary neighbours, drawn by overall popularity, so that a chance
-# pairing of a rare product does not outweigh a best seller.
+# Each product is given this many imaginary steps, so that a chance step from a rare product does not
+# outweigh a best seller.
 _SMOOTHING = 20
 
-# The share of a product's neighbours that another must make up for the two to form a rule.
-_MIN_CONFIDENCE = 0.01
+# Lists of suggestions are numbered by the popularity rank of their product, which starts at 1.
+_BEST_SELLERS = 0
 
-# A longer history, such as a reseller's, is read as several of about this length.
-_HISTORY_LENGTH = 10_000
+_FIRST_DEPTH = 16
 
 
 def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scored:
     """Recommend ``count`` products to each customer from the orders before ``cut_off``.
 
-    Rules of the form "who bought this bought that" are learned from neighbouring purchases, so the work
-    grows with the purchases and not with their pairs. Each of a customer's products votes by its rules,
-    and for best sellers as far as little is known about it. The quality is the number of customers who
-    go on to order a recommendation, beside that for best sellers alone.
+    A customer's purchases are read as a walk from product to product, and the model is the chance of each
+    step, in either direction: a Markov chain, learned from every purchase at linear cost. A product's score is
+    the best chance of reaching it from any product that the customer owns, or else its share of all purchases.
+    The quality is the number of customers who go on to order a recommendation, beside that for best sellers.
     """
     lines = materialize(
         orders.where("customer_id IS NOT NULL").select(
@@ -46,79 +42,65 @@ def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scor
     purchases = materialize(
         lines.where("is_past").groupBy("customer_id", "product_id").agg(F.min("created_at").alias("discovered_at"))
     )
-    rules, popularity = concurrently(
-        orders.sparkSession, lambda: materialize(_rules(purchases)), lambda: materialize(_popularity(purchases))
-    )
-    best_sellers = materialize(_top(_leading_products(purchases, popularity, count), F.asc("rank"), purchases, count))
-
-    voters = lookup(purchases, rules, "product_id")
-    doubts = voters.groupBy("customer_id").agg(F.sum(or_default("doubt", 1.0)).alias("doubt"))
-    votes = (
-        voters.select("customer_id", F.inline("consequences"))
-        .union(best_sellers.select("customer_id", "product_id", F.lit(0.0)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("confidence").alias("confidence"))
-    )
-    candidates = lookup(lookup(votes, popularity, "product_id"), doubts, "customer_id")
-    # Floating-point sums depend on their order; single precision keeps that from deciding ties.
-    score = F.expr("confidence + doubt * share").cast("float")
-    recommended = materialize(_top(candidates, score.desc(), purchases, count))
+    popularity = materialize(_popularity(purchases))
+    ranked = materialize(lookup(purchases, popularity.drop("chance"), "product_id"))
+    suggestions = materialize(_steps(ranked).unionByName(popularity.withColumn("list", F.lit(_BEST_SELLERS))))
+    consulted = ranked.select("customer_id", F.explode(F.array("rank", F.lit(_BEST_SELLERS))).alias("list")).distinct()
+    candidates = _first_unowned(consulted, suggestions, purchases, count)
+    recommended = materialize(_top(candidates, count))
+    best_sellers = _top(candidates.where(F.col("list") == _BEST_SELLERS), count)
     return Scored(recommended, _hits(recommended, best_sellers, lines.where("NOT is_past")))
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all purchases, and its ``rank`` by that."""
+    """Each product's share of all purchases as its ``chance``, and its ``rank`` by that."""
     buyers = purchases.groupBy("product_id").count()
     ranked = with_running_totals(buyers, [], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1)))
-    return ranked.select("product_id", "rank", (F.col("count") / purchases.count()).alias("share"))
+    return ranked.select("product_id", "rank", (F.col("count") / purchases.count()).alias("chance"))
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """Per product, its ``consequences`` and the ``doubt`` that is left to popularity.
+def _steps(ranked: DataFrame) -> DataFrame:
+    """For each product's ``list``, all products that a step connects it with, in order of their ``chance``.
 
-    A product's confidences add up to less than 1, which bounds the number of its consequences.
+    A walk takes purchases in the order of their discovery, and those of one order from the most popular down.
     """
-    sized = with_group_totals(purchases, "customer_id", "product_id", owned=sum_of(F.lit(1)))
-    part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _HISTORY_LENGTH))
-    history = Window.partitionBy("customer_id", part).orderBy("discovered_at", "product_id")
-    following = F.array(*(F.lead("product_id", step + 1).over(history) for step in range(_NEIGHBOURHOOD)))
-    pairs = materialize(
-        sized.withColumn("other", following)
-        .withColumn("other", F.explode("other"))
-        .where("other IS NOT NULL")
-        .select(F.stack(F.lit(2), "product_id", "other", "other", "product_id").alias("product_id", "other"))
-        .groupBy("product_id", "other")
+    both_ways = F.stack(F.lit(2), "previous.rank", "product_id", "rank", "previous.product_id")
+    steps = materialize(
+        with_previous_row(ranked, ["customer_id", "discovered_at", "rank"])
+        .where("previous.customer_id = customer_id")
+        .select(both_ways.alias("list", "product_id"))
+        .groupBy("list", "product_id")
         .count()
     )
-    neighbours = pairs.groupBy("product_id").agg(F.sum("count").alias("neighbours"))
-    weight = F.col("neighbours") + _SMOOTHING
-    confidence = F.col("count") / weight
-    rule = F.struct(F.col("other").alias("product_id"), confidence.alias("confidence"))
-    return (
-        lookup(pairs, neighbours, "product_id")
-        .groupBy("product_id", (_SMOOTHING / weight).alias("doubt"))
-        .agg(F.collect_list(F.when(confidence >= _MIN_CONFIDENCE, rule)).alias("consequences"))
-    )
-
+    totals = steps.groupBy("list").agg((F.sum("count") + _SMOOTHING).alias("total"))
+    in_order = with_running_totals(steps, ["list"], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1)))
+    return lookup(in_order, totals, "list").selectExpr("list", "product_id", "rank", "count / total AS chance")
 
-def _leading_products(purchases: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough best sellers that ``count`` remain without those they own."""
-    stretch = F.sequence("first_rank", F.least(F.col("first_rank") + _HISTORY_LENGTH - 1, "last_rank"))
-    wanted = (
-        purchases.groupBy("customer_id")
-        .agg((F.count("*") + count).alias("last_rank"))
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "last_rank", F.lit(_HISTORY_LENGTH))))
-        .hint("rebalance")
-        .withColumn("rank", F.explode(stretch))
-    )
-    return lookup(wanted, popularity, "rank", "inner")
 
+def _first_unowned(consulted: DataFrame, suggestions: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """From each list that a customer consults, at least the first ``count`` products that they do not own.
 
-def _top(candidates: DataFrame, best_first: Column, purchases: DataFrame, count: int) -> DataFrame:
-    """Each customer's best candidates among those they do not own."""
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(best_first, "product_id"))
+    Nothing further down can be among their best ``count``. Lists are read in stretches of growing length, and
+    only those customers read on who own nearly all of a stretch.
+    """
+    found, first, last = [], 1, _FIRST_DEPTH
+    while True:
+        wanted = consulted.withColumn("rank", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        offered = lookup(wanted, suggestions, ["list", "rank"], "inner")
+        stretch = materialize(offered.join(purchases, ["customer_id", "product_id"], "left"))
+        found.append(stretch.where("discovered_at IS NULL"))
+        reads_on = (F.max("rank") == last) & (F.count_if(F.isnull("discovered_at")) < count)
+        consulted = stretch.groupBy("customer_id", "list").agg(reads_on.alias("on")).where(F.col("on")).drop("on")
+        if consulted.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        first, last = last + 1, last * 4
+
+
+def _top(candidates: DataFrame, count: int) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("chance"), "product_id"))
     return (
-        candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
+        candidates.groupBy("customer_id", "product_id")
+        .agg(F.max("chance").alias("chance"))
         .select("customer_id", position.alias("position"), "product_id")
         .where(F.col("position") <= count)
     )

@@ -26,7 +26,8 @@ def refund_risk(orders: DataFrame, products: DataFrame, cut_off: date) -> Scored
         .withColumns({"is_past": F.col("business_date") < cut_off, "country": country()})
         .select(*carried, F.explode_outer(ordered_products()).alias("product_id"))
     )
-    checkouts = materialize(lookup(lines, products, "product_id").groupBy(carried).agg(*features(numbers, traits)))
+    typed_lines = lookup(lines, products, "product_id", spread_by="order_id")
+    checkouts = materialize(typed_lines.groupBy(carried).agg(*features(numbers, traits)))
     probability = learn_probability(checkouts.where("is_past"), "has_refund").alias("refund_probability")
     scored = checkouts.where("NOT is_past").select("order_id", "has_refund", probability)
     return Scored(scored, ranking_quality(scored, "has_refund", "refund_probability"))
