@@ -87,18 +87,29 @@ def costs() -> list[Column]:
     ]
 
 
+def _profit_cents() -> dict[str, Column]:
+    return {"gross": F.col("price_cents") - F.col("cost_cents"), "net": F.col("price_cents") - cost_cents()}
+
+
+def profits() -> list[Column]:
+    """Revenue less the products' cost, and less the full cost."""
+    return [from_cents(cents).alias(f"{name}_profit") for name, cents in _profit_cents().items()]
+
+
+def profit_margins() -> list[Column]:
+    """Both profits in percent of revenue; 0 without revenue."""
+    return [percent(cents, "price_cents", 1).alias(f"{name}_margin") for name, cents in _profit_cents().items()]
+
+
 def margins() -> list[Column]:
     """Revenue, costs and profit. What the buyer paid for shipping is shown but not counted as revenue."""
-    gross, net = F.col("price_cents") - F.col("cost_cents"), F.col("price_cents") - cost_cents()
     return [
         from_cents("price_cents").alias("total_revenue"),
         from_cents("shipping_price_cents").alias("shipping_revenue"),
         *costs(),
-        from_cents(gross).alias("gross_profit"),
-        from_cents(net).alias("net_profit"),
+        *profits(),
         ratio("cost_cents", F.col("line_count") * 100).alias("average_item_cost"),
-        percent(gross, "price_cents", 1).alias("gross_margin"),
-        percent(net, "price_cents", 1).alias("net_margin"),
+        *profit_margins(),
         F.col("line_count").alias("items_count"),
     ]
 
@@ -161,7 +172,7 @@ def catalogue_details(
     titled_lines = F.collect_list(F.when(F.isnotnull("line"), F.struct("line", title)))
     categories = ((contains_any(F.col("wording"), words), category) for category, words in keywords.items())
     return (
-        lookup(print_orders.select("order_id", *carried, product_ids), catalogue, "product_id")
+        lookup(print_orders.select("order_id", *carried, product_ids), catalogue, "product_id", spread_by="order_id")
         .groupBy("order_id", *carried)
         .agg(
             F.sort_array(titled_lines)["title"].alias("product_titles"),

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.days import ALL_DAYS, DayRange
-from tillbook.functions.money import from_cents, percent
+from tillbook.functions.money import from_cents, parse_integer, percent, ratio
+from tillbook.functions.text import or_default
 from tillbook.functions.times import day_of, month_of, written_day
-from tillbook.operators.fulfilment import RATINGS, cost_cents, lead_time, shipping_zone
+from tillbook.operators.fulfilment import RATINGS, cost_cents, costs, lead_time, profit_margins, profits, shipping_zone
 from tillbook.session import materialize
 
 CREATED = "created"
@@ -25,6 +27,31 @@ def _cost_date(basis: str) -> Column:
     raise ValueError(f"Costs are dated by {CREATED!r} or {PRODUCTION!r}, not {basis!r}.")
 
 
+@dataclass(frozen=True)
+class CostRule:
+    """What counts as a day's cost of goods. With shipping, the cost always holds the tax as well."""
+
+    include_shipping: bool = True
+    include_tax: bool = False
+    basis: str = CREATED
+
+    @property
+    def time_field(self) -> str:
+        """The field of a raw print order that dates its cost."""
+        return "created_at" if self.basis == CREATED else "sent_to_production_at"
+
+    def date(self) -> Column:
+        return _cost_date(self.basis)
+
+    def daily_costs(self, print_orders: DataFrame) -> DataFrame:
+        """The ``cogs`` of each ``date`` that has any."""
+        cogs = from_cents(F.sum(cost_cents(self.include_shipping, self.include_tax)))
+        return on_cost_days(print_orders, bases=[self.basis]).groupBy("date").agg(cogs.alias("cogs"))
+
+
+FULL_COST = CostRule()
+
+
 def on_cost_days(
     print_orders: DataFrame, days: DayRange = ALL_DAYS, bases: Sequence[str] = (CREATED, PRODUCTION)
 ) -> DataFrame:
@@ -52,6 +79,43 @@ def daily_cogs(print_orders: DataFrame, bases: Sequence[str] = (CREATED, PRODUCT
     )
 
 
+def product_margins(print_orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin per month and printed product; lines without a product form one group.
+
+    The service prices whole orders, so revenue and tax are shared out by the lines' product cost, or evenly if
+    none has any. Running shares are rounded, not single ones, so that the lines add up to their order exactly.
+    """
+    quantity = parse_integer("item.quantity", 1)
+    order = Window.partitionBy("order_id")
+    cost_weight = F.greatest("cost_cents", F.lit(0))
+    weight = F.when(F.max(cost_weight).over(order) > 0, cost_weight).otherwise(1).cast("decimal(17,0)")
+
+    def share_of(total: str) -> Column:
+        through, before = (F.col(total).cast("decimal(8,0)") * part for part in (F.col("so_far"), F.col("before")))
+        return F.sum((ratio(through, "whole", 0) - ratio(before, "whole", 0)).cast("bigint")).alias(total)
+
+    sums = (
+        print_orders.select("*", F.posexplode("line_items").alias("line", "item"))
+        .withColumn("cost_cents", parse_integer("item.cost") * quantity)
+        .withColumn("weight", weight)
+        .withColumns({"so_far": F.sum("weight").over(order.orderBy("line")), "whole": F.sum("weight").over(order)})
+        .withColumn("before", F.col("so_far") - F.col("weight"))
+        .groupBy(month_of("business_date").alias("month"), or_default("item.product_id", "").alias("product_id"))
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.sum(quantity).alias("units"),
+            share_of("price_cents"),
+            share_of("tax_cents"),
+            F.sum("cost_cents").alias("cost_cents"),
+            F.sum(parse_integer("item.shipping_cost") * quantity).alias("shipping_cost_cents"),
+        )
+    )
+    revenue = from_cents("price_cents").alias("total_revenue")
+    return sums.join(catalogue, "product_id", "left").select(
+        "month", "product_id", "title", "order_count", "units", revenue, *costs(), *profits(), *profit_margins()
+    )
+
+
 def shipping_recovery(print_orders: DataFrame) -> DataFrame:
     """What buyers paid for shipping beside what it cost, per month and zone. Margins only show the cost."""
     paid, cost = F.sum("shipping_price_cents"), F.sum("shipping_cost_cents")

@@ -84,6 +84,12 @@ def daily_cogs_range(spark: SparkSession, data_dir: str, shop_id: int | None = N
     return days.select("date", "min_order_cogs", "max_order_cogs")
 
 
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin of each printed product per month."""
+    raw = RawData(spark, data_dir)
+    return production.product_margins(raw.print_orders(), raw.table("fulfilment_catalogue"))
+
+
 def shipping_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the cost of shipping the buyers pay, per month and zone."""
     return production.shipping_recovery(RawData(spark, data_dir).print_orders())
