@@ -6,11 +6,27 @@ missing key, keeps the digits of bare numbers, and loses only the field that has
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END_MARK = "end of text"
 
+# From where the last match ended, over any strings, up to a number that is not a key.
+_NEXT_BARE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*:)"
+)
+
+
+def tolerate_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read an object that repeats a key by the key's last value, instead of refusing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
+def numbers_quoted(text: Column | str) -> Column:
+    """JSON text with each bare number in quotes, so that it is screened as it was written, like a quoted one."""
+    return F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+
 
 def parse_document(text: Column | str) -> Column:
     """Parse JSON text for use with ``is_complete`` and ``extract``.
@@ -21,7 +37,7 @@ def parse_document(text: Column | str) -> Column:
 
 
 def is_complete(document: Column | str) -> Column:
-    """Whether the text was exactly one JSON value, with no key repeated inside an object."""
+    """Whether the text was exactly one JSON value."""
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import ALL_DAYS, DayRange
+from tillbook.functions.documents import tolerate_repeated_keys
 from tillbook.operators.fulfilment import Shop, choose_shop
 from tillbook.sources import ads, pages, rates
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS, RecordKind
@@ -20,6 +21,9 @@ class RawData:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tolerate_repeated_keys(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """A raw table as it was delivered, read with its declared schema."""
         return self.spark.read.schema(RAW_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -9,7 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.documents import extract, is_complete, parse_document
+from tillbook.functions.documents import (
+    evaluated_once,
+    extract,
+    is_complete,
+    numbers_quoted,
+    parse_document,
+    tolerate_repeated_keys,
+)
 from tillbook.functions.text import first_match, or_default
 from tillbook.functions.times import day_of
 from tillbook.sources import schemas
@@ -18,6 +25,8 @@ from tillbook.sources.records import ORDERS, PAYOUTS, POSITION, PRINT_ORDERS, PR
 # The position under which a response is quarantined as a whole.
 WHOLE_RESPONSE = -1
 
+BAD_OUTCOMES = ("unreadable", "failed")
+
 _FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
@@ -81,8 +90,24 @@ def write_response_files(responses: DataFrame, folder: str) -> None:
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in a folder of JSON Lines files. A line that is not a response fails the read."""
-    return spark.read.schema(schemas.RAW_TABLES["saved_responses"]).json(folder, mode="FAILFAST", **_FILE_OPTIONS)
+    """The responses in a folder of JSON Lines files.
+
+    A line that is cut off, or is no response, becomes a response whose body is unreadable and quotes the line.
+    It keeps the fields that stand intact before its body. Without a ``fetch_seq`` it gets a negative one from its
+    text, and without an ``endpoint`` it counts against each.
+    """
+    tolerate_repeated_keys(spark)
+    fields, line = schemas.RAW_TABLES["saved_responses"], F.col("value")
+    options = {**_FILE_OPTIONS, "columnNameOfCorruptRecord": "corrupt"}
+    parsed = F.from_json(line, f"{fields}, corrupt string", options)
+    heading = F.from_json(F.concat(F.substring_index(line, '"body"', 1), F.lit('"body":null}')), fields, _FILE_OPTIONS)
+    salvaged = heading.withField("body", F.concat(F.lit("Broken line: "), line)).withField(
+        "fetch_seq", F.coalesce(heading.fetch_seq, F.xxhash64(line).bitwiseOR(-(2**63)))
+    )
+    is_intact = F.expr("parsed.corrupt IS NULL AND parsed.fetch_seq IS NOT NULL AND parsed.endpoint IS NOT NULL")
+    response = F.when(is_intact, F.col("parsed").dropFields("corrupt")).otherwise(salvaged)
+    lines = spark.read.text(folder).where(line.rlike(r"\S"))
+    return lines.withColumn("parsed", evaluated_once(parsed)).select(F.inline(F.array(response)))
 
 
 def _outcome(body: str, document_count: Column) -> Column:
@@ -98,8 +123,8 @@ def unwrap(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     This is the only step that parses bodies; ``copies_in`` and ``rejects_in`` divide its result.
     """
     parsed = (
-        responses.where(F.col("endpoint") == endpoint.name)
-        .withColumn("parsed", parse_document("body"))
+        responses.where((F.col("endpoint") == endpoint.name) | F.isnull("endpoint"))
+        .withColumn("parsed", parse_document(numbers_quoted("body")))
         .withColumn("documents", endpoint.documents("parsed"))
         .withColumn("outcome", _outcome("parsed", F.array_size("documents")))
         .withColumn("body", F.when(F.isnull("documents"), F.col("body")))
@@ -115,7 +140,7 @@ def copies_in(unwrapped: DataFrame) -> DataFrame:
 
 def rejects_in(unwrapped: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Failed and unreadable responses, and unusable documents, in the form of the quarantine."""
-    failed = as_rejects(unwrapped.where("outcome IN ('unreadable', 'failed')"), "saved_responses", "outcome")
+    failed = as_rejects(unwrapped.where(F.col("outcome").isin(*BAD_OUTCOMES)), "saved_responses", "outcome")
     return failed.unionByName(endpoint.kind.rejects(copies_in(unwrapped)))
 
 
@@ -153,3 +178,17 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         .groupBy("endpoint", day_of("fetched_at", "UTC").alias("fetch_date"), "outcome")
         .agg(F.count("*").alias("response_count"), F.sum("documents").alias("document_count"))
     )
+
+
+def days_with_failed_fetch(fetches: DataFrame) -> DataFrame:
+    """The business days whose data did not arrive: the last response fetched on the day after was bad.
+
+    ``fetches`` has the ``outcome`` of one endpoint's responses. Of two deliveries of a response, a good one counts.
+    """
+    is_good = ~F.col("outcome").isin(*BAD_OUTCOMES)
+    return (
+        fetches.groupBy(F.date_sub(day_of("fetched_at"), 1).alias("date"))
+        .agg(F.max(F.struct("fetch_seq", is_good.alias("is_good"))).alias("last"))
+        .where("NOT last.is_good")
+        .select("date")
+    )
