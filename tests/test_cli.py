@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import kpi_page, order, response
+from tests.builders import NOON, kpi_page, order, print_order, response
 from tests.compare import rows_of
 from tillbook.cli import main
 from tillbook.sinks import layout
@@ -17,6 +17,10 @@ from tillbook.sources.responses import write_response_files
 def raw(make_raw):
     return make_raw(
         store_orders=[order(1), order(2, "2025-08-07T12:00:00Z")],
+        fulfilment_orders=[
+            print_order("new", lines=[{"cost": "100", "shipping_cost": "200"}], total_tax="400"),
+            print_order("old", "2025-07-01T12:00:00Z", lines=[{"cost": "7000"}], sent_to_production_at=NOON),
+        ],
         kpi_pages=[kpi_page("2025-08-07", {})],
         saved_responses=[response("orders", {"orders": [order(3)]})],
     )
@@ -38,14 +42,29 @@ def test_a_day_is_loaded_and_exported(command, warehouse):
 
 
 def test_days_are_restated(command, warehouse):
-    assert command("restate", "2025-08-07") == 0
-    assert rows_of(warehouse.revised(layout.KPI_HISTORY).read(), "gross_sales", "outcome") == [(10, "restated")]
+    assert command("restate", "2025-08-07") == command("compact") == 0
+    assert rows_of(warehouse.read(layout.DAILY_KPIS), "gross_sales", "origin") == [(10, "restatement")]
 
 
 def test_responses_are_ingested(command, raw, warehouse, tmp_path):
     write_response_files(raw.table("saved_responses"), str(tmp_path / "responses"))
     assert command("ingest", str(tmp_path / "responses")) == 0
-    assert rows_of(warehouse.revised(layout.ingested(ORDERS)).read(), "id") == [(3,)]
+    assert rows_of(warehouse.read(layout.ingested(ORDERS)), "id") == [(3,)]
+    assert command("run", "--jobs", "order_facts", "--days", "2025-08-06") == 0
+    assert rows_of(warehouse.read(layout.ORDER_FACTS), "order_id") == [("1",), ("3",)]
+
+
+@pytest.mark.parametrize(
+    ("options", "costs"),
+    [
+        (["run", "--jobs", "daily_kpis", "--no-cost-shipping"], 1),
+        (["run", "--jobs", "daily_kpis", "--cost-date", "production"], 70),
+        (["nights", "--no-cost-shipping", "--cost-tax"], 5),
+    ],
+)
+def test_the_cost_of_goods_follows_the_options(command, warehouse, options, costs):
+    assert command(*options, "--days", "2025-08-06") == 0
+    assert rows_of(warehouse.read(layout.DAILY_KPIS), "cogs") == [(costs,)]
 
 
 def test_responses_update_the_stored_sales(command, raw, warehouse, tmp_path):

@@ -7,18 +7,20 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from tests.builders import print_order
+import pytest
+
+from tests.builders import order, print_order
 from tests.compare import assert_same_rows, rows_of
 from tillbook.jobs import exports, facts, kpis
 from tillbook.jobs.run import Run
 from tillbook.session import materialize
 from tillbook.sinks import reports
-from tillbook.sinks.tables import LoadCounts
+from tillbook.sinks.tables import Folder, LoadCounts
 from tillbook.sources import pages
 
 
 def lines_in(folder: str) -> list[str]:
-    return [line for path in Path(folder).glob("part-*") for line in path.read_text(encoding="utf-8").splitlines()]
+    return [line for path in Path(folder).rglob("part-*") for line in path.read_text(encoding="utf-8").splitlines()]
 
 
 def test_a_fulfilment_page_has_explicit_nulls_no_name_and_is_written_once(make_raw):
@@ -44,7 +46,7 @@ def test_a_fulfilment_page_has_explicit_nulls_no_name_and_is_written_once(make_r
 
 def test_exported_kpi_pages_decode_to_their_measures(awkward):
     run = Run.backfill(awkward.spark, awkward.folder)
-    days = materialize(kpis.accepted_kpis(run, kpis.judged_days(run, run.days)))
+    days = materialize(kpis.accepted_kpis(run, kpis.judged_days(run)))
     assert exports.export(run, reports.KPI_REPORT, days).successful > 0
     decoded = pages.decode_kpi_pages(exports.page_files(run, reports.KPI_REPORT).as_stored_pages())
     assert_same_rows(decoded.select("date", *pages.KPI_LABELS), days.select("date", *pages.KPI_LABELS))
@@ -57,3 +59,20 @@ def test_exported_payout_pages_decode_to_their_values(awkward):
     decoded = pages.decode_payout_pages(exports.page_files(run, report).as_stored_pages())
     shared = ["payout_id", "gross_sales", "net_amount", "currency"]
     assert rows_of(decoded, *shared, "settlement_date") == rows_of(payouts, *shared, "settlement_date_formatted")
+
+
+def test_an_export_that_stopped_before_its_index_doubles_no_page(make_raw, monkeypatch):
+    raw = make_raw(store_orders=[order(1), order(2), order(3)])
+    run, report, append = Run.backfill(raw.spark, raw.folder), reports.ORDER_REPORT, Folder.append
+    rows, files = facts.ORDER_FACTS.build(run), exports.page_files(run, report)
+
+    def stop_at_the_index(folder, new_rows):
+        if folder.path.startswith(files.index.path):
+            raise OSError("stopped")
+        append(folder, new_rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "append", stop_at_the_index)
+        exports.export(run, report, rows.where("order_id < '3'"))
+    assert exports.export(run, report, rows) == LoadCounts(successful=3)
+    assert len(lines_in(files.files.path)) == 3

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 import pytest
 
@@ -58,7 +57,7 @@ def test_a_stopped_nightly_run_resumes_and_a_later_one_adds_nothing(small, monke
         "session_facts 2 2",
     ]
     order_loads = run.warehouse.journal(layout.LOAD_LOG, "order_facts").files.read()
-    assert rows_of(order_loads, "successful", "skipped", "failed", "total") == [(0, 2, 0, 2), (2, 0, 1, 3)]
+    assert rows_of(order_loads, "successful", "skipped", "failed", "total") == [(0, 2, 1, 3), (2, 0, 1, 3)]
     assert texts_of(run.warehouse.quarantine("store_orders").read(), "record_id", "reason") == ["3 bad_number"]
     assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read()) == ["2025-08-05 weekday_zero 0 0.00 0.00"]
     assert rows_of(run.warehouse.revised(layout.DAILY_ORDER_SUMMARY).read(), "order_count") == [(1,), (1,)]
@@ -78,7 +77,7 @@ def test_adjoining_ranges_in_any_order_add_up_to_the_backfill(awkward):
 
     # Unlike a backfill, a range also stores the quiet weekends that lie outside the orders' span.
     span = rows_of(stated("order_span", awkward.folder))
-    in_span, days = DayRange(*span[0], *span[-1]).covers("date"), later.warehouse.insert_only(layout.DAILY_KPIS).read()
+    in_span, days = DayRange(*span[0], *span[-1]).covers("date"), later.warehouse.read(layout.DAILY_KPIS).drop("origin")
     assert_same_rows(days.where(in_span), stated("daily_kpis", awkward.folder))
     assert {day.strftime("%a") for (day,) in rows_of(days.where(~in_span), "date")} == {"Sat", "Sun"}
 
@@ -87,7 +86,17 @@ def test_overlapping_ranges_store_each_key_once(small):
     wednesday = new_run(small, DayRange.parse("2025-08-06"))
     week = replace(wednesday, days=DayRange.parse("2025-08-04", "2025-08-10"), run_id="week")
     assert facts.load_session_facts(wednesday) == LoadCounts(successful=1, failed=1)
-    assert facts.load_session_facts(week) == LoadCounts(successful=1, skipped=1)
+    assert facts.load_session_facts(week) == LoadCounts(successful=1, skipped=1, failed=1)
+
+
+def test_a_job_counts_the_failures_of_its_own_days_and_shop_whichever_ran_first(make_raw):
+    raw = make_raw(
+        store_orders=[order(1, total="N/A"), order(2, "never"), order(3, "2025-08-05T12:00:00Z", "N/A")],
+        fulfilment_orders=[print_order(""), print_order("", shop_id=2)],
+    )
+    first = new_run(raw, DayRange.parse("2025-08-06"))
+    assert facts.load_order_facts(first) == facts.load_session_facts(replace(first, run_id="b")) == LoadCounts(failed=2)
+    assert facts.load_fulfilment_facts(first) == LoadCounts(failed=1)
 
 
 def test_a_day_without_any_data_raises_an_alert_and_stores_nothing(small):
@@ -105,20 +114,6 @@ def test_a_run_can_name_its_shop(small):
     ) == [("b", "Unknown Shop")]
 
 
-def test_restating_touches_only_the_days_asked_for(small):
-    run = new_run(small)
-    history = run.warehouse.revised(layout.KPI_HISTORY)
-    kpis.restate_days(run, [date(2025, 8, 4), date(2025, 8, 5)])
-    assert texts_of(history.read(), "date", "gross_sales", "outcome") == [
-        "2025-07-01 0.00 kept", "2025-08-04 10.00 restated"
-    ]
-    kpis.restate_days(run)
-    assert texts_of(history.read(), "gross_sales", "outcome") == ["0.00 retry_failed", "10.00 restated"]
-    assert texts_of(run.warehouse.insert_only(layout.DAY_ALERTS).read(), "date", "reason") == [
-        "2025-07-01 missing_data"
-    ]
-
-
 def test_arrivals_move_an_order_and_empty_its_old_day_however_often_they_are_applied(small):
     run = new_run(small)
     orders, days = run.warehouse.revised(layout.CURRENT_ORDERS), run.warehouse.revised(layout.DAILY_SALES)

@@ -11,6 +11,7 @@ from tillbook.jobs import facts, kpis
 from tillbook.jobs.run import Run
 from tillbook.operators.sales import daily_sales_and_customers
 from tillbook.plans import all_queries
+from tillbook.session import materialize
 from tillbook.sources.responses import ENDPOINTS, copies_in, unwrap
 
 
@@ -54,9 +55,20 @@ def test_facts_need_no_python_no_nested_loop_and_no_forced_broadcast(awkward, pl
     run = Run.backfill(awkward.spark, awkward.folder)
     for table in (facts.ORDER_FACTS, facts.SESSION_FACTS, facts.FULFILMENT_FACTS, facts.PAYOUT_FACTS):
         assert not re.search("Python|Cartesian|Broadcast|SinglePartition", plan_of(table.without_pages(run)))
-    assert not re.search(
-        "Python|Cartesian|NestedLoop", plan_of(kpis.accepted_kpis(run, kpis.judged_days(run, run.days)))
-    )
+    assert not re.search("Python|Cartesian|NestedLoop", plan_of(kpis.accepted_kpis(run, kpis.judged_days(run))))
+
+
+@pytest.mark.parametrize("table", [facts.ORDER_FACTS, facts.FULFILMENT_FACTS], ids=["orders", "print orders"])
+def test_facts_screen_their_records_once(awkward, plan_of, monkeypatch, table):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("tillbook.jobs.run.materialize", noted)
+    built = table.build(Run.backfill(awkward.spark, awkward.folder))
+    assert "".join([*plans, plan_of(built)]).count(f"{table.source.table}.parquet") == 1
 
 
 @pytest.mark.parametrize("name", ["channel_attribution", "customer_identity", "fulfilment_margins"])

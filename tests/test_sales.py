@@ -75,7 +75,7 @@ def test_the_gate(make_raw):
 
 def test_a_weekend_that_was_never_fetched_is_not_taken_for_a_quiet_one(spark, orders):
     weekend = sales.daily_sales(orders, DayRange.parse("2025-08-09", "2025-08-10"))
-    judged = sales.with_verdict(weekend, fetched_days=frame(spark, "date date", [(date(2025, 8, 9),)] * 2))
+    judged = sales.with_verdict(weekend, failed_days=frame(spark, "date date", [(date(2025, 8, 10),)] * 2))
     assert texts_of(judged, "date", "reason") == ["2025-08-09 weekend_zero", "2025-08-10 missing_data"]
 
 

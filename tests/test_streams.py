@@ -8,12 +8,14 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import order, utc
+from tests.builders import order, response, utc
 from tests.compare import assert_same_rows, rows_of, stated, texts_of
 from tillbook.jobs.run import Run
 from tillbook.operators.copies import arrival_batches
 from tillbook.sinks import layout
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
+from tillbook.streaming.health import FetchAlertStream
+from tillbook.streaming.replay import replay
 from tillbook.streaming.sales import LATE_COPIES, ClosedDayStream, LiveSalesStream
 from tillbook.streaming.watch import FulfilmentWatch
 
@@ -25,6 +27,7 @@ EXPECTED = {
     ClosedDayStream: "stream_daily_sales",
     LiveSalesStream: "stream_corrected_sales",
     FulfilmentWatch: "stream_fulfilment_watch",
+    FetchAlertStream: "stream_fetch_alerts",
 }
 
 
@@ -37,7 +40,7 @@ def run_with_a_crash(job_type, raw):
     run = Run.backfill(raw.spark, raw.folder)
     batches = {name: arrival_batches(raw.table(name), 2) for name in job_type.tables}
     first_process, second_process = job_type(run), job_type(run)
-    first_process.announced = second_process.announced = batches
+    first_process.compact_every = second_process.compact_every = 1
 
     def deliver(number: int) -> None:
         for name, parts in batches.items():
@@ -95,6 +98,38 @@ def test_a_closed_day_never_changes(awkward, feed):
     assert rows_of(job.warehouse.insert_only(LATE_COPIES).read(), "id") == [(3,), (4,)]
 
 
+@pytest.mark.parametrize("batch_count", [1, 3])
+def test_a_fetch_time_that_falls_back_reopens_no_day(make_raw, batch_count):
+    raw = make_raw(store_orders=[order(1), order(2, total="N/A", fetched_at=utc("2025-08-09")), order(3)])
+    job = ClosedDayStream(Run.backfill(raw.spark, raw.folder))
+    replay(job, batch_count)
+    assert texts_of(job.result(), "date", "order_count") == ["2025-08-06 1"]
+
+
+def test_a_response_that_is_saved_twenty_days_late_still_counts(make_raw):
+    times = ["2025-08-01 10:05", "2025-08-21 10:00", "2025-08-21 10:30", "2025-08-01 10:59", "2025-08-01 10:00"]
+    saved = [response("orders", None if n else {"orders": []}, fetched_at=utc(at)) for n, at in enumerate(times)]
+    raw = make_raw(saved_responses=saved)
+    job = FetchAlertStream(Run.backfill(raw.spark, raw.folder))
+    replay(job, batch_count=4)
+    assert rows_of(job.result(), "response_count", "bad_responses", "is_alert") == [(2, 2, True), (3, 2, True)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_in_order_of_arrival(awkward, monkeypatch):
+    job, sizes = ClosedDayStream(Run.backfill(awkward.spark, awkward.folder)), []
+    job.max_batch_rows, process = 700, job.process
+
+    def measured(batch, batch_id):
+        sizes.append(batch.count())
+        process(batch, batch_id)
+
+    monkeypatch.setattr(job, "process", measured)
+    awkward.table("store_orders").repartition(3).write.parquet(f"{job.inbox}/store_orders")
+    job.start().awaitTermination()
+    assert max(sizes) <= 700 < sum(sizes) == awkward.table("store_orders").count()
+    assert_same_rows(job.result(), stated("stream_daily_sales", awkward.folder))
+
+
 def test_live_days_follow_late_orders_and_moved_ones(awkward, feed):
     job = LiveSalesStream(Run.backfill(awkward.spark, awkward.folder))
     columns = ("date", "gross_sales", "new_customers", "returning_customers")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import rows_of
-from tillbook.sinks.tables import LoadCounts, TableSpec
+from tillbook.sinks.tables import BUCKET_COUNT, LoadCounts, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
 ITEMS = TableSpec("items", "key string, value int", key=("key",))
@@ -90,3 +92,30 @@ def test_a_revision_that_is_written_twice_counts_once(warehouse, items):
     table.merge(items(a=1), revision=0)
     table.merge(items(a=1, b=1), revision=0)
     assert rows_of(table.read()) == [("a", 1), ("b", 1)]
+
+
+def test_compaction_keeps_the_rows_and_the_last_revision_and_frees_the_old_files(warehouse, items, tmp_path):
+    table = warehouse.revised(ITEMS)
+    table.seed(items(a=1, b=1, c=1))
+    for changes in (items(a=2, b=None), items(a=3, d=3), items(c=4)):
+        table.merge(changes, remove=F.isnull("value"))
+    old_files = list(tmp_path.rglob("*.parquet"))
+    items(a=99).write.parquet(str(tmp_path / "items" / "generation-000001" / "changes"))
+    assert rows_of(table.read()) == [("a", 3), ("c", 4), ("d", 3)]
+
+    table.compact()
+    for path in old_files:
+        path.write_bytes(b"no longer readable")
+    assert rows_of(table.read(before=2)) == [("a", 3), ("c", 1), ("d", 3)]
+    table.merge(items(c=5))
+    assert rows_of(table.read()) == [("a", 3), ("c", 5), ("d", 3)]
+
+
+def test_a_lookup_in_a_bucketed_table_opens_only_its_buckets(warehouse, items, tmp_path):
+    table = warehouse.insert_only(replace(ITEMS, bucketed_by="key"))
+    table.load(items(**{f"key{n}": n for n in range(200)}), "first")
+    others = [path for path in tmp_path.rglob("*.parquet") if "key7" not in pq.read_table(path)["key"].to_pylist()]
+    assert len(others) == BUCKET_COUNT - 1
+    for path in others:
+        path.write_bytes(b"no longer readable")
+    assert table.narrowed_to(items(key7=0).select("key")).load(items(key7=0), "second") == LoadCounts(skipped=1)

@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tillbook.days import ALL_DAYS, DayRange, parse_date
 from tillbook.files import size_in_bytes
-from tillbook.jobs import exports, ingest, kpis, nightly
+from tillbook.jobs import exports, ingest, nightly, nights, restatement
 from tillbook.jobs.run import Run
+from tillbook.operators.production import CREATED, PRODUCTION, CostRule
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.plans import all_queries
 from tillbook.session import build_session, shuffles_fitted_to
+from tillbook.sinks import layout
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
-from tillbook.sources.responses import ENDPOINTS, read_response_files
+from tillbook.sources.responses import read_response_files
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
 from tillbook.streaming.health import FetchAlertStream
 from tillbook.streaming.sales import ClosedDayStream, LiveSalesStream
@@ -54,7 +57,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             return _query(spark, options)
         resumed = {"run_id": options.run_id} if options.run_id else {}
         raw, warehouse = RawData(spark, options.raw), Warehouse(spark, options.warehouse)
-        return options.action(Run(raw, warehouse, days, options.shop_id, options.shop_domain, **resumed), options)
+        costs = CostRule(options.cost_shipping, options.cost_tax, options.cost_date)
+        run = Run(raw, warehouse, days, options.shop_id, options.shop_domain, costs, **resumed)
+        return options.action(run, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--shop-id", type=int, help="fulfilment shop (default: the one listed first)")
     writes.add_argument("--shop-domain", default=DEFAULT_SHOP_DOMAIN, help="goes into session ids")
     writes.add_argument("--run-id", help="give the same id again to resume a run that was stopped")
+    costs = writes.add_argument_group("cost of goods in the daily KPIs")
+    costs.add_argument("--no-cost-shipping", dest="cost_shipping", action="store_false", help="count products only")
+    costs.add_argument("--cost-tax", action="store_true", help="without shipping, still count the tax")
+    costs.add_argument("--cost-date", choices=(CREATED, PRODUCTION), default=CREATED, help="the day a cost falls on")
     dated = argparse.ArgumentParser(add_help=False, parents=[writes])
     when = dated.add_mutually_exclusive_group()
     when.add_argument("--days", nargs="+", metavar="DATE", help="a day, or a first and last day (default: yesterday)")
@@ -78,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--jobs", nargs="+", choices=nightly.JOB_NAMES, default=nightly.JOB_NAMES)
     command.set_defaults(action=_run)
 
+    command = commands.add_parser("nights", parents=[dated], help="load the six tables as each night saw them")
+    command.set_defaults(action=_nights)
+
     command = commands.add_parser("export", parents=[dated], help="write the six tables as report pages")
     command.set_defaults(action=_export)
 
@@ -85,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("dates", nargs="*", type=parse_date, help="default: all days stored without sales")
     command.set_defaults(action=_restate)
 
-    command = commands.add_parser("ingest", parents=[writes], help="unwrap saved responses into tables")
+    command = commands.add_parser("ingest", parents=[writes], help="take saved responses in for the next run")
     command.add_argument("responses", help="folder of JSON Lines files")
     command.set_defaults(action=_ingest)
 
@@ -93,6 +105,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("responses", help="folder of JSON Lines files")
     command.set_defaults(action=_update)
 
+    command = commands.add_parser("compact", parents=[writes], help="fold the batch jobs' revisions into their tables")
+    command.set_defaults(action=_compact)
+
     command = commands.add_parser("stream", parents=[writes], help="follow raw tables as their files arrive")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--inbox", required=True, help="folder with a sub-folder of Parquet files per raw table")
@@ -118,19 +133,24 @@ def _run(run: Run, options: argparse.Namespace) -> int:
     return 0 if set(statuses.values()) == {nightly.SUCCEEDED} else 1
 
 
+def _nights(run: Run, options: argparse.Namespace) -> int:
+    if days := run.days if run.days.bounded else nights.order_span(run.raw):
+        nights.run_nights(replace(run, days=days))
+    return 0
+
+
 def _export(run: Run, options: argparse.Namespace) -> int:
     exports.export_tables(run)
     return 0
 
 
 def _restate(run: Run, options: argparse.Namespace) -> int:
-    kpis.restate_days(run, options.dates or None)
+    restatement.restate_days(run, options.dates or None)
     return 0
 
 
 def _ingest(run: Run, options: argparse.Namespace) -> int:
-    for endpoint in ENDPOINTS.values():
-        ingest.ingest(run, read_response_files(run.spark, options.responses), endpoint)
+    ingest.ingest_all(run, read_response_files(run.spark, options.responses))
     return 0
 
 
@@ -141,6 +161,12 @@ def _update(run: Run, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(run: Run, options: argparse.Namespace) -> int:
+    for spec in layout.REVISED_TABLES:
+        run.warehouse.revised(spec).compact()
+    return 0
+
+
 def _stream(run: Run, options: argparse.Namespace) -> int:
     STREAMS[options.job](run, options.inbox).start(options.every).awaitTermination()
     return 0

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.jobs.run import Run
 from tillbook.session import concurrently
 from tillbook.sinks import layout, reports
 from tillbook.sinks.pages import PageFiles, Report
-from tillbook.sinks.tables import LoadCounts
+from tillbook.sinks.tables import LoadCounts, TableSpec
 
 
 def page_files(run: Run, report: Report) -> PageFiles:
@@ -32,8 +35,13 @@ def export_tables(run: Run) -> dict[str, LoadCounts]:
         layout.FULFILMENT_FACTS: reports.FULFILMENT_REPORT,
         layout.PAYOUT_FACTS: reports.payout_report(run.started_at.date()),
     }
-    counts = {}
-    for table, report in table_reports.items():
-        rows = run.warehouse.insert_only(table).read().where(run.days.covers(table.day_column))
-        counts[report.name] = export(run, report, rows)
-    return counts
+    exports = {report.name: partial(export_table, run, table, report) for table, report in table_reports.items()}
+    return dict(zip(exports, concurrently(run.spark, *exports.values()), strict=True))
+
+
+def export_table(run: Run, table: TableSpec, report: Report) -> LoadCounts:
+    """Export the run's days from one table, as it now stands. A KPI day that came from a page needs none."""
+    rows = run.warehouse.read(table).where(run.days.covers(table.day_column))
+    if table == layout.DAILY_KPIS:
+        rows = rows.where(F.col("origin") != layout.FROM_PAGE)
+    return export(run, report, rows)

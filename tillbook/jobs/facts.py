@@ -18,7 +18,7 @@ from tillbook.operators.sessions import session_facts, session_id
 from tillbook.session import concurrently
 from tillbook.sinks import layout
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
-from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, RecordKind
+from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS, RecordKind
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,14 @@ class Facts:
     report: str | None = None
     key: Callable[[Run], Column] | None = None
 
-    def table_for(self, run: Run, copies: DataFrame) -> InsertOnlyTable:
-        """The table, narrowed to the keys that the facts of some raw copies can have."""
+    def own(self, run: Run, copies: DataFrame) -> DataFrame:
+        """The copies that are this table's business: those of the run's shop, where copies have one."""
+        return run.shop.only(copies) if "shop_id" in copies.columns else copies
+
+    def table_for(self, run: Run, records: DataFrame) -> InsertOnlyTable:
+        """The table, narrowed to the keys that the facts of some typed copies can have."""
         key = self.key(run) if self.key else F.col(self.source.key).cast("string")
-        return run.warehouse.insert_only(self.table).narrowed_to(self.source.typed(copies).select(key))
+        return run.warehouse.insert_only(self.table).narrowed_to(records.select(key))
 
     def stored_as_pages(self, run: Run) -> DataFrame | None:
         return run.raw.stored_keys(self.report) if self.report else None
@@ -48,33 +52,38 @@ class Facts:
         return facts if stored is None else facts.join(stored, stored.columns, "left_anti")
 
     def load(self, run: Run) -> LoadCounts:
-        """Append the new facts and log the load. Copies that go to quarantine count as failed."""
-        table = run.warehouse.insert_only(self.table)
-        if run.days.bounded:
-            table = self.table_for(run, run.raw.copies(self.source).where(self.source.written_near(run.days)))
+        """Build the facts of the run's days and store the new ones."""
+        return self.store(run, self.build(run), run.records(self.source) if run.days.bounded else None)
+
+    def store(self, run: Run, facts: DataFrame, records: DataFrame | None) -> LoadCounts:
+        """Append the new facts and log the load. The days' unusable copies fail, whichever job met them first.
+
+        If the ``records`` behind the facts are given, only their keys are looked up.
+        """
+        table = run.warehouse.insert_only(self.table) if records is None else self.table_for(run, records)
         loaded, rejected = concurrently(
             run.spark,
-            lambda: table.load(self.build(run), run.run_id, self.stored_as_pages(run)),
-            lambda: run.quarantine(self.source),
+            lambda: table.load(facts, run.run_id, self.stored_as_pages(run)),
+            lambda: self.own(run, run.quarantine(self.source)).select("fetch_seq").distinct().count(),
         )
         return run.warehouse.log_load(self.table.name, run.run_id, replace(loaded, failed=loaded.failed + rejected))
 
 
 def _order_facts(run: Run) -> DataFrame:
-    customer_types = with_customer_type(run.order_history()).where(run.days.covers("business_date"))
-    return order_facts(run.raw.orders(run.days), run.raw.products(), customer_types)
+    customer_types = with_customer_type(run.order_history(reread=True)).where(run.days.covers("business_date"))
+    return order_facts(run.records(ORDERS, reread=True), run.current(PRODUCTS), customer_types)
 
 
 def _session_facts(run: Run) -> DataFrame:
-    return session_facts(run.raw.orders(run.days), run.shop_domain)
+    return session_facts(run.records(ORDERS), run.shop_domain)
 
 
 def _fulfilment_facts(run: Run) -> DataFrame:
-    return fulfilment_facts(run.raw.print_orders(run.days), run.raw.table("fulfilment_catalogue"), run.shop)
+    return fulfilment_facts(run.records(PRINT_ORDERS, reread=True), run.raw.table("fulfilment_catalogue"), run.shop)
 
 
 def _payout_facts(run: Run) -> DataFrame:
-    return payout_facts(run.raw.payouts(run.days), run.started_at)
+    return payout_facts(run.records(PAYOUTS), run.started_at)
 
 
 ORDER_FACTS = Facts(layout.ORDER_FACTS, ORDERS, _order_facts, report="orders")
@@ -86,7 +95,7 @@ PAYOUT_FACTS = Facts(layout.PAYOUT_FACTS, PAYOUTS, _payout_facts, report="payout
 def load_order_facts(run: Run) -> LoadCounts:
     """Store the days' new orders, and bring each day's order count, revenue and average up to date."""
     summary = run.warehouse.revised(layout.DAILY_ORDER_SUMMARY)
-    days = daily_order_summary(run.raw.orders(run.days) if run.days.bounded else run.order_history())
+    days = daily_order_summary(run.records(ORDERS, reread=True))
     counts, _ = concurrently(run.spark, lambda: ORDER_FACTS.load(run), lambda: summary.merge(days))
     return counts
 

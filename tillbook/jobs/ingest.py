@@ -2,39 +2,87 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs.run import Run
 from tillbook.operators.calendar import join_daily
-from tillbook.operators.copies import last_per_key
+from tillbook.operators.copies import first_per_key, last_per_key
 from tillbook.operators.sales import ORDER_AMOUNTS, sales_by_day
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
-from tillbook.sinks.tables import RevisedTable
-from tillbook.sources.records import ORDERS, PRODUCTS, arrival_order
-from tillbook.sources.responses import ORDER_ENDPOINT, PRODUCT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
+from tillbook.sinks.tables import InsertOnlyTable, RevisedTable
+from tillbook.sources.records import ORDERS, PRODUCTS, RecordKind
+from tillbook.sources.responses import (
+    ENDPOINTS,
+    ORDER_ENDPOINT,
+    PRODUCT_ENDPOINT,
+    Endpoint,
+    copies_in,
+    read_response_files,
+    rejects_in,
+    unwrap,
+    write_response_files,
+)
+
+
+@dataclass(frozen=True)
+class Ingested:
+    """All usable copies of a kind of record that were ever ingested, and the ids that the last ingest met."""
+
+    kind: RecordKind
+    copies: InsertOnlyTable
+    ids: DataFrame
+
+    def read(self, only_met: bool = False) -> DataFrame:
+        """The latest copy of each record, raw, with its ``copy_count``."""
+        copies = (self.copies.narrowed_to(self.ids) if only_met else self.copies).read()
+        copy_counts = copies.groupBy(self.kind.id_field).agg(F.count("*").alias("copy_count"))
+        return last_per_key(copies, [self.kind.id_field], self.copies.key).join(copy_counts, self.kind.id_field, "left")
+
+
+def ingest(run: Run, responses: DataFrame, endpoint: Endpoint) -> Ingested:
+    """Store the records in the responses where the jobs of a run will find them, and log how each fetch went.
+
+    Each copy is kept once, under its place in the order of arrival. It therefore makes no difference in which
+    order, or how often, responses are ingested. Bodies are parsed once; what cannot be used goes to quarantine.
+    """
+    kind, warehouse = endpoint.kind, run.warehouse
+    unwrapped = materialize(unwrap(responses, endpoint))
+    table, usable = warehouse.insert_only(layout.ingested(kind)), kind.accepted(copies_in(unwrapped))
+    fetches = unwrapped.select("fetch_seq", "fetched_at", "outcome").distinct()
 
+    def store(target: InsertOnlyTable, rows: DataFrame) -> None:
+        target.narrowed_to(fetches.select("fetch_seq")).load(rows, run.run_id)
 
-def latest_documents(run: Run, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The latest usable copy of each record in the responses, raw, with its ``copy_count``.
+    concurrently(
+        run.spark,
+        lambda: store(table, first_per_key(usable, table.key, ["fetched_at"])),
+        lambda: store(warehouse.insert_only(layout.fetch_log(kind)), fetches),
+        lambda: store(warehouse.quarantine(f"{endpoint.name}_responses"), rejects_in(unwrapped, endpoint)),
+    )
+    return Ingested(kind, table, usable.select(kind.id_field))
 
-    Bodies are parsed once. Responses and documents that cannot be used go to quarantine.
-    """
-    kind = endpoint.kind
-    unwrapped = materialize(unwrap(responses, endpoint))
-    run.warehouse.quarantine(f"{endpoint.name}_responses").load(rejects_in(unwrapped, endpoint), run.run_id)
-    copies = kind.accepted(copies_in(unwrapped))
-    arrival = arrival_order(copies)
-    copy_counts = copies.groupBy(kind.id_field).agg(F.count_distinct(*arrival).alias("copy_count"))
-    return last_per_key(copies, [kind.id_field], arrival).join(copy_counts, kind.id_field, "left")
 
+def ingest_all(run: Run, responses: DataFrame, endpoints: Iterable[Endpoint] = ENDPOINTS.values()) -> None:
+    """Ingest the responses of several endpoints side by side."""
+    concurrently(run.spark, *(partial(ingest, run, responses, endpoint) for endpoint in endpoints))
 
-def ingest(run: Run, responses: DataFrame, endpoint: Endpoint) -> RevisedTable:
-    """Merge the records in the responses into a table that has every field of their raw table."""
-    table = run.warehouse.revised(layout.ingested(endpoint.kind))
-    table.merge(latest_documents(run, responses, endpoint))
-    return table
+
+def archived(run: Run, name: str, responses: DataFrame) -> DataFrame:
+    """File responses as JSON Lines in the warehouse, and read them from there."""
+    folder = run.warehouse.path("responses", name)
+    write_response_files(responses, folder)
+    return read_response_files(run.spark, folder)
+
+
+def latest_documents(run: Run, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Ingest the responses, and return the latest copy known of each record in them."""
+    return ingest(run, responses, endpoint).read(only_met=True)
 
 
 def merge_products(run: Run, responses: DataFrame) -> RevisedTable:
@@ -45,7 +93,8 @@ def merge_products(run: Run, responses: DataFrame) -> RevisedTable:
         lambda: PRODUCTS.typed(latest_documents(run, responses, PRODUCT_ENDPOINT)),
         lambda: table.seed(run.raw.products().withColumn("origin", F.lit("table"))),
     )
-    table.merge(arrivals.withColumn("origin", F.lit("response")))
+    arrivals = arrivals.withColumn("origin", F.lit("response")).select(table.spec.schema.names)
+    table.merge(arrivals.subtract(table.read()))
     return table
 
 

@@ -1,18 +1,14 @@
-"""The daily KPI job, its long form, and the retry of days that were stored wrongly."""
+"""The daily KPI job and its long form."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.days import ALL_DAYS, DayRange
-from tillbook.functions.text import or_default
 from tillbook.jobs.run import Run
-from tillbook.operators.calendar import join_daily
+from tillbook.operators.copies import first_per_key
 from tillbook.operators.kpis import platform_metrics, with_ads_and_costs, with_profit
 from tillbook.operators.sales import daily_sales_and_customers, with_verdict
 from tillbook.session import concurrently, materialize
@@ -20,20 +16,22 @@ from tillbook.sinks import layout
 from tillbook.sinks.tables import LoadCounts
 from tillbook.sources.ads import rejected_ad_responses
 from tillbook.sources.pages import KPI_LABELS
-from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, PRINT_ORDERS
+from tillbook.sources.records import ORDERS, PRINT_ORDERS
+from tillbook.sources.responses import days_with_failed_fetch
 
 
-def judged_days(run: Run, days: DayRange) -> DataFrame:
-    """Sales, customers, ads and cost of goods for each day, with the verdict on its sales."""
-    sales_days = with_verdict(daily_sales_and_customers(run.order_history(), days))
+def judged_days(run: Run, failed_days: DataFrame | None = None) -> DataFrame:
+    """Sales, customers, ads and cost of goods for each of the run's days, with the verdict on its sales."""
+    sales_days = with_verdict(daily_sales_and_customers(run.order_history(), run.days), failed_days=failed_days)
     # Costs are dated as the service wrote them, which can differ from the business day.
-    shop_orders = run.shop.only(run.raw.print_orders(days.widened(MAX_DAY_SHIFT)))
-    return with_ads_and_costs(sales_days, run.raw.ad_days(), shop_orders)
+    is_near = PRINT_ORDERS.written_near(run.days, run.costs.time_field) if run.days.bounded else None
+    shop_orders = run.shop.only(run.current(PRINT_ORDERS, is_near))
+    return with_ads_and_costs(sales_days, run.raw.ad_days(), shop_orders, run.costs)
 
 
-def accepted_kpis(run: Run, judged: DataFrame) -> DataFrame:
+def accepted_kpis(run: Run, judged: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     """The days that passed the gate, with their rate and profit."""
-    return with_profit(judged.where("is_valid"), run.raw.quotes())
+    return with_profit(judged.where("is_valid"), run.raw.quotes() if quotes is None else quotes)
 
 
 def raise_alerts(run: Run, judged: DataFrame) -> int:
@@ -47,22 +45,25 @@ def quarantine_ad_responses(run: Run) -> None:
     run.warehouse.quarantine("ad_responses").load(rejected_ad_responses(responses), run.run_id)
 
 
-def load_daily_kpis(run: Run) -> LoadCounts:
-    """Store the KPIs of each accepted day that is not stored yet. A rejected day fails and raises an alert."""
-
-    def store() -> LoadCounts:
-        judged = materialize(judged_days(run, run.days))
-        table = run.warehouse.insert_only(layout.DAILY_KPIS)
-        loaded, rejected = concurrently(
-            run.spark,
-            lambda: table.load(accepted_kpis(run, judged), run.run_id, run.raw.stored_kpi_dates()),
-            lambda: raise_alerts(run, judged),
-        )
-        return run.warehouse.log_load(layout.DAILY_KPIS.name, run.run_id, replace(loaded, failed=rejected))
+def store_judged_days(run: Run, judged: DataFrame, quotes: DataFrame | None = None) -> LoadCounts:
+    """Store each accepted day that is not stored yet. A rejected day fails and raises an alert."""
+    judged = materialize(judged)
+    accepted = accepted_kpis(run, judged, quotes).withColumn("origin", F.lit(layout.FROM_JOB))
+    loaded, rejected = concurrently(
+        run.spark,
+        lambda: run.warehouse.insert_only(layout.DAILY_KPIS).load(accepted, run.run_id, run.raw.stored_kpi_dates()),
+        lambda: raise_alerts(run, judged),
+    )
+    return run.warehouse.log_load(layout.DAILY_KPIS.name, run.run_id, replace(loaded, failed=rejected))
 
+
+def load_daily_kpis(run: Run) -> LoadCounts:
+    """Store the KPIs of the run's days. Where order responses were ingested, a day whose fetch failed is rejected."""
+    fetches = run.warehouse.insert_only(layout.fetch_log(ORDERS))
+    failed_days = days_with_failed_fetch(fetches.read()) if fetches.files.exists() else None
     counts, *_ = concurrently(
         run.spark,
-        store,
+        lambda: store_judged_days(run, judged_days(run, failed_days)),
         lambda: run.quarantine(ORDERS),
         lambda: run.quarantine(PRINT_ORDERS),
         lambda: quarantine_ad_responses(run),
@@ -71,38 +72,16 @@ def load_daily_kpis(run: Run) -> LoadCounts:
 
 
 def known_kpis(run: Run) -> DataFrame:
-    """The measures of every stored day: from its page if it has one, else from the KPI table."""
-    measures = ["date", *KPI_LABELS]
-    paged = run.raw.stored_kpis().select(measures)
-    computed = run.warehouse.insert_only(layout.DAILY_KPIS).read().select(measures)
-    return paged.union(join_daily(computed, paged, "left_anti"))
+    """The measures in force for every stored day: as restated, else as on its page, else as the job stored them."""
+    paged = run.raw.stored_kpis().withColumn("origin", F.lit(layout.FROM_PAGE))
+    computed = run.warehouse.read(layout.DAILY_KPIS).where(F.col("origin") != layout.FROM_PAGE)
+    precedence = F.array_position(F.lit([layout.FROM_RESTATEMENT, layout.FROM_PAGE, layout.FROM_JOB]), F.col("origin"))
+    days = computed.unionByName(paged, allowMissingColumns=True).withColumn("precedence", precedence)
+    return first_per_key(days, ["date"], ["precedence"]).select("date", *KPI_LABELS)
 
 
-def load_platform_metrics(run: Run) -> LoadCounts:
-    """Store the days' KPIs in long form, each labelled metric once."""
-    metrics = platform_metrics(known_kpis(run).where(run.days.covers("date")))
+def load_platform_metrics(run: Run, kpi_days: DataFrame | None = None) -> LoadCounts:
+    """Store the days' KPIs in long form, each labelled metric once. By default these are all known KPIs."""
+    metrics = platform_metrics((known_kpis(run) if kpi_days is None else kpi_days).where(run.days.covers("date")))
     counts = run.warehouse.insert_only(layout.PLATFORM_METRICS).load(metrics, run.run_id)
     return run.warehouse.log_load(layout.PLATFORM_METRICS.name, run.run_id, counts)
-
-
-def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
-    """Recompute stored days and replace those that now pass the gate; the others raise an alert.
-
-    The KPI history takes in each day as it was first stored. Without ``dates``, every day that it holds
-    with no sales is retried, since that is what a failed fetch leaves behind.
-    """
-    history = run.warehouse.revised(layout.KPI_HISTORY)
-    judged, _ = concurrently(
-        run.spark,
-        lambda: materialize(judged_days(run, ALL_DAYS)),
-        lambda: history.seed(known_kpis(run).withColumn("outcome", F.lit("kept"))),
-    )
-    retried = history.read().where(F.col("gross_sales") <= 0 if dates is None else F.col("date").isin(list(dates)))
-    accepted = judged.where("is_valid")
-    restated = join_daily(accepted, retried, "left_semi").withColumn("outcome", F.lit("restated"))
-    failed = join_daily(retried, accepted, "left_anti").withColumn("outcome", F.lit("retry_failed"))
-    alerts = join_daily(failed.select("date"), judged).withColumns(
-        {"is_valid": F.lit(False), "reason": or_default("reason", "missing_data")}
-    )
-    changes = failed.union(restated.select(failed.columns))
-    concurrently(run.spark, lambda: raise_alerts(run, alerts), lambda: history.merge(changes))

@@ -1,0 +1,52 @@
+"""Who ordered when, kept so that a run over a few days need not screen every order ever fetched."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.copies import last_per_key
+from tillbook.session import materialize
+from tillbook.sinks import layout
+from tillbook.sinks.tables import Wanted
+from tillbook.sinks.warehouse import Warehouse
+from tillbook.sources.raw import RawData
+from tillbook.sources.records import ORDERS, POSITION
+
+
+@dataclass(frozen=True)
+class OrderLedger:
+    """The id, customer and time of every usable order copy, fetched or ingested."""
+
+    warehouse: Warehouse
+
+    @classmethod
+    def caught_up(cls, raw: RawData, warehouse: Warehouse) -> OrderLedger:
+        """Enter the raw copies that have arrived since the last time. One that a crash enters twice does no harm."""
+        marks, copies = warehouse.journal(layout.LEDGER_MARKS, ORDERS.table), raw.copies(ORDERS)
+        if (entered := _last_fetch(marks.files.read())) is not None:
+            copies = copies.where(F.col("fetch_seq") > entered)
+        if (arrived := _last_fetch(copies)) is not None:
+            warehouse.insert_only(layout.ORDER_LEDGER).load(ORDERS.usable(copies), str(arrived), skip_stored=False)
+            marks.record(fetch_seq=arrived)
+        return cls(warehouse)
+
+    def current_orders(self, customers: DataFrame | None = None) -> DataFrame:
+        """The current orders of all, or at least those of the given values of ``customer_id``."""
+        ingested = ORDERS.typed(self.warehouse.read(layout.ingested(ORDERS)))
+        copies = (
+            self.warehouse.read(layout.ORDER_LEDGER)
+            .unionByName(ingested.select(*layout.ORDER_LEDGER.schema.names, POSITION), allowMissingColumns=True)
+            .withColumn("is_ingested", F.isnotnull(POSITION))
+        )
+        if customers is not None:
+            # A later copy may have given one of their orders to someone else.
+            copies = Wanted(materialize(Wanted(customers).among(copies).select("order_id"))).among(copies)
+        current = last_per_key(copies, ["order_id"], ["is_ingested", "fetch_seq", POSITION])
+        return current.select("order_id", "customer_id", "created_at", "business_date")
+
+
+def _last_fetch(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("fetch_seq")).first()[0]

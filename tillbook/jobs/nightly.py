@@ -11,11 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import money_sum
 from tillbook.jobs import facts, kpis
 from tillbook.jobs.run import Run
+from tillbook.operators.customers import RETURNING_CUSTOMER
 from tillbook.session import concurrently
 from tillbook.sinks import layout
-from tillbook.sinks.tables import LoadCounts, TableSpec
+from tillbook.sinks.tables import LOAD_ID, LoadCounts, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,18 @@ CHAINS = (
 )
 JOB_NAMES = tuple(job.name for chain in CHAINS for job in chain)
 
+_READ_ORDERS = {layout.DAILY_KPIS.name, layout.ORDER_FACTS.name, layout.SESSION_FACTS.name}
+
+# For each table, the amount whose daily sum shows at a glance whether two loads agree.
+_CONTROL_AMOUNTS = {
+    layout.DAILY_KPIS: "profit_usd",
+    layout.PLATFORM_METRICS: "amount",
+    layout.ORDER_FACTS: "total_revenue",
+    layout.SESSION_FACTS: "order_value",
+    layout.FULFILMENT_FACTS: "total_cogs",
+    layout.PAYOUT_FACTS: "net_amount",
+}
+
 
 def run_nightly(run: Run, job_names: Collection[str] = JOB_NAMES) -> dict[str, str]:
     """Run the named jobs and return how each ended.
@@ -53,12 +67,21 @@ def run_nightly(run: Run, job_names: Collection[str] = JOB_NAMES) -> dict[str, s
     """
     if unknown := set(job_names) - set(JOB_NAMES):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {list(JOB_NAMES)}.")
-    run = replace(run, shares_history={layout.DAILY_KPIS.name, layout.ORDER_FACTS.name} <= set(job_names))
-    chains = [[job for job in chain if job.name in job_names] for chain in CHAINS]
-    outcomes = concurrently(run.spark, *(partial(_run_chain, run, chain) for chain in chains))
+    run = replace(run, shares_orders=len(_READ_ORDERS & set(job_names)) > 1)
+    chains = [partial(_run_chain, run, [job for job in chain if job.name in job_names]) for chain in CHAINS]
+    _, *outcomes = concurrently(run.spark, partial(_prepare_later_nights, run), *chains)
     return {name: status for statuses in outcomes for name, status in statuses.items()}
 
 
+def _prepare_later_nights(run: Run) -> None:
+    """Fill the ledger during a backfill, which does not need it, so that the first night after it is not slow."""
+    if run.shares_orders and not run.days.bounded:
+        try:
+            run.ledger()
+        except Exception:
+            logger.exception("The order ledger is not up to date; the next run over a range of days will see to it")
+
+
 def _run_chain(run: Run, chain: list[Job]) -> dict[str, str]:
     statuses: dict[str, str] = {}
     for job in chain:
@@ -87,7 +110,7 @@ def table_overview(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct keys and first and last date in each job's table."""
 
     def keys(table: TableSpec) -> DataFrame:
-        return warehouse.insert_only(table).read().select(
+        return warehouse.read(table).select(
             F.lit(table.name).alias("job_name"),
             F.concat_ws("|", *table.key).alias("key"),
             F.col(table.day_column).alias("date"),
@@ -105,3 +128,33 @@ def table_overview(warehouse: Warehouse) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
+
+
+def control_totals(run: Run) -> DataFrame:
+    """What was loaded per table and day: rows, those that this run added, an amount, returning buyers, categories."""
+    returning = {
+        layout.DAILY_KPIS: F.col("returning_customers"),
+        layout.ORDER_FACTS: F.col("customer_type") == RETURNING_CUSTOMER,
+    }
+
+    def rows(table: TableSpec, amount: str) -> DataFrame:
+        return run.warehouse.insert_only(table).files.read().select(
+            F.lit(table.name).alias("job_name"),
+            F.col(table.day_column).alias("date"),
+            LOAD_ID,
+            F.col(amount).alias("amount"),
+            returning.get(table, F.lit(0)).cast("bigint").alias("returning"),
+            (F.size("product_categories") if table == layout.ORDER_FACTS else F.lit(0)).alias("categories"),
+        )
+
+    return (
+        reduce(DataFrame.union, (rows(table, amount) for table, amount in _CONTROL_AMOUNTS.items()))
+        .groupBy("job_name", "date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(LOAD_ID) == run.run_id).alias("added_count"),
+            money_sum("amount").alias("control_total"),
+            F.sum("returning").alias("returning_count"),
+            F.sum("categories").alias("category_count"),
+        )
+    )

@@ -7,19 +7,23 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, time
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ALL_DAYS, DayRange
+from tillbook.jobs.ledger import OrderLedger
 from tillbook.operators.fulfilment import Shop
+from tillbook.operators.production import FULL_COST, CostRule
 from tillbook.operators.sales import ORDER_AMOUNTS
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.session import materialize
+from tillbook.sinks import layout
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import RawData
-from tillbook.sources.records import MAX_DAY_SHIFT, RecordKind
+from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, POSITION, RecordKind
 
 
 @dataclass(frozen=True)
@@ -27,7 +31,7 @@ class Run:
     """Where a run reads and writes, and which days it covers: yesterday, unless told otherwise.
 
     ``shop_id`` picks the fulfilment shop; without it the one listed first is used. Starting again with
-    the same ``run_id`` continues a run that was stopped. ``shares_history`` is for runs of several jobs.
+    the same ``run_id`` continues a run that was stopped. ``shares_orders`` is for runs of several jobs.
     """
 
     raw: RawData
@@ -35,9 +39,10 @@ class Run:
     days: DayRange = field(default_factory=DayRange.yesterday)
     shop_id: int | None = None
     shop_domain: str = DEFAULT_SHOP_DOMAIN
+    costs: CostRule = FULL_COST
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    shares_history: bool = False
+    shares_orders: bool = False
     _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False, compare=False)
     _results: dict[str, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -54,27 +59,65 @@ class Run:
     def shop(self) -> Shop:
         return self._once("shop", lambda: self.raw.shop(self.shop_id))
 
-    def order_history(self) -> DataFrame:
-        """Customer, time and amounts of every current order, of whatever day.
+    def current(self, kind: RecordKind, is_near: Column | None = None) -> DataFrame:
+        """The current records of all days, or those whose raw fields meet a filter.
 
-        It is the one part of a night's work that grows with the age of the store, so jobs can share it.
+        A record that was ingested from saved responses replaces the one with its id in the raw table.
         """
-        history = self.raw.orders().select("order_id", "customer_id", "created_at", "business_date", *ORDER_AMOUNTS)
-        return self._once("history", lambda: materialize(history)) if self.shares_history else history
+        copies, ingested = self.raw.copies(kind), self.warehouse.insert_only(layout.ingested(kind))
+        choose = kind.current if is_near is None else partial(kind.current_among, is_near=is_near)
+        if not ingested.files.exists():
+            return choose(copies)
+        rivals = ingested if is_near is None else ingested.narrowed_to(copies.where(is_near).select(kind.id_field))
+        staying = choose(copies).join(rivals.read().select(F.col(kind.id_field).alias(kind.key)), kind.key, "left_anti")
+        return staying.unionByName(choose(ingested.read()).drop(POSITION))
 
-    def quarantine(self, kind: RecordKind) -> int:
-        """Put a table's unusable copies aside and count those that no earlier run had found.
+    def records(self, kind: RecordKind, reread: bool = False) -> DataFrame:
+        """The current records of the run's days. If they are to be read more than once, they are screened once."""
+
+        def of_the_days() -> DataFrame:
+            is_near = kind.written_near(self.days) if self.days.bounded else None
+            return self.current(kind, is_near).where(self.days.covers("business_date"))
+
+        if reread or self.days.bounded or (self.shares_orders and kind is ORDERS):
+            return self._once(kind.table, lambda: materialize(of_the_days()))
+        return of_the_days()
+
+    def ledger(self) -> OrderLedger:
+        """The warehouse's ledger of orders, brought up to date."""
+        return self._once("ledger", lambda: OrderLedger.caught_up(self.raw, self.warehouse))
+
+    def order_history(self, reread: bool = False) -> DataFrame:
+        """Customer, time and amounts of the days' orders; and, without amounts, these customers' earlier orders."""
+        columns = ("order_id", "customer_id", "created_at", "business_date", *ORDER_AMOUNTS)
+        orders = self.records(ORDERS, reread).select(*columns)
+        if not self.days.bounded:
+            return orders
+
+        def earlier_orders() -> DataFrame:
+            theirs = self.ledger().current_orders(orders.select("customer_id"))
+            return materialize(theirs.where(F.col("business_date") < self.days.first))
+
+        return orders.unionByName(self._once("earlier orders", earlier_orders), allowMissingColumns=True)
+
+    def quarantine(self, kind: RecordKind) -> DataFrame:
+        """Put a table's unusable copies aside, and return those that count against the run's days.
 
         Jobs that share a source screen it once. An unusable copy may have no readable day, so a run
-        over some days takes those that were written or fetched close to them.
+        over some days puts aside all that were written or fetched close to them.
         """
-        copies = self.raw.copies(kind)
-        if self.days.bounded:
-            near = self.days.widened(MAX_DAY_SHIFT)
-            start, end = (datetime.combine(day, time(), UTC) for day in (near.first, near.last))
-            copies = copies.where(kind.written_near(self.days) | F.col("fetched_at").between(start, end))
-        table = self.warehouse.quarantine(kind.table)
-        return self._once(kind.table, lambda: table.load(kind.rejects(copies), self.run_id).successful)
+
+        def put_aside() -> DataFrame:
+            copies, table = self.raw.copies(kind), self.warehouse.quarantine(kind.table)
+            if self.days.bounded:
+                near = self.days.widened(MAX_DAY_SHIFT)
+                start, end = (datetime.combine(day, time(), UTC) for day in (near.first, near.last))
+                copies = copies.where(kind.written_near(self.days) | F.col("fetched_at").between(start, end))
+            unusable = materialize(copies.where(~kind.is_usable))
+            table.narrowed_to(unusable.select("fetch_seq")).load(kind.rejects(unusable), self.run_id)
+            return unusable.withColumn("date", kind.reject_date).where(self.days.covers("date"))
+
+        return self._once(f"unusable {kind.table}", put_aside)
 
     def _once[T](self, name: str, compute: Callable[[], T]) -> T:
         """The result of ``compute``, which only the first of the jobs that ask for it runs."""

@@ -11,7 +11,7 @@ from tillbook.functions.money import conversion_rate, money, money_sum, percent,
 from tillbook.functions.text import or_default
 from tillbook.operators.calendar import fill_empty_days, join_daily
 from tillbook.operators.exchange import with_exchange_rate
-from tillbook.operators.production import CREATED, daily_cogs
+from tillbook.operators.production import FULL_COST, CostRule
 from tillbook.operators.sales import summed
 
 
@@ -45,12 +45,14 @@ PLATFORM_METRICS = {
 _AD_MEASURES = ("ad_spend", "impressions", "ad_clicks", "ctr", "cpc", "roas")
 
 
-def with_ads_and_costs(sales_days: DataFrame, ad_days: DataFrame, shop_orders: DataFrame) -> DataFrame:
+def with_ads_and_costs(
+    sales_days: DataFrame, ad_days: DataFrame, shop_orders: DataFrame, costs: CostRule = FULL_COST
+) -> DataFrame:
     """Add each day's ad results and cost of goods.
 
     Where either is missing it counts as 0, which overstates profit; ``has_ads`` and ``has_cogs`` tell.
     """
-    cost_days = daily_cogs(shop_orders, [CREATED]).select("date", "cogs")
+    cost_days = costs.daily_costs(shop_orders)
     return join_daily(join_daily(sales_days, ad_days.select("date", *_AD_MEASURES)), cost_days).withColumns(
         {
             "has_ads": F.isnotnull("ad_spend"),
@@ -102,12 +104,16 @@ def platform_metrics(kpi_days: DataFrame) -> DataFrame:
     )
 
 
-def stale_days(stored_days: DataFrame, sales_days: DataFrame) -> DataFrame:
-    """The stored days whose sales or order count differ from what the orders give now."""
-    stored = stored_days.select("date", "gross_sales", "order_count").toDF("date", "stored_sales", "stored_orders")
-    current = sales_days.select("date", "gross_sales", "order_count").toDF("date", "current_sales", "current_orders")
-    compared = join_daily(stored, current, "inner")
-    return compared.where("stored_sales != current_sales OR stored_orders != current_orders")
+def stale_measures(stored_days: DataFrame, recomputed_days: DataFrame) -> DataFrame:
+    """One row for each day and reported measure whose stored value differs from the recomputed one."""
+
+    def in_long_form(days: DataFrame, value: str) -> DataFrame:
+        return days.select("date", *(money(name).alias(name) for name in PLATFORM_METRICS)).unpivot(
+            "date", None, "measure", value
+        )
+
+    stored, current = in_long_form(stored_days, "stored_value"), in_long_form(recomputed_days, "current_value")
+    return stored.join(current, ["date", "measure"]).where("stored_value != current_value")
 
 
 def missing_days(kpi_pages: DataFrame, orders: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def daily_sales_and_customers(
 ) -> DataFrame:
     """``daily_sales`` plus distinct new and returning customers and guest orders, in one pass.
 
-    A customer is new on the first day they order, so ``history`` must hold all orders, not just those
-    of the ``days``. It is reduced to one row per customer and day before any customer's rows meet.
+    A customer is new on the first day they order, so beside the orders of the ``days``, ``history`` must hold
+    their customers' earlier ones. It is reduced to one row per customer and day before any customer's rows meet.
     """
     is_guest = F.isnull("customer_id")
     is_first_day = F.col("date") == F.col("first_date")
@@ -92,17 +92,17 @@ def daily_order_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_verdict(sales_days: DataFrame, max_aov: int = 1000, fetched_days: DataFrame | None = None) -> DataFrame:
+def with_verdict(sales_days: DataFrame, max_aov: int = 1000, failed_days: DataFrame | None = None) -> DataFrame:
     """Add ``is_valid`` and ``reason`` to each day's sales.
 
     A weekday without orders is taken for a failed fetch, a weekend without orders for a quiet one.
-    If the dates that were really fetched are known, any other day is rejected as ``missing_data``.
+    Any of the ``failed_days``, whose fetch is known to have failed, is rejected as ``missing_data``.
     """
     orders, sales, aov = F.col("order_count"), F.col("gross_sales"), F.col("aov")
     is_missing = orders.isNull() | sales.isNull()
-    if fetched_days is not None:
-        sales_days = join_daily(sales_days, fetched_days.select("date", F.lit(True).alias("_fetched")).distinct())
-        is_missing |= F.isnull("_fetched")
+    if failed_days is not None:
+        sales_days = join_daily(sales_days, failed_days.select("date", F.lit(True).alias("_failed")).distinct())
+        is_missing |= F.isnotnull("_failed")
     is_empty = (orders <= 0) & (sales <= 0)
     reason = first_match(
         [
@@ -115,7 +115,7 @@ def with_verdict(sales_days: DataFrame, max_aov: int = 1000, fetched_days: DataF
         ],
         otherwise="ok",
     )
-    return sales_days.withColumns({"is_valid": reason.isin("ok", "weekend_zero"), "reason": reason}).drop("_fetched")
+    return sales_days.withColumns({"is_valid": reason.isin("ok", "weekend_zero"), "reason": reason}).drop("_failed")
 
 
 def accepted_days(sales_days: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +59,9 @@ def _session_columns() -> list[Column | str]:
 
 
 def session_facts(
-    orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: str = "order_id"
+    orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: Sequence[str] = ("order_id",)
 ) -> DataFrame:
     """One row per session id. Of orders that give the same id, the one lowest in ``keep_lowest`` stays."""
-    sessions = with_channel(orders).select(session_id(shop_domain), keep_lowest, *_session_columns())
-    return first_per_key(sessions, ["session_id"], [keep_lowest]).drop(keep_lowest)
+    precedence = F.struct(*keep_lowest).alias("precedence")
+    sessions = with_channel(orders).select(session_id(shop_domain), precedence, *_session_columns())
+    return first_per_key(sessions, ["session_id"], ["precedence"]).drop("precedence")

@@ -45,7 +45,7 @@ def export_payouts(spark: SparkSession, data_dir: str, run_date: date = date(202
 def export_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of the accepted days that have no page yet, as titled pages."""
     run = Run.backfill(spark, data_dir)
-    accepted = kpis.accepted_kpis(run, kpis.judged_days(run, run.days))
+    accepted = kpis.accepted_kpis(run, kpis.judged_days(run))
     return _exported(run, reports.KPI_REPORT, accepted.join(run.raw.stored_kpi_dates(), "date", "left_anti"))
 
 

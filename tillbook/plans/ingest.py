@@ -16,10 +16,8 @@ from tillbook.sources.responses import FULFILMENT_ENDPOINT, ORDER_ENDPOINT, PAYO
 
 
 def _archived(run: Run, endpoint: Endpoint) -> DataFrame:
-    """The endpoint's saved responses, filed as JSON Lines in the warehouse and read from there."""
-    folder = run.warehouse.path("responses", endpoint.name)
-    responses.write_response_files(run.raw.table("saved_responses").where(F.col("endpoint") == endpoint.name), folder)
-    return responses.read_response_files(run.spark, folder)
+    saved = run.raw.table("saved_responses").where(F.col("endpoint") == endpoint.name)
+    return ingest.archived(run, endpoint.name, saved)
 
 
 def _ingested(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:

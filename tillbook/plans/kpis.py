@@ -8,33 +8,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import DayRange
 from tillbook.jobs import kpis as kpi_jobs
+from tillbook.jobs import restatement
+from tillbook.jobs.exports import export_table
+from tillbook.jobs.ingest import ingest_all
 from tillbook.jobs.run import Run
 from tillbook.operators import kpis
 from tillbook.operators.sales import accepted_days, daily_sales
-from tillbook.sinks import layout
+from tillbook.session import concurrently, materialize
+from tillbook.sinks import layout, reports
 from tillbook.sources.pages import KPI_LABELS, decode_kpi_pages
 from tillbook.sources.raw import RawData
+from tillbook.sources.responses import FULFILMENT_ENDPOINT, ORDER_ENDPOINT
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI job: each accepted day's sales, customers, ads, cost of goods and profit, stored once."""
     run = Run.backfill(spark, data_dir)
     kpi_jobs.load_daily_kpis(run)
-    return run.warehouse.insert_only(layout.DAILY_KPIS).read()
+    return run.warehouse.read(layout.DAILY_KPIS).drop("origin")
 
 
 def platform_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform metrics job: the stored daily KPIs in long form, each labelled metric stored once."""
     run = Run.backfill(spark, data_dir)
     kpi_jobs.load_platform_metrics(run)
-    return run.warehouse.insert_only(layout.PLATFORM_METRICS).read()
+    return run.warehouse.read(layout.PLATFORM_METRICS)
 
 
 def restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry job: the stored KPIs after the days that were stored without sales have been recomputed."""
     run = Run.backfill(spark, data_dir)
-    kpi_jobs.restate_days(run)
-    return run.warehouse.revised(layout.KPI_HISTORY).read()
+    restatement.restate_days(run)
+    return restatement.with_outcomes(run, run.warehouse.read(layout.DAILY_KPIS).select("date", *KPI_LABELS))
+
+
+def restate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each KPI figure before the saved responses arrive, and in every table and page after a restatement."""
+    run = Run.backfill(spark, data_dir)
+    kpi_jobs.load_daily_kpis(run)
+    written = run.warehouse.read(layout.DAILY_KPIS)
+    kpi_jobs.load_platform_metrics(run, written)
+    before, days, *_ = concurrently(
+        spark,
+        lambda: materialize(restatement.kpi_figures(run, "old_value")),
+        written.select("date").collect,
+        lambda: export_table(run, layout.DAILY_KPIS, reports.KPI_REPORT),
+        lambda: export_table(run, layout.PLATFORM_METRICS, reports.PLATFORM_METRIC_REPORT),
+        lambda: ingest_all(run, run.raw.table("saved_responses"), [ORDER_ENDPOINT, FULFILMENT_ENDPOINT]),
+    )
+    restatement.restate_days(run, [day.date for day in days])
+    compared = restatement.with_outcomes(run, before).join(restatement.figures_everywhere(run), ["date", "measure"])
+    return compared.select("date", "measure", "outcome", compared.colRegex("`.*_value`"))
 
 
 def kpis_in_range(
@@ -62,9 +86,8 @@ def profit_and_loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored KPI days that a restatement would change, because their orders have changed since."""
-    raw = RawData(spark, data_dir)
-    return kpis.stale_days(raw.stored_kpis(), accepted_days(daily_sales(raw.orders())))
+    """The stored KPI days that a restatement would change, with each measure that differs."""
+    return restatement.stale_figures(Run.backfill(spark, data_dir))
 
 
 def missing_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:

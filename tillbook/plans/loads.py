@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.jobs import facts, nightly, screening
+from tillbook.days import ONE_DAY, DayRange
+from tillbook.jobs import facts, ingest, nightly, nights, screening
 from tillbook.jobs.run import Run
 from tillbook.operators import audit
 from tillbook.sinks import layout
@@ -48,10 +51,40 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table holds after a backfill of all six jobs that stops before the last and is resumed."""
     run = Run.backfill(spark, data_dir)
     nightly.run_nightly(run, set(nightly.JOB_NAMES) - {layout.PLATFORM_METRICS.name})
+    _run_all_jobs(run)
+    return nightly.table_overview(run.warehouse)
+
+
+def ingest_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the six tables per day, after the saved responses were ingested and the jobs ran again."""
+    first = Run.backfill(spark, data_dir)
+    _run_all_jobs(first)
+    second = replace(first, run_id=f"{first.run_id}-again")
+    ingest.ingest_all(second, ingest.archived(second, "all", second.raw.table("saved_responses")))
+    _run_all_jobs(second)
+    return nightly.control_totals(second)
+
+
+def daily_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of what each night's run adds when it sees only what was fetched by then; with one stop."""
+    run = Run.backfill(spark, data_dir)
+    if span := nights.order_span(run.raw):
+        stop = span.first + (span.last - span.first) // 2
+        for first, last in ((span.first, stop), (stop + ONE_DAY, span.last)):
+            if first <= last:
+                nights.run_nights(replace(run, days=DayRange(first, last), run_id=f"nights-from-{first}"))
+    nights_run = run.warehouse.read(layout.NIGHT_AUDIT).select("date").distinct()
+    return (
+        nights_run.withColumn("job_name", F.explode(F.lit(list(nightly.JOB_NAMES))))
+        .join(nightly.control_totals(run).drop("added_count", "category_count"), ["date", "job_name"], "left")
+        .fillna(0)
+    )
+
+
+def _run_all_jobs(run: Run) -> None:
     statuses = nightly.run_nightly(run)
     if set(statuses.values()) != {nightly.SUCCEEDED}:
         raise RuntimeError(f"The nightly run did not complete: {statuses}")
-    return nightly.table_overview(run.warehouse)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-SELECT date, s.gross_sales AS stored_sales, s.order_count AS stored_orders,
-    v.gross_sales AS current_sales, v.order_count AS current_orders
-FROM stored_kpis AS s JOIN validate_daily_sales AS v USING (date)
-WHERE is_valid AND (s.gross_sales <> v.gross_sales OR s.order_count <> v.order_count)
+SELECT date, measure, s.value AS stored_value, c.value AS current_value
+FROM (
+    UNPIVOT (SELECT date, COLUMNS(* EXCLUDE (date))::DECIMAL(18, 2) FROM stored_kpis)
+    ON COLUMNS(* EXCLUDE (date)) INTO NAME measure VALUE value
+) AS s JOIN (
+    UNPIVOT (SELECT date, COLUMNS(* EXCLUDE (date))::DECIMAL(18, 2) FROM computed_kpis)
+    ON COLUMNS(* EXCLUDE (date)) INTO NAME measure VALUE value
+) AS c USING (date, measure)
+WHERE s.value <> c.value

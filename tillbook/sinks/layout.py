@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tillbook.sinks.tables import TableSpec
 from tillbook.sources import schemas
-from tillbook.sources.records import RecordKind
+from tillbook.sources.records import POSITION, RecordKind
 
 
 def _money(*names: str) -> str:
@@ -51,6 +51,7 @@ SESSION_FACTS = TableSpec(
     """,
     key=("session_id",),
     dated_by="business_date",
+    bucketed_by="session_id",
 )
 
 FULFILMENT_FACTS = TableSpec(
@@ -85,12 +86,15 @@ PAYOUT_FACTS = TableSpec(
     dated_by="business_date",
 )
 
+# Where a day's KPIs come from. A day taken over from a page has only the measures that pages hold.
+FROM_JOB, FROM_PAGE, FROM_RESTATEMENT = "job", "page", "restatement"
+
 DAILY_KPIS = TableSpec(
     "daily_kpis",
     f"""
     date date, {_KPI_MEASURES}, {_money("discounts", "refunds", "fees")},
     exchange_rate decimal(18,6), {_money("profit_usd", "profit_eur")},
-    has_ads boolean, has_cogs boolean, fx_fallback boolean
+    has_ads boolean, has_cogs boolean, fx_fallback boolean, origin string
     """,
     key=("date",),
 )
@@ -102,7 +106,16 @@ PLATFORM_METRICS = TableSpec(
     key=("date", "platform", "metric_type"),
 )
 
-KPI_HISTORY = TableSpec("kpi_history", f"date date, {_KPI_MEASURES}, outcome string", key=("date",))
+RESTATEMENTS = TableSpec("restatements", "run_id string, date date, outcome string", key=("run_id", "date"))
+
+ORDER_LEDGER = TableSpec(
+    "order_ledger",
+    "fetch_seq bigint, order_id bigint, customer_id bigint, created_at timestamp, business_date date",
+    key=("fetch_seq",),
+    dated_by="business_date",
+)
+
+LEDGER_MARKS = TableSpec("order_ledger_marks", "fetch_seq bigint", key=("fetch_seq",))
 
 DAILY_SALES = TableSpec("daily_sales", f"date date, {SALES_COLUMNS}, refreshed boolean", key=("date",))
 
@@ -154,6 +167,8 @@ DAILY_LOAD_AUDIT = TableSpec(
     "daily_load_audit", f"report string, run_date date, {_LOAD_COUNTS}, run_ok boolean", key=("report", "run_date")
 )
 
+NIGHT_AUDIT = TableSpec("night_audit", f"job_name string, date date, {_LOAD_COUNTS}", key=("job_name", "date"))
+
 JOB_LOG = TableSpec(
     "job_log",
     "run_id string, days string, job_name string, status string, detail string",
@@ -172,8 +187,25 @@ SEGMENT_CENTRES = TableSpec(
     key=("segment",),
 )
 
+REVISED_TABLES = (
+    DAILY_KPIS,
+    PLATFORM_METRICS,
+    DAILY_SALES,
+    DAILY_ORDER_SUMMARY,
+    LOADED_PAYOUT_TOTALS,
+    CURRENT_ORDERS,
+    CURRENT_PRODUCTS,
+    DAILY_LOAD_AUDIT,
+    SEGMENT_CENTRES,
+)
+
 
 def ingested(kind: RecordKind) -> TableSpec:
-    """The latest copy of each record found in saved responses, with every field of its raw table."""
-    columns = f"{schemas.RAW_TABLES[kind.table]}, copy_count bigint"
-    return TableSpec(f"ingested_{kind.table}", columns, key=(kind.id_field,))
+    """Every usable copy of a record found in saved responses, with every field of its raw table."""
+    columns = f"{schemas.RAW_TABLES[kind.table]}, {POSITION} int"
+    return TableSpec(f"ingested_{kind.table}", columns, key=("fetch_seq", POSITION))
+
+
+def fetch_log(kind: RecordKind) -> TableSpec:
+    """How each of the responses that were ingested for a kind of record turned out."""
+    return TableSpec(f"fetches_{kind.table}", f"{schemas.FETCH}, outcome string", key=("fetch_seq", "outcome"))

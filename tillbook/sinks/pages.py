@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.files import exists, names_in
 from tillbook.functions.money import MONEY
 from tillbook.functions.text import first_match, mapped
+from tillbook.operators.calendar import join_daily
+from tillbook.operators.copies import last_per_key
+from tillbook.session import materialize
 from tillbook.sinks.tables import LOAD_ID, Folder, InsertOnlyTable, LoadCounts
 from tillbook.sources.pages import PROPERTY_TYPES, property_value
 
 _KEY_SEPARATOR = "|"
+_EXPORT = "export"
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,8 @@ class Report:
     """How the rows of a table become pages.
 
     ``key`` gives the table's key columns and their types; joined, they are the ``page_id``. A property
-    whose value is null is left off the page, unless the report has ``explicit_nulls``.
+    whose value is null is left off the page, unless the report has ``explicit_nulls``. A report whose key starts
+    with ``date`` has a few pages a day, and can be revised.
     """
 
     name: str
@@ -70,22 +76,33 @@ class Report:
     explicit_nulls: bool = False
     number_type: str = MONEY
 
+    @property
+    def is_revisable(self) -> bool:
+        return next(iter(self.key)) == "date"
+
 
 class PageFiles:
-    """The exported pages of one report, each page once."""
+    """The exported pages of one report.
+
+    Each export writes a numbered folder under ``pages``, to be uploaded in order. Its page ids are then entered in
+    a Parquet ``index``, so that later exports need not read any page; the next export makes up for a crash in
+    between. A page appears again only if it is revised, and is marked ``archived`` if it is withdrawn.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, report: Report) -> None:
         self.spark = spark
         self.report = report
         fields = ", ".join(prop.field for prop in report.properties)
-        schema = f"page_id string, report string, created_time timestamp, properties struct<{fields}>, {LOAD_ID} string"
+        self._columns = f"page_id string, report string, created_time timestamp, properties struct<{fields}>"
+        marks = f"{LOAD_ID} string, archived boolean" if report.is_revisable else f"{LOAD_ID} string"
         self.files = Folder(
             spark,
             f"{folder}/pages",
-            StructType.fromDDL(schema),
+            StructType.fromDDL(f"{self._columns}, {marks}"),
             file_format="json",
             write_options={"ignoreNullFields": not report.explicit_nulls},
         )
+        self.index = Folder(spark, f"{folder}/index", StructType.fromDDL(f"page_id string, {LOAD_ID} string"))
         self.definition = Folder(spark, f"{folder}/definition", StructType.fromDDL("value string"), file_format="text")
 
     def define(self) -> None:
@@ -97,14 +114,26 @@ class PageFiles:
 
     def write(self, rows: DataFrame, load_id: str) -> LoadCounts:
         """Write a page for each row that has none yet."""
-        properties = (prop.encoded(self.report.explicit_nulls) for prop in self.report.properties)
-        pages = rows.select(
-            F.concat_ws(_KEY_SEPARATOR, *self.report.key).alias("page_id"),
-            F.lit(self.report.name).alias("report"),
-            F.current_timestamp().alias("created_time"),
-            F.struct(*properties).alias("properties"),
-        )
-        return InsertOnlyTable(self.files, ["page_id"]).load(pages, load_id)
+        target, pages = InsertOnlyTable(self._next_export(), ["page_id"]), self._pages(rows)
+        exported = self.index.read() if self.index.exists() else None
+        counts = target.narrowed_to(pages.select("page_id")).load(pages, load_id, exported)
+        self._index_last_export()
+        return counts
+
+    def revise(self, days: DataFrame, rows: DataFrame, load_id: str) -> None:
+        """Make the pages of the ``days`` agree with ``rows``, if the report has been exported at all."""
+        if not self.files.exists():
+            return
+        dated = self._read(self._columns).withColumn("date", F.substring("page_id", 1, 10).cast("date"))
+        shown = join_daily(dated, days, "left_semi").drop("date")
+        wanted = self._pages(rows).withColumn("properties", F.col("properties").cast(shown.schema[-1].dataType))
+        withdrawn = shown.join(wanted, "page_id", "left_anti").withColumn("archived", F.lit(True))
+        changed = wanted.join(shown, ["page_id", "properties"], "left_anti")
+        marks = {"created_time": F.current_timestamp(), LOAD_ID: F.lit(load_id)}
+        revisions = materialize(changed.unionByName(withdrawn).withColumns(marks))
+        if not revisions.isEmpty():
+            self._next_export().append(revisions)
+            self._index_last_export()
 
     def as_stored_pages(self) -> DataFrame:
         """The pages in the form that ``tillbook.sources.pages`` decodes."""
@@ -138,5 +167,32 @@ class PageFiles:
             )
         )
 
+    def _pages(self, rows: DataFrame) -> DataFrame:
+        properties = (prop.encoded(self.report.explicit_nulls) for prop in self.report.properties)
+        return rows.select(
+            F.concat_ws(_KEY_SEPARATOR, *self.report.key).alias("page_id"),
+            F.lit(self.report.name).alias("report"),
+            F.current_timestamp().alias("created_time"),
+            F.struct(*properties).alias("properties"),
+            F.lit(None).alias("archived"),
+        )
+
     def _read(self, columns: str) -> DataFrame:
-        return replace(self.files, schema=StructType.fromDDL(columns)).read()
+        """The pages in force."""
+        if not self.report.is_revisable:
+            return replace(self.files, schema=StructType.fromDDL(columns)).read()
+        versions = replace(self.files, schema=StructType.fromDDL(f"{columns}, archived boolean, {_EXPORT} int")).read()
+        return last_per_key(versions, ["page_id"], [_EXPORT]).where("archived IS NULL").drop("archived", _EXPORT)
+
+    def _next_export(self) -> Folder:
+        return replace(self.files, path=f"{self.files.path}/{_EXPORT}={self._index_last_export() + 1:06}")
+
+    def _index_last_export(self) -> int:
+        """Enter the last export in the index unless it is there, and return its number; 0 if there is none."""
+        exports = [name for name in names_in(self.spark, self.files.path) if name.startswith(_EXPORT)]
+        if not exports:
+            return 0
+        entries = replace(self.index, path=f"{self.index.path}/{exports[-1]}")
+        if not exists(self.spark, f"{entries.path}/_SUCCESS"):
+            entries.append(replace(self.files, path=f"{self.files.path}/{exports[-1]}", schema=entries.schema).read())
+        return int(exports[-1].partition("=")[2])

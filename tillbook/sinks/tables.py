@@ -14,20 +14,26 @@ from datetime import UTC, datetime
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.files import exists
+from tillbook.files import exists, names_in
 from tillbook.functions.text import is_present
 from tillbook.functions.times import month_of
 from tillbook.operators.copies import last_per_key
 
 LOAD_ID = "load_id"
 MONTH = "month"
+BUCKET = "bucket"
 REVISION = "revision"
 REMOVED = "removed"
 
+BUCKET_COUNT = 16
+
+_MAX_BROADCAST_BYTES = 32 * 2**20
+_GENERATION = "generation-"
+
 # Names the folder in which a write stages its files. By default all writes share one, and a rerun
 # would publish the files that a killed run left there along with its own.
 _STAGING_ID = "mapreduce.job.application.attempt.id"
@@ -35,12 +41,17 @@ _STAGING_ID = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and key. One that grows with the orders is split by month of ``dated_by``."""
+    """A table's name, columns and key.
+
+    One that grows with the orders is split by month of ``dated_by``. If it is looked up by a column that does not
+    rise with time, it is split by a hash of that column, ``bucketed_by``, instead.
+    """
 
     name: str
     columns: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    bucketed_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -65,21 +76,61 @@ class LoadCounts:
         return self.successful + self.skipped + self.failed
 
 
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKET_COUNT).cast("int")
+
+
 @dataclass(frozen=True)
-class Folder:
-    """Files of one schema. A folder that does not exist yet reads as empty.
+class Wanted:
+    """The values of one key column that a batch asks about, as a DataFrame of just that column."""
 
-    With ``wanted``, a DataFrame of one key column, only the rows with those values are read. Their range
-    goes to the file scan, which skips most of the history where keys rise with time.
-    """
+    keys: DataFrame
+
+    @cached_property
+    def column(self) -> str:
+        [name] = self.keys.columns
+        return name
+
+    @cached_property
+    def extent(self) -> Row:
+        extent = self.keys.dropna().agg(
+            F.min(self.column).alias("lowest"),
+            F.max(self.column).alias("highest"),
+            F.collect_set(_bucket_of(self.column)).alias("buckets"),
+            F.sum(F.octet_length(F.col(self.column).cast("string")) + 16).alias("bytes"),
+        )
+        return extent.first()
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with a wanted value.
+
+        The values' range goes to the file scan, which skips most of the history where keys rise with time. If
+        the values are few enough to broadcast, the history is not shuffled either.
+        """
+        lowest, highest, _, size = self.extent
+        keys = F.broadcast(self.keys.dropna()) if (size or 0) <= _MAX_BROADCAST_BYTES else self.keys
+        in_range = rows.where(F.col(self.column).between(lowest, highest))
+        return in_range.join(keys, self.column, "left_semi").select(rows.columns)
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Files of one schema, of which only the ``wanted`` rows are read. A folder that does not exist is empty."""
 
     spark: SparkSession
     path: str
     schema: StructType
     dated_by: str | None = None
+    bucketed_by: str | None = None
     file_format: str = "parquet"
     write_options: Mapping[str, object] = field(default_factory=dict)
-    wanted: DataFrame | None = None
+    wanted: Wanted | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, spec: TableSpec, bookkeeping: str) -> Folder:
+        """A table's files, which have the ``bookkeeping`` columns after its own."""
+        schema = StructType([*spec.schema, *StructType.fromDDL(bookkeeping)])
+        return cls(spark, path, schema, spec.dated_by, spec.bucketed_by)
 
     def exists(self) -> bool:
         return exists(self.spark, self.path)
@@ -87,29 +138,33 @@ class Folder:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        return self.only_wanted(self.spark.read.load(self.path, self.file_format, self.schema).drop(MONTH))
+        rows = self.spark.read.load(self.path, self.file_format, self.schema)
+        if self.wanted and self.wanted.column == self.bucketed_by and BUCKET in rows.columns:
+            rows = rows.where(F.col(BUCKET).isin(self.wanted.extent.buckets))
+        return self.only_wanted(rows.select(self.schema.names))
 
     def only_wanted(self, rows: DataFrame) -> DataFrame:
-        if self.wanted is None:
-            return rows
-        [key] = self.wanted.columns
-        lowest, highest = (self.wanted.agg(end(key)).scalar() for end in (F.min, F.max))
-        return rows.where(F.col(key).between(lowest, highest)).join(self.wanted, key, "left_semi").select(rows.columns)
+        return self.wanted.among(rows) if self.wanted else rows
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in this schema, grouped by month so that files come out large; a heavy month is split."""
-        rows = self._conformed(rows)
-        return rows.withColumn(MONTH, month_of(self.dated_by)).hint("rebalance", MONTH) if self.dated_by else rows
+        """Rows in this schema, grouped by sub-folder so that files come out large; a heavy one is split."""
+        rows, split = self.conformed(rows), self._split()
+        return rows.withColumns(split).hint("rebalance", *split) if split else rows
 
     def append(self, rows: DataFrame) -> None:
-        rows, partitions = self._conformed(rows), None
-        if self.dated_by:
-            rows = rows.withColumn(MONTH, month_of(self.dated_by)).sortWithinPartitions(MONTH, self.dated_by)
-            partitions = MONTH
+        rows, split = self.conformed(rows), self._split()
+        if split:
+            rows = rows.withColumns(split).sortWithinPartitions(*split, self.dated_by or self.bucketed_by)
         options = {**self.write_options, _STAGING_ID: secrets.randbits(31)}
-        rows.write.save(self.path, self.file_format, "append", partitions, **options)
+        rows.write.save(self.path, self.file_format, "append", list(split) or None, **options)
+
+    def _split(self) -> dict[str, Column]:
+        """The column that names a row's sub-folder, if there are any."""
+        if self.bucketed_by:
+            return {BUCKET: _bucket_of(self.bucketed_by)}
+        return {MONTH: month_of(self.dated_by)} if self.dated_by else {}
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def conformed(self, rows: DataFrame) -> DataFrame:
         """The schema's columns, cast where their type differs. ``DataFrame.to`` would rebuild every struct."""
         rows = rows.select(self.schema.names)
         casts = {
@@ -120,10 +175,6 @@ class Folder:
         return rows.withColumns(casts)
 
 
-def _extended(schema: StructType, columns: str) -> StructType:
-    return StructType([*schema, *StructType.fromDDL(columns)])
-
-
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """A table that stores each key once and never changes a row. Rows remember the load that wrote them."""
@@ -133,11 +184,11 @@ class InsertOnlyTable:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> InsertOnlyTable:
-        return cls(Folder(spark, path, _extended(spec.schema, f"{LOAD_ID} string"), spec.dated_by), list(spec.key))
+        return cls(Folder.of(spark, path, spec, f"{LOAD_ID} string"), list(spec.key))
 
     def narrowed_to(self, keys: DataFrame) -> InsertOnlyTable:
         """A view that only reads the given values of a key column, for a batch far smaller than the table."""
-        return replace(self, files=replace(self.files, wanted=keys))
+        return replace(self, files=replace(self.files, wanted=Wanted(keys)))
 
     def read(self) -> DataFrame:
         return self.files.read().drop(LOAD_ID)
@@ -176,10 +227,11 @@ class InsertOnlyTable:
         return LoadCounts(counts["total"] - counts["skipped"] - counts["failed"], counts["skipped"], counts["failed"])
 
     def _stored_keys(self, elsewhere: DataFrame | None) -> DataFrame | None:
-        """Each stored key once, with the load that wrote it; the empty load if it is stored elsewhere."""
+        """Each stored key once, with the load that wrote it; the empty load where that is not known."""
         parts = [self.files.read().select(*self.key, LOAD_ID)] if self.files.exists() else []
         if elsewhere is not None:
-            parts.append(self.files.only_wanted(elsewhere).select(*self.key, F.lit("").alias(LOAD_ID)))
+            load_id = F.col(LOAD_ID) if LOAD_ID in elsewhere.columns else F.lit("")
+            parts.append(self.files.only_wanted(elsewhere).select(*self.key, load_id.alias(LOAD_ID)))
         if not parts:
             return None
         return reduce(DataFrame.union, parts).groupBy(self.key).agg(F.min(LOAD_ID).alias(LOAD_ID))
@@ -190,27 +242,31 @@ class RevisedTable:
     """A table whose rows can be replaced and removed.
 
     It is a ``base`` that is written once, and ``changes`` under rising revision numbers. A merge costs
-    only the rows it changes, and the figures it replaces stay on record. To fold a long list of
-    changes away, seed a new table with ``read()``.
+    only the rows it changes, and the figures it replaces stay on record. ``compact`` folds the changes
+    into the base of a new generation, which readers use from the moment that it is complete.
     """
 
-    base: InsertOnlyTable
-    changes: Folder
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> RevisedTable:
-        change_schema = _extended(spec.schema, f"{REVISION} bigint, {REMOVED} boolean")
-        changes = Folder(spark, f"{path}/changes", change_schema, spec.dated_by)
-        return cls(InsertOnlyTable.at(spark, f"{path}/base", spec), changes)
+    spark: SparkSession
+    path: str
+    spec: TableSpec
 
     @property
     def key(self) -> list[str]:
-        return self.base.key
+        return list(self.spec.key)
+
+    @property
+    def base(self) -> InsertOnlyTable:
+        return InsertOnlyTable.at(self.spark, f"{self._folder_in_force()}/base", self.spec)
+
+    @property
+    def changes(self) -> Folder:
+        marks = f"{REVISION} bigint, {REMOVED} boolean"
+        return Folder.of(self.spark, f"{self._folder_in_force()}/changes", self.spec, marks)
 
     @property
     def is_seeded(self) -> bool:
         """Whether a seeding has run to its end."""
-        return exists(self.changes.spark, f"{self.base.files.path}/_SUCCESS")
+        return self._has_base(self._folder_in_force())
 
     def seed(self, rows: DataFrame) -> LoadCounts:
         """Write the starting rows. Keys that the base already has are left alone."""
@@ -223,18 +279,47 @@ class RevisedTable:
         can ``read`` the table as it was before that batch.
         """
         if revision is None:
-            last = self.changes.read().agg(F.max(REVISION)).first()[0] if self.changes.exists() else None
+            last = self._last_revision()
             revision = 0 if last is None else last + 1
         marks = {REVISION: F.lit(revision), REMOVED: F.lit(False) if remove is None else remove.eqNullSafe(True)}
-        self.changes.append(self.changes.arranged(rows.withColumns(marks)))
+        changes = self.changes
+        changes.append(changes.arranged(rows.withColumns(marks)))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force now, or ``before`` a revision; only those ``matching`` values of a key column, if given."""
-        base, changes = self.base.narrowed_to(matching).read(), replace(self.changes, wanted=matching).read()
+        wanted = None if matching is None else Wanted(matching)
+        base, changes = (replace(files, wanted=wanted).read() for files in (self.base.files, self.changes))
         if before is not None:
             changes = changes.where(F.col(REVISION) < before)
         changed = last_per_key(changes, self.key, [REVISION]).where(~F.col(REMOVED)).drop(REVISION, REMOVED)
-        return changed.unionByName(base.join(changes.select(self.key), self.key, "left_anti"))
+        return changed.unionByName(base.drop(LOAD_ID).join(changes.select(self.key), self.key, "left_anti"))
+
+    def compact(self, before: int | None = None) -> None:
+        """Start a new generation whose base holds the revisions ``before`` one that a stream may still replay.
+
+        The last revision always stays a change, so that the numbering goes on. Earlier generations are left as
+        they are, and may be archived.
+        """
+        if (last := self._last_revision()) is None:
+            return
+        before = last if before is None else min(before, last)
+        number = max((int(folder.rpartition("-")[2]) for folder in self._generations()), default=0) + 1
+        successor = replace(self, path=f"{self.path}/{_GENERATION}{number:06}")
+        successor.changes.append(successor.changes.arranged(self.changes.read().where(F.col(REVISION) >= before)))
+        successor.seed(self.read(before))
+
+    def _last_revision(self) -> int | None:
+        changes = self.changes
+        return changes.read().agg(F.max(REVISION)).first()[0] if changes.exists() else None
+
+    def _generations(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path) if name.startswith(_GENERATION)]
+
+    def _has_base(self, folder: str) -> bool:
+        return exists(self.spark, f"{folder}/base/_SUCCESS")
+
+    def _folder_in_force(self) -> str:
+        return next(filter(self._has_base, reversed(self._generations())), self.path)
 
 
 @dataclass(frozen=True)
@@ -246,7 +331,7 @@ class Journal:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> Journal:
-        return cls(Folder(spark, path, _extended(spec.schema, "recorded_at timestamp")), list(spec.key))
+        return cls(Folder.of(spark, path, spec, "recorded_at timestamp"), list(spec.key))
 
     def record(self, **values: object) -> None:
         entry = {name: F.lit(value) for name, value in {**values, "recorded_at": datetime.now(UTC)}.items()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import new_work_folder
 from tillbook.sinks import layout
@@ -29,11 +29,18 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.folder, *parts))
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows in force of a table of ``layout``."""
+        return (self.revised(spec) if spec in layout.REVISED_TABLES else self.insert_only(spec)).read()
+
     def insert_only(self, spec: TableSpec) -> InsertOnlyTable:
+        """The table that loads append to. Of one that is also revised, this is the base."""
+        if spec in layout.REVISED_TABLES:
+            return self.revised(spec).base
         return InsertOnlyTable.at(self.spark, self.path(spec.name), spec)
 
     def revised(self, spec: TableSpec) -> RevisedTable:
-        return RevisedTable.at(self.spark, self.path(spec.name), spec)
+        return RevisedTable(self.spark, self.path(spec.name), spec)
 
     def journal(self, spec: TableSpec, writer: str) -> Journal:
         """One writer's part of a journal. Jobs run side by side, so each has a folder of its own."""

@@ -11,16 +11,21 @@ from tillbook.functions.text import or_default
 from tillbook.operators.copies import last_per_key
 
 
-def daily_quotes(responses: DataFrame, currency: str = "EUR") -> DataFrame:
-    """The last quote fetched for each ``quote_date``. Its rate is 0 if it lacks the currency."""
-    quotes = (
+def all_quotes(responses: DataFrame, currency: str = "EUR") -> DataFrame:
+    """Every response that is a quote, with its ``quote_date``. Its rate is 0 if it lacks the currency."""
+    return (
         responses.withColumn("document", parse_document("body"))
         .withColumn("rates", evaluated_once(extract("document", ".rates", "map<string, string>")))
         .where("rates IS NOT NULL")
         .select(
             "fetch_seq",
+            "fetched_at",
             F.col("request_date").alias("quote_date"),
             or_default(parse_number(F.try_element_at("rates", F.lit(currency)), RATE), 0).alias("exchange_rate"),
         )
     )
-    return last_per_key(quotes, ["quote_date"], ["fetch_seq"]).drop("fetch_seq")
+
+
+def daily_quotes(responses: DataFrame, currency: str = "EUR") -> DataFrame:
+    """The last quote fetched for each ``quote_date``."""
+    return last_per_key(all_quotes(responses, currency), ["quote_date"], ["fetch_seq"]).drop("fetch_seq", "fetched_at")

@@ -96,6 +96,11 @@ class RecordKind:
         """The day of a raw copy that has been accepted."""
         return day_of(F.try_to_timestamp(self.time_field), self.zone)
 
+    @cached_property
+    def reject_date(self) -> Column:
+        """The day whose load an unusable copy counts against: its own if that can be read, else that of its fetch."""
+        return day_of(F.coalesce(parse_time(self.time_field), "fetched_at"), self.zone)
+
     @cached_property
     def _typed_columns(self) -> dict[str, Column]:
         columns = self.measures()
@@ -137,23 +142,25 @@ class RecordKind:
         return first_per_key(self.usable(copies), [self.key], arrival_order(copies))
 
     def current(self, copies: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
-        """The current copy of each id, typed, where that copy falls on one of the ``days``.
+        """The current copy of each id, typed, where that copy falls on one of the ``days``."""
+        if days.bounded:
+            return self.current_among(copies, self.written_near(days)).where(days.covers("business_date"))
+        return last_per_key(self.usable(copies), [self.key], arrival_order(copies))
+
+    def current_among(self, copies: DataFrame, is_near: Column) -> DataFrame:
+        """The current copies that meet a filter on their raw fields.
 
-        A later copy can move a record to another day, so everything that arrived after the days' first
-        copy has a say in which is current. Only the screened columns of those copies are read, and a run
+        A later copy can move a record out of the filter, so everything that arrived after the first copy
+        within it has a say in which is current. Only the screened columns of those copies are read, and a run
         over recent days skips the files of the older history altogether.
         """
-        arrival = arrival_order(copies)
-        if not days.bounded:
-            return last_per_key(self.usable(copies), [self.key], arrival)
-        nearby = copies.where(self.written_near(days))
+        nearby = copies.where(is_near)
         since = copies.where(F.col("fetch_seq") >= nearby.agg(F.min("fetch_seq")).scalar())
-        candidates = self.current(nearby).where(days.covers("business_date"))
-        return candidates.join(self.current(since), [self.key, *arrival], "left_semi")
+        return self.current(nearby).join(self.current(since), [self.key, *arrival_order(copies)], "left_semi")
 
-    def written_near(self, days: DayRange) -> Column:
+    def written_near(self, days: DayRange, time_field: str | None = None) -> Column:
         """A filter on raw text, which reaches the file scan, that keeps every copy of the days."""
-        written, near = F.col(self.time_field), days.widened(MAX_DAY_SHIFT)
+        written, near = F.col(time_field or self.time_field), days.widened(MAX_DAY_SHIFT)
         return (written >= str(near.first)) & (written < str(near.last + ONE_DAY))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.jobs.facts import FULFILMENT_FACTS, ORDER_FACTS, PAYOUT_FACTS, SESSION_FACTS, Facts
 from tillbook.operators.customers import customer_types_on_arrival
@@ -15,11 +16,15 @@ from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
 from tillbook.operators.sessions import session_facts
 from tillbook.session import concurrently, materialize
-from tillbook.sinks.tables import InsertOnlyTable, LoadCounts
-from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS
+from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
+from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS
 from tillbook.sources.responses import FULFILMENT_ENDPOINT, PAYOUT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
 from tillbook.streaming.job import StreamJob
 
+FIRST_ORDERS = TableSpec(
+    "first_orders", "customer_id bigint, created_at timestamp", key=("customer_id",), bucketed_by="customer_id"
+)
+
 
 class FactStream(StreamJob):
     """Appends each batch's new facts, quarantines what is unusable, and accounts for every copy.
@@ -35,7 +40,7 @@ class FactStream(StreamJob):
         return self.warehouse.insert_only(self.facts.table)
 
     @abstractmethod
-    def build(self, copies: DataFrame, load_id: str) -> DataFrame:
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
         """The facts of a batch of raw copies, each key once."""
 
     def result(self) -> DataFrame:
@@ -54,10 +59,10 @@ class FactStream(StreamJob):
         else:
             offered = materialize(unwrap(batch, self.endpoint)).where("outcome != 'empty'")
             copies, rejects = copies_in(offered), rejects_in(offered, self.endpoint)
-        table = self.facts.table_for(self.run, copies)
+        table = self.facts.table_for(self.run, self.facts.source.typed(copies))
         loaded, rejected, total = concurrently(
             self.run.spark,
-            lambda: table.load(self.build(copies, load_id), load_id, self.stored_elsewhere),
+            lambda: table.load(self.build(copies, batch_id), load_id, self.stored_elsewhere),
             lambda: self.quarantine(rejects, batch_id),
             offered.count,
         )
@@ -71,15 +76,34 @@ class OrderStream(FactStream):
     name = "order_stream"
     tables = (ORDERS.table,)
     facts = ORDER_FACTS
+    revised_tables = (FIRST_ORDERS,)
     # Orders that have a page are stored all the same, because the table is the customer history.
     stored_elsewhere = None
 
-    def build(self, copies: DataFrame, load_id: str) -> DataFrame:
-        seen = self.facts.table_for(self.run, copies).not_written_by(load_id)
-        earlier = self.table.narrowed_to(ORDERS.typed(copies).select("customer_id")).not_written_by(load_id)
-        orders = ORDERS.first(copies)
-        unseen = orders.join(seen.select(seen.order_id.cast("bigint")), "order_id", "left_anti")
-        return order_facts(orders, self.run.raw.products(), customer_types_on_arrival(unseen, earlier))
+    @cached_property
+    def products(self) -> DataFrame:
+        """The products as they are when the job starts."""
+        return materialize(self.run.current(PRODUCTS))
+
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
+        first_orders = self.warehouse.revised(FIRST_ORDERS)
+        if not first_orders.is_seeded:
+            first_orders.seed(_earliest(self.table.read()))
+        seen = self.facts.table_for(self.run, ORDERS.typed(copies)).not_written_by(self.load_id(batch_id))
+        orders = materialize(ORDERS.first(copies).join(seen.select(seen.order_id.cast("bigint")), "order_id", "anti"))
+        earlier = materialize(first_orders.read(before=batch_id, matching=orders.select("customer_id")))
+        customer_types, _ = concurrently(
+            self.run.spark,
+            lambda: customer_types_on_arrival(orders, earlier),
+            lambda: first_orders.merge(_earliest(orders, earlier).subtract(earlier), revision=batch_id),
+        )
+        return order_facts(orders, self.products, customer_types)
+
+
+def _earliest(*orders: DataFrame) -> DataFrame:
+    """The time of each customer's first order among all those given."""
+    times = reduce(DataFrame.union, (rows.select("customer_id", "created_at") for rows in orders)).dropna()
+    return times.groupBy("customer_id").agg(F.min("created_at").alias("created_at"))
 
 
 class SessionStream(FactStream):
@@ -89,8 +113,8 @@ class SessionStream(FactStream):
     tables = (ORDERS.table,)
     facts = SESSION_FACTS
 
-    def build(self, copies: DataFrame, load_id: str) -> DataFrame:
-        return session_facts(ORDERS.usable(copies), self.run.shop_domain, keep_lowest="fetch_seq")
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
+        return session_facts(ORDERS.usable(copies), self.run.shop_domain, keep_lowest=["fetch_seq"])
 
 
 class FulfilmentStream(FactStream):
@@ -104,7 +128,7 @@ class FulfilmentStream(FactStream):
     def arrivals(self) -> DataFrame:
         return self.run.shop.only(super().arrivals())
 
-    def build(self, copies: DataFrame, load_id: str) -> DataFrame:
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
         return fulfilment_facts(PRINT_ORDERS.first(copies), self.run.raw.table("fulfilment_catalogue"), self.run.shop)
 
 
@@ -116,5 +140,5 @@ class PayoutStream(FactStream):
     facts = PAYOUT_FACTS
     endpoint = PAYOUT_ENDPOINT
 
-    def build(self, copies: DataFrame, load_id: str) -> DataFrame:
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
         return payout_facts(PAYOUTS.first(copies), datetime.now(UTC))

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import MICROS_PER_HOUR, floor_div
+from tillbook.operators.sales import summed
 from tillbook.sinks.tables import TableSpec
-from tillbook.sources.responses import fetch_outcomes
+from tillbook.sources.responses import BAD_OUTCOMES, fetch_outcomes
 from tillbook.streaming.job import StreamJob
 
+SEEN_RESPONSES = TableSpec(
+    "seen_responses", "fetch_seq bigint, endpoint string, hour timestamp, outcome string", key=("fetch_seq",)
+)
 FETCH_HOURS = TableSpec(
     "fetch_hours",
     "endpoint string, hour timestamp, response_count bigint, bad_responses bigint, is_alert boolean",
@@ -19,31 +24,25 @@ FETCH_HOURS = TableSpec(
 class FetchAlertStream(StreamJob):
     """Counts each endpoint's responses per hour, and raises ``is_alert`` while most of them are bad.
 
-    Unlike an order, a response arrives soon after its own time, so Spark's state store can hold the
-    counts and a watermark can release them. One saved more than ``patience`` late is not counted.
+    A response counts once, in the hour of its fetch, however late or often it is saved.
     """
 
     name = "fetch_alert_stream"
     tables = ("saved_responses",)
-    patience = "7 days"
-
-    def arrivals(self) -> DataFrame:
-        bad_responses = F.count_if(F.col("outcome").isin("failed", "unreadable"))
-        return (
-            fetch_outcomes(super().arrivals())
-            .withWatermark("fetched_at", self.patience)
-            .dropDuplicatesWithinWatermark(["fetch_seq"])
-            .groupBy("endpoint", F.window("fetched_at", "1 hour"))
-            .agg(
-                F.count("*").alias("response_count"),
-                bad_responses.alias("bad_responses"),
-                (2 * bad_responses > F.count("*")).alias("is_alert"),
-            )
-            .withColumn("hour", F.col("window.start"))
-        )
+    revised_tables = (FETCH_HOURS,)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.revised(FETCH_HOURS).merge(batch, revision=batch_id)
+        load_id, hours = self.load_id(batch_id), self.warehouse.revised(FETCH_HOURS)
+        hour = F.timestamp_micros(floor_div(F.unix_micros("fetched_at"), MICROS_PER_HOUR) * MICROS_PER_HOUR)
+        seen = self.warehouse.insert_only(SEEN_RESPONSES).narrowed_to(batch.select("fetch_seq"))
+        seen.load(fetch_outcomes(batch).distinct().withColumn("hour", hour), load_id)
+
+        is_bad = F.col("outcome").isin(*BAD_OUTCOMES)
+        counts = F.count("*").alias("response_count"), F.count_if(is_bad).alias("bad_responses")
+        added = seen.written_by(load_id).groupBy(hours.key).agg(*counts)
+        earlier = hours.read(before=batch_id).join(added, hours.key, "left_semi").drop("is_alert")
+        totals = added.unionByName(earlier).groupBy(hours.key).agg(*summed("response_count", "bad_responses"))
+        hours.merge(totals.withColumn("is_alert", F.expr("2 * bad_responses > response_count")), revision=batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.revised(FETCH_HOURS).read()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.files import size_in_bytes
+from tillbook.files import names_in, size_in_bytes
 from tillbook.jobs.run import Run
-from tillbook.session import concurrently, shuffles_fitted_to
+from tillbook.session import concurrently, new_work_folder, shuffles_fitted_to
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sources.schemas import RAW_TABLES
 
 _CLOCK = TableSpec("stream_clock", "batch_id bigint, clock timestamp", key=("batch_id",))
 
+# The batches into which micro-batch n is cut have the ids from n times this.
+_IDS_PER_MICRO_BATCH = 1_000_000
+
 
 def instant_in(rows: DataFrame, aggregate: Column) -> datetime | None:
     """The value of a timestamp aggregate, in UTC whatever the zone of this machine."""
@@ -32,17 +35,23 @@ class StreamJob(ABC):
     A record's next copy can come at any time, so no watermark could ever release what is remembered
     about records. Jobs keep that in warehouse tables instead of the state store, tagged with the batch
     that wrote it. A batch that is replayed after a crash sees what its first attempt saw.
+
+    A backlog is worked off in batches of at most ``max_batch_rows`` rows, in order of arrival. Spark's own
+    limits cut by file, which would mix up the rows of a delivery that spans several. Every ``compact_every``
+    micro-batches, the job compacts its ``revised_tables``.
     """
 
     name: str
     tables: tuple[str, ...]
+    revised_tables: tuple[TableSpec, ...] = ()
+    compact_every = 100
 
     def __init__(self, run: Run, inbox: str | None = None) -> None:
         self.run = run
         self.warehouse = run.warehouse
         self.inbox = inbox or run.warehouse.path("streams", self.name, "inbox")
-        # Per table, the rows of each batch where they are known in advance, as they are in a replay.
-        self.announced: dict[str, list[DataFrame]] = {}
+        # A saved response holds up to a few hundred records. Keep the limit while a micro-batch is unfinished.
+        self.max_batch_rows = 500_000 if "saved_responses" in self.tables else 50_000_000
 
     def read(self, table: str) -> DataFrame:
         return self.run.spark.readStream.schema(RAW_TABLES[table]).parquet(f"{self.inbox}/{table}")
@@ -62,16 +71,13 @@ class StreamJob(ABC):
     def start(self, every: str | None = None, alongside: Callable[[int], None] | None = None) -> StreamingQuery:
         """Continue from saved progress: at an interval such as ``"1 minute"``, or until the inbox is done.
 
-        ``alongside`` is called with each batch's id while that batch is processed. The job does not look
+        ``alongside`` is called with each micro-batch's id while that is processed. The job does not look
         for new files before it has returned.
         """
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            side_work = [partial(alongside, batch_id)] if alongside else []
-            try:
-                concurrently(self.run.spark, partial(self.process, batch.persist(), batch_id), *side_work)
-            finally:
-                batch.unpersist()
+        def on_batch(rows: DataFrame, micro_batch: int) -> None:
+            side_work = [partial(alongside, micro_batch)] if alongside else []
+            concurrently(self.run.spark, partial(self._work_off, rows, micro_batch), *side_work)
 
         progress = self.warehouse.path("streams", self.name, "progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -79,6 +85,30 @@ class StreamJob(ABC):
         with shuffles_fitted_to(self.run.spark, size_in_bytes(self.run.spark, self.inbox)):
             return writer.trigger(**trigger).start(checkpointLocation=progress)
 
+    def _work_off(self, rows: DataFrame, micro_batch: int) -> None:
+        if micro_batch and micro_batch % self.compact_every == 0:
+            for spec in self.revised_tables:
+                self.warehouse.revised(spec).compact(before=micro_batch * _IDS_PER_MICRO_BATCH)
+        for batch_id, batch in enumerate(self._in_batches(rows), micro_batch * _IDS_PER_MICRO_BATCH):
+            try:
+                self.process(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+    def _in_batches(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Consecutive ranges of ``fetch_seq``. They depend on the rows alone, so a replay finds the same ones."""
+        count, lowest, highest = rows.agg(F.count("*"), F.min("fetch_seq"), F.max("fetch_seq")).first()
+        if count <= self.max_batch_rows or lowest == highest:
+            yield rows
+            return
+        width = (highest - lowest) // (2 * count // self.max_batch_rows) + 1
+        folder = new_work_folder(self.run.spark, "backlog")
+        ranged = rows.withColumn("piece", F.call_function("div", F.col("fetch_seq") - lowest, F.lit(width)))
+        ranged.hint("rebalance", "piece").write.parquet(folder, partitionBy="piece")
+        pieces = [name for name in names_in(self.run.spark, folder) if name.startswith("piece=")]
+        for piece in sorted(pieces, key=lambda name: int(name.removeprefix("piece="))):
+            yield from self._in_batches(self.run.spark.read.schema(rows.schema).parquet(f"{folder}/{piece}"))
+
     def load_id(self, batch_id: int) -> str:
         return f"{self.name}-{batch_id}"
 

@@ -19,7 +19,6 @@ def replay(job: StreamJob, batch_count: int = 3) -> None:
             for name, parts in batches.items():
                 parts[number].write.parquet(f"{job.inbox}/{name}", "append" if number else "errorifexists")
 
-    job.announced = batches
     deliver(0)
     job.start(alongside=lambda batch_id: deliver(batch_id + 1)).awaitTermination()
     query = job.start(every="0 seconds", alongside=lambda batch_id: deliver(batch_id + 1))

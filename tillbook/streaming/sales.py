@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import oldest_open_day
+from tillbook.functions.times import day_of, oldest_open_day, parse_time
+from tillbook.operators.calendar import join_daily
 from tillbook.operators.copies import first_per_key
 from tillbook.operators.sales import (
     CUSTOMER_MEASURES,
@@ -44,14 +44,19 @@ LIVE_ORDERS = TableSpec(
     f"order_id bigint, fetch_seq bigint, customer_id bigint, date date, {ORDER_AMOUNT_COLUMNS}",
     key=("order_id",),
 )
-LIVE_VISITS = TableSpec("live_visits", "customer_id bigint, date date, order_count bigint", key=("customer_id", "date"))
+LIVE_VISITS = TableSpec(
+    "live_visits",
+    "customer_id bigint, date date, order_count bigint",
+    key=("customer_id", "date"),
+    bucketed_by="customer_id",
+)
 
 
 class ClosedDayStream(StreamJob):
     """Writes each day's sales once, ``grace`` after the day has ended by the clock of the fetches.
 
-    An order counts with its first copy that was fetched before its day closed. Copies fetched later go
-    to ``late_copies``, from where a restatement can pick them up.
+    The clock is the latest fetch time of all rows that have arrived so far. An order counts with its first
+    copy that arrived before its day closed. Later copies go to ``late_copies``, for a restatement.
     """
 
     name = "closed_day_stream"
@@ -63,9 +68,12 @@ class ClosedDayStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_id = self.load_id(batch_id)
-        before = self.clock_before(batch_id)
-        is_late = (F.col("business_date") < oldest_open_day("fetched_at", self.grace)) | self._closed_at(before)
-        copies = ORDERS.accepted(batch).withColumn("business_date", ORDERS.business_date)
+        before, days = concurrently(
+            self.run.spark, lambda: self.clock_before(batch_id), lambda: materialize(self._closings(batch))
+        )
+        is_late = (F.col("fetch_seq") >= F.col("closed_by")).eqNullSafe(True) | self._closed_at(before)
+        dated = ORDERS.accepted(batch).withColumn("date", ORDERS.business_date)
+        copies = join_daily(dated, days.drop("clock")).withColumnRenamed("date", "business_date")
         on_time = first_per_key(ORDERS.typed(copies.where(~is_late)), ["order_id"], ["fetch_seq"])
         counted = self.warehouse.insert_only(COUNTED_ORDERS)
         late = self.warehouse.insert_only(LATE_COPIES).narrowed_to(batch.select("fetch_seq"))
@@ -73,7 +81,7 @@ class ClosedDayStream(StreamJob):
         def close_days() -> None:
             after, _ = concurrently(
                 self.run.spark,
-                lambda: self.advance_clock(batch_id, before, self._clock_reading(batch, batch_id)),
+                lambda: self.advance_clock(batch_id, before, instant_in(days, F.max("clock"))),
                 lambda: counted.narrowed_to(_order_ids(batch)).load(on_time, load_id),
             )
             closing = counted.read().where(self._closed_at(after) & ~self._closed_at(before))
@@ -86,12 +94,19 @@ class ClosedDayStream(StreamJob):
             lambda: self.quarantine(ORDERS.rejects(batch), batch_id),
         )
 
-    def _clock_reading(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        """The latest fetch time so far, held back to that of any earlier fetch that is known to be coming."""
-        announced = self.announced.get(ORDERS.table, [])
-        latest = reduce(DataFrame.union, announced[:batch_id], batch).agg(F.max("fetched_at").alias("fetched_at"))
-        coming = (rows.select("fetched_at") for rows in announced[batch_id + 1 :])
-        return instant_in(reduce(DataFrame.union, coming, latest), F.min("fetched_at"))
+    def _closings(self, batch: DataFrame) -> DataFrame:
+        """For each day that the batch mentions, ``closed_by``: the first of its rows that closes the day, if any.
+
+        A fetch closes all days up to some last one, so the clock is never needed row by row.
+        """
+        last_closed = F.date_sub(oldest_open_day("fetched_at", self.grace), 1)
+        return (
+            batch.select(last_closed.alias("date"), "fetch_seq", "fetched_at")
+            .unionByName(batch.select(day_of(parse_time("created_at")).alias("date")), allowMissingColumns=True)
+            .groupBy("date")
+            .agg(F.min("fetch_seq").alias("closed_by"), F.max("fetched_at").alias("clock"))
+            .withColumn("closed_by", F.min("closed_by").over(Window.orderBy(F.desc("date"))))
+        )
 
     def _closed_at(self, clock: datetime | None) -> Column:
         return F.col("business_date") < oldest_open_day(F.lit(clock), self.grace) if clock else F.lit(False)
@@ -106,6 +121,7 @@ class LiveSalesStream(StreamJob):
 
     name = "live_sales_stream"
     tables = (ORDERS.table,)
+    revised_tables = (LIVE_ORDERS, LIVE_VISITS, LIVE_DAYS)
 
     def result(self) -> DataFrame:
         return self.warehouse.revised(LIVE_DAYS).read().select("date", *SALES_MEASURES, *CUSTOMER_MEASURES)
@@ -118,7 +134,7 @@ class LiveSalesStream(StreamJob):
         )
 
     def _book(self, batch: DataFrame, revision: int) -> None:
-        orders, visits, days = (self.warehouse.revised(spec) for spec in (LIVE_ORDERS, LIVE_VISITS, LIVE_DAYS))
+        orders, visits, days = map(self.warehouse.revised, self.revised_tables)
         arriving = ORDERS.current(batch).withColumnRenamed("business_date", "date")
         bookings = materialize(_bookings(arriving, orders.read(before=revision, matching=_order_ids(batch))))
         by_customers = bookings.where("customer_id IS NOT NULL")

@@ -16,7 +16,10 @@ from tillbook.streaming.job import StreamJob, instant_in
 
 WATCHED_ORDERS = TableSpec("watched_orders", "order_id bigint, created_at timestamp", key=("order_id",))
 WATCHED_PRINTS = TableSpec(
-    "watched_prints", "fulfilment_id string, order_id bigint, printed_at timestamp", key=("fulfilment_id",)
+    "watched_prints",
+    "fulfilment_id string, order_id bigint, printed_at timestamp",
+    key=("fulfilment_id",),
+    bucketed_by="fulfilment_id",
 )
 ORDER_STATES = TableSpec(
     "order_states", "order_id bigint, fulfilment_id string, wait_seconds bigint, state string", key=("order_id",)
@@ -33,6 +36,7 @@ class FulfilmentWatch(StreamJob):
 
     name = "fulfilment_watch"
     tables = (ORDERS.table, PRINT_ORDERS.table)
+    revised_tables = (ORDER_STATES,)
     match_within = timedelta(hours=24)
     overdue_after = timedelta(hours=72)
 
