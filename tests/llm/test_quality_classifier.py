@@ -59,6 +59,14 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert rows.score.mean() == pytest.approx(rows.quality.mean(), abs=0.02)
 
 
+def test_a_hundred_labels_are_enough_to_catch_most_junk(spark, data_root):
+    docs, labels = (read_table(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
+    classifier = fit_quality_classifier(docs, labels.where("doc_id % 3 = 0"), max_labelled=100)
+    rows = with_quality_scores(docs, classifier).join(labels.where("doc_id % 3 > 0"), "doc_id").toArrow().to_pandas()
+    assert rows.predicted[rows.quality == 1].mean() > 0.98
+    assert rows.predicted[rows.quality == 0].mean() < 0.15
+
+
 def test_odd_rows_and_labels_give_scores_that_depend_on_the_text_alone(spark):
     rows = [*odd_rows(), *((n, prose(n, 90).replace(" ", "$$$ " if n % 2 else " ")) for n in range(100, 300))]
     odd_labels = [(None, 1), (0, None), (11, 0), (11, 1), (10, 1), (999, 0)]

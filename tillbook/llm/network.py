@@ -8,6 +8,8 @@ import numpy as np
 
 _STEPS, _BATCH_ROWS = 3000, 256
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-3
+# Added to each input's spread. Blown up to unit size, many faint inputs would drown the few telling ones.
+_LEAST_SPREAD = 0.1
 _CALIBRATION_EVERY = 5
 _TEMPERATURES = np.geomspace(1 / 8, 8, 241)
 
@@ -41,7 +43,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32
     generator, inputs = np.random.default_rng(seed), features.shape[1]
     network = Network(
         mean=features.mean(axis=0) if len(labels) else np.zeros(inputs),
-        spread=features.std(axis=0) + 1e-3 if len(labels) else np.ones(inputs),
+        spread=features.std(axis=0) + _LEAST_SPREAD if len(labels) else np.ones(inputs),
         hidden_weights=generator.normal(0, inputs**-0.5, (inputs, hidden_units)),
         hidden_bias=np.zeros(hidden_units),
         output_weights=np.zeros(hidden_units),
@@ -54,15 +56,16 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int = 32
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least cross-entropy; 1 without rows.
+    """The divisor of the logits with the least cross-entropy.
 
-    The labels are softened by one imagined error, or a few rows that are all right would ask for certainty.
+    A log-normal prior keeps it near 1 where there are few rows; if all of them are right, they would ask for certainty.
     """
-    if not len(labels):
-        return 1.0
-    doubt = 1 / (len(labels) + 2)
-    targets = labels * (1 - 2 * doubt) + doubt
-    return float(min(_TEMPERATURES, key=lambda t: np.mean(np.logaddexp(0, logits / t) - targets * logits / t)))
+
+    def loss(temperature: float) -> float:
+        scaled = logits / temperature
+        return np.sum(np.logaddexp(0, scaled) - labels * scaled) + 2 * np.log(temperature) ** 2
+
+    return float(min(_TEMPERATURES, key=loss))
 
 
 def _train(network: Network, features: np.ndarray, labels: np.ndarray, generator: np.random.Generator) -> None:
