@@ -80,6 +80,7 @@ def corpus(spark):
     sources = ["web"] * 300 + [None] * 60 + ["tiny"] * 3
     is_table = [n % 10 == 0 or 300 <= n < 362 for n in range(len(sources))]
     texts = [prose(n, 150).replace(" ", " | " if table else " ") for n, table in enumerate(is_table)]
+    texts[1] = f"{prose(1, 60)}\n" + "This short text has one line that it says twice.\n" * 2
     rows = [(n, text, "en", source) for n, (text, source) in enumerate(zip(texts, sources, strict=True))]
     return frame(spark, "doc_id bigint, text string, lang string, source string", rows)
 

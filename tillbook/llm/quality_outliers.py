@@ -20,13 +20,14 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # The transformed statistics, each with the spread that is granted even where all documents agree. The logarithm
-# and the arcsine of the root make a length and a share about normal.
+# and the arcsine of the root make a length and a share about normal. Repetition is set against some imagined
+# further text, so that one line said twice does not condemn a short document.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.04,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.12,
+    "asin(sqrt(n_dup_lines / (n_lines + 10)))": 0.15,
+    "asin(sqrt(n_repeat_words / (n_words + 200)))": 0.12,
 }
 
 _WHOLE_CORPUS = 0
