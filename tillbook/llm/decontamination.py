@@ -23,7 +23,7 @@ from tillbook.llm.words import SPACE, Words, folding
 from tillbook.session import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes up to 50 bytes of memory for each byte of its windows.
+# An automaton takes up to 50 bytes of memory for each byte of its windows and their items' ids.
 MAX_WINDOW_BYTES = 4 * 2**20
 
 _NORMALISED = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
@@ -67,14 +67,15 @@ def _automata(
         width = min(window_words, len(words))
         for start in range(len(words) - width + 1 if words else 0):
             window = b" ".join([b"", *words[start : start + width], b""]).decode("latin-1")
+            if size >= max_window_bytes:
+                yield automaton
+                automaton, size = ahocorasick.Automaton(), 0
             if window not in automaton:
-                if size and size + len(window) > max_window_bytes:
-                    yield automaton
-                    automaton, size = ahocorasick.Automaton(), 0
                 automaton.add_word(window, (len(automaton), width, set()))
                 size += len(window)
             if item_id is not None:
                 automaton.get(window)[2].add(item_id)
+                size += len(item_id)
     yield automaton
 
 
