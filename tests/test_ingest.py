@@ -90,6 +90,7 @@ def test_a_night_takes_in_ingested_orders_and_refuses_a_weekend_whose_fetch_fail
         ],
     )
     run = replace(Run.backfill(raw.spark, raw.folder), days=DayRange.parse("2025-08-08", "2025-08-10"))
+    assert run.records(ORDER_ENDPOINT.kind).count() == 1
     ingest.ingest(run, raw.table("saved_responses"), ORDER_ENDPOINT)
     facts.load_order_facts(run)
     kpis.load_daily_kpis(run)

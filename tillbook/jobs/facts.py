@@ -15,7 +15,7 @@ from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts, payout_totals
 from tillbook.operators.sales import daily_order_summary
 from tillbook.operators.sessions import session_facts, session_id
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS, RecordKind
@@ -53,7 +53,12 @@ class Facts:
 
     def load(self, run: Run) -> LoadCounts:
         """Build the facts of the run's days and store the new ones."""
-        return self.store(run, self.build(run), run.records(self.source) if run.days.bounded else None)
+        counts, _ = concurrently(
+            run.spark,
+            lambda: self.store(run, self.build(run), run.records(self.source) if run.days.bounded else None),
+            lambda: run.quarantine(self.source),
+        )
+        return counts
 
     def store(self, run: Run, facts: DataFrame, records: DataFrame | None) -> LoadCounts:
         """Append the new facts and log the load. The days' unusable copies fail, whichever job met them first.
@@ -70,8 +75,11 @@ class Facts:
 
 
 def _order_facts(run: Run) -> DataFrame:
+    orders, products = concurrently(
+        run.spark, lambda: run.records(ORDERS, reread=True), lambda: materialize(run.current(PRODUCTS))
+    )
     customer_types = with_customer_type(run.order_history(reread=True)).where(run.days.covers("business_date"))
-    return order_facts(run.records(ORDERS, reread=True), run.current(PRODUCTS), customer_types)
+    return order_facts(orders, products, customer_types)
 
 
 def _session_facts(run: Run) -> DataFrame:

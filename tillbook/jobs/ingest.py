@@ -65,6 +65,7 @@ def ingest(run: Run, responses: DataFrame, endpoint: Endpoint) -> Ingested:
         lambda: store(warehouse.insert_only(layout.fetch_log(kind)), fetches),
         lambda: store(warehouse.quarantine(f"{endpoint.name}_responses"), rejects_in(unwrapped, endpoint)),
     )
+    run.forget_records()
     return Ingested(kind, table, usable.select(kind.id_field))
 
 

@@ -119,6 +119,10 @@ class Run:
 
         return self._once(f"unusable {kind.table}", put_aside)
 
+    def forget_records(self) -> None:
+        """Screen the sources anew from here on, because more has been ingested."""
+        self._results.clear()
+
     def _once[T](self, name: str, compute: Callable[[], T]) -> T:
         """The result of ``compute``, which only the first of the jobs that ask for it runs."""
         with self._locks.setdefault(name, threading.Lock()):
