@@ -71,10 +71,8 @@ def rotated_perspectives(
     order = ["unnumbered", "turn", "speaker", "text"]
     turns = in_parts(turns, ["conversation"], order, part_turns)
     participant = F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker"))
-    parts = (
-        turns.repartition("conversation", "part")
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.collect_set(participant).alias("own"))
+    parts = turns.groupBy("conversation", "part").agg(
+        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.collect_set(participant).alias("own")
     )
     rendered = F.transform("turns", lambda turn: _rendered_turn(turn, system_speakers, template))
     viewed = _with_perspectives(parts, turns.select("conversation", "part", participant.alias("perspective")))
