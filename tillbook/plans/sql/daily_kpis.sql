@@ -1,4 +1 @@
-SELECT * FROM computed_kpis ANTI JOIN (
-    SELECT (CASE WHEN json_valid(properties_json) THEN properties_json END) ->> '$.ID.title[0].text.content' AS title
-    FROM kpi_pages
-) ON title = strftime(date, 'KPIs for %B %d, %Y')
+SELECT * FROM computed_kpis ANTI JOIN kpi_titles ON title = strftime(date, 'KPIs for %B %d, %Y')

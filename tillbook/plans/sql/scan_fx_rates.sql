@@ -1,4 +1,3 @@
-SELECT request_date AS quote_date, coalesce(try_cast(quote ->> '$.rates.EUR' AS DECIMAL(18, 6)), 0) AS exchange_rate
-FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS quote FROM fx_responses)
-WHERE json_type(quote, '$.rates') = 'OBJECT'
-QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetch_seq DESC) = 1
+SELECT quote_date, exchange_rate
+FROM valid_quotes
+QUALIFY row_number() OVER (PARTITION BY quote_date ORDER BY fetch_seq DESC) = 1

@@ -1,7 +1,7 @@
 -- Payout copies of the table and of the responses, with the reason why a copy is unusable.
 WITH copies AS (
-    SELECT DISTINCT 'table' AS origin, 0 AS place, fetch_seq, id, legacy_resource_id AS payout_id, issued_at, status,
-        transaction_type, summary.charges_gross.currency_code AS currency_code,
+    SELECT DISTINCT 'table' AS origin, 0 AS place, fetch_seq, fetched_at, id, legacy_resource_id AS payout_id,
+        issued_at, status, transaction_type, summary.charges_gross.currency_code AS currency_code,
         [
             net.amount, summary.charges_gross.amount, summary.charges_fee.amount,
             summary.refunds_fee_gross.amount, summary.refunds_fee.amount,
@@ -11,7 +11,7 @@ WITH copies AS (
         ] AS amounts
     FROM store_payouts
     UNION ALL
-    SELECT 'response', place, fetch_seq, doc ->> '$.node.id', doc ->> '$.node.legacyResourceId',
+    SELECT 'response', place, fetch_seq, fetched_at, doc ->> '$.node.id', doc ->> '$.node.legacyResourceId',
         doc ->> '$.node.issuedAt', doc ->> '$.node.status', doc ->> '$.node.transactionType',
         doc ->> '$.node.summary.chargesGross.currencyCode',
         [doc ->> '$.node.net.amount'] || [
