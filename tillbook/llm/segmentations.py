@@ -29,6 +29,8 @@ from tillbook.llm.tasks import per_text, ship_package
 
 SAMPLES = 3
 
+# A lattice and its draws take about 80 times the memory of their text.
+_SLICE_BYTES = 2**20
 _SEGMENTATIONS = """array<struct<
     piece_ids array<int>, log_probability double, perturbed double, log_inclusion double, round_trip boolean>>"""
 
@@ -49,7 +51,9 @@ def with_sampled_segmentations(
     if samples < 1:
         raise ValueError("At least one sample is needed.")
     pieces = _shared_pieces(docs.sparkSession, model_file)
-    sample = per_text(docs.sparkSession, lambda *row: _sample(pieces(), samples, alpha, *row), _SEGMENTATIONS)
+    sample = per_text(
+        docs.sparkSession, lambda *columns: _sample(pieces(), samples, alpha, *columns), _SEGMENTATIONS, _SLICE_BYTES
+    )
     return docs.withColumn("segmentations", sample("text", F.xxhash64(key, F.lit(seed))))
 
 
