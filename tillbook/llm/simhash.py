@@ -126,14 +126,10 @@ def _spanning_links(distinct: DataFrame, max_distance: int, cell_size: int) -> D
     ranked = distinct.withColumn("rank", gray_rank(F.col("fingerprint")))
     entries = in_parts(ranked.select(F.explode(buckets).alias("bucket"), "rank"), ["bucket"], ["rank"], cell_size)
     bits = F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", 1))
-    cells = (
-        entries.repartition("bucket", "part")
-        .groupBy("bucket", "part")
-        .agg(
-            F.sort_array(F.collect_list("rank")).alias("ranks"),
-            F.bit_and(bits).alias("ones"),
-            F.bit_and(F.bitwise_not(bits)).alias("zeros"),
-        )
+    cells = entries.groupBy("bucket", "part").agg(
+        F.sort_array(F.collect_list("rank")).alias("ranks"),
+        F.bit_and(bits).alias("ones"),
+        F.bit_and(F.bitwise_not(bits)).alias("zeros"),
     )
     within = cells.where(F.size("ranks") > 1).select("ranks", F.lit(0).alias("n_seekers"))
     searches = within.unionByName(_cell_pairs(cells, max_distance))
