@@ -52,8 +52,10 @@ def in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     large = materialize(rows.groupBy(*keys).count().where(F.col("count") > part_rows).select(*keys))
     if not (n_large := large.count()):
         return rows.withColumn("part", F.lit(0).cast("bigint"))
-    large = join_side(large, n_large)
-    numbered = with_running_totals(rows.join(large, list(keys), "semi"), keys, order, part=sum_of(F.lit(1)))
+    large, origin = join_side(large, n_large), unused_name(rows, "origin")
+    # The partition that a row comes from breaks ties, so that even identical rows are spread out.
+    of_large = rows.withColumn(origin, F.spark_partition_id()).join(large, list(keys), "semi")
+    numbered = with_running_totals(of_large, keys, [*order, origin], part=sum_of(F.lit(1))).drop(origin)
     return numbered.withColumn("part", F.expr(f"(part - 1) div {part_rows}")).unionByName(
         rows.join(large, list(keys), "anti").withColumn("part", F.lit(0))
     )
