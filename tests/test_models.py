@@ -174,6 +174,13 @@ def test_a_robust_estimate_is_barely_moved_by_a_few_wild_rows(spark):
     assert examples.select(learn_estimate(examples, "orders", robust=True)).first()[0] == pytest.approx(101, abs=3)
 
 
+@pytest.mark.parametrize(("days", "orders", "usual"), [(1, "5", 5), (40, "5", 5), (40, "if(id = 0, 1, 0)", 0)])
+def test_a_robust_estimate_takes_days_that_hardly_differ(spark, days, orders, usual):
+    examples = spark.range(days).select(F.expr(orders).alias("orders"), *features([F.sqrt("id"), F.lit(0)]))
+    estimate = learn_estimate(examples, "orders", robust=True)
+    assert examples.select(estimate).first()[0] == pytest.approx(usual, abs=0.2)
+
+
 @pytest.mark.parametrize("store_name", ["awkward", "one order", "empty"])
 def test_every_model_answers_whatever_the_store(spark, awkward, make_raw, store_name):
     raw = awkward if store_name == "awkward" else make_raw(

@@ -11,6 +11,7 @@ from tests.builders import kpi_page, order, print_order, shipping
 from tests.compare import rows_of, texts_of
 from tillbook.jobs import exports, kpis, restatement
 from tillbook.jobs.run import Run
+from tillbook.plans.kpis import restate_reports
 from tillbook.sinks import layout, reports
 from tillbook.sinks.pages import PageFiles
 
@@ -87,3 +88,8 @@ def test_restating_pages_touches_only_the_stored_days_asked_for(make_raw):
     restatement.restate_days(run)
     assert in_force() == ["2025-07-05 0.00 retry_failed", "2025-08-08 10.00 restated", "2025-08-10 10.00 restated"]
     assert rows_of(run.warehouse.read(layout.DAY_ALERTS), "date", "reason") == [(before_any_order, "missing_data")]
+
+
+def test_a_store_without_days_has_nothing_to_restate(make_raw):
+    raw = make_raw()
+    assert rows_of(restate_reports(raw.spark, raw.folder)) == []
