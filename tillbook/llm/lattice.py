@@ -20,10 +20,12 @@ from tillbook.llm.words import scrambled
 
 UNIT_END = 0
 
+_MAX_CHARACTER_BYTES = 4
 _SPACE_MARK = "▁"
 # Doubled space, tab, ligature and capital: a model that normalises text would change one of them.
 _NORMALISATION_PROBE = "a  \tﬁB"
-_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+# Multiplier and increment of Knuth's 64-bit linear congruential generator.
+_MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
 
 class Pieces:
@@ -80,6 +82,7 @@ def _trie(spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             children[states[prefix[:-1]], prefix[-1]] = state
     piece_at = np.full(len(states), -1, np.int32)
     piece_at[[states[spelling] for spelling in spellings]] = np.arange(len(spellings))
+    piece_at[0] = -1
     return children, piece_at
 
 
@@ -113,42 +116,47 @@ class Lattice:
 
         # Nodes are numbered by the bytes left in their unit, so that a pass from the ends works on whole slices.
         left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
-        position = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable").astype(np.int32)
-        node_at = np.zeros(len(data) + 1, np.int32)
+        position = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
+        node_at = np.zeros(len(data) + 1, np.int64)
         node_at[position] = np.arange(1, len(data) + 1)
-        self._unit_nodes = node_at[bounds[:-1]][units.indices.to_numpy()]
-        self._add_edges(pieces, data, position, left[position].astype(np.int32), node_at)
+        self._unit_nodes = node_at.take(bounds[:-1]).take(units.indices.to_numpy())
+        self._unit_places = places(self.first_unit).view(np.uint64)
+        # An edge that reaches the start of the next unit has reached the end of its own.
+        node_at[bounds] = UNIT_END
+        self._add_edges(pieces, data, position, left, node_at)
         self._weigh_edges(alpha * pieces.log_probabilities, offsets_of(np.bincount(left)[1:]) + 1)
 
     def _add_edges(
         self, pieces: Pieces, data: np.ndarray, position: np.ndarray, left: np.ndarray, node_at: np.ndarray
     ) -> None:
         found, is_spelt = [], np.zeros(len(data), bool)
-        walking, states = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int64)
+        starts, states = np.arange(len(data)), pieces.children[0].take(data).astype(np.int64)
         for length in count(1):
-            states = pieces.children.take(states * 256 + data[position[walking] + length - 1]).astype(np.int64)
-            piece = pieces.piece_at[states]
-            hits = np.flatnonzero((states > 0) & (piece >= 0))
-            found.append((length, walking[hits], piece[hits]))
-            is_spelt[walking[hits[pieces.is_character[piece[hits]]]]] = True
-            going_on = np.flatnonzero((states > 0) & (left[walking] > length))
-            walking, states = walking[going_on], states[going_on]
-            if not len(walking):
+            piece = pieces.piece_at.take(states)
+            hits = np.flatnonzero(piece >= 0)
+            matched, piece = starts.take(hits), piece.take(hits)
+            found.append((length, matched, piece))
+            if length <= _MAX_CHARACTER_BYTES:
+                is_spelt[matched[pieces.is_character.take(piece)]] = True
+            going_on = np.flatnonzero((states > 0) & (left.take(starts) > length))
+            if not len(going_on):
                 break
+            starts = starts.take(going_on)
+            states = pieces.children.take(states.take(going_on) * 256 + data[length:].take(starts)).astype(np.int64)
         unspelt = np.flatnonzero(~is_spelt)
-        found.insert(0, (1, unspelt, pieces.byte_ids[data[position[unspelt]]]))
-
-        degrees = np.bincount(np.concatenate([starts for _, starts, _ in found]) + 1, minlength=len(data) + 1)
-        self.first_edge = offsets_of(degrees)
-        self.source = np.repeat(np.arange(len(degrees), dtype=np.int32), degrees)
-        self.piece, self.target = np.empty_like(self.source), np.empty_like(self.source)
-        free = self.first_edge[1:-1].copy()
+        found.insert(0, (1, unspelt, pieces.byte_ids.take(data[unspelt])))
+
+        degrees = np.bincount(np.concatenate([starts for _, starts, _ in found]), minlength=len(data))
+        self.first_edge = np.append(0, offsets_of(degrees.take(position)))
+        self.source = owners(self.first_edge)
+        self.piece, self.target = np.empty(len(self.source), np.int32), np.empty_like(self.source)
+        free = np.empty(len(data), np.int64)
+        free[position] = self.first_edge[1:-1]
         # Long pieces are the likely ones, so a draw finds its edge soonest if they come first.
         for length, starts, piece in reversed(found):
-            edges = free[starts]
+            edges = free.take(starts)
             free[starts] = edges + 1
-            self.piece[edges] = piece
-            self.target[edges] = np.where(left[starts] > length, node_at[position[starts] + length], UNIT_END)
+            self.piece[edges], self.target[edges] = piece, node_at[length:].take(starts)
 
     def _weigh_edges(self, scores: np.ndarray, levels: np.ndarray) -> None:
         to_the_end = np.zeros(len(self.first_edge) - 1)
@@ -156,9 +164,10 @@ class Lattice:
         for low, high in pairwise(levels.tolist()):
             edges = slice(self.first_edge[low], self.first_edge[high])
             starts, node = self.first_edge[low:high] - edges.start, self.source[edges] - low
-            weights = scores[self.piece[edges]] + to_the_end[self.target[edges]]
-            best = np.maximum.reduceat(weights, starts)
-            gaps = weights - best[node]
+            weights = scores.take(self.piece[edges]) + to_the_end.take(self.target[edges])
+            best = weights.take(starts)
+            np.maximum.at(best, node, weights)
+            gaps = weights - best.take(node)
             # Summed apart from the best edge, even a tiny alternative keeps that edge's probability below 1.
             others = np.log1p(np.bincount(node, np.exp(gaps) * (gaps < 0)) + (np.bincount(node, gaps == 0) - 1))
             self.log_probability[edges] = gaps - others[node]
@@ -168,25 +177,28 @@ class Lattice:
 
     def draw(self, seeds: np.ndarray) -> Draw:
         """Sample every text's segmentation. It depends on the text and its unsigned 64-bit seed alone."""
-        noise = scrambled(scrambled(seeds)[owners(self.first_unit)] + places(self.first_unit).astype(np.uint64))
+        noise = scrambled(np.repeat(scrambled(seeds), np.diff(self.first_unit)) + self._unit_places)
         units, nodes = np.arange(len(self._unit_nodes)), self._unit_nodes
         steps, lengths = [], np.zeros(len(units), np.int32)
         while len(units):
-            noise += _GOLDEN_STEP
-            edges = self.first_edge[nodes]
-            rest = (scrambled(noise) >> 11).view(np.int64) * 2.0**-53 - self._share[edges]
+            edges = self.first_edge.take(nodes)
+            rest = (noise >> 11).view(np.int64) * 2.0**-53 - self._share.take(edges)
             undecided = np.flatnonzero(rest >= 0)
+            tried, rest = edges.take(undecided), rest.take(undecided)
             while len(undecided):
-                edges[undecided] += 1
-                rest[undecided] -= self._share[edges[undecided]]
-                undecided = undecided[rest[undecided] >= 0]
+                tried += 1
+                edges[undecided] = tried
+                rest -= self._share.take(tried)
+                still = np.flatnonzero(rest >= 0)
+                undecided, tried, rest = undecided.take(still), tried.take(still), rest.take(still)
             steps.append((units, edges))
             lengths[units] = len(steps)
-            nodes = self.target[edges]
+            nodes = self.target.take(edges)
             going_on = np.flatnonzero(nodes != UNIT_END)
-            units, nodes, noise = units[going_on], nodes[going_on], noise[going_on]
+            units, nodes = units.take(going_on), nodes.take(going_on)
+            noise = noise.take(going_on) * _MULTIPLIER + _INCREMENT
         unit_offsets = offsets_of(lengths)
         path = np.empty(unit_offsets[-1], np.int64)
         for step, (units, edges) in enumerate(steps):
-            path[unit_offsets[units] + step] = edges
+            path[step:][unit_offsets.take(units)] = edges
         return Draw(path, unit_offsets)

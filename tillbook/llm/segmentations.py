@@ -143,7 +143,7 @@ class _Search:
     def _push_departures(self, departures: _Departures, ceiling: float) -> None:
         _, log_steps, low, high = departures
         if leaving := -math.expm1(log_steps[low:high].sum()):
-            self._push(departures, log_steps[:low].sum() + math.log(leaving), ceiling)
+            self._push(departures, log_steps[:low].sum().item() + math.log(leaving), ceiling)
 
     def _split(self, departures: _Departures, value: float) -> np.ndarray:
         """Choose the prefix that holds the set's highest value, and put the rest of the set on the agenda."""
@@ -151,14 +151,16 @@ class _Search:
         surprise = -log_steps[low:high].cumsum()
         drawn = -math.log1p(self._random.random() * math.expm1(-surprise[-1]))
         step = low + int(min(surprise.searchsorted(drawn, "right"), surprise.searchsorted(surprise[-1])))
-        others = [edge for edge in self._edges_from(self._lattice.source[path[step]]) if edge != path[step]]
-        chosen, so_far = self._choose(others), log_steps[:step].sum()
+        taken = path.item(step)
+        others = [edge for edge in self._edges_from(self._lattice.source.item(taken)) if edge != taken]
+        chosen, so_far = self._choose(others), log_steps[:step].sum().item()
         for edge in others:
             if edge != chosen:
-                self._push(_Prefix(np.append(path[:step], edge)), so_far + self._lattice.log_probability[edge], value)
+                prefix = _Prefix(np.concatenate((path[:step], [edge])))
+                self._push(prefix, so_far + self._lattice.log_probability.item(edge), value)
         self._push_departures(departures._replace(high=step), value)
         self._push_departures(departures._replace(low=step + 1), value)
-        return np.append(path[:step], chosen)
+        return np.concatenate((path[:step], [chosen]))
 
     def _completed(self, prefix: np.ndarray, draw: Draw) -> np.ndarray:
         """The best perturbed path with this prefix. It is distributed like any draw, so an unused one supplies it."""
@@ -171,10 +173,12 @@ class _Search:
         return np.concatenate([prefix, np.array(rest_of_unit, np.int64), later_units])
 
     def _edges_from(self, node: int) -> range:
-        return range(self._lattice.first_edge[node], self._lattice.first_edge[node + 1])
+        return range(*self._lattice.first_edge[node : node + 2].tolist())
 
     def _choose(self, edges: list[int]) -> int:
-        weights = self._lattice.log_probability[edges].tolist()
+        if len(edges) == 1:
+            return edges[0]
+        weights = list(map(self._lattice.log_probability.item, edges))
         best = max(weights)
         return self._random.choices(edges, [math.exp(weight - best) for weight in weights])[0]
 
