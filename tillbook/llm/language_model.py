@@ -181,7 +181,7 @@ def _head_of(frequent: pa.Table, mass_of_spelling: np.ndarray) -> _Head:
 def _weight_changes(
     head: Broadcast[_Head], start: Broadcast[MaxentModel], rate: float, slices: Iterator[pa.Array]
 ) -> tuple[int, np.ndarray]:
-    model, n_tokens = replace(start.value, weights=start.value.weights.copy()), 0
+    model, n_tokens = start.value.copy(), 0
     for tokens in map(_Tokens.of, slices):
         model.learn(tokens.offsets, head.value.look_up(tokens)[0][tokens.positions], rate)
         n_tokens += len(tokens.positions)
@@ -193,7 +193,8 @@ def _partial_scores(head: Broadcast[_Head], maxent: Broadcast[MaxentModel], text
     tokens = _Tokens.of(texts)
     symbols, counts = head.value.look_up(tokens)
     symbols, text = symbols[tokens.positions], owners(tokens.offsets)
-    log_context = maxent.value.log10_probabilities(tokens.offsets, symbols) - np.log10(head.value.masses)[symbols]
+    log_context = maxent.value.copy().log10_probabilities(tokens.offsets, symbols)
+    log_context -= np.log10(head.value.masses)[symbols]
     rare = np.flatnonzero((counts == 0)[tokens.positions])
     rare_offsets = np.searchsorted(rare, tokens.offsets)
     return struct_array(

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
 from tillbook.llm.ragged import places
-from tillbook.llm.words import scrambled
 
 CLASSES = 32
 SYMBOLS = CLASSES * CLASSES
@@ -24,6 +24,9 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 _BATCH = 2048
 _DAMPING = 8
 _LOGIT_LIMIT = 60
+_ROW = np.dtype((np.void, 4 * CLASSES))
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint32(0x9E3779B9)
 
 
 @dataclass(frozen=True)
@@ -45,55 +48,65 @@ class MaxentModel:
         priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(priors, np.zeros((len(FEATURES) * rows_per_feature, CLASSES), np.float32))
 
+    def copy(self) -> MaxentModel:
+        """The model with weights of its own, placed so that no row straddles more cache lines than it must."""
+        space = np.empty(self.weights.nbytes + _ROW.itemsize, np.uint8)
+        weights = space[-space.ctypes.data % _ROW.itemsize :][: self.weights.nbytes].view(np.float32)
+        weights[:] = self.weights.ravel()
+        return MaxentModel(self.priors, weights.reshape(self.weights.shape))
+
     def log10_probabilities(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Of each symbol of several sequences, given those before it in its sequence."""
         result = np.zeros(len(symbols))
-        for softmax, rows, outcomes in self._choices(offsets, symbols):
-            for start in range(0, len(symbols), _BATCH):
-                batch = slice(start, start + _BATCH)
-                odds, totals = self._odds(softmax[batch], rows[:, batch])
-                result[batch] += np.log10(odds[np.arange(len(odds)), outcomes[batch]] / totals.astype(np.float64))
+        for batch, _, outcomes, odds, totals in self._choices(_events(offsets, symbols)):
+            result[batch] += np.log10(odds.take(np.arange(len(odds)) * CLASSES + outcomes) / totals.astype(np.float64))
         return result
 
     def learn(self, offsets: np.ndarray, symbols: np.ndarray, rate: float) -> None:
-        """Raise the likelihood of the sequences by one pass of gradient steps, in place.
+        """Raise the likelihood of the sequences by one pass of gradient steps over random batches, in place.
 
-        A batch takes symbols from all over the sequences. A row moves by about the mean of its gradients in the
-        batch, not their sum, so that frequent features do not overshoot.
+        A row's gradient is the outcomes seen with it less the outcomes expected. The former are all counted. Where a
+        row occurs several times in a batch, one of them stands for the expectations of all, which is unbiased and
+        lets whole rows be written at once. Steps shrink with that count, so frequent features do not overshoot.
+        """
+        order = np.random.default_rng(len(symbols)).permutation(len(symbols))
+        whole_rows, tally = self.weights.view(_ROW).ravel(), np.zeros(len(self.weights), np.int16)
+        for _, rows, outcomes, odds, totals in self._choices(_events(offsets, symbols).take(order, axis=0)):
+            np.add.at(tally, rows.ravel(), np.int16(1))
+            counts = tally.take(rows).astype(np.float32)
+            tally.fill(0)
+            steps = rate / (counts + _DAMPING)
+            for row, share in zip(rows, steps * counts / totals, strict=True):
+                moved = self.weights.take(row, axis=0)
+                moved -= np.einsum("ij,i->ij", odds, share)
+                whole_rows.put(row, moved.view(_ROW))
+            np.add.at(self.weights.ravel(), (rows * CLASSES + outcomes).ravel(), steps.ravel())
+
+    def _choices(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of choices: their events' positions, each feature's rows, the outcomes, all odds and their totals.
+
+        All choices of a class come first, then those of a member class by class, so that few rows are in use at once.
         """
-        batches = -(-len(symbols) // _BATCH)
-        # Seen as complex numbers, the weights are updated two at a time.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(CLASSES // 2)
-        for softmax, all_rows, outcomes in self._choices(offsets, symbols):
-            for start in range(batches):
-                batch = slice(start, None, batches)
-                rows = np.ascontiguousarray(all_rows[:, batch])
-                odds, totals = self._odds(softmax[batch], rows)
-                gradients = odds / -totals[:, None]
-                gradients[np.arange(len(odds)), outcomes[batch]] += 1
-                steps = (rate / (np.bincount(rows.ravel())[rows] + _DAMPING)).astype(np.float32)
-                for row, step in zip(rows, steps, strict=True):
-                    cells = (row * len(columns))[:, None] + columns
-                    np.add.at(pairs, cells.ravel(), (gradients * step[:, None]).view(np.complex64).ravel())
-
-    def _choices(self, offsets: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the choice of class and then of member: the softmax, the features' rows and the outcome."""
-        place, rows_per_feature = places(offsets), len(self.weights) // len(FEATURES)
-        contexts = np.zeros((len(FEATURES), len(symbols)), np.int64)
-        for context, gaps in zip(contexts, FEATURES, strict=True):
-            for gap in gaps:
-                context[:] = context * (SYMBOLS + 1) + np.where(place >= gap, np.roll(symbols, gap), SYMBOLS)
-        classes, members = np.divmod(symbols, CLASSES)
-        for softmax, outcomes in ((np.full_like(classes, CLASSES), classes), (classes, members)):
-            rows = np.empty_like(contexts)
-            for feature, context in enumerate(contexts):
-                hashes = (scrambled((context * (CLASSES + 1) + softmax).view(np.uint64)) >> 32).view(np.int64)
-                rows[feature] = feature * rows_per_feature + (hashes * rows_per_feature >> 32)
-            yield softmax, rows, outcomes
-
-    def _odds(self, softmax: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.priors.take(softmax, axis=0)
-        for row in rows:
-            logits += self.weights.take(row, axis=0)
-        odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        rows_per_feature = len(self.weights) // len(FEATURES)
+        first_rows = np.arange(len(FEATURES))[:, None] * rows_per_feature
+        by_class = np.argsort((events[:, -1] // CLASSES).astype(np.uint8), kind="stable")
+        for of_member, order in enumerate((np.arange(len(events)), by_class)):
+            for batch in np.split(order, range(_BATCH, len(order), _BATCH)):
+                columns = events.take(batch, axis=0).T.copy()
+                classes, members = np.divmod(columns[-1], CLASSES)
+                softmax, outcomes = (classes, members) if of_member else (np.full_like(classes, CLASSES), classes)
+                hashes = (columns[:-1] * (CLASSES + 1) + softmax) * _GOLDEN_RATIO
+                rows = (hashes.astype(np.int64) * rows_per_feature >> 32) + first_rows
+                logits = self.priors.take(softmax, axis=0)
+                for row in rows:
+                    logits += self.weights.take(row, axis=0)
+                odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+                yield batch, rows, outcomes, odds, np.einsum("ij->i", odds)
+
+
+def _events(offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """One row per symbol: the number of each feature's context, then the symbol. ``SYMBOLS`` pads the start."""
+    symbols, place = symbols.astype(np.uint32), places(offsets)
+    earlier = {gap: np.where(place >= gap, np.roll(symbols, gap), SYMBOLS) for gap in set(chain(*FEATURES))}
+    contexts = (sum(earlier[gap] * (SYMBOLS + 1) ** power for power, gap in enumerate(gaps)) for gaps in FEATURES)
+    return np.column_stack([*contexts, symbols])
