@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -88,6 +89,25 @@ def test_a_sample_depends_on_key_and_seed_alone(spark, model_file):
     assert sampled(docs.where("doc_id = 9")).first() != sampled(docs.where("doc_id = 9"), seed=1).first()
 
 
+@pytest.mark.parametrize("character", "a -")
+def test_a_long_run_of_one_character_has_exact_probabilities(spark, model_file, processor, character):
+    text, harmonic = character * 20_000, sum(1 / rank for rank in range(1, len(processor) + 1))
+
+    def score(piece: int) -> float:
+        return -math.log((piece + 1) * harmonic)
+
+    marked, totals = processor.normalize(text), [0.0]
+    for end in range(1, len(marked) + 1):
+        last_pieces = ((start, processor.piece_to_id(marked[start:end])) for start in range(max(end - 16, 0), end))
+        totals.append(np.logaddexp.reduce([totals[start] + score(piece) for start, piece in last_pieces if piece]))
+
+    [row] = with_sampled_segmentations(documents(spark, [(1, text)]), model_file).collect()
+    assert len({tuple(each.piece_ids) for each in row.segmentations}) == 3
+    for each in row.segmentations:
+        assert processor.decode(each.piece_ids) == text
+        assert each.log_probability == pytest.approx(sum(map(score, each.piece_ids)) - totals[-1])
+
+
 def test_decoding_agrees_with_the_library(spark, model_file, processor):
     encoded = [processor.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]
     lists = frame(spark, "ids array<int>", [(ids,) for ids in [*encoded, None, [None, 272]]])

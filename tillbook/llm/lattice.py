@@ -2,11 +2,13 @@
 
 A segmentation's probability is proportional to the product of its pieces' probabilities. Texts are cut wherever
 no piece could reach across, which leaves short units that are segmented independently, and each distinct unit
-gets one lattice.
+gets one lattice. Array operations advance all units together. They do not pay for the odd very long unit, such
+as a run of spaces, which plain loops finish.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -21,11 +23,14 @@ from tillbook.llm.words import scrambled
 UNIT_END = 0
 
 _MAX_CHARACTER_BYTES = 4
+_SHORT_UNIT_BYTES = 256
+_FEW_UNITS = 64
+_NODES_AT_ONCE = 2**14
 _SPACE_MARK = "▁"
 # Doubled space, tab, ligature and capital: a model that normalises text would change one of them.
 _NORMALISATION_PROBE = "a  \tﬁB"
 # Multiplier and increment of Knuth's 64-bit linear congruential generator.
-_MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
+_MULTIPLIER, _INCREMENT = 6364136223846793005, 1442695040888963407
 
 
 class Pieces:
@@ -161,26 +166,41 @@ class Lattice:
     def _weigh_edges(self, scores: np.ndarray, levels: np.ndarray) -> None:
         to_the_end = np.zeros(len(self.first_edge) - 1)
         self.log_probability = np.empty(len(self.piece))
-        for low, high in pairwise(levels.tolist()):
-            edges = slice(self.first_edge[low], self.first_edge[high])
-            starts, node = self.first_edge[low:high] - edges.start, self.source[edges] - low
-            weights = scores.take(self.piece[edges]) + to_the_end.take(self.target[edges])
-            best = weights.take(starts)
-            np.maximum.at(best, node, weights)
-            gaps = weights - best.take(node)
-            # Summed apart from the best edge, even a tiny alternative keeps that edge's probability below 1.
-            others = np.log1p(np.bincount(node, np.exp(gaps) * (gaps < 0)) + (np.bincount(node, gaps == 0) - 1))
-            self.log_probability[edges] = gaps - others[node]
-            to_the_end[low:high] = best + others
+        near_ends = levels[: _SHORT_UNIT_BYTES + 1].tolist()
+        for low, high in pairwise(near_ends):
+            to_the_end[low:high] = self._weigh_nodes(low, high, scores, to_the_end)
+        self._sum_node_by_node(near_ends[-1], scores, to_the_end)
+        for low, high in pairwise([*range(near_ends[-1], len(to_the_end), _NODES_AT_ONCE), len(to_the_end)]):
+            self._weigh_nodes(low, high, scores, to_the_end)
         self._share = np.exp(self.log_probability)
         self._share[self.first_edge[2:] - 1] = np.inf
 
+    def _weigh_nodes(self, low: int, high: int, scores: np.ndarray, to_the_end: np.ndarray) -> np.ndarray:
+        """Weigh the edges of nodes whose targets have their sums in ``to_the_end``, and return the nodes' own sums."""
+        edges = slice(self.first_edge[low], self.first_edge[high])
+        starts, node = self.first_edge[low:high] - edges.start, self.source[edges] - low
+        weights = scores.take(self.piece[edges]) + to_the_end.take(self.target[edges])
+        best = weights.take(starts)
+        np.maximum.at(best, node, weights)
+        gaps = weights - best.take(node)
+        # Summed apart from the best edge, even a tiny alternative keeps that edge's probability below 1.
+        others = np.log1p(np.bincount(node, np.exp(gaps) * (gaps < 0)) + (np.bincount(node, gaps == 0) - 1))
+        self.log_probability[edges] = gaps - others[node]
+        return best + others
+
+    def _sum_node_by_node(self, first_node: int, scores: np.ndarray, to_the_end: np.ndarray) -> None:
+        total, score, piece, target = to_the_end.data, scores.data, self.piece.data, self.target.data
+        for node, edges in enumerate(pairwise(self.first_edge[first_node:].data), first_node):
+            weights = [score[piece[edge]] + total[target[edge]] for edge in range(*edges)]
+            best = max(weights)
+            total[node] = best + math.log(sum([math.exp(weight - best) for weight in weights]))
+
     def draw(self, seeds: np.ndarray) -> Draw:
         """Sample every text's segmentation. It depends on the text and its unsigned 64-bit seed alone."""
         noise = scrambled(np.repeat(scrambled(seeds), np.diff(self.first_unit)) + self._unit_places)
         units, nodes = np.arange(len(self._unit_nodes)), self._unit_nodes
         steps, lengths = [], np.zeros(len(units), np.int32)
-        while len(units):
+        while len(units) > _FEW_UNITS:
             edges = self.first_edge.take(nodes)
             rest = (noise >> 11).view(np.int64) * 2.0**-53 - self._share.take(edges)
             undecided = np.flatnonzero(rest >= 0)
@@ -197,8 +217,23 @@ class Lattice:
             going_on = np.flatnonzero(nodes != UNIT_END)
             units, nodes = units.take(going_on), nodes.take(going_on)
             noise = noise.take(going_on) * _MULTIPLIER + _INCREMENT
+        tails = list(map(self._rest_of_unit, nodes.tolist(), noise.tolist()))
+        lengths[units] = [len(steps) + len(tail) for tail in tails]
         unit_offsets = offsets_of(lengths)
         path = np.empty(unit_offsets[-1], np.int64)
+        for end, tail in zip(unit_offsets.take(units + 1), tails, strict=True):
+            path[end - len(tail) : end] = tail
         for step, (units, edges) in enumerate(steps):
             path[step:][unit_offsets.take(units)] = edges
         return Draw(path, unit_offsets)
+
+    def _rest_of_unit(self, node: int, noise: int) -> list[int]:
+        """The very edges that the array operations of ``draw`` would choose from here."""
+        first_edge, share, target, edges = self.first_edge.data, self._share.data, self.target.data, []
+        while node != UNIT_END:
+            edge, rest = first_edge[node], (noise >> 11) * 2.0**-53
+            while (rest := rest - share[edge]) >= 0:
+                edge += 1
+            edges.append(edge)
+            node, noise = target[edge], (noise * _MULTIPLIER + _INCREMENT) % 2**64
+        return edges
