@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import shutil
 import struct
-import zlib
 from itertools import accumulate
 from pathlib import Path
 
@@ -12,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.texts import documents, odd_rows, with_clashing_columns
+from tests.llm.texts import bitwise_crc32c, documents, odd_rows, with_clashing_columns
 from tillbook.llm.token_records import read_token_records, write_token_records
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -30,7 +29,7 @@ def payloads_in(path: Path) -> list[bytes]:
     """Read a shard from its first byte to its last, without the index."""
 
     def masked(data: bytes) -> int:
-        checksum = zlib.crc32(data)
+        checksum = bitwise_crc32c(data)
         return (checksum // 2**15 + checksum % 2**15 * 2**17 + 0xA282EAD8) % 2**32
 
     content, payloads = path.read_bytes(), []
@@ -76,6 +75,13 @@ def test_a_lost_attempt_is_ignored_and_damage_is_noticed(spark, folder):
         read_token_records(spark, folder).collect()
 
 
+def test_a_shard_that_was_cut_off_is_noticed(spark, folder):
+    shard = max(Path(folder, "records").iterdir())
+    shard.write_bytes(shard.read_bytes()[:-1])
+    with pytest.raises(PythonException, match="CorruptRecordError"):
+        read_token_records(spark, folder).collect()
+
+
 def test_a_large_end_id_widens_the_ids(spark, tokenizer_file, tmp_path):
     write_token_records(documents(spark, [(1, "a")]), str(tmp_path / "wide"), tokenizer_file, end_id=70_000)
     records = read_token_records(spark, str(tmp_path / "wide"), packed=True)

@@ -2,9 +2,9 @@
 
 A folder of records holds:
 
-- ``records/``: shard files. A record is the payload's length (8 bytes), the masked CRC-32 of that length
-  (4 bytes), the payload, and the masked CRC-32 of the payload (4 bytes), all little-endian. The payload is a
-  document's ids, of 2 bytes each if the vocabulary allows it and of 4 otherwise.
+- ``records/``: shard files. A record is the payload's length (8 bytes), the masked CRC-32C of that length
+  (4 bytes), the payload, and the masked CRC-32C of the payload (4 bytes), all little-endian, as in TFRecord files.
+  The payload is a document's ids, of 2 bytes each if the vocabulary allows it and of 4 otherwise.
 - ``index/``: Parquet, one row per record, with its shard, byte offset and number of ids.
 - ``shards/``: Parquet, one row per shard, with its file and the number of ids before it. It is written last.
 
@@ -16,8 +16,7 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillbook import files
 from tillbook.llm.bpe import Encoder, shared_encoder
+from tillbook.llm.checksums import crc32c
 from tillbook.llm.ragged import binary_array, list_array, offsets_of
 from tillbook.llm.tasks import ship_package, slices_by_size, text_slices
 
@@ -48,15 +48,16 @@ class CorruptRecordError(ValueError):
     """A record's length or checksums do not match its content."""
 
 
-def masked_checksum(data: bytes) -> bytes:
-    """The CRC-32, rotated and shifted so that data which itself holds checksums is still checked well."""
-    checksum = zlib.crc32(data)
-    return _CHECKSUM.pack(((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF)
+def masked_checksums(messages: Sequence[bytes]) -> list[bytes]:
+    """Each CRC-32C, rotated and shifted so that data which itself holds checksums is still checked well."""
+    checksums = crc32c(messages)
+    return list(map(_CHECKSUM.pack, ((checksums >> 15 | checksums << 17) + _MASK_DELTA).tolist()))
 
 
-def framed(payload: bytes) -> bytes:
-    length = _LENGTH.pack(len(payload))
-    return b"".join((length, masked_checksum(length), payload, masked_checksum(payload)))
+def framed(payloads: Sequence[bytes]) -> list[bytes]:
+    lengths = [_LENGTH.pack(len(payload)) for payload in payloads]
+    parts = zip(lengths, masked_checksums(lengths), payloads, masked_checksums(payloads), strict=True)
+    return list(map(b"".join, parts))
 
 
 def write_token_records(
@@ -132,7 +133,7 @@ def _write_shard(
         for docs in chain([first], slices):
             offsets, ids = encoder().encode(docs["text"])
             ids, end = ids.astype(f"<u{id_bytes}"), end_id.to_bytes(id_bytes, "little")
-            records = [framed(ids[start:stop].tobytes() + end) for start, stop in pairwise(offsets)]
+            records = framed([ids[start:stop].tobytes() + end for start, stop in pairwise(offsets)])
             n_tokens = np.diff(offsets) + 1
             index = {
                 "doc_id": docs["doc_id"],
@@ -169,9 +170,9 @@ def _fetch(folder: str, index: pa.RecordBatch) -> list[np.ndarray]:
     for name, wanted in by_file.items():
         with file_system.open_input_file(f"{path}/{name}") as file:
             for entry in wanted:
-                record = file.read_at(_FRAME_BYTES + entry["n_tokens"] * entry["id_bytes"], entry["offset"])
-                payload = record[_HEADER_BYTES : -_CHECKSUM.size]
-                if framed(payload) != record:
-                    raise CorruptRecordError(f"The record at byte {entry['offset']} of {name} is damaged.")
-                entry["ids"] = np.frombuffer(payload, f"<u{entry['id_bytes']}")
-    return [entry["ids"] for entry in entries]
+                entry["record"] = file.read_at(_FRAME_BYTES + entry["n_tokens"] * entry["id_bytes"], entry["offset"])
+    payloads = [entry["record"][_HEADER_BYTES : -_CHECKSUM.size] for entry in entries]
+    for entry, intact in zip(entries, framed(payloads), strict=True):
+        if entry["record"] != intact:
+            raise CorruptRecordError(f"The record at byte {entry['offset']} of {entry['file']} is damaged.")
+    return [np.frombuffer(payload, f"<u{entry['id_bytes']}") for entry, payload in zip(entries, payloads, strict=True)]
