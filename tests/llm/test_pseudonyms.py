@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, runs_python, with_clashing_columns
-from tillbook.llm.pseudonyms import permuted, with_pseudonyms
+from tillbook.llm.pseudonyms import date_format, permuted, with_pseudonyms
 
 KEY = "a key made up for the tests"
 
@@ -95,6 +95,28 @@ def test_equal_values_stay_linked_across_documents_and_layouts(replaced):
     assert replaced["2024-02-29T10:00"].text == f"{day}T10:00"
 
 
+def test_dates_with_slashes_keep_their_order_of_day_and_month(replace):
+    rows = replace(["1980-12-25", "25/12/1980", "12/25/1980", "1980/12/25", "03/04/1980", "31/02/1980"])
+    day = date.fromisoformat(rows["1980-12-25"].text)
+    assert day != date(1980, 12, 25)
+    assert day.day > 12
+    written = [rows[text].text for text in ("25/12/1980", "12/25/1980", "1980/12/25")]
+    assert written == [f"{day:%d/%m/%Y}", f"{day:%m/%d/%Y}", f"{day:%Y/%m/%d}"]
+    assert all(datetime.strptime(rows["03/04/1980"].text, layout) for layout in ("%d/%m/%Y", "%m/%d/%Y"))
+    assert rows["31/02/1980"].replaced_kinds == []
+
+
+def test_every_date_has_a_numeral_of_its_own_and_every_numeral_a_date(spark):
+    iso, n_days = date_format("", "yyyy-MM-dd"), (date(2099, 12, 30) - date(1900, 1, 1)).days
+    texts = spark.range(-40, n_days + 40).select(F.expr("string(date_add('1900-01-01', int(id))) AS text"))
+    read = texts.select("text", F.inline(F.array(iso.read(F.col("text"))))).dropna()
+    rows = read.withColumn("again", iso.write(F.col("text"), F.col("digits"))).collect()
+    assert len(rows) == n_days
+    assert all(row.again == row.text for row in rows)
+    numerals = {(tuple(row.radices), tuple(row.digits)) for row in rows}
+    assert numerals == {(radices, digits) for radices in dict(numerals) for digits in product(*map(range, radices))}
+
+
 def test_values_that_fail_validation_stay(replaced):
     assert (replaced[INVALID].text, replaced[INVALID].replaced_kinds) == (INVALID, [])
 

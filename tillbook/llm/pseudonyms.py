@@ -29,8 +29,12 @@ IBAN_LENGTHS = {
 }
 
 _FIRST_DATE = date(1900, 1, 1)
-# The years 1900 to 2099 have exactly 17 * 4297 days.
-_DATE_RADICES = (17, 4297)
+# A day up to the 12th could be read as a month. Such early days are permuted apart from the late ones, so that a
+# pseudonym can be read in just the orders in which its date can. The radices multiply to the number of each kind
+# up to 29 December 2099.
+_EARLY_DAYS = 12
+_EARLY_RADICES, _LATE_RADICES = [160, 180], [147, 301]
+_LATE_DAYS_PER_MONTH = 365.25 / 12 - _EARLY_DAYS
 _DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Za-z]"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
 
@@ -168,14 +172,44 @@ def _write_address(text: Column, digits: Column) -> Column:
     return _refilled(text, "[0-9]+", octets)
 
 
+def _is_early(day: Column) -> Column:
+    return F.dayofmonth(day) <= _EARLY_DAYS
+
+
+def _start_of(month: Column) -> Column:
+    return F.add_months(F.lit(_FIRST_DATE), month.cast("int"))
+
+
+def _late_days_before(month: Column) -> Column:
+    return F.datediff(_start_of(month), F.lit(_FIRST_DATE)) - month * _EARLY_DAYS
+
+
 def _read_date(layout: str, text: Column) -> Column:
-    day, (periods, period) = F.datediff(F.try_to_date(text, layout), F.lit(_FIRST_DATE)), _DATE_RADICES
-    digits = F.array(F.floor(day / period), day % period)
-    return F.when(day.between(0, periods * period - 1), _numeral(digits, F.lit([periods, period])))
+    def two_digits(number: Column, radices: list[int]) -> Column:
+        high, low = F.floor(number / radices[1]), number % radices[1]
+        return F.when(high.between(0, radices[0] - 1), _numeral(F.array(high, low), F.lit(radices)))
+
+    def numbered(day: Column) -> Column:
+        month, place = (F.year(day) - _FIRST_DATE.year) * 12 + F.month(day) - 1, F.dayofmonth(day) - 1
+        early, late = month * _EARLY_DAYS + place, _late_days_before(month) + place - _EARLY_DAYS
+        return F.when(_is_early(day), two_digits(early, _EARLY_RADICES)).otherwise(two_digits(late, _LATE_RADICES))
+
+    return let(F.try_to_date(text, layout), numbered)
+
+
+def _early_day(number: Column) -> Column:
+    return F.date_add(_start_of(F.floor(number / _EARLY_DAYS)), number % _EARLY_DAYS)
+
+
+def _late_day(number: Column) -> Column:
+    nearest = F.round(number / _LATE_DAYS_PER_MONTH).cast("int")
+    months_begun = nearest + (_late_days_before(nearest) <= number).cast("int")
+    return F.date_add(F.lit(_FIRST_DATE), number + months_begun * _EARLY_DAYS)
 
 
-def _write_date(layout: str, _: Column, digits: Column) -> Column:
-    day = F.date_add(F.lit(_FIRST_DATE), digits[0] * _DATE_RADICES[1] + digits[1])
+def _write_date(layout: str, text: Column, digits: Column) -> Column:
+    early, late = (digits[0] * radices[1] + digits[1] for radices in (_EARLY_RADICES, _LATE_RADICES))
+    day = F.when(_is_early(F.try_to_date(text, layout)), _early_day(early)).otherwise(_late_day(late))
     # Unlike date_format, this never goes through an instant, which a time zone could move to another day.
     return F.get_json_object(F.to_json(F.struct(day.alias("day")), {"dateFormat": layout}), "$.day")
 
@@ -212,7 +246,7 @@ def _iban_layout(country: str, length: int) -> str:
 
 
 def date_format(pattern: str, layout: str) -> Format:
-    """Dates from 1900 to 2099 that match a regular expression and are written in one of Spark's date layouts."""
+    """Dates from 1900 to 29 December 2099 that match a regular expression and one of Spark's date layouts."""
     bounded = rf"{_NUMBER_START}{pattern}(?:(?=T\d\d:)|{_NUMBER_END})"
     return Format("date", bounded, partial(_read_date, layout), partial(_write_date, layout))
 
@@ -236,7 +270,9 @@ FORMATS = (
     Format("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _read_international_phone, _with_last_digits),
     Format("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _read_address, _write_address),
     date_format(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    date_format(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
+    date_format(rf"(?:0\d|1[0-2])/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    date_format(rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", "dd/MM/yyyy"),
     date_format(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
     date_format(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
     date_format(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
