@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -30,6 +32,24 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_only_a_temporary_folder_is_removed_when_the_process_ends(tmp_path):
+    script = """
+import sys
+from pathlib import Path
+from types import SimpleNamespace
+from tillbook.session import shared_folder
+
+context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=print)
+for conf in ({}, {"spark.checkpoint.dir": sys.argv[1]}):
+    Path(shared_folder(SimpleNamespace(conf=conf, sparkContext=context)), "rows").touch()
+"""
+    command = [sys.executable, "-c", script, tmp_path]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+    temporary, configured = map(Path, printed.splitlines())
+    assert not temporary.exists()
+    assert (configured / "rows").exists()
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

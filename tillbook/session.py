@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -61,7 +63,8 @@ def shuffles_fitted_to(spark: SparkSession, input_bytes: int) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which is removed when
+    the process ends.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -70,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="tillbook-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
