@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, runs_python, with_clashing_columns
-from tillbook.llm.pseudonyms import date_format, permuted, with_pseudonyms
+from tillbook.llm.pseudonyms import NUMERIC_DATE, permuted, with_pseudonyms
 
 KEY = "a key made up for the tests"
 
@@ -106,8 +106,45 @@ def test_dates_with_slashes_keep_their_order_of_day_and_month(replace):
     assert rows["31/02/1980"].replaced_kinds == []
 
 
+def in_every_layout(day: date) -> list[str]:
+    ordinal = f"{day.day}{'th' if 10 < day.day < 14 else {1: 'st', 2: 'nd', 3: 'rd'}.get(day.day % 10, 'th')}"
+    return [
+        f"{day}",
+        f"{day.year}/{day.month}/{day.day}",
+        f"{day.month}/{day.day}/{day.year}",
+        f"{day.day}.{day.month}.{day.year}",
+        f"{day:%m-%d-%Y}",
+        f"{day:%b} {day.day}, {day.year}",
+        f"{day:%b}. {ordinal} {day.year}",
+        f"{ordinal} of {day:%B, %Y}",
+        f"{day.day}-{day:%b-%Y}",
+    ]
+
+
+def test_a_date_has_one_pseudonym_in_every_layout(replace):
+    days = [date(1987, 3, day) for day in range(1, 32)]
+    rows = replace([text for day in days for text in in_every_layout(day)] + ["05 Sept 1987", "1987-09-05"])
+    for day in days:
+        pseudonym = date.fromisoformat(rows[str(day)].text)
+        assert pseudonym != day
+        assert [rows[text].text for text in in_every_layout(day)] == in_every_layout(pseudonym)
+    assert rows["05 Sept 1987"].text == f"{date.fromisoformat(rows['1987-09-05'].text):%d %b %Y}"
+
+
+def test_what_only_resembles_a_date_stays(replace):
+    texts = ["13/13/2020", "0/5/2020", "2020.1.2", "3/4-2020", "1.1.2.2020", "Feb 30th 2020", "Mayor 5 2020", "3/4/20"]
+    assert all((row.text, row.replaced_kinds) == (text, []) for text, row in replace(texts).items())
+
+
+def test_an_accent_does_not_end_a_mailbox_name(replace):
+    rows = replace(["benoît.roux@example.org", "zoë@example.org", "maria@bücher.example"])
+    for text, row in rows.items():
+        assert (shape(row.text), row.text.partition("@")[2]) == (shape(text), text.partition("@")[2])
+        assert row.text[:4] != text[:4]
+
+
 def test_every_date_has_a_numeral_of_its_own_and_every_numeral_a_date(spark):
-    iso, n_days = date_format("", "yyyy-MM-dd"), (date(2099, 12, 30) - date(1900, 1, 1)).days
+    iso, n_days = NUMERIC_DATE, (date(2099, 12, 30) - date(1900, 1, 1)).days
     texts = spark.range(-40, n_days + 40).select(F.expr("string(date_add('1900-01-01', int(id))) AS text"))
     read = texts.select("text", F.inline(F.array(iso.read(F.col("text"))))).dropna()
     rows = read.withColumn("again", iso.write(F.col("text"), F.col("digits"))).collect()

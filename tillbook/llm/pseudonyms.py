@@ -28,6 +28,10 @@ IBAN_LENGTHS = {
     "GB": 22, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
 }
 
+_MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
 _FIRST_DATE = date(1900, 1, 1)
 # A day up to the 12th could be read as a month. Such early days are permuted apart from the late ones, so that a
 # pseudonym can be read in just the orders in which its date can. The radices multiply to the number of each kind
@@ -184,17 +188,14 @@ def _late_days_before(month: Column) -> Column:
     return F.datediff(_start_of(month), F.lit(_FIRST_DATE)) - month * _EARLY_DAYS
 
 
-def _read_date(layout: str, text: Column) -> Column:
+def _date_numeral(day: Column) -> Column:
     def two_digits(number: Column, radices: list[int]) -> Column:
         high, low = F.floor(number / radices[1]), number % radices[1]
         return F.when(high.between(0, radices[0] - 1), _numeral(F.array(high, low), F.lit(radices)))
 
-    def numbered(day: Column) -> Column:
-        month, place = (F.year(day) - _FIRST_DATE.year) * 12 + F.month(day) - 1, F.dayofmonth(day) - 1
-        early, late = month * _EARLY_DAYS + place, _late_days_before(month) + place - _EARLY_DAYS
-        return F.when(_is_early(day), two_digits(early, _EARLY_RADICES)).otherwise(two_digits(late, _LATE_RADICES))
-
-    return let(F.try_to_date(text, layout), numbered)
+    month, place = (F.year(day) - _FIRST_DATE.year) * 12 + F.month(day) - 1, F.dayofmonth(day) - 1
+    early, late = month * _EARLY_DAYS + place, _late_days_before(month) + place - _EARLY_DAYS
+    return F.when(_is_early(day), two_digits(early, _EARLY_RADICES)).otherwise(two_digits(late, _LATE_RADICES))
 
 
 def _early_day(number: Column) -> Column:
@@ -207,11 +208,55 @@ def _late_day(number: Column) -> Column:
     return F.date_add(F.lit(_FIRST_DATE), number + months_begun * _EARLY_DAYS)
 
 
-def _write_date(layout: str, text: Column, digits: Column) -> Column:
+def _date_like(original: Column, digits: Column) -> Column:
+    """The early or late day, as the original is, that the digits stand for."""
     early, late = (digits[0] * radices[1] + digits[1] for radices in (_EARLY_RADICES, _LATE_RADICES))
-    day = F.when(_is_early(F.try_to_date(text, layout)), _early_day(early)).otherwise(_late_day(late))
-    # Unlike date_format, this never goes through an instant, which a time zone could move to another day.
-    return F.get_json_object(F.to_json(F.struct(day.alias("day")), {"dateFormat": layout}), "$.day")
+    return F.when(_is_early(original), _early_day(early)).otherwise(_late_day(late))
+
+
+def _date_or_null(year: Column, month: Column, day: Column) -> Column:
+    return F.format_string("%d-%d-%d", year, month, day).try_cast("date")
+
+
+def _padded_if(is_padded: Column, number: Column) -> Column:
+    return F.when(is_padded, F.format_string("%02d", number)).otherwise(number.cast("string"))
+
+
+def _field_order(text: Column) -> Column:
+    """What the three numbers of a date mean. The month comes first where it can, except between dots."""
+    first = _numbers(text, "[0-9]+")[0]
+    return (
+        F.when(first >= _FIRST_DATE.year, F.lit(["year", "month", "day"]))
+        .when((first > _EARLY_DAYS) | text.contains("."), F.lit(["day", "month", "year"]))
+        .otherwise(F.lit(["month", "day", "year"]))
+    )
+
+
+def _parse_numeric_date(text: Column) -> Column:
+    fields = F.map_from_arrays(_field_order(text), _numbers(text, "[0-9]+"))
+    return let(fields, lambda field: _date_or_null(field["year"], field["month"], field["day"]))
+
+
+def _render_numeric_date(text: Column, day: Column) -> Column:
+    """Day and month have two digits each, unless the original has a lone digit."""
+    fields = F.map_from_arrays(F.lit(["year", "month", "day"]), F.array(F.year(day), F.month(day), F.dayofmonth(day)))
+    is_padded = ~text.rlike(r"\b\d\b")
+    return _refilled(text, "[0-9]+", F.transform(_field_order(text), lambda name: _padded_if(is_padded, fields[name])))
+
+
+def _parse_named_date(text: Column) -> Column:
+    month = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.regexp_extract(text, "[A-Z][a-z]{2}", 0))
+    return let(_numbers(text, "[0-9]+"), lambda numbers: _date_or_null(numbers[1], month, numbers[0]))
+
+
+def _render_named_date(text: Column, day: Column) -> Column:
+    """An abbreviation, a leading zero and an ordinal's ending carry over from the original."""
+    name, number = F.element_at(F.lit(list(_MONTHS)), F.month(day)), F.dayofmonth(day)
+    is_abbreviated = text.contains(".") | ~text.rlike("|".join(_MONTHS))
+    ending = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+    numbers = F.array(_padded_if(text.rlike(r"\b0"), number), F.year(day).cast("string"))
+    renamed = F.regexp_replace(text, "[A-Z][a-z]+", F.when(is_abbreviated, F.substring(name, 1, 3)).otherwise(name))
+    return _refilled(F.regexp_replace(renamed, r"(?<=\d)[a-z]{2}", ending.otherwise("th")), "[0-9]+", numbers)
 
 
 def _mailbox_codes(text: Column) -> Column:
@@ -245,14 +290,35 @@ def _iban_layout(country: str, length: int) -> str:
     return rf"{country}\d\d(?: ?[0-9A-Z]{{4}}){{{groups}}}" + (rf" ?[0-9A-Z]{{{rest}}}" if rest else "")
 
 
-def date_format(pattern: str, layout: str) -> Format:
-    """Dates from 1900 to 29 December 2099 that match a regular expression and one of Spark's date layouts."""
-    bounded = rf"{_NUMBER_START}{pattern}(?:(?=T\d\d:)|{_NUMBER_END})"
-    return Format("date", bounded, partial(_read_date, layout), partial(_write_date, layout))
+def date_format(
+    layouts: Sequence[str], parse: Callable[[Column], Column], render: Callable[[Column, Column], Column]
+) -> Format:
+    """Dates from 1900 to 29 December 2099 that match one of the regular expressions ``layouts``.
+
+    ``parse`` gives a match's date, or null if there is none; ``render`` writes another date in the match's style.
+    """
+
+    def read(text: Column) -> Column:
+        return let(parse(text), _date_numeral)
+
+    def write(text: Column, digits: Column) -> Column:
+        return let(_date_like(parse(text), digits), partial(render, text))
+
+    return Format("date", rf"{_NUMBER_START}(?:{'|'.join(layouts)})(?:(?=T\d\d:)|{_NUMBER_END})", read, write)
+
+
+_YEAR, _DAY = r"(?:19|20)\d\d", r"\d\d?(?:st|nd|rd|th)?"
+_MONTH = rf"(?=[A-Z])(?:{'|'.join(_MONTHS)}|(?:Sept|{'|'.join(name[:3] for name in _MONTHS)})\.?)"
+_YEAR_FIRST = [rf"{_YEAR}{mark}\d\d?{mark}\d\d?" for mark in "-/"]
+_YEAR_LAST = [rf"\d\d?[{mark}]\d\d?[{mark}]{_YEAR}" for mark in "-/."]
+_WITH_MONTH_NAME = [rf"{_MONTH} {_DAY},? {_YEAR}", rf"{_DAY}(?: of)?[ -]{_MONTH},?[ -]{_YEAR}"]
 
+NUMERIC_DATE = date_format(_YEAR_FIRST + _YEAR_LAST, _parse_numeric_date, _render_numeric_date)
+NAMED_DATE = date_format(_WITH_MONTH_NAME, _parse_named_date, _render_named_date)
 
-_YEAR = r"(?:19|20)\d\d"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# The ranges beyond ASCII are the Latin letters with accents.
+_IN_MAILBOX, _IN_DOMAIN = r"[\wÀ-ÖØ-öø-ɏ.%+-]", r"[\wÀ-ÖØ-öø-ɏ-]"
+_EMAIL = rf"(?<!{_IN_MAILBOX}){_IN_MAILBOX}{{1,254}}+@(?:{_IN_DOMAIN}{{1,63}}\.){{1,8}}[A-Za-z]{{2,}}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
 _AMERICAN_PHONE = _number(
@@ -262,20 +328,15 @@ _AMERICAN_PHONE = _number(
 )
 
 FORMATS = (
-    Format("email", r"(?<![\w.%+-])[\w.%+-]{1,254}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,}", _read_mailbox, _write_mailbox),
+    Format("email", _EMAIL, _read_mailbox, _write_mailbox),
     Format("iban", _number(*(_iban_layout(*country) for country in IBAN_LENGTHS.items())), _read_iban, _write_iban),
     Format("card", _CARD, _read_card, _write_card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
     Format("phone", _AMERICAN_PHONE, _read_american_phone, _write_american_phone),
     Format("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _read_international_phone, _with_last_digits),
     Format("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _read_address, _write_address),
-    date_format(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
-    date_format(rf"(?:0\d|1[0-2])/\d\d/{_YEAR}", "MM/dd/yyyy"),
-    date_format(rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", "dd/MM/yyyy"),
-    date_format(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
+    NUMERIC_DATE,
+    NAMED_DATE,
 )
 
 
@@ -308,7 +369,8 @@ def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMA
 
     Adds ``replaced_kinds``, the kind of each replacement in the order of the text. Candidates that fail their
     validation, and all other text, stay as they are. A null text stays null, with no replacements. Every format
-    must hold a digit or an @, since texts without either are not searched.
+    must hold a digit or an @, since texts without either are not searched. A restored date is the same day, but
+    has the usual style where its pseudonym does not show one: 11/12/1950 hides a lack of zeros, May an abbreviation.
 
     A digest of the key, which suffices to restore the values, is part of the query plan. Guard plans and event
     logs as you guard the key.
