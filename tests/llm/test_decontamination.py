@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, lower_cased, odd_rows, prose, with_clashing_columns
 from tillbook.llm.decontamination import with_benchmark_hits
+from tillbook.session import shared_folder
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,7 +68,9 @@ def test_hits_items_and_original_offsets(spark, benchmark):
         assert found == brute_force(row.text)
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, benchmark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, benchmark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tillbook.llm.decontamination._MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, planted_rows())
     whole, in_passes = (
         with_benchmark_hits(docs, benchmark, max_window_bytes=limit).selectExpr("to_json(struct(*)) AS row")
@@ -75,6 +79,21 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, benchmark
     assert_same_rows(in_passes, whole)
 
 
+def test_further_passes_store_their_findings_but_no_texts(spark, benchmark):
+    def stored() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("part-*"))
+
+    before, passage = stored(), "words that only this document has"
+    docs = documents(spark, [(1, f"{passage} {ITEMS[0][1]}"), (2, passage), (None, None)] * 2)
+    checked = with_benchmark_hits(with_clashing_columns(docs, "digest", "earlier"), benchmark, max_window_bytes=1000)
+    rows = checked.collect()
+    assert sorted((row.n_hit, row.digest, row.earlier) for row in rows) == [
+        (n_hit, "mine", "mine") for n_hit in (0, 0, 0, 0, 30, 30)
+    ]
+    assert stored() - before
+    assert not any(passage.encode() in path.read_bytes() for path in stored() - before)
+
+
 def test_questions_and_answers_match_alone_and_only_as_whole_words(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q", "Who ran?", "The cat")])
     docs = documents(spark, list(enumerate(["so WHO, ran", "the cat!", "the cats", "ran the", "who", "ran"])))

@@ -7,7 +7,8 @@ all of them. It is broadcast, and the documents are not shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -16,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import with_fields_of
+from tillbook.llm.frames import unused_name, with_fields_of
 from tillbook.llm.ragged import bytes_of, offsets_of, starts_character, struct_array
 from tillbook.llm.tasks import per_text
 from tillbook.llm.words import SPACE, Words, folding
+from tillbook.operators.skew import lookup
 from tillbook.session import materialize
 
 WINDOW_WORDS = 10
 # An automaton takes up to 50 bytes of memory for each byte of its windows and their items' ids.
 MAX_WINDOW_BYTES = 4 * 2**20
 
+_MAX_BROADCAST_BYTES = 32 * 2**20
 _NORMALISED = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
 _SPAN_FIELDS = ("first_word", "n_words", "start", "end")
 _SPANS = pa.list_(pa.struct([(field, pa.int64()) for field in _SPAN_FIELDS]))
@@ -48,12 +51,38 @@ def with_benchmark_hits(
 
     Null and empty texts, on either side, have no words and match nothing. An item without an id marks words but
     is not listed; rows with the same id are one item. If the windows exceed ``max_window_bytes``, they are dealt
-    to several automata that take one pass each, with the same result.
+    to several automata, with the same result. Each further one reads the texts again and stores only its hits.
     """
-    for number, automaton in enumerate(_automata(benchmark, fields, window_words, max_window_bytes)):
-        earlier = ["item_ids", "spans"] if number else []
-        docs = with_fields_of(materialize(docs) if number else docs, _scanned(docs.sparkSession, automaton, earlier))
-    return docs
+    automata = _automata(benchmark, fields, window_words, max_window_bytes)
+    scanners = (_scanner(docs.sparkSession, automaton) for automaton in automata)
+    scan = next(scanners)
+    if not (passes := [_hits_by_digest(docs, further) for further in scanners]):
+        return with_fields_of(docs, scan("text"))
+    earlier = unused_name(docs, "earlier")
+    merged = scan("text", f"{earlier}.item_ids", f"{earlier}.spans")
+    return with_fields_of(_with_earlier_hits(docs, passes, earlier), merged).drop(earlier)
+
+
+def _digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def _hits_by_digest(docs: DataFrame, scan: Callable[..., Column]) -> DataFrame:
+    """What one automaton finds, once for each distinct text. Ids would not do, as they may be null or repeated."""
+    hits = with_fields_of(docs.select("text"), scan("text")).where("contaminated")
+    return materialize(hits.select(_digest().alias("digest"), "item_ids", "spans").distinct())
+
+
+def _with_earlier_hits(docs: DataFrame, passes: list[DataFrame], name: str) -> DataFrame:
+    """Add what all passes found as a struct, null for a clean text. Texts are shuffled only if that is a lot."""
+    lists = (F.flatten(F.collect_list(field)).alias(field) for field in ("item_ids", "spans"))
+    digest, of_all = unused_name(docs, "digest"), reduce(DataFrame.union, passes)
+    hits = materialize(of_all.groupBy("digest").agg(F.struct(*lists)).toDF(digest, name))
+    size = hits.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    docs = docs.withColumn(digest, _digest())
+    if size <= _MAX_BROADCAST_BYTES:
+        return docs.join(F.broadcast(hits), digest, "left").drop(digest)
+    return lookup(docs, hits, digest).drop(digest)
 
 
 def _automata(
@@ -79,10 +108,11 @@ def _automata(
     yield automaton
 
 
-def _scanned(spark: SparkSession, automaton: ahocorasick.Automaton, earlier: list[str]) -> Column:
+def _scanner(spark: SparkSession, automaton: ahocorasick.Automaton) -> Callable[..., Column]:
+    """A column function of a text and, if they are to be merged in, the items and spans that others found in it."""
     automaton.make_automaton()
     shared = spark.sparkContext.broadcast(automaton)
-    return per_text(spark, lambda *columns: _scan(shared.value, *columns), _FINDINGS)("text", *earlier)
+    return per_text(spark, lambda *columns: _scan(shared.value, *columns), _FINDINGS)
 
 
 def _scan(
@@ -95,7 +125,7 @@ def _scan(
     # Latin-1 makes one character of each byte, so the automaton's positions are those of ``words.bounds``.
     normalised = " " + words.joined.tobytes().decode("latin-1")
     items, spans = (
-        [[] for _ in range(len(texts))] if earlier is None else earlier.to_pylist()
+        [found or [] for found in ([None] * len(texts) if earlier is None else earlier.to_pylist())]
         for earlier in (earlier_items, earlier_spans)
     )
     for row, (start, end) in enumerate(pairwise(words.bounds[words.first].tolist()) if len(automaton) else ()):
