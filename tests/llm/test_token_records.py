@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import bitwise_crc32c, documents, odd_rows, with_clashing_columns
-from tillbook.llm.token_records import read_token_records, write_token_records
+from tillbook.llm.token_records import file_system_of, read_token_records, write_token_records
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -94,6 +94,13 @@ def test_identical_rows_are_spread_over_shards(spark, tokenizer_file, tmp_path):
     assert rows_of(read_token_records(spark, str(tmp_path / "hot")), "start") == [(2 * n,) for n in range(600)]
 
 
+@pytest.mark.parametrize("scheme", ["s3", "s3a", "s3n"])
+def test_hadoops_names_for_s3_are_understood(scheme):
+    # The bucket is made up. With its region given, nothing is contacted.
+    file_system, path = file_system_of(f"{scheme}://example-bucket/records?region=eu-west-1")
+    assert (file_system.type_name, path) == ("s3", "example-bucket/records")
+
+
 def test_an_empty_table_gives_no_records(spark, tokenizer_file, tmp_path):
     write_token_records(documents(spark, []), str(tmp_path / "empty"), tokenizer_file, end_id=2)
     assert read_token_records(spark, str(tmp_path / "empty")).collect() == []

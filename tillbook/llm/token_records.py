@@ -14,6 +14,7 @@ executor can thus leave a file behind, but no reader sees it.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -60,6 +61,11 @@ def framed(payloads: Sequence[bytes]) -> list[bytes]:
     return list(map(b"".join, parts))
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for one of Spark's URIs. Arrow does not know Hadoop's names for S3."""
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def write_token_records(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, special_as_text: bool = False
 ) -> None:
@@ -126,7 +132,7 @@ def _write_shard(
     id_bytes = 2 if max(len(encoder().token_bytes) - 1, end_id) < 2**16 else 4
     shard = TaskContext.get().partitionId()
     name = f"{shard:06}-{uuid.uuid4().hex}.records"
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = file_system_of(folder)
     file_system.create_dir(path)
     ids_written = 0
     with file_system.open_output_stream(f"{path}/{name}") as file:
@@ -162,7 +168,7 @@ def _read_records(folder: str, packed: bool, batches: Iterator[pa.RecordBatch])
 
 def _fetch(folder: str, index: pa.RecordBatch) -> list[np.ndarray]:
     """The checked ids of the indexed records, opening each of their files once."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = file_system_of(folder)
     entries = index.select(["file", "offset", "id_bytes", "n_tokens"]).to_pylist()
     by_file: dict[str, list[dict]] = {}
     for entry in entries:
