@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, lower_cased, odd_rows, prose, with_clashing_columns, words_of
 from tillbook.llm import queries
 from tillbook.llm.language_model import fit_language_model, language_model_scores
-from tillbook.llm.maxent import SYMBOLS, MaxentModel
+from tillbook.llm.maxent import ClassTree, MaxentModel, contexts_of
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -42,20 +42,49 @@ def test_counts_are_exact_whatever_part_of_them_is_broadcast(spark, head_tokens)
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores, "score"))
 
 
-def test_after_any_history_the_symbols_share_a_probability_of_one():
+@pytest.mark.parametrize("n_symbols", [1, 1024, 70_001])
+def test_after_any_history_the_symbols_share_a_probability_of_one(n_symbols):
     draw = np.random.default_rng(0)
-    model = MaxentModel.untrained(draw.random(SYMBOLS), rows_per_feature=64)
-    model.learn(np.arange(0, 50_001, 100), draw.zipf(1.5, 50_000) % SYMBOLS, rate=1.0)
-    continuations = np.column_stack([np.tile([3, 1, 2], (SYMBOLS, 1)), np.arange(SYMBOLS)])
-    logs = model.log10_probabilities(np.arange(SYMBOLS + 1) * 4, continuations.ravel())
-    assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+    model = MaxentModel.untrained(ClassTree.of(draw.random(n_symbols), np.ones(n_symbols, int)), rows_per_feature=64)
+    symbols = draw.zipf(1.5, 50_000) % n_symbols
+    model.learn(contexts_of(np.arange(0, 50_001, 100), symbols), symbols, rate=1.0)
+    continuations = np.column_stack([np.tile([3, 1, 2], (n_symbols, 1)), np.arange(n_symbols)]).ravel()
+    contexts = contexts_of(np.arange(n_symbols + 1) * 4, continuations)[3::4]
+    assert (10 ** model.log10_probabilities(contexts, np.arange(n_symbols))).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_an_untrained_model_divides_probability_like_the_counts(spark):
+def test_a_small_tree_holds_the_priors_of_billions_of_symbols():
+    masses, repeats = np.array([1e9, 5e5, 70.1, 2.1, 1.1, 0.1]), np.array([2, 999, 10**6 + 1, 10**8, 5 * 10**9, 1])
+    tree, ends = ClassTree.of(masses, repeats), np.cumsum(repeats)
+    symbols = np.concatenate([ends - 1, ends[:-1], np.geomspace(1, ends[-1] - 1, 5000).astype(int)])
+    contexts = contexts_of(np.array([0, len(symbols)]), symbols)
+    logs = MaxentModel.untrained(tree, rows_per_feature=1).log10_probabilities(contexts, symbols)
+    assert logs == pytest.approx(np.log10(masses[ends.searchsorted(symbols, "right")] / (masses @ repeats)), abs=1e-5)
+    assert len(tree.priors) < 1000
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("head_tokens", [10, 10**6])
+def test_infrequent_words_of_like_spelling_are_told_apart_as_context_and_as_outcome(spark, head_tokens):
+    frequent = " ".join(f"w{n}" for n in range(1100))
+    texts = [frequent] * 80 + [f"a{n}a b{n}b w{copy}" for n in range(40) for copy in range(60)]
+    model = fit_language_model(documents(spark, list(enumerate(texts))), head_tokens=head_tokens)
+    pairs = [(40 * first + second, f"a{first}a b{second}b") for first in range(40) for second in range(40)]
+    scored = rows_of(language_model_scores(documents(spark, pairs), model), "doc_id", "score")
+    scores = np.reshape([score for _, score in sorted(scored)], (40, 40))
+    assert (scores.diagonal() > np.median(scores, axis=0) + 0.05).all()
+    assert (scores.diagonal() > np.median(scores, axis=1) + 0.05).all()
+    assert sorted(symbol for (symbol,) in rows_of(model.rare, "symbol")) == list(range(model.unknown_symbol))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("head_tokens", [30, 2**19])
+def test_an_untrained_model_divides_probability_like_the_counts(spark, head_tokens):
     docs = documents(spark, [(n, prose(n, 2000)) for n in range(20)])
-    scores = language_model_scores(docs, fit_language_model(docs, updates=0))
+    model = fit_language_model(docs, updates=0, head_tokens=head_tokens)
+    scores = language_model_scores(docs.union(documents(spark, [(20, "never-seen words")])), model)
     for n_tokens, base_score, score in rows_of(scores, "n_tokens", "base_score", "score"):
-        assert 0 < base_score - score < 1e-3 * n_tokens
+        assert abs(base_score - score) < 1e-6 * n_tokens
 
 
 def test_a_skip_feature_predicts_across_random_words(spark):

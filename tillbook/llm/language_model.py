@@ -1,18 +1,18 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text; they are told
-apart by a 64-bit hash. The most frequent tokens are symbols of the maximum-entropy model. The others share a
-symbol with tokens of similar spelling and divide its probability by their smoothed counts, leaving a share for an
-unknown word. So every token of the corpus has its own probability, and the probabilities add up to one.
+apart by a 64-bit hash, from which the features are made. Every counted token is an outcome of its own whose
+probability depends on the context. A share is left for an unknown word, and the probabilities add up to one.
 
-The counts are a table that grows with the corpus. Only a bounded head of it is broadcast, which takes the hot
-words out of the shuffle; all other words are looked up by a join.
+The vocabulary is a table that grows with the corpus. Only a bounded head of it is broadcast, which takes the hot
+words out of the shuffle. All other words form one class. The choice of that class is made where the text is; the
+choices within it are learnt and scored after a join, to which each occurrence takes its context.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -20,58 +20,63 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.maxent import SYMBOLS, MaxentModel
-from tillbook.llm.ragged import bytes_of, list_array, owners, struct_array
-from tillbook.llm.tasks import per_text, ship_package, summed_over_tasks, text_slices
-from tillbook.llm.words import LOWER_CASED, Words, hashes_of, scrambled
+from tillbook.llm.maxent import FEATURES, ClassTree, MaxentModel, contexts_of
+from tillbook.llm.ragged import list_array, offsets_of, owners, struct_array
+from tillbook.llm.tasks import per_text, ship_package, summed_over_batches, text_slices
+from tillbook.llm.words import LOWER_CASED, Words, hashes_of
 from tillbook.operators.skew import lookup
 from tillbook.session import materialize
 
 SMOOTHING = 0.1
 
-_SPELLINGS = SYMBOLS // 2
 # Words are held with the space that follows them, so no word looks like this.
 _END = pa.array([b"  "], pa.large_binary())
 _WEIGHT_UNIT = 2**-10
 _COUNTED_BYTES_AT_ONCE = 4 * 2**20
-_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, log_context double, rare array<bigint>"
+# Every task sends a whole table of weight changes, so it should have enough to learn from.
+_OCCURRENCES_PER_TASK = 2**20
+# Two contexts share a column, since Spark gives each column eight bytes.
+_CONTEXTS = [f"contexts{pair}" for pair in range(len(FEATURES) // 2)]
+_OCCURRENCE = ", ".join(f"{name} bigint" for name in ["token", *_CONTEXTS])
+_PARTIAL_SCORES = f"n_tokens bigint, n_known bigint, log_counts double, score double, rare array<struct<{_OCCURRENCE}>>"
+
+# Contexts and the symbols that follow them.
+_Events = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class _Tokens(NamedTuple):
-    """The tokens of several texts as positions among the distinct ones, and the hash and spelling class of these."""
+    """The tokens of several texts as positions among the distinct ones, and the hashes of these."""
 
     offsets: np.ndarray
     positions: np.ndarray
     hashes: np.ndarray
-    spellings: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
         words = Words.of(texts, LOWER_CASED)
         positions, distinct = words.dictionary()
         positions, distinct = np.insert(positions, words.first[1:], len(distinct)), pa.concat_arrays([distinct, _END])
-        bounds, data = bytes_of(distinct)
-        first_and_last = data[bounds[:-1]].astype(np.uint64) << 8 | data[bounds[1:] - 2]
-        spellings = (scrambled(first_and_last) % _SPELLINGS).astype(np.int16)
-        return cls(words.first + np.arange(len(words.first)), positions, hashes_of(distinct).view(np.int64), spellings)
+        return cls(words.first + np.arange(len(words.first)), positions, hashes_of(distinct).view(np.int64))
+
+    def contexts(self) -> np.ndarray:
+        return contexts_of(self.offsets, self.hashes.take(self.positions))
 
 
 @dataclass(frozen=True)
 class _Head:
-    """The frequent tokens in the order of their hashes, and the symbols with their total smoothed counts."""
+    """The frequent tokens in the order of their hashes, and the symbol of the class of all other tokens."""
 
     hashes: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
-    symbol_of_spelling: np.ndarray
-    masses: np.ndarray
+    rare_symbol: int
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each distinct token, and its count if it is frequent or else 0."""
-        symbols, counts = self.symbol_of_spelling[tokens.spellings], np.zeros(len(tokens.hashes), np.int64)
+        symbols, counts = np.full(len(tokens.hashes), self.rare_symbol), np.zeros(len(tokens.hashes), np.int64)
         if len(self.hashes):
             order = np.argsort(tokens.hashes)
             at = np.searchsorted(self.hashes[:-1], tokens.hashes[order])
@@ -82,13 +87,18 @@ class _Head:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``n_tokens`` and ``n_distinct`` count the training tokens; ``rare`` has the counts that ``head`` lacks."""
+    """``n_tokens`` and ``n_distinct`` count the training tokens; ``rare`` has the tokens that ``head`` lacks.
+
+    ``maxent`` chooses among the symbols of ``head``, and ``rare_maxent`` among those of ``rare`` and the unknown one.
+    """
 
     n_tokens: int
     n_distinct: int
     head: Broadcast[_Head]
     rare: DataFrame
+    unknown_symbol: int
     maxent: Broadcast[MaxentModel]
+    rare_maxent: Broadcast[MaxentModel]
 
 
 def fit_language_model(
@@ -98,31 +108,36 @@ def fit_language_model(
 
     The texts are dealt to ``updates`` lots. For each lot, every task takes gradient steps on its own texts from the
     current weights, and the weights move by the tasks' mean change, weighted by their tokens. Counts are exact;
-    the weights depend somewhat on how the texts are partitioned. At most ``head_tokens`` counts are broadcast.
+    the weights depend somewhat on how the texts are partitioned. At most ``head_tokens`` counts are broadcast; the
+    occurrences of all other tokens are joined to the vocabulary, and then learnt from in the same way.
 
     A null text is empty and has just the end token. Repeated rows count as often as they occur.
     """
     ship_package(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
-    by_slice = docs.select("text").mapInArrow(_count, "token bigint, spelling smallint, n bigint")
-    counts = materialize(by_slice.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")))
-
-    # One row for each spelling class and power of two.
-    summary = counts.groupBy("spelling", (F.length(F.bin("n")) - 1).alias("power")).agg(F.count("*"), F.sum("n"))
-    spellings, powers, distinct, totals = (column.to_numpy() for column in summary.toArrow().columns)
-    least_count = next(2**power for power in range(63) if distinct[powers >= power].sum() <= head_tokens)
-    by_spelling = np.bincount(spellings, totals, _SPELLINGS) + SMOOTHING * np.bincount(spellings, distinct, _SPELLINGS)
-    head = _head_of(counts.where(F.col("n") >= least_count).toArrow().sort_by("token"), by_spelling + SMOOTHING)
-
-    shared_head, model = share(head), MaxentModel.untrained(head.masses, rows_per_feature)
-    for update in range(updates):
-        lot, current = docs.where(F.pmod(F.xxhash64("text"), updates) == update), share(model)
-        steps = partial(_weight_changes, shared_head, current, rate / math.sqrt(update + 1))
-        n_tokens, changes = summed_over_tasks(lot, steps, model.weights.shape)
-        model = replace(model, weights=model.weights + (changes * (_WEIGHT_UNIT / max(n_tokens, 1))).astype(np.float32))
-        current.destroy()
-    rare = counts.where(F.col("n") < least_count).select("token", "n")
-    return LanguageModel(int(totals.sum()), int(distinct.sum()), shared_head, rare, share(model))
+    by_slice = docs.select("text").mapInArrow(_count, "token bigint, n bigint")
+    counts = materialize(by_slice.groupBy("token").agg(F.sum("n").alias("n")))
+
+    # Different counts are few: k of them take at least k * k / 2 tokens.
+    summary = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    ns, distinct = (column.to_numpy() for column in summary.columns)
+    least_count = next(2**power for power in range(63) if distinct[ns >= 2**power].sum() <= head_tokens)
+    is_rare = ns < least_count
+    masses, repeats = np.append(ns[is_rare], 0) + SMOOTHING, np.append(distinct[is_rare], 1)
+    head, tree = _head_of(counts.where(F.col("n") >= least_count).toArrow().sort_by("token"), masses @ repeats)
+    head, rare, n_rare = share(head), _ranked(counts.where(F.col("n") < least_count)), int(distinct[is_rare].sum())
+
+    maxent = MaxentModel.untrained(tree, rows_per_feature)
+    maxent = _trained(maxent, docs.select("text"), partial(_text_events, head), updates, rate)
+    rare_maxent = MaxentModel.untrained(ClassTree.of(masses, repeats), rows_per_feature)
+    if n_rare and updates:
+        occurrences = docs.select("text").mapInArrow(partial(_rare_occurrences, head), _OCCURRENCE)
+        joined = lookup(occurrences, rare.drop("n"), "token", "inner").select("symbol", *_CONTEXTS)
+        n_tasks = math.ceil(ns[is_rare] @ distinct[is_rare] / _OCCURRENCES_PER_TASK)
+        # The join deals by token. Left so, each task would learn that its own tokens are the only ones.
+        mixed = materialize(joined.repartition(n_tasks).sortWithinPartitions(F.hash(*joined.columns)))
+        rare_maxent = _trained(rare_maxent, mixed, _rare_events, updates, rate)
+    return LanguageModel(int(ns @ distinct), int(distinct.sum()), head, rare, n_rare, share(maxent), share(rare_maxent))
 
 
 def language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,13 +151,20 @@ def language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = docs.select("doc_id", score("text").alias("partial")).select("doc_id", "partial.*")
     # Ids may be null or repeated, so rows get a number, which is fixed once they are materialized.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+
+    def exact_sum(values: Column) -> Column:
+        """Summed as integers, so that the order of arrival does not show in the last digits."""
+        return F.sum(F.rint(values * 2**32).cast("bigint")) / 2**32
+
     of_rare = (
-        lookup(scored.select("row", F.explode("rare").alias("token")), model.rare, "token", "inner")
+        lookup(scored.select("row", F.inline("rare")), model.rare, "token", "left")
+        .select("row", "n", F.coalesce("symbol", F.lit(model.unknown_symbol)).alias("symbol"), *_CONTEXTS)
+        .mapInArrow(partial(_rare_scores, model.rare_maxent), "row bigint, n bigint, score double")
         .groupBy("row")
         .agg(
-            F.count("*").alias("rare_known"),
-            # Summed as integers, so that the order of arrival does not show in the last digits.
-            (F.sum(F.rint(F.log10(F.col("n") / SMOOTHING + 1) * 2**32).cast("bigint")) / 2**32).alias("rare_gain"),
+            F.count("n").alias("rare_known"),
+            exact_sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_gain"),
+            exact_sum(F.col("score")).alias("rare_score"),
         )
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0))
@@ -152,7 +174,7 @@ def language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_context")).alias("score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0))).alias("score"),
     )
 
 
@@ -160,47 +182,99 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], _COUNTED_BYTES_AT_ONCE):
             tokens = _Tokens.of(batch["text"][rows])
-            counts = np.bincount(tokens.positions)
-            yield pa.record_batch({"token": tokens.hashes, "spelling": tokens.spellings, "n": counts})
+            yield pa.record_batch({"token": tokens.hashes, "n": np.bincount(tokens.positions)})
+
+
+def _head_of(frequent: pa.Table, rare_mass: float) -> tuple[_Head, ClassTree]:
+    """Number the frequent tokens and the class of the rare ones by falling mass."""
+    hashes, counts = (frequent[name].to_numpy() for name in ("token", "n"))
+    masses = np.append(counts + SMOOTHING, rare_mass)
+    symbols = np.argsort(np.argsort(-masses, kind="stable")).astype(np.int32)
+    rising, repeats = np.unique(masses, return_counts=True)
+    return _Head(hashes, counts, symbols[:-1], int(symbols[-1])), ClassTree.of(rising[::-1], repeats[::-1])
 
 
-def _head_of(frequent: pa.Table, mass_of_spelling: np.ndarray) -> _Head:
-    """Give the most frequent tokens symbols of their own, and form classes of symbols of similar frequency."""
-    hashes, spellings, counts = (frequent[name].to_numpy() for name in ("token", "spelling", "n"))
-    own = np.argsort(-counts, kind="stable")[: SYMBOLS - _SPELLINGS]
-    masses = np.zeros(SYMBOLS)
-    masses[:_SPELLINGS] = mass_of_spelling - np.bincount(spellings[own], counts[own] + SMOOTHING, _SPELLINGS)
-    masses[_SPELLINGS : _SPELLINGS + len(own)] = counts[own] + SMOOTHING
-    by_mass = np.argsort(-masses, kind="stable")
-    symbol_of = np.argsort(by_mass).astype(np.int16)
-    symbols = symbol_of[spellings]
-    symbols[own] = symbol_of[_SPELLINGS : _SPELLINGS + len(own)]
-    return _Head(hashes, counts, symbols, symbol_of[:_SPELLINGS], masses[by_mass])
+def _ranked(counts: DataFrame) -> DataFrame:
+    """With each token's rank by falling count as its ``symbol``. Partitions are numbered side by side."""
+    ordered = materialize(counts.orderBy(F.desc("n"), "token").withColumn("id", F.monotonically_increasing_id()))
+    # Such an id is the partition's number, followed by 33 bits for the row's place in it.
+    partition, place = F.shiftright("id", 33).cast("int"), F.col("id") % 2**33
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return ordered.select("token", "n", (F.lit(firsts)[partition] + place).alias("symbol"))
+
+
+def _trained(
+    model: MaxentModel, table: DataFrame, events_of: Callable[..., _Events], updates: int, rate: float
+) -> MaxentModel:
+    for update in range(updates):
+        lot = table.where(F.pmod(F.xxhash64(*table.columns), updates) == update)
+        current = table.sparkSession.sparkContext.broadcast(model)
+        steps = partial(_weight_changes, events_of, current, rate / math.sqrt(update + 1))
+        n_tokens, changes = summed_over_batches(lot, steps, model.weights.shape, compress=True)
+        model = replace(model, weights=model.weights + changes.astype(np.float32) * (_WEIGHT_UNIT / max(n_tokens, 1)))
+        current.destroy()
+    return model
 
 
 def _weight_changes(
-    head: Broadcast[_Head], start: Broadcast[MaxentModel], rate: float, slices: Iterator[pa.Array]
+    events_of: Callable[..., _Events], start: Broadcast[MaxentModel], rate: float, batches: Iterator[pa.RecordBatch]
 ) -> tuple[int, np.ndarray]:
     model, n_tokens = start.value.copy(), 0
-    for tokens in map(_Tokens.of, slices):
-        model.learn(tokens.offsets, head.value.look_up(tokens)[0][tokens.positions], rate)
-        n_tokens += len(tokens.positions)
-    return n_tokens, np.rint((model.weights - start.value.weights) / _WEIGHT_UNIT).astype(np.int32)
+    for contexts, symbols in events_of(batches):
+        model.learn(contexts, symbols, rate)
+        n_tokens += len(symbols)
+    changes = model.weights
+    changes -= start.value.weights
+    changes /= _WEIGHT_UNIT
+    return n_tokens, np.rint(changes, out=changes).astype(np.int32)
+
+
+def _sliced_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    return (_Tokens.of(batch["text"][rows]) for batch in batches for rows in text_slices(batch["text"]))
+
+
+def _text_events(head: Broadcast[_Head], batches: Iterator[pa.RecordBatch]) -> _Events:
+    for tokens in _sliced_tokens(batches):
+        yield tokens.contexts(), head.value.look_up(tokens)[0][tokens.positions]
+
+
+def _rare_event_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return np.column_stack([batch[name].to_numpy() for name in _CONTEXTS]).view(np.uint32), batch["symbol"].to_numpy()
+
+
+def _rare_events(batches: Iterator[pa.RecordBatch]) -> _Events:
+    return map(_rare_event_arrays, batches)
+
+
+def _occurrences(tokens: _Tokens, contexts: np.ndarray, at: np.ndarray) -> pa.StructArray:
+    columns = contexts.take(at, axis=0).view(np.int64).T.copy()
+    return struct_array(token=tokens.hashes[tokens.positions[at]], **dict(zip(_CONTEXTS, columns, strict=True)))
+
+
+def _rare_occurrences(head: Broadcast[_Head], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens in _sliced_tokens(batches):
+        rare = np.flatnonzero((head.value.look_up(tokens)[1] == 0)[tokens.positions])
+        yield pa.RecordBatch.from_struct_array(_occurrences(tokens, tokens.contexts(), rare))
+
+
+def _rare_scores(maxent: Broadcast[MaxentModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = maxent.value.log10_probabilities(*_rare_event_arrays(batch))
+        yield pa.record_batch({"row": batch["row"], "n": batch["n"], "score": scores})
 
 
 def _partial_scores(head: Broadcast[_Head], maxent: Broadcast[MaxentModel], texts: pa.Array) -> pa.StructArray:
-    """Each text's sums as if all tokens outside the head were unknown, and the list of those tokens."""
+    """Each text's sums without the counts of the tokens outside the head or the choice among them, and those tokens."""
     tokens = _Tokens.of(texts)
     symbols, counts = head.value.look_up(tokens)
-    symbols, text = symbols[tokens.positions], owners(tokens.offsets)
-    log_context = maxent.value.copy().log10_probabilities(tokens.offsets, symbols)
-    log_context -= np.log10(head.value.masses)[symbols]
+    contexts, text = tokens.contexts(), owners(tokens.offsets)
     rare = np.flatnonzero((counts == 0)[tokens.positions])
     rare_offsets = np.searchsorted(rare, tokens.offsets)
     return struct_array(
         n_tokens=np.diff(tokens.offsets),
         n_known=np.diff(tokens.offsets - rare_offsets),
         log_counts=np.bincount(text, np.log10(counts + SMOOTHING)[tokens.positions]),
-        log_context=np.bincount(text, log_context),
-        rare=list_array(rare_offsets, tokens.hashes[tokens.positions[rare]]),
+        score=np.bincount(text, maxent.value.log10_probabilities(contexts, symbols[tokens.positions])),
+        rare=list_array(rare_offsets, _occurrences(tokens, contexts, rare)),
     )

@@ -1,22 +1,23 @@
 """A hashed maximum-entropy model of sequences of symbols, with a class-factored softmax (Mikolov et al., 2011).
 
-A symbol's probability is that of its class times its own within the class. Each factor is a softmax whose logits
-are the sum of a prior and of one row of weights per feature. A feature is a tuple of earlier symbols, hashed to a
-row of a table of fixed size. A step therefore touches a few short rows, however large the corpus is.
+A symbol's probability is that of its class, times that of each ever smaller part of the class down to the symbol
+itself. Each factor is a narrow softmax whose logits are the sum of a prior and of one row of weights per feature.
+A feature is a tuple of earlier words, hashed to a row of its level's table of fixed size. A step therefore touches
+a few short rows, however large the corpus and its vocabulary are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
 
-from tillbook.llm.ragged import places
+from tillbook.llm.ragged import offsets_of, places
+from tillbook.llm.words import scrambled
 
 CLASSES = 32
-SYMBOLS = CLASSES * CLASSES
 
 # How far back each feature looks: a bigram, a trigram, and two features that skip one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -30,40 +31,89 @@ _GOLDEN_RATIO = np.uint32(0x9E3779B9)
 
 
 @dataclass(frozen=True)
-class MaxentModel:
-    """Symbol ``s`` is member ``s % CLASSES`` of class ``s // CLASSES``.
+class ClassTree:
+    """Nested classes in which every symbol is a leaf of its own.
 
-    Row ``c`` of ``priors`` holds the log-probabilities of the members of class ``c``, and its last row those of
-    the classes. With zero weights the model gives just these.
+    Class ``c`` has the symbols from ``bounds[c]`` up to ``bounds[c + 1]``, and is divided ``heights[c]`` times into
+    ``CLASSES`` parts. A node's key is its height times the number of symbols, plus its first symbol; the root's is 0.
+    ``priors`` has the log-probabilities of the parts of the nodes in ``keys``. Any other node is like the last one
+    listed before it, so the tree's size follows the number of different masses and not that of the symbols.
     """
 
+    bounds: np.ndarray
+    heights: np.ndarray
+    keys: np.ndarray
     priors: np.ndarray
+
+    @classmethod
+    def of(cls, masses: np.ndarray, repeats: np.ndarray) -> ClassTree:
+        """For symbols that come in runs of ``repeats[i]`` with ``masses[i]`` each, best with the heaviest first.
+
+        Classes get about equal masses, so frequent symbols take few choices.
+        """
+        runs, mass_before = offsets_of(repeats), np.append(0, np.cumsum(masses * repeats))
+        bounds = np.rint(np.interp(np.linspace(0, mass_before[-1], CLASSES + 1), mass_before, runs)).astype(np.int64)
+        heights = np.searchsorted(CLASSES ** np.arange(12), np.diff(bounds))
+        changes = np.union1d(runs, bounds)
+        beside_change = np.union1d(changes[:-1], changes[1:] - 1)
+        keys, edges = [np.zeros(1, np.int64)], [bounds[None]]
+        for height in range(1, heights.max() + 1):
+            span = CLASSES**height
+            symbols = np.union1d(beside_change, np.minimum(beside_change + span, runs[-1] - 1))
+            classes = np.searchsorted(bounds, symbols, "right") - 1
+            firsts = np.unique((symbols - (symbols - bounds[classes]) % span)[heights[classes] >= height])
+            ends = bounds[np.searchsorted(bounds, firsts, "right")]
+            keys.append(height * runs[-1] + firsts)
+            edges.append(np.minimum(firsts[:, None] + np.arange(CLASSES + 1) * (span // CLASSES), ends[:, None]))
+        parts = np.diff(np.interp(np.vstack(edges), runs, mass_before))
+        with np.errstate(divide="ignore"):
+            priors = np.log(parts / parts.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(bounds, heights, np.concatenate(keys), priors)
+
+    def levels(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level: the positions of the symbols that take a choice there, their nodes' keys and their parts."""
+        classes, at = np.searchsorted(self.bounds, symbols, "right") - 1, np.arange(len(symbols))
+        yield at, np.zeros_like(at), classes
+        heights, within = self.heights.take(classes), symbols - self.bounds.take(classes)
+        for height in range(1, heights.max(initial=0) + 1):
+            at = np.flatnonzero(heights >= height)
+            place = within.take(at) % CLASSES**height
+            yield at, height * self.bounds[-1] + symbols.take(at) - place, place // CLASSES ** (height - 1)
+
+
+@dataclass(frozen=True)
+class MaxentModel:
+    """With zero weights the model gives just the priors of its ``tree``.
+
+    Each level has its own rows, so that the sparse features of low levels do not blur those of high ones.
+    """
+
+    tree: ClassTree
+    rows_per_feature: int
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, rows_per_feature: int) -> MaxentModel:
-        """The model in which symbols are as likely as their ``masses``, whatever comes before them."""
-        members = np.maximum(masses.reshape(CLASSES, CLASSES), 1e-12)
-        choices = np.vstack([members, members.sum(axis=1)])
-        priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(priors, np.zeros((len(FEATURES) * rows_per_feature, CLASSES), np.float32))
+    def untrained(cls, tree: ClassTree, rows_per_feature: int) -> MaxentModel:
+        """The model in which symbols are as likely as their masses, whatever comes before them."""
+        n_rows = (tree.heights.max() + 1) * len(FEATURES) * rows_per_feature
+        return cls(tree, rows_per_feature, np.zeros((n_rows, CLASSES), np.float32))
 
     def copy(self) -> MaxentModel:
         """The model with weights of its own, placed so that no row straddles more cache lines than it must."""
         space = np.empty(self.weights.nbytes + _ROW.itemsize, np.uint8)
         weights = space[-space.ctypes.data % _ROW.itemsize :][: self.weights.nbytes].view(np.float32)
         weights[:] = self.weights.ravel()
-        return MaxentModel(self.priors, weights.reshape(self.weights.shape))
+        return replace(self, weights=weights.reshape(self.weights.shape))
 
-    def log10_probabilities(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Of each symbol of several sequences, given those before it in its sequence."""
+    def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Of each symbol, given its row of ``contexts``."""
         result = np.zeros(len(symbols))
-        for batch, _, outcomes, odds, totals in self._choices(_events(offsets, symbols)):
+        for batch, _, outcomes, odds, totals in self._choices(contexts, symbols):
             result[batch] += np.log10(odds.take(np.arange(len(odds)) * CLASSES + outcomes) / totals.astype(np.float64))
         return result
 
-    def learn(self, offsets: np.ndarray, symbols: np.ndarray, rate: float) -> None:
-        """Raise the likelihood of the sequences by one pass of gradient steps over random batches, in place.
+    def learn(self, contexts: np.ndarray, symbols: np.ndarray, rate: float) -> None:
+        """Raise the likelihood of the symbols by one pass of gradient steps over random batches, in place.
 
         A row's gradient is the outcomes seen with it less the outcomes expected. The former are all counted. Where a
         row occurs several times in a batch, one of them stands for the expectations of all, which is unbiased and
@@ -71,10 +121,10 @@ class MaxentModel:
         """
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
         whole_rows, tally = self.weights.view(_ROW).ravel(), np.zeros(len(self.weights), np.int16)
-        for _, rows, outcomes, odds, totals in self._choices(_events(offsets, symbols).take(order, axis=0)):
+        for _, rows, outcomes, odds, totals in self._choices(contexts.take(order, axis=0), symbols.take(order)):
             np.add.at(tally, rows.ravel(), np.int16(1))
             counts = tally.take(rows).astype(np.float32)
-            tally.fill(0)
+            tally.put(rows, 0)
             steps = rate / (counts + _DAMPING)
             for row, share in zip(rows, steps * counts / totals, strict=True):
                 moved = self.weights.take(row, axis=0)
@@ -82,31 +132,30 @@ class MaxentModel:
                 whole_rows.put(row, moved.view(_ROW))
             np.add.at(self.weights.ravel(), (rows * CLASSES + outcomes).ravel(), steps.ravel())
 
-    def _choices(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of choices: their events' positions, each feature's rows, the outcomes, all odds and their totals.
-
-        All choices of a class come first, then those of a member class by class, so that few rows are in use at once.
-        """
-        rows_per_feature = len(self.weights) // len(FEATURES)
-        first_rows = np.arange(len(FEATURES))[:, None] * rows_per_feature
-        by_class = np.argsort((events[:, -1] // CLASSES).astype(np.uint8), kind="stable")
-        for of_member, order in enumerate((np.arange(len(events)), by_class)):
-            for batch in np.split(order, range(_BATCH, len(order), _BATCH)):
-                columns = events.take(batch, axis=0).T.copy()
-                classes, members = np.divmod(columns[-1], CLASSES)
-                softmax, outcomes = (classes, members) if of_member else (np.full_like(classes, CLASSES), classes)
-                hashes = (columns[:-1] * (CLASSES + 1) + softmax) * _GOLDEN_RATIO
-                rows = (hashes.astype(np.int64) * rows_per_feature >> 32) + first_rows
-                logits = self.priors.take(softmax, axis=0)
+    def _choices(self, contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of choices: their symbols' positions, each feature's rows, the outcomes, all odds, their totals."""
+        for height, level in enumerate(self.tree.levels(symbols)):
+            first_rows = (height * len(FEATURES) + np.arange(len(FEATURES))[:, None]) * self.rows_per_feature
+            for start in range(0, len(level[0]), _BATCH):
+                batch, keys, outcomes = (column[start : start + _BATCH] for column in level)
+                nodes = scrambled(keys.view(np.uint64)).astype(np.uint32)
+                hashes = (contexts.take(batch, axis=0).T.copy() ^ nodes) * _GOLDEN_RATIO
+                rows = (hashes.astype(np.int64) * self.rows_per_feature >> 32) + first_rows
+                logits = self.tree.priors.take(np.searchsorted(self.tree.keys, keys, "right") - 1, axis=0)
                 for row in rows:
                     logits += self.weights.take(row, axis=0)
                 odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
                 yield batch, rows, outcomes, odds, np.einsum("ij->i", odds)
 
 
-def _events(offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """One row per symbol: the number of each feature's context, then the symbol. ``SYMBOLS`` pads the start."""
-    symbols, place = symbols.astype(np.uint32), places(offsets)
-    earlier = {gap: np.where(place >= gap, np.roll(symbols, gap), SYMBOLS) for gap in set(chain(*FEATURES))}
-    contexts = (sum(earlier[gap] * (SYMBOLS + 1) ** power for power, gap in enumerate(gaps)) for gaps in FEATURES)
-    return np.column_stack([*contexts, symbols])
+def contexts_of(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each word of several sequences, a hash per feature of the earlier words' 64-bit ``hashes``, padded by 0."""
+    hashes, place = hashes.view(np.uint64), places(offsets)
+    earlier = {gap: np.where(place >= gap, np.roll(hashes, gap), 0) for gap in set(chain(*FEATURES))}
+    contexts = np.empty((len(hashes), len(FEATURES)), np.uint32)
+    for feature, gaps in enumerate(FEATURES):
+        mixed = earlier[gaps[0]]
+        for gap in gaps[1:]:
+            mixed = scrambled(mixed) + earlier[gap]
+        contexts[:, feature] = mixed ^ (mixed >> 32)
+    return contexts

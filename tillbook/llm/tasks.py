@@ -78,33 +78,48 @@ def summed_over_tasks(
     Returns the sum of the weights and the weighted sum of the arrays. The arrays are shuffled and added
     in blocks, so only the finished sum is collected. Integers make it the same in any order of arrival.
     """
-    ship_package(docs.sparkSession)
+
+    def of_slices(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+        return gather(batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
+
+    return summed_over_batches(docs.select("text"), of_slices, shape)
+
+
+def summed_over_batches(
+    table: DataFrame,
+    gather: Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]],
+    shape: tuple[int, ...],
+    compress: bool = False,
+) -> tuple[int, np.ndarray]:
+    """Like ``summed_over_tasks``, for a task's batches of any columns. ``compress`` suits large arrays."""
+    pack, unpack = (_compressed, _decompressed) if compress else (_packed, _unpacked)
+    ship_package(table.sparkSession)
     size = int(np.prod(shape))
 
     def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, numbers = gather(batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
+        weight, numbers = gather(batches)
         blocks = np.pad(numbers.ravel(), (0, -size % _BLOCK_LENGTH)).reshape(-1, _BLOCK_LENGTH)
         if weight:
-            yield _block_rows({number: (weight, block) for number, block in enumerate(blocks)})
+            yield _block_rows({number: (weight, block) for number, block in enumerate(blocks)}, pack)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, tuple[int, np.ndarray]] = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
             weight, block = totals.get(row["block"], (0, 0))
-            totals[row["block"]] = weight + row["weight"], block + row["weight"] * _unpacked(row["numbers"])
+            totals[row["block"]] = weight + row["weight"], block + row["weight"] * unpack(row["numbers"])
         if totals:
-            yield _block_rows(totals)
+            yield _block_rows(totals, pack)
 
-    sums = docs.select("text").mapInArrow(cut_into_blocks, _BLOCKS).repartition("block").mapInArrow(add_up, _BLOCKS)
+    sums = table.mapInArrow(cut_into_blocks, _BLOCKS).repartition("block").mapInArrow(add_up, _BLOCKS)
     total_weight, total = 0, np.zeros((-(-size // _BLOCK_LENGTH), _BLOCK_LENGTH), np.int64)
     for row in sums.collect():
-        total_weight, total[row.block] = row.weight, _unpacked(row.numbers)
+        total_weight, total[row.block] = row.weight, unpack(row.numbers)
     return total_weight, total.ravel()[:size].reshape(shape)
 
 
-def _block_rows(blocks: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+def _block_rows(blocks: dict[int, tuple[int, np.ndarray]], pack: Callable[[np.ndarray], bytes]) -> pa.RecordBatch:
     weights, numbers = zip(*blocks.values(), strict=True)
-    return pa.record_batch({"block": list(blocks), "weight": weights, "numbers": list(map(_packed, numbers))})
+    return pa.record_batch({"block": list(blocks), "weight": weights, "numbers": list(map(pack, numbers))})
 
 
 def _packed(block: np.ndarray) -> bytes:
@@ -114,3 +129,14 @@ def _packed(block: np.ndarray) -> bytes:
 
 def _unpacked(block: bytes) -> np.ndarray:
     return np.frombuffer(block, f"i{len(block) // _BLOCK_LENGTH}").astype(np.int64)
+
+
+def _compressed(block: np.ndarray) -> bytes:
+    """The width of the block's numbers, then their bytes place by place, in which order they compress best."""
+    places = np.frombuffer(_packed(block), np.uint8).reshape(_BLOCK_LENGTH, -1).T
+    return bytes([len(places)]) + pa.compress(places.copy(), "zstd", asbytes=True)
+
+
+def _decompressed(block: bytes) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(block[1:], block[0] * _BLOCK_LENGTH, "zstd"), np.uint8)
+    return _unpacked(np.stack(places.reshape(-1, _BLOCK_LENGTH), axis=1).tobytes())
