@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ipaddress
+import random
 import re
 from datetime import date, datetime, timedelta
 from itertools import product
@@ -158,6 +159,41 @@ def test_values_that_fail_validation_stay(replaced):
     assert (replaced[INVALID].text, replaced[INVALID].replaced_kinds) == (INVALID, [])
 
 
+def test_a_card_is_found_anywhere_in_a_run_of_groups(replace):
+    # A published test card among made-up groups and values.
+    card, followers = "4111 1111 1111 1111", ["2024-02-29", "3782 822463 10005", "2024@example.org"]
+    layouts = ["2024 {0}", "{0} 2024", "2024-{0}-2025.", "2024 {0} {0} 2024 {0}", "2024 " * 5000 + "{0}"]
+    no_card = "2024 2024 2024 2024 2024"
+    texts = [*(layout.format(card) for layout in layouts), *(f"{card} {value}" for value in followers)]
+    rows = replace([card, no_card, *followers, *texts])
+    for layout in layouts:
+        row = rows[layout.format(card)]
+        assert row.replaced_kinds == ["card"] * layout.count("{0}")
+        assert row.text == layout.format(rows[card].text)
+    assert all(rows[f"{card} {value}"].text == f"{rows[card].text} {rows[value].text}" for value in followers)
+    assert (rows[no_card].text, rows[no_card].replaced_kinds) == (no_card, [])
+
+
+def test_runs_of_groups_keep_their_cards_in_place_and_are_restored(spark):
+    def cards_in(text: str) -> list[int]:
+        starts = []
+        for start in range(0, len(text) - 18, 5):
+            if passes_luhn(text[start : start + 19]) and (not starts or start > starts[-1] + 19):
+                starts.append(start)
+        return starts
+
+    # Made-up digits, of which one window in ten is a valid card by chance.
+    draw = random.Random(0)
+    rows = [(n, " ".join(f"{draw.randrange(10_000):04}" for _ in range(4 + n % 12))) for n in range(400)]
+    hidden = with_pseudonyms(documents(spark, rows), KEY).localCheckpoint()
+    for doc_id, text, kinds in rows_of(hidden, "doc_id", "text", "replaced_kinds"):
+        original = rows[doc_id][1]
+        assert cards_in(text) == cards_in(original)
+        assert len(kinds) == len(cards_in(original))
+        assert all(text[at : at + 19] != original[at : at + 19] for at in cards_in(original))
+    assert sorted(rows_of(with_pseudonyms(hidden, KEY, restore=True), "doc_id", "text")) == rows
+
+
 def test_another_key_gives_other_pseudonyms(replace, replaced):
     assert all(row.text != replaced[value].text for value, row in replace(VALUES, "another made-up key").items())
 

@@ -4,6 +4,7 @@ A candidate that passes its format's validation is read as a list of digits, eac
 Feistel network permutes all such lists, and the result is written back in the candidate's layout. A pseudonym is
 therefore a valid value of the same kind, equal values get equal pseudonyms in every document and every layout,
 different values never collide, and whoever has the key can restore them. There is no table and no shuffle.
+``with_pseudonyms`` names the one exception, for a card that follows other groups of four digits.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ _EARLY_RADICES, _LATE_RADICES = [160, 180], [147, 301]
 _LATE_DAYS_PER_MONTH = 365.25 / 12 - _EARLY_DAYS
 _DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Za-z]"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
+_FOUR_GROUPS, _UNEVEN_GROUPS = r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"
+# The characters of a group of four digits with its separator, and of a card of four such groups.
+_GROUP_WIDTH, _CARD_WIDTH = 5, 19
+_LONGEST_WALK = 100
 
 
 @dataclass(frozen=True)
@@ -98,6 +103,44 @@ def _write_card(text: Column, digits: Column) -> Column:
     return _with_last_digits(text, F.concat(digits, F.array(check)))
 
 
+def _starts_card(groups: Column, place: Column) -> Column:
+    """Whether the four groups from ``place`` on, counted from 0, are a valid card."""
+    window = F.array_join(F.slice(groups, place + 1, 4), "")
+    return (place + 4 <= F.size(groups)) & let(window, _read_card).isNotNull()
+
+
+def _cut_after_cards(run: Column) -> Column:
+    """A run of groups of four digits, cut after each valid card. Of valid windows that overlap, the first counts."""
+
+    def marked(groups: Column) -> Column:
+        return F.transform(groups, lambda group, at: F.concat_ws("", F.when(_starts_card(groups, at), "!"), group))
+
+    pieces = _found(F.array_join(let(_found(run, r"\d{4}.?"), marked), ""), r"[^!]*+!(?:\d{4}.!?){3}\d{4}|[^!]+")
+    return F.transform(pieces, lambda piece: F.translate(piece, "!", ""))
+
+
+def _walked_on(digits: Column, step: Callable[[Column], Column], before: Column, card: Column) -> Column:
+    """One ``step`` from the digits, and more while they would complete a valid card with the groups ``before``.
+
+    Such a window would be taken for the card when restoring. Walking on along the permutation's cycle avoids it,
+    and walking back by the same rule ends at the original. Each step succeeds about seven times in ten.
+    """
+
+    def checked(new_digits: Column) -> Column:
+        groups = _found(F.concat(F.right(before, F.lit(3 * _GROUP_WIDTH)), _write_card(card, new_digits)), r"\d{4}")
+        n_cards = let(groups, lambda found: F.size(F.filter(found, lambda _, place: _starts_card(found, place))))
+        return F.struct(new_digits.alias("digits"), F.when(before == "", True).otherwise(n_cards == 1).alias("done"))
+
+    def advance(state: Column, _: Column) -> Column:
+        return F.when(state["done"], state).otherwise(let(step(state["digits"]), checked))
+
+    def finish(state: Column) -> Column:
+        return F.when(state["done"], state["digits"]).otherwise(F.raise_error("No restorable pseudonym for a card."))
+
+    tries = F.array_repeat(F.lit(0), F.when(before == "", 1).otherwise(_LONGEST_WALK))
+    return F.aggregate(tries, F.struct(digits.alias("digits"), F.lit(False).alias("done")), advance, finish)
+
+
 def _iban_check(text: Column) -> Column:
     """The two check digits that ISO 7064 asks for after the country code."""
     symbols = _found(F.concat(F.substr(text, F.lit(5)), F.substring(text, 1, 2), F.lit("00")), _LETTER_OR_DIGIT)
@@ -320,17 +363,19 @@ NAMED_DATE = date_format(_WITH_MONTH_NAME, _parse_named_date, _render_named_date
 _IN_MAILBOX, _IN_DOMAIN = r"[\wÀ-ÖØ-öø-ɏ.%+-]", r"[\wÀ-ÖØ-öø-ɏ-]"
 _EMAIL = rf"(?<!{_IN_MAILBOX}){_IN_MAILBOX}{{1,254}}+@(?:{_IN_DOMAIN}{{1,63}}\.){{1,8}}[A-Za-z]{{2,}}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
+_CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", _FOUR_GROUPS, _UNEVEN_GROUPS)
 _AMERICAN_PHONE = _number(
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
     r"(?:1[.-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
 )
 
+CARD = Format("card", _CARD, _read_card, _write_card)
+
 FORMATS = (
     Format("email", _EMAIL, _read_mailbox, _write_mailbox),
     Format("iban", _number(*(_iban_layout(*country) for country in IBAN_LENGTHS.items())), _read_iban, _write_iban),
-    Format("card", _CARD, _read_card, _write_card),
+    CARD,
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
     Format("phone", _AMERICAN_PHONE, _read_american_phone, _write_american_phone),
     Format("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _read_international_phone, _with_last_digits),
@@ -364,6 +409,13 @@ def permuted(digits: Column, radices: Column, tweak: Column, key: str, restore:
     return F.aggregate(F.lit(list(steps)), digits, mix)
 
 
+def _candidate_pattern(formats: Sequence[Format]) -> str:
+    """Any format. Four groups of a card take along all further ones, up to one that begins another kind of value."""
+    others = "|".join([_number(_UNEVEN_GROUPS), *(each.pattern for each in formats if each != CARD)])
+    run = rf"{_number(_FOUR_GROUPS)}(?:[ -](?!{others})\d{{4}}{_NUMBER_END})*+"
+    return "|".join(f"(?:{run}|{each.pattern})" if each == CARD else f"(?:{each.pattern})" for each in formats)
+
+
 def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, restore: bool = False) -> DataFrame:
     """Replace each valid value in ``text`` by its pseudonym, or with ``restore`` each pseudonym by its value.
 
@@ -372,34 +424,52 @@ def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMA
     must hold a digit or an @, since texts without either are not searched. A restored date is the same day, but
     has the usual style where its pseudonym does not show one: 11/12/1950 hides a lack of zeros, May an abbreviation.
 
+    In a run of groups of four digits, every window of four groups is tried as a card, from the left. If a card's
+    usual pseudonym would form a valid card with the groups before it, it is permuted again until it does not. That
+    keeps the text restorable, but this occurrence is then not linked to the card's others.
+
     A digest of the key, which suffices to restore the values, is part of the query plan. Guard plans and event
     logs as you guard the key.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    text, any_candidate = F.col("text"), "|".join(f"(?:{each.pattern})" for each in formats)
+    text, any_candidate = F.col("text"), _candidate_pattern(formats)
 
     def by_format(number: Column, value: Callable[[Format], Column]) -> Column:
         return first_match((number == place, value(each)) for place, each in enumerate(formats))
 
-    def replacement(match: Column, number: Column) -> Column:
+    def replacement(before: Column, match: Column, number: Column) -> Column:
         kind = by_format(number, lambda each: F.lit(each.kind))
 
         def rewritten(numeral: Column) -> Column:
-            new_digits = permuted(numeral["digits"], numeral["radices"], kind, key, restore)
+            step = partial(permuted, radices=numeral["radices"], tweak=kind, key=key, restore=restore)
+            new_digits = _walked_on(numeral["digits"], step, before, match)
             new_text = let(new_digits, lambda digits: by_format(number, lambda each: each.write(match, digits)))
-            unchanged = F.struct(F.lit(None).cast("string").alias("kind"), match.alias("text"))
-            return F.when(numeral.isNull(), unchanged).otherwise(F.struct(kind.alias("kind"), new_text.alias("text")))
+            written = F.concat(before, F.when(numeral.isNull(), match).otherwise(new_text))
+            return F.struct(F.when(numeral.isNotNull(), kind).alias("kind"), written.alias("text"))
 
         return let(by_format(number, lambda each: each.read(match)), rewritten)
 
-    def replaced(match: Column) -> Column:
-        fits = F.array(*(match.rlike(rf"\A(?:{each.pattern})\z") for each in formats))
-        return let(F.array_position(fits, True) - 1, partial(replacement, match))
+    def replaced(piece: Column) -> Column:
+        fits = F.array(*(piece["match"].rlike(rf"\A(?:{each.pattern})\z") for each in formats))
+        return let(F.array_position(fits, True) - 1, partial(replacement, piece["before"], piece["match"]))
+
+    def pieces(match: Column) -> Column:
+        def with_last_window(piece: Column) -> Column:
+            before, window = F.left(piece, F.length(piece) - _CARD_WIDTH), F.right(piece, F.lit(_CARD_WIDTH))
+            return F.struct(before.alias("before"), window.alias("match"))
+
+        is_run = F.lit(CARD in formats) & match.rlike(rf"\A{_FOUR_GROUPS}(?:[ -]\d{{4}})++\z")
+        whole = F.array(F.struct(F.lit("").alias("before"), match.alias("match")))
+        return F.when(is_run, F.transform(_cut_after_cards(match), with_last_window)).otherwise(whole)
+
+    def rejoined(parts: Column) -> Column:
+        return F.struct(F.array_compact(parts["kind"]).alias("kinds"), F.array_join(parts["text"], "").alias("text"))
 
     def result(values: Column) -> Column:
         new_text = F.when(F.size(values) > 0, _refilled(text, any_candidate, values["text"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(values["kind"]).alias("replaced_kinds"))
+        return F.struct(new_text.alias("text"), F.flatten(values["kinds"]).alias("replaced_kinds"))
 
     candidates = F.when(text.rlike("[0-9@]"), _found(text, any_candidate)).otherwise(F.array())
-    return with_fields_of(docs, let(F.transform(candidates, replaced), result))
+    values = F.transform(candidates, lambda match: let(F.transform(pieces(match), replaced), rejoined))
+    return with_fields_of(docs, let(values, result))
