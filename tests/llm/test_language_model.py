@@ -53,6 +53,20 @@ def test_after_any_history_the_symbols_share_a_probability_of_one(n_symbols):
     assert (10 ** model.log10_probabilities(contexts, np.arange(n_symbols))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_step_sums_the_expectations_of_all_occurrences_of_a_row():
+    draw = np.random.default_rng(0)
+    model = MaxentModel.untrained(ClassTree.of(np.ones(1), np.array([32])), rows_per_feature=64)
+    model.weights[:] = draw.normal(size=model.weights.shape)
+    contexts, symbols = draw.zipf(1.5, (500, 4)).astype(np.uint32), draw.integers(32, size=500)
+    [(_, rows, outcomes, odds, totals)] = model._choices(contexts, symbols)
+    gradients, expected = np.eye(32)[outcomes] - odds / totals[:, None], model.weights.copy()
+    for row in np.unique(rows):
+        occurs = (rows == row).any(axis=0)
+        expected[row] += gradients[occurs].sum(axis=0) / (occurs.sum() + 8)
+    model.learn(contexts, symbols, rate=1.0)
+    np.testing.assert_allclose(model.weights, expected, atol=1e-4)
+
+
 def test_a_small_tree_holds_the_priors_of_billions_of_symbols():
     masses, repeats = np.array([1e9, 5e5, 70.1, 2.1, 1.1, 0.1]), np.array([2, 999, 10**6 + 1, 10**8, 5 * 10**9, 1])
     tree, ends = ClassTree.of(masses, repeats), np.cumsum(repeats)

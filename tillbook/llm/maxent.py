@@ -115,22 +115,29 @@ class MaxentModel:
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, rate: float) -> None:
         """Raise the likelihood of the symbols by one pass of gradient steps over random batches, in place.
 
-        A row's gradient is the outcomes seen with it less the outcomes expected. The former are all counted. Where a
-        row occurs several times in a batch, one of them stands for the expectations of all, which is unbiased and
-        lets whole rows be written at once. Steps shrink with that count, so frequent features do not overshoot.
+        A row's gradient is the outcomes seen with it less the outcomes expected, summed over all its occurrences in
+        the batch. Steps shrink with their count, so frequent features do not overshoot.
         """
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
         whole_rows, tally = self.weights.view(_ROW).ravel(), np.zeros(len(self.weights), np.int16)
+        kept, numbers = np.zeros_like(tally), np.arange(_BATCH, dtype=np.int16)
         for _, rows, outcomes, odds, totals in self._choices(contexts.take(order, axis=0), symbols.take(order)):
             np.add.at(tally, rows.ravel(), np.int16(1))
             counts = tally.take(rows).astype(np.float32)
             tally.put(rows, 0)
+            gradients = np.einsum("ij,i->ij", odds, -1 / totals)
+            gradients.ravel()[np.arange(len(odds)) * CLASSES + outcomes] += 1
             steps = rate / (counts + _DAMPING)
-            for row, share in zip(rows, steps * counts / totals, strict=True):
+            for row, step in zip(rows, steps, strict=True):
+                changes = np.einsum("ij,i->ij", gradients, step)
                 moved = self.weights.take(row, axis=0)
-                moved -= np.einsum("ij,i->ij", odds, share)
+                moved += changes
                 whole_rows.put(row, moved.view(_ROW))
-            np.add.at(self.weights.ravel(), (rows * CLASSES + outcomes).ravel(), steps.ravel())
+                # Writing whole rows is fast, but keeps one occurrence of each. The others are added cell by cell.
+                kept.put(row, numbers[: len(row)])
+                others = np.flatnonzero(kept.take(row) != numbers[: len(row)])
+                cells = row.take(others)[:, None] * CLASSES + np.arange(CLASSES)
+                np.add.at(self.weights.ravel(), cells.ravel(), changes.take(others, axis=0).ravel())
 
     def _choices(self, contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of choices: their symbols' positions, each feature's rows, the outcomes, all odds, their totals."""
