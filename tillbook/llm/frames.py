@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each number of an array plus all before it. The reach doubles in each pass, so long arrays take few passes."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    def summed(each: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(each))) - 1), each, doubled)
+
+    return let(numbers, summed)
+
+
+def array_literal(numbers: Iterable[float], element_type: str) -> Column:
+    """A constant array that reaches Spark as one text, where ``lit`` would make a call for each number."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{element_type}>")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in rows.columns}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.alignment import alignment_summaries, link_counts
 from tillbook.llm.corpus import (
     BYTE_BPE,
     QUALITY_FOLDS,
@@ -21,10 +22,13 @@ from tillbook.llm.perspectives import rotated_perspectives
 from tillbook.llm.pseudonyms import with_pseudonyms
 from tillbook.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from tillbook.llm.quality_outliers import quality_outliers
+from tillbook.llm.resampling import importance_sample
+from tillbook.llm.secret_scan import RULES, discovery_levels, with_secrets
 from tillbook.llm.segmentations import with_sampled_segmentations
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.token_attribution import with_token_counts
 from tillbook.llm.token_records import read_token_records, write_token_records
+from tillbook.llm.tokenizer_pair import TokenizerPair
 from tillbook.session import new_work_folder
 
 END_ID = 2
@@ -134,3 +138,36 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizers = TokenizerPair.share(spark, vocabulary_file(BYTE_BPE), vocabulary_file(SENTENCEPIECE_MODEL))
+    summaries = alignment_summaries(docs, tokenizers, link_counts(docs, tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summaries.withColumn("groups_sha256", digest).drop("groups")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds assigned passwords, access keys, long hexadecimal numbers and other random strings."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    return with_secrets(docs, discovery_levels(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark's words, and its rank if it is in the tenth drawn."""
+    sample = importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return sample.drop("n_words")
