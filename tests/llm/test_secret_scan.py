@@ -54,7 +54,7 @@ def plain_battery(value: str) -> tuple:
     correlation = -((fmean(abs(digit - middle) for digit in range(base)) / spread) ** 2)
     distance = math.sqrt(z @ np.linalg.solve([[1, 0, 0], [0, 1, correlation], [0, correlation, 1]], z))
     ordinary = math.sqrt(2 * (base - 1 + (n - 1) * (base / min(base / 2, 20) - 1))) - math.sqrt(2 * base - 3)
-    margins = (distance - math.sqrt(ordinary**2 + 2)) / math.sqrt(2), *(abs(z[1:]) - 0.8 * math.sqrt(n - 1))
+    margins = (distance - math.sqrt(ordinary**2 + 2)) / 1.15, *(abs(z[1:]) - 0.8 * math.sqrt(n - 1))
     margin = math.ceil(max(margins) * 32) / 32
     return *z, NormalDist().cdf(max(-8, min(8, margin))), encoding
 
@@ -72,7 +72,8 @@ def plain_spans(texts: list[str]) -> dict[str, list[tuple[str, int, int]]]:
     strata, discovered, spans = defaultdict(list), set(), {}
     for value in {value for text in texts for pattern in (run, part) for value in pattern.findall(text)}:
         *_, p_value, encoding = plain_battery(value)
-        strata[encoding, len(value).bit_length()].append((p_value, value))
+        if p_value <= 0.8:
+            strata[encoding, len(value).bit_length()].append((p_value / 0.8, value))
     for tests in map(sorted, strata.values()):
         last = max((n for n, (p_value, _) in enumerate(tests, 1) if p_value <= 0.05 * n / len(tests)), default=0)
         discovered.update(value for _, value in tests[:last])
@@ -101,6 +102,15 @@ def test_the_battery_equals_its_textbook_form(spark):
     assert spark.range(1).select(battery(F.lit("no encoding has spaces"))).first()[0] is None
 
 
+@pytest.mark.parametrize(("encoding", "length"), [("base62", 24), ("base64", 44), ("hex", 40), ("base32", 100)])
+def test_the_most_random_of_ordinary_strings_have_valid_p_values(encoding, length):
+    draw, alphabet = random.Random(1), ENCODINGS[encoding]
+    values = ("".join(draw.choices(draw.sample(alphabet, min(len(alphabet) // 2, 20)), k=length)) for _ in range(1000))
+    p_values = np.array([plain_battery(value)[-2] for value in values])
+    for level in (0.01, 0.05):
+        assert (p_values <= level).mean() <= level + 2 * math.sqrt(level / 1000)
+
+
 def test_spans_equal_brute_force_on_odd_rows(spark):
     planted = [
         f"👩‍👩‍👧 é TOKEN' = \"{key(1, 'hex', 40)}\" and Api_Key:AKIA{key(2, 'base32', 16)}.",
@@ -142,10 +152,9 @@ def test_each_test_rejects_what_the_others_would_pass(spark):
 def test_the_company_of_a_key_decides_and_copies_count_once(spark):
     keys = [value for seed in range(200) if plain_battery(value := key(seed, "base62", 26))[-1] == "base62"]
     doubtful = next(value for value in keys if 0.01 < plain_battery(value)[-2] < 0.02)
-    names = [f"TableReaderFactory{n:04}" for n in range(100)]
-    assert doubtful in found_in(spark, keys)
-    assert doubtful not in found_in(spark, [doubtful] * 500 + names)
-    assert doubtful in found_in(spark, [doubtful, *(value * 3 for value in names)])
+    half_random = [value for each in keys if 0.2 < plain_battery(value := f"{each[:20]}Aaaa11")[-2] < 0.8]
+    assert doubtful in found_in(spark, keys + half_random[:20])
+    assert doubtful not in found_in(spark, [doubtful] * 500 + half_random[:20])
 
 
 def test_an_empty_table(spark):

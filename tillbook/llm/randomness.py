@@ -43,6 +43,8 @@ ORDINARY_SYMBOLS = 20
 # The least correlation, of neighbouring digits or of their sides, that makes a sequence a pattern.
 PATTERN_CORRELATION = 0.8
 
+# The standard deviation of the normal curve that bounds the lower tail of simulated ordinary strings' distances.
+_ORDINARY_SPREAD = 1.15
 _WIDEST_Z = 8
 _STEPS_PER_Z = 32
 
@@ -103,9 +105,9 @@ def _p_value(z: Column, length: Column, base: Column) -> Column:
     runs, serial = z["runs"], z["serial_correlation"]
     order = (runs * runs + serial * serial + 2 * overlap * runs * serial) / (1 - overlap * overlap)
     excess = (length - 1) * (base / F.least(base / 2, F.lit(ORDINARY_SYMBOLS)) - 1)
-    # An ordinary string's distance has the variance 2, and its two tests of order add 2 to the square at the least.
+    # An ordinary string's two tests of order add 2 to its squared distance at the least.
     ordinary = F.sqrt(_chi_squared_score(base - 1 + excess, base) ** 2 + 2)
-    to_words = (F.sqrt(z["uniformity"] ** 2 + order) - ordinary) / 2**0.5
+    to_words = (F.sqrt(z["uniformity"] ** 2 + order) - ordinary) / _ORDINARY_SPREAD
     to_patterns = F.greatest(F.abs(runs), F.abs(serial)) - PATTERN_CORRELATION * F.sqrt(length - 1)
     margin = F.greatest(to_words, to_patterns)
     last = _WIDEST_Z * _STEPS_PER_Z

@@ -3,7 +3,8 @@
 Every long run of letters, digits and base64's signs is put to the tests of ``randomness``. A corpus has so many such
 runs that some ordinary ones would pass any fixed level, so the level comes from the procedure of Benjamini and
 Hochberg (1995) over all of them. It is set apart for each encoding and each doubling of the length: a mass of
-middling words does not make it strict for long keys, and many true keys do not make it lax for words.
+middling words does not make it strict for long keys, and many true keys do not make it lax for words. Plainly ordinary
+runs are left out of the count, and the others' p-values are scaled up to pay for that (Zhao, Small and Su, 2019).
 
 Only built-in functions are used, and texts are not shuffled.
 """
@@ -39,6 +40,7 @@ RULES = {
     "hex": Rule("[0-9a-f]{24,}"),
 }
 
+_PLAINLY_ORDINARY = 0.8
 _RUN = Rule(f"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}")
 _PART_OF_RUN = Rule(f"[A-Za-z0-9]{{{MIN_RANDOM_LENGTH},}}")
 
@@ -55,8 +57,9 @@ def discovery_levels(docs: DataFrame, false_discovery_rate: float = 0.05) -> dic
     # There are a few hundred strata at the most, each with a few hundred p-values.
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)
-    passing = tested.groupBy("stratum", "p_value").count().withColumn("limit", false_discovery_rate * share)
-    return dict(passing.where("p_value <= limit").groupBy("stratum").max("p_value").collect())
+    counted = tested.where(F.col("p_value") <= _PLAINLY_ORDINARY).groupBy("stratum", "p_value").count()
+    passing = counted.withColumn("limit", false_discovery_rate * _PLAINLY_ORDINARY * share).where("p_value <= limit")
+    return dict(passing.groupBy("stratum").max("p_value").collect())
 
 
 def with_secrets(docs: DataFrame, levels: Mapping[str, float], rules: Mapping[str, Rule] = RULES) -> DataFrame:
