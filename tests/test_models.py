@@ -137,6 +137,12 @@ def test_a_customer_who_has_almost_everything_gets_what_is_left(make_raw):
     assert rows_of(recommend_products(raw.orders(), CUT_OFF).rows, "customer_id", "product_id") == [(1, 20), (1, 21)]
 
 
+def test_products_that_only_guests_have_ordered_fill_the_last_places(make_raw):
+    bought = [order(1, customer_id=1, products=[7]), order(2, customer_id=2, products=[8]), order(3, products=range(6))]
+    recommended = recommend_products(make_raw(store_orders=bought).orders(), CUT_OFF).rows
+    assert [product for *_, product in rows_of(recommended)] == [8, 0, 1, 2, 3, 7, 0, 1, 2, 3]
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_recommendations_are_those_of_scoring_every_product_for_every_customer(make_raw):
     draw = random.Random(2)

@@ -32,17 +32,17 @@ def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scor
     The quality is the number of customers who go on to order a recommendation, beside that for best sellers.
     """
     lines = materialize(
-        orders.where("customer_id IS NOT NULL").select(
+        orders.select(
             "customer_id",
             "created_at",
             (F.col("business_date") < cut_off).alias("is_past"),
             F.explode(ordered_products()).alias("product_id"),
         )
     )
-    purchases = materialize(
+    of_anyone = materialize(
         lines.where("is_past").groupBy("customer_id", "product_id").agg(F.min("created_at").alias("discovered_at"))
     )
-    popularity = materialize(_popularity(purchases))
+    purchases, popularity = of_anyone.where("customer_id IS NOT NULL"), materialize(_popularity(of_anyone))
     ranked = materialize(lookup(purchases, popularity.drop("chance"), "product_id"))
     suggestions = materialize(_steps(ranked).unionByName(popularity.withColumn("list", F.lit(_BEST_SELLERS))))
     consulted = ranked.select("customer_id", F.explode(F.array("rank", F.lit(_BEST_SELLERS))).alias("list")).distinct()
@@ -53,10 +53,14 @@ def recommend_products(orders: DataFrame, cut_off: date, count: int = 5) -> Scor
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's share of all purchases as its ``chance``, and its ``rank`` by that."""
-    buyers = purchases.groupBy("product_id").count()
+    """Each product's share of the customers' purchases as its ``chance``, and its ``rank`` by that.
+
+    A product that only guests have ordered has no chance, but is a candidate all the same. It ranks last, by id.
+    """
+    buyers = purchases.groupBy("product_id").agg(F.count("customer_id").alias("count"))
+    total = max(purchases.where("customer_id IS NOT NULL").count(), 1)
     ranked = with_running_totals(buyers, [], [F.desc("count"), "product_id"], rank=sum_of(F.lit(1)))
-    return ranked.select("product_id", "rank", (F.col("count") / purchases.count()).alias("chance"))
+    return ranked.select("product_id", "rank", (F.col("count") / total).alias("chance"))
 
 
 def _steps(ranked: DataFrame) -> DataFrame:
