@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import day_of, oldest_open_day
+from tillbook.functions.times import day_of, month_of, oldest_open_day
 from tillbook.operators.copies import last_per_key
 from tillbook.operators.products import ordered_products
 
@@ -42,11 +42,27 @@ def on_own_night(spells: DataFrame) -> DataFrame:
 
 
 def first_orders_by_night(orders: DataFrame, spells: DataFrame) -> DataFrame:
-    """For each customer and day of the ``orders``, the ``first_order_at`` that the day's night knew of."""
-    visits = orders.where("customer_id IS NOT NULL").select("customer_id", "business_date").distinct()
+    """For each customer and day of the ``orders``, the ``first_order_at`` that the day's night knew of.
+
+    Spells without an end are swept in order of their start. One that ends meets only the nights of its own months.
+    """
+    night = ["customer_id", "business_date"]
+    visits = orders.where("customer_id IS NOT NULL").select(night).distinct()
     earliest = spells.groupBy("customer_id", "seen_from", "seen_until").agg(F.min("created_at").alias("created_at"))
-    known = on_own_night(visits.join(earliest, "customer_id"))
-    return known.groupBy("customer_id", "business_date").agg(F.min("created_at").alias("first_order_at"))
+    months = F.sequence(month_of("seen_from"), month_of(F.date_sub("seen_until", 1)), F.expr("INTERVAL 1 MONTH"))
+    ending = earliest.where("seen_from < seen_until").withColumn("month", F.explode(months))
+    met = on_own_night(visits.withColumn("month", month_of("business_date")).join(ending, ["customer_id", "month"]))
+    events = (
+        earliest.where("customer_id IS NOT NULL AND seen_until IS NULL")
+        .selectExpr("customer_id", "seen_from AS business_date", "created_at AS lasting")
+        .unionByName(met.selectExpr(*night, "created_at AS passing"), allowMissingColumns=True)
+        .unionByName(visits.withColumn("is_visit", F.lit(True)), allowMissingColumns=True)
+        .groupBy(night)
+        .agg(*(F.min(name).alias(name) for name in ("lasting", "passing", "is_visit")))
+    )
+    so_far = F.min("lasting").over(Window.partitionBy("customer_id").orderBy("business_date"))
+    known = events.withColumn("first_order_at", F.least(so_far, "passing"))
+    return known.where("is_visit").select(*night, "first_order_at")
 
 
 def customers_by_night(first_orders: DataFrame) -> DataFrame:
@@ -58,9 +74,16 @@ def customers_by_night(first_orders: DataFrame) -> DataFrame:
 
 
 def products_by_night(orders: DataFrame, product_spells: DataFrame) -> DataFrame:
-    """Each product as it was on the night of each ``business_date`` on which it was ordered."""
+    """Each product as it was on the night of each ``business_date`` on which it was ordered.
+
+    A product's spells follow one another, so a night's is the last one to have started.
+    """
     ordered = orders.select("business_date", F.explode(ordered_products()).alias("product_id")).distinct()
-    return on_own_night(ordered.join(product_spells, "product_id"))
+    spells = product_spells.where(is_current_on(F.col("seen_from")))
+    starts = spells.selectExpr("product_id", "seen_from AS business_date", "seen_from AS start")
+    in_force = F.max("start").over(Window.partitionBy("product_id").orderBy("business_date"))
+    nights = ordered.unionByName(starts, allowMissingColumns=True).withColumn("seen_from", in_force)
+    return nights.where("start IS NULL").drop("start").join(spells, ["product_id", "seen_from"])
 
 
 def quotes_by_night(all_quotes: DataFrame) -> DataFrame:
