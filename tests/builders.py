@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.operators.payouts import GLOBAL_ID_PREFIX
+from tillbook.sources.raw import RawData
 from tillbook.sources.schemas import RAW_TABLES
 
 NOON = "2025-08-06T12:00:00+02:00"
@@ -40,6 +42,14 @@ def write_raw(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def in_parts(raw: RawData) -> RawData:
+    """A copy in which each table is a folder with the file ``first.parquet``, to which more can be added."""
+    for name in RAW_TABLES:
+        (folder := Path(raw.folder, "in_parts", f"{name}.parquet")).mkdir(parents=True)
+        shutil.copy(raw.path(name), folder / "first.parquet")
+    return RawData(raw.spark, f"{raw.folder}/in_parts")
+
+
 def order(order_id, created_at=NOON, total="10.00", customer_id=None, products=(), **fields) -> dict:
     return {
         "id": order_id,

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import rows_of
-from tillbook.sinks.tables import BUCKET_COUNT, LoadCounts, TableSpec
+from tests.work import spoil
+from tillbook.days import DaySet
+from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
 ITEMS = TableSpec("items", "key string, value int", key=("key",))
@@ -115,7 +117,33 @@ def test_a_lookup_in_a_bucketed_table_opens_only_its_buckets(warehouse, items, t
     table = warehouse.insert_only(replace(ITEMS, bucketed_by="key"))
     table.load(items(**{f"key{n}": n for n in range(200)}), "first")
     others = [path for path in tmp_path.rglob("*.parquet") if "key7" not in pq.read_table(path)["key"].to_pylist()]
-    assert len(others) == BUCKET_COUNT - 1
+    assert len(others) == warehouse.bucket_count - 1
     for path in others:
         path.write_bytes(b"no longer readable")
     assert table.narrowed_to(items(key7=0).select("key")).load(items(key7=0), "second") == LoadCounts(skipped=1)
+
+
+def test_files_that_a_killed_load_had_staged_in_buckets_are_not_published(spark, items, tmp_path):
+    folder = tmp_path / "it's 100% odd"
+    items(a=1).write.parquet(str(folder / "items" / "_temporary" / "0" / "task_of_the_killed_load"))
+    table = Warehouse(spark, str(folder)).insert_only(replace(ITEMS, bucketed_by="key"))
+    table.load(items(a=1), "rerun")
+    assert rows_of(table.read()) == [("a", 1)]
+    assert len(list((folder / "items").glob("*.parquet"))) == 1
+
+
+def test_an_index_of_keys_makes_up_for_loads_that_did_not_reach_it(warehouse, items):
+    table = warehouse.insert_only(replace(ITEMS, has_key_index=True))
+    for number, key in enumerate("abc"):
+        table.load(items(**{key: 1}), f"load {number}")
+    assert table.load(items(a=2, c=2, d=2), "last") == LoadCounts(successful=1, skipped=2)
+
+
+def test_the_rows_of_some_days_come_from_their_months_and_follow_moves(spark, warehouse):
+    spec = TableSpec("dated", "key int, day date", key=("key",), dated_by="day")
+    table, (march, june, october) = warehouse.revised(spec), (date(2025, month, 9) for month in (3, 6, 10))
+    table.seed(frame(spark, spec.columns, [(1, march), (2, march), (3, june), (4, october), (5, date(2025, 3, 10))]))
+    table.merge(frame(spark, spec.columns, [(2, june), (3, march), (6, october)]))
+    table.merge(frame(spark, spec.columns, [(6, None)]))
+    assert spoil(table.path, "base/month=2025-06-01/*.parquet")
+    assert rows_of(table.on_days(DaySet.of([march, october]))) == [(1, march), (3, march), (4, october)]

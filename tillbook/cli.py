@@ -9,17 +9,19 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tillbook.days import ALL_DAYS, DayRange, parse_date
+from tillbook.days import ALL_DAYS, ONE_DAY, DayRange, parse_date
 from tillbook.files import size_in_bytes
-from tillbook.jobs import exports, ingest, nightly, nights, restatement
+from tillbook.jobs import closing, exports, ingest, nightly, nights, restatement
+from tillbook.jobs.history import CustomerHistory
 from tillbook.jobs.run import Run
 from tillbook.operators.production import CREATED, PRODUCTION, CostRule
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.plans import all_queries
 from tillbook.session import build_session, shuffles_fitted_to
 from tillbook.sinks import layout
+from tillbook.sinks.buckets import bucket_count_for
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import RawData, WithWarehouse
 from tillbook.sources.responses import read_response_files
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
 from tillbook.streaming.health import FetchAlertStream
@@ -52,11 +54,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = spark or build_session()
-    with shuffles_fitted_to(spark, size_in_bytes(spark, options.raw)):
+    raw_bytes = size_in_bytes(spark, options.raw)
+    with shuffles_fitted_to(spark, raw_bytes):
         if options.command == "query":
             return _query(spark, options)
         resumed = {"run_id": options.run_id} if options.run_id else {}
-        raw, warehouse = RawData(spark, options.raw), Warehouse(spark, options.warehouse)
+        raw = RawData(spark, options.raw)
+        warehouse = Warehouse(spark, options.warehouse, options.buckets or bucket_count_for(raw_bytes))
         costs = CostRule(options.cost_shipping, options.cost_tax, options.cost_date)
         run = Run(raw, warehouse, days, options.shop_id, options.shop_domain, costs, **resumed)
         return options.action(run, options)
@@ -70,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--shop-id", type=int, help="fulfilment shop (default: the one listed first)")
     writes.add_argument("--shop-domain", default=DEFAULT_SHOP_DOMAIN, help="goes into session ids")
     writes.add_argument("--run-id", help="give the same id again to resume a run that was stopped")
+    writes.add_argument("--buckets", type=int, help="for lookup tables that are new (default: by the raw data's size)")
     costs = writes.add_argument_group("cost of goods in the daily KPIs")
     costs.add_argument("--no-cost-shipping", dest="cost_shipping", action="store_false", help="count products only")
     costs.add_argument("--cost-tax", action="store_true", help="without shipping, still count the tax")
@@ -95,8 +100,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("restate", parents=[writes], help="recompute KPI days that were stored wrongly")
     command.add_argument("dates", nargs="*", type=parse_date, help="default: all days stored without sales")
+    command.add_argument("--stale", action="store_true", help="also the days whose figures are no longer right")
     command.set_defaults(action=_restate)
 
+    command = commands.add_parser("close", parents=[writes], help="close the books of the months that are still open")
+    command.add_argument("--through", type=parse_date, help="a day of the last month to close (default: last month)")
+    command.set_defaults(action=_close)
+
     command = commands.add_parser("ingest", parents=[writes], help="take saved responses in for the next run")
     command.add_argument("responses", help="folder of JSON Lines files")
     command.set_defaults(action=_ingest)
@@ -116,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("query", parents=[reads], help="preview or save a ready-made query")
     command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--warehouse", help="also see this warehouse's ingested records and stored KPIs")
     command.add_argument("--out", help="new folder to write the result to as Parquet")
     return parser
 
@@ -145,7 +156,16 @@ def _export(run: Run, options: argparse.Namespace) -> int:
 
 
 def _restate(run: Run, options: argparse.Namespace) -> int:
-    restatement.restate_days(run, options.dates or None)
+    if options.stale:
+        restatement.restate_days(run, [*options.dates, *restatement.days_to_restate(replace(run, days=ALL_DAYS))])
+    else:
+        restatement.restate_days(run, options.dates or None)
+    return 0
+
+
+def _close(run: Run, options: argparse.Namespace) -> int:
+    today = DayRange.yesterday().last + ONE_DAY
+    closing.close_books(run, options.through or today.replace(day=1) - ONE_DAY)
     return 0
 
 
@@ -164,6 +184,7 @@ def _update(run: Run, options: argparse.Namespace) -> int:
 def _compact(run: Run, options: argparse.Namespace) -> int:
     for spec in layout.REVISED_TABLES:
         run.warehouse.revised(spec).compact()
+    CustomerHistory(run.warehouse).compact()
     return 0
 
 
@@ -173,7 +194,8 @@ def _stream(run: Run, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](spark, options.raw)
+    data_dir = WithWarehouse(options.raw, options.warehouse) if options.warehouse else options.raw
+    result = all_queries()[options.name](spark, data_dir)
     if options.out:
         result.write.parquet(options.out)
     else:

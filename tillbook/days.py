@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from tillbook.functions.times import BUSINESS_ZONE
 
 ONE_DAY = timedelta(days=1)
 
+_MAX_RANGES = 32
+
 
 def parse_date(text: str) -> date:
     """Read ``YYYY-MM-DD`` and refuse everything else."""
@@ -56,8 +62,17 @@ class DayRange:
     def bounded(self) -> bool:
         return self.first is not None
 
-    def widened(self, margin: timedelta) -> DayRange:
-        return DayRange(self.first - margin, self.last + margin) if self.bounded else self
+    def dates(self) -> list[date]:
+        """Every day of a bounded range."""
+        return [self.first + offset * ONE_DAY for offset in range((self.last - self.first).days + 1)]
+
+    def months(self) -> list[date]:
+        """The first dates of the months in which the days lie."""
+        return sorted({day.replace(day=1) for day in self.dates()})
+
+    def stretches(self, margin: timedelta = timedelta()) -> list[tuple[date, date]]:
+        """The first and last days of a few stretches that hold all the days, with a ``margin`` on either side."""
+        return [(self.first - margin, self.last + margin)]
 
     def covers(self, date_column: str) -> Column:
         """A filter for the rows whose date lies in the range."""
@@ -67,4 +82,34 @@ class DayRange:
         return f"{self.first} to {self.last}" if self.bounded else "all days"
 
 
+@dataclass(frozen=True)
+class DaySet(DayRange):
+    """Only the ``chosen`` days of a range. File scans skip the wide gaps between them."""
+
+    chosen: tuple[date, ...] = ()
+
+    @classmethod
+    def of(cls, dates: Iterable[date]) -> DaySet:
+        """The given days, of which there must be at least one."""
+        chosen = tuple(sorted(set(dates)))
+        return cls(min(chosen), max(chosen), chosen)
+
+    def dates(self) -> list[date]:
+        return list(self.chosen)
+
+    def stretches(self, margin: timedelta = timedelta()) -> list[tuple[date, date]]:
+        gaps = [(end, start) for end, start in pairwise(self.chosen) if start - end > 2 * margin + ONE_DAY]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+        ends = sorted([self.first, *(day for gap in widest for day in gap), self.last])
+        return [(first - margin, last + margin) for first, last in zip(ends[::2], ends[1::2], strict=True)]
+
+    def covers(self, date_column: str) -> Column:
+        # The ranges are implied, but they are the part by which a file scan skips.
+        day = F.col(date_column)
+        return reduce(or_, (day.between(*stretch) for stretch in self.stretches())) & day.isin(*self.chosen)
+
+    def __str__(self) -> str:
+        return ", ".join(map(str, self.chosen))
+
+
 ALL_DAYS = DayRange()

@@ -26,6 +26,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same wherever it is resolved."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, for readers that do not know Spark's default file system."""
     file_system, location = _resolve(spark, path)

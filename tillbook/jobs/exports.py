@@ -19,9 +19,9 @@ def page_files(run: Run, report: Report) -> PageFiles:
 
 
 def export(run: Run, report: Report, rows: DataFrame) -> LoadCounts:
-    """Write a page for each row that has not been exported yet, and log how many that were."""
+    """Write a page for each row of the run's days that has not been exported yet, and log how many that were."""
     files = page_files(run, report)
-    counts, _ = concurrently(run.spark, lambda: files.write(rows, run.run_id), files.define)
+    counts, _ = concurrently(run.spark, lambda: files.write(rows, run.run_id, run.days), files.define)
     return run.warehouse.log_load(f"export_{report.name}", run.run_id, counts)
 
 
@@ -41,7 +41,7 @@ def export_tables(run: Run) -> dict[str, LoadCounts]:
 
 def export_table(run: Run, table: TableSpec, report: Report) -> LoadCounts:
     """Export the run's days from one table, as it now stands. A KPI day that came from a page needs none."""
-    rows = run.warehouse.read(table).where(run.days.covers(table.day_column))
+    rows = run.warehouse.read(table, run.days)
     if table == layout.DAILY_KPIS:
         rows = rows.where(F.col("origin") != layout.FROM_PAGE)
     return export(run, report, rows)

@@ -38,10 +38,13 @@ class Facts:
         """The copies that are this table's business: those of the run's shop, where copies have one."""
         return run.shop.only(copies) if "shop_id" in copies.columns else copies
 
+    def key_of_copy(self, run: Run) -> Column:
+        """The table's key for a typed copy."""
+        return self.key(run) if self.key else F.col(self.source.key).cast("string")
+
     def table_for(self, run: Run, records: DataFrame) -> InsertOnlyTable:
         """The table, narrowed to the keys that the facts of some typed copies can have."""
-        key = self.key(run) if self.key else F.col(self.source.key).cast("string")
-        return run.warehouse.insert_only(self.table).narrowed_to(records.select(key))
+        return run.warehouse.insert_only(self.table).narrowed_to(records.select(self.key_of_copy(run)))
 
     def stored_as_pages(self, run: Run) -> DataFrame | None:
         return run.raw.stored_keys(self.report) if self.report else None
@@ -109,8 +112,10 @@ def load_order_facts(run: Run) -> LoadCounts:
 
 
 def load_session_facts(run: Run) -> LoadCounts:
-    """Store one attributed session for each of the days' orders."""
-    return SESSION_FACTS.load(run)
+    """Store one attributed session for each of the days' orders, and enter the new ones in the index of keys."""
+    counts = SESSION_FACTS.load(run)
+    run.warehouse.insert_only(layout.SESSION_FACTS).update_index()
+    return counts
 
 
 def load_fulfilment_facts(run: Run) -> LoadCounts:

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.days import DaySet
 from tillbook.jobs.run import Run
-from tillbook.operators.calendar import join_daily
+from tillbook.operators.calendar import dates_in, join_daily
 from tillbook.operators.copies import first_per_key, last_per_key
 from tillbook.operators.sales import ORDER_AMOUNTS, sales_by_day
 from tillbook.session import concurrently, materialize
@@ -123,20 +124,21 @@ def seed_daily_sales(run: Run) -> RevisedTable:
     return table
 
 
-def refresh_changed_days(daily_sales: RevisedTable, orders: DataFrame, arrivals: DataFrame) -> None:
-    """Recompute the days that typed ``arrivals`` fall on, and the days of the ``orders`` they replace.
+def refresh_changed_days(daily_sales: RevisedTable, orders: RevisedTable, arrivals: DataFrame) -> None:
+    """Recompute the days that raw ``arrivals`` fall on, and the days of the stored ``orders`` they replace.
 
+    The replaced orders are looked up by id, and amounts are read only from the months of the touched days.
     Run this before the arrivals are merged into ``orders``; afterwards the day that an order has left
     is no longer known. A day left without orders is removed.
     """
-    date = F.col("business_date").alias("date")
-    orders = orders.select("order_id", date, *ORDER_AMOUNTS)
-    arrivals = materialize(arrivals.select("order_id", date, *ORDER_AMOUNTS))
-    replaced = orders.join(arrivals, "order_id", "left_semi")
-    touched = materialize(arrivals.select("date").union(replaced.select("date")).distinct())
-    staying = join_daily(orders, touched, "left_semi").join(arrivals, "order_id", "left_anti")
-    recomputed = sales_by_day(staying.unionByName(arrivals).withColumnRenamed("date", "business_date"))
-    changes = join_daily(touched, recomputed).withColumn("refreshed", F.lit(True))
+    columns, date = ("order_id", "business_date", *ORDER_AMOUNTS), F.col("business_date").alias("date")
+    arrivals = materialize(ORDERS.typed(arrivals).select(*columns))
+    replaced = orders.read(matching=arrivals.select(F.col("order_id").alias(ORDERS.id_field)))
+    touched = materialize(arrivals.select(date).union(replaced.select(date)).distinct())
+    if not (dates := dates_in(touched)):
+        return
+    staying = ORDERS.typed(orders.on_days(DaySet.of(dates))).select(*columns).join(arrivals, "order_id", "left_anti")
+    changes = join_daily(touched, sales_by_day(staying.unionByName(arrivals))).withColumn("refreshed", F.lit(True))
     daily_sales.merge(changes, remove=F.isnull("order_count"))
 
 
@@ -148,5 +150,5 @@ def update_orders_and_sales(run: Run, responses: DataFrame) -> None:
         lambda: seed_daily_sales(run),
         lambda: materialize(latest_documents(run, responses, ORDER_ENDPOINT)),
     )
-    refresh_changed_days(daily_sales, ORDERS.typed(orders.read()), ORDERS.typed(arrivals))
+    refresh_changed_days(daily_sales, orders, arrivals)
     upsert_orders(orders, arrivals)

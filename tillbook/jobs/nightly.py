@@ -74,12 +74,12 @@ def run_nightly(run: Run, job_names: Collection[str] = JOB_NAMES) -> dict[str, s
 
 
 def _prepare_later_nights(run: Run) -> None:
-    """Fill the ledger during a backfill, which does not need it, so that the first night after it is not slow."""
+    """Fill the customer history during a backfill, which does not need it, so that the next night is not slow."""
     if run.shares_orders and not run.days.bounded:
         try:
-            run.ledger()
+            run.history()
         except Exception:
-            logger.exception("The order ledger is not up to date; the next run over a range of days will see to it")
+            logger.exception("The customer history is not up to date; the next run over some days will see to it")
 
 
 def _run_chain(run: Run, chain: list[Job]) -> dict[str, str]:
@@ -131,14 +131,18 @@ def table_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def control_totals(run: Run) -> DataFrame:
-    """What was loaded per table and day: rows, those that this run added, an amount, returning buyers, categories."""
+    """Per table and day: the rows in force, those that this run added, an amount, returning buyers, categories."""
     returning = {
         layout.DAILY_KPIS: F.col("returning_customers"),
         layout.ORDER_FACTS: F.col("customer_type") == RETURNING_CUSTOMER,
     }
 
     def rows(table: TableSpec, amount: str) -> DataFrame:
-        return run.warehouse.insert_only(table).files.read().select(
+        loaded = run.warehouse.insert_only(table)
+        stored = loaded.files.read()
+        if table in layout.REVISED_TABLES:
+            stored = run.warehouse.read(table).join(loaded.keys(), loaded.key, "left")
+        return stored.select(
             F.lit(table.name).alias("job_name"),
             F.col(table.day_column).alias("date"),
             LOAD_ID,

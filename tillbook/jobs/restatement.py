@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillbook.days import ALL_DAYS, DayRange
+from tillbook.days import DaySet
 from tillbook.functions.text import first_match, mapped, or_default
 from tillbook.jobs.exports import page_files
 from tillbook.jobs.kpis import accepted_kpis, judged_days, known_kpis, raise_alerts
 from tillbook.jobs.run import Run
-from tillbook.operators.calendar import join_daily
+from tillbook.operators.calendar import dates_in, join_daily
 from tillbook.operators.kpis import PLATFORM_METRICS, platform_metrics, stale_measures, with_profit
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout, reports
@@ -32,17 +32,18 @@ def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
     Without ``dates``, every day stored with no sales is retried, since that is what a failed fetch leaves behind.
     A date that is not stored is not added. Days that exist only as pages are first taken into the KPI table.
     Metrics and pages are compared with the new figures, so running this again completes a run that was stopped.
+
+    The days are found first, and only their records are read, however far apart they lie.
     """
-    run = replace(run, days=DayRange(min(dates), max(dates)) if dates else ALL_DAYS)
     table = run.warehouse.revised(layout.DAILY_KPIS)
     is_retried = F.col("gross_sales") <= 0 if dates is None else F.col("date").isin(list(dates))
-
-    def stored_days() -> DataFrame:
-        _take_in_pages(run)
-        retried = join_daily(table.read(), known_kpis(run).where(is_retried), "left_semi")
-        return materialize(retried.select("date", "origin", _figures().alias("stored")))
-
-    stored, recomputed = concurrently(run.spark, stored_days, lambda: _recomputed(run))
+    known = known_kpis(run).where(is_retried)
+    retried_dates, *_ = concurrently(run.spark, lambda: dates_in(known), lambda: _take_in_pages(run), run.history)
+    if not retried_dates:
+        return
+    run = replace(run, days=DaySet.of(retried_dates))
+    on_record = table.read().where(run.days.covers("date")).select("date", "origin", _figures().alias("stored"))
+    stored, recomputed = concurrently(run.spark, lambda: materialize(on_record), lambda: _recomputed(run))
     outcome = first_match([(~F.col("is_valid"), RETRY_FAILED), (_figures() == F.col("stored"), KEPT)], RESTATED)
     retried = materialize(
         join_daily(stored, recomputed)
@@ -79,6 +80,13 @@ def stale_figures(run: Run) -> DataFrame:
     return stale_measures(known_kpis(run), accepted_kpis(run, judged_days(run)))
 
 
+def days_to_restate(run: Run) -> list[date]:
+    """Those of the run's days in the KPI table of which a restatement would change any figure. Nothing is changed."""
+    stored = run.warehouse.read(layout.DAILY_KPIS, run.days).select("date", _figures().alias("stored"))
+    compared = join_daily(accepted_kpis(run, judged_days(run)), stored, "inner")
+    return dates_in(compared.where(_figures() != F.col("stored")))
+
+
 def kpi_figures(run: Run, value: str) -> DataFrame:
     """Every number of the KPI table as ``date``, ``measure`` and a column called ``value``."""
     numeric = (column.name for column in layout.DAILY_KPIS.schema if isinstance(column.dataType, NumericType))
@@ -116,11 +124,12 @@ def _take_in_pages(run: Run) -> None:
 
 def _recomputed(run: Run) -> DataFrame:
     """The run's days with verdict and profit. Before the first order and after the last there is no data to go by."""
-    days = materialize(with_profit(judged_days(run), run.raw.quotes()))
-    if not run.days.bounded or days.where("order_count = 0").isEmpty():
-        return days
-    span = run.ledger().current_orders().agg(F.min("business_date"), F.max("business_date")).first()
-    return days.where(F.col("date").between(*span))
+    days, span = concurrently(
+        run.spark,
+        lambda: materialize(with_profit(judged_days(run), run.raw.quotes())),
+        lambda: run.history().order_span(),
+    )
+    return days.where(span.covers("date")) if span else days.limit(0)
 
 
 def _replace_metrics(run: Run, days: DataFrame, metrics: DataFrame) -> None:

@@ -7,23 +7,23 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, time
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.days import ALL_DAYS, DayRange
-from tillbook.jobs.ledger import OrderLedger
+from tillbook.jobs.history import CustomerHistory
 from tillbook.operators.fulfilment import Shop
 from tillbook.operators.production import FULL_COST, CostRule
 from tillbook.operators.sales import ORDER_AMOUNTS
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
-from tillbook.session import materialize
-from tillbook.sinks import layout
+from tillbook.session import concurrently, materialize
 from tillbook.sinks.warehouse import Warehouse
-from tillbook.sources.raw import RawData
-from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, POSITION, RecordKind
+from tillbook.sources.raw import DataDir, RawData
+from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, RecordKind
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,16 @@ class Run:
     _results: dict[str, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
-    def backfill(cls, spark: SparkSession, data_dir: str) -> Run:
+    def backfill(cls, spark: SparkSession, data_dir: DataDir) -> Run:
         """A run over all days of a raw folder, into a new and empty warehouse."""
         return cls(RawData(spark, data_dir), Warehouse.empty(spark), ALL_DAYS)
 
+    @classmethod
+    def reading(cls, spark: SparkSession, data_dir: DataDir) -> Run:
+        """A run over all days that is only to read: on the folder's own warehouse, if it has one."""
+        raw = RawData(spark, data_dir)
+        return cls(raw, raw.warehouse or Warehouse.empty(spark), ALL_DAYS)
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
@@ -60,45 +66,33 @@ class Run:
         return self._once("shop", lambda: self.raw.shop(self.shop_id))
 
     def current(self, kind: RecordKind, is_near: Column | None = None) -> DataFrame:
-        """The current records of all days, or those whose raw fields meet a filter.
-
-        A record that was ingested from saved responses replaces the one with its id in the raw table.
-        """
-        copies, ingested = self.raw.copies(kind), self.warehouse.insert_only(layout.ingested(kind))
-        choose = kind.current if is_near is None else partial(kind.current_among, is_near=is_near)
-        if not ingested.files.exists():
-            return choose(copies)
-        rivals = ingested if is_near is None else ingested.narrowed_to(copies.where(is_near).select(kind.id_field))
-        staying = choose(copies).join(rivals.read().select(F.col(kind.id_field).alias(kind.key)), kind.key, "left_anti")
-        return staying.unionByName(choose(ingested.read()).drop(POSITION))
+        """The current records, raw or ingested, of all days; or those whose raw fields meet a filter."""
+        return self.raw.current(kind, is_near, self.warehouse)
 
     def records(self, kind: RecordKind, reread: bool = False) -> DataFrame:
         """The current records of the run's days. If they are to be read more than once, they are screened once."""
-
-        def of_the_days() -> DataFrame:
-            is_near = kind.written_near(self.days) if self.days.bounded else None
-            return self.current(kind, is_near).where(self.days.covers("business_date"))
-
+        of_the_days = partial(self.raw.on_days, kind, self.days, self.warehouse)
         if reread or self.days.bounded or (self.shares_orders and kind is ORDERS):
             return self._once(kind.table, lambda: materialize(of_the_days()))
         return of_the_days()
 
-    def ledger(self) -> OrderLedger:
-        """The warehouse's ledger of orders, brought up to date."""
-        return self._once("ledger", lambda: OrderLedger.caught_up(self.raw, self.warehouse))
+    def history(self) -> CustomerHistory:
+        """The warehouse's customer history, brought up to date."""
+        history = CustomerHistory(self.warehouse)
+        return self._once("history", lambda: history.catch_up(self.raw.folders(ORDERS, self.warehouse)))
 
     def order_history(self, reread: bool = False) -> DataFrame:
-        """Customer, time and amounts of the days' orders; and, without amounts, these customers' earlier orders."""
+        """Customer, time and amounts of the days' orders; and, without amounts, these customers' first orders."""
         columns = ("order_id", "customer_id", "created_at", "business_date", *ORDER_AMOUNTS)
-        orders = self.records(ORDERS, reread).select(*columns)
         if not self.days.bounded:
-            return orders
+            return self.records(ORDERS, reread).select(*columns)
+        orders, history = concurrently(self.spark, lambda: self.records(ORDERS).select(*columns), self.history)
 
-        def earlier_orders() -> DataFrame:
-            theirs = self.ledger().current_orders(orders.select("customer_id"))
-            return materialize(theirs.where(F.col("business_date") < self.days.first))
+        def on_other_days() -> DataFrame:
+            first_orders = history.first_orders(orders.select("customer_id"))
+            return materialize(first_orders.where(~self.days.covers("business_date")))
 
-        return orders.unionByName(self._once("earlier orders", earlier_orders), allowMissingColumns=True)
+        return orders.unionByName(self._once("first orders", on_other_days), allowMissingColumns=True)
 
     def quarantine(self, kind: RecordKind) -> DataFrame:
         """Put a table's unusable copies aside, and return those that count against the run's days.
@@ -110,9 +104,11 @@ class Run:
         def put_aside() -> DataFrame:
             copies, table = self.raw.copies(kind), self.warehouse.quarantine(kind.table)
             if self.days.bounded:
-                near = self.days.widened(MAX_DAY_SHIFT)
-                start, end = (datetime.combine(day, time(), UTC) for day in (near.first, near.last))
-                copies = copies.where(kind.written_near(self.days) | F.col("fetched_at").between(start, end))
+                fetched_near = (
+                    F.col("fetched_at").between(*(datetime.combine(day, time(), UTC) for day in stretch))
+                    for stretch in self.days.stretches(MAX_DAY_SHIFT)
+                )
+                copies = copies.where(reduce(or_, fetched_near, kind.written_near(self.days)))
             unusable = materialize(copies.where(~kind.is_usable))
             table.narrowed_to(unusable.select("fetch_seq")).load(kind.rejects(unusable), self.run_id)
             return unusable.withColumn("date", kind.reject_date).where(self.days.covers("date"))

@@ -6,6 +6,8 @@ in a single window partition.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def join_daily(rows: DataFrame, daily: DataFrame, how: str = "left") -> DataFram
     return rows.join(F.broadcast(daily), "date", how)
 
 
+def dates_in(rows: DataFrame) -> list[date]:
+    """The distinct values of ``date``, in order."""
+    return sorted(day for (day,) in rows.select("date").dropna().distinct().collect())
+
+
 def carried_forward(daily: DataFrame, dated_by: str) -> DataFrame:
     """Repeat each row, under a new column ``date``, for the days until the next row's date."""
     last_day = F.coalesce(F.date_sub(F.lead(dated_by).over(Window.orderBy(dated_by)), 1), dated_by)
@@ -34,7 +41,8 @@ def fill_empty_days(daily: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     if days.bounded:
         offsets = daily.sparkSession.range((days.last - days.first).days + 1, numPartitions=1)
         dates = offsets.select(F.date_add(F.lit(days.first), F.col("id").cast("int")).alias("date"))
-        return join_daily(dates, daily).withColumns({name: or_default(name, 0) for name in measures})
+        zeros = {name: or_default(name, 0) for name in measures}
+        return join_daily(dates.where(days.covers("date")), daily).withColumns(zeros)
     is_gap = F.col("date") != F.col("known_date")
     return carried_forward(daily.withColumnRenamed("date", "known_date"), "known_date").select(
         "date", *(F.when(is_gap, 0).otherwise(F.col(name)).alias(name) for name in measures)

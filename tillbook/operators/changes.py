@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillbook.functions.money import money, money_sum
 from tillbook.functions.text import first_match
@@ -132,3 +133,10 @@ def late_arrival_impact(copies: DataFrame, run_delay: timedelta = timedelta(hour
         )
         .withColumn("missed_sales", money(F.col("final_sales") - F.col("seen_sales")))
     )
+
+
+def in_long_form(report: DataFrame, key: list[str], value: str) -> DataFrame:
+    """A report's numbers as ``row_key``, ``measure`` and a column called ``value``, in which two editions compare."""
+    numbers = [column.name for column in report.drop(*key).schema if isinstance(column.dataType, NumericType)]
+    wide = report.select(F.concat_ws(" ", *key).alias("row_key"), *(money(name).alias(name) for name in numbers))
+    return wide.unpivot("row_key", None, "measure", value)

@@ -5,47 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import baskets, customers, identity, products
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each customer has brought in after refunds and cost of goods, and which channel won them."""
     raw = RawData(spark, data_dir)
     return customers.lifetime_value(raw.orders(), raw.print_orders())
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each month's new customers order again in later months, and what they spend."""
     return customers.cohort_retention(RawData(spark, data_dir).orders())
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every customer's scores from 1 to 5 for recency, frequency and spend."""
     return customers.rfm_scores(customers.recency_frequency_spend(RawData(spark, data_dir).orders()))
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct customers per day and over the trailing 7 and 30 days."""
     return customers.active_customers(RawData(spark, data_dir).orders())
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The buyer behind each order, found through shared customer ids and emails."""
     return identity.buyer_clusters(RawData(spark, data_dir).orders())
 
 
-def top_products_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_type(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten most ordered products of each product type in each month."""
     raw = RawData(spark, data_dir)
     return products.top_products_by_type(raw.orders(), raw.products())
 
 
-def category_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_refund_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Orders, revenue and refund rate for each product category."""
     raw = RawData(spark, data_dir)
     return products.category_refund_rates(raw.orders(), raw.products())
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sets of two to four products that are often ordered together."""
     return baskets.frequent_product_sets(RawData(spark, data_dir).orders())

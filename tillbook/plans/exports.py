@@ -11,6 +11,7 @@ from tillbook.jobs.run import Run
 from tillbook.operators.kpis import platform_metrics
 from tillbook.sinks import reports
 from tillbook.sinks.pages import Report
+from tillbook.sources.raw import DataDir
 
 
 def _exported(run: Run, report: Report, rows: DataFrame) -> DataFrame:
@@ -18,38 +19,38 @@ def _exported(run: Run, report: Report, rows: DataFrame) -> DataFrame:
     return exports.page_files(run, report).properties()
 
 
-def export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The order facts that have no page yet, as pages."""
     run = Run.backfill(spark, data_dir)
     return _exported(run, reports.ORDER_REPORT, facts.ORDER_FACTS.without_pages(run))
 
 
-def export_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The session facts as pages."""
     run = Run.backfill(spark, data_dir)
     return _exported(run, reports.SESSION_REPORT, facts.SESSION_FACTS.without_pages(run))
 
 
-def export_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_fulfilment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fulfilment facts that have no page yet, as pages without the customer's name."""
     run = Run.backfill(spark, data_dir)
     return _exported(run, reports.FULFILMENT_REPORT, facts.FULFILMENT_FACTS.without_pages(run))
 
 
-def export_payouts(spark: SparkSession, data_dir: str, run_date: date = date(2026, 1, 1)) -> DataFrame:
+def export_payouts(spark: SparkSession, data_dir: DataDir, run_date: date = date(2026, 1, 1)) -> DataFrame:
     """The payout facts that have no page yet, as pages with total fees."""
     run = Run.backfill(spark, data_dir)
     return _exported(run, reports.payout_report(run_date), facts.PAYOUT_FACTS.without_pages(run))
 
 
-def export_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_daily_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The KPIs of the accepted days that have no page yet, as titled pages."""
     run = Run.backfill(spark, data_dir)
     accepted = kpis.accepted_kpis(run, kpis.judged_days(run))
     return _exported(run, reports.KPI_REPORT, accepted.join(run.raw.stored_kpi_dates(), "date", "left_anti"))
 
 
-def export_platform_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_platform_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The long platform metrics as pages."""
     run = Run.backfill(spark, data_dir)
     return _exported(run, reports.PLATFORM_METRIC_REPORT, platform_metrics(kpis.known_kpis(run)))

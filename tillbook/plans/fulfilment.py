@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.days import ALL_DAYS, DayRange
 from tillbook.operators import fulfilment, linkage, production
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 
 
 def _shop_orders(raw: RawData, shop_id: int | None, days: DayRange = ALL_DAYS) -> DataFrame:
     return raw.shop(shop_id).only(raw.print_orders(days))
 
 
-def primary_shop_orders(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> DataFrame:
+def primary_shop_orders(spark: SparkSession, data_dir: DataDir, shop_id: int | None = None) -> DataFrame:
     """The print orders of the given shop, else of the one listed first."""
     return _shop_orders(RawData(spark, data_dir), shop_id).select("order_id", "shop_id", "business_date")
 
 
 def fulfilment_in_range(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     days: DayRange = DayRange(date(2025, 11, 1), date(2025, 11, 30)),
     shop_id: int | None = None,
 ) -> DataFrame:
@@ -31,87 +31,87 @@ def fulfilment_in_range(
     return orders.select("order_id", "shop_id", "created_at", "business_date", "status")
 
 
-def fulfilment_on_day(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+def fulfilment_on_day(spark: SparkSession, data_dir: DataDir, days: DayRange = ALL_DAYS) -> DataFrame:
     """The day that each print order's cost falls on, by creation and by production."""
     dated = production.on_cost_days(RawData(spark, data_dir).print_orders(), days)
     return dated.select("order_id", "date_basis", "date")
 
 
-def fulfilment_cogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_cogs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each print order's product cost, shipping cost and tax, in dollars."""
     return RawData(spark, data_dir).print_orders().select("order_id", *fulfilment.costs())
 
 
-def fulfilment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_margins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cost of goods, profit and margins for each print order."""
     return RawData(spark, data_dir).print_orders().select("order_id", *fulfilment.margins())
 
 
-def fulfilment_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_lead_time(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hours from each print order's creation to production, with a speed rating."""
     return RawData(spark, data_dir).print_orders().select("order_id", *fulfilment.lead_time())
 
 
-def fulfilment_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_category(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each print order's product titles and blueprints, and its category by keywords."""
     raw = RawData(spark, data_dir)
     return fulfilment.catalogue_details(raw.print_orders(), raw.table("fulfilment_catalogue"))
 
 
-def fulfilment_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_routing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Who prints each order, who receives it, and its shipping zone."""
     return RawData(spark, data_dir).print_orders().select("order_id", *fulfilment.routing())
 
 
-def provider_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_names(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The id and name of each print order's provider."""
     return RawData(spark, data_dir).print_orders().select("order_id", "print_provider", fulfilment.provider_name())
 
 
-def shipping_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_zone(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each print order ships at home or abroad."""
     return RawData(spark, data_dir).print_orders().select("order_id", fulfilment.shipping_zone())
 
 
-def daily_cogs(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> DataFrame:
+def daily_cogs(spark: SparkSession, data_dir: DataDir, shop_id: int | None = None) -> DataFrame:
     """A shop's cost of goods per day of creation and of production, with and without shipping and tax."""
     return production.daily_cogs(_shop_orders(RawData(spark, data_dir), shop_id))
 
 
-def daily_cogs_range(spark: SparkSession, data_dir: str, shop_id: int | None = None) -> DataFrame:
+def daily_cogs_range(spark: SparkSession, data_dir: DataDir, shop_id: int | None = None) -> DataFrame:
     """The cheapest and the dearest print order that a shop created on each day."""
     days = production.daily_cogs(_shop_orders(RawData(spark, data_dir), shop_id), [production.CREATED])
     return days.select("date", "min_order_cogs", "max_order_cogs")
 
 
-def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_margins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Units, revenue, cost and margin of each printed product per month."""
     raw = RawData(spark, data_dir)
     return production.product_margins(raw.print_orders(), raw.table("fulfilment_catalogue"))
 
 
-def shipping_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of the cost of shipping the buyers pay, per month and zone."""
     return production.shipping_recovery(RawData(spark, data_dir).print_orders())
 
 
-def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Print providers month by month: speed, cost and margin."""
     return production.provider_scorecard(RawData(spark, data_dir).print_orders())
 
 
-def production_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The print orders still waiting for production at each day's end, per provider."""
     return production.production_backlog(RawData(spark, data_dir).print_orders())
 
 
-def order_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_profitability(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each store order really earned after tax, refunds, fees and cost of goods."""
     raw = RawData(spark, data_dir)
     return linkage.order_profitability(raw.orders(), raw.print_orders())
 
 
-def fulfilment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Store orders never sent to print, and print orders that are unlinked, orphaned or repeated."""
     raw = RawData(spark, data_dir)
     return linkage.reconcile_print_orders(raw.orders(), raw.print_orders())

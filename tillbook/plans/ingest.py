@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.jobs import ingest
 from tillbook.jobs.kpis import quarantine_ad_responses
 from tillbook.jobs.run import Run
+from tillbook.operators.copies import arrival_batches
+from tillbook.operators.history import history_changes, with_earlier_days
 from tillbook.session import concurrently
-from tillbook.sources import pages, responses
-from tillbook.sources.raw import RawData
+from tillbook.sources import drift, pages, responses
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.records import ORDERS
 from tillbook.sources.responses import FULFILMENT_ENDPOINT, ORDER_ENDPOINT, PAYOUT_ENDPOINT, PRODUCT_ENDPOINT, Endpoint
 
@@ -20,7 +22,7 @@ def _archived(run: Run, endpoint: Endpoint) -> DataFrame:
     return ingest.archived(run, endpoint.name, saved)
 
 
-def _ingested(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
+def _ingested(spark: SparkSession, data_dir: DataDir, endpoint: Endpoint) -> DataFrame:
     run = Run.backfill(spark, data_dir)
     return endpoint.kind.typed(ingest.ingest(run, _archived(run, endpoint), endpoint).read())
 
@@ -29,7 +31,7 @@ def _arriving_orders(run: Run) -> DataFrame:
     return ingest.latest_documents(run, run.raw.table("saved_responses"), ORDER_ENDPOINT)
 
 
-def scan_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_store_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The latest copy of each order in the saved responses."""
     return _ingested(spark, data_dir, ORDER_ENDPOINT).select(
         "order_id",
@@ -48,13 +50,13 @@ def scan_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_products(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The product table after the saved product responses were merged into it."""
     run = Run.backfill(spark, data_dir)
     return ingest.merge_products(run, _archived(run, PRODUCT_ENDPOINT)).read()
 
 
-def scan_fulfilment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_fulfilment_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The latest copy of each print order in the saved responses, enveloped or bare."""
     return _ingested(spark, data_dir, FULFILMENT_ENDPOINT).select(
         "order_id",
@@ -70,7 +72,7 @@ def scan_fulfilment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_payouts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The latest copy of each payout in the saved responses that carry no errors."""
     return _ingested(spark, data_dir, PAYOUT_ENDPOINT).select(
         "payout_id",
@@ -86,40 +88,45 @@ def scan_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scan_ad_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_ad_insights(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each day's ad spend, reach and clicks, as the ad service last reported them."""
     return RawData(spark, data_dir).ad_days().drop("purchase_value", "roas")
 
 
-def daily_ad_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_ad_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each day's ad results with the return on ad spend. Invalid responses are put aside."""
     run = Run.backfill(spark, data_dir)
     quarantine_ad_responses(run)
     return run.raw.ad_days()
 
 
-def scan_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_fx_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The EUR rate of each day that has a quote."""
     return RawData(spark, data_dir).quotes()
 
 
-def scan_kpi_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_kpi_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every stored KPI page as a date and 13 measures, with the page in force for each date marked."""
     decoded = pages.decode_kpi_pages(RawData(spark, data_dir).table("kpi_pages"))
     return pages.with_latest_mark(decoded).drop("created_time")
 
 
-def scan_payout_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_payout_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every stored payout page as a typed row."""
     return pages.decode_payout_pages(RawData(spark, data_dir).table("fact_pages"))
 
 
-def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_health(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Failed fetches told from truly empty ones, per endpoint and day."""
     return responses.fetch_health(RawData(spark, data_dir).table("saved_responses"))
 
 
-def upsert_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every field of the saved responses with the types that it has had, and when it was there or missing."""
+    return drift.field_profile(RawData(spark, data_dir).table("saved_responses"))
+
+
+def upsert_store_orders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stored orders after the saved responses were merged in, with what happened to each."""
     run = Run.backfill(spark, data_dir)
     table, arrivals = concurrently(spark, lambda: ingest.seed_orders(run), lambda: _arriving_orders(run))
@@ -129,9 +136,23 @@ def upsert_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_changed_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stored daily sales after only the days that the saved responses touch were recomputed."""
     run = Run.backfill(spark, data_dir)
-    table, arrivals = concurrently(spark, lambda: ingest.seed_daily_sales(run), lambda: _arriving_orders(run))
-    ingest.refresh_changed_days(table, run.raw.orders(), ORDERS.typed(arrivals))
+    table, orders, arrivals = concurrently(
+        spark, lambda: ingest.seed_daily_sales(run), lambda: ingest.seed_orders(run), lambda: _arriving_orders(run)
+    )
+    ingest.refresh_changed_days(table, orders, arrivals)
     return table.read()
+
+
+def maintain_customer_history(spark: SparkSession, data_dir: DataDir, batch_count: int = 3) -> DataFrame:
+    """Each customer's stored order days after the saved responses came in batches, with what happened to each."""
+    run = Run.backfill(spark, data_dir)
+    saved = run.raw.table("saved_responses").where(F.col("endpoint") == ORDER_ENDPOINT.name)
+    history, batches = concurrently(spark, run.history, lambda: arrival_batches(saved, batch_count))
+    before = with_earlier_days(history.read())
+    for batch in batches:
+        ingest.ingest(run, batch, ORDER_ENDPOINT)
+        run.history()
+    return history_changes(before, with_earlier_days(history.read()))

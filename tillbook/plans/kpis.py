@@ -17,32 +17,32 @@ from tillbook.operators.sales import accepted_days, daily_sales
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout, reports
 from tillbook.sources.pages import KPI_LABELS, decode_kpi_pages
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.responses import FULFILMENT_ENDPOINT, ORDER_ENDPOINT
 
 
-def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The daily KPI job: each accepted day's sales, customers, ads, cost of goods and profit, stored once."""
     run = Run.backfill(spark, data_dir)
     kpi_jobs.load_daily_kpis(run)
     return run.warehouse.read(layout.DAILY_KPIS).drop("origin")
 
 
-def platform_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The platform metrics job: the stored daily KPIs in long form, each labelled metric stored once."""
     run = Run.backfill(spark, data_dir)
     kpi_jobs.load_platform_metrics(run)
     return run.warehouse.read(layout.PLATFORM_METRICS)
 
 
-def restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The retry job: the stored KPIs after the days that were stored without sales have been recomputed."""
     run = Run.backfill(spark, data_dir)
     restatement.restate_days(run)
     return restatement.with_outcomes(run, run.warehouse.read(layout.DAILY_KPIS).select("date", *KPI_LABELS))
 
 
-def restate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_reports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each KPI figure before the saved responses arrive, and in every table and page after a restatement."""
     run = Run.backfill(spark, data_dir)
     kpi_jobs.load_daily_kpis(run)
@@ -62,10 +62,10 @@ def restate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis_in_range(
-    spark: SparkSession, data_dir: str, days: DayRange = DayRange(date(2023, 1, 1), date(2024, 12, 31))
+    spark: SparkSession, data_dir: DataDir, days: DayRange = DayRange(date(2023, 1, 1), date(2024, 12, 31))
 ) -> DataFrame:
     """The stored KPIs of a range of dates."""
-    return RawData(spark, data_dir).stored_kpis().where(days.covers("date")).select("date", *KPI_LABELS)
+    return kpi_jobs.known_kpis(Run.reading(spark, data_dir)).where(days.covers("date"))
 
 
 def _profit_days(raw: RawData) -> DataFrame:
@@ -74,23 +74,23 @@ def _profit_days(raw: RawData) -> DataFrame:
     return kpis.with_profit(days, raw.quotes())
 
 
-def daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_profit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each accepted day's profit in USD and EUR, from sales, converted ad spend and cost of goods."""
     inputs = ["gross_sales", "ad_spend", "cogs", "exchange_rate", "fx_fallback"]
     return _profit_days(RawData(spark, data_dir)).select("date", *inputs, "ad_spend_usd", "profit_usd", "profit_eur")
 
 
-def profit_and_loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_and_loss_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A profit and loss statement by month, quarter, year and overall."""
     return kpis.profit_and_loss(_profit_days(RawData(spark, data_dir)))
 
 
-def stale_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_kpi_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stored KPI days that a restatement would change, with each measure that differs."""
-    return restatement.stale_figures(Run.backfill(spark, data_dir))
+    return restatement.stale_figures(Run.reading(spark, data_dir))
 
 
-def missing_kpi_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_kpi_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stretches of days that have no stored KPI page, with the orders waiting in them."""
     raw = RawData(spark, data_dir)
     return kpis.missing_days(decode_kpi_pages(raw.table("kpi_pages")), raw.orders())

@@ -13,41 +13,41 @@ from tillbook.jobs import facts, ingest, nightly, nights, screening
 from tillbook.jobs.run import Run
 from tillbook.operators import audit
 from tillbook.sinks import layout
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.records import ORDERS
 
 _ORDER_OUTLINE = ("order_id", "fetch_seq", "business_date", "financial_status", "total_price")
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The orders job: customer, place, categories and timing of each order, stored once."""
     run = Run.backfill(spark, data_dir)
     facts.load_order_facts(run)
     return run.warehouse.insert_only(layout.ORDER_FACTS).read().drop(*layout.CUSTOMER_HISTORY)
 
 
-def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The traffic job: one converted session per order, with channel, campaign and place, stored once."""
     run = Run.backfill(spark, data_dir)
     facts.load_session_facts(run)
     return run.warehouse.insert_only(layout.SESSION_FACTS).read()
 
 
-def fulfilment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fulfilment job: cost, margin, lead time, provider and zone of each print order, stored once."""
     run = Run.backfill(spark, data_dir)
     facts.load_fulfilment_facts(run)
     return run.warehouse.insert_only(layout.FULFILMENT_FACTS).read()
 
 
-def payout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_facts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The payouts job: gross, fees, refunds, adjustments and net of each payout, stored once."""
     run = Run.backfill(spark, data_dir)
     facts.load_payout_facts(run)
     return run.warehouse.insert_only(layout.PAYOUT_FACTS).read()
 
 
-def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each table holds after a backfill of all six jobs that stops before the last and is resumed."""
     run = Run.backfill(spark, data_dir)
     nightly.run_nightly(run, set(nightly.JOB_NAMES) - {layout.PLATFORM_METRICS.name})
@@ -55,7 +55,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.table_overview(run.warehouse)
 
 
-def ingest_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_and_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Control totals of the six tables per day, after the saved responses were ingested and the jobs ran again."""
     first = Run.backfill(spark, data_dir)
     _run_all_jobs(first)
@@ -65,7 +65,7 @@ def ingest_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.control_totals(second)
 
 
-def daily_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_sequence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Control totals of what each night's run adds when it sees only what was fetched by then; with one stop."""
     run = Run.backfill(spark, data_dir)
     if span := nights.order_span(run.raw):
@@ -87,7 +87,7 @@ def _run_all_jobs(run: Run) -> None:
         raise RuntimeError(f"The nightly run did not complete: {statuses}")
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The unusable orders, print orders and payouts with their reasons, after splitting off the usable ones."""
     run = Run.backfill(spark, data_dir)
     screening.split_usable(run)
@@ -95,22 +95,22 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, rejects).select("source_table", "fetch_seq", "record_id", "reason")
 
 
-def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_rows(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """An insert-only order table after all copies were loaded into it: the first copy of each key wins."""
     return screening.load_first_sightings(Run.backfill(spark, data_dir)).read()
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every row of each daily load accounted for as inserted, skipped or failed."""
     return screening.audit_daily_loads(Run.backfill(spark, data_dir)).read()
 
 
-def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_row_per_key(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order as it first arrived."""
     return ORDERS.first(RawData(spark, data_dir).copies(ORDERS)).select(*_ORDER_OUTLINE)
 
 
-def rows_not_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_not_stored(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The current orders that have no stored page yet."""
     raw = RawData(spark, data_dir)
     return audit.rows_not_stored(raw.orders(), raw.stored_keys("orders"), ORDERS.key).select(*_ORDER_OUTLINE)

@@ -11,84 +11,84 @@ from tillbook.functions.times import written_day
 from tillbook.operators import changes, exchange, orders, products
 from tillbook.operators.customers import with_customer_type
 from tillbook.sources.pages import decode_order_pages
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.records import ORDERS
 
 
 def orders_in_range(
-    spark: SparkSession, data_dir: str, days: DayRange = DayRange.half_open(date(2025, 10, 1), date(2025, 12, 1))
+    spark: SparkSession, data_dir: DataDir, days: DayRange = DayRange.half_open(date(2025, 10, 1), date(2025, 12, 1))
 ) -> DataFrame:
     """The orders of a range of business days, whatever offset their times are written in."""
     selected = RawData(spark, data_dir).orders(days).withColumn("written_date", written_day("written_at"))
     return selected.select("order_id", "created_at", "business_date", "written_date", "total_price")
 
 
-def order_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_financials(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order's total, subtotal, tax, shipping, discount and net revenue."""
     return RawData(spark, data_dir).orders().select("order_id", *orders.financials())
 
 
-def order_value_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each order's total is low, medium or high."""
     return RawData(spark, data_dir).orders().select("order_id", "total_price", orders.value_band())
 
 
-def order_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_flags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order's statuses, tags, number of lines, and whether it has a refund."""
     return RawData(spark, data_dir).orders().select("order_id", *orders.flags())
 
 
-def order_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_geography(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where each order ships to."""
     return RawData(spark, data_dir).orders().select("order_id", *orders.place())
 
 
-def country_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_timezones(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The time zone assumed for each order's buyer, from the country."""
     return RawData(spark, data_dir).orders().select("order_id", orders.country(), orders.buyer_timezone())
 
 
-def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order's buyer: email, name, place and time zone, from whichever fields are filled."""
     identity = [*orders.buyer(), *orders.place(), orders.buyer_timezone()]
     return RawData(spark, data_dir).orders().select("order_id", *identity)
 
 
-def order_processing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_processing_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whole days from each order to its first successful shipment."""
     shipped_at = orders.shipped_at().alias("shipped_at")
     return RawData(spark, data_dir).orders().select("order_id", shipped_at, orders.processing_days())
 
 
-def order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_categories(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The categories of each order's products, from their types and tags."""
     raw = RawData(spark, data_dir)
     return products.order_categories(raw.orders(), raw.products())
 
 
-def order_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_customer_type(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each order is a guest's, a new customer's or a returning customer's."""
     typed = with_customer_type(RawData(spark, data_dir).orders())
     return typed.select("order_id", "customer_id", "first_order_at", "customer_type")
 
 
-def attach_fx_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_fx_rate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The EUR rate in force on each order's day, and its total in EUR."""
     raw = RawData(spark, data_dir)
     return exchange.order_totals_in_eur(raw.orders(), raw.quotes())
 
 
-def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each order's history of payment status, shipping status and total."""
     return changes.status_history(ORDERS.usable(RawData(spark, data_dir).copies(ORDERS)))
 
 
-def duplicate_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_order_suspects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Checkouts that were probably sent twice under different ids."""
     return changes.duplicate_suspects(RawData(spark, data_dir).orders())
 
 
-def stored_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_order_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stored order pages that no longer agree with the source."""
     raw = RawData(spark, data_dir)
     return changes.stored_order_drift(decode_order_pages(raw.table("fact_pages")), raw.orders())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import payouts
 from tillbook.operators.audit import rows_not_stored
 from tillbook.sources.pages import decode_payout_pages
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.records import PAYOUTS
 
 QUARTER_STARTS = (date(2024, 10, 1), *(date(2025, month, 1) for month in (1, 4, 7, 10)), date(2026, 1, 1))
@@ -18,7 +18,7 @@ QUARTER_STARTS = (date(2024, 10, 1), *(date(2025, month, 1) for month in (1, 4,
 
 def payouts_in_range(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     start: datetime = datetime(2025, 7, 1, tzinfo=UTC),
     end: datetime | None = datetime(2025, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
@@ -26,41 +26,43 @@ def payouts_in_range(
     return payouts.payouts_between(RawData(spark, data_dir).payouts(), start, end)
 
 
-def payout_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_by_id(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The latest status and amounts of every payout that has a stored page."""
     raw = RawData(spark, data_dir)
     return payouts.payouts_by_id(PAYOUTS.usable(raw.copies(PAYOUTS)), raw.stored_keys("payouts"))
 
 
-def payout_period_summary(spark: SparkSession, data_dir: str, borders: Sequence[date] = QUARTER_STARTS) -> DataFrame:
+def payout_period_summary(
+    spark: SparkSession, data_dir: DataDir, borders: Sequence[date] = QUARTER_STARTS
+) -> DataFrame:
     """Payouts, fees, refunds and adjustments per period and currency."""
     return payouts.period_summary(RawData(spark, data_dir).payouts(), borders)
 
 
-def daily_payout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_payout_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gross, fees and net paid out per day and currency."""
     return payouts.daily_payout_summary(RawData(spark, data_dir).payouts())
 
 
-def loaded_payout_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def loaded_payout_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sums, per currency, of only those payouts that a load would newly insert."""
     raw = RawData(spark, data_dir)
     return payouts.payout_totals(rows_not_stored(raw.payouts(), raw.stored_keys("payouts"), PAYOUTS.key))
 
 
 def recent_payouts(
-    spark: SparkSession, data_dir: str, today: date = date(2025, 12, 31), days_back: int = 7
+    spark: SparkSession, data_dir: DataDir, today: date = date(2025, 12, 31), days_back: int = 7
 ) -> DataFrame:
     """Recently settled stored payouts, newest first."""
     return payouts.recent_payouts(decode_payout_pages(RawData(spark, data_dir).table("fact_pages")), today, days_back)
 
 
-def unbalanced_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_payouts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Payouts whose parts do not add up to what reached the bank."""
     return payouts.unbalanced_payouts(RawData(spark, data_dir).payouts())
 
 
-def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def payout_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Monthly order revenue and estimated fees beside what payouts really settled and charged."""
     raw = RawData(spark, data_dir)
     return payouts.reconcile_payouts(raw.orders(), raw.payouts(), raw.quotes())

@@ -16,50 +16,50 @@ from tillbook.models.refunds import refund_risk
 from tillbook.models.repeat_purchase import predict_repeat_purchases
 from tillbook.models.segments import segment_customers
 from tillbook.operators.customers import recency_frequency_spend
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 
 # Models learn from the days before this one, and are judged on the days from it on.
 CUT_OFF = date(2025, 10, 1)
 
 
-def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily orders per country, forecast four weeks ahead and tested on the last four weeks."""
     run = Run.backfill(spark, data_dir)
     return record_quality(run, "order_volume", forecast_orders(run.raw.orders(), run.raw.ad_days()))
 
 
-def refund_risk_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def refund_risk_model(spark: SparkSession, data_dir: DataDir, cut_off: date = CUT_OFF) -> DataFrame:
     """The probability that each recent order will be refunded, from what is known at checkout."""
     run = Run.backfill(spark, data_dir)
     return record_quality(run, "refund_risk", refund_risk(run.raw.orders(), run.raw.products(), cut_off))
 
 
-def lead_time_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def lead_time_model(spark: SparkSession, data_dir: DataDir, cut_off: date = CUT_OFF) -> DataFrame:
     """The predicted hours until each recent print order enters production."""
     run = Run.backfill(spark, data_dir)
     scored = predict_lead_times(run.raw.print_orders(), run.raw.table("fulfilment_catalogue"), cut_off)
     return record_quality(run, "lead_time", scored)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: DataDir, cut_off: date = CUT_OFF) -> DataFrame:
     """The probability that each customer orders again within 90 days."""
     run = Run.backfill(spark, data_dir)
     return record_quality(run, "repeat_purchase", predict_repeat_purchases(run.raw.orders(), cut_off))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: DataDir, cut_off: date = CUT_OFF) -> DataFrame:
     """Five products for each customer that they have not ordered yet."""
     run = Run.backfill(spark, data_dir)
     return record_quality(run, "recommendations", recommend_products(run.raw.orders(), cut_off))
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spend."""
     run = Run.backfill(spark, data_dir)
     return record_centres(run, segment_customers(recency_frequency_spend(run.raw.orders())))
 
 
-def ad_spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_spend_response(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The extra daily orders that each traffic source gains per euro of ad spend."""
     raw = RawData(spark, data_dir)
     return ad_response.ad_spend_response(raw.orders(), raw.ad_days())

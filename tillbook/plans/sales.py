@@ -11,44 +11,44 @@ from tillbook.jobs.kpis import raise_alerts
 from tillbook.jobs.run import Run
 from tillbook.operators import changes, markets, sales
 from tillbook.session import materialize
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 from tillbook.sources.records import ORDERS
 
 
-def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gross sales, orders, average order, shipping, discounts, refunds and estimated fees for every day."""
     return sales.daily_sales(RawData(spark, data_dir).orders())
 
 
-def daily_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_shipping(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What buyers paid for shipping on every day."""
     return daily_sales(spark, data_dir).select("date", "shipping")
 
 
-def daily_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_deductions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every day's discounts and refunds, as negative amounts."""
     return daily_sales(spark, data_dir).select("date", "discounts", "refunds")
 
 
-def daily_payment_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_payment_fees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every day's estimated payment fees."""
     return daily_sales(spark, data_dir).select("date", "order_count", "fees")
 
 
 def fill_empty_days(
-    spark: SparkSession, data_dir: str, days: DayRange = DayRange(date(2024, 12, 1), date(2026, 1, 31))
+    spark: SparkSession, data_dir: DataDir, days: DayRange = DayRange(date(2024, 12, 1), date(2026, 1, 31))
 ) -> DataFrame:
     """Daily sales for exactly the days asked for, with zeros also before the first order and after the last."""
     return sales.daily_sales(RawData(spark, data_dir).orders(), days)
 
 
-def daily_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_new_returning(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each day's distinct new and returning customers, and its guest orders."""
     days = sales.daily_sales_and_customers(RawData(spark, data_dir).orders())
     return days.select("date", *sales.CUSTOMER_MEASURES, "guest_orders")
 
 
-def validate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_daily_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The verdict on each day's sales. Every rejected day is also written as an alert."""
     run = Run.backfill(spark, data_dir)
     days = sales.daily_sales(run.raw.orders()).select("date", "order_count", "gross_sales", "aov")
@@ -57,31 +57,31 @@ def validate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged
 
 
-def daily_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Order count, revenue and average order per day, on the total charged."""
     return sales.daily_order_summary(RawData(spark, data_dir).orders())
 
 
-def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each day a run on the next morning misses through late orders and later edits."""
     return changes.late_arrival_impact(ORDERS.usable(RawData(spark, data_dir).copies(ORDERS)))
 
 
-def kpi_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_trends(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rolling, month-to-date and week-over-week sales per country."""
     return markets.sales_trends(RawData(spark, data_dir).orders())
 
 
-def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Days on which a country's order count departs from its recent norm."""
     return markets.volume_anomalies(RawData(spark, data_dir).orders())
 
 
-def geo_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_sales_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Orders, customers and revenue by city, province, country and overall."""
     return markets.sales_by_place(RawData(spark, data_dir).orders())
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated median and upper order values per month and country."""
     return markets.order_value_quantiles(RawData(spark, data_dir).orders())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.run import Run
 from tillbook.sinks import layout
+from tillbook.sources.raw import DataDir
 from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
 from tillbook.streaming.health import FetchAlertStream
 from tillbook.streaming.job import StreamJob
@@ -14,47 +15,47 @@ from tillbook.streaming.sales import ClosedDayStream, LiveSalesStream
 from tillbook.streaming.watch import FulfilmentWatch
 
 
-def _replayed(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed(job_type: type[StreamJob], spark: SparkSession, data_dir: DataDir) -> DataFrame:
     job = job_type(Run.backfill(spark, data_dir))
     replay(job)
     return job.result()
 
 
-def stream_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Order facts as orders arrive: each stored once, its customer judged by the history so far."""
     return _replayed(OrderStream, spark, data_dir).drop(*layout.CUSTOMER_HISTORY)
 
 
-def stream_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Attributed sessions as orders arrive, each stored once."""
     return _replayed(SessionStream, spark, data_dir)
 
 
-def stream_fulfilment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fulfilment_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fulfilment facts as responses arrive, each print order stored once."""
     return _replayed(FulfilmentStream, spark, data_dir)
 
 
-def stream_payout_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payout_load(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Payout facts as responses arrive, each payout stored once."""
     return _replayed(PayoutStream, spark, data_dir)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each day's sales, written once when the day closes, with late orders set aside."""
     return _replayed(ClosedDayStream, spark, data_dir)
 
 
-def stream_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_sales(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Live daily sales and customer counts, kept right as late orders, edits and refunds arrive."""
     return _replayed(LiveSalesStream, spark, data_dir)
 
 
-def stream_fulfilment_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fulfilment_watch(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each arriving store order was sent to print within a day."""
     return _replayed(FulfilmentWatch, spark, data_dir)
 
 
-def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each endpoint's responses per hour as they arrive, with an alert where most are bad."""
     return _replayed(FetchAlertStream, spark, data_dir)

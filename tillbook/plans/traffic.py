@@ -8,42 +8,42 @@ from tillbook.operators import marketing
 from tillbook.operators.attribution import CAMPAIGN_TAGS, Channel, with_campaign_tags, with_channel
 from tillbook.operators.sales import accepted_days, daily_sales_and_customers
 from tillbook.operators.sessions import session_id
-from tillbook.sources.raw import RawData
+from tillbook.sources.raw import DataDir, RawData
 
 
-def session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The id of the session that each order stands for."""
     return RawData(spark, data_dir).orders().select("order_id", session_id())
 
 
-def campaign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_tags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The decoded campaign tags of each order's landing URL, however malformed it is."""
     return with_campaign_tags(RawData(spark, data_dir).orders()).select("order_id", *CAMPAIGN_TAGS)
 
 
-def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The traffic source and medium that brought each order."""
     attributed = with_channel(RawData(spark, data_dir).orders())
     return attributed.select("order_id", *Channel._fields, "utm_campaign", "referral_website")
 
 
-def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_performance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Orders, revenue, new customers and refunds per month, channel and campaign."""
     return marketing.channel_performance(RawData(spark, data_dir).orders())
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """First-touch, last-touch and evenly shared revenue per traffic source."""
     return marketing.multi_touch_attribution(RawData(spark, data_dir).orders())
 
 
-def weekly_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_acquisition_cost(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Ad cost per new customer, and sales per ad dollar, for each week."""
     raw = RawData(spark, data_dir)
     sales_days = accepted_days(daily_sales_and_customers(raw.orders()))
     return marketing.weekly_acquisition_cost(sales_days, raw.ad_days(), raw.quotes())
 
 
-def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_landing_pages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The landing pages that bring at least 0.2% of orders."""
     return marketing.top_landing_pages(RawData(spark, data_dir).orders())

@@ -10,7 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,20 +44,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def shuffles_fitted_to(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+def defaults_set(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """For a while, give these values to the settings that have not been set."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffles_fitted_to(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
     """For a while, let the number of shuffle partitions follow the size of the input, unless it has been set.
 
     Spark's default of 200 is far too few for a large store, and far too many for a small stream's state.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS_SETTING, None) is not None:
-        yield
-        return
     wanted = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, max(wanted, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS_SETTING)
+    return defaults_set(spark, {_SHUFFLE_PARTITIONS_SETTING: max(wanted, spark.sparkContext.defaultParallelism)})
 
 
 def shared_folder(spark: SparkSession) -> str:

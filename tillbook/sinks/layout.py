@@ -51,7 +51,7 @@ SESSION_FACTS = TableSpec(
     """,
     key=("session_id",),
     dated_by="business_date",
-    bucketed_by="session_id",
+    has_key_index=True,
 )
 
 FULFILMENT_FACTS = TableSpec(
@@ -108,14 +108,30 @@ PLATFORM_METRICS = TableSpec(
 
 RESTATEMENTS = TableSpec("restatements", "run_id string, date date, outcome string", key=("run_id", "date"))
 
-ORDER_LEDGER = TableSpec(
-    "order_ledger",
-    "fetch_seq bigint, order_id bigint, customer_id bigint, created_at timestamp, business_date date",
-    key=("fetch_seq",),
-    dated_by="business_date",
+# The two tables of the customer history. Read them through ``tillbook.jobs.history``.
+CUSTOMER_DAYS = TableSpec(
+    "customer_days",
+    "customer_id bigint, date date, order_count bigint, first_at timestamp",
+    key=("customer_id", "date"),
+    bucketed_by="customer_id",
 )
 
-LEDGER_MARKS = TableSpec("order_ledger_marks", "fetch_seq bigint", key=("fetch_seq",))
+ORDER_PLACES = TableSpec(
+    "order_places",
+    "order_id bigint, is_ingested boolean, fetch_seq bigint, position int, "
+    "customer_id bigint, created_at timestamp, date date",
+    key=("order_id",),
+    dated_by="date",
+    bucketed_by="order_id",
+)
+
+# A row without a month says how far the books have been closed.
+POSTINGS = TableSpec(
+    "postings",
+    f"close_month date, month date, order_count bigint, {_money('gross_sales', 'refund_total', 'cogs')}, "
+    "is_adjustment boolean",
+    key=("close_month", "month"),
+)
 
 DAILY_SALES = TableSpec("daily_sales", f"date date, {SALES_COLUMNS}, refreshed boolean", key=("date",))
 

@@ -10,17 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.days import ALL_DAYS, DayRange
 from tillbook.files import exists, names_in
 from tillbook.functions.money import MONEY
 from tillbook.functions.text import first_match, mapped
 from tillbook.operators.calendar import join_daily
 from tillbook.operators.copies import last_per_key
 from tillbook.session import materialize
-from tillbook.sinks.tables import LOAD_ID, Folder, InsertOnlyTable, LoadCounts
+from tillbook.sinks.folders import Folder
+from tillbook.sinks.tables import LOAD_ID, InsertOnlyTable, LoadCounts
 from tillbook.sources.pages import PROPERTY_TYPES, property_value
 
 _KEY_SEPARATOR = "|"
 _EXPORT = "export"
+_DAY = "business_date"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Report:
 
     ``key`` gives the table's key columns and their types; joined, they are the ``page_id``. A property
     whose value is null is left off the page, unless the report has ``explicit_nulls``. A report whose key starts
-    with ``date`` has a few pages a day, and can be revised.
+    with ``date`` has a few pages a day, and can be revised. The rows of any other have a ``business_date`` for good.
     """
 
     name: str
@@ -86,7 +89,8 @@ class PageFiles:
 
     Each export writes a numbered folder under ``pages``, to be uploaded in order. Its page ids are then entered in
     a Parquet ``index``, so that later exports need not read any page; the next export makes up for a crash in
-    between. A page appears again only if it is revised, and is marked ``archived`` if it is withdrawn.
+    between. The index of a report that grows with the orders is split by month, as its table is. A page appears again
+    only if it is revised, and is marked ``archived`` if it is withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, report: Report) -> None:
@@ -94,7 +98,7 @@ class PageFiles:
         self.report = report
         fields = ", ".join(prop.field for prop in report.properties)
         self._columns = f"page_id string, report string, created_time timestamp, properties struct<{fields}>"
-        marks = f"{LOAD_ID} string, archived boolean" if report.is_revisable else f"{LOAD_ID} string"
+        marks = f"{LOAD_ID} string, " + ("archived boolean" if report.is_revisable else f"{_DAY} date")
         self.files = Folder(
             spark,
             f"{folder}/pages",
@@ -102,7 +106,8 @@ class PageFiles:
             file_format="json",
             write_options={"ignoreNullFields": not report.explicit_nulls},
         )
-        self.index = Folder(spark, f"{folder}/index", StructType.fromDDL(f"page_id string, {LOAD_ID} string"))
+        entry = StructType.fromDDL(f"page_id string, {LOAD_ID} string, {_DAY} date")
+        self.index = Folder(spark, f"{folder}/index", entry, dated_by=None if report.is_revisable else _DAY)
         self.definition = Folder(spark, f"{folder}/definition", StructType.fromDDL("value string"), file_format="text")
 
     def define(self) -> None:
@@ -112,10 +117,10 @@ class PageFiles:
             text = json.dumps({"report": self.report.name, "properties": kinds})
             self.definition.append(self.spark.range(1, numPartitions=1).select(F.lit(text).alias("value")))
 
-    def write(self, rows: DataFrame, load_id: str) -> LoadCounts:
-        """Write a page for each row that has none yet."""
+    def write(self, rows: DataFrame, load_id: str, days: DayRange = ALL_DAYS) -> LoadCounts:
+        """Write a page for each row that has none yet. Only the pages of the rows' ``days`` are looked at."""
         target, pages = InsertOnlyTable(self._next_export(), ["page_id"]), self._pages(rows)
-        exported = self.index.read() if self.index.exists() else None
+        exported = replace(self.index, days=days).read() if self.index.exists() else None
         counts = target.narrowed_to(pages.select("page_id")).load(pages, load_id, exported)
         self._index_last_export()
         return counts
@@ -174,7 +179,7 @@ class PageFiles:
             F.lit(self.report.name).alias("report"),
             F.current_timestamp().alias("created_time"),
             F.struct(*properties).alias("properties"),
-            F.lit(None).alias("archived"),
+            F.lit(None).alias("archived") if self.report.is_revisable else _DAY,
         )
 
     def _read(self, columns: str) -> DataFrame:
@@ -194,5 +199,6 @@ class PageFiles:
             return 0
         entries = replace(self.index, path=f"{self.index.path}/{exports[-1]}")
         if not exists(self.spark, f"{entries.path}/_SUCCESS"):
-            entries.append(replace(self.files, path=f"{self.files.path}/{exports[-1]}", schema=entries.schema).read())
+            pages = replace(self.files, path=f"{self.files.path}/{exports[-1]}", schema=entries.schema)
+            entries.append(entries.arranged(pages.read()))
         return int(exports[-1].partition("=")[2])

@@ -7,44 +7,37 @@ object stores too. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.days import DayRange
 from tillbook.files import exists, names_in
 from tillbook.functions.text import is_present
-from tillbook.functions.times import month_of
 from tillbook.operators.copies import last_per_key
+from tillbook.sinks.buckets import MIN_BUCKETS, Buckets
+from tillbook.sinks.folders import Folder, Wanted
+from tillbook.sinks.intake import new_rows
 
 LOAD_ID = "load_id"
-MONTH = "month"
-BUCKET = "bucket"
 REVISION = "revision"
 REMOVED = "removed"
 
-BUCKET_COUNT = 16
-
-_MAX_BROADCAST_BYTES = 32 * 2**20
 _GENERATION = "generation-"
 
-# Names the folder in which a write stages its files. By default all writes share one, and a rerun
-# would publish the files that a killed run left there along with its own.
-_STAGING_ID = "mapreduce.job.application.attempt.id"
-
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and key.
 
-    One that grows with the orders is split by month of ``dated_by``. If it is looked up by a column that does not
-    rise with time, it is split by a hash of that column, ``bucketed_by``, instead.
+    One that grows with the orders is split by month of ``dated_by``. One that is there to be looked up is
+    ``bucketed_by`` the column in question instead. A table that is read by day, but whose keys do not rise with time,
+    ``has_key_index``: a bucketed copy of just its keys.
     """
 
     name: str
@@ -52,6 +45,7 @@ class TableSpec:
     key: tuple[str, ...]
     dated_by: str | None = None
     bucketed_by: str | None = None
+    has_key_index: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -62,6 +56,13 @@ class TableSpec:
         """The column that a range of days applies to."""
         return self.dated_by or "date"
 
+    def folder(self, spark: SparkSession, path: str, bookkeeping: str, buckets: Buckets | None = None) -> Folder:
+        """Files of this table, which have the ``bookkeeping`` columns after its own."""
+        return Folder(spark, path, StructType([*self.schema, *StructType.fromDDL(bookkeeping)]), self.dated_by, buckets)
+
+    def buckets(self, spark: SparkSession, path: str, count_if_new: int) -> Buckets | None:
+        return Buckets(spark, path, self.bucketed_by, count_if_new) if self.bucketed_by else None
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -76,115 +77,22 @@ class LoadCounts:
         return self.successful + self.skipped + self.failed
 
 
-def _bucket_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKET_COUNT).cast("int")
-
-
-@dataclass(frozen=True)
-class Wanted:
-    """The values of one key column that a batch asks about, as a DataFrame of just that column."""
-
-    keys: DataFrame
-
-    @cached_property
-    def column(self) -> str:
-        [name] = self.keys.columns
-        return name
-
-    @cached_property
-    def extent(self) -> Row:
-        extent = self.keys.dropna().agg(
-            F.min(self.column).alias("lowest"),
-            F.max(self.column).alias("highest"),
-            F.collect_set(_bucket_of(self.column)).alias("buckets"),
-            F.sum(F.octet_length(F.col(self.column).cast("string")) + 16).alias("bytes"),
-        )
-        return extent.first()
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        """The rows with a wanted value.
-
-        The values' range goes to the file scan, which skips most of the history where keys rise with time. If
-        the values are few enough to broadcast, the history is not shuffled either.
-        """
-        lowest, highest, _, size = self.extent
-        keys = F.broadcast(self.keys.dropna()) if (size or 0) <= _MAX_BROADCAST_BYTES else self.keys
-        in_range = rows.where(F.col(self.column).between(lowest, highest))
-        return in_range.join(keys, self.column, "left_semi").select(rows.columns)
-
-
-@dataclass(frozen=True)
-class Folder:
-    """Files of one schema, of which only the ``wanted`` rows are read. A folder that does not exist is empty."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    dated_by: str | None = None
-    bucketed_by: str | None = None
-    file_format: str = "parquet"
-    write_options: Mapping[str, object] = field(default_factory=dict)
-    wanted: Wanted | None = None
-
-    @classmethod
-    def of(cls, spark: SparkSession, path: str, spec: TableSpec, bookkeeping: str) -> Folder:
-        """A table's files, which have the ``bookkeeping`` columns after its own."""
-        schema = StructType([*spec.schema, *StructType.fromDDL(bookkeeping)])
-        return cls(spark, path, schema, spec.dated_by, spec.bucketed_by)
-
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        rows = self.spark.read.load(self.path, self.file_format, self.schema)
-        if self.wanted and self.wanted.column == self.bucketed_by and BUCKET in rows.columns:
-            rows = rows.where(F.col(BUCKET).isin(self.wanted.extent.buckets))
-        return self.only_wanted(rows.select(self.schema.names))
-
-    def only_wanted(self, rows: DataFrame) -> DataFrame:
-        return self.wanted.among(rows) if self.wanted else rows
-
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in this schema, grouped by sub-folder so that files come out large; a heavy one is split."""
-        rows, split = self.conformed(rows), self._split()
-        return rows.withColumns(split).hint("rebalance", *split) if split else rows
-
-    def append(self, rows: DataFrame) -> None:
-        rows, split = self.conformed(rows), self._split()
-        if split:
-            rows = rows.withColumns(split).sortWithinPartitions(*split, self.dated_by or self.bucketed_by)
-        options = {**self.write_options, _STAGING_ID: secrets.randbits(31)}
-        rows.write.save(self.path, self.file_format, "append", list(split) or None, **options)
-
-    def _split(self) -> dict[str, Column]:
-        """The column that names a row's sub-folder, if there are any."""
-        if self.bucketed_by:
-            return {BUCKET: _bucket_of(self.bucketed_by)}
-        return {MONTH: month_of(self.dated_by)} if self.dated_by else {}
-
-    def conformed(self, rows: DataFrame) -> DataFrame:
-        """The schema's columns, cast where their type differs. ``DataFrame.to`` would rebuild every struct."""
-        rows = rows.select(self.schema.names)
-        casts = {
-            column.name: F.col(column.name).cast(column.dataType)
-            for column, (_, found) in zip(self.schema, rows.dtypes, strict=True)
-            if found != column.dataType.simpleString()
-        }
-        return rows.withColumns(casts)
-
-
 @dataclass(frozen=True)
 class InsertOnlyTable:
     """A table that stores each key once and never changes a row. Rows remember the load that wrote them."""
 
     files: Folder
     key: list[str]
+    index: Folder | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> InsertOnlyTable:
-        return cls(Folder.of(spark, path, spec, f"{LOAD_ID} string"), list(spec.key))
+    def at(cls, spark: SparkSession, path: str, spec: TableSpec, bucket_count: int = MIN_BUCKETS) -> InsertOnlyTable:
+        files, index = spec.folder(spark, path, f"{LOAD_ID} string", spec.buckets(spark, path, bucket_count)), None
+        if spec.has_key_index:
+            columns = StructType([files.schema[name] for name in (*spec.key, LOAD_ID)])
+            buckets = Buckets(spark, f"{path}_index", spec.key[0], bucket_count)
+            index = Folder(spark, f"{buckets.table_path}/keys", columns, buckets=buckets)
+        return cls(files, list(spec.key), index)
 
     def narrowed_to(self, keys: DataFrame) -> InsertOnlyTable:
         """A view that only reads the given values of a key column, for a batch far smaller than the table."""
@@ -193,6 +101,22 @@ class InsertOnlyTable:
     def read(self) -> DataFrame:
         return self.files.read().drop(LOAD_ID)
 
+    def on_days(self, days: DayRange) -> DataFrame:
+        """The rows of some days of a dated table. No file of another month is opened."""
+        return replace(self.files, days=days).read().drop(LOAD_ID)
+
+    def keys(self) -> DataFrame:
+        """The key and load of each row. An index first takes in the files that it lacks, whoever wrote them."""
+        if self.index is None:
+            return self.files.read().select(*self.key, LOAD_ID)
+        self.update_index()
+        return replace(self.index, wanted=self.files.wanted).read()
+
+    def update_index(self) -> None:
+        with new_rows(replace(self.files, wanted=None), f"{self.index.buckets.table_path}/entered") as rows:
+            if rows is not None:
+                self.index.append(self.index.arranged(rows))
+
     def written_by(self, load_id: str) -> DataFrame:
         return self.files.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
@@ -206,9 +130,9 @@ class InsertOnlyTable:
 
         ``rows`` must hold each key once, and a row without a key fails. Repeating a load under the same
         ``load_id`` writes what the first attempt left out and reports the same counts as an undisturbed
-        one. With ``skip_stored`` off, every row that has a key is appended.
+        one. With ``skip_stored`` off, the table's own keys are not looked at.
         """
-        stored = self._stored_keys(stored_elsewhere) if skip_stored else None
+        stored = self._stored_keys(stored_elsewhere, skip_stored)
         if stored is None:
             marked = rows.withColumn(LOAD_ID, F.lit(None).cast("string"))
         else:
@@ -226,12 +150,13 @@ class InsertOnlyTable:
         counts = observation.get
         return LoadCounts(counts["total"] - counts["skipped"] - counts["failed"], counts["skipped"], counts["failed"])
 
-    def _stored_keys(self, elsewhere: DataFrame | None) -> DataFrame | None:
+    def _stored_keys(self, elsewhere: DataFrame | None, with_own: bool) -> DataFrame | None:
         """Each stored key once, with the load that wrote it; the empty load where that is not known."""
-        parts = [self.files.read().select(*self.key, LOAD_ID)] if self.files.exists() else []
+        parts = [self.keys()] if with_own and self.files.exists() else []
         if elsewhere is not None:
             load_id = F.col(LOAD_ID) if LOAD_ID in elsewhere.columns else F.lit("")
-            parts.append(self.files.only_wanted(elsewhere).select(*self.key, load_id.alias(LOAD_ID)))
+            wanted = self.files.wanted.among(elsewhere) if self.files.wanted else elsewhere
+            parts.append(wanted.select(*self.key, load_id.alias(LOAD_ID)))
         if not parts:
             return None
         return reduce(DataFrame.union, parts).groupBy(self.key).agg(F.min(LOAD_ID).alias(LOAD_ID))
@@ -249,6 +174,7 @@ class RevisedTable:
     spark: SparkSession
     path: str
     spec: TableSpec
+    buckets: Buckets | None = None
 
     @property
     def key(self) -> list[str]:
@@ -256,12 +182,13 @@ class RevisedTable:
 
     @property
     def base(self) -> InsertOnlyTable:
-        return InsertOnlyTable.at(self.spark, f"{self._folder_in_force()}/base", self.spec)
+        files = self.spec.folder(self.spark, f"{self._folder_in_force()}/base", f"{LOAD_ID} string", self.buckets)
+        return InsertOnlyTable(files, self.key)
 
     @property
     def changes(self) -> Folder:
         marks = f"{REVISION} bigint, {REMOVED} boolean"
-        return Folder.of(self.spark, f"{self._folder_in_force()}/changes", self.spec, marks)
+        return self.spec.folder(self.spark, f"{self._folder_in_force()}/changes", marks, self.buckets)
 
     @property
     def is_seeded(self) -> bool:
@@ -289,8 +216,25 @@ class RevisedTable:
         """The rows in force now, or ``before`` a revision; only those ``matching`` values of a key column, if given."""
         wanted = None if matching is None else Wanted(matching)
         base, changes = (replace(files, wanted=wanted).read() for files in (self.base.files, self.changes))
-        if before is not None:
-            changes = changes.where(F.col(REVISION) < before)
+        return self._in_force(base, changes if before is None else changes.where(F.col(REVISION) < before))
+
+    def on_days(self, days: DayRange) -> DataFrame:
+        """The rows in force on some days of a dated table.
+
+        A change may have moved a row off these days, so the key and revision of other changes are read as well.
+        """
+        base, changes = (replace(files, days=days).read() for files in (self.base.files, self.changes))
+        wanted = Wanted(base.select(self.key[0]).union(changes.select(self.key[0])))
+        on_other_days = ~days.covers(self.spec.dated_by).eqNullSafe(True)
+        moved_off = replace(self.changes, wanted=wanted).read().where(on_other_days).select(*self.key, REVISION)
+        gone = moved_off.withColumn(REMOVED, F.lit(True))
+        return self._in_force(base, changes.unionByName(gone, allowMissingColumns=True))
+
+    def changed_since(self, revision: int) -> DataFrame:
+        """The rows that were merged, or taken out, under this revision or a later one."""
+        return self.changes.read().where(F.col(REVISION) >= revision).drop(REVISION, REMOVED)
+
+    def _in_force(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed = last_per_key(changes, self.key, [REVISION]).where(~F.col(REMOVED)).drop(REVISION, REMOVED)
         return changed.unionByName(base.drop(LOAD_ID).join(changes.select(self.key), self.key, "left_anti"))
 
@@ -331,7 +275,7 @@ class Journal:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> Journal:
-        return cls(Folder.of(spark, path, spec, "recorded_at timestamp"), list(spec.key))
+        return cls(spec.folder(spark, path, "recorded_at timestamp"), list(spec.key))
 
     def record(self, **values: object) -> None:
         entry = {name: F.lit(value) for name, value in {**values, "recorded_at": datetime.now(UTC)}.items()}

@@ -7,8 +7,10 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.days import ALL_DAYS, DayRange
 from tillbook.session import new_work_folder
 from tillbook.sinks import layout
+from tillbook.sinks.buckets import MIN_BUCKETS
 from tillbook.sinks.tables import InsertOnlyTable, Journal, LoadCounts, RevisedTable, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -16,10 +18,14 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one sub-folder per table of ``tillbook.sinks.layout``."""
+    """A folder with one sub-folder per table of ``tillbook.sinks.layout``.
+
+    A bucketed table that is new gets ``bucket_count`` buckets; one that exists keeps the number it has on record.
+    """
 
     spark: SparkSession
     folder: str
+    bucket_count: int = MIN_BUCKETS
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Warehouse:
@@ -29,18 +35,22 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join((self.folder, *parts))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows in force of a table of ``layout``."""
-        return (self.revised(spec) if spec in layout.REVISED_TABLES else self.insert_only(spec)).read()
+    def read(self, spec: TableSpec, days: DayRange = ALL_DAYS) -> DataFrame:
+        """The rows in force of a table of ``layout``, on all days or on some."""
+        table = self.revised(spec) if spec in layout.REVISED_TABLES else self.insert_only(spec)
+        if not days.bounded:
+            return table.read()
+        return table.on_days(days) if spec.dated_by else table.read().where(days.covers(spec.day_column))
 
     def insert_only(self, spec: TableSpec) -> InsertOnlyTable:
         """The table that loads append to. Of one that is also revised, this is the base."""
         if spec in layout.REVISED_TABLES:
             return self.revised(spec).base
-        return InsertOnlyTable.at(self.spark, self.path(spec.name), spec)
+        return InsertOnlyTable.at(self.spark, self.path(spec.name), spec, self.bucket_count)
 
     def revised(self, spec: TableSpec) -> RevisedTable:
-        return RevisedTable(self.spark, self.path(spec.name), spec)
+        path = self.path(spec.name)
+        return RevisedTable(self.spark, path, spec, spec.buckets(self.spark, path, self.bucket_count))
 
     def journal(self, spec: TableSpec, writer: str) -> Journal:
         """One writer's part of a journal. Jobs run side by side, so each has a folder of its own."""

@@ -3,46 +3,105 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.days import ALL_DAYS, DayRange
 from tillbook.functions.documents import tolerate_repeated_keys
 from tillbook.operators.fulfilment import Shop, choose_shop
+from tillbook.sinks import layout
+from tillbook.sinks.folders import Folder, Wanted
+from tillbook.sinks.tables import InsertOnlyTable
+from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources import ads, pages, rates
-from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS, RecordKind
+from tillbook.sources.records import ORDERS, PAYOUTS, POSITION, PRINT_ORDERS, PRODUCTS, RecordKind
 from tillbook.sources.schemas import RAW_TABLES
 
 
+class WithWarehouse(NamedTuple):
+    """A folder of raw tables together with a warehouse, whose ingested records and stored KPIs count as well."""
+
+    raw: str
+    warehouse: str
+
+
+type DataDir = str | WithWarehouse
+
+
 @dataclass(frozen=True)
 class RawData:
-    """A folder with one Parquet file or folder, ``<table>.parquet``, per raw table."""
+    """A folder with one Parquet file or folder, ``<table>.parquet``, per raw table. Nothing here writes."""
 
     spark: SparkSession
-    folder: str
+    folder: DataDir
 
     def __post_init__(self) -> None:
         tolerate_repeated_keys(self.spark)
 
+    @property
+    def warehouse(self) -> Warehouse | None:
+        return Warehouse(self.spark, self.folder.warehouse) if isinstance(self.folder, WithWarehouse) else None
+
+    @property
+    def raw_folder(self) -> str:
+        return self.folder.raw if isinstance(self.folder, WithWarehouse) else self.folder
+
+    def path(self, name: str) -> str:
+        return f"{self.raw_folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """A raw table as it was delivered, read with its declared schema."""
-        return self.spark.read.schema(RAW_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(RAW_TABLES[name]).parquet(self.path(name))
 
     def copies(self, kind: RecordKind) -> DataFrame:
-        """Every delivered copy of a kind of record, usable or not."""
+        """Every copy in the raw table of a kind of record, usable or not."""
         return self.table(kind.table)
 
+    def folders(self, kind: RecordKind, also: Warehouse | None = None) -> list[Folder]:
+        """All places in which ``current`` finds copies."""
+        delivered = Folder(self.spark, self.path(kind.table), StructType.fromDDL(RAW_TABLES[kind.table]))
+        return [delivered, *(table.files for table in self._ingested(kind, also))]
+
+    def current(self, kind: RecordKind, is_near: Column | None = None, also: Warehouse | None = None) -> DataFrame:
+        """The current records of all days, or those whose raw fields meet a filter.
+
+        A record that was ingested from saved responses, into this folder's warehouse or ``also`` into another,
+        replaces the one with its id in the raw table.
+        """
+        copies, tables = self.copies(kind), self._ingested(kind, also)
+        choose = kind.current if is_near is None else partial(kind.current_among, is_near=is_near)
+        if not tables:
+            return choose(copies)
+        rivals = ingested = reduce(DataFrame.union, (table.read() for table in tables))
+        if is_near is not None:
+            rivals = Wanted(copies.where(is_near).select(kind.id_field)).among(ingested)
+        staying = choose(copies).join(rivals.select(F.col(kind.id_field).alias(kind.key)), kind.key, "left_anti")
+        return staying.unionByName(choose(ingested).drop(POSITION))
+
+    def on_days(self, kind: RecordKind, days: DayRange, also: Warehouse | None = None) -> DataFrame:
+        """The current records that fall on the days."""
+        is_near = kind.written_near(days) if days.bounded else None
+        return self.current(kind, is_near, also).where(days.covers("business_date"))
+
+    def _ingested(self, kind: RecordKind, also: Warehouse | None) -> list[InsertOnlyTable]:
+        tables = (warehouse.insert_only(layout.ingested(kind)) for warehouse in (self.warehouse, also) if warehouse)
+        return [table for table in tables if table.files.exists()]
+
     def orders(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The current store orders."""
-        return ORDERS.current(self.copies(ORDERS), days)
+        return self.on_days(ORDERS, days)
 
     def products(self) -> DataFrame:
         """The current products."""
-        return PRODUCTS.current(self.copies(PRODUCTS))
+        return self.current(PRODUCTS)
 
     def print_orders(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The current print orders of all shops."""
-        return PRINT_ORDERS.current(self.copies(PRINT_ORDERS), days)
+        return self.on_days(PRINT_ORDERS, days)
 
     def shop(self, shop_id: int | None = None) -> Shop:
         """The fulfilment shop with the given id, else the one listed first."""
@@ -50,7 +109,7 @@ class RawData:
 
     def payouts(self, days: DayRange = ALL_DAYS) -> DataFrame:
         """The current payouts."""
-        return PAYOUTS.current(self.copies(PAYOUTS), days)
+        return self.on_days(PAYOUTS, days)
 
     def ad_days(self) -> DataFrame:
         """The settled ad results of each day."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,8 +160,8 @@ class RecordKind:
 
     def written_near(self, days: DayRange, time_field: str | None = None) -> Column:
         """A filter on raw text, which reaches the file scan, that keeps every copy of the days."""
-        written, near = F.col(time_field or self.time_field), days.widened(MAX_DAY_SHIFT)
-        return (written >= str(near.first)) & (written < str(near.last + ONE_DAY))
+        written, stretches = F.col(time_field or self.time_field), days.stretches(MAX_DAY_SHIFT)
+        return reduce(or_, ((written >= str(first)) & (written < str(last + ONE_DAY)) for first, last in stretches))
 
 
 def _line_count() -> Column:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import cached_property, reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.facts import FULFILMENT_FACTS, ORDER_FACTS, PAYOUT_FACTS, SESSION_FACTS, Facts
 from tillbook.operators.customers import customer_types_on_arrival
@@ -15,15 +17,13 @@ from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
 from tillbook.operators.sessions import session_facts
-from tillbook.session import concurrently, materialize
-from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
+from tillbook.session import concurrently, defaults_set, materialize
+from tillbook.sinks.folders import MONTH
+from tillbook.sinks.tables import InsertOnlyTable, LoadCounts
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS
 from tillbook.sources.responses import FULFILMENT_ENDPOINT, PAYOUT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
 from tillbook.streaming.job import StreamJob
-
-FIRST_ORDERS = TableSpec(
-    "first_orders", "customer_id bigint, created_at timestamp", key=("customer_id",), bucketed_by="customer_id"
-)
+from tillbook.streaming.memory import RECALLED, STATE_SETTINGS, recalled, with_recollections
 
 
 class FactStream(StreamJob):
@@ -52,6 +52,11 @@ class FactStream(StreamJob):
         keys = self.facts.stored_as_pages(self.run)
         return None if keys is None else materialize(keys)
 
+    def store(self, copies: DataFrame, batch_id: int) -> LoadCounts:
+        """Append those facts of a batch whose keys are new."""
+        table = self.facts.table_for(self.run, self.facts.source.typed(copies))
+        return table.load(self.build(copies, batch_id), self.load_id(batch_id), self.stored_elsewhere)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_id = self.load_id(batch_id)
         if self.endpoint is None:
@@ -59,10 +64,9 @@ class FactStream(StreamJob):
         else:
             offered = materialize(unwrap(batch, self.endpoint)).where("outcome != 'empty'")
             copies, rejects = copies_in(offered), rejects_in(offered, self.endpoint)
-        table = self.facts.table_for(self.run, self.facts.source.typed(copies))
         loaded, rejected, total = concurrently(
             self.run.spark,
-            lambda: table.load(self.build(copies, batch_id), load_id, self.stored_elsewhere),
+            lambda: self.store(copies, batch_id),
             lambda: self.quarantine(rejects, batch_id),
             offered.count,
         )
@@ -70,43 +74,89 @@ class FactStream(StreamJob):
         self.warehouse.log_load(self.name, load_id, counts)
 
 
-class OrderStream(FactStream):
+class RememberingStream(FactStream):
+    """A fact stream that asks the state store what its table holds, so a batch costs the same after any history.
+
+    The state learns of a write in the next micro-batch. Where a batch cannot wait for that, it asks the table, with
+    the same result: after the first piece of a backlog, and in the two micro-batches that follow a crash.
+    """
+
+    # Orders that have a page are stored all the same, because the table is the stream's memory.
+    stored_elsewhere = None
+    # The micro-batch with its recollections, for as long as these say all that the table does.
+    memory: DataFrame | None = None
+    _repeated: int | None = None
+
+    @property
+    def key(self) -> str:
+        return self.facts.table.key[0]
+
+    def remembered(self) -> dict[str, Column]:
+        """The columns by which the table is looked up, each with the number of which the least is kept."""
+        return {self.key: F.lit(0)}
+
+    def arrivals(self) -> DataFrame:
+        copies, files = super().arrivals(), self.table.files
+        asked = self.facts.source.typed(copies).withColumn(self.key, self.facts.key_of_copy(self.run))
+        stored = self.run.spark.readStream.schema(files.schema).parquet(f"{files.path}/{MONTH}=*")
+        return with_recollections(copies, asked, stored, self.remembered())
+
+    def start(self, every: str | None = None, alongside: Callable[[int], None] | None = None) -> StreamingQuery:
+        """As for any job; but one that is to stop returns only for its last step, which brings the state up to date."""
+        self._repeated = self.unfinished_micro_batch()
+        with defaults_set(self.run.spark, STATE_SETTINGS):
+            if every is None:
+                super().start(None, alongside).awaitTermination()
+            return super().start(every, alongside)
+
+    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
+        rows = materialize(rows)
+        follows_crash = self._repeated in (micro_batch, micro_batch - 1)
+        self.memory = None if follows_crash else rows
+        copies = rows.where(F.isnull(RECALLED)).drop(RECALLED)
+        if not copies.isEmpty():
+            super().work_off(copies, micro_batch)
+
+    def store(self, copies: DataFrame, batch_id: int) -> LoadCounts:
+        if self.memory is None:
+            return super().store(copies, batch_id)
+        facts, stored = self.build(copies, batch_id), recalled(self.memory, self.key)
+        self.memory = None
+        return self.table.load(facts, self.load_id(batch_id), stored, skip_stored=False)
+
+
+class OrderStream(RememberingStream):
     """Order facts. A customer is judged by the orders that have arrived so far, and a label never changes."""
 
     name = "order_stream"
     tables = (ORDERS.table,)
     facts = ORDER_FACTS
-    revised_tables = (FIRST_ORDERS,)
-    # Orders that have a page are stored all the same, because the table is the customer history.
-    stored_elsewhere = None
 
     @cached_property
     def products(self) -> DataFrame:
         """The products as they are when the job starts."""
         return materialize(self.run.current(PRODUCTS))
 
-    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
-        first_orders = self.warehouse.revised(FIRST_ORDERS)
-        if not first_orders.is_seeded:
-            first_orders.seed(_earliest(self.table.read()))
-        seen = self.facts.table_for(self.run, ORDERS.typed(copies)).not_written_by(self.load_id(batch_id))
-        orders = materialize(ORDERS.first(copies).join(seen.select(seen.order_id.cast("bigint")), "order_id", "anti"))
-        earlier = materialize(first_orders.read(before=batch_id, matching=orders.select("customer_id")))
-        customer_types, _ = concurrently(
-            self.run.spark,
-            lambda: customer_types_on_arrival(orders, earlier),
-            lambda: first_orders.merge(_earliest(orders, earlier).subtract(earlier), revision=batch_id),
-        )
-        return order_facts(orders, self.products, customer_types)
-
+    def remembered(self) -> dict[str, Column]:
+        return {**super().remembered(), "customer_id": F.unix_micros("created_at")}
 
-def _earliest(*orders: DataFrame) -> DataFrame:
-    """The time of each customer's first order among all those given."""
-    times = reduce(DataFrame.union, (rows.select("customer_id", "created_at") for rows in orders)).dropna()
-    return times.groupBy("customer_id").agg(F.min("created_at").alias("created_at"))
+    def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
+        seen, earlier = (self._stored_before(name, ORDERS.typed(copies), batch_id) for name in self.remembered())
+        orders = materialize(ORDERS.first(copies).join(seen, "order_id", "left_anti"))
+        return order_facts(orders, self.products, customer_types_on_arrival(orders, earlier))
+
+    def _stored_before(self, column: str, copies: DataFrame, batch_id: int) -> DataFrame:
+        """The copies' values of ``column`` that earlier loads stored; for a customer, with the first ``created_at``."""
+        name = F.col(column)
+        if self.memory is None:
+            wanted = copies.select(name.cast(self.facts.table.schema[column].dataType))
+            rows = self.table.narrowed_to(wanted).not_written_by(self.load_id(batch_id))
+        else:
+            rows = recalled(self.memory, column).withColumn("created_at", F.timestamp_micros("value"))
+        return rows.select(name.cast("bigint"), "created_at")
 
 
-class SessionStream(FactStream):
+class SessionStream(RememberingStream):
     """Session facts. An order whose customer changes between copies gives a session for each customer."""
 
     name = "session_stream"

@@ -33,8 +33,8 @@ class StreamJob(ABC):
     """A job that follows raw tables as Parquet files land in ``<inbox>/<table>``, in order of arrival.
 
     A record's next copy can come at any time, so no watermark could ever release what is remembered
-    about records. Jobs keep that in warehouse tables instead of the state store, tagged with the batch
-    that wrote it. A batch that is replayed after a crash sees what its first attempt saw.
+    about records. Jobs keep that in warehouse tables, tagged with the batch that wrote it; the state store at
+    most mirrors them. A batch that is replayed after a crash sees what its first attempt saw.
 
     A backlog is worked off in batches of at most ``max_batch_rows`` rows, in order of arrival. Spark's own
     limits cut by file, which would mix up the rows of a delivery that spans several. Every ``compact_every``
@@ -50,6 +50,7 @@ class StreamJob(ABC):
         self.run = run
         self.warehouse = run.warehouse
         self.inbox = inbox or run.warehouse.path("streams", self.name, "inbox")
+        self.progress = run.warehouse.path("streams", self.name, "progress")
         # A saved response holds up to a few hundred records. Keep the limit while a micro-batch is unfinished.
         self.max_batch_rows = 500_000 if "saved_responses" in self.tables else 50_000_000
 
@@ -77,15 +78,23 @@ class StreamJob(ABC):
 
         def on_batch(rows: DataFrame, micro_batch: int) -> None:
             side_work = [partial(alongside, micro_batch)] if alongside else []
-            concurrently(self.run.spark, partial(self._work_off, rows, micro_batch), *side_work)
+            concurrently(self.run.spark, partial(self.work_off, rows, micro_batch), *side_work)
 
-        progress = self.warehouse.path("streams", self.name, "progress")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.arrivals().writeStream.outputMode("update").foreachBatch(on_batch)
         with shuffles_fitted_to(self.run.spark, size_in_bytes(self.run.spark, self.inbox)):
-            return writer.trigger(**trigger).start(checkpointLocation=progress)
-
-    def _work_off(self, rows: DataFrame, micro_batch: int) -> None:
+            return writer.trigger(**trigger).start(checkpointLocation=self.progress)
+
+    def unfinished_micro_batch(self) -> int | None:
+        """The micro-batch that was planned but not committed, with which the next start will begin."""
+        planned, committed = (
+            max(map(int, filter(str.isdigit, names_in(self.run.spark, f"{self.progress}/{log}"))), default=-1)
+            for log in ("offsets", "commits")
+        )
+        return planned if planned > committed else None
+
+    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
+        """Process one micro-batch."""
         if micro_batch and micro_batch % self.compact_every == 0:
             for spec in self.revised_tables:
                 self.warehouse.revised(spec).compact(before=micro_batch * _IDS_PER_MICRO_BATCH)
