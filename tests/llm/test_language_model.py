@@ -8,13 +8,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, lower_cased, odd_rows, prose, with_clashing_columns, words_of
 from tillbook.llm import queries
-from tillbook.llm.language_model import fit_language_model, language_model_scores
-from tillbook.llm.maxent import ClassTree, MaxentModel, contexts_of
+from tillbook.llm.language_model import WEIGHT_UNIT, fit_language_model, language_model_scores
+from tillbook.llm.maxent import CLASSES, ClassTree, MaxentModel, contexts_of
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -25,78 +26,132 @@ def tokens_of(text: str | None) -> list[str | None]:
 @pytest.mark.parametrize("head_tokens", [0, 300, 10**6])
 def test_counts_are_exact_whatever_part_of_them_is_broadcast(spark, head_tokens):
     training, unseen = odd_rows(), [(70, "never seen WORDS, and X"), (71, prose(9, 300))]
-    model = fit_language_model(documents(spark, training), updates=1, head_tokens=head_tokens)
+    model = fit_language_model(documents(spark, training), updates=1)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
-    assert len(model.head.value.hashes) <= head_tokens
 
     def figures(text: str | None) -> tuple:
         found, total = [counts[token] for token in tokens_of(text)], counts.total() + 0.1 * (len(counts) + 1)
         return len(found), sum(map(bool, found)), sum(math.log10((count + 0.1) / total) for count in found)
 
     docs = with_clashing_columns(documents(spark, training + unseen), "score", "rare", "partial")
-    scores = language_model_scores(docs, model)
+    scores = language_model_scores(docs, model, head_tokens)
     expected = [(doc_id, *figures(text)) for doc_id, text in training + unseen]
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
     assert_same_rows(scores.drop("score"), frame(spark, columns, expected))
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores, "score"))
 
 
+def plain_choices(model: MaxentModel, contexts: list[int], symbol: int, unit: float = 1) -> list[tuple]:
+    """From the root down to a symbol: the rows of weights that are consulted, the chances they give, and the part."""
+    path, choices, table = [int(model.tree.symbol_slots[symbol])], [], 0
+    while path[0] >= CLASSES:
+        path.insert(0, int(model.tree.class_slots[path[0] // CLASSES]))
+    for level, (node, part) in enumerate(divmod(slot, CLASSES) for slot in path):
+        hashes = [(context + node) * 0x9E3779B9 % 2**32 for context in contexts[: 4 if level < 3 else 1]]
+        rows = [((table + n << 32) + own) * model.rows_per_feature >> 32 for n, own in enumerate(hashes)]
+        odds = np.exp(model.tree.priors[node] + unit * model.weights[rows].sum(axis=0, dtype=float))
+        choices.append((rows, odds / odds.sum(), part))
+        table += len(rows)
+    return choices
+
+
+def plain_contexts(hashes: list[int]) -> list[int]:
+    third, second, last = [0, 0, 0, *hashes][-3:]
+    mixed = (last ^ last >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+    return [(wide ^ wide >> 32) % 2**32 for wide in (last, ((mixed ^ mixed >> 31) + second) % 2**64, second, third)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_trained_score_is_that_of_plain_python_wherever_the_counts_are_looked_up(spark):
+    training, leaves = [*odd_rows(3000), *((n, prose(n, 200)) for n in range(100, 130))], 1024
+    model = fit_language_model(documents(spark, training), rows_per_feature=512, leaves=leaves)
+
+    def hashes_of(text: str | None) -> list[int]:
+        return [xxhash.xxh3_64_intdigest(f"{token or ' '} ".encode()) for token in tokens_of(text)]
+
+    counts, in_leaf = Counter(token for _, text in training for token in hashes_of(text)), Counter()
+    for token, count in counts.items():
+        in_leaf[token % leaves] += count + 0.1
+    unknown = 0.1 / (in_leaf.total() + 0.1)
+
+    def probability(history: list[int], token: int) -> float:
+        if token not in counts:
+            return unknown
+        choices = plain_choices(model.maxent.value, plain_contexts(history), token % leaves, WEIGHT_UNIT)
+        share = (counts[token] + 0.1) / in_leaf[token % leaves]
+        return (1 - unknown) * share * math.prod(chances[part] for _, chances, part in choices)
+
+    def score(tokens: list[int]) -> float:
+        return sum(math.log10(probability(tokens[:place], token)) for place, token in enumerate(tokens))
+
+    history = hashes_of(prose(100, 200))[:5]
+    assert sum(probability(history, token) for token in [*counts, 0]) == pytest.approx(1, abs=1e-6)
+    texts = [None, "never seen WORDS, and X", prose(9, 300), prose(100, 200)]
+    docs = documents(spark, list(enumerate(texts)))
+    joined, mixed, broadcast = (language_model_scores(docs, model, head).toArrow() for head in (0, 300, 10**6))
+    assert rows_of(joined, "doc_id", "score") == [(n, pytest.approx(score(hashes_of(t)))) for n, t in enumerate(texts)]
+    assert_same_rows(mixed, joined)
+    assert_same_rows(broadcast, joined)
+
+
 @pytest.mark.parametrize("n_symbols", [1, 1024, 70_001])
 def test_after_any_history_the_symbols_share_a_probability_of_one(n_symbols):
     draw = np.random.default_rng(0)
-    model = MaxentModel.untrained(ClassTree.of(draw.random(n_symbols), np.ones(n_symbols, int)), rows_per_feature=64)
+    masses = draw.integers(1, 1000, n_symbols)
+    model = MaxentModel.untrained(ClassTree.of(masses), rows_per_feature=64)
     symbols = draw.zipf(1.5, 50_000) % n_symbols
     model.learn(contexts_of(np.arange(0, 50_001, 100), symbols), symbols, rate=1.0)
     continuations = np.column_stack([np.tile([3, 1, 2], (n_symbols, 1)), np.arange(n_symbols)]).ravel()
     contexts = contexts_of(np.arange(n_symbols + 1) * 4, continuations)[3::4]
-    assert (10 ** model.log10_probabilities(contexts, np.arange(n_symbols))).sum() == pytest.approx(1, abs=1e-5)
+    assert masses @ 10 ** model.log10_gains(contexts, np.arange(n_symbols)) / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_step_sums_the_expectations_of_all_occurrences_of_a_row():
     draw = np.random.default_rng(0)
-    model = MaxentModel.untrained(ClassTree.of(np.ones(1), np.array([32])), rows_per_feature=64)
+    model = MaxentModel.untrained(ClassTree.of(np.ones(CLASSES, int)), rows_per_feature=64)
     model.weights[:] = draw.normal(size=model.weights.shape)
-    contexts, symbols = draw.zipf(1.5, (500, 4)).astype(np.uint32), draw.integers(32, size=500)
-    [(_, rows, outcomes, odds, totals)] = model._choices(contexts, symbols)
-    gradients, expected = np.eye(32)[outcomes] - odds / totals[:, None], model.weights.copy()
-    for row in np.unique(rows):
-        occurs = (rows == row).any(axis=0)
-        expected[row] += gradients[occurs].sum(axis=0) / (occurs.sum() + 8)
+    contexts, symbols = draw.zipf(1.5, (500, 4)).astype(np.uint32), draw.integers(CLASSES, size=500)
+    sums, occurrences = np.zeros(model.weights.shape), np.zeros((len(model.weights), 1))
+    for own, symbol in zip(contexts.tolist(), symbols, strict=True):
+        [(rows, chances, part)] = plain_choices(model, own, symbol)
+        sums[rows] += np.eye(CLASSES)[part] - chances
+        occurrences[rows] += 1
+    expected = model.weights + sums / (occurrences + 8)
     model.learn(contexts, symbols, rate=1.0)
     np.testing.assert_allclose(model.weights, expected, atol=1e-4)
 
 
-def test_a_small_tree_holds_the_priors_of_billions_of_symbols():
-    masses, repeats = np.array([1e9, 5e5, 70.1, 2.1, 1.1, 0.1]), np.array([2, 999, 10**6 + 1, 10**8, 5 * 10**9, 1])
-    tree, ends = ClassTree.of(masses, repeats), np.cumsum(repeats)
-    symbols = np.concatenate([ends - 1, ends[:-1], np.geomspace(1, ends[-1] - 1, 5000).astype(int)])
-    contexts = contexts_of(np.array([0, len(symbols)]), symbols)
-    logs = MaxentModel.untrained(tree, rows_per_feature=1).log10_probabilities(contexts, symbols)
-    assert logs == pytest.approx(np.log10(masses[ends.searchsorted(symbols, "right")] / (masses @ repeats)), abs=1e-5)
-    assert len(tree.priors) < 1000
+def test_the_tree_holds_every_mass_in_few_classes_and_reaches_frequent_symbols_soon():
+    masses = np.random.default_rng(0).permutation(10**13 // np.arange(1, 300_001) ** 2 // 200)
+    tree, logs, choices = ClassTree.of(masses), np.zeros(len(masses)), np.zeros(len(masses))
+    for _, at, slots in tree.levels(np.arange(len(masses))):
+        logs[at] += tree.priors.take(slots)
+        choices[at] += 1
+    np.testing.assert_allclose(np.exp(logs) * (choices > 0), masses / masses.sum(), rtol=1e-5)
+    assert len(tree.priors) < len(masses) / 8
+    assert choices[masses.argmax()] == 1
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("head_tokens", [10, 10**6])
-def test_infrequent_words_of_like_spelling_are_told_apart_as_context_and_as_outcome(spark, head_tokens):
+def test_infrequent_words_of_like_spelling_are_told_apart_as_context_and_as_outcome(spark):
     frequent = " ".join(f"w{n}" for n in range(1100))
     texts = [frequent] * 80 + [f"a{n}a b{n}b w{copy}" for n in range(40) for copy in range(60)]
-    model = fit_language_model(documents(spark, list(enumerate(texts))), head_tokens=head_tokens)
+    model = fit_language_model(documents(spark, list(enumerate(texts))))
     pairs = [(40 * first + second, f"a{first}a b{second}b") for first in range(40) for second in range(40)]
-    scored = rows_of(language_model_scores(documents(spark, pairs), model), "doc_id", "score")
+    scored = rows_of(language_model_scores(documents(spark, pairs), model, head_tokens=10), "doc_id", "score")
     scores = np.reshape([score for _, score in sorted(scored)], (40, 40))
     assert (scores.diagonal() > np.median(scores, axis=0) + 0.05).all()
     assert (scores.diagonal() > np.median(scores, axis=1) + 0.05).all()
-    assert sorted(symbol for (symbol,) in rows_of(model.rare, "symbol")) == list(range(model.unknown_symbol))
 
 
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("head_tokens", [30, 2**19])
 def test_an_untrained_model_divides_probability_like_the_counts(spark, head_tokens):
     docs = documents(spark, [(n, prose(n, 2000)) for n in range(20)])
-    model = fit_language_model(docs, updates=0, head_tokens=head_tokens)
-    scores = language_model_scores(docs.union(documents(spark, [(20, "never-seen words")])), model)
+    model = fit_language_model(docs, updates=0)
+    scores = language_model_scores(docs.union(documents(spark, [(20, "never-seen words")])), model, head_tokens)
     for n_tokens, base_score, score in rows_of(scores, "n_tokens", "base_score", "score"):
         assert abs(base_score - score) < 1e-6 * n_tokens
 

@@ -1,50 +1,49 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text; they are told
-apart by a 64-bit hash, from which the features are made. Every counted token is an outcome of its own whose
-probability depends on the context. A share is left for an unknown word, and the probabilities add up to one.
+apart by a 64-bit hash, from which the features are made. The hash also names a token's leaf in one tree of classes.
+The model chooses the leaf by the context, and tokens that share a leaf divide its probability by their counts. A share
+is left for an unknown word, and the probabilities add up to one.
 
-The vocabulary is a table that grows with the corpus. Only a bounded head of it is broadcast, which takes the hot
-words out of the shuffle. All other words form one class. The choice of that class is made where the text is; the
-choices within it are learnt and scored after a join, to which each occurrence takes its context.
+Training thus needs no vocabulary, and its memory does not depend on the corpus. The counts are a table that does grow
+with it. Scoring broadcasts a bounded head of them, which takes the hot words out of the shuffle, and joins the rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.maxent import FEATURES, ClassTree, MaxentModel, contexts_of
-from tillbook.llm.ragged import list_array, offsets_of, owners, struct_array
-from tillbook.llm.tasks import per_text, ship_package, summed_over_batches, text_slices
+from tillbook.llm.maxent import ClassTree, MaxentModel, contexts_of
+from tillbook.llm.ragged import list_array, struct_array
+from tillbook.llm.tasks import averaged_over_tasks, per_text, ship_package, text_slices
 from tillbook.llm.words import LOWER_CASED, Words, hashes_of
 from tillbook.operators.skew import lookup
-from tillbook.session import materialize
+from tillbook.session import materialize, new_work_folder
 
 SMOOTHING = 0.1
+# Weights travel as 16-bit multiples of this.
+WEIGHT_UNIT = 2**-9
 
 # Words are held with the space that follows them, so no word looks like this.
 _END = pa.array([b"  "], pa.large_binary())
-_WEIGHT_UNIT = 2**-10
 _COUNTED_BYTES_AT_ONCE = 4 * 2**20
-# Every task sends a whole table of weight changes, so it should have enough to learn from.
-_OCCURRENCES_PER_TASK = 2**20
-# Two contexts share a column, since Spark gives each column eight bytes.
-_CONTEXTS = [f"contexts{pair}" for pair in range(len(FEATURES) // 2)]
-_OCCURRENCE = ", ".join(f"{name} bigint" for name in ["token", *_CONTEXTS])
-_PARTIAL_SCORES = f"n_tokens bigint, n_known bigint, log_counts double, score double, rare array<struct<{_OCCURRENCE}>>"
-
-# Contexts and the symbols that follow them.
-_Events = Iterator[tuple[np.ndarray, np.ndarray]]
+# Every task sends a table of weight changes, so it should have enough to learn from. It gets fewer only to use cores.
+_TOKENS_PER_TASK, _LEAST_TOKENS_PER_TASK = 2**23, 2**18
+# Logarithms are summed as integers of this size, so that neither their order nor their place shows in a score.
+_LOG_UNIT = 2**-32
+_SUMS = ("n_known", "by_counts", "by_context")
+_PARTIAL_SCORES = """n_tokens bigint, n_known bigint, by_counts bigint, by_context bigint,
+    rare array<struct<token bigint, by_context bigint>>"""
 
 
 class _Tokens(NamedTuple):
@@ -61,120 +60,88 @@ class _Tokens(NamedTuple):
         positions, distinct = np.insert(positions, words.first[1:], len(distinct)), pa.concat_arrays([distinct, _END])
         return cls(words.first + np.arange(len(words.first)), positions, hashes_of(distinct).view(np.int64))
 
-    def contexts(self) -> np.ndarray:
-        return contexts_of(self.offsets, self.hashes.take(self.positions))
-
-
-@dataclass(frozen=True)
-class _Head:
-    """The frequent tokens in the order of their hashes, and the symbol of the class of all other tokens."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    rare_symbol: int
-
-    def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each distinct token, and its count if it is frequent or else 0."""
-        symbols, counts = np.full(len(tokens.hashes), self.rare_symbol), np.zeros(len(tokens.hashes), np.int64)
-        if len(self.hashes):
-            order = np.argsort(tokens.hashes)
-            at = np.searchsorted(self.hashes[:-1], tokens.hashes[order])
-            found = self.hashes[at] == tokens.hashes[order]
-            symbols[order[found]], counts[order[found]] = self.symbols[at[found]], self.counts[at[found]]
-        return symbols, counts
+    def events(self, model: MaxentModel) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's context and leaf."""
+        leaves = self.hashes % len(model.tree.symbol_slots)
+        return contexts_of(self.offsets, self.hashes.take(self.positions)), leaves.take(self.positions)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``n_tokens`` and ``n_distinct`` count the training tokens; ``rare`` has the tokens that ``head`` lacks.
+    """``counts`` has each training ``token`` with its count ``n``; ``spectrum`` says how many tokens have each."""
 
-    ``maxent`` chooses among the symbols of ``head``, and ``rare_maxent`` among those of ``rare`` and the unknown one.
-    """
-
-    n_tokens: int
-    n_distinct: int
-    head: Broadcast[_Head]
-    rare: DataFrame
-    unknown_symbol: int
+    counts: DataFrame
+    spectrum: dict[int, int]
     maxent: Broadcast[MaxentModel]
-    rare_maxent: Broadcast[MaxentModel]
+
+    @property
+    def n_tokens(self) -> int:
+        return sum(count * tokens for count, tokens in self.spectrum.items())
+
+    @property
+    def n_distinct(self) -> int:
+        return sum(self.spectrum.values())
 
 
 def fit_language_model(
-    docs: DataFrame, updates: int = 3, rate: float = 1.0, rows_per_feature: int = 2**14, head_tokens: int = 2**19
+    docs: DataFrame, updates: int = 3, rate: float = 1.0, rows_per_feature: int = 2**15, leaves: int = 2**20
 ) -> LanguageModel:
     """Count all tokens of every ``text``, and train on each of them once.
 
-    The texts are dealt to ``updates`` lots. For each lot, every task takes gradient steps on its own texts from the
-    current weights, and the weights move by the tasks' mean change, weighted by their tokens. Counts are exact;
-    the weights depend somewhat on how the texts are partitioned. At most ``head_tokens`` counts are broadcast; the
-    occurrences of all other tokens are joined to the vocabulary, and then learnt from in the same way.
+    The texts are dealt to ``updates`` lots in the shared folder. For each lot, every task takes gradient steps on its
+    own texts from the current weights, and the weights move by the tasks' mean change, weighted by their tokens. Counts
+    are exact; the weights depend somewhat on how the texts are partitioned.
 
-    A null text is empty and has just the end token. Repeated rows count as often as they occur.
+    A null text is empty and has just the end token, and a very long one is learnt whole. Repeated rows count as often
+    as they occur. An empty table gives a model that knows no token.
     """
-    ship_package(docs.sparkSession)
-    share = docs.sparkSession.sparkContext.broadcast
-    by_slice = docs.select("text").mapInArrow(_count, "token bigint, n bigint")
-    counts = materialize(by_slice.groupBy("token").agg(F.sum("n").alias("n")))
-
+    spark, texts = docs.sparkSession, docs.select("text")
+    ship_package(spark)
+    counts = materialize(texts.mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")))
     # Different counts are few: k of them take at least k * k / 2 tokens.
-    summary = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    ns, distinct = (column.to_numpy() for column in summary.columns)
-    least_count = next(2**power for power in range(63) if distinct[ns >= 2**power].sum() <= head_tokens)
-    is_rare = ns < least_count
-    masses, repeats = np.append(ns[is_rare], 0) + SMOOTHING, np.append(distinct[is_rare], 1)
-    head, tree = _head_of(counts.where(F.col("n") >= least_count).toArrow().sort_by("token"), masses @ repeats)
-    head, rare, n_rare = share(head), _ranked(counts.where(F.col("n") < least_count)), int(distinct[is_rare].sum())
-
-    maxent = MaxentModel.untrained(tree, rows_per_feature)
-    maxent = _trained(maxent, docs.select("text"), partial(_text_events, head), updates, rate)
-    rare_maxent = MaxentModel.untrained(ClassTree.of(masses, repeats), rows_per_feature)
-    if n_rare and updates:
-        occurrences = docs.select("text").mapInArrow(partial(_rare_occurrences, head), _OCCURRENCE)
-        joined = lookup(occurrences, rare.drop("n"), "token", "inner").select("symbol", *_CONTEXTS)
-        n_tasks = math.ceil(ns[is_rare] @ distinct[is_rare] / _OCCURRENCES_PER_TASK)
-        # The join deals by token. Left so, each task would learn that its own tokens are the only ones.
-        mixed = materialize(joined.repartition(n_tasks).sortWithinPartitions(F.hash(*joined.columns)))
-        rare_maxent = _trained(rare_maxent, mixed, _rare_events, updates, rate)
-    return LanguageModel(int(ns @ distinct), int(distinct.sum()), head, rare, n_rare, share(maxent), share(rare_maxent))
-
-
-def language_model_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    spectrum = dict(counts.groupBy("n").count().collect())
+    maxent = MaxentModel.untrained(ClassTree.of(_leaf_masses(counts, leaves)), rows_per_feature, np.int16)
+    if spectrum and updates:
+        per_lot = sum(count * tokens for count, tokens in spectrum.items()) // updates
+        on_all_cores = min(per_lot // _LEAST_TOKENS_PER_TASK, spark.sparkContext.defaultParallelism)
+        for number, lot in enumerate(_lots(texts, updates), 1):
+            _update(maxent, lot.coalesce(max(per_lot // _TOKENS_PER_TASK, on_all_cores, 1)), rate / math.sqrt(number))
+    return LanguageModel(counts, spectrum, spark.sparkContext.broadcast(maxent))
+
+
+def language_model_scores(docs: DataFrame, model: LanguageModel, head_tokens: int = 2**19) -> DataFrame:
     """One row per document, with its ``doc_id`` and these figures for its whole ``text``.
 
     ``n_tokens`` includes the end token, and ``n_known`` counts the tokens that occur in training. ``score`` is the
-    text's log10 probability, and ``base_score`` that under the smoothed counts alone, for comparison. A null text
-    is scored as an empty one. A model that was trained on nothing knows no token and has base scores of 0.
+    text's log10 probability, and ``base_score`` that under the smoothed counts alone, for comparison. At most
+    ``head_tokens`` counts are broadcast and the others joined, which changes no figure.
+
+    A null text is scored as an empty one, and a very long one whole. Ids may be null or repeated, and an empty table
+    stays empty. A model that was trained on nothing knows no token and gives scores of 0.
     """
-    score = per_text(docs.sparkSession, partial(_partial_scores, model.head, model.maxent), _PARTIAL_SCORES)
+    n_from = {2**power: sum(k for n, k in model.spectrum.items() if n >= 2**power) for power in range(63)}
+    is_frequent = F.col("n") >= min(count for count, tokens in n_from.items() if tokens <= head_tokens)
+    head = docs.sparkSession.sparkContext.broadcast(model.counts.where(is_frequent).toArrow().sort_by("token"))
+    score = per_text(docs.sparkSession, partial(_partial_scores, head, model.maxent), _PARTIAL_SCORES)
     scored = docs.select("doc_id", score("text").alias("partial")).select("doc_id", "partial.*")
     # Ids may be null or repeated, so rows get a number, which is fixed once they are materialized.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    def exact_sum(values: Column) -> Column:
-        """Summed as integers, so that the order of arrival does not show in the last digits."""
-        return F.sum(F.rint(values * 2**32).cast("bigint")) / 2**32
-
+    by_counts = F.rint(F.log10(F.col("n") / SMOOTHING + 1) / _LOG_UNIT).cast("bigint")
     of_rare = (
-        lookup(scored.select("row", F.inline("rare")), model.rare, "token", "left")
-        .select("row", "n", F.coalesce("symbol", F.lit(model.unknown_symbol)).alias("symbol"), *_CONTEXTS)
-        .mapInArrow(partial(_rare_scores, model.rare_maxent), "row bigint, n bigint, score double")
+        lookup(scored.select("row", F.inline("rare")), model.counts.where(~is_frequent), "token", "inner")
+        .withColumns({"n_known": F.lit(1), "by_counts": by_counts})
         .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            exact_sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_gain"),
-            exact_sum(F.col("score")).alias("rare_score"),
-        )
+        .agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("of_rare"))
     )
-    log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0))
-    log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    sums = {name: F.col(name) + F.coalesce(f"of_rare.{name}", F.lit(0)) for name in _SUMS}
+    if_unknown = F.col("n_tokens") * math.log10(SMOOTHING / (model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
     return scored.join(of_rare, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0))).alias("score"),
+        sums["n_known"].alias("n_known"),
+        (if_unknown + sums["by_counts"] * _LOG_UNIT).alias("base_score"),
+        (if_unknown + (sums["by_counts"] + sums["by_context"]) * _LOG_UNIT).alias("score"),
     )
 
 
@@ -185,96 +152,72 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"token": tokens.hashes, "n": np.bincount(tokens.positions)})
 
 
-def _head_of(frequent: pa.Table, rare_mass: float) -> tuple[_Head, ClassTree]:
-    """Number the frequent tokens and the class of the rare ones by falling mass."""
-    hashes, counts = (frequent[name].to_numpy() for name in ("token", "n"))
-    masses = np.append(counts + SMOOTHING, rare_mass)
-    symbols = np.argsort(np.argsort(-masses, kind="stable")).astype(np.int32)
-    rising, repeats = np.unique(masses, return_counts=True)
-    return _Head(hashes, counts, symbols[:-1], int(symbols[-1])), ClassTree.of(rising[::-1], repeats[::-1])
-
-
-def _ranked(counts: DataFrame) -> DataFrame:
-    """With each token's rank by falling count as its ``symbol``. Partitions are numbered side by side."""
-    ordered = materialize(counts.orderBy(F.desc("n"), "token").withColumn("id", F.monotonically_increasing_id()))
-    # Such an id is the partition's number, followed by 33 bits for the row's place in it.
-    partition, place = F.shiftright("id", 33).cast("int"), F.col("id") % 2**33
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    firsts = offsets_of([sizes.get(number, 0) for number in range(max(sizes, default=0))])
-    return ordered.select("token", "n", (F.lit(firsts)[partition] + place).alias("symbol"))
-
-
-def _trained(
-    model: MaxentModel, table: DataFrame, events_of: Callable[..., _Events], updates: int, rate: float
-) -> MaxentModel:
-    for update in range(updates):
-        lot = table.where(F.pmod(F.xxhash64(*table.columns), updates) == update)
-        current = table.sparkSession.sparkContext.broadcast(model)
-        steps = partial(_weight_changes, events_of, current, rate / math.sqrt(update + 1))
-        n_tokens, changes = summed_over_batches(lot, steps, model.weights.shape, compress=True)
-        model = replace(model, weights=model.weights + changes.astype(np.float32) * (_WEIGHT_UNIT / max(n_tokens, 1)))
-        current.destroy()
-    return model
-
-
-def _weight_changes(
-    events_of: Callable[..., _Events], start: Broadcast[MaxentModel], rate: float, batches: Iterator[pa.RecordBatch]
-) -> tuple[int, np.ndarray]:
-    model, n_tokens = start.value.copy(), 0
-    for contexts, symbols in events_of(batches):
-        model.learn(contexts, symbols, rate)
-        n_tokens += len(symbols)
-    changes = model.weights
-    changes -= start.value.weights
-    changes /= _WEIGHT_UNIT
-    return n_tokens, np.rint(changes, out=changes).astype(np.int32)
-
-
-def _sliced_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    return (_Tokens.of(batch["text"][rows]) for batch in batches for rows in text_slices(batch["text"]))
+def _leaf_masses(counts: DataFrame, leaves: int) -> np.ndarray:
+    """The smoothed counts of each leaf's tokens, in units of the smoothing."""
+    sums = counts.groupBy(F.pmod("token", leaves).cast("int")).agg(F.sum(F.col("n") * round(1 / SMOOTHING) + 1))
+    (leaf, mass), masses = sums.toArrow().columns, np.zeros(leaves, np.int64)
+    masses[leaf.to_numpy()] = mass.to_numpy()
+    return masses
 
 
-def _text_events(head: Broadcast[_Head], batches: Iterator[pa.RecordBatch]) -> _Events:
-    for tokens in _sliced_tokens(batches):
-        yield tokens.contexts(), head.value.look_up(tokens)[0][tokens.positions]
+def _lots(texts: DataFrame, count: int) -> list[DataFrame]:
+    folder = new_work_folder(texts.sparkSession, "lots")
+    texts.withColumn("lot", F.pmod(F.xxhash64("text"), count)).write.parquet(folder, partitionBy="lot")
+    dealt = texts.sparkSession.read.schema("text string, lot int").parquet(folder)
+    return [dealt.where(F.col("lot") == number) for number in range(count)]
 
 
-def _rare_event_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.column_stack([batch[name].to_numpy() for name in _CONTEXTS]).view(np.uint32), batch["symbol"].to_numpy()
+def _update(model: MaxentModel, lot: DataFrame, rate: float) -> None:
+    """Move the model's weights, in place, by what the tasks learn from a lot."""
+    start, limit = lot.sparkSession.sparkContext.broadcast(model), np.iinfo(model.weights.dtype).max
+    weights = model.weights.ravel()
+    for places, changes in averaged_over_tasks(lot, partial(_weight_changes, start, rate), len(weights)):
+        weights[places] = np.clip(weights[places] + changes, -limit, limit)
+    start.destroy()
 
 
-def _rare_events(batches: Iterator[pa.RecordBatch]) -> _Events:
-    return map(_rare_event_arrays, batches)
+def _in_floats(model: MaxentModel) -> MaxentModel:
+    return replace(model, weights=model.weights * np.float32(WEIGHT_UNIT))
 
 
-def _occurrences(tokens: _Tokens, contexts: np.ndarray, at: np.ndarray) -> pa.StructArray:
-    columns = contexts.take(at, axis=0).view(np.int64).T.copy()
-    return struct_array(token=tokens.hashes[tokens.positions[at]], **dict(zip(_CONTEXTS, columns, strict=True)))
+@lru_cache(maxsize=1)
+def _model_of_this_worker(shared: Broadcast[MaxentModel]) -> MaxentModel:
+    return _in_floats(shared.value)
 
 
-def _rare_occurrences(head: Broadcast[_Head], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _sliced_tokens(batches):
-        rare = np.flatnonzero((head.value.look_up(tokens)[1] == 0)[tokens.positions])
-        yield pa.RecordBatch.from_struct_array(_occurrences(tokens, tokens.contexts(), rare))
-
-
-def _rare_scores(maxent: Broadcast[MaxentModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        scores = maxent.value.log10_probabilities(*_rare_event_arrays(batch))
-        yield pa.record_batch({"row": batch["row"], "n": batch["n"], "score": scores})
+def _weight_changes(start: Broadcast[MaxentModel], rate: float, slices: Iterator[pa.Array]) -> tuple[int, np.ndarray]:
+    model, n_tokens = _in_floats(start.value), 0
+    for tokens in map(_Tokens.of, slices):
+        model.learn(*tokens.events(model), rate)
+        n_tokens += len(tokens.positions)
+    changes = np.rint(np.divide(model.weights, WEIGHT_UNIT, out=model.weights), out=model.weights).astype(np.int32)
+    changes -= start.value.weights
+    return n_tokens, changes
 
 
-def _partial_scores(head: Broadcast[_Head], maxent: Broadcast[MaxentModel], texts: pa.Array) -> pa.StructArray:
-    """Each text's sums without the counts of the tokens outside the head or the choice among them, and those tokens."""
-    tokens = _Tokens.of(texts)
-    symbols, counts = head.value.look_up(tokens)
-    contexts, text = tokens.contexts(), owners(tokens.offsets)
-    rare = np.flatnonzero((counts == 0)[tokens.positions])
+def _partial_scores(head: Broadcast[pa.Table], maxent: Broadcast[MaxentModel], texts: pa.Array) -> pa.StructArray:
+    """How much likelier than unknown ones their counts and contexts make a text's frequent tokens; and its others."""
+    tokens, model = _Tokens.of(texts), _model_of_this_worker(maxent)
+    counts = _counts_in(head.value, tokens.hashes)
+    by_counts = np.rint(np.log10(counts / SMOOTHING + 1) / _LOG_UNIT).astype(np.int64).take(tokens.positions)
+    by_context = np.rint(model.log10_gains(*tokens.events(model)) / _LOG_UNIT).astype(np.int64)
+    rare = np.flatnonzero(by_counts == 0)
     rare_offsets = np.searchsorted(rare, tokens.offsets)
+    rare_tokens = struct_array(token=tokens.hashes[tokens.positions[rare]], by_context=by_context[rare])
+    by_context[rare] = 0
     return struct_array(
         n_tokens=np.diff(tokens.offsets),
         n_known=np.diff(tokens.offsets - rare_offsets),
-        log_counts=np.bincount(text, np.log10(counts + SMOOTHING)[tokens.positions]),
-        score=np.bincount(text, maxent.value.log10_probabilities(contexts, symbols[tokens.positions])),
-        rare=list_array(rare_offsets, _occurrences(tokens, contexts, rare)),
+        by_counts=np.add.reduceat(by_counts, tokens.offsets[:-1]),
+        by_context=np.add.reduceat(by_context, tokens.offsets[:-1]),
+        rare=list_array(rare_offsets, rare_tokens),
     )
+
+
+def _counts_in(head: pa.Table, hashes: np.ndarray) -> np.ndarray:
+    """The count of each token that the head lists, else 0. Searching in order keeps to the processor's cache."""
+    listed, counts, order = head["token"].to_numpy(), np.zeros(len(hashes), np.int64), np.argsort(hashes)
+    if len(listed):
+        at = np.searchsorted(listed[:-1], hashes[order])
+        counts[order] = np.where(listed[at] == hashes[order], head["n"].to_numpy()[at], 0)
+    return counts

@@ -2,90 +2,108 @@
 
 A symbol's probability is that of its class, times that of each ever smaller part of the class down to the symbol
 itself. Each factor is a narrow softmax whose logits are the sum of a prior and of one row of weights per feature.
-A feature is a tuple of earlier words, hashed to a row of its level's table of fixed size. A step therefore touches
-a few short rows, however large the corpus and its vocabulary are.
+A feature is a tuple of earlier words, hashed with the class to a row of a table of fixed size. A step therefore
+touches a few short rows, however large the corpus and its vocabulary are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
 from tillbook.llm.ragged import offsets_of, places
 from tillbook.llm.words import scrambled
 
-CLASSES = 32
+CLASSES = 16
 
 # How far back each feature looks: a bigram, a trigram, and two features that skip one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# The levels of the tree at which all features have a say. A narrower class is met too rarely in a wide context to
+# learn from it, so there the bigram decides alone.
+WIDE_LEVELS = 3
 
-_BATCH = 2048
+_BATCH = 2000
+_CELLS_OF_ROWS = np.tile(np.arange(CLASSES // 2), _BATCH)
 _DAMPING = 8
 _LOGIT_LIMIT = 60
-_ROW = np.dtype((np.void, 4 * CLASSES))
 # The multiplier of Fibonacci hashing.
 _GOLDEN_RATIO = np.uint32(0x9E3779B9)
 
 
 @dataclass(frozen=True)
 class ClassTree:
-    """Nested classes in which every symbol is a leaf of its own.
+    """Nested classes in which every symbol that has a mass is a leaf of its own.
 
-    Class ``c`` has the symbols from ``bounds[c]`` up to ``bounds[c + 1]``, and is divided ``heights[c]`` times into
-    ``CLASSES`` parts. A node's key is its height times the number of symbols, plus its first symbol; the root's is 0.
-    ``priors`` has the log-probabilities of the parts of the nodes in ``keys``. Any other node is like the last one
-    listed before it, so the tree's size follows the number of different masses and not that of the symbols.
+    Classes are numbered level by level from the ``firsts`` of each, and part ``p`` of class ``c`` is the *slot*
+    ``c * CLASSES + p``. ``symbol_slots`` and ``class_slots`` say where each symbol and class hangs; a symbol without
+    mass has -1. ``priors`` has the natural logarithms of the parts' shares of their class.
     """
 
-    bounds: np.ndarray
-    heights: np.ndarray
-    keys: np.ndarray
+    firsts: np.ndarray
+    symbol_slots: np.ndarray
+    class_slots: np.ndarray
     priors: np.ndarray
 
     @classmethod
-    def of(cls, masses: np.ndarray, repeats: np.ndarray) -> ClassTree:
-        """For symbols that come in runs of ``repeats[i]`` with ``masses[i]`` each, best with the heaviest first.
-
-        Classes get about equal masses, so frequent symbols take few choices.
-        """
-        runs, mass_before = offsets_of(repeats), np.append(0, np.cumsum(masses * repeats))
-        bounds = np.rint(np.interp(np.linspace(0, mass_before[-1], CLASSES + 1), mass_before, runs)).astype(np.int64)
-        heights = np.searchsorted(CLASSES ** np.arange(12), np.diff(bounds))
-        changes = np.union1d(runs, bounds)
-        beside_change = np.union1d(changes[:-1], changes[1:] - 1)
-        keys, edges = [np.zeros(1, np.int64)], [bounds[None]]
-        for height in range(1, heights.max() + 1):
-            span = CLASSES**height
-            symbols = np.union1d(beside_change, np.minimum(beside_change + span, runs[-1] - 1))
-            classes = np.searchsorted(bounds, symbols, "right") - 1
-            firsts = np.unique((symbols - (symbols - bounds[classes]) % span)[heights[classes] >= height])
-            ends = bounds[np.searchsorted(bounds, firsts, "right")]
-            keys.append(height * runs[-1] + firsts)
-            edges.append(np.minimum(firsts[:, None] + np.arange(CLASSES + 1) * (span // CLASSES), ends[:, None]))
-        parts = np.diff(np.interp(np.vstack(edges), runs, mass_before))
-        with np.errstate(divide="ignore"):
-            priors = np.log(parts / parts.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(bounds, heights, np.concatenate(keys), priors)
-
-    def levels(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level: the positions of the symbols that take a choice there, their nodes' keys and their parts."""
-        classes, at = np.searchsorted(self.bounds, symbols, "right") - 1, np.arange(len(symbols))
-        yield at, np.zeros_like(at), classes
-        heights, within = self.heights.take(classes), symbols - self.bounds.take(classes)
-        for height in range(1, heights.max(initial=0) + 1):
-            at = np.flatnonzero(heights >= height)
-            place = within.take(at) % CLASSES**height
-            yield at, height * self.bounds[-1] + symbols.take(at) - place, place // CLASSES ** (height - 1)
+    def of(cls, masses: np.ndarray) -> ClassTree:
+        """For integer masses. A class is cut into parts of about equal mass, so frequent symbols take few choices."""
+        order = np.argsort(-masses, kind="stable")[: np.count_nonzero(masses)]
+        before, symbol_slots = offsets_of(masses[order]), np.full(len(masses), -1, np.int32)
+        starts, ends, class_slots, priors = np.array([0]), np.array([len(order)]), [np.array([-1])], []
+        while len(starts):
+            edges = _edges(before, starts, ends)
+            slots = sum(map(len, priors)) * CLASSES + np.arange(len(starts) * CLASSES).reshape(-1, CLASSES)
+            sizes, totals = np.diff(edges), np.maximum(before[ends] - before[starts], 1)
+            shares = np.diff(before[edges]) / totals[:, None]
+            priors.append(np.log(shares, np.full(shares.shape, -np.inf), where=shares > 0).astype(np.float32))
+            symbol_slots[order[edges[:, :-1][sizes == 1]]] = slots[sizes == 1]
+            starts, ends = edges[:, :-1][sizes > 1], edges[:, 1:][sizes > 1]
+            class_slots.append(slots[sizes > 1])
+        firsts = offsets_of(list(map(len, priors)))[:-1]
+        return cls(firsts, symbol_slots, np.concatenate(class_slots, dtype=np.int32), np.vstack(priors))
+
+    def levels(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """From the deepest level up: its number, the positions of the symbols with a choice there, and their slots."""
+        slots = self.symbol_slots.take(symbols)
+        for level, first in reversed(list(enumerate(self.firsts))):
+            at = np.flatnonzero(slots >= first * CLASSES)
+            chosen = slots.take(at)
+            yield level, at, chosen
+            slots[at] = self.class_slots.take(chosen // CLASSES)
+
+
+def _edges(before: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the parts of each class begin and end. A part of several symbols gets enough to fill its own parts."""
+    edges = [starts]
+    for parts_left in range(CLASSES, 0, -1):
+        start = edges[-1]
+        end = np.searchsorted(before, before[start] - (before[start] - before[ends]) // parts_left)
+        edges.append(np.minimum(np.where(end > start + 1, np.maximum(end, start + CLASSES), end), ends))
+    return np.column_stack(edges)
+
+
+class _Choices(NamedTuple):
+    """A batch of choices: their symbols' positions, the slots chosen, each feature's rows, and all parts' chances."""
+
+    at: np.ndarray
+    slots: np.ndarray
+    rows: np.ndarray
+    chances: np.ndarray
+
+    @property
+    def chosen_cells(self) -> np.ndarray:
+        return np.arange(len(self.slots)) * CLASSES + self.slots % CLASSES
 
 
 @dataclass(frozen=True)
 class MaxentModel:
     """With zero weights the model gives just the priors of its ``tree``.
 
-    Each level has its own rows, so that the sparse features of low levels do not blur those of high ones.
+    Each feature of each level has its own rows, so that the sparse ones of narrow classes do not blur the others.
     """
 
     tree: ClassTree
@@ -93,24 +111,18 @@ class MaxentModel:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, tree: ClassTree, rows_per_feature: int) -> MaxentModel:
+    def untrained(cls, tree: ClassTree, rows_per_feature: int, dtype: type = np.float32) -> MaxentModel:
         """The model in which symbols are as likely as their masses, whatever comes before them."""
-        n_rows = (tree.heights.max() + 1) * len(FEATURES) * rows_per_feature
-        return cls(tree, rows_per_feature, np.zeros((n_rows, CLASSES), np.float32))
-
-    def copy(self) -> MaxentModel:
-        """The model with weights of its own, placed so that no row straddles more cache lines than it must."""
-        space = np.empty(self.weights.nbytes + _ROW.itemsize, np.uint8)
-        weights = space[-space.ctypes.data % _ROW.itemsize :][: self.weights.nbytes].view(np.float32)
-        weights[:] = self.weights.ravel()
-        return replace(self, weights=weights.reshape(self.weights.shape))
-
-    def log10_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Of each symbol, given its row of ``contexts``."""
-        result = np.zeros(len(symbols))
-        for batch, _, outcomes, odds, totals in self._choices(contexts, symbols):
-            result[batch] += np.log10(odds.take(np.arange(len(odds)) * CLASSES + outcomes) / totals.astype(np.float64))
-        return result
+        n_rows = _tables_above(len(tree.firsts)) * rows_per_feature
+        return cls(tree, rows_per_feature, np.zeros((n_rows, CLASSES), dtype))
+
+    def log10_gains(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """How much likelier its row of ``contexts`` makes each symbol than its mass does; 0 for one without mass."""
+        gains = np.zeros(len(symbols))
+        for choices in self._choices(contexts, symbols):
+            in_context = np.log(choices.chances.take(choices.chosen_cells))
+            gains[choices.at] += in_context - self.tree.priors.take(choices.slots)
+        return gains / np.log(10)
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray, rate: float) -> None:
         """Raise the likelihood of the symbols by one pass of gradient steps over random batches, in place.
@@ -119,40 +131,38 @@ class MaxentModel:
         the batch. Steps shrink with their count, so frequent features do not overshoot.
         """
         order = np.random.default_rng(len(symbols)).permutation(len(symbols))
-        whole_rows, tally = self.weights.view(_ROW).ravel(), np.zeros(len(self.weights), np.int16)
-        kept, numbers = np.zeros_like(tally), np.arange(_BATCH, dtype=np.int16)
-        for _, rows, outcomes, odds, totals in self._choices(contexts.take(order, axis=0), symbols.take(order)):
-            np.add.at(tally, rows.ravel(), np.int16(1))
-            counts = tally.take(rows).astype(np.float32)
-            tally.put(rows, 0)
-            gradients = np.einsum("ij,i->ij", odds, -1 / totals)
-            gradients.ravel()[np.arange(len(odds)) * CLASSES + outcomes] += 1
-            steps = rate / (counts + _DAMPING)
-            for row, step in zip(rows, steps, strict=True):
-                changes = np.einsum("ij,i->ij", gradients, step)
-                moved = self.weights.take(row, axis=0)
-                moved += changes
-                whole_rows.put(row, moved.view(_ROW))
-                # Writing whole rows is fast, but keeps one occurrence of each. The others are added cell by cell.
-                kept.put(row, numbers[: len(row)])
-                others = np.flatnonzero(kept.take(row) != numbers[: len(row)])
-                cells = row.take(others)[:, None] * CLASSES + np.arange(CLASSES)
-                np.add.at(self.weights.ravel(), cells.ravel(), changes.take(others, axis=0).ravel())
-
-    def _choices(self, contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of choices: their symbols' positions, each feature's rows, the outcomes, all odds, their totals."""
-        for height, level in enumerate(self.tree.levels(symbols)):
-            first_rows = (height * len(FEATURES) + np.arange(len(FEATURES))[:, None]) * self.rows_per_feature
-            for start in range(0, len(level[0]), _BATCH):
-                batch, keys, outcomes = (column[start : start + _BATCH] for column in level)
-                nodes = scrambled(keys.view(np.uint64)).astype(np.uint32)
-                hashes = (contexts.take(batch, axis=0).T.copy() ^ nodes) * _GOLDEN_RATIO
+        # Adding two weights at a time, as one complex number, halves the cost of scattering them.
+        cells, tally = self.weights.view(np.complex64).ravel(), np.zeros(len(self.weights), np.int16)
+        for choices in self._choices(contexts.take(order, axis=0), symbols.take(order)):
+            np.add.at(tally, choices.rows.ravel(), np.int16(1))
+            steps = np.float32(-rate) / (tally.take(choices.rows) + np.float32(_DAMPING))
+            tally.put(choices.rows, 0)
+            excess = choices.chances
+            excess.ravel()[choices.chosen_cells] -= 1
+            for rows, step in zip(choices.rows, steps, strict=True):
+                at = np.repeat(rows * (CLASSES // 2), CLASSES // 2)
+                at += _CELLS_OF_ROWS[: len(at)]
+                np.add.at(cells, at, np.einsum("ij,i->ij", excess, step).view(np.complex64).ravel())
+
+    def _choices(self, contexts: np.ndarray, symbols: np.ndarray) -> Iterator[_Choices]:
+        for level, positions, chosen in self.tree.levels(symbols):
+            first_rows = np.arange(_tables_above(level), _tables_above(level + 1))[:, None] * self.rows_per_feature
+            for start in range(0, len(positions), _BATCH):
+                at, slots = positions[start : start + _BATCH], chosen[start : start + _BATCH]
+                classes = slots // CLASSES
+                features = contexts.take(at, axis=0).T[: len(first_rows)].copy()
+                hashes = (features + classes.view(np.uint32)) * _GOLDEN_RATIO
                 rows = (hashes.astype(np.int64) * self.rows_per_feature >> 32) + first_rows
-                logits = self.tree.priors.take(np.searchsorted(self.tree.keys, keys, "right") - 1, axis=0)
+                logits = self.tree.priors.take(classes, axis=0)
                 for row in rows:
                     logits += self.weights.take(row, axis=0)
                 odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-                yield batch, rows, outcomes, odds, np.einsum("ij->i", odds)
+                yield _Choices(at, slots, rows, np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds)))
+
+
+def _tables_above(level: int) -> int:
+    """How many features the levels before this one have in all."""
+    return level + min(level, WIDE_LEVELS) * (len(FEATURES) - 1)
 
 
 def contexts_of(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -24,6 +24,8 @@ SLICE_BYTES = 2 * 2**20
 _BLOCK_LENGTH = 4096
 _BLOCKS = "block bigint, weight bigint, numbers binary"
 
+_Gather = Callable[[Iterator[pa.Array]], tuple[int, np.ndarray]]
+
 _shipping_lock = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -70,56 +72,66 @@ def per_text(
     return F.arrow_udf(apply, result_type)
 
 
-def summed_over_tasks(
-    docs: DataFrame, gather: Callable[[Iterator[pa.Array]], tuple[int, np.ndarray]], shape: tuple[int, ...]
-) -> tuple[int, np.ndarray]:
+def summed_over_tasks(docs: DataFrame, gather: _Gather, shape: tuple[int, ...]) -> tuple[int, np.ndarray]:
     """Let each task turn its slices of texts into a weight and an integer array, and add up both.
 
     Returns the sum of the weights and the weighted sum of the arrays. The arrays are shuffled and added
     in blocks, so only the finished sum is collected. Integers make it the same in any order of arrival.
     """
+    size = int(np.prod(shape))
+    total_weight, total = 0, np.zeros((-(-size // _BLOCK_LENGTH), _BLOCK_LENGTH), np.int64)
+    for row in _merged_blocks(docs, gather, size, _packed, _unpacked, lambda _, numbers: numbers).collect():
+        total_weight, total[row.block] = row.weight, _unpacked(row.numbers)
+    return total_weight, total.ravel()[:size].reshape(shape)
 
-    def of_slices(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-        return gather(batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
 
-    return summed_over_batches(docs.select("text"), of_slices, shape)
+def averaged_over_tasks(docs: DataFrame, gather: _Gather, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Like ``summed_over_tasks`` for large arrays: their rounded weighted mean, as stretches with their places.
 
+    Blocks travel compressed, so what a task has left at zero costs next to nothing. They are divided on the executors
+    and unpacked one at a time.
+    """
 
-def summed_over_batches(
-    table: DataFrame,
-    gather: Callable[[Iterator[pa.RecordBatch]], tuple[int, np.ndarray]],
-    shape: tuple[int, ...],
-    compress: bool = False,
-) -> tuple[int, np.ndarray]:
-    """Like ``summed_over_tasks``, for a task's batches of any columns. ``compress`` suits large arrays."""
-    pack, unpack = (_compressed, _decompressed) if compress else (_packed, _unpacked)
-    ship_package(table.sparkSession)
-    size = int(np.prod(shape))
+    def mean(weight: int, numbers: np.ndarray) -> np.ndarray:
+        return (2 * numbers + weight) // (2 * weight)
+
+    means = _merged_blocks(docs, gather, size, _compressed, _decompressed, mean).toArrow()
+    for block, numbers in zip(means["block"].to_pylist(), means["numbers"], strict=True):
+        start = block * _BLOCK_LENGTH
+        yield slice(start, start + _BLOCK_LENGTH), _decompressed(numbers.as_py())[: size - start]
+
+
+def _merged_blocks(
+    docs: DataFrame,
+    gather: _Gather,
+    size: int,
+    pack: Callable[[np.ndarray], bytes],
+    unpack: Callable[[bytes], np.ndarray],
+    finish: Callable[[int, np.ndarray], np.ndarray],
+) -> DataFrame:
+    ship_package(docs.sparkSession)
+
+    def block_rows(blocks: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        weights, numbers = zip(*blocks.values(), strict=True)
+        return pa.record_batch({"block": list(blocks), "weight": weights, "numbers": list(map(pack, numbers))})
 
     def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, numbers = gather(batches)
+        weight, numbers = gather(batch["text"][rows] for batch in batches for rows in text_slices(batch["text"]))
         blocks = np.pad(numbers.ravel(), (0, -size % _BLOCK_LENGTH)).reshape(-1, _BLOCK_LENGTH)
         if weight:
-            yield _block_rows({number: (weight, block) for number, block in enumerate(blocks)}, pack)
+            yield block_rows({number: (weight, block) for number, block in enumerate(blocks)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, tuple[int, np.ndarray]] = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
             weight, block = totals.get(row["block"], (0, 0))
             totals[row["block"]] = weight + row["weight"], block + row["weight"] * unpack(row["numbers"])
+        for number, (weight, block) in totals.items():
+            totals[number] = weight, finish(weight, block)
         if totals:
-            yield _block_rows(totals, pack)
-
-    sums = table.mapInArrow(cut_into_blocks, _BLOCKS).repartition("block").mapInArrow(add_up, _BLOCKS)
-    total_weight, total = 0, np.zeros((-(-size // _BLOCK_LENGTH), _BLOCK_LENGTH), np.int64)
-    for row in sums.collect():
-        total_weight, total[row.block] = row.weight, unpack(row.numbers)
-    return total_weight, total.ravel()[:size].reshape(shape)
-
+            yield block_rows(totals)
 
-def _block_rows(blocks: dict[int, tuple[int, np.ndarray]], pack: Callable[[np.ndarray], bytes]) -> pa.RecordBatch:
-    weights, numbers = zip(*blocks.values(), strict=True)
-    return pa.record_batch({"block": list(blocks), "weight": weights, "numbers": list(map(pack, numbers))})
+    return docs.select("text").mapInArrow(cut_into_blocks, _BLOCKS).repartition("block").mapInArrow(add_up, _BLOCKS)
 
 
 def _packed(block: np.ndarray) -> bytes:
