@@ -6,11 +6,15 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, lower_cased, odd_rows, prose, with_clashing_columns
+from tillbook.llm.automaton import Automaton
 from tillbook.llm.decontamination import with_benchmark_hits
 from tillbook.session import shared_folder
 
@@ -73,8 +77,8 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, benchmark
     monkeypatch.setattr("tillbook.llm.decontamination._MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, planted_rows())
     whole, in_passes = (
-        with_benchmark_hits(docs, benchmark, max_window_bytes=limit).selectExpr("to_json(struct(*)) AS row")
-        for limit in (10**6, 500)
+        with_benchmark_hits(docs, benchmark, max_item_bytes=limit).selectExpr("to_json(struct(*)) AS row")
+        for limit in (10**6, 300)
     )
     assert_same_rows(in_passes, whole)
 
@@ -85,7 +89,7 @@ def test_further_passes_store_their_findings_but_no_texts(spark, benchmark):
 
     before, passage = stored(), "words that only this document has"
     docs = documents(spark, [(1, f"{passage} {ITEMS[0][1]}"), (2, passage), (None, None)] * 2)
-    checked = with_benchmark_hits(with_clashing_columns(docs, "digest", "earlier"), benchmark, max_window_bytes=1000)
+    checked = with_benchmark_hits(with_clashing_columns(docs, "digest", "earlier"), benchmark, max_item_bytes=400)
     rows = checked.collect()
     assert sorted((row.n_hit, row.digest, row.earlier) for row in rows) == [
         (n_hit, "mine", "mine") for n_hit in (0, 0, 0, 0, 30, 30)
@@ -94,6 +98,34 @@ def test_further_passes_store_their_findings_but_no_texts(spark, benchmark):
     assert not any(passage.encode() in path.read_bytes() for path in stored() - before)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=7), max_size=12), st.randoms(use_true_random=True))
+def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_patterns(patterns, draw):
+    text, widths = draw.choices([0, 1, 1, 1, 2, 2, 3], k=draw.randrange(300)), np.array(list(map(len, patterns)), int)
+    automaton = Automaton.of(np.array(sum(patterns, []), np.int32), np.cumsum(widths) - widths, widths)
+    assert sorted(zip(*automaton.matches(np.array(text, np.int32)), strict=True)) == sorted(
+        {
+            (start + len(pattern) - 1, state)
+            for pattern, state in zip(patterns, automaton.finals, strict=True)
+            for start in range(len(text))
+            if text[start : start + len(pattern)] == pattern
+        }
+    )
+
+
+def test_a_benchmark_of_ten_megabytes_takes_one_scan(spark):
+    words = np.random.default_rng(0).zipf(1.1, (30_000, 56)) % 90_000 + 10_000
+    items = [(number, " ".join(map(str, own))) for number, own in enumerate(words.tolist())]
+    assert sum(len(text) for _, text in items) > 10**7
+    rows = [(n, f"{prose(n, 30)} {items[n * 100][1][60 : 60 + 6 * (n % 20)]}end") for n in range(300)]
+    docs, benchmark = frame(spark, "doc_id bigint, text string", rows), frame(spark, "item_id int, text string", items)
+    checked = with_benchmark_hits(docs.coalesce(1), benchmark)
+    assert "Join" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(checked, "doc_id", "n_hit", "item_ids") == [
+        (n, n % 20, (str(n * 100),)) if n % 20 >= 10 else (n, 0, ()) for n in range(300)
+    ]
+
+
 def test_questions_and_answers_match_alone_and_only_as_whole_words(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q", "Who ran?", "The cat")])
     docs = documents(spark, list(enumerate(["so WHO, ran", "the cat!", "the cats", "ran the", "who", "ran"])))

@@ -2,31 +2,34 @@
 
 Items and documents are normalised alike: A-Z is lower-cased, and every ASCII character other than a letter or
 digit separates words. The automaton holds each window of consecutive item words, so one scan of a document finds
-all of them. It is broadcast, and the documents are not shuffled.
+all of them. The items are broadcast as word numbers, each worker builds the automaton once, and the documents are not
+shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import pairwise
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.automaton import FOREIGN, Automaton
 from tillbook.llm.frames import unused_name, with_fields_of
-from tillbook.llm.ragged import bytes_of, offsets_of, starts_character, struct_array
+from tillbook.llm.ragged import bytes_of, offsets_of, owners, places, starts_character, struct_array
 from tillbook.llm.tasks import per_text
 from tillbook.llm.words import SPACE, Words, folding
 from tillbook.operators.skew import lookup
 from tillbook.session import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes up to 50 bytes of memory for each byte of its windows and their items' ids.
-MAX_WINDOW_BYTES = 4 * 2**20
+# An automaton takes up to 170 bytes of memory for each word of its items, and so about 25 for each byte of prose.
+MAX_ITEM_BYTES = 12 * 2**20
 
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _NORMALISED = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True)
@@ -41,7 +44,7 @@ def with_benchmark_hits(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_window_bytes: int = MAX_WINDOW_BYTES,
+    max_item_bytes: int = MAX_ITEM_BYTES,
 ) -> DataFrame:
     """Add where each ``text`` repeats ``window_words`` consecutive words of an item, or all of a shorter item.
 
@@ -50,11 +53,14 @@ def with_benchmark_hits(
     strings, and ``spans``: each run of hit words, with its start and end in code points of the original text.
 
     Null and empty texts, on either side, have no words and match nothing. An item without an id marks words but
-    is not listed; rows with the same id are one item. If the windows exceed ``max_window_bytes``, they are dealt
-    to several automata, with the same result. Each further one reads the texts again and stores only its hits.
+    is not listed; rows with the same id are one item. A very long text is scanned whole, in memory that follows its
+    length. An empty table of documents stays empty, and an empty benchmark marks nothing.
+
+    Items beyond ``max_item_bytes`` would not fit into a task. As a last resort they are dealt to several automata, with
+    the same result. Each further one reads the texts again and stores only its hits.
     """
-    automata = _automata(benchmark, fields, window_words, max_window_bytes)
-    scanners = (_scanner(docs.sparkSession, automaton) for automaton in automata)
+    lots = _lots_of_items(benchmark, fields, max_item_bytes)
+    scanners = (_scanner(docs.sparkSession, _Items.of(lot, window_words)) for lot in lots)
     scan = next(scanners)
     if not (passes := [_hits_by_digest(docs, further) for further in scanners]):
         return with_fields_of(docs, scan("text"))
@@ -85,57 +91,97 @@ def _with_earlier_hits(docs: DataFrame, passes: list[DataFrame], name: str) -> D
     return lookup(docs, hits, digest).drop(digest)
 
 
-def _automata(
-    benchmark: DataFrame, fields: Sequence[str], window_words: int, max_window_bytes: int
-) -> Iterator[ahocorasick.Automaton]:
-    """At least one automaton. A window is stored between spaces, so that it matches only whole words."""
+def _lots_of_items(benchmark: DataFrame, fields: Sequence[str], max_item_bytes: int) -> Iterator[pa.Table]:
+    """The distinct ids and texts in at least one lot. A lot is halved until it fits, or is a single text."""
     texts = F.explode(F.array(*(F.col(field).cast("binary") for field in fields)))
-    automaton, size = ahocorasick.Automaton(), 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), texts).toLocalIterator():
-        words = bytes(text or b"").translate(_NORMALISED).split()
-        width = min(window_words, len(words))
-        for start in range(len(words) - width + 1 if words else 0):
-            window = b" ".join([b"", *words[start : start + width], b""]).decode("latin-1")
-            if size >= max_window_bytes:
-                yield automaton
-                automaton, size = ahocorasick.Automaton(), 0
-            if window not in automaton:
-                automaton.add_word(window, (len(automaton), width, set()))
-                size += len(window)
-            if item_id is not None:
-                automaton.get(window)[2].add(item_id)
-                size += len(item_id)
-    yield automaton
-
-
-def _scanner(spark: SparkSession, automaton: ahocorasick.Automaton) -> Callable[..., Column]:
+    items = materialize(benchmark.select(F.col("item_id").cast("string"), texts.alias("text")).distinct())
+    size, pending = F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))), [(1, 0)]
+    while pending:
+        n_lots, number = pending.pop()
+        lot = items.where(F.pmod(F.xxhash64("item_id", "text"), n_lots) == number)
+        n_bytes, n_texts = lot.agg(size, F.count_distinct(F.xxhash64("item_id", "text"))).first()
+        if n_texts > 1 and (n_bytes or 0) > max_item_bytes:
+            pending += [(2 * n_lots, number), (2 * n_lots, number + n_lots)]
+        elif n_texts or n_lots == 1:
+            yield lot.toArrow()
+
+
+class _Items(NamedTuple):
+    """Texts as ``words``, numbered from 1 in the order of the ``vocabulary``. Text ``t`` starts at ``first[t]``."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    words: np.ndarray
+    first: np.ndarray
+    window_words: int
+
+    @classmethod
+    def of(cls, lot: pa.Table, window_words: int) -> _Items:
+        words = Words.of(lot["text"].combine_chunks(), _NORMALISED)
+        positions, vocabulary = words.dictionary()
+        return cls(lot["item_id"].combine_chunks(), vocabulary, positions + 1, words.first, window_words)
+
+
+class _Finder:
+    """The automaton of some items' windows, with the way from words to their numbers and from states to items."""
+
+    def __init__(self, items: _Items) -> None:
+        lengths = np.diff(items.first)
+        widths = np.minimum(lengths, items.window_words)
+        windows = offsets_of((lengths - widths + 1) * (lengths > 0))
+        texts = owners(windows)
+        self.automaton = Automaton.of(items.words, items.first[texts] + places(windows), widths[texts])
+        by_state = np.argsort(self.automaton.finals)
+        self._items = items
+        self._states, self._texts = self.automaton.finals[by_state], texts[by_state].astype(np.int32)
+
+    def numbers_of(self, words: Words) -> np.ndarray:
+        positions, distinct = words.dictionary()
+        among_distinct = pc.index_in(self._items.vocabulary, distinct).fill_null(len(distinct)).to_numpy()
+        numbers = np.full(len(distinct) + 1, FOREIGN, np.int32)
+        numbers[among_distinct] = np.arange(len(among_distinct)) + 1
+        return numbers[positions]
+
+    def ids_of(self, states: np.ndarray) -> list[str]:
+        """The ids of the items that have a window which ends in one of the states."""
+        first, beyond = (np.searchsorted(self._states, np.unique(states), side) for side in ("left", "right"))
+        offsets = offsets_of(beyond - first)
+        texts = np.unique(self._texts[first[owners(offsets)] + places(offsets)])
+        return self._items.ids.take(texts).drop_null().to_pylist()
+
+
+@lru_cache(maxsize=1)
+def _finder_of_this_worker(items: Broadcast[_Items]) -> _Finder:
+    # An earlier automaton goes before the next is built, so that a worker never holds two.
+    _finder_of_this_worker.cache_clear()
+    return _Finder(items.value)
+
+
+def _scanner(spark: SparkSession, items: _Items) -> Callable[..., Column]:
     """A column function of a text and, if they are to be merged in, the items and spans that others found in it."""
-    automaton.make_automaton()
-    shared = spark.sparkContext.broadcast(automaton)
-    return per_text(spark, lambda *columns: _scan(shared.value, *columns), _FINDINGS)
+    shared = spark.sparkContext.broadcast(items)
+    return per_text(spark, lambda *columns: _scan(_finder_of_this_worker(shared), *columns), _FINDINGS)
 
 
 def _scan(
-    automaton: ahocorasick.Automaton,
-    texts: pa.Array,
-    earlier_items: pa.Array | None = None,
-    earlier_spans: pa.Array | None = None,
+    finder: _Finder, texts: pa.Array, earlier_items: pa.Array | None = None, earlier_spans: pa.Array | None = None
 ) -> pa.StructArray:
     words = Words.of(texts, _NORMALISED)
-    # Latin-1 makes one character of each byte, so the automaton's positions are those of ``words.bounds``.
-    normalised = " " + words.joined.tobytes().decode("latin-1")
     items, spans = (
         [found or [] for found in ([None] * len(texts) if earlier is None else earlier.to_pylist())]
         for earlier in (earlier_items, earlier_spans)
     )
-    for row, (start, end) in enumerate(pairwise(words.bounds[words.first].tolist()) if len(automaton) else ()):
-        if found := list(automaton.iter(normalised[start : end + 1])):
-            positions, windows = zip(*found, strict=True)
-            ends = np.searchsorted(words.bounds, np.add(positions, start)) - words.first[row]
-            runs = [(stop - width, width) for stop, (_, width, _) in zip(ends.tolist(), windows, strict=True)]
-            runs += [(span["first_word"], span["n_words"]) for span in spans[row]]
-            spans[row] = _merged_spans(bytes_of(texts[row : row + 1])[1], *np.array(runs).T)
-            items[row] = sorted(set(items[row]).union(*{number: ids for number, _, ids in windows}.values()))
+    # A foreign word after each text keeps windows from reaching into the next.
+    lasts, states = finder.automaton.matches(np.insert(finder.numbers_of(words), words.first[1:], FOREIGN))
+    in_order, starts = np.argsort(lasts), words.first + np.arange(len(words.first))
+    bounds = np.searchsorted(lasts[in_order], starts)
+    for row in np.flatnonzero(np.diff(bounds) + list(map(len, spans))).tolist():
+        own = in_order[bounds[row] : bounds[row + 1]]
+        widths = finder.automaton.width_of(states[own])
+        runs = np.column_stack([lasts[own] - starts[row] + 1 - widths, widths])
+        runs = np.vstack([runs, *((span["first_word"], span["n_words"]) for span in spans[row])])
+        spans[row] = _merged_spans(bytes_of(texts[row : row + 1])[1], *runs.T)
+        items[row] = sorted({*items[row], *finder.ids_of(states[own])})
     n_hit = np.array([sum(span["n_words"] for span in of_text) for of_text in spans], np.int64)
     return struct_array(
         n_words=words.counts,
