@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
 import random
 import re
 from datetime import date, datetime, timedelta
-from itertools import product
+from itertools import batched, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,9 @@ VALUES = {
 }
 INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 112-555-0142 192.0.2.256 1.2.3.4.5 2023-02-29 v2.0 12345"
 
+# German numbers have no fixed length, so a short one can be read together with a bare group that follows it.
+AMBIGUOUS_PAIRS = [("+49 30 123456", "415 555 0100")]
+
 
 def shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", text)))
@@ -162,36 +166,65 @@ def test_values_that_fail_validation_stay(replaced):
 def test_a_card_is_found_anywhere_in_a_run_of_groups(replace):
     # A published test card among made-up groups and values.
     card, followers = "4111 1111 1111 1111", ["2024-02-29", "3782 822463 10005", "2024@example.org"]
-    layouts = ["2024 {0}", "{0} 2024", "2024-{0}-2025.", "2024 {0} {0} 2024 {0}", "2024 " * 5000 + "{0}"]
+    layouts = ["2024 {0}", "{0} 2025", "2024-{0}-2025.", "2024 {0} {0} 2025 {0}", "2024 " * 5000 + "{0}"]
     no_card = "2024 2024 2024 2024 2024"
     texts = [*(layout.format(card) for layout in layouts), *(f"{card} {value}" for value in followers)]
-    rows = replace([card, no_card, *followers, *texts])
+    rows = replace([card, no_card, f"{card} 2024", *followers, *texts])
     for layout in layouts:
         row = rows[layout.format(card)]
         assert row.replaced_kinds == ["card"] * layout.count("{0}")
         assert row.text == layout.format(rows[card].text)
     assert all(rows[f"{card} {value}"].text == f"{rows[card].text} {rows[value].text}" for value in followers)
     assert (rows[no_card].text, rows[no_card].replaced_kinds) == (no_card, [])
-
-
-def test_runs_of_groups_keep_their_cards_in_place_and_are_restored(spark):
-    def cards_in(text: str) -> list[int]:
-        starts = []
-        for start in range(0, len(text) - 18, 5):
-            if passes_luhn(text[start : start + 19]) and (not starts or start > starts[-1] + 19):
-                starts.append(start)
-        return starts
-
+    # The last four groups are a valid card too.
+    assert rows[f"{card} 2024"].replaced_kinds == ["card", "remnant"]
+    assert re.fullmatch(rf"{rows[card].text} (?!2024)\d{{4}}", rows[f"{card} 2024"].text)
+
+
+def plain_permuted(digits: list[int], tweak: str) -> list[int]:
+    secret, digits = hashlib.sha256(KEY.encode()).hexdigest(), list(digits)
+    for step in range(10):
+        for place in range(step % 2, len(digits), 2):
+            message = "|".join(map(str, [secret, tweak, [10] * len(digits), step, place, digits[1 - step % 2 :: 2]]))
+            digits[place] = (digits[place] + int(hashlib.sha256(message.encode()).hexdigest()[:15], 16)) % 10
+    return digits
+
+
+def plain_run(groups: list[str]) -> str:
+    """A run of groups of four digits after its cards, from the left, and what is left of others were replaced."""
+    digits, starts = list(map(int, "".join(groups))), []
+    valid = [4 * at for at in range(len(groups) - 3) if passes_luhn("".join(groups[at : at + 4]))]
+    for at in valid:
+        starts += [at] if not starts or at >= starts[-1] + 16 else []
+    for at, following in pairwise([*starts, len(digits)]):
+        payload = [digits[at], *plain_permuted(digits[at + 1 : at + 15], "card")]
+        digits[at : at + 16] = next([*payload, last] for last in range(10) if passes_luhn(str([*payload, last])))
+        left = slice(at + 16, min(following, max(other for other in valid if other < at + 16) + 16))
+        digits[left] = plain_permuted(digits[left], "remnant")
+    return " ".join("".join(map(str, group)) for group in batched(digits, 4))
+
+
+def test_runs_of_groups_equal_plain_python_and_leave_no_valid_window_in_clear(replace):
     # Made-up digits, of which one window in ten is a valid card by chance.
     draw = random.Random(0)
-    rows = [(n, " ".join(f"{draw.randrange(10_000):04}" for _ in range(4 + n % 12))) for n in range(400)]
-    hidden = with_pseudonyms(documents(spark, rows), KEY).localCheckpoint()
-    for doc_id, text, kinds in rows_of(hidden, "doc_id", "text", "replaced_kinds"):
-        original = rows[doc_id][1]
-        assert cards_in(text) == cards_in(original)
-        assert len(kinds) == len(cards_in(original))
-        assert all(text[at : at + 19] != original[at : at + 19] for at in cards_in(original))
-    assert sorted(rows_of(with_pseudonyms(hidden, KEY, restore=True), "doc_id", "text")) == rows
+    rows = replace([" ".join(f"{draw.randrange(10_000):04}" for _ in range(4 + n % 12)) for n in range(400)])
+    assert sum("remnant" in row.replaced_kinds for row in rows.values()) > 20
+    for text, row in rows.items():
+        before, after = text.split(), row.text.split()
+        assert row.text == plain_run(before)
+        in_cards = {at + n for at in range(len(before) - 3) if passes_luhn(str(before[at : at + 4])) for n in range(4)}
+        assert {at for at in range(len(before)) if before[at] != after[at]} == in_cards
+
+
+def test_a_value_has_the_same_pseudonym_beside_any_other_and_after_false_starts(replace):
+    surroundings = ["room 101 200 {}", "ref 100 200 {}", "é 東 {} 24 hours", "{0}, {0}"]
+    values = [*VALUES, "4111 1111 1111 1111", "+49 30 123456", "February 29, 2024"]
+    pairs = [pair for pair in product(values, repeat=2) if pair not in AMBIGUOUS_PAIRS]
+    settings = [pair for pair in product(surroundings, values) if pair != ("é 東 {} 24 hours", "+49 30 123456")]
+    rows = replace([*values, *map(" ".join, pairs), *(around.format(value) for around, value in settings)])
+    unlinked = [pair for pair in pairs if rows[" ".join(pair)].text != " ".join(rows[value].text for value in pair)]
+    assert unlinked == []
+    assert all(rows[around.format(value)].text == around.format(rows[value].text) for around, value in settings)
 
 
 def test_another_key_gives_other_pseudonyms(replace, replaced):

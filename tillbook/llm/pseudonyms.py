@@ -4,7 +4,6 @@ A candidate that passes its format's validation is read as a list of digits, eac
 Feistel network permutes all such lists, and the result is written back in the candidate's layout. A pseudonym is
 therefore a valid value of the same kind, equal values get equal pseudonyms in every document and every layout,
 different values never collide, and whoever has the key can restore them. There is no table and no shuffle.
-``with_pseudonyms`` names the one exception, for a card that follows other groups of four digits.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import first_match
-from tillbook.llm.frames import let, with_fields_of
+from tillbook.llm.frames import let, running_sums, unused_name, with_fields_of
 
 FEISTEL_STEPS = 10
 
@@ -29,6 +28,12 @@ IBAN_LENGTHS = {
     "GB": 22, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
 }
 
+# The most digits that follow a country's calling code. Numbers of other countries may have fifteen with their code.
+PHONE_LENGTHS = {
+    7: 10, 31: 9, 32: 9, 33: 9, 34: 9, 39: 11, 41: 9, 44: 10, 45: 8, 46: 9, 47: 8,
+    48: 9, 49: 11, 52: 10, 55: 11, 61: 9, 81: 10, 86: 11, 91: 10, 351: 9, 353: 9,
+}
+
 _MONTHS = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
@@ -42,10 +47,8 @@ _EARLY_RADICES, _LATE_RADICES = [160, 180], [147, 301]
 _LATE_DAYS_PER_MONTH = 365.25 / 12 - _EARLY_DAYS
 _DIGIT, _LETTER_OR_DIGIT = "[0-9]", "[0-9A-Za-z]"
 _NUMBER_START, _NUMBER_END = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
-_FOUR_GROUPS, _UNEVEN_GROUPS = r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"
-# The characters of a group of four digits with its separator, and of a card of four such groups.
-_GROUP_WIDTH, _CARD_WIDTH = 5, 19
-_LONGEST_WALK = 100
+_PIECES = "array<struct<text string, format int>>"
+_SPANS = "array<struct<start int, end int, reach int>>"
 
 
 @dataclass(frozen=True)
@@ -103,44 +106,6 @@ def _write_card(text: Column, digits: Column) -> Column:
     return _with_last_digits(text, F.concat(digits, F.array(check)))
 
 
-def _starts_card(groups: Column, place: Column) -> Column:
-    """Whether the four groups from ``place`` on, counted from 0, are a valid card."""
-    window = F.array_join(F.slice(groups, place + 1, 4), "")
-    return (place + 4 <= F.size(groups)) & let(window, _read_card).isNotNull()
-
-
-def _cut_after_cards(run: Column) -> Column:
-    """A run of groups of four digits, cut after each valid card. Of valid windows that overlap, the first counts."""
-
-    def marked(groups: Column) -> Column:
-        return F.transform(groups, lambda group, at: F.concat_ws("", F.when(_starts_card(groups, at), "!"), group))
-
-    pieces = _found(F.array_join(let(_found(run, r"\d{4}.?"), marked), ""), r"[^!]*+!(?:\d{4}.!?){3}\d{4}|[^!]+")
-    return F.transform(pieces, lambda piece: F.translate(piece, "!", ""))
-
-
-def _walked_on(digits: Column, step: Callable[[Column], Column], before: Column, card: Column) -> Column:
-    """One ``step`` from the digits, and more while they would complete a valid card with the groups ``before``.
-
-    Such a window would be taken for the card when restoring. Walking on along the permutation's cycle avoids it,
-    and walking back by the same rule ends at the original. Each step succeeds about seven times in ten.
-    """
-
-    def checked(new_digits: Column) -> Column:
-        groups = _found(F.concat(F.right(before, F.lit(3 * _GROUP_WIDTH)), _write_card(card, new_digits)), r"\d{4}")
-        n_cards = let(groups, lambda found: F.size(F.filter(found, lambda _, place: _starts_card(found, place))))
-        return F.struct(new_digits.alias("digits"), F.when(before == "", True).otherwise(n_cards == 1).alias("done"))
-
-    def advance(state: Column, _: Column) -> Column:
-        return F.when(state["done"], state).otherwise(let(step(state["digits"]), checked))
-
-    def finish(state: Column) -> Column:
-        return F.when(state["done"], state["digits"]).otherwise(F.raise_error("No restorable pseudonym for a card."))
-
-    tries = F.array_repeat(F.lit(0), F.when(before == "", 1).otherwise(_LONGEST_WALK))
-    return F.aggregate(tries, F.struct(digits.alias("digits"), F.lit(False).alias("done")), advance, finish)
-
-
 def _iban_check(text: Column) -> Column:
     """The two check digits that ISO 7064 asks for after the country code."""
     symbols = _found(F.concat(F.substr(text, F.lit(5)), F.substring(text, 1, 2), F.lit("00")), _LETTER_OR_DIGIT)
@@ -363,27 +328,35 @@ NAMED_DATE = date_format(_WITH_MONTH_NAME, _parse_named_date, _render_named_date
 _IN_MAILBOX, _IN_DOMAIN = r"[\wÀ-ÖØ-öø-ɏ.%+-]", r"[\wÀ-ÖØ-öø-ɏ-]"
 _EMAIL = rf"(?<!{_IN_MAILBOX}){_IN_MAILBOX}{{1,254}}+@(?:{_IN_DOMAIN}{{1,63}}\.){{1,8}}[A-Za-z]{{2,}}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", _FOUR_GROUPS, _UNEVEN_GROUPS)
-_AMERICAN_PHONE = _number(
+_CARD = _number(r"\d{16}", r"[2-6]\d{12,18}", r"\d{4}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}")
+_MARKED_AMERICAN_PHONE = _number(
     r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
     r"\(\d{3}\) ?\d{3}[ .-]\d{4}",
-    r"(?:1[.-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"(?=\d)(?<!\+[2-9]\d{0,2}[ -])(?:1[.-])?\d{3}[ .-]\d{3}[.-]\d{4}",
 )
+_AMERICAN_PHONE = _number(r"(?:1[.-])?\d{3}[ .-]\d{3}[ .-]\d{4}")
+_NATIONAL_NUMBERS = [rf"{code}(?:[ -]?\d){{7,{length}}}" for code, length in PHONE_LENGTHS.items()]
+_INTERNATIONAL_PHONE = _number(rf"\+(?:{'|'.join(_NATIONAL_NUMBERS)}|[2-9](?:[ -]?\d){{7,14}})")
+_IBAN = r"(?=[A-Z]{2}\d)" + _number(*(_iban_layout(*country) for country in IBAN_LENGTHS.items()))
 
-CARD = Format("card", _CARD, _read_card, _write_card)
-
+# In the order in which they claim text: values that punctuation delimits, then cards, and last the phone numbers
+# that have neither punctuation nor a checksum, and would otherwise take in the start of what follows them.
 FORMATS = (
     Format("email", _EMAIL, _read_mailbox, _write_mailbox),
-    Format("iban", _number(*(_iban_layout(*country) for country in IBAN_LENGTHS.items())), _read_iban, _write_iban),
-    CARD,
-    Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
-    Format("phone", _AMERICAN_PHONE, _read_american_phone, _write_american_phone),
-    Format("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _read_international_phone, _with_last_digits),
+    Format("iban", _IBAN, _read_iban, _write_iban),
     Format("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _read_address, _write_address),
+    Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _read_social_security, _write_social_security),
     NUMERIC_DATE,
     NAMED_DATE,
+    Format("phone", _MARKED_AMERICAN_PHONE, _read_american_phone, _write_american_phone),
+    Format("card", _CARD, _read_card, _write_card),
+    Format("phone", _INTERNATIONAL_PHONE, _read_international_phone, _with_last_digits),
+    Format("phone", _AMERICAN_PHONE, _read_american_phone, _write_american_phone),
 )
 
+# What is left of a valid value whose start belongs to another one.
+_REMNANT = Format("remnant", _DIGIT, lambda text: _numeral(_numbers(text)), _with_last_digits)
+
 
 def permuted(digits: Column, radices: Column, tweak: Column, key: str, restore: bool = False) -> Column:
     """A keyed permutation of the lists of digits with these radices, or with ``restore`` its inverse.
@@ -409,67 +382,106 @@ def permuted(digits: Column, radices: Column, tweak: Column, key: str, restore:
     return F.aggregate(F.lit(list(steps)), digits, mix)
 
 
-def _candidate_pattern(formats: Sequence[Format]) -> str:
-    """Any format. Four groups of a card take along all further ones, up to one that begins another kind of value."""
-    others = "|".join([_number(_UNEVEN_GROUPS), *(each.pattern for each in formats if each != CARD)])
-    run = rf"{_number(_FOUR_GROUPS)}(?:[ -](?!{others})\d{{4}}{_NUMBER_END})*+"
-    return "|".join(f"(?:{run}|{each.pattern})" if each == CARD else f"(?:{each.pattern})" for each in formats)
-
-
 def with_pseudonyms(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, restore: bool = False) -> DataFrame:
     """Replace each valid value in ``text`` by its pseudonym, or with ``restore`` each pseudonym by its value.
 
-    Adds ``replaced_kinds``, the kind of each replacement in the order of the text. Candidates that fail their
-    validation, and all other text, stay as they are. A null text stays null, with no replacements. Every format
-    must hold a digit or an @, since texts without either are not searched. A restored date is the same day, but
-    has the usual style where its pseudonym does not show one: 11/12/1950 hides a lack of zeros, May an abbreviation.
+    Adds ``replaced_kinds``, the kind of each replacement in the order of the text. Each format in turn is tried at
+    every place of the text that earlier ones have left, so a candidate that fails its validation hides nothing. It
+    stays as it is, like all other text. Every format must hold a digit or an @, since texts without either are not
+    searched. A null text stays null, with no replacements, and a very long one is searched whole. Repeated rows get
+    equal results, and an empty table stays empty.
 
-    In a run of groups of four digits, every window of four groups is tried as a card, from the left. If a card's
-    usual pseudonym would form a valid card with the groups before it, it is permuted again until it does not. That
-    keeps the text restorable, but this occurrence is then not linked to the card's others.
+    A pseudonym depends on its value and the key alone. Where valid values of one format overlap, as cards can in a run
+    of groups of four digits, the first is replaced, and the others' remaining digits are permuted as a ``remnant``.
+    Such a run, which can be read in several ways before or after, may not be restored. A restored date is the same
+    day, but has the usual style where its pseudonym does not show one: 11/12/1950 hides a lack of zeros.
 
     A digest of the key, which suffices to restore the values, is part of the query plan. Guard plans and event
     logs as you guard the key.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    text, any_candidate = F.col("text"), _candidate_pattern(formats)
 
-    def by_format(number: Column, value: Callable[[Format], Column]) -> Column:
-        return first_match((number == place, value(each)) for place, each in enumerate(formats))
+    def by_format(piece: Column, value: Callable[[Format], Column]) -> Column:
+        return first_match((piece["format"] == place, value(each)) for place, each in enumerate([*formats, _REMNANT]))
 
-    def replacement(before: Column, match: Column, number: Column) -> Column:
-        kind = by_format(number, lambda each: F.lit(each.kind))
+    def replaced(piece: Column) -> Column:
+        kind = by_format(piece, lambda each: F.lit(each.kind))
 
         def rewritten(numeral: Column) -> Column:
-            step = partial(permuted, radices=numeral["radices"], tweak=kind, key=key, restore=restore)
-            new_digits = _walked_on(numeral["digits"], step, before, match)
-            new_text = let(new_digits, lambda digits: by_format(number, lambda each: each.write(match, digits)))
-            written = F.concat(before, F.when(numeral.isNull(), match).otherwise(new_text))
-            return F.struct(F.when(numeral.isNotNull(), kind).alias("kind"), written.alias("text"))
+            new_digits = permuted(numeral["digits"], numeral["radices"], kind, key, restore)
+            return let(new_digits, lambda digits: by_format(piece, lambda each: each.write(piece["text"], digits)))
 
-        return let(by_format(number, lambda each: each.read(match)), rewritten)
+        pseudonym = let(by_format(piece, lambda each: each.read(piece["text"])), rewritten)
+        return F.struct(kind.alias("kind"), F.when(kind.isNull(), piece["text"]).otherwise(pseudonym).alias("text"))
 
-    def replaced(piece: Column) -> Column:
-        fits = F.array(*(piece["match"].rlike(rf"\A(?:{each.pattern})\z") for each in formats))
-        return let(F.array_position(fits, True) - 1, partial(replacement, piece["before"], piece["match"]))
+    def result(pieces: Column) -> Column:
+        text = F.when(F.size(pieces) > 0, F.array_join(pieces["text"], "")).otherwise(F.col("text"))
+        return F.struct(text.alias("text"), F.array_compact(pieces["kind"]).alias("replaced_kinds"))
+
+    name = unused_name(docs, "pieces")
+    pieces = F.when(F.col("text").rlike("[0-9@]"), F.array(_piece(F.col("text"), None))).otherwise(F.array())
+    for number, each in enumerate(formats):
+        # A generator keeps each search from being repeated wherever the next one uses its result.
+        docs = docs.withColumn(name, F.explode(F.array(_with_values_cut_out(pieces, each, number, len(formats)))))
+        pieces = F.col(name)
+    return with_fields_of(docs, let(F.transform(pieces, replaced), result)).drop(name)
+
+
+def _piece(text: Column, number: int | None) -> Column:
+    return F.struct(text.alias("text"), F.lit(number).cast("int").alias("format"))
+
+
+def _with_values_cut_out(pieces: Column, wanted: Format, number: int, remnant_number: int) -> Column:
+    """The pieces of a text, in which each unclaimed one is cut around the valid values of one more format."""
+
+    def cut(data: Column, spans: Column) -> Column:
+        def between(start: Column, end: Column, claimed_by: int | None) -> Column:
+            return _piece(F.substr(data, start + 1, end - start).cast("string"), claimed_by)
+
+        def from_here_to_next(span: Column, place: Column) -> Column:
+            following = F.coalesce(F.get(spans, place + 1)["start"], F.length(data))
+            # At least one separator stands before the following value.
+            reach = F.when(span["reach"] <= following, span["reach"]).otherwise(F.greatest(span["end"], following - 1))
+            stretches = (span["start"], span["end"], number), (span["end"], reach, remnant_number)
+            return F.array(*(between(*stretch) for stretch in stretches), between(reach, following, None))
+
+        opening = F.array(between(F.lit(0), spans[0]["start"], None))
+        return F.filter(F.concat(opening, F.flatten(F.transform(spans, from_here_to_next))), lambda p: p["text"] != "")
+
+    def searched(piece: Column) -> Column:
+        def around(spans: Column) -> Column:
+            # Bytes can be reached directly, whereas each search for a character would start from the beginning.
+            return F.when(F.size(spans) > 0, let(piece["text"].cast("binary"), lambda data: cut(data, spans)))
+
+        found = F.when(piece["format"].isNull(), let(_valid_spans(piece["text"], wanted), around))
+        return F.coalesce(found, F.array(piece))
+
+    return F.flatten(F.transform(pieces, searched)).cast(_PIECES)
+
+
+def _valid_spans(text: Column, wanted: Format) -> Column:
+    """Where a format's valid values ``start`` and ``end``, in bytes. Those that overlap one extend its ``reach``."""
+
+    def if_valid(match: Column, start: Column) -> Column:
+        end = start + F.octet_length(match)
+        return F.when(wanted.read(match).isNotNull(), F.struct(start, end, end))
 
-    def pieces(match: Column) -> Column:
-        def with_last_window(piece: Column) -> Column:
-            before, window = F.left(piece, F.length(piece) - _CARD_WIDTH), F.right(piece, F.lit(_CARD_WIDTH))
-            return F.struct(before.alias("before"), window.alias("match"))
+    def placed(matches: Column) -> Column:
+        # No cut is made before the first character, so the text gets one more.
+        gaps = F.slice(F.split(F.concat(F.lit("\n"), text), f"(?={wanted.pattern})"), 1, F.size(matches))
+        starts = F.transform(running_sums(F.transform(gaps, lambda gap: F.octet_length(gap))), lambda start: start - 1)
+        return F.when(F.size(matches) > 0, F.filter(F.zip_with(matches, starts, if_valid), F.isnotnull).cast(_SPANS))
 
-        is_run = F.lit(CARD in formats) & match.rlike(rf"\A{_FOUR_GROUPS}(?:[ -]\d{{4}})++\z")
-        whole = F.array(F.struct(F.lit("").alias("before"), match.alias("match")))
-        return F.when(is_run, F.transform(_cut_after_cards(match), with_last_window)).otherwise(whole)
+    return let(let(F.regexp_extract_all(text, F.lit(f"(?=({wanted.pattern}))"), 1), placed), _leftmost)
 
-    def rejoined(parts: Column) -> Column:
-        return F.struct(F.array_compact(parts["kind"]).alias("kinds"), F.array_join(parts["text"], "").alias("text"))
 
-    def result(values: Column) -> Column:
-        new_text = F.when(F.size(values) > 0, _refilled(text, any_candidate, values["text"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.flatten(values["kinds"]).alias("replaced_kinds"))
+def _leftmost(spans: Column) -> Column:
+    def take_in(kept: Column, span: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        extended = F.array(last.withField("reach", F.greatest(last["reach"], span["end"])))
+        merged = F.concat(F.slice(kept, 1, F.size(kept) - 1), extended)
+        return F.when(span["start"] < last["end"], merged).otherwise(F.concat(kept, F.array(span)))
 
-    candidates = F.when(text.rlike("[0-9@]"), _found(text, any_candidate)).otherwise(F.array())
-    values = F.transform(candidates, lambda match: let(F.transform(pieces(match), replaced), rejoined))
-    return with_fields_of(docs, let(values, result))
+    overlapping = F.filter(spans, lambda span, place: span["start"] < F.get(spans, place - 1)["end"])
+    return F.when(F.size(overlapping) > 0, F.aggregate(spans, F.array().cast(_SPANS), take_in)).otherwise(spans)
