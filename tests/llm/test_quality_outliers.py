@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, runs_python, with_clashing_columns, words_of
-from tillbook.llm import frames
+from tillbook.llm import frames, queries
+from tillbook.llm.corpus import read_table
 from tillbook.llm.quality_outliers import quality_outliers
 from tillbook.llm.robust_covariance import chi_square_quantile, chi_square_share, minimum_covariance_determinant
 from tillbook.llm.text_statistics import with_text_statistics
@@ -28,6 +32,8 @@ def plain_statistics(text: str) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text)),
         "n_capitals": len(re.findall("[A-Z]", text)),
+        "n_marks": sum(unicodedata.category(symbol)[0] not in "LM" for symbol in "".join(words)),
+        "n_varied_words": sum(len(set(segment)) for segment in batched(words, 50)),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(repeated),
@@ -94,6 +100,65 @@ def test_what_is_unusual_depends_on_the_source_and_not_on_the_plan(corpus, monke
     assert_same_rows(quality_outliers(corpus.repartition(5)), verdicts)
 
 
+def styled(seed: int, n_marks: int, n_capitals: int, n_words: int = 300) -> str:
+    """Made-up words, of which the given numbers end with a comma and start with a capital."""
+    words = [f"k{word}" for word in words_of(prose(seed, n_words).lower().replace(".", ""))]
+    words = [word.capitalize() if place < n_capitals else word for place, word in enumerate(words)]
+    return " ".join(word + "," * (place < n_marks) for place, word in enumerate(words))
+
+
+def plain_point(text: str) -> list[float]:
+    n = plain_statistics(text)
+    shares = [("n_marks", "word_chars"), ("n_capitals", "word_chars"), ("n_varied_words", "n_words")]
+    odds = ((n[part] + 0.5) / (n[whole] - n[part] + 0.5) for part, whole in shares)
+    return np.log([n["word_chars"] / n["n_words"], *odds]).tolist()
+
+
+def plain_distances(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    ridge, draw = np.diag((0.05 * points.std(axis=0)) ** 2), np.random.default_rng(0)
+
+    def squared(cloud: np.ndarray, centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,jk,ik->i", cloud - centre, np.linalg.inv(covariance), cloud - centre)
+
+    def concentrated(cloud: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        subset = draw.choice(cloud, 6)
+        for _ in range(20):
+            estimate = subset.mean(axis=0), 0.75 / 0.5046 * np.cov(subset.T, bias=True) + ridge
+            subset = cloud[np.argsort(squared(cloud, *estimate))[: -(len(cloud) // 4)]]
+        return estimate
+
+    def best(cloud: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return min((concentrated(cloud) for _ in range(20)), key=lambda estimate: np.linalg.det(estimate[1]))
+
+    (prior_centre, prior_covariance), distances = best(points), np.zeros(len(points))
+    for group in np.unique(groups):
+        cloud = points[groups == group]
+        (centre, covariance), own = best(cloud), len(cloud) / (len(cloud) + 100)
+        shift = centre - prior_centre
+        pooled = own * covariance + (1 - own) * (prior_covariance + own * np.outer(shift, shift))
+        distances[groups == group] = np.sqrt(squared(cloud, prior_centre + own * shift, pooled))
+    return distances
+
+
+def test_the_estimate_decides_and_agrees_with_numpy(spark):
+    """All groups have one centre. The first document of each is 1.7 deviations of the wider ones off on two axes."""
+    draw, rows = np.random.default_rng(1), []
+    for source, (spread, correlation) in {"wide": (0.3, 0), "linked": (0.3, 0.98), "narrow": (0.06, 0)}.items():
+        counts = 40 * np.exp(spread * draw.multivariate_normal([0, 0], [[1, correlation], [correlation, 1]], 600))
+        texts = [styled(n, *own, int(300 * draw.lognormal(0, 0.1))) for n, own in enumerate(counts.tolist(), 1)]
+        rows += [(len(rows) + n, text, "en", source) for n, text in enumerate([styled(0, 67, 24), *texts])]
+    verdicts = quality_outliers(frame(spark, "doc_id bigint, text string, lang string, source string", rows))
+    _, kept, distances = np.array(rows_of(verdicts, "doc_id", "kept", "distance")).T
+    assert kept[::601].tolist() == [True, False, False]
+    assert kept.mean() > 0.98
+    expected = plain_distances(np.array([plain_point(row[1]) for row in rows]), np.array([row[3] for row in rows]))
+    lengths = np.array([len(words_of(row[1])) for row in rows])
+    expected *= np.sqrt(lengths / np.exp(np.log(lengths).mean())).clip(max=1)
+    is_clear = abs(expected - 4.3) > 0.5
+    assert (kept == (expected <= 4.3))[is_clear].all()
+    assert np.median(abs(distances - expected)) < 0.1
+
+
 def test_every_odd_row_gets_a_verdict(spark):
     rows = [*odd_rows(), (60, prose(1, 49)), (61, prose(1, 50))]
     docs = with_clashing_columns(documents(spark, rows), "kept", "point", "population")
@@ -107,3 +172,11 @@ def test_every_odd_row_gets_a_verdict(spark):
 @pytest.mark.parametrize(("rows", "kept"), [([], []), ([(1, None)], [(False,)]), ([(1, prose(1, 99))], [(True,)])])
 def test_tables_with_little_or_nothing_to_estimate_from(spark, rows, kept):
     assert rows_of(quality_outliers(documents(spark, rows)), "kept") == kept
+
+
+def test_on_the_sample_junk_goes_and_good_documents_stay(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    judged = queries.outlier_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    shares = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    (_, of_junk), (_, of_good) = rows_of(shares)
+    assert of_junk < 0.1 < 0.95 < of_good

@@ -12,24 +12,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import join_side
-from tillbook.llm.robust_covariance import chi_square_quantile, minimum_covariance_determinant, squared_distance
+from tillbook.llm.robust_covariance import (
+    chi_square_quantile,
+    minimum_covariance_determinant,
+    shrunk_towards,
+    squared_distance,
+)
 from tillbook.llm.text_statistics import with_text_statistics
 from tillbook.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The transformed statistics, each with the spread that is granted even where all documents agree. The logarithm
-# and the arcsine of the root make a length and a share about normal. Repetition is set against some imagined
-# further text, so that one line said twice does not condemn a short document.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.04,
-    "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / (n_lines + 10)))": 0.15,
-    "asin(sqrt(n_repeat_words / (n_words + 200)))": 0.12,
-}
-
+# Statistics that vary among ordinary texts, made about normal by a logarithm and by smoothed log-odds.
+FEATURES = (
+    "ln(word_chars / n_words)",
+    "ln((n_marks + 0.5D) / (word_chars - n_marks + 0.5D))",
+    "ln((n_capitals + 0.5D) / (word_chars - n_capitals + 0.5D))",
+    "ln((n_varied_words + 0.5D) / (n_words - n_varied_words + 0.5D))",
+)
+
+# Copies can leave a group without any spread. It is granted this share of the corpus's standard deviation.
+RIDGE = 0.05
+_LEAST_SPREAD = 1e-4
+_CONCENTRATION_STEPS = 8
 _WHOLE_CORPUS = 0
 
 
@@ -38,17 +44,21 @@ def quality_outliers(
     by: Sequence[str] = ("lang", "source"),
     confidence: float = 0.999,
     support: float = 0.75,
-    min_population: int = 50,
+    prior_documents: float = 100,
 ) -> DataFrame:
     """One row per document: ``doc_id``, its text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the base rules with fewer than ``MIN_WORDS`` words, as null and empty texts do, or with more
     than ``MAX_REPEAT_PERCENT`` of them repeated. It is then not kept, has no distance and enters no estimate. The
     others are kept if their Mahalanobis distance from the minimum-covariance-determinant estimate of their group
-    is within the ``confidence`` quantile for normal data.
+    is within the ``confidence`` quantile for normal data. The shares in a text that is shorter than is usual in the
+    corpus are noisier, so its squared distance is lowered in proportion.
+
+    Each group's estimate is shrunk towards that of the whole corpus, as if the group had ``prior_documents`` more of
+    the corpus's kind. A handful of documents are thus judged mostly by the corpus, and thousands by themselves.
 
-    Null is a value like any other in the ``by`` columns. Groups of fewer than ``min_population`` documents are
-    held against the estimate for the whole corpus. Repeated rows count as often as they occur.
+    Null is a value like any other in the ``by`` columns. A very long text is counted whole, repeated rows count as
+    often as they occur, other columns are ignored, and an empty table stays empty.
     """
     group = F.xxhash64(F.to_json(F.struct(*by))).bitwiseOR(1)
     counted = with_text_statistics(docs.select("doc_id", "text", group.alias("population"))).drop("text")
@@ -56,16 +66,18 @@ def quality_outliers(
     counted = materialize(counted).withColumn("base_failed", _fails_base_rules())
     counted = counted.withColumn("point", F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))))
 
-    populations = F.explode(F.array("population", F.lit(_WHOLE_CORPUS))).alias("population")
-    points = counted.where("NOT base_failed").select(populations, "point")
-    estimates = materialize(minimum_covariance_determinant(points, list(FEATURES.values()), support))
-    of_groups = estimates.where(F.col("n_points") >= min_population)
-    placed = counted.join(join_side(of_groups, of_groups.count()), "population", "left")
+    points, axes = counted.where("NOT base_failed"), (F.col("point")[axis] for axis in range(len(FEATURES)))
+    usual_words, *deviations = points.agg(F.round(F.exp(F.avg(F.ln("n_words")))), *map(F.stddev_pop, axes)).first()
+    spreads = [max(round(RIDGE * (deviation or 0), 6), _LEAST_SPREAD) for deviation in deviations]
+    points = points.select(F.explode(F.array("population", F.lit(_WHOLE_CORPUS))).alias("population"), "point")
+    estimates = materialize(minimum_covariance_determinant(points, spreads, support, _CONCENTRATION_STEPS))
     if overall := estimates.where(F.col("population") == _WHOLE_CORPUS).first():
-        placed = placed.withColumns({name: F.coalesce(name, F.lit(overall[name])) for name in ("centre", "precision")})
+        estimates = shrunk_towards(estimates, overall, prior_documents)
+    placed = counted.join(join_side(estimates, estimates.count()), "population", "left")
 
     limit = chi_square_quantile(confidence, len(FEATURES)) ** 0.5
-    return placed.select(*columns, F.round(F.sqrt(squared_distance(len(FEATURES))), 6).alias("distance")).withColumn(
+    squared = squared_distance(len(FEATURES)) * F.least(F.col("n_words") / F.lit(usual_words), F.lit(1))
+    return placed.select(*columns, F.round(F.sqrt(squared), 6).alias("distance")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("distance") <= limit)
     )
 

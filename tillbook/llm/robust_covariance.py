@@ -12,14 +12,14 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import join_side, with_fields_of
 from tillbook.session import materialize
 
 _BANDS_PER_DOUBLING = 16
-_MEDIAN_STEPS_PER_SPREAD = 16
+_MEDIAN_STEPS_PER_SPREAD = 2
 _LEAST_IMPROVEMENT = 1e-3
 _POINTS_PER_MERGING_TASK = 50_000
 _CANDIDATE = ["population", "start"]
@@ -53,7 +53,7 @@ def minimum_covariance_determinant(
 ) -> DataFrame:
     """For rows of a bigint ``population`` and a ``point`` array, one estimate per population.
 
-    Its columns are ``population``, ``n_points``, ``centre``, ``precision`` (the inverse covariance) and
+    Its columns are ``population``, ``n_points``, ``centre``, ``covariance``, its inverse ``precision``, and
     ``log_determinant``. Covariances are scaled to be consistent for normal data. The squares of ``least_spreads``
     are added to their diagonal, which keeps them regular where most points agree in a coordinate.
 
@@ -72,11 +72,25 @@ def minimum_covariance_determinant(
         estimates = materialize(_estimated(sums, least_spreads, consistency))
         if step and estimates.where(F.col("previous") - F.col("log_determinant") > _LEAST_IMPROVEMENT).isEmpty():
             break
-    estimate = F.struct("n_points", "centre", "precision", "log_determinant")
+    estimate = F.struct("n_points", "centre", "covariance", "precision", "log_determinant")
     best = F.min_by(estimate, F.struct("log_determinant", "start"))
     return estimates.groupBy("population").agg(best.alias("best")).select("population", "best.*")
 
 
+def shrunk_towards(estimates: DataFrame, prior: Row, prior_points: float) -> DataFrame:
+    """Each ``population`` with the estimate it would have with ``prior_points`` more points like the ``prior``'s."""
+    axes, own = range(len(prior.centre)), f"(n_points / (n_points + {prior_points}D))"
+    shift = [f"(centre[{i}] - {prior.centre[i]}D)" for i in axes]
+
+    def pooled(i: int, j: int) -> str:
+        within = f"{own} * covariance[{i}][{j}] + (1 - {own}) * {prior.covariance[i][j]}D"
+        return f"{within} + {own} * (1 - {own}) * {shift[i]} * {shift[j]}"
+
+    centre = F.array(*(F.expr(f"centre[{i}] - (1 - {own}) * {shift[i]}") for i in axes))
+    inverted = _with_precision(estimates, [[pooled(i, j) for j in axes] for i in axes], [0] * len(axes))
+    return inverted.select("population", centre.alias("centre"), "covariance", "precision")
+
+
 def _moments(dimensions: int) -> dict[str, str]:
     """What is summed over points to get a mean and a covariance, by the name of its sum."""
     pairs = combinations_with_replacement(range(dimensions), 2)
@@ -151,7 +165,7 @@ def _with_precision(rows: DataFrame, covariance: list[list[str]], least_spreads:
     matrix = ", ".join(f"array({row})" for row in padded)
     inverted = f"""aggregate(
         sequence(0, {len(covariance) - 1}),
-        CAST(struct(array({matrix}), 0) AS struct<m: array<array<double>>, logs: double>),
+        CAST(struct(covariance, 0) AS struct<m: array<array<double>>, logs: double>),
         (s, k) -> named_struct(
             'm', transform(s.m, (cells, i) -> transform(cells, (cell, j) -> CASE
                 WHEN i = k AND j = k THEN 1 / cell
@@ -160,4 +174,4 @@ def _with_precision(rows: DataFrame, covariance: list[list[str]], least_spreads:
                 ELSE cell - cells[k] * s.m[k][j] / s.m[k][k] END)),
             'logs', s.logs + ln(s.m[k][k])),
         s -> named_struct('precision', s.m, 'log_determinant', s.logs))"""
-    return with_fields_of(rows, F.expr(inverted))
+    return with_fields_of(rows.withColumn("covariance", F.expr(f"array({matrix})")), F.expr(inverted))

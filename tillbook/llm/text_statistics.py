@@ -11,6 +11,7 @@ from tillbook.llm.frames import let, with_fields_of
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
+SEGMENT_WORDS = 50
 
 _IN_WORD = r"[^\x20\x09-\x0D]"
 _LOW_HALF = 2**32 - 1
@@ -21,6 +22,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
 
     - ``n_words``, separated by ASCII white space, and ``word_chars``, the code points in them
     - ``n_symbols``: characters among ``SYMBOLS``; ``n_capitals``: the letters A-Z
+    - ``n_marks``: characters of words that are no letters
+    - ``n_varied_words``: the distinct words of each ``SEGMENT_WORDS`` in turn, whose share does not fall with length
     - ``n_lines``: lines with a word; ``n_dup_lines``: those of them that equal an earlier one
     - ``n_repeat_words``: words inside any occurrence of three consecutive words that occur more than once
     """
@@ -38,6 +41,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
             "word_chars": length_of(words),
             "n_symbols": length_of(matches(f"[{SYMBOLS}]+")),
             "n_capitals": length_of(matches("[A-Z]+")),
+            "n_marks": length_of(matches(r"[^\p{L}\p{M}\x20\x09-\x0D]+")),
+            "n_varied_words": _varied_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
@@ -48,6 +53,13 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     return with_fields_of(docs, let(all_words, lambda words: let(all_lines, lambda lines: statistics(words, lines))))
 
 
+def _varied_words(words: Column) -> Column:
+    def with_segment(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, SEGMENT_WORDS)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(words), F.lit(SEGMENT_WORDS)), F.lit(0), with_segment)
+
+
 def _repeat_words(words: Column) -> Column:
     """Sorting numbers is much cheaper than sorting texts, so only windows with equal hashes are compared as text."""
 
