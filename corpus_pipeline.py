@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, in which it finds
 the labels and the benchmark. All stages but the last return the columns that they were given.
+
+Every stage takes very long texts whole and leaves an empty table empty. Repeated rows are treated alike, except
+that deduplication keeps one of them.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.files import exists, names_in
 from tillbook.llm.corpus import SENTENCEPIECE_MODEL, pseudonym_key, read_table, training_labels, vocabulary_file
 from tillbook.llm.decontamination import with_benchmark_hits
 from tillbook.llm.pseudonyms import with_pseudonyms
@@ -19,7 +23,10 @@ from tillbook.session import new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels, all stay."""
+    """Drop the documents that the quality classifier rejects; a null text is judged as an empty one.
+
+    Without labels, all stay.
+    """
     classifier = fit_quality_classifier(docs, training_labels(spark, sf_dir))
     return with_quality_scores(_wrapped(docs), classifier).where("predicted = 1").select("document.*")
 
@@ -36,7 +43,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal values in every text, and bring ``n_chars`` up to date where that changes its length."""
+    """Replace personal values in every text, and bring ``n_chars`` up to date where that changes its length.
+
+    Null and empty texts stay as they are.
+    """
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         growth = F.coalesce(F.length("text") - F.length("document.text"), F.lit(0))
@@ -46,7 +56,10 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put sampled SentencePiece ``segmentations`` in place of each text. A null text is encoded as an empty one."""
+    """Put sampled SentencePiece ``segmentations`` in place of each text, and of any column that has their name.
+
+    A null text is encoded as an empty one.
+    """
     return with_sampled_segmentations(docs, vocabulary_file(SENTENCEPIECE_MODEL)).drop("text")
 
 
@@ -59,12 +72,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    folder, docs = new_work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each result is written under ``folder`` and read again.
+
+    By default that is a new one in the shared folder. Given the folder of a run that was stopped, the stages that
+    have finished there are not repeated, and what an unfinished one left is ignored.
+    """
+    folder, docs = folder or new_work_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempt = len(names_in(spark, f"{folder}/{name}"))
+        if not exists(spark, f"{folder}/{name}/attempt-{attempt}/_SUCCESS"):
+            attempt += 1
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}/attempt-{attempt}")
+        docs = spark.read.parquet(f"{folder}/{name}/attempt-{attempt}")
     return docs
 
 

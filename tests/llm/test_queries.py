@@ -111,3 +111,22 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, fold
 
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
+
+
+def test_the_last_stage_encodes_every_odd_row_and_replaces_only_its_own_column(spark, folder, model_file):
+    docs = with_clashing_columns(documents(spark, odd_rows(3000)), "segmentations")
+    encoded = corpus_pipeline.encode(spark, docs, folder)
+    assert encoded.columns == docs.drop("text").columns
+    texts = encoded.withColumn("text", decoded(spark, encoded.segmentations[0].piece_ids, model_file))
+    assert rows_of(texts, "doc_id", "text", "result") == rows_of(docs.fillna("", "text"), "doc_id", "text", "result")
+
+
+def test_a_second_run_on_the_same_folder_skips_the_finished_stages(spark, folder, tmp_path, monkeypatch):
+    def keeping(condition: str):
+        return lambda _spark, docs, _folder: docs.where(condition)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keeping("doc_id >= 400")), ("b", keeping("doc_id / 0 > 1"))])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", None), ("b", keeping("doc_id < 402"))])
+    assert rows_of(corpus_pipeline.run(spark, folder, str(tmp_path)), "doc_id") == [(400,), (401,)]

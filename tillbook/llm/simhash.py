@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import in_parts, unused_name
+from tillbook.llm.frames import in_parts, join_side, unused_name
 from tillbook.llm.gray_index import linked_groups
 from tillbook.llm.ragged import offsets_of, owners, places
 from tillbook.llm.tasks import per_text, ship_package, slices_by_size
@@ -63,19 +63,26 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of near duplicates, with all its columns.
 
-    It is the row with the lowest ``doc_id``, nulls last. Hashes of the content decide between rows of one id.
+    It is the row with the lowest ``doc_id``, nulls last. Hashes of the content decide between rows of one id, and of
+    repeated rows one stays. Texts without words, null ones too, are one group. An empty table stays empty.
+
+    What goes is decided among narrow rows. The texts are shuffled only if too many go for these to be broadcast.
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(identity.alias("identity"), fingerprint(docs, shingle_words).alias("fingerprint"))
     key, rank = unused_name(docs, "identity"), unused_name(docs, "rank")
-    kept = _components(materialize(rows), "identity", max_distance, CELL_SIZE).where("least <=> component_id")
-    return (
-        docs.withColumns({key: identity, rank: F.xxhash64(F.to_json(F.struct("*").dropFields("text")))})
-        .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
-        .where(F.col(rank) == 1)
-        .join(kept.select(F.col("least").alias(key)), key, "semi")
-        .drop(key, rank)
-    )
+    rows = docs.select(identity.alias(key), fingerprint(docs, shingle_words).alias("fingerprint"))
+    stays = (F.col(key) == F.col("component_id")).alias("stays")
+    counted = with_components(rows, key, max_distance).groupBy(key, stays).count()
+    contested = materialize(counted.where("count > 1 OR NOT stays"))
+    n_repeated, n_going = contested.agg(F.count_if("stays"), F.count_if(~F.col("stays"))).first()
+    identified = docs.withColumn(key, identity)
+    kept = identified.join(join_side(contested.select(key), n_repeated + n_going), key, "anti")
+    if n_repeated:
+        repeated = identified.join(join_side(contested.where("stays").select(key), n_repeated), key, "semi")
+        by_content = Window.partitionBy(key).orderBy(rank)
+        ranked = repeated.withColumn(rank, F.xxhash64(F.to_json(F.struct("*").dropFields("text", key))))
+        kept = kept.union(ranked.withColumn(rank, F.row_number().over(by_content)).where(F.col(rank) == 1).drop(rank))
+    return kept.drop(key)
 
 
 def with_components(
