@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from tests.builders import frame
@@ -77,3 +80,22 @@ def test_the_parts_of_a_hot_conversation_join_to_the_whole_for_everyone(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(rotated_perspectives(frame(spark, TURNS, []))) == []
+
+
+@pytest.mark.parametrize("part_turns", [4, 512])
+def test_transcripts_and_masks_equal_plain_python(spark, part_turns):
+    draw, speakers = random.Random(0), ["system", "ada", "bo", "cy"]
+    turns = [(n % 7, n, draw.choice(speakers), draw.choice(["", "Hé 👋", f"turn\n{n}"])) for n in range(90)]
+    expected, found = {}, defaultdict(lambda: ["", ""])
+    for conv_id, own in {(conv_id, role) for conv_id, _, role, _ in turns if role != "system"}:
+        text = mask = ""
+        for role, said in (turn[2:] for turn in turns if turn[0] == conv_id):
+            header = "<|im_start|>" + {own: "assistant", "system": "system"}.get(role, f"user name={role}") + "\n"
+            text += f"{header}{said}<|im_end|>\n"
+            mask += "0" * len(header) + "01"[role == own] * len(f"{said}<|im_end|>") + "0"
+        expected[conv_id, own] = [text, mask]
+    for row in rotated_perspectives(frame(spark, TURNS, turns), part_turns=part_turns).orderBy("part").collect():
+        found[row.conv_id, row.perspective][0] += row.text
+        is_trained = (any(span.start <= at < span.end for span in row.loss_spans) for at in range(len(row.text)))
+        found[row.conv_id, row.perspective][1] += "".join("01"[flag] for flag in is_trained)
+    assert found == expected

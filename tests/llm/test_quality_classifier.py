@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -36,6 +39,33 @@ def test_pooling_covers_a_long_text_to_its_end(spark):
     assert both == pytest.approx(0.75 * one + 0.25 * two, abs=1e-3)
 
 
+def test_vectors_pooling_and_scores_equal_plain_python(spark):
+    texts = [prose(n, 20 + n) + " again" * (n % 2 * 30) for n in range(30)]
+    docs = documents(spark, list(enumerate(texts)))
+    classifier = fit_quality_classifier(docs, frame(spark, LABELS, [(n, 1 - n % 2) for n in range(30)]))
+    axes = np.random.default_rng(0).permuted(np.tile(np.arange(64), (2**15, 1)), axis=1)[:, :4]
+    rows = [[(xxhash.xxh3_64_intdigest(f"{word} ".encode()) >> 1) % 2**14 for word in text.split()] for text in texts]
+    indexes = {row: np.bincount(axes[row], [1, -1, 1, -1], 64) for own in rows for row in own}
+    contexts = {row: np.zeros(64) for row in indexes}
+    for own in rows:
+        for at, row in enumerate(own):
+            contexts[row] += sum(indexes[other] for other in own[max(at - 2, 0) : at] + own[at + 1 : at + 3])
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def score(own: list[int]) -> float:
+        vectors, network = [unit(unit(indexes[row]) + unit(contexts[row])) for row in own], classifier.network
+        mean, similarity = np.mean(vectors, axis=0), np.mean([one @ other for one, other in pairwise(vectors)])
+        inputs = ([*mean, mean @ mean, similarity, math.log(1 + len(own))] - network.mean) / network.spread
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights, strict=True)
+        logit = network.output_bias[0] + sum(max(inputs @ weights + bias, 0) * out for weights, bias, out in units)
+        return 1 / (1 + math.exp(-logit / network.temperature))
+
+    scores = rows_of(with_quality_scores(docs, classifier), "doc_id", "score")
+    assert scores == [(number, pytest.approx(score(own), abs=1e-4)) for number, own in enumerate(rows)]
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)

@@ -59,7 +59,7 @@ def rotated_perspectives(
     Turns are ordered by number, nulls last, then by speaker and text; a repeated row is a repeated turn. A null
     text is empty. A null speaker is an unknown user and no participant. A conversation without participants is
     rendered once, with a null perspective and no spans. Turns with a null ``conv_id`` form one conversation.
-    Other columns are ignored.
+    A very long turn is rendered whole, other columns are ignored, and an empty table stays empty.
     """
     turns = turns.select(
         F.struct("conv_id").alias("conversation"),

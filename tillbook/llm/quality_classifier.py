@@ -72,7 +72,8 @@ def fit_quality_classifier(
 def with_quality_scores(docs: DataFrame, classifier: QualityClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the probability of label 1 for the whole ``text``, and ``predicted``: 1 from ``threshold`` on.
 
-    All texts without words, null ones included, get the same score.
+    All texts without words, null ones included, get the same score, and so do repeated rows. A very long text is
+    scored whole, in memory that follows its length. An empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -47,6 +47,7 @@ def with_sampled_segmentations(
     The noise comes from the ``key`` column and ``seed`` alone, so a row gets the same sample in any partition and
     on any retry, and so do repeated rows. A null key is a key like any other. A null or empty text has one
     segmentation, without pieces.
+    A very long text is encoded whole, in memory that follows its length. An empty table stays empty.
     """
     if samples < 1:
         raise ValueError("At least one sample is needed.")

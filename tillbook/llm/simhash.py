@@ -53,6 +53,7 @@ def near_duplicate_groups(
 
     Two documents link if their fingerprints differ in at most ``max_distance`` bits, so all texts without words
     form one group. A row without an id links like any other; a group of only such rows has a null component.
+    A very long text is hashed whole, in memory that follows its length. An empty table stays empty.
     """
     rows = docs.select("doc_id", fingerprint(docs, shingle_words).alias("fingerprint"))
     return with_components(rows, "doc_id", max_distance)

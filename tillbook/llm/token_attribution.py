@@ -71,6 +71,7 @@ def with_token_counts(
 
     Spans are clipped to the text, and one with a null or reversed edge is empty. Sections that overlap each
     count the tokens they share. Null sections are none, and a null or empty text has no tokens.
+    A very long text is encoded whole, in memory that follows its length. An empty table stays empty.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"The rule must be one of {', '.join(BOUNDARY_RULES)}.")
