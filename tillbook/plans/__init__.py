@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of raw tables, and returns a DataFrame.
 
 Given the folder ``WithWarehouse``, a query also sees the records that were ingested into that warehouse wherever it
-reads current records, and the warehouse's KPI table wherever it reads stored KPIs. It changes nothing there.
+reads current records. It changes nothing there.
 
 A query that stands for a job runs it over all days into a new warehouse in the shared folder, and
 returns what was written. To run a job on a warehouse of your own, use ``tillbook.jobs``.
