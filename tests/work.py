@@ -31,7 +31,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in map(core.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    # In a long session Spark forgets the stages that it skipped.
+    stages = filter(context.statusTracker().getStageInfo, {number for job in jobs for number in job.stageIds})
+    for stage in map(core.statusStore().lastStageAttempt, stages):
         work.rows_read += stage.inputRecords()
         work.bytes_read += stage.inputBytes()
         work.rows_shuffled += stage.shuffleWriteRecords()
