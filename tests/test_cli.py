@@ -7,6 +7,7 @@ import pytest
 from tests.builders import NOON, kpi_page, order, print_order, response
 from tests.compare import rows_of
 from tillbook.cli import main
+from tillbook.jobs.closing import posted
 from tillbook.sinks import layout
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.records import ORDERS
@@ -46,6 +47,11 @@ def test_days_are_restated(command, warehouse):
     assert rows_of(warehouse.read(layout.DAILY_KPIS), "gross_sales", "origin") == [(10, "restatement")]
 
 
+def test_the_books_are_closed(command, warehouse):
+    assert command("close", "--through", "2025-08-31") == 0
+    assert rows_of(posted(warehouse), "is_adjustment", "order_count", "cogs") == [(False, 2, 7), (True, 0, 70)]
+
+
 def test_responses_are_ingested(command, raw, warehouse, tmp_path):
     write_response_files(raw.table("saved_responses"), str(tmp_path / "responses"))
     assert command("ingest", str(tmp_path / "responses")) == 0
