@@ -1,7 +1,8 @@
-"""The order and session streams look their keys up in the state store, not in their tables."""
+"""The order, session and live sales streams look their keys up in the state store, not in their tables."""
 
 from __future__ import annotations
 
+import random
 import shutil
 from dataclasses import replace
 from itertools import count
@@ -10,12 +11,14 @@ from pathlib import Path
 import pytest
 
 from tests.builders import order
-from tests.compare import assert_same_rows, rows_of, stated
+from tests.compare import assert_same_rows, rows_of, stated, texts_of
 from tests.work import measured, spoil
 from tillbook.jobs import facts
 from tillbook.jobs.run import Run
 from tillbook.sinks import layout
 from tillbook.streaming.facts import OrderStream, SessionStream
+from tillbook.streaming.replay import replay
+from tillbook.streaming.sales import LIVE_ORDERS, LIVE_VISITS, LiveSalesStream
 
 JANUARY = "2025-01-10T12:00:00Z"
 
@@ -83,3 +86,37 @@ def test_the_pieces_of_a_backlog_know_of_each_other(awkward):
     awkward.table("store_orders").write.parquet(f"{job.inbox}/store_orders")
     job.start().awaitTermination()
     assert_same_rows(job.result().drop(*layout.CUSTOMER_HISTORY), stated("stream_order_load", awkward.folder))
+
+
+def test_corrections_read_the_same_after_ten_times_the_history(awkward, deliver):
+    job, costs = LiveSalesStream(Run.backfill(awkward.spark, awkward.folder)), []
+    for first, beyond in ((0, 3000), (3000, 30_000)):
+        unusable = [order(-n, total="N/A") for n in range(first, beyond, 3)]
+        deliver(job, [order(2 * n, customer_id=n + 1) for n in range(first, beyond)] + unusable)
+        job.start().awaitTermination()
+        assert all(spoil(job.warehouse.path(spec.name), "changes/*.parquet") for spec in (LIVE_ORDERS, LIVE_VISITS))
+        spread = range(first, beyond, (beyond - first) // 500)
+        edited = [order(2 * n, total="11.00", customer_id=n + 1) for n in spread]
+        deliver(job, edited + [order(2 * n + 1, JANUARY, customer_id=n + 1) for n in spread] + unusable[:5])
+        with measured(awkward.spark) as work:
+            job.start().awaitTermination()
+        costs.append(work)
+    assert 0 < costs[1].rows_read < 1.2 * costs[0].rows_read
+    assert 0 < costs[1].rows_shuffled < 1.2 * costs[0].rows_shuffled
+    days = texts_of(job.result(), "date", "gross_sales", "new_customers", "returning_customers")
+    assert days == ["2025-01-10 10000.00 1000 0", "2025-08-06 301000.00 29000 1000"]
+    assert job.warehouse.quarantine(job.name).read().count() == 10_010
+
+
+@pytest.mark.parametrize(("batch_count", "max_batch_rows"), [(7, 1000), (2, 139)])
+def test_live_sales_stay_right_while_orders_wander_between_customers_and_days(make_raw, batch_count, max_batch_rows):
+    draw, customers = random.Random(batch_count), [None, *range(1, 40)]
+    copies = [
+        order(draw.randrange(150), f"2025-03-0{draw.randint(1, 6)}T12:00:00Z", customer_id=draw.choice(customers))
+        for _ in range(280)
+    ]
+    raw = make_raw(store_orders=copies)
+    job = LiveSalesStream(Run.backfill(raw.spark, raw.folder))
+    job.max_batch_rows, job.compact_every = max_batch_rows, 4
+    replay(job, batch_count)
+    assert_same_rows(job.result(), stated("stream_corrected_sales", raw.folder))

@@ -234,6 +234,11 @@ class RevisedTable:
         """The rows that were merged, or taken out, under this revision or a later one."""
         return self.changes.read().where(F.col(REVISION) >= revision).drop(REVISION, REMOVED)
 
+    def followed(self) -> DataFrame:
+        """The stream of all generations' changes. Those that a compaction carries over come twice."""
+        reader = self.spark.readStream.schema(self.changes.schema)
+        return reader.parquet(f"{self.path}/{{changes,{_GENERATION}*/changes}}")
+
     def _in_force(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed = last_per_key(changes, self.key, [REVISION]).where(~F.col(REMOVED)).drop(REVISION, REMOVED)
         return changed.unionByName(base.drop(LOAD_ID).join(changes.select(self.key), self.key, "left_anti"))

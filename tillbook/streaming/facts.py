@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.facts import FULFILMENT_FACTS, ORDER_FACTS, PAYOUT_FACTS, SESSION_FACTS, Facts
 from tillbook.operators.customers import customer_types_on_arrival
@@ -17,13 +15,13 @@ from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
 from tillbook.operators.sessions import session_facts
-from tillbook.session import concurrently, defaults_set, materialize
+from tillbook.session import concurrently, materialize
 from tillbook.sinks.folders import MONTH
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts
 from tillbook.sources.records import ORDERS, PAYOUTS, PRINT_ORDERS, PRODUCTS
 from tillbook.sources.responses import FULFILMENT_ENDPOINT, PAYOUT_ENDPOINT, Endpoint, copies_in, rejects_in, unwrap
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.memory import RECALLED, STATE_SETTINGS, recalled, with_recollections
+from tillbook.streaming.memory import RememberingJob, recalled, with_recollections
 
 
 class FactStream(StreamJob):
@@ -74,18 +72,11 @@ class FactStream(StreamJob):
         self.warehouse.log_load(self.name, load_id, counts)
 
 
-class RememberingStream(FactStream):
-    """A fact stream that asks the state store what its table holds, so a batch costs the same after any history.
-
-    The state learns of a write in the next micro-batch. Where a batch cannot wait for that, it asks the table, with
-    the same result: after the first piece of a backlog, and in the two micro-batches that follow a crash.
-    """
+class RememberingStream(RememberingJob, FactStream):
+    """A fact stream that asks the state store which keys its table holds."""
 
     # Orders that have a page are stored all the same, because the table is the stream's memory.
     stored_elsewhere = None
-    # The micro-batch with its recollections, for as long as these say all that the table does.
-    memory: DataFrame | None = None
-    _repeated: int | None = None
 
     @property
     def key(self) -> str:
@@ -101,22 +92,6 @@ class RememberingStream(FactStream):
         stored = self.run.spark.readStream.schema(files.schema).parquet(f"{files.path}/{MONTH}=*")
         return with_recollections(copies, asked, stored, self.remembered())
 
-    def start(self, every: str | None = None, alongside: Callable[[int], None] | None = None) -> StreamingQuery:
-        """As for any job; but one that is to stop returns only for its last step, which brings the state up to date."""
-        self._repeated = self.unfinished_micro_batch()
-        with defaults_set(self.run.spark, STATE_SETTINGS):
-            if every is None:
-                super().start(None, alongside).awaitTermination()
-            return super().start(every, alongside)
-
-    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
-        rows = materialize(rows)
-        follows_crash = self._repeated in (micro_batch, micro_batch - 1)
-        self.memory = None if follows_crash else rows
-        copies = rows.where(F.isnull(RECALLED)).drop(RECALLED)
-        if not copies.isEmpty():
-            super().work_off(copies, micro_batch)
-
     def store(self, copies: DataFrame, batch_id: int) -> LoadCounts:
         if self.memory is None:
             return super().store(copies, batch_id)

@@ -77,6 +77,7 @@ class StreamJob(ABC):
         """
 
         def on_batch(rows: DataFrame, micro_batch: int) -> None:
+            self._compact_if_due(micro_batch)
             side_work = [partial(alongside, micro_batch)] if alongside else []
             concurrently(self.run.spark, partial(self.work_off, rows, micro_batch), *side_work)
 
@@ -93,11 +94,13 @@ class StreamJob(ABC):
         )
         return planned if planned > committed else None
 
-    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
-        """Process one micro-batch."""
+    def _compact_if_due(self, micro_batch: int) -> None:
         if micro_batch and micro_batch % self.compact_every == 0:
             for spec in self.revised_tables:
                 self.warehouse.revised(spec).compact(before=micro_batch * _IDS_PER_MICRO_BATCH)
+
+    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
+        """Process one micro-batch."""
         for batch_id, batch in enumerate(self._in_batches(rows), micro_batch * _IDS_PER_MICRO_BATCH):
             try:
                 self.process(batch.persist(), batch_id)
@@ -122,7 +125,9 @@ class StreamJob(ABC):
         return f"{self.name}-{batch_id}"
 
     def quarantine(self, rejects: DataFrame, batch_id: int) -> LoadCounts:
-        return self.warehouse.quarantine(self.name).load(rejects, self.load_id(batch_id))
+        """Put a batch's rejects aside. Earlier batches have lower ``fetch_seq``, so the scan skips theirs."""
+        table = self.warehouse.quarantine(self.name).narrowed_to(rejects.select("fetch_seq"))
+        return table.load(rejects, self.load_id(batch_id))
 
     def clock_before(self, batch_id: int) -> datetime | None:
         """Where the job's clock stood before a batch; None until it has been set."""

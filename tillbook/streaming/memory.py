@@ -7,10 +7,16 @@ aggregation without a value. What comes back for them is therefore what the tabl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.session import defaults_set, materialize
+from tillbook.sinks.tables import REVISION
+from tillbook.streaming.job import StreamJob
 
 RECALLED = "recalled"
 
@@ -22,6 +28,36 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+
+
+class RememberingJob(StreamJob):
+    """A job that asks the state store what its tables hold, so a batch costs the same after any history.
+
+    The state learns of a write in the next micro-batch. Where a batch cannot wait for that, it asks the tables, with
+    the same result: after the first piece of a backlog, and in the two micro-batches that follow a crash.
+    """
+
+    # The micro-batch with its recollections, for as long as these say all that the tables do.
+    memory: DataFrame | None = None
+    _repeated: int | None = None
+
+    def start(self, every: str | None = None, alongside: Callable[[int], None] | None = None) -> StreamingQuery:
+        """As for any job; but one that is to stop returns only for its last step, which brings the state up to date."""
+        self._repeated = self.unfinished_micro_batch()
+        with defaults_set(self.run.spark, STATE_SETTINGS):
+            if every is None:
+                super().start(None, alongside).awaitTermination()
+            return super().start(every, alongside)
+
+    def work_off(self, rows: DataFrame, micro_batch: int) -> None:
+        rows = materialize(rows)
+        follows_crash = self._repeated in (micro_batch, micro_batch - 1)
+        self.memory = None if follows_crash else rows
+        copies = rows.where(F.isnull(RECALLED)).drop(RECALLED)
+        if not copies.isEmpty():
+            super().work_off(copies, micro_batch)
+
 
 def with_recollections(rows: DataFrame, asked: DataFrame, stored: DataFrame, kept: Mapping[str, Column]) -> DataFrame:
     """The stream ``rows``, and beside them a row of just ``RECALLED`` for each key of ``asked`` that was ``stored``.
@@ -36,11 +72,34 @@ def with_recollections(rows: DataFrame, asked: DataFrame, stored: DataFrame, kep
         return stream.select(stacked.alias("subject", "key", "value")).where("key IS NOT NULL")
 
     questions = entries(asked, dict.fromkeys(kept, F.lit(None)))
-    answers = entries(stored, kept).union(questions).groupBy("subject", "key").agg(F.min("value").alias("value"))
-    return rows.unionByName(answers.dropna().select(F.struct("*").alias(RECALLED)), allowMissingColumns=True)
+    return _with_answers(rows, entries(stored, kept).union(questions), F.min("value"))
 
 
 def recalled(micro_batch: DataFrame, subject: str) -> DataFrame:
     """What the state knew of one key column: its values as text under the column's name, each with its ``value``."""
     entries = micro_batch.select(f"{RECALLED}.*").where(F.col("subject") == subject)
     return entries.select(F.col("key").alias(subject), "value")
+
+
+def with_last_changes(rows: DataFrame, asked: DataFrame, changes: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """As ``with_recollections``, for tables whose rows are replaced: a key's row of the highest revision is remembered.
+
+    ``changes`` has a table's stream of changes under the columns, of numbers or dates, by which it is to be looked up.
+    """
+
+    def entries(key: tuple[str, ...]) -> DataFrame:
+        names = {"subject": F.lit(",".join(key)), "key": F.concat_ws(",", *key)}
+        return _stacked(changes[key], asked.select(*key).dropna()).withColumns(names)
+
+    known = reduce(_stacked, map(entries, changes))
+    return _with_answers(rows, known, F.max_by(F.struct(*known.drop("subject", "key", REVISION).columns), REVISION))
+
+
+def last_changes(micro_batch: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows that the state knew by these columns, also those that were taken out. Other tables' columns are null."""
+    return recalled(micro_batch, ",".join(key)).select("value.*")
+
+
+def _with_answers(rows: DataFrame, entries: DataFrame, kept: Column) -> DataFrame:
+    answers = entries.groupBy("subject", "key").agg(kept.alias("value"))
+    return _stacked(rows, answers.dropna().select(F.struct("*").alias(RECALLED)))

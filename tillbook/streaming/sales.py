@@ -24,6 +24,7 @@ from tillbook.sinks.tables import TableSpec
 from tillbook.sources.records import ORDERS
 from tillbook.sources.schemas import RAW_TABLES
 from tillbook.streaming.job import StreamJob, instant_in
+from tillbook.streaming.memory import RememberingJob, last_changes, with_last_changes
 
 CLOSED_DAYS = TableSpec("closed_days", f"date date, {SALES_COLUMNS}", key=("date",))
 COUNTED_ORDERS = TableSpec(
@@ -44,13 +45,16 @@ LIVE_ORDERS = TableSpec(
     f"order_id bigint, fetch_seq bigint, customer_id bigint, date date, {ORDER_AMOUNT_COLUMNS}",
     key=("order_id",),
 )
+# A row has its customer's first day as it was when the row was written, so the one written last has it right.
 LIVE_VISITS = TableSpec(
     "live_visits",
-    "customer_id bigint, date date, order_count bigint",
+    "customer_id bigint, date date, order_count bigint, first_date date",
     key=("customer_id", "date"),
     bucketed_by="customer_id",
 )
 
+_CUSTOMER = ("customer_id",)
+
 
 class ClosedDayStream(StreamJob):
     """Writes each day's sales once, ``grace`` after the day has ended by the clock of the fetches.
@@ -112,11 +116,14 @@ class ClosedDayStream(StreamJob):
         return F.col("business_date") < oldest_open_day(F.lit(clock), self.grace) if clock else F.lit(False)
 
 
-class LiveSalesStream(StreamJob):
+class LiveSalesStream(RememberingJob):
     """Keeps daily sales and customer counts equal to a full recomputation after every batch.
 
     A new copy books its order out as it was and in as it is, and only those differences are added to
     the stored days. No day is summed again, so a correction to the busiest day costs no more than any.
+
+    The state store answers three questions about a copy: how its order was booked, how many orders its customer has
+    on its day, and which day is that customer's first.
     """
 
     name = "live_sales_stream"
@@ -126,6 +133,12 @@ class LiveSalesStream(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.revised(LIVE_DAYS).read().select("date", *SALES_MEASURES, *CUSTOMER_MEASURES)
 
+    def arrivals(self) -> DataFrame:
+        copies = super().arrivals()
+        asked = ORDERS.typed(copies).withColumnRenamed("business_date", "date")
+        orders, visits = (self.warehouse.revised(spec).followed() for spec in (LIVE_ORDERS, LIVE_VISITS))
+        return with_last_changes(copies, asked, {LIVE_ORDERS.key: orders, LIVE_VISITS.key: visits, _CUSTOMER: visits})
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         concurrently(
             self.run.spark,
@@ -136,11 +149,10 @@ class LiveSalesStream(StreamJob):
     def _book(self, batch: DataFrame, revision: int) -> None:
         orders, visits, days = map(self.warehouse.revised, self.revised_tables)
         arriving = ORDERS.current(batch).withColumnRenamed("business_date", "date")
-        bookings = materialize(_bookings(arriving, orders.read(before=revision, matching=_order_ids(batch))))
+        bookings = materialize(_bookings(arriving, self._earlier_orders(batch, revision)))
         by_customers = bookings.where("customer_id IS NOT NULL")
-        moved_visits = materialize(
-            _moved_visits(visits.read(before=revision, matching=by_customers.select("customer_id")), by_customers)
-        )
+        moved_visits = materialize(_moved_visits(self._earlier_visits(by_customers, revision), by_customers))
+        self.memory = None
         is_empty = F.col("order_count") == 0
         concurrently(
             self.run.spark,
@@ -149,6 +161,31 @@ class LiveSalesStream(StreamJob):
             lambda: days.merge(_changed_days(days.read(before=revision), bookings, moved_visits), is_empty, revision),
         )
 
+    def _earlier_orders(self, batch: DataFrame, revision: int) -> DataFrame:
+        if self.memory is None:
+            return self.warehouse.revised(LIVE_ORDERS).read(before=revision, matching=_order_ids(batch))
+        return last_changes(self.memory, LIVE_ORDERS.key)
+
+    def _earlier_visits(self, bookings: DataFrame, revision: int) -> DataFrame:
+        """Those days of the booked customers on which they may turn new or returning, or stop being so.
+
+        While no day of a customer loses orders, these are the booked days and the first one. Otherwise any day may
+        become the first, so the table is asked for all of them.
+        """
+        table, key = self.warehouse.revised(LIVE_VISITS), list(LIVE_VISITS.key)
+        if self.memory is None:
+            return table.read(before=revision, matching=bookings.select("customer_id"))
+        booked = last_changes(self.memory, LIVE_VISITS.key).select(*key, "order_count")
+        first = last_changes(self.memory, _CUSTOMER).select("customer_id", F.col("first_date").alias("date")).dropna()
+        # A first day without bookings is not written again, so it only matters that it has some order.
+        known = booked.join(first, key, "full").fillna({"order_count": 1})
+        shrunk = bookings.groupBy(key).agg(*summed("order_count")).where("order_count < 0")
+        if shrunk.isEmpty():
+            return known
+        losers = materialize(shrunk.select("customer_id").distinct())
+        stored = table.read(before=revision, matching=losers).select(known.columns)
+        return known.join(losers, "customer_id", "left_anti").unionByName(stored)
+
 
 def _order_ids(copies: DataFrame) -> DataFrame:
     return copies.select(F.col(ORDERS.id_field).alias(ORDERS.key))
@@ -171,13 +208,14 @@ def _bookings(arriving: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _moved_visits(stored: DataFrame, bookings: DataFrame) -> DataFrame:
-    """All days of the booked customers: their orders before and after, and how the day's counts move."""
+    """The stored and booked days of customers: their orders before and after, and how the day's counts move."""
+
+    def first_day(orders: str) -> Column:
+        return F.min(F.when(F.col(orders) > 0, F.col("date"))).over(Window.partitionBy("customer_id"))
 
     def counts(orders: str) -> tuple[Column, Column]:
-        has_ordered = F.col(orders) > 0
-        first_day = F.min(F.when(has_ordered, F.col("date"))).over(Window.partitionBy("customer_id"))
-        is_first = F.col("date").eqNullSafe(first_day)
-        return is_first.cast("int"), (has_ordered & ~is_first).cast("int")
+        is_first = F.col("date").eqNullSafe(first_day(orders))
+        return is_first.cast("int"), ((F.col(orders) > 0) & ~is_first).cast("int")
 
     moves = zip(CUSTOMER_MEASURES, counts("earlier_count"), counts("order_count"), strict=True)
     return (
@@ -185,7 +223,7 @@ def _moved_visits(stored: DataFrame, bookings: DataFrame) -> DataFrame:
         .union(bookings.select("customer_id", "date", "order_count", F.lit(0)))
         .groupBy("customer_id", "date")
         .agg(*summed("order_count", "earlier_count"))
-        .withColumns({name: after - before for name, before, after in moves})
+        .withColumns({name: after - before for name, before, after in moves} | {"first_date": first_day("order_count")})
     )
 
 
