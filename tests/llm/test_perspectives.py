@@ -76,6 +76,21 @@ def test_the_parts_of_a_hot_conversation_join_to_the_whole_for_everyone(spark):
         own = [row for row in parts if (row.conv_id, row.perspective) == (view.conv_id, view.perspective)]
         assert "".join(row.text for row in own) == view.text
         assert [text for row in own for text in trained(row)] == trained(view)
+        placed = [(row.part_start + start, row.part_start + end) for row in own for start, end in row.loss_spans]
+        assert placed == view.loss_spans
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_each_part_starts_where_the_one_before_it_ends_also_among_odd_turns(spark):
+    speakers, texts = [None, "system", "é\n<|im_end|>", "bo"], [None, "👋", "<|im_start|>"]
+    odd = [(None, None if n % 5 else n, speakers[n % 4], texts[n % 3]) for n in range(40)]
+    unattended = [(1, 0, speakers[n % 2], "same") for n in range(9)]
+    rows = rotated_perspectives(frame(spark, TURNS, [*odd, *unattended, (2, 0, "bo", "short")]), part_turns=4)
+    lengths = defaultdict(int)
+    for row in rows.orderBy("part").collect():
+        assert row.part_start == lengths[row.conv_id, row.perspective]
+        lengths[row.conv_id, row.perspective] += len(row.text)
+    assert lengths.keys() == {(None, speakers[2]), (None, "bo"), (1, None), (2, "bo")}
 
 
 def test_an_empty_table(spark):
@@ -95,6 +110,7 @@ def test_transcripts_and_masks_equal_plain_python(spark, part_turns):
             mask += "0" * len(header) + "01"[role == own] * len(f"{said}<|im_end|>") + "0"
         expected[conv_id, own] = [text, mask]
     for row in rotated_perspectives(frame(spark, TURNS, turns), part_turns=part_turns).orderBy("part").collect():
+        assert row.part_start == len(found[row.conv_id, row.perspective][0])
         found[row.conv_id, row.perspective][0] += row.text
         is_trained = (any(span.start <= at < span.end for span in row.loss_spans) for at in range(len(row.text)))
         found[row.conv_id, row.perspective][1] += "".join("01"[flag] for flag in is_trained)

@@ -7,13 +7,15 @@ they are. Only built-in functions are used.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import in_parts, join_side, with_fields_of
+from tillbook.operators.skew import sum_of, with_running_totals
 from tillbook.session import materialize
 
 PART_TURNS = 512
@@ -51,10 +53,11 @@ def rotated_perspectives(
 ) -> DataFrame:
     """Render the turns (``conv_id``, ``turn``, the ``speaker`` column, ``text``) once for each participant.
 
-    A row has ``conv_id``, ``perspective`` (who is the assistant), ``part``, ``n_turns``, ``text``, ``loss_spans``
-    and ``n_loss_chars``. The spans, in code points from 0 and without their end, cover what the assistant says
-    and its closing markers; everything else is masked. A conversation of more than ``part_turns`` turns comes in
-    parts numbered from 0, which joined in order give the whole transcript, so no task holds all of it.
+    A row has ``conv_id``, ``perspective`` (who is the assistant), ``part``, ``part_start``, ``n_turns``, ``text``,
+    ``loss_spans`` and ``n_loss_chars``. The spans, in code points from 0 and without their end, cover what the
+    assistant says and its closing markers; everything else is masked. A conversation of more than ``part_turns`` turns
+    comes in parts numbered from 0, which joined in order give the whole transcript, so no task holds all of it. A part
+    begins at ``part_start`` of that transcript, so adding this to its spans places them there.
 
     Turns are ordered by number, nulls last, then by speaker and text; a repeated row is a repeated turn. A null
     text is empty. A null speaker is an unknown user and no participant. A conversation without participants is
@@ -70,16 +73,21 @@ def rotated_perspectives(
     )
     order = ["unnumbered", "turn", "speaker", "text"]
     turns = in_parts(turns, ["conversation"], order, part_turns)
-    participant = F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker"))
+    turns = turns.withColumn("participant", F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker")))
     parts = turns.groupBy("conversation", "part").agg(
-        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.collect_set(participant).alias("own")
+        F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.collect_set("participant").alias("own")
     )
-    rendered = F.transform("turns", lambda turn: _rendered_turn(turn, system_speakers, template))
-    viewed = _with_perspectives(parts, turns.select("conversation", "part", participant.alias("perspective")))
+    render = partial(_rendered_turn, system_speakers, template)
+    # Only conversations of several parts need a join to know their participants.
+    choice = F.when(F.isnull("perspective"), F.col("own")).otherwise(F.array("perspective"))
+    placed = parts.join(_part_starts(turns, render), ["conversation", "part"], "left").fillna({"part_start": 0})
+    viewed = placed.withColumn("perspective", F.explode_outer(choice))
+    rendered = F.transform("turns", lambda turn: render(turn, F.col("perspective")))
     return with_fields_of(viewed, F.struct(rendered.alias("turns"))).select(
         "conversation.conv_id",
         "perspective",
         "part",
+        "part_start",
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
         _loss_spans(F.col("turns")).alias("loss_spans"),
@@ -87,19 +95,41 @@ def rotated_perspectives(
     )
 
 
-def _with_perspectives(parts: DataFrame, speakers: DataFrame) -> DataFrame:
-    """One row per part and participant. Only conversations of several parts need a join to know theirs."""
-    long = materialize(speakers.where("part = 1").select("conversation").distinct())
-    cast = speakers.join(join_side(long, long.count()), "conversation", "semi").drop("part").dropna().distinct()
-    cast = materialize(cast)
-    choice = F.when(F.isnull("perspective"), F.col("own")).otherwise(F.array("perspective"))
-    joined = parts.join(join_side(cast, cast.count()), "conversation", "left")
-    return joined.withColumn("perspective", F.explode_outer(choice))
+def _part_starts(turns: DataFrame, render: Callable[[Column, Column], Column]) -> DataFrame:
+    """For conversations of several parts: the ``part_start`` of each part from each participant's ``perspective``.
+
+    A part is as long as it would be without an assistant, but for the headers of the assistant's own turns. So the
+    lengths follow from sums per speaker, and no text is shuffled for them.
+    """
+
+    def length(perspective: Column) -> Column:
+        return F.sum(F.length(render(F.struct("speaker", "text"), perspective)["text"]))
+
+    part = ["conversation", "part"]
+    long = materialize(turns.where("part = 1").select("conversation").distinct())
+    if not (n_long := long.count()):
+        return turns.select(*part, F.col("participant").alias("perspective"), F.col("part").alias("part_start")).limit(0)
+    spoken = materialize(
+        turns.join(join_side(long, n_long), "conversation", "semi")
+        .groupBy(*part, F.col("participant").alias("perspective"))
+        .agg(length(F.lit(None)).alias("as_other"), length(F.col("participant")).alias("as_assistant"))
+    )
+    cast = spoken.select("conversation", "perspective").dropna().distinct()
+    views = (
+        spoken.groupBy(part)
+        .agg(F.sum("as_other").alias("length"))
+        .join(join_side(cast, cast.count()), "conversation", "left")
+        .join(spoken, [*part, "perspective"], "left")
+        .withColumn("length", F.col("length") + F.coalesce(F.col("as_assistant") - F.col("as_other"), F.lit(0)))
+        .select(F.struct("conversation", "perspective").alias("view"), "part", "length")
+    )
+    ends = with_running_totals(views, ["view"], ["part"], end=sum_of(F.col("length")))
+    return ends.select("view.*", "part", (F.col("end") - F.col("length")).alias("part_start"))
 
 
-def _rendered_turn(turn: Column, system_speakers: Sequence[str], template: ChatTemplate) -> Column:
+def _rendered_turn(system_speakers: Sequence[str], template: ChatTemplate, turn: Column, perspective: Column) -> Column:
     """The turn's ``text``, and how many characters before its final line break are trained on."""
-    is_assistant = turn["speaker"] == F.col("perspective")
+    is_assistant = turn["speaker"] == perspective
     name = F.coalesce(F.regexp_replace(template.defused(turn["speaker"]), r"\v", " "), F.lit(template.unknown_name))
     header = (
         F.when(is_assistant, template.assistant_header)
