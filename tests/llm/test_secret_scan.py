@@ -111,6 +111,13 @@ def test_the_most_random_of_ordinary_strings_have_valid_p_values(encoding, lengt
         assert (p_values <= level).mean() <= level + 2 * math.sqrt(level / 1000)
 
 
+def test_a_long_string_loses_and_repeats_no_neighbours_where_its_stretches_meet(spark):
+    values = [key(length, "base64", length) for length in (2, 1023, 1024, 1025, 1026, 2048, 2049, 2050, 50_000)]
+    strings = frame(spark, "value string", [(value,) for value in values])
+    for value, result in strings.select("value", battery(F.col("value"))).collect():
+        assert tuple(result) == pytest.approx(plain_battery(value))
+
+
 def test_spans_equal_brute_force_on_odd_rows(spark):
     planted = [
         f"👩‍👩‍👧 é TOKEN' = \"{key(1, 'hex', 40)}\" and Api_Key:AKIA{key(2, 'base32', 16)}.",
@@ -157,6 +164,11 @@ def test_the_company_of_a_key_decides_and_copies_count_once(spark):
     assert doubtful not in found_in(spark, [doubtful] * 500 + half_random[:20])
 
 
+def test_the_nested_functions_stay_well_within_the_100_passes_of_the_analyzer(spark, set_conf):
+    set_conf("spark.sql.analyzer.maxIterations", 90)
+    assert "secrets" in with_secrets(frame(spark, "text string", []), {"hex from 32": 0.01}).columns
+
+
 def test_an_empty_table(spark):
     assert discovery_levels(documents(spark, [])) == {}
     assert with_secrets(documents(spark, []), {}).collect() == []

@@ -47,29 +47,32 @@ PATTERN_CORRELATION = 0.8
 _ORDINARY_SPREAD = 1.15
 _WIDEST_Z = 8
 _STEPS_PER_Z = 32
+# Stretches that each end with the first symbol of the next, so that any two neighbours are together in just one.
+_STRETCH = "(?=(.{2,1025})).{1,1024}"
 
 
 def battery(value: Column) -> Column:
     """For a string of two or more symbols: its ``encoding``, the three statistics as z-scores, and its ``p_value``.
 
-    The result is null if no encoding can spell the string.
+    The result is null if no encoding can spell the string. A long one, such as an embedded file, is tested whole, but
+    only a stretch of it is taken apart into symbols at a time.
     """
 
-    def in_encoding(symbols: Column, encoding: Column) -> Column:
-        alphabet = mapped(encoding, ENCODINGS)
-        scores = let(alphabet, lambda own: _statistics(symbols, own))
+    def in_alphabet(symbols: Column, alphabet: Column) -> Column:
+        encoding = mapped(alphabet, {known: name for name, known in ENCODINGS.items()})
+        scores = _statistics(symbols, alphabet)
         judged = let(scores, lambda z: z.withField("p_value", _p_value(z, F.length(symbols), F.length(alphabet))))
-        return F.when(encoding.isNotNull(), judged.withField("encoding", encoding))
+        return F.when(alphabet.isNotNull(), judged.withField("encoding", encoding))
 
     def tested(symbols: Column) -> Column:
-        fits = ((symbols.rlike(rf"^[{re.escape(alphabet)}]++\z"), name) for name, alphabet in ENCODINGS.items())
-        return let(first_match(fits), lambda encoding: in_encoding(symbols, encoding))
+        fits = ((symbols.rlike(rf"^[{re.escape(alphabet)}]++\z"), alphabet) for alphabet in ENCODINGS.values())
+        return let(first_match(fits), lambda alphabet: in_alphabet(symbols, alphabet))
 
     return let(F.translate(value, "-_", "+/"), tested)
 
 
 def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + F.coalesce(number, F.lit(0.0)))
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
 def _chi_squared_score(chi_squared: Column, base: Column) -> Column:
@@ -82,20 +85,24 @@ def _statistics(symbols: Column, alphabet: Column) -> Column:
     counts = F.transform(F.split(alphabet, ""), lambda symbol: length - F.octet_length(F.replace(symbols, symbol)))
     chi_squared = base / length * _total(F.transform(counts, lambda count: count * count)) - length
 
-    def with_neighbours(centred: Column) -> Column:
-        return F.transform(centred, lambda digit, place: digit * F.get(centred, place - 1))
+    def step(so_far: Column, digit: Column) -> Column:
+        product = so_far["last"] * digit
+        changes = so_far["changes"] + (product < 0.0).cast("double")
+        return F.struct(digit.alias("last"), changes.alias("changes"), (so_far["products"] + product).alias("products"))
 
-    def scores(products: Column) -> Column:
+    def tally(stretch: Column) -> Column:
+        centred = F.transform(F.split(stretch, ""), lambda symbol: F.position(symbol, alphabet) - (base + 1) / 2)
+        return F.aggregate(centred, F.struct(*map(F.lit(0.0).alias, ("last", "changes", "products"))), step)
+
+    def scores(tallies: Column) -> Column:
         # Each change of side starts a run, and happens with probability one half.
-        changes = F.size(F.filter(products, lambda product: product < 0))
         return F.struct(
             _chi_squared_score(chi_squared, base).alias("uniformity"),
-            ((2.0 * changes - (length - 1)) / F.sqrt(length - 1)).alias("runs"),
-            (_total(products) * 12 / (base * base - 1) / F.sqrt(length - 1)).alias("serial_correlation"),
+            ((2 * _total(tallies["changes"]) - (length - 1)) / F.sqrt(length - 1)).alias("runs"),
+            (_total(tallies["products"]) * 12 / (base * base - 1) / F.sqrt(length - 1)).alias("serial_correlation"),
         )
 
-    centred = F.transform(F.split(symbols, ""), lambda symbol: F.position(symbol, alphabet) - (base + 1) / 2)
-    return let(let(centred, with_neighbours), scores)
+    return let(F.transform(F.regexp_extract_all(symbols, F.lit(_STRETCH), 1), tally), scores)
 
 
 def _p_value(z: Column, length: Column, base: Column) -> Column:

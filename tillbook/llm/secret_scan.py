@@ -52,7 +52,8 @@ def discovery_levels(docs: DataFrame, false_discovery_rate: float = 0.05) -> dic
     and so repeated rows, count once; runs with equal p-values pass or fail together. A class in which nothing is
     discovered has no level, and an empty table has none at all.
     """
-    runs = docs.select(F.explode(F.flatten(_candidates(F.col("text")))["value"]).alias("value"))
+    candidates = F.transform(_matches(F.col("text"), _RUN), lambda run: F.concat(F.array(run), _parts(run)))
+    runs = docs.select(F.explode(F.flatten(candidates)["value"]).alias("value"))
     tested = with_fields_of(runs, _tested(F.col("value"))).select("stratum", "p_value", F.xxhash64("value")).distinct()
     # There are a few hundred strata at the most, each with a few hundred p-values.
     stratum = Window.partitionBy("stratum")
@@ -108,14 +109,9 @@ def _matches(text: Column, rule: Rule, offset: Column | int = 0) -> Column:
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), placed)
 
 
-def _candidates(text: Column) -> Column:
-    """For each run, a list of the run itself and then of its parts between signs."""
-
-    def with_parts(run: Column) -> Column:
-        parts = _matches(run["value"], _PART_OF_RUN, run["start"])
-        return F.concat(F.array(run), F.filter(parts, lambda part: part["value"] != run["value"]))
-
-    return F.transform(_matches(text, _RUN), with_parts)
+def _parts(run: Column) -> Column:
+    """The long parts between a run's signs; none if it has no sign."""
+    return F.filter(_matches(run["value"], _PART_OF_RUN, run["start"]), lambda part: part["value"] != run["value"])
 
 
 def _tested(value: Column) -> Column:
@@ -132,11 +128,12 @@ def _random_runs(text: Column, levels: Mapping[str, float]) -> Column:
     def if_random(span: Column) -> Column:
         def judged(test: Column) -> Column:
             level = mapped(test["stratum"], levels) if levels else F.lit(None)
-            return F.when(test["p_value"] <= level, span.withField("p_value", test["p_value"]))
+            return F.when(test["p_value"] <= level, F.array(span.withField("p_value", test["p_value"])))
 
         return let(_tested(span["value"]), judged)
 
-    def widest(judged: Column) -> Column:
-        return F.when(judged[0].isNotNull(), F.slice(judged, 1, 1)).otherwise(F.filter(judged, F.isnotnull))
+    def widest(run: Column) -> Column:
+        random_parts = F.filter(F.transform(_parts(run), if_random), F.isnotnull)
+        return F.coalesce(if_random(run), F.flatten(random_parts))
 
-    return F.flatten(F.transform(_candidates(text), lambda spans: let(F.transform(spans, if_random), widest)))
+    return F.flatten(F.transform(_matches(text, _RUN), widest))
