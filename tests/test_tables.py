@@ -14,6 +14,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 from tests.work import spoil
 from tillbook.days import DaySet
+from tillbook.sinks.folders import Folder
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
@@ -139,6 +140,42 @@ def test_an_index_of_keys_makes_up_for_loads_that_did_not_reach_it(warehouse, it
     assert table.load(items(a=2, c=2, d=2), "last") == LoadCounts(successful=1, skipped=2)
 
 
+def test_a_compacted_index_has_a_file_per_bucket_and_goes_on_without_the_old_one(warehouse, items, monkeypatch):
+    spec, many = replace(ITEMS, has_key_index=True), {f"k{number}": 1 for number in range(200)}
+    small, grown = (replace(warehouse, bucket_count=count).insert_only(spec) for count in (2, 4))
+    grown.index.compact()
+    for number, keys in enumerate([many, {"a": 1}, {"b": 1}]):
+        small.load(items(**keys), f"load {number}")
+
+    def append_and_stop(files, rows, append=Folder.append):
+        append(files, rows.limit(1))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "append", append_and_stop)
+        grown.index.compact()
+    assert (grown.index.buckets.count, grown.keys().count()) == (2, 202)
+
+    grown.index.compact()
+    assert small.index.buckets.count == len(small.keys().inputFiles()) == 4
+    assert spoil(f"{small.files.path}_index", "keys/*.parquet") and spoil(small.files.path, "*.parquet")
+    again = items(k7=2, b=2, c=2)
+    assert small.narrowed_to(again.select(small.key)).load(again, "last") == LoadCounts(successful=1, skipped=2)
+    assert small.keys().count() == 203
+
+
+def test_compaction_adds_buckets_as_the_store_grows_and_never_takes_any_away(warehouse, items):
+    spec = replace(ITEMS, bucketed_by=ITEMS.key[0])
+    small, grown = (replace(warehouse, bucket_count=count).revised(spec) for count in (2, 16))
+    small.seed(items(a=1, b=1, c=1))
+    small.merge(items(a=2))
+    for table, value in ((grown, 3), (small, 4)):
+        table.compact()
+        small.merge(items(b=value))
+        assert small.base.files.buckets.count == small.changes.buckets.count == 16
+        assert rows_of(small.read(matching=items(a=0, b=0, c=0).select(small.key))) == [("a", 2), ("b", value), ("c", 1)]
+
+
 def test_the_rows_of_some_days_come_from_their_months_and_follow_moves(spark, warehouse):
     spec = TableSpec("dated", "key int, day date", key=("key",), dated_by="day")
     table, (march, june, october) = warehouse.revised(spec), (date(2025, month, 9) for month in (3, 6, 10))

@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--shop-id", type=int, help="fulfilment shop (default: the one listed first)")
     writes.add_argument("--shop-domain", default=DEFAULT_SHOP_DOMAIN, help="goes into session ids")
     writes.add_argument("--run-id", help="give the same id again to resume a run that was stopped")
-    writes.add_argument("--buckets", type=int, help="for lookup tables that are new (default: by the raw data's size)")
+    writes.add_argument("--buckets", type=int, help="for new or compacted lookup tables (default: by the raw size)")
     costs = writes.add_argument_group("cost of goods in the daily KPIs")
     costs.add_argument("--no-cost-shipping", dest="cost_shipping", action="store_false", help="count products only")
     costs.add_argument("--cost-tax", action="store_true", help="without shipping, still count the tax")
@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("responses", help="folder of JSON Lines files")
     command.set_defaults(action=_update)
 
-    command = commands.add_parser("compact", parents=[writes], help="fold the batch jobs' revisions into their tables")
+    command = commands.add_parser("compact", parents=[writes], help="fold revisions away and re-sort the lookup tables")
     command.set_defaults(action=_compact)
 
     command = commands.add_parser("stream", parents=[writes], help="follow raw tables as their files arrive")
@@ -185,6 +185,7 @@ def _compact(run: Run, options: argparse.Namespace) -> int:
     for spec in layout.REVISED_TABLES:
         run.warehouse.revised(spec).compact()
     CustomerHistory(run.warehouse).compact()
+    run.warehouse.insert_only(layout.SESSION_FACTS).index.compact()
     return 0
 
 

@@ -114,7 +114,7 @@ def load_order_facts(run: Run) -> LoadCounts:
 def load_session_facts(run: Run) -> LoadCounts:
     """Store one attributed session for each of the days' orders, and enter the new ones in the index of keys."""
     counts = SESSION_FACTS.load(run)
-    run.warehouse.insert_only(layout.SESSION_FACTS).update_index()
+    run.warehouse.insert_only(layout.SESSION_FACTS).index.update()
     return counts
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -45,6 +45,14 @@ class Buckets:
     def _record(self) -> str:
         return f"{self.table_path}/_buckets"
 
+    def of_generation(self, folder: str) -> Buckets:
+        """The buckets of one of the table's generations, which may have a count of its own on record."""
+        return self if folder == self.table_path else replace(self, table_path=folder, count_if_new=self.count)
+
+    def succeeding(self, earlier: Buckets, folder: str) -> Buckets:
+        """The buckets of a new generation: as many as a new table would get, but no fewer than there were."""
+        return replace(self, table_path=folder, count_if_new=max(earlier.count, self.count_if_new))
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """The rows with one partition for each bucket."""
         return rows.repartition(self.count, self.column)

@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.days import DayRange
-from tillbook.files import exists, names_in
 from tillbook.functions.text import is_present
 from tillbook.operators.copies import last_per_key
 from tillbook.sinks.buckets import MIN_BUCKETS, Buckets
 from tillbook.sinks.folders import Folder, Wanted
-from tillbook.sinks.intake import new_rows
+from tillbook.sinks.generations import GENERATION, Generations
+from tillbook.sinks.index import KeyIndex
 
 LOAD_ID = "load_id"
 REVISION = "revision"
 REMOVED = "removed"
 
-_GENERATION = "generation-"
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -83,15 +81,13 @@ class InsertOnlyTable:
 
     files: Folder
     key: list[str]
-    index: Folder | None = None
+    index: KeyIndex | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, spec: TableSpec, bucket_count: int = MIN_BUCKETS) -> InsertOnlyTable:
         files, index = spec.folder(spark, path, f"{LOAD_ID} string", spec.buckets(spark, path, bucket_count)), None
         if spec.has_key_index:
-            columns = StructType([files.schema[name] for name in (*spec.key, LOAD_ID)])
-            buckets = Buckets(spark, f"{path}_index", spec.key[0], bucket_count)
-            index = Folder(spark, f"{buckets.table_path}/keys", columns, buckets=buckets)
+            index = KeyIndex(files, (*spec.key, LOAD_ID), Buckets(spark, f"{path}_index", spec.key[0], bucket_count))
         return cls(files, list(spec.key), index)
 
     def narrowed_to(self, keys: DataFrame) -> InsertOnlyTable:
@@ -106,16 +102,8 @@ class InsertOnlyTable:
         return replace(self.files, days=days).read().drop(LOAD_ID)
 
     def keys(self) -> DataFrame:
-        """The key and load of each row. An index first takes in the files that it lacks, whoever wrote them."""
-        if self.index is None:
-            return self.files.read().select(*self.key, LOAD_ID)
-        self.update_index()
-        return replace(self.index, wanted=self.files.wanted).read()
-
-    def update_index(self) -> None:
-        with new_rows(replace(self.files, wanted=None), f"{self.index.buckets.table_path}/entered") as rows:
-            if rows is not None:
-                self.index.append(self.index.arranged(rows))
+        """The key and load of each row, from the index if there is one."""
+        return self.index.read(self.files.wanted) if self.index else self.files.read().select(*self.key, LOAD_ID)
 
     def written_by(self, load_id: str) -> DataFrame:
         return self.files.read().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
@@ -182,18 +170,16 @@ class RevisedTable:
 
     @property
     def base(self) -> InsertOnlyTable:
-        files = self.spec.folder(self.spark, f"{self._folder_in_force()}/base", f"{LOAD_ID} string", self.buckets)
-        return InsertOnlyTable(files, self.key)
+        return InsertOnlyTable(self._files("base", f"{LOAD_ID} string"), self.key)
 
     @property
     def changes(self) -> Folder:
-        marks = f"{REVISION} bigint, {REMOVED} boolean"
-        return self.spec.folder(self.spark, f"{self._folder_in_force()}/changes", marks, self.buckets)
+        return self._files("changes", f"{REVISION} bigint, {REMOVED} boolean")
 
     @property
     def is_seeded(self) -> bool:
         """Whether a seeding has run to its end."""
-        return self._has_base(self._folder_in_force())
+        return self._generations.is_complete(self._generations.in_force())
 
     def seed(self, rows: DataFrame) -> LoadCounts:
         """Write the starting rows. Keys that the base already has are left alone."""
@@ -237,7 +223,7 @@ class RevisedTable:
     def followed(self) -> DataFrame:
         """The stream of all generations' changes. Those that a compaction carries over come twice."""
         reader = self.spark.readStream.schema(self.changes.schema)
-        return reader.parquet(f"{self.path}/{{changes,{_GENERATION}*/changes}}")
+        return reader.parquet(f"{self.path}/{{changes,{GENERATION}*/changes}}")
 
     def _in_force(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed = last_per_key(changes, self.key, [REVISION]).where(~F.col(REMOVED)).drop(REVISION, REMOVED)
@@ -247,13 +233,14 @@ class RevisedTable:
         """Start a new generation whose base holds the revisions ``before`` one that a stream may still replay.
 
         The last revision always stays a change, so that the numbering goes on. Earlier generations are left as
-        they are, and may be archived.
+        they are, and may be archived. A bucketed table gets more buckets if a new one would.
         """
         if (last := self._last_revision()) is None:
             return
         before = last if before is None else min(before, last)
-        number = max((int(folder.rpartition("-")[2]) for folder in self._generations()), default=0) + 1
-        successor = replace(self, path=f"{self.path}/{_GENERATION}{number:06}")
+        path = self._generations.unused()
+        buckets = self.buckets.succeeding(self.changes.buckets, path) if self.buckets else None
+        successor = replace(self, path=path, buckets=buckets)
         successor.changes.append(successor.changes.arranged(self.changes.read().where(F.col(REVISION) >= before)))
         successor.seed(self.read(before))
 
@@ -261,14 +248,14 @@ class RevisedTable:
         changes = self.changes
         return changes.read().agg(F.max(REVISION)).first()[0] if changes.exists() else None
 
-    def _generations(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path) if name.startswith(_GENERATION)]
-
-    def _has_base(self, folder: str) -> bool:
-        return exists(self.spark, f"{folder}/base/_SUCCESS")
+    @property
+    def _generations(self) -> Generations:
+        return Generations(self.spark, self.path, "base")
 
-    def _folder_in_force(self) -> str:
-        return next(filter(self._has_base, reversed(self._generations())), self.path)
+    def _files(self, name: str, bookkeeping: str) -> Folder:
+        folder = self._generations.in_force()
+        buckets = self.buckets.of_generation(folder) if self.buckets else None
+        return self.spec.folder(self.spark, f"{folder}/{name}", bookkeeping, buckets)
 
 
 @dataclass(frozen=True)
