@@ -108,7 +108,7 @@ def _part_starts(turns: DataFrame, render: Callable[[Column, Column], Column]) -
     part = ["conversation", "part"]
     long = materialize(turns.where("part = 1").select("conversation").distinct())
     if not (n_long := long.count()):
-        return turns.select(*part, F.col("participant").alias("perspective"), F.col("part").alias("part_start")).limit(0)
+        return turns.select(*part, "participant", "part").toDF(*part, "perspective", "part_start").limit(0)
     spoken = materialize(
         turns.join(join_side(long, n_long), "conversation", "semi")
         .groupBy(*part, F.col("participant").alias("perspective"))
