@@ -38,7 +38,7 @@ def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
     table = run.warehouse.revised(layout.DAILY_KPIS)
     is_retried = F.col("gross_sales") <= 0 if dates is None else F.col("date").isin(list(dates))
     known = known_kpis(run).where(is_retried)
-    retried_dates, *_ = concurrently(run.spark, lambda: dates_in(known), lambda: _take_in_pages(run), run.history)
+    retried_dates, _ = concurrently(run.spark, lambda: dates_in(known), lambda: _take_in_pages(run))
     if not retried_dates:
         return
     run = replace(run, days=DaySet.of(retried_dates))
