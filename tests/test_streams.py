@@ -13,8 +13,9 @@ from tests.compare import assert_same_rows, rows_of, stated, texts_of
 from tillbook.jobs.run import Run
 from tillbook.operators.copies import arrival_batches
 from tillbook.sinks import layout
-from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, RememberingStream, SessionStream
+from tillbook.streaming.facts import FulfilmentStream, OrderStream, PayoutStream, SessionStream
 from tillbook.streaming.health import FetchAlertStream
+from tillbook.streaming.memory import RememberingJob
 from tillbook.streaming.replay import replay
 from tillbook.streaming.sales import LATE_COPIES, ClosedDayStream, LiveSalesStream
 from tillbook.streaming.watch import FulfilmentWatch
@@ -50,7 +51,7 @@ def run_with_a_crash(job_type, raw):
     first_process.start().awaitTermination()
     deliver(1)
     # A stream that remembers has spent one micro-batch on bringing its state up to date.
-    number = 2 if issubclass(job_type, RememberingStream) else 1
+    number = 2 if issubclass(job_type, RememberingJob) else 1
     with pytest.raises(StreamingQueryException, match=f"lost before batch {number}"):
         first_process.start(alongside=crash).awaitTermination()
     second_process.start().awaitTermination()

@@ -173,7 +173,8 @@ def test_compaction_adds_buckets_as_the_store_grows_and_never_takes_any_away(war
         table.compact()
         small.merge(items(b=value))
         assert small.base.files.buckets.count == small.changes.buckets.count == 16
-        assert rows_of(small.read(matching=items(a=0, b=0, c=0).select(small.key))) == [("a", 2), ("b", value), ("c", 1)]
+        found = small.read(matching=items(a=0, b=0, c=0).select(small.key))
+        assert rows_of(found) == [("a", 2), ("b", value), ("c", 1)]
 
 
 def test_the_rows_of_some_days_come_from_their_months_and_follow_moves(spark, warehouse):

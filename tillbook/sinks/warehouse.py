@@ -20,7 +20,8 @@ logger = logging.getLogger(__name__)
 class Warehouse:
     """A folder with one sub-folder per table of ``tillbook.sinks.layout``.
 
-    A bucketed table that is new gets ``bucket_count`` buckets; one that exists keeps the number it has on record.
+    A bucketed table that is new gets ``bucket_count`` buckets. One that exists keeps the number it has on record, until
+    a compaction raises it to ``bucket_count``.
     """
 
     spark: SparkSession

@@ -223,7 +223,8 @@ def _moved_visits(stored: DataFrame, bookings: DataFrame) -> DataFrame:
         .union(bookings.select("customer_id", "date", "order_count", F.lit(0)))
         .groupBy("customer_id", "date")
         .agg(*summed("order_count", "earlier_count"))
-        .withColumns({name: after - before for name, before, after in moves} | {"first_date": first_day("order_count")})
+        .withColumns({name: after - before for name, before, after in moves})
+        .withColumn("first_date", first_day("order_count"))
     )
 
 
