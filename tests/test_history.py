@@ -10,6 +10,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, in_parts, order, response, utc
 from tests.compare import assert_same_rows, rows_of, texts_of
@@ -19,7 +20,8 @@ from tillbook.jobs import exports, facts, ingest, kpis, nightly
 from tillbook.jobs.history import CustomerHistory
 from tillbook.jobs.run import Run
 from tillbook.sinks import layout, reports
-from tillbook.sinks.tables import RevisedTable
+from tillbook.sinks.folders import Wanted
+from tillbook.sinks.tables import RevisedTable, TableSpec
 from tillbook.sinks.warehouse import Warehouse
 
 DAY = DayRange.parse("2025-08-06")
@@ -119,3 +121,42 @@ def test_a_night_shuffles_only_its_own_rows_and_exports_only_its_own_month(spark
     assert exports.export_table(night, layout.SESSION_FACTS, reports.SESSION_REPORT).successful == 1000
     again = exports.export_table(replace(night, run_id="again"), layout.SESSION_FACTS, reports.SESSION_REPORT)
     assert again.skipped == 1000
+
+
+def places(ids, fetch_seq: int, day: str):
+    """A copy of each order, placed at noon on the day by the customer with the same id."""
+    version = F.lit(False), F.lit(fetch_seq).cast("bigint"), F.lit(0)
+    copies = ids.select("id", *version, "id", F.lit(utc(f"{day} 12:00")), F.lit(day).cast("date"))
+    return copies.toDF(*layout.ORDER_PLACES.schema.names)
+
+
+def test_late_edits_of_old_orders_read_the_same_after_ten_times_the_history(spark):
+    costs = []
+    for n_old in (100_000, 1_000_000):
+        history = CustomerHistory(replace(Warehouse.empty(spark), bucket_count=2))
+        history.update(places(spark.range(1, n_old + 1), 1, "2025-01-10"))
+        tonight = spark.range(n_old + 1, n_old + 1001).union(spark.range(7, n_old, n_old // 10))
+        with measured(spark) as work:
+            history.update(places(tonight, 2, "2025-08-06"))
+            first_days = history.first_orders(tonight.toDF("customer_id")).groupBy("business_date").count()
+            assert texts_of(first_days, "business_date", "count") == ["2025-08-06 1010"]
+        costs.append(work.rows_read)
+    assert 0 < costs[1] < 1.2 * costs[0]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [None, -(2**63), -5, *range(1000, 1200), 2**63 - 1],
+        [7] * 200,
+        random.Random(5).sample(range(-5000, 5000), 150),
+        [10_000 * cluster + n for cluster in range(100) for n in range(3)],
+    ],
+    ids=["extremes", "one value", "scattered", "more clusters than ranges"],
+)
+def test_the_ranges_of_a_lookup_lose_no_key(spark, values):
+    wanted, present = frame(spark, "id bigint", [(value,) for value in values]), set(values) - {None}
+    table = Warehouse.empty(spark).insert_only(TableSpec("numbers", "id bigint", ("id",), bucketed_by="id"))
+    table.load(frame(spark, "id bigint", [(value,) for value in present | set(range(-2000, 2000))]), "first")
+    assert rows_of(table.narrowed_to(wanted).read()) == [(value,) for value in sorted(present)]
+    assert 0 < len(Wanted(wanted).ranges) <= 64

@@ -21,6 +21,8 @@ MIN_BUCKETS = 8
 _MAX_BUCKETS = 2**16
 # Bucketed tables are narrow: this much raw data fills a bucket with a few hundred megabytes at the most.
 _RAW_BYTES_PER_BUCKET = 2**31
+# A lookup reads at least the Parquet page that holds its key, which by default has 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1024}
 
 
 def bucket_count_for(raw_bytes: int) -> int:
@@ -65,7 +67,7 @@ class Buckets:
         """Add sorted files to the buckets that the rows fall into: one to each, if the rows are ``aligned``."""
         if not files.names_in(self.spark, self._record):
             files.write_new(self.spark, f"{self._record}/{self.count_if_new}", b"")
-        with self._declared(folder, rows.schema, options) as name:
+        with self._declared(folder, rows.schema, {**_SMALL_PAGES, **options}) as name:
             rows.write.bucketBy(self.count, self.column).sortBy(self.column).saveAsTable(name, "parquet", "append")
 
     @contextmanager

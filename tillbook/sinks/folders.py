@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import heapq
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillbook.days import ALL_DAYS, DayRange
 from tillbook.files import exists
@@ -19,6 +21,8 @@ from tillbook.sinks.buckets import Buckets
 MONTH = "month"
 
 _MAX_LISTED_KEYS = 100
+_MAX_KEY_RANGES = 64
+_KEY_BIN_BITS = 12
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -47,12 +51,39 @@ class Wanted:
     def _listed(self) -> list[object]:
         return [value for (value,) in self.keys.dropna().collect()]
 
+    @cached_property
+    def ranges(self) -> list[tuple[int, int]]:
+        """A few ranges, ends included, that hold all of an integer key's values and leave the widest gaps out.
+
+        The values are put into a few thousand bins, of which only the ends are collected.
+        """
+        lowest, highest, count, _ = self.extent
+        if not count:
+            return []
+        key, shift = F.col(self.column).cast("bigint"), max((highest - lowest).bit_length() - _KEY_BIN_BITS, 0)
+        binned = self.keys.dropna().groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
+        numbers, firsts, lasts = zip(*sorted(binned.collect()), strict=True)
+        after_gaps = (place for place in range(1, len(numbers)) if numbers[place] > numbers[place - 1] + 1)
+        cuts = heapq.nlargest(_MAX_KEY_RANGES - 1, after_gaps, key=lambda place: firsts[place] - lasts[place - 1])
+        return [(firsts[start], lasts[end - 1]) for start, end in pairwise([0, *sorted(cuts), len(numbers)])]
+
+    @cached_property
+    def _is_near(self) -> Column:
+        """The ``ranges`` as a filter, or the one from the lowest value to the highest if they leave little of it out."""
+        lowest, highest, *_ = self.extent
+        if isinstance(self.keys.schema[0].dataType, IntegralType):
+            if 2 * sum(last - first for first, last in self.ranges) < highest - lowest:
+                key = f"`{self.column}`"
+                return F.expr(" OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for first, last in self.ranges))
+        return F.col(self.column).between(lowest, highest)
+
     def among(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """The rows with a wanted value.
 
         The values' range goes to the file scan, which skips most of the history where keys rise with time. If
         the values are few enough to broadcast, the history is not shuffled either. If it lies in ``buckets`` by their
-        column, it never is: the values go to their buckets, and a handful of them open no others.
+        column, it never is: the values go to their buckets, and a handful of them open no others. Buckets are sorted,
+        so their scan gets several ``ranges``: a late edit of an old record costs its own page, not all that follow it.
         """
         lowest, highest, count, size = self.extent
         is_bucket_key = buckets is not None and buckets.column == self.column
@@ -63,7 +94,7 @@ class Wanted:
             keys = F.broadcast(keys)
         else:
             keys = buckets.aligned(keys.distinct()) if is_bucket_key else keys.distinct()
-        in_range = rows.where(F.col(self.column).between(lowest, highest))
+        in_range = rows.where(self._is_near if is_bucket_key else F.col(self.column).between(lowest, highest))
         return in_range.join(keys, self.column, "left_semi").select(rows.columns)
 
 

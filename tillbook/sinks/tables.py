@@ -201,7 +201,10 @@ class RevisedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows in force now, or ``before`` a revision; only those ``matching`` values of a key column, if given."""
         wanted = None if matching is None else Wanted(matching)
-        base, changes = (replace(files, wanted=wanted).read() for files in (self.base.files, self.changes))
+        base, changed = replace(self.base.files, wanted=wanted).read(), replace(self.changes, wanted=wanted)
+        if not changed.exists():
+            return base.drop(LOAD_ID)
+        changes = changed.read()
         return self._in_force(base, changes if before is None else changes.where(F.col(REVISION) < before))
 
     def on_days(self, days: DayRange) -> DataFrame:
