@@ -20,7 +20,7 @@ from tests.llm.texts import documents, odd_rows, prose, runs_python, with_clashi
 from tillbook.llm import queries
 from tillbook.llm.corpus import read_table
 from tillbook.llm.randomness import ENCODINGS, battery
-from tillbook.llm.secret_scan import discovery_levels, with_secrets
+from tillbook.llm.secret_scan import discovery_levels, with_secrets, with_secrets_masked
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 WORDS = """account address buffer change column config default delete element factory filter handler header index item
@@ -86,6 +86,12 @@ def plain_spans(texts: list[str]) -> dict[str, list[tuple[str, int, int]]]:
     return spans
 
 
+def plain_masked(text: str | None, spans: list[tuple[int, int]] | None, marker: str) -> str | None:
+    hidden = {place for start, end in spans or [] for place in range(start, end)}
+    runs = groupby(enumerate(text or ""), lambda each: each[0] in hidden)
+    return text and "".join(marker if is_hidden else "".join(symbol for _, symbol in run) for is_hidden, run in runs)
+
+
 def found_in(spark, texts: list[str]) -> set[str]:
     docs = documents(spark, list(enumerate(texts)))
     rows = with_secrets(docs, discovery_levels(docs)).collect()
@@ -164,6 +170,29 @@ def test_the_company_of_a_key_decides_and_copies_count_once(spark):
     assert doubtful not in found_in(spark, [doubtful] * 500 + half_random[:20])
 
 
+def test_masking_hides_just_the_spans_however_they_overlap(spark):
+    draw, cases = random.Random(1), [(None, []), ("", []), ("no spans", None), ("whole", [(0, 5)])]
+    for length in [*range(1, 40), 300_000]:
+        starts = draw.choices(range(length), k=1 + length // 6)
+        spans = [(start, min(start + draw.randint(1, 8), length)) for start in starts]
+        cases.append(("".join(draw.choices("aé東👩\ufeff\ufffe\x00 ", k=length)), spans))
+    columns = "doc_id int, text string, secrets array<struct<start int, end int>>"
+    scanned = spark.createDataFrame([(number, *case) for number, case in enumerate(cases)], columns)
+    masked = rows_of(with_secrets_masked(scanned, "$1"), "doc_id", "text")
+    assert dict(masked) == {number: plain_masked(*case, "$1") for number, case in enumerate(cases)}
+    assert with_secrets_masked(scanned.limit(0)).collect() == []
+
+
+def test_a_scan_s_secrets_are_masked_and_clean_texts_stay(spark):
+    leak = f"é token={key(1, 'hex', 40)} and {key(2, 'base62', 64)}."
+    clean = [(doc_id, text) for doc_id, text in odd_rows() if not plain_base(text or "")]
+    docs = with_clashing_columns(documents(spark, [*clean, (100, leak)]), "start", "length")
+    masked = with_secrets_masked(with_secrets(docs, discovery_levels(docs)))
+    expected = [*clean, (100, "é token=[SECRET] and [SECRET].")]
+    assert Counter(rows_of(masked, "doc_id", "text", "length")) == Counter((*row, "mine") for row in expected)
+    assert not runs_python(masked)
+
+
 def test_the_nested_functions_stay_well_within_the_100_passes_of_the_analyzer(spark, set_conf):
     set_conf("spark.sql.analyzer.maxIterations", 90)
     assert "secrets" in with_secrets(frame(spark, "text string", []), {"hex from 32": 0.01}).columns

@@ -11,6 +11,7 @@ Only built-in functions are used, and texts are not shuffled.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -41,6 +42,7 @@ RULES = {
 }
 
 _PLAINLY_ORDINARY = 0.8
+_CODE_POINT_BYTES = 4
 _RUN = Rule(f"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}")
 _PART_OF_RUN = Rule(f"[A-Za-z0-9]{{{MIN_RANDOM_LENGTH},}}")
 
@@ -89,6 +91,35 @@ def with_secrets(docs: DataFrame, levels: Mapping[str, float], rules: Mapping[st
     return with_fields_of(docs, _struct(secrets=ordered["secret"]))
 
 
+def with_secrets_masked(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
+    """Put the ``marker`` in place of the ``secrets`` of each ``text``, once for spans that overlap or touch.
+
+    Nothing else changes, so the spans go on referring to the original text; filter them first to spare some kinds.
+    Null and empty texts stay as they are, as do those whose spans are null. The time for a very long text follows its
+    length, however many secrets it has. Repeated rows get equal results, and an empty table stays empty.
+    """
+    text, secrets = F.col("text"), F.col("secrets")
+    # With starts and ends sorted apart, no span covers what lies between the n-th end and the start after the n-th.
+    gaps = F.zip_with(
+        F.array_prepend(F.sort_array(secrets["end"]), 0),
+        F.array_append(F.sort_array(secrets["start"]), F.length(text)),
+        lambda start, end: _struct(start=start, length=end - start),
+    )
+    kept = F.filter(gaps, lambda gap, place: (gap["length"] > 0) | (place == 0) | (place == F.size(secrets)))
+
+    def pieces(code_points: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            cut = code_points.substr(gap["start"] * _CODE_POINT_BYTES + 1, gap["length"] * _CODE_POINT_BYTES)
+            # The decoder drops a leading byte order mark, which must not be one of the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
+
+        return F.transform(kept, piece)
+
+    # In UTF-8, each cut would have to count its way from the start of the text.
+    masked = F.array_join(let(F.encode(text, "UTF-32"), pieces), marker)
+    return scanned.withColumn("text", F.when(F.size(secrets) > 0, masked).otherwise(text))
+
+
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
