@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.texts import documents, lower_cased, odd_rows, prose, runs_python, with_clashing_columns
+from tests.work import measured
 from tillbook.llm import queries, resampling
 from tillbook.llm.corpus import read_table
-from tillbook.llm.resampling import Features, feature_gains, importance_sample, with_importance_weights
+from tillbook.llm.resampling import Features, drawn_documents, feature_gains, importance_sample, with_importance_weights
 
 TARGET = [prose(7, 200), "Which river is the longest?", None, ""]
 
@@ -76,6 +77,24 @@ def test_documents_like_the_target_are_drawn_first(spark):
     assert rows_of(sample.dropna(), "doc_id") == [(n,) for n in range(0, 100, 20)]
 
 
+def test_drawn_documents_keep_their_columns_and_are_not_shuffled(spark, target, tmp_path):
+    rows = [*odd_rows(), *((n, prose(n, n % 50)) for n in range(100, 300))]
+    with_clashing_columns(documents(spark, rows), "score", "n_words", "document").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    drawn = drawn_documents(docs, target, percent=30)
+    with measured(spark) as work:
+        found = drawn.collect()
+    expected = [doc_id for doc_id, *_, rank in plain_sample(rows, TARGET, 30) if rank]
+    assert expected and sorted(row.doc_id for row in found) == sorted(expected)
+    assert drawn.columns == docs.columns and set(found) <= set(docs.collect())
+    assert work.rows_shuffled == 0
+
+
+def test_repeats_of_the_last_drawn_document_all_stay_and_an_empty_table_has_none(spark, target):
+    assert drawn_documents(documents(spark, [(1, prose(1, 30))] * 20), target).count() == 20
+    assert drawn_documents(documents(spark, []), target).collect() == []
+
+
 def test_weights_keep_the_other_columns_and_need_no_python(spark, target):
     docs = with_clashing_columns(documents(spark, [(1, None), (2, "River, RIVER!")]), "weight")
     gains = feature_gains(docs, target)

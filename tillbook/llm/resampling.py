@@ -103,15 +103,11 @@ def importance_sample(
     part in the draw. Repeated rows are separate entrants with equal scores, of which as many are drawn as there is room
     for. Other columns are ignored, and an empty table stays empty.
     """
-    weighed = with_importance_weights(docs.select("doc_id", "text"), feature_gains(docs, target, features), features)
-    scored = weighed.drop("text").withColumn("score", F.col("weight") + _gumbel_noise(seed))
+    scored = _scored(docs.select("doc_id", "text"), feature_gains(docs, target, features), seed, features)
     # The number tells repeated rows apart, so that even they are spread over tasks. It is fixed once materialized.
     numbered = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    takes_part = (F.col("n_words") >= min_words) & F.isnotnull("score")
-    entrants = numbered.where(takes_part)
-    n_drawn = math.floor(Fraction(str(percent)) * entrants.count() / 100)
-    reaches_cutoff = takes_part & _among_highest(entrants, n_drawn)
+    n_drawn, reaches_cutoff = _draw(numbered, percent, min_words)
     order = [F.desc("score"), "doc_id", "n_words", "row"]
     ranked = with_running_totals(numbered.where(reaches_cutoff), [], order, rank=sum_of(F.lit(1)))
     return ranked.unionByName(numbered.where(~reaches_cutoff), allowMissingColumns=True).select(
@@ -119,6 +115,38 @@ def importance_sample(
     )
 
 
+def drawn_documents(
+    docs: DataFrame,
+    target: DataFrame,
+    percent: float = 10,
+    min_words: int = 20,
+    seed: int = 2024,
+    features: Features = Features(),
+) -> DataFrame:
+    """The documents that ``importance_sample`` draws, with their texts and all their other columns as they are.
+
+    Each is scored once more and held against the cutoff, so nothing is joined, ranked or shuffled. Odd rows fare as
+    they do there, except that rows with the id and the score of the last one drawn all stay.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    scored = _scored(whole, feature_gains(docs, target, features), seed, features)
+    _, reaches_cutoff = _draw(materialize(scored.select("doc_id", "n_words", "score")), percent, min_words)
+    return scored.where(reaches_cutoff).select("document.*")
+
+
+def _scored(docs: DataFrame, gains: Sequence[int], seed: int, features: Features) -> DataFrame:
+    weighed = with_importance_weights(docs, gains, features)
+    return weighed.drop("text").withColumn("score", F.col("weight") + _gumbel_noise(seed))
+
+
+def _draw(scores: DataFrame, percent: float, min_words: int) -> tuple[int, Column]:
+    """How many rows are drawn, and a filter for those that reach the cutoff."""
+    takes_part = (F.col("n_words") >= min_words) & F.isnotnull("score")
+    entrants = scores.where(takes_part)
+    n_drawn = math.floor(Fraction(str(percent)) * entrants.count() / 100)
+    return n_drawn, takes_part & _among_highest(entrants, n_drawn)
+
+
 def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2**32
