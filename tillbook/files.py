@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,6 +19,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark knows from having listed them."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what a folder holds; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

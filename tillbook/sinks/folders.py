@@ -2,102 +2,27 @@
 
 from __future__ import annotations
 
-import heapq
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from tillbook.days import ALL_DAYS, DayRange
-from tillbook.files import exists
+from tillbook.files import exists, scanned_bytes
 from tillbook.functions.times import month_of
 from tillbook.sinks.buckets import Buckets
+from tillbook.sinks.wanted import Wanted
 
 MONTH = "month"
 
-_MAX_LISTED_KEYS = 100
-_MAX_KEY_RANGES = 64
-_KEY_BIN_BITS = 12
-_MAX_BROADCAST_BYTES = 32 * 2**20
-_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
-
 # Names the folder in which a write stages its files. By default all writes share one, and a rerun
 # would publish the files that a killed run left there along with its own.
 _STAGING_ID = "mapreduce.job.application.attempt.id"
 
 
-@dataclass(frozen=True)
-class Wanted:
-    """The values of one key column that a batch asks about, as a DataFrame of just that column."""
-
-    keys: DataFrame
-
-    @cached_property
-    def column(self) -> str:
-        [name] = self.keys.columns
-        return name
-
-    @cached_property
-    def extent(self) -> Row:
-        size = F.sum(F.octet_length(F.col(self.column).cast("string")) + 16)
-        return self.keys.agg(F.min(self.column), F.max(self.column), F.count(self.column), size).first()
-
-    @cached_property
-    def _listed(self) -> list[object]:
-        return [value for (value,) in self.keys.dropna().collect()]
-
-    @cached_property
-    def ranges(self) -> list[tuple[int, int]]:
-        """A few ranges, ends included, that hold all of an integer key's values and leave the widest gaps out.
-
-        The values are put into a few thousand bins, of which only the ends are collected.
-        """
-        lowest, highest, count, _ = self.extent
-        if not count:
-            return []
-        key, shift = F.col(self.column).cast("bigint"), max((highest - lowest).bit_length() - _KEY_BIN_BITS, 0)
-        binned = self.keys.dropna().groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key))
-        numbers, firsts, lasts = zip(*sorted(binned.collect()), strict=True)
-        after_gaps = (place for place in range(1, len(numbers)) if numbers[place] > numbers[place - 1] + 1)
-        cuts = heapq.nlargest(_MAX_KEY_RANGES - 1, after_gaps, key=lambda place: firsts[place] - lasts[place - 1])
-        return [(firsts[start], lasts[end - 1]) for start, end in pairwise([0, *sorted(cuts), len(numbers)])]
-
-    @cached_property
-    def _is_near(self) -> Column:
-        """The ``ranges`` as a filter, or the one from the lowest value to the highest if they leave little of it out."""
-        lowest, highest, *_ = self.extent
-        if isinstance(self.keys.schema[0].dataType, IntegralType):
-            if 2 * sum(last - first for first, last in self.ranges) < highest - lowest:
-                key = f"`{self.column}`"
-                return F.expr(" OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for first, last in self.ranges))
-        return F.col(self.column).between(lowest, highest)
-
-    def among(self, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
-        """The rows with a wanted value.
-
-        The values' range goes to the file scan, which skips most of the history where keys rise with time. If
-        the values are few enough to broadcast, the history is not shuffled either. If it lies in ``buckets`` by their
-        column, it never is: the values go to their buckets, and a handful of them open no others. Buckets are sorted,
-        so their scan gets several ``ranges``: a late edit of an old record costs its own page, not all that follow it.
-        """
-        lowest, highest, count, size = self.extent
-        is_bucket_key = buckets is not None and buckets.column == self.column
-        if is_bucket_key and count <= _MAX_LISTED_KEYS:
-            return rows.where(F.col(self.column).isin(self._listed))
-        keys, broadcasts_are_off = self.keys.dropna(), rows.sparkSession.conf.get(_BROADCAST_SETTING) == "-1"
-        if (size or 0) <= _MAX_BROADCAST_BYTES and not broadcasts_are_off:
-            keys = F.broadcast(keys)
-        else:
-            keys = buckets.aligned(keys.distinct()) if is_bucket_key else keys.distinct()
-        in_range = rows.where(self._is_near if is_bucket_key else F.col(self.column).between(lowest, highest))
-        return in_range.join(keys, self.column, "left_semi").select(rows.columns)
-
-
 @dataclass(frozen=True)
 class Folder:
     """Files of one schema, in ``buckets`` or by month of ``dated_by``. A folder that does not exist is empty.
@@ -125,11 +50,12 @@ class Folder:
             rows = self.buckets.read(self.path, self.schema)
         else:
             rows = self.spark.read.load(self.path, self.file_format, self.schema)
+        file_bytes = scanned_bytes(rows) if self.wanted else 0
         if self.dated_by and self.days.bounded:
             in_months = F.col(MONTH).isin(self.days.months()) if MONTH in rows.columns else F.lit(True)
             rows = rows.where(in_months & self.days.covers(self.dated_by))
-        rows = rows.select(self.schema.names)
-        return self.wanted.among(rows, self.buckets) if self.wanted else rows
+        rows = self._own_columns(rows)
+        return self.wanted.among(rows, self.buckets, file_bytes) if self.wanted else rows
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in this schema, grouped by bucket or month so that files come out large; a heavy month is split."""
@@ -154,10 +80,13 @@ class Folder:
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The schema's columns, cast where their type differs. ``DataFrame.to`` would rebuild every struct."""
-        rows = rows.select(self.schema.names)
+        rows = self._own_columns(rows)
         casts = {
             column.name: F.col(column.name).cast(column.dataType)
             for column, (_, found) in zip(self.schema, rows.dtypes, strict=True)
             if found != column.dataType.simpleString()
         }
-        return rows.withColumns(casts)
+        return rows.withColumns(casts) if casts else rows
+
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows if rows.columns == self.schema.names else rows.select(self.schema.names)

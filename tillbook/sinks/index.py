@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillbook.sinks.buckets import Buckets
-from tillbook.sinks.folders import Folder, Wanted
+from tillbook.sinks.folders import Folder
 from tillbook.sinks.generations import Generations
 from tillbook.sinks.intake import new_rows
+from tillbook.sinks.wanted import Wanted
 
 _ENTERED = "entered"
 

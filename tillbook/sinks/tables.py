@@ -20,9 +20,10 @@ from tillbook.days import DayRange
 from tillbook.functions.text import is_present
 from tillbook.operators.copies import last_per_key
 from tillbook.sinks.buckets import MIN_BUCKETS, Buckets
-from tillbook.sinks.folders import Folder, Wanted
+from tillbook.sinks.folders import Folder
 from tillbook.sinks.generations import GENERATION, Generations
 from tillbook.sinks.index import KeyIndex
+from tillbook.sinks.wanted import Wanted
 
 LOAD_ID = "load_id"
 REVISION = "revision"

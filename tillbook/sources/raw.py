@@ -14,8 +14,9 @@ from tillbook.days import ALL_DAYS, DayRange
 from tillbook.functions.documents import tolerate_repeated_keys
 from tillbook.operators.fulfilment import Shop, choose_shop
 from tillbook.sinks import layout
-from tillbook.sinks.folders import Folder, Wanted
+from tillbook.sinks.folders import Folder
 from tillbook.sinks.tables import InsertOnlyTable
+from tillbook.sinks.wanted import Wanted
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources import ads, pages, rates
 from tillbook.sources.records import ORDERS, PAYOUTS, POSITION, PRINT_ORDERS, PRODUCTS, RecordKind
