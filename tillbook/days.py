@@ -7,9 +7,7 @@ from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,8 +103,9 @@ class DaySet(DayRange):
 
     def covers(self, date_column: str) -> Column:
         # The ranges are implied, but they are the part by which a file scan skips.
-        day = F.col(date_column)
-        return reduce(or_, (day.between(*stretch) for stretch in self.stretches())) & day.isin(*self.chosen)
+        day, listed = f"`{date_column}`", ", ".join(f"DATE '{chosen}'" for chosen in self.chosen)
+        ranges = " OR ".join(f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'" for first, last in self.stretches())
+        return F.expr(f"({ranges}) AND {day} IN ({listed})")
 
     def __str__(self) -> str:
         return ", ".join(map(str, self.chosen))

@@ -22,11 +22,17 @@ from tillbook.sources.responses import days_with_failed_fetch
 
 def judged_days(run: Run, failed_days: DataFrame | None = None) -> DataFrame:
     """Sales, customers, ads and cost of goods for each of the run's days, with the verdict on its sales."""
-    sales_days = with_verdict(daily_sales_and_customers(run.order_history(), run.days), failed_days=failed_days)
-    # Costs are dated as the service wrote them, which can differ from the business day.
-    is_near = PRINT_ORDERS.written_near(run.days, run.costs.time_field) if run.days.bounded else None
-    shop_orders = run.shop.only(run.current(PRINT_ORDERS, is_near))
-    return with_ads_and_costs(sales_days, run.raw.ad_days(), shop_orders, run.costs)
+
+    def cost_days() -> DataFrame:
+        # Costs are dated as the service wrote them, which can differ from the business day.
+        is_near = PRINT_ORDERS.written_near(run.days, run.costs.time_field) if run.days.bounded else None
+        days = run.costs.daily_costs(run.shop.only(run.current(PRINT_ORDERS, is_near)))
+        # A run over some days waits for the customer history, and adds its costs up meanwhile.
+        return materialize(days) if run.days.bounded else days
+
+    orders, *ads_and_costs = concurrently(run.spark, run.order_history, run.raw.ad_days, cost_days)
+    sales_days = with_verdict(daily_sales_and_customers(orders, run.days), failed_days=failed_days)
+    return with_ads_and_costs(sales_days, *ads_and_costs)
 
 
 def accepted_kpis(run: Run, judged: DataFrame, quotes: DataFrame | None = None) -> DataFrame:

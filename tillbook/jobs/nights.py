@@ -85,7 +85,7 @@ def _store_kpis(run: Run, orders: DataFrame, first_orders: DataFrame, print_spel
     sales_days = fill_empty_days(join_daily(sales_by_day(orders), hindsight.customers_by_night(first_orders)), run.days)
     ad_days = daily_ad_metrics(run.raw.table("ad_responses").where(hindsight.first_night() <= F.col("request_date")))
     shop_orders = run.shop.only(print_spells).where(hindsight.is_current_on(run.costs.date()))
-    judged = with_ads_and_costs(with_verdict(sales_days), ad_days, shop_orders, run.costs)
+    judged = with_ads_and_costs(with_verdict(sales_days), ad_days, run.costs.daily_costs(shop_orders))
     kpis.store_judged_days(run, judged, hindsight.quotes_by_night(all_quotes(run.raw.table("fx_responses"))))
     kpis.load_platform_metrics(run)
 

@@ -37,13 +37,17 @@ def restate_days(run: Run, dates: Collection[date] | None = None) -> None:
     """
     table = run.warehouse.revised(layout.DAILY_KPIS)
     is_retried = F.col("gross_sales") <= 0 if dates is None else F.col("date").isin(list(dates))
-    known = known_kpis(run).where(is_retried)
-    retried_dates, *_ = concurrently(run.spark, lambda: dates_in(known), lambda: _take_in_pages(run), run.history)
-    if not retried_dates:
+    if not (retried_dates := dates_in(known_kpis(run).where(is_retried))):
+        _take_in_pages(run)
         return
     run = replace(run, days=DaySet.of(retried_dates))
-    on_record = table.read().where(run.days.covers("date")).select("date", "origin", _figures().alias("stored"))
-    stored, recomputed = concurrently(run.spark, lambda: materialize(on_record), lambda: _recomputed(run))
+
+    def on_record() -> DataFrame:
+        _take_in_pages(run)
+        days = table.read().where(run.days.covers("date"))
+        return materialize(days.select("date", "origin", _figures().alias("stored")))
+
+    stored, recomputed = concurrently(run.spark, on_record, lambda: _recomputed(run))
     outcome = first_match([(~F.col("is_valid"), RETRY_FAILED), (_figures() == F.col("stored"), KEPT)], RESTATED)
     retried = materialize(
         join_daily(stored, recomputed)

@@ -11,7 +11,6 @@ from tillbook.functions.money import conversion_rate, money, money_sum, percent,
 from tillbook.functions.text import or_default
 from tillbook.operators.calendar import fill_empty_days, join_daily
 from tillbook.operators.exchange import with_exchange_rate
-from tillbook.operators.production import FULL_COST, CostRule
 from tillbook.operators.sales import summed
 
 
@@ -45,14 +44,11 @@ PLATFORM_METRICS = {
 _AD_MEASURES = ("ad_spend", "impressions", "ad_clicks", "ctr", "cpc", "roas")
 
 
-def with_ads_and_costs(
-    sales_days: DataFrame, ad_days: DataFrame, shop_orders: DataFrame, costs: CostRule = FULL_COST
-) -> DataFrame:
+def with_ads_and_costs(sales_days: DataFrame, ad_days: DataFrame, cost_days: DataFrame) -> DataFrame:
     """Add each day's ad results and cost of goods.
 
     Where either is missing it counts as 0, which overstates profit; ``has_ads`` and ``has_cogs`` tell.
     """
-    cost_days = costs.daily_costs(shop_orders)
     return join_daily(join_daily(sales_days, ad_days.select("date", *_AD_MEASURES)), cost_days).withColumns(
         {
             "has_ads": F.isnotnull("ad_spend"),

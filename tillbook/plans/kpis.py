@@ -13,6 +13,7 @@ from tillbook.jobs.exports import export_table
 from tillbook.jobs.ingest import ingest_all
 from tillbook.jobs.run import Run
 from tillbook.operators import kpis
+from tillbook.operators.production import FULL_COST
 from tillbook.operators.sales import accepted_days, daily_sales
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout, reports
@@ -69,8 +70,8 @@ def kpis_in_range(
 
 
 def _profit_days(raw: RawData) -> DataFrame:
-    shop_orders = raw.shop().only(raw.print_orders())
-    days = kpis.with_ads_and_costs(accepted_days(daily_sales(raw.orders())), raw.ad_days(), shop_orders)
+    cost_days = FULL_COST.daily_costs(raw.shop().only(raw.print_orders()))
+    days = kpis.with_ads_and_costs(accepted_days(daily_sales(raw.orders())), raw.ad_days(), cost_days)
     return kpis.with_profit(days, raw.quotes())
 
 
