@@ -59,15 +59,15 @@ def plain_battery(value: str) -> tuple:
     return *z, NormalDist().cdf(max(-8, min(8, margin))), encoding
 
 
-def plain_base(text: str) -> list[tuple[str, int, int]]:
+def plain_base(text: str, assign_group: int = 2) -> list[tuple[str, int, int]]:
     return [
-        *(("assign", *found.span(2)) for found in ASSIGN.finditer(text) if len(found[2]) >= 6),
+        *(("assign", *found.span(assign_group)) for found in ASSIGN.finditer(text) if len(found[2]) >= 6),
         *(("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20),
         *(("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24),
     ]
 
 
-def plain_spans(texts: list[str]) -> dict[str, list[tuple[str, int, int]]]:
+def plain_spans(texts: list[str], assign_group: int = 2) -> dict[str, list[tuple[str, int, int]]]:
     run, part = re.compile("[A-Za-z0-9+/_-]{20,}"), re.compile("[A-Za-z0-9]{20,}")
     strata, discovered, spans = defaultdict(list), set(), {}
     for value in {value for text in texts for pattern in (run, part) for value in pattern.findall(text)}:
@@ -78,7 +78,7 @@ def plain_spans(texts: list[str]) -> dict[str, list[tuple[str, int, int]]]:
         last = max((n for n, (p_value, _) in enumerate(tests, 1) if p_value <= 0.05 * n / len(tests)), default=0)
         discovered.update(value for _, value in tests[:last])
     for text in texts:
-        found = plain_base(text)
+        found = plain_base(text, assign_group)
         for whole in run.finditer(text):
             tried = [whole] if whole[0] in discovered else part.finditer(text, *whole.span())
             found += [("random", *each.span()) for each in tried if each[0] in discovered]
@@ -207,7 +207,7 @@ def test_an_empty_table(spark):
 def test_the_query_lists_and_digests_the_spans(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = rows_of(read_table(spark, folder, "documents"), "doc_id", "text")
-    spans = plain_spans([text for _, text in docs])
+    spans = plain_spans([text for _, text in docs], assign_group=0)
 
     def row(doc_id: int, found: list[tuple]) -> tuple:
         listed, kinds = [":".join(map(str, span)) for span in found], Counter(kind for kind, *_ in found)
@@ -216,3 +216,11 @@ def test_the_query_lists_and_digests_the_spans(spark, data_root):
 
     assert any(spans.values())
     assert rows_of(queries.secret_findings(spark, folder)) == [row(doc_id, spans[text]) for doc_id, text in docs]
+
+
+def test_the_query_reports_an_assignment_from_its_name_on_but_judges_it_by_its_value(spark, tmp_path):
+    text = f"👩 Token = '{'a' * 24}' password=short passwd:sixsix"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:52:65"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [(1, 2, 0, 1, digest, spans)]

@@ -150,7 +150,10 @@ def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds assigned passwords, access keys, long hexadecimal numbers and other random strings."""
+    """Where each document holds assigned passwords, access keys, long hexadecimal numbers and other random strings.
+
+    A rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -159,7 +162,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     docs = read_table(spark, data_dir, "documents")
-    return with_secrets(docs, discovery_levels(docs)).select(
+    rules = {kind: rule._replace(whole_match=True) for kind, rule in RULES.items()}
+    return with_secrets(docs, discovery_levels(docs), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),

@@ -27,11 +27,15 @@ MIN_RANDOM_LENGTH = 20
 
 
 class Rule(NamedTuple):
-    """A secret is the ``group`` with which a match of ``pattern`` ends, if that has ``min_length`` characters."""
+    """A secret is the ``group`` with which a match of ``pattern`` ends, if that has ``min_length`` characters.
+
+    With ``whole_match`` its span also covers what leads up to the group, such as the name that it is assigned to.
+    """
 
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value that is assigned to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -134,8 +138,9 @@ def _matches(text: Column, rule: Rule, offset: Column | int = 0) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        long_enough = F.filter(F.zip_with(values, ends, span), lambda one: one["end"] - one["start"] >= rule.min_length)
-        return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
+        spans = F.zip_with(matches if rule.whole_match else values, ends, span)
+        long_enough = F.zip_with(values, spans, lambda value, one: F.when(F.length(value) >= rule.min_length, one))
+        return F.when(F.size(matches) > 0, F.filter(long_enough, F.isnotnull)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), placed)
 
