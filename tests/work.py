@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     bytes_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -37,6 +38,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.bytes_read += stage.inputBytes()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
 def spoil(folder: str, pattern: str) -> int:

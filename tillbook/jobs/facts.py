@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts, payout_totals
 from tillbook.operators.sales import daily_order_summary
-from tillbook.operators.sessions import session_facts, session_id
+from tillbook.operators.selection import ADDRESS, Selection
+from tillbook.operators.sessions import session_facts, session_id, session_orders
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts, TableSpec
@@ -26,6 +28,9 @@ class Facts:
     """A fact table, the records it is built from, and the report whose pages count as stored rows.
 
     ``key`` gives the table's key for a typed copy, where that is not simply the record's id.
+
+    A backfill of a table with ``build_chosen`` settles on the records' outlines which facts are new, and builds just
+    those. Where records can share a key, ``one_per_key`` keeps one outline for each, and adds the key to it.
     """
 
     table: TableSpec
@@ -33,6 +38,8 @@ class Facts:
     build: Callable[[Run], DataFrame]
     report: str | None = None
     key: Callable[[Run], Column] | None = None
+    build_chosen: Callable[[Run, Selection], DataFrame] | None = None
+    one_per_key: Callable[[Run, DataFrame], DataFrame] | None = None
 
     def own(self, run: Run, copies: DataFrame) -> DataFrame:
         """The copies that are this table's business: those of the run's shop, where copies have one."""
@@ -56,11 +63,15 @@ class Facts:
 
     def load(self, run: Run) -> LoadCounts:
         """Build the facts of the run's days and store the new ones."""
-        counts, _ = concurrently(
-            run.spark,
-            lambda: self.store(run, self.build(run), run.records(self.source) if run.days.bounded else None),
-            lambda: run.quarantine(self.source),
-        )
+
+        def store() -> LoadCounts:
+            if run.days.bounded or self.build_chosen is None:
+                return self.store(run, self.build(run), run.records(self.source) if run.days.bounded else None)
+            outlines = self.own(run, run.outlines(self.source))
+            offers = self.one_per_key(run, outlines) if self.one_per_key else outlines
+            return self.store_missing(run, offers, partial(self.build_chosen, run), None)
+
+        counts, _ = concurrently(run.spark, store, lambda: run.quarantine(self.source))
         return counts
 
     def store(self, run: Run, facts: DataFrame, records: DataFrame | None) -> LoadCounts:
@@ -68,10 +79,21 @@ class Facts:
 
         If the ``records`` behind the facts are given, only their keys are looked up.
         """
+        return self._logged(run, records, lambda table: table.load(facts, run.run_id, self.stored_as_pages(run)))
+
+    def store_missing(
+        self, run: Run, offers: DataFrame, build: Callable[[Selection], DataFrame], records: DataFrame | None
+    ) -> LoadCounts:
+        """As ``store``, given one outline for each key. Facts are built only for the keys that are new."""
+        keys = offers.select(*(F.col(name).cast("string") for name in self.table.key), *ADDRESS)
+        paged = self.stored_as_pages(run)
+        return self._logged(run, records, lambda table: table.load_missing(keys, build, run.run_id, paged))
+
+    def _logged(self, run: Run, records: DataFrame | None, load: Callable[[InsertOnlyTable], LoadCounts]) -> LoadCounts:
         table = run.warehouse.insert_only(self.table) if records is None else self.table_for(run, records)
         loaded, rejected = concurrently(
             run.spark,
-            lambda: table.load(facts, run.run_id, self.stored_as_pages(run)),
+            lambda: load(table),
             lambda: self.own(run, run.quarantine(self.source)).select("fetch_seq").distinct().count(),
         )
         return run.warehouse.log_load(self.table.name, run.run_id, replace(loaded, failed=loaded.failed + rejected))
@@ -97,16 +119,39 @@ def _payout_facts(run: Run) -> DataFrame:
     return payout_facts(run.records(PAYOUTS), run.started_at)
 
 
-ORDER_FACTS = Facts(layout.ORDER_FACTS, ORDERS, _order_facts, report="orders")
-SESSION_FACTS = Facts(layout.SESSION_FACTS, ORDERS, _session_facts, key=lambda run: session_id(run.shop_domain))
-FULFILMENT_FACTS = Facts(layout.FULFILMENT_FACTS, PRINT_ORDERS, _fulfilment_facts, report="fulfilment")
+def _chosen_order_facts(run: Run, selection: Selection) -> DataFrame:
+    customer_types = selection.among(with_customer_type(run.outlines(ORDERS)))
+    return order_facts(run.in_full(ORDERS, selection), run.current(PRODUCTS), customer_types, by_day=True)
+
+
+def _chosen_session_facts(run: Run, selection: Selection) -> DataFrame:
+    return session_facts(run.in_full(ORDERS, selection), run.shop_domain, keep_lowest=())
+
+
+def _chosen_fulfilment_facts(run: Run, selection: Selection) -> DataFrame:
+    catalogue = run.raw.table("fulfilment_catalogue")
+    return fulfilment_facts(run.in_full(PRINT_ORDERS, selection), catalogue, run.shop, by_day=True)
+
+
+ORDER_FACTS = Facts(layout.ORDER_FACTS, ORDERS, _order_facts, report="orders", build_chosen=_chosen_order_facts)
+SESSION_FACTS = Facts(
+    layout.SESSION_FACTS,
+    ORDERS,
+    _session_facts,
+    key=lambda run: session_id(run.shop_domain),
+    build_chosen=_chosen_session_facts,
+    one_per_key=lambda run, orders: session_orders(orders, run.shop_domain),
+)
+FULFILMENT_FACTS = Facts(
+    layout.FULFILMENT_FACTS, PRINT_ORDERS, _fulfilment_facts, report="fulfilment", build_chosen=_chosen_fulfilment_facts
+)
 PAYOUT_FACTS = Facts(layout.PAYOUT_FACTS, PAYOUTS, _payout_facts, report="payouts")
 
 
 def load_order_facts(run: Run) -> LoadCounts:
     """Store the days' new orders, and bring each day's order count, revenue and average up to date."""
     summary = run.warehouse.revised(layout.DAILY_ORDER_SUMMARY)
-    days = daily_order_summary(run.records(ORDERS, reread=True))
+    days = daily_order_summary(run.records(ORDERS) if run.days.bounded else run.outlines(ORDERS))
     counts, _ = concurrently(run.spark, lambda: ORDER_FACTS.load(run), lambda: summary.merge(days))
     return counts
 

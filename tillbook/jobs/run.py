@@ -19,11 +19,12 @@ from tillbook.jobs.history import CustomerHistory
 from tillbook.operators.fulfilment import Shop
 from tillbook.operators.production import FULL_COST, CostRule
 from tillbook.operators.sales import ORDER_AMOUNTS
+from tillbook.operators.selection import ADDRESS, Selection
 from tillbook.operators.sessions import DEFAULT_SHOP_DOMAIN
 from tillbook.session import concurrently, materialize
 from tillbook.sinks.warehouse import Warehouse
 from tillbook.sources.raw import DataDir, RawData
-from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, RecordKind
+from tillbook.sources.records import MAX_DAY_SHIFT, ORDERS, PRINT_ORDERS, RecordKind
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,27 @@ class Run:
     def records(self, kind: RecordKind, reread: bool = False) -> DataFrame:
         """The current records of the run's days. If they are to be read more than once, they are screened once."""
         of_the_days = partial(self.raw.on_days, kind, self.days, self.warehouse)
-        if reread or self.days.bounded or (self.shares_orders and kind is ORDERS):
+        if reread or self.days.bounded:
             return self._once(kind.table, lambda: materialize(of_the_days()))
         return of_the_days()
 
+    def outline_columns(self, kind: RecordKind) -> list[str]:
+        """What it takes to add up orders or print orders by day, to choose among them, and to find them again."""
+        own = {ORDERS: ("customer_id", "created_at", *ORDER_AMOUNTS), PRINT_ORDERS: ("shop_id", *self.costs.inputs)}
+        return [kind.key, "business_date", *own[kind], *ADDRESS]
+
+    def outlines(self, kind: RecordKind) -> DataFrame:
+        """The ``outline_columns`` of the current records of all days, screened once."""
+
+        def screened() -> DataFrame:
+            return materialize(self.raw.addressed(kind, self.warehouse).select(self.outline_columns(kind)))
+
+        return self._once(f"outlines of {kind.table}", screened)
+
+    def in_full(self, kind: RecordKind, selection: Selection) -> DataFrame:
+        """The whole records behind some of the ``outlines``."""
+        return self.raw.chosen(kind, selection, self.warehouse)
+
     def history(self) -> CustomerHistory:
         """The warehouse's customer history, brought up to date."""
         history = CustomerHistory(self.warehouse)
@@ -85,7 +103,7 @@ class Run:
         """Customer, time and amounts of the days' orders; and, without amounts, these customers' first orders."""
         columns = ("order_id", "customer_id", "created_at", "business_date", *ORDER_AMOUNTS)
         if not self.days.bounded:
-            return self.records(ORDERS, reread).select(*columns)
+            return (self.outlines(ORDERS) if self.shares_orders else self.records(ORDERS, reread)).select(*columns)
         orders, history = concurrently(self.spark, lambda: self.records(ORDERS).select(*columns), self.history)
 
         def on_other_days() -> DataFrame:

@@ -12,6 +12,7 @@ from tillbook.functions.money import money
 from tillbook.functions.text import first_match, full_name, if_present, is_present, mapped, or_default, present_or
 from tillbook.functions.times import MICROS_PER_DAY, floor_div, micros_between, parse_time
 from tillbook.operators.products import order_categories
+from tillbook.operators.skew import join_in_order
 
 UNKNOWN = "Unknown"
 
@@ -125,13 +126,12 @@ def _fact_columns() -> list[Column | str]:
     ]
 
 
-def order_facts(orders: DataFrame, products: DataFrame, customer_types: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, products: DataFrame, customer_types: DataFrame, by_day: bool = False) -> DataFrame:
     """One fact row per order that has a ``customer_type``.
 
-    The types are passed in because they depend on more history than the orders at hand.
+    The types are passed in because they depend on more history than the orders at hand. ``by_day`` leaves the facts
+    grouped by day, ready to be written; the types must then have their order's ``business_date``.
     """
-    return (
-        orders.join(order_categories(orders, products), "order_id")
-        .join(customer_types.select("order_id", "customer_type"), "order_id")
-        .select(_fact_columns())
-    )
+    keys = ["business_date", "order_id"] if by_day else ["order_id"]
+    details = order_categories(orders, products).join(customer_types.select(*keys, "customer_type"), "order_id")
+    return (join_in_order(orders, details, keys) if by_day else orders.join(details, keys)).select(_fact_columns())

@@ -40,6 +40,12 @@ class CostRule:
         """The field of a raw print order that dates its cost."""
         return "created_at" if self.basis == CREATED else "sent_to_production_at"
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of a typed print order that its cost and the date of that follow from."""
+        dating = ("written_at",) if self.basis == CREATED else ("produced_at", "sent_to_production_at")
+        return ("cost_cents", "shipping_cost_cents", "tax_cents", *dating)
+
     def date(self) -> Column:
         return _cost_date(self.basis)
 

@@ -58,10 +58,23 @@ def _session_columns() -> list[Column | str]:
     ]
 
 
+def session_orders(
+    orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: Sequence[str] = ("order_id",)
+) -> DataFrame:
+    """The order that stands for each ``session_id``: of those that give the same, the one lowest in ``keep_lowest``."""
+    return first_per_key(orders.select("*", session_id(shop_domain)), ["session_id"], keep_lowest)
+
+
 def session_facts(
     orders: DataFrame, shop_domain: str = DEFAULT_SHOP_DOMAIN, keep_lowest: Sequence[str] = ("order_id",)
 ) -> DataFrame:
-    """One row per session id. Of orders that give the same id, the one lowest in ``keep_lowest`` stays."""
+    """One row per session id. Of orders that give the same id, the one lowest in ``keep_lowest`` stays.
+
+    For orders that ``session_orders`` has chosen, leave ``keep_lowest`` empty: they are then not shuffled.
+    """
+    if not keep_lowest:
+        key = F.col("session_id") if "session_id" in orders.columns else session_id(shop_domain)
+        return with_channel(orders).select(key, *_session_columns())
     precedence = F.struct(*keep_lowest).alias("precedence")
     sessions = with_channel(orders).select(session_id(shop_domain), precedence, *_session_columns())
     return first_per_key(sessions, ["session_id"], ["precedence"]).drop("precedence")

@@ -58,6 +58,18 @@ def lookup(
     return rows.join(dimension, (stand_in == F.col(_MATCH)) & F.isnotnull(key), how).drop(_MATCH)
 
 
+def join_in_order(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables with one row per key, in partitions of similar size that follow the ``keys``.
+
+    One shuffle thus serves both the join and a write that is split by the first key. The borders come from a sample,
+    for which both sides are read once more.
+    """
+    packed = details.select(*keys, F.struct(*details.drop(*keys).columns).alias(_MATCH))
+    both = rows.unionByName(packed, allowMissingColumns=True).repartitionByRange(*keys)
+    paired = both.withColumn(_MATCH, F.lead(_MATCH).over(Window.partitionBy(*keys).orderBy(F.isnotnull(_MATCH))))
+    return paired.where(F.isnotnull(_MATCH)).select(*rows.columns, f"{_MATCH}.*")
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **folds: Fold) -> DataFrame:
     """Add aggregates over all rows with the same key; rows with a null key get nulls.
 

@@ -85,8 +85,8 @@ ENDPOINTS = {
 
 
 def write_response_files(responses: DataFrame, folder: str) -> None:
-    """Archive responses as JSON Lines. The body stays text, so a broken one still fills one line."""
-    responses.write.mode("append").options(**_FILE_OPTIONS).json(folder)
+    """Archive responses as gzipped JSON Lines. The body stays text, so a broken one still fills one line."""
+    responses.write.mode("append").options(**_FILE_OPTIONS).json(folder, compression="gzip")
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
