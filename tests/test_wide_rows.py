@@ -17,6 +17,7 @@ from tillbook.jobs.run import Run
 from tillbook.operators import selection
 from tillbook.operators.selection import Selection, with_address
 from tillbook.operators.skew import join_in_order
+from tillbook.plans import loads
 from tillbook.sinks import layout
 from tillbook.sinks.tables import LoadCounts
 
@@ -68,3 +69,10 @@ def test_a_load_after_an_ingest_moves_only_the_new_records(wide):
     assert 0 < work.bytes_shuffled < WIDE_BYTES / 10
     assert facts.load_order_facts(again) == LoadCounts(successful=1, skipped=RECORDS)
     assert texts_of(run.warehouse.read(layout.ORDER_FACTS), "total_revenue") == ["10.00"] * (RECORDS + 1)
+
+
+def test_night_after_night_shuffles_each_wide_field_once(wide):
+    with measured(wide.spark) as work:
+        counts = texts_of(loads.daily_run_sequence(wide.spark, wide.folder), "job_name", "row_count")
+    assert {f"{name}_facts {RECORDS}" for name in ("order", "session", "fulfilment")} <= set(counts)
+    assert 0 < work.bytes_shuffled < 2.5 * WIDE_BYTES

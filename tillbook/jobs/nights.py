@@ -20,12 +20,12 @@ from tillbook.operators import hindsight
 from tillbook.operators.calendar import fill_empty_days, join_daily
 from tillbook.operators.copies import first_per_key
 from tillbook.operators.customers import customer_type
-from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.kpis import with_ads_and_costs
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
 from tillbook.operators.sales import sales_by_day, with_verdict
-from tillbook.operators.sessions import session_facts
+from tillbook.operators.selection import Selection, with_address
+from tillbook.operators.sessions import session_orders
 from tillbook.operators.skew import lookup
 from tillbook.session import concurrently, materialize
 from tillbook.sinks import layout
@@ -45,8 +45,9 @@ def run_nights(run: Run) -> None:
     """Add what the nights of the run's days would have added. Take ranges in order; repeating one adds nothing."""
     if not run.days.bounded:
         raise ValueError("Name the first and the last night.")
-    spells = (partial(materialize, _spells(run, kind)) for kind in (ORDERS, PRINT_ORDERS, PAYOUTS))
-    order_spells, print_spells, payout_spells = concurrently(run.spark, *spells)
+    spells = (_outlined_spells(run, ORDERS), _outlined_spells(run, PRINT_ORDERS), _spells(run, PAYOUTS))
+    screenings = (partial(materialize, rows) for rows in spells)
+    order_spells, print_spells, payout_spells = concurrently(run.spark, *screenings)
     orders, prints, payouts = (
         hindsight.on_own_night(rows).where(run.days.covers("business_date"))
         for rows in (order_spells, run.shop.only(print_spells), payout_spells)
@@ -57,30 +58,41 @@ def run_nights(run: Run) -> None:
         first_per_key(rows, [kind.key], ["business_date"])
         for rows, kind in ((orders, ORDERS), (prints, PRINT_ORDERS), (payouts, PAYOUTS))
     )
-    labelled = lookup(new_orders, first_orders, ["customer_id", "business_date"])
-    products = hindsight.products_by_night(orders, _spells(run, PRODUCTS))
+    new_sessions = session_orders(orders, run.shop_domain, keep_lowest=["business_date", "order_id"])
     offered = {ORDER_FACTS: orders, SESSION_FACTS: orders, FULFILMENT_FACTS: prints, PAYOUT_FACTS: payouts}
-    built = {
-        ORDER_FACTS: order_facts(new_orders, products, labelled.withColumn("customer_type", customer_type())),
-        SESSION_FACTS: session_facts(orders, run.shop_domain, keep_lowest=["business_date", "order_id"]),
-        FULFILMENT_FACTS: fulfilment_facts(new_prints, run.raw.table("fulfilment_catalogue"), run.shop),
-        PAYOUT_FACTS: payout_facts(new_payouts, run.started_at),
+    outlined = {
+        ORDER_FACTS: (new_orders, partial(_order_facts, run, orders, first_orders)),
+        SESSION_FACTS: (new_sessions, partial(SESSION_FACTS.build_chosen, run)),
+        FULFILMENT_FACTS: (new_prints, partial(FULFILMENT_FACTS.build_chosen, run)),
     }
     concurrently(
         run.spark,
         lambda: _store_kpis(run, orders, first_orders, print_spells),
         lambda: kpis.quarantine_ad_responses(run),
-        *(partial(facts.store, run, built[facts], offered[facts]) for facts in built),
+        lambda: PAYOUT_FACTS.store(run, payout_facts(new_payouts, run.started_at), payouts),
+        *(partial(facts.store_missing, run, *outlined[facts], offered[facts]) for facts in outlined),
     )
     audits = (_audit(run, facts, rows) for facts, rows in offered.items())
     run.warehouse.insert_only(layout.NIGHT_AUDIT).load(reduce(DataFrame.unionByName, audits), run.run_id)
 
 
 def _spells(run: Run, kind: RecordKind) -> DataFrame:
-    seen = run.raw.copies(kind).where(hindsight.first_night() <= run.days.last)
+    seen = with_address(run.raw.copies(kind)).where(hindsight.first_night() <= run.days.last)
     return hindsight.with_spells(kind.usable(seen), kind.key)
 
 
+def _outlined_spells(run: Run, kind: RecordKind) -> DataFrame:
+    """The spells without the wide fields, which are read later, and only for the copies that are stored."""
+    return _spells(run, kind).select(*run.outline_columns(kind), "seen_from", "seen_until")
+
+
+def _order_facts(run: Run, outlines: DataFrame, first_orders: DataFrame, selection: Selection) -> DataFrame:
+    orders = run.in_full(ORDERS, selection)
+    labelled = lookup(selection.among(outlines), first_orders, ["customer_id", "business_date"])
+    products = hindsight.products_by_night(orders, _spells(run, PRODUCTS))
+    return order_facts(orders, products, labelled.withColumn("customer_type", customer_type()), by_day=True)
+
+
 def _store_kpis(run: Run, orders: DataFrame, first_orders: DataFrame, print_spells: DataFrame) -> None:
     sales_days = fill_empty_days(join_daily(sales_by_day(orders), hindsight.customers_by_night(first_orders)), run.days)
     ad_days = daily_ad_metrics(run.raw.table("ad_responses").where(hindsight.first_night() <= F.col("request_date")))
