@@ -14,6 +14,7 @@ import pytest
 
 from tests.builders import order, payout, print_order, refund, response, utc
 from tests.compare import assert_same_rows, rows_of, stated, texts_of
+from tests.work import measured
 from tillbook.cli import main
 from tillbook.jobs import closing, ingest, kpis, restatement
 from tillbook.jobs.run import Run
@@ -132,3 +133,17 @@ def test_the_field_profile_equals_a_recursive_walk(spark, make_raw, data_root, s
     raw = make_raw(saved_responses=made[source]) if source in made else RawData(spark, str(data_root / "sf0.001"))
     responses = rows_of(raw.table("saved_responses"), "endpoint", "body", "fetched_at", "fetch_seq")
     assert rows_of(response_schema_drift(spark, raw.folder)) == plain_profile(responses)
+
+
+def test_the_reports_around_an_ingest_share_one_screening(make_raw):
+    copies = 5000
+    raw = make_raw(
+        store_orders=[order(1, customer_id=7)] * copies,
+        fulfilment_orders=[print_order("a", link="1")] * copies,
+        saved_responses=[response("orders", {"orders": [order(1, total="25.00", customer_id=7)]})],
+    )
+    with measured(raw.spark) as work:
+        figures = texts_of(reports_after_ingest(raw.spark, raw.folder))
+    assert "customer_lifetime_value 7 revenue 10.00 25.00" in figures
+    # Both tables are read once for their current records, and once for the quarantine.
+    assert 2 * copies <= work.rows_read < 5 * copies

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,12 @@ from tillbook.jobs.ingest import ingest_all
 from tillbook.jobs.kpis import load_daily_kpis
 from tillbook.jobs.run import Run
 from tillbook.operators.changes import in_long_form
+from tillbook.operators.production import FULL_COST
+from tillbook.operators.sales import ORDER_AMOUNTS
 from tillbook.plans import Query, customers, kpis, payouts, sales
 from tillbook.session import concurrently, materialize
-from tillbook.sources.raw import DataDir, WithWarehouse
+from tillbook.sources.raw import DataDir, RawData, WithWarehouse
+from tillbook.sources.records import ORDERS, PRINT_ORDERS
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +32,13 @@ _WATCHED_REPORTS = {
     customers.customer_lifetime_value: ["customer_id"],
 }
 
+# What those reports and the KPI job read of the two large tables.
+_VISIT = ("landing_site", "referring_site", "source_name")
+_REPORTED_COLUMNS = {
+    ORDERS: ("business_date", "customer_id", "created_at", *ORDER_AMOUNTS, "has_refund", "line_items", *_VISIT),
+    PRINT_ORDERS: ("business_date", "shop_id", "store_order_id", *FULL_COST.inputs),
+}
+
 
 def month_end_close(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The postings of every month's close: its own figures, and adjustments for what came late or changed."""
@@ -39,7 +50,8 @@ def month_end_close(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def reports_after_ingest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every figure of five reports on a filled warehouse, before and after the saved responses were ingested."""
     run = Run.backfill(spark, data_dir)
-    folders = WithWarehouse(run.raw.raw_folder, run.warehouse.folder)
+    folders = WithWarehouse(run.raw.raw_folder, run.warehouse.folder, run.raw.screened(_REPORTED_COLUMNS))
+    run = replace(run, raw=RawData(spark, folders))
     before, _ = concurrently(spark, lambda: _figures(spark, folders, "value_before"), lambda: load_daily_kpis(run))
     ingest_all(run, run.raw.table("saved_responses"))
     after, stale = concurrently(
