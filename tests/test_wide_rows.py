@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.builders import order, print_order, response
 from tests.compare import assert_same_rows, texts_of
 from tests.work import measured
-from tillbook.jobs import facts, ingest
+from tillbook.jobs import facts, ingest, kpis
 from tillbook.jobs.run import Run
 from tillbook.operators import selection
+from tillbook.operators.production import PRODUCTION, CostRule
 from tillbook.operators.selection import Selection, with_address
 from tillbook.operators.skew import join_in_order
 from tillbook.plans import loads
@@ -76,3 +77,18 @@ def test_night_after_night_shuffles_each_wide_field_once(wide):
         counts = texts_of(loads.daily_run_sequence(wide.spark, wide.folder), "job_name", "row_count")
     assert {f"{name}_facts {RECORDS}" for name in ("order", "session", "fulfilment")} <= set(counts)
     assert 0 < work.bytes_shuffled < 2.5 * WIDE_BYTES
+
+
+def test_a_backfill_shuffles_each_wide_field_once(wide):
+    with measured(wide.spark) as work:
+        counts = texts_of(loads.nightly_run(wide.spark, wide.folder), "job_name", "row_count")
+    assert {f"{name}_facts {RECORDS}" for name in ("order", "session", "fulfilment")} <= set(counts)
+    assert 0 < work.bytes_shuffled < 2.5 * WIDE_BYTES
+
+
+@pytest.mark.parametrize("costs", [CostRule(), CostRule(False, True, PRODUCTION)], ids=["created", "production"])
+def test_a_backfill_takes_its_daily_costs_from_the_shared_outlines(awkward, costs):
+    alone = replace(Run.backfill(awkward.spark, awkward.folder), costs=costs)
+    shared = kpis.judged_days(replace(alone, shares_orders=True))
+    assert not any("fulfilment_orders" in path for path in shared.inputFiles())
+    assert_same_rows(shared, kpis.judged_days(alone))
