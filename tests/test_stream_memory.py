@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import order
@@ -120,3 +121,17 @@ def test_live_sales_stay_right_while_orders_wander_between_customers_and_days(ma
     job.max_batch_rows, job.compact_every = max_batch_rows, 4
     replay(job, batch_count)
     assert_same_rows(job.result(), stated("stream_corrected_sales", raw.folder))
+
+
+def test_a_replay_deals_each_delivery_out_over_the_cores_and_keeps_one_copy_of_it(make_raw, set_conf, monkeypatch):
+    raw = make_raw(store_orders=[order(n, tags=random.Random(n).randbytes(100).hex()) for n in range(9000)])
+    cores, path = raw.spark.sparkContext.defaultParallelism, raw.path("store_orders")
+    pq.write_table(pq.read_table(path), path, row_group_size=9000 // (3 * cores))
+    set_conf("spark.sql.files.openCostInBytes", 1)
+    job, batches = SessionStream(Run.backfill(raw.spark, raw.folder)), []
+    process = job.process
+    monkeypatch.setattr(job, "process", lambda batch, number: (batches.append(batch.is_cached), process(batch, number)))
+    replay(job)
+    assert len(list(Path(job.inbox).glob("store_orders/*.parquet"))) >= 2 * cores
+    assert batches == [False] * 3
+    assert job.result().count() == 9000

@@ -14,7 +14,7 @@ from tillbook.operators.customers import customer_types_on_arrival
 from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts
-from tillbook.operators.sessions import session_facts
+from tillbook.operators.sessions import session_facts, session_orders
 from tillbook.session import concurrently, materialize
 from tillbook.sinks.folders import MONTH
 from tillbook.sinks.tables import InsertOnlyTable, LoadCounts
@@ -139,7 +139,9 @@ class SessionStream(RememberingStream):
     facts = SESSION_FACTS
 
     def build(self, copies: DataFrame, batch_id: int) -> DataFrame:
-        return session_facts(ORDERS.usable(copies), self.run.shop_domain, keep_lowest=["fetch_seq"])
+        # Attribution is the costly part, so the copies that give no session are dropped first.
+        orders = session_orders(ORDERS.usable(copies), self.run.shop_domain, keep_lowest=["fetch_seq"])
+        return session_facts(orders, self.run.shop_domain, keep_lowest=())
 
 
 class FulfilmentStream(FactStream):

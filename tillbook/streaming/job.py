@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.files import names_in, size_in_bytes
 from tillbook.jobs.run import Run
-from tillbook.session import concurrently, new_work_folder, shuffles_fitted_to
+from tillbook.session import concurrently, materialize, new_work_folder, shuffles_fitted_to
 from tillbook.sinks.tables import LoadCounts, TableSpec
 from tillbook.sources.schemas import RAW_TABLES
 
@@ -45,6 +45,7 @@ class StreamJob(ABC):
     tables: tuple[str, ...]
     revised_tables: tuple[TableSpec, ...] = ()
     compact_every = 100
+    caches_batches = True
 
     def __init__(self, run: Run, inbox: str | None = None) -> None:
         self.run = run
@@ -103,7 +104,7 @@ class StreamJob(ABC):
         """Process one micro-batch."""
         for batch_id, batch in enumerate(self._in_batches(rows), micro_batch * _IDS_PER_MICRO_BATCH):
             try:
-                self.process(batch.persist(), batch_id)
+                self.process(batch.persist() if self.caches_batches else batch, batch_id)
             finally:
                 batch.unpersist()
 
@@ -126,8 +127,11 @@ class StreamJob(ABC):
 
     def quarantine(self, rejects: DataFrame, batch_id: int) -> LoadCounts:
         """Put a batch's rejects aside. Earlier batches have lower ``fetch_seq``, so the scan skips theirs."""
-        table = self.warehouse.quarantine(self.name).narrowed_to(rejects.select("fetch_seq"))
-        return table.load(rejects, self.load_id(batch_id))
+        table = self.warehouse.quarantine(self.name)
+        if table.files.exists():
+            # Looking the rejects up would screen the whole batch twice more.
+            rejects = materialize(rejects)
+        return table.narrowed_to(rejects.select("fetch_seq")).load(rejects, self.load_id(batch_id))
 
     def clock_before(self, batch_id: int) -> datetime | None:
         """Where the job's clock stood before a batch; None until it has been set."""

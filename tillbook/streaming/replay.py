@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from tillbook.operators.copies import arrival_batches
+from tillbook.session import defaults_set
 from tillbook.streaming.job import StreamJob
 
+# Only one task can read a row group. Small ones let all cores share a delivery, however few tasks have written it.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+
 
 def replay(job: StreamJob, batch_count: int = 3) -> None:
     """Deliver the run's raw tables to an unused inbox in order of arrival, one micro-batch at a time.
@@ -17,12 +21,16 @@ def replay(job: StreamJob, batch_count: int = 3) -> None:
     def deliver(number: int) -> None:
         if number < batch_count:
             for name, parts in batches.items():
-                parts[number].write.parquet(f"{job.inbox}/{name}", "append" if number else "errorifexists")
-
-    deliver(0)
-    job.start(alongside=lambda batch_id: deliver(batch_id + 1)).awaitTermination()
-    query = job.start(every="0 seconds", alongside=lambda batch_id: deliver(batch_id + 1))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+                writer = parts[number].write.options(**_SMALL_ROW_GROUPS)
+                writer.parquet(f"{job.inbox}/{name}", "append" if number else "errorifexists")
+
+    # A delivery may lie in just its share of a table's splits, and that share has to fill the cores.
+    splits = {"spark.sql.files.minPartitionNum": batch_count * job.run.spark.sparkContext.defaultParallelism}
+    with defaults_set(job.run.spark, splits):
+        deliver(0)
+        job.start(alongside=lambda batch_id: deliver(batch_id + 1)).awaitTermination()
+        query = job.start(every="0 seconds", alongside=lambda batch_id: deliver(batch_id + 1))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
