@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import order, response, utc
 from tests.compare import assert_same_rows, rows_of, stated, texts_of
+from tests.work import measured
 from tillbook.jobs.run import Run
 from tillbook.operators.copies import arrival_batches
 from tillbook.sinks import layout
@@ -122,17 +123,50 @@ def test_a_backlog_is_worked_off_in_bounded_batches_in_order_of_arrival(awkward,
     job, sizes = ClosedDayStream(Run.backfill(awkward.spark, awkward.folder)), []
     job.max_batch_rows, process = 700, job.process
 
-    def measured(batch, batch_id):
+    def counted(batch, batch_id):
         sizes.append(batch.count())
         process(batch, batch_id)
 
-    monkeypatch.setattr(job, "process", measured)
+    monkeypatch.setattr(job, "process", counted)
     awkward.table("store_orders").repartition(3).write.parquet(f"{job.inbox}/store_orders")
     job.start().awaitTermination()
     assert max(sizes) <= 700 < sum(sizes) == awkward.table("store_orders").count()
     assert_same_rows(job.result(), stated("stream_daily_sales", awkward.folder))
 
 
+def test_closing_days_reads_a_delivery_once_whatever_its_rows(make_raw):
+    # The broken copies are made up for the test.
+    odd = [order(None), order(1, None), order(2, total=None), order(3, fetched_at=None)]
+    twice = [order(4, "2025-08-01T12:00:00Z", fetch_seq=0, fetched_at=utc("2025-08-01 13:00"))] * 2
+    raw = make_raw(store_orders=[*odd, *twice, order(5, "2025-08-01T12:00:00Z"), *map(order, range(10, 2010))])
+    job = ClosedDayStream(Run.backfill(raw.spark, raw.folder))
+    raw.table("store_orders").write.parquet(f"{job.inbox}/store_orders")
+    with measured(raw.spark) as work:
+        job.start().awaitTermination()
+    assert texts_of(job.result(), "date", "order_count") == ["2025-08-01 1"]
+    assert rows_of(job.warehouse.insert_only(LATE_COPIES).read(), "id") == [(5,)]
+    reasons = texts_of(job.warehouse.quarantine(job.name).read(), "reason")
+    assert reasons == ["bad_time", "missing_amount", "missing_id"]
+    # Reading the counted orders back for the closed day is the second pass over 2,000 rows.
+    assert 2000 < work.rows_read < 2.5 * 2000
+
+
+@pytest.mark.parametrize("row_count", [0, 4])
+def test_closing_days_caches_only_the_batch_at_hand(make_raw, monkeypatch, row_count):
+    raw = make_raw(store_orders=[order(n) for n in range(row_count)])
+    job, rows, seen = ClosedDayStream(Run.backfill(raw.spark, raw.folder)), raw.table("store_orders"), []
+    job.max_batch_rows = 2
+
+    def note(batch, batch_id):
+        seen.append(batch)
+        assert {kept for kept in (rows, *seen) if kept.storageLevel.useMemory} == {batch}
+
+    monkeypatch.setattr(job, "process", note)
+    job.work_off(rows, 0)
+    assert seen
+    assert not any(kept.storageLevel.useMemory for kept in (rows, *seen))
+
+
 def test_live_days_follow_late_orders_and_moved_ones(awkward, feed):
     job = LiveSalesStream(Run.backfill(awkward.spark, awkward.folder))
     columns = ("date", "gross_sales", "new_customers", "returning_customers")

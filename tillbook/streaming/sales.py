@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,10 +67,25 @@ class ClosedDayStream(StreamJob):
     name = "closed_day_stream"
     tables = (ORDERS.table,)
     grace = timedelta(hours=48)
+    # Its batches are cached earlier, before they are counted.
+    caches_batches = False
 
     def result(self) -> DataFrame:
         return self.warehouse.insert_only(CLOSED_DAYS).read()
 
+    def _in_batches(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Counting a micro-batch decodes all its columns anyway, so that pass fills the cache for every later step.
+
+        A backlog leaves the cache as soon as it has been cut into pieces.
+        """
+        try:
+            for batch in super()._in_batches(rows.persist()):
+                if batch is not rows:
+                    rows.unpersist()
+                yield batch
+        finally:
+            rows.unpersist()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_id = self.load_id(batch_id)
         before, days = concurrently(
