@@ -48,6 +48,17 @@ def test_a_selection_finds_exactly_its_rows(spark, tmp_path, monkeypatch, set_co
         assert_same_rows(Selection.of(chosen).among(rows), chosen)
 
 
+@pytest.mark.parametrize("max_files, rows_read", [(1, 3000), (2, 2000)])
+def test_a_selection_opens_only_its_own_files(spark, tmp_path, monkeypatch, max_files, rows_read):
+    monkeypatch.setattr(selection, "_MAX_LISTED_FILES", max_files)
+    spark.range(3000, numPartitions=3).write.parquet(folder := f"{tmp_path}/a name to escape, 100%")
+    rows = with_address(spark.read.parquet(folder))
+    chosen = Selection.of(rows.where("id IN (5, 2500)"))
+    with measured(spark) as work:
+        assert texts_of(chosen.among(rows), "id") == ["5", "2500"]
+    assert work.rows_read == rows_read
+
+
 def test_a_join_in_order_equals_the_inner_join_and_splits_a_heavy_day(spark, many_tasks):
     dated = spark.range(4000).withColumn("day", F.greatest(F.col("id") % 100, F.lit(50)))
     rows = dated.where("id % 3 > 0").withColumn("own", -F.col("id"))
@@ -72,6 +83,35 @@ def test_a_load_after_an_ingest_moves_only_the_new_records(wide):
     assert texts_of(run.warehouse.read(layout.ORDER_FACTS), "total_revenue") == ["10.00"] * (RECORDS + 1)
 
 
+def test_new_facts_take_one_scan_and_none_of_the_raw_table_after_an_ingest(wide):
+    run = Run.backfill(wide.spark, wide.folder)
+    with measured(wide.spark) as first:
+        assert facts.load_order_facts(run) == facts.load_fulfilment_facts(run) == LoadCounts(RECORDS)
+    # Each table is read for its outlines, its unusable copies and its new facts.
+    assert 2 * RECORDS < first.rows_read < 2 * 3.5 * RECORDS
+    ingest.ingest_all(run, wide.table("saved_responses").where("fetch_seq = 1"))
+    with measured(wide.spark) as second:
+        assert facts.load_order_facts(replace(run, run_id="again")) == LoadCounts(successful=1, skipped=RECORDS)
+    # Now the third pass is over the stored keys.
+    assert RECORDS < second.rows_read < 3.5 * RECORDS
+
+
+def test_facts_built_by_day_equal_the_plain_ones_on_odd_lines_and_repeated_ids(make_raw):
+    def odd_lines(product):
+        return [None, [], [None], [{"product_id": None}], [{"product_id": product}, None, {"product_id": product}]]
+
+    raw = make_raw(
+        store_orders=[order(None), *(order(n, line_items=lines) for n, lines in [*enumerate(odd_lines(7))] * 2)],
+        store_products=[{"id": 7, "product_type": "Mug", "tags": None}],
+        fulfilment_orders=[print_order(str(n), line_items=lines) for n, lines in [*enumerate(odd_lines("p"))] * 2],
+    )
+    run = Run.backfill(raw.spark, raw.folder)
+    for kind in (facts.ORDER_FACTS, facts.FULFILMENT_FACTS):
+        assert kind.load(run).successful == 5
+        table = run.warehouse.insert_only(kind.table)
+        assert_same_rows(table.read(), kind.build(run).select(table.read().columns))
+
+
 def test_night_after_night_shuffles_each_wide_field_once(wide):
     with measured(wide.spark) as work:
         counts = texts_of(loads.daily_run_sequence(wide.spark, wide.folder), "job_name", "row_count")

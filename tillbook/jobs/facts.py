@@ -14,6 +14,7 @@ from tillbook.operators.customers import with_customer_type
 from tillbook.operators.fulfilment import fulfilment_facts
 from tillbook.operators.orders import order_facts
 from tillbook.operators.payouts import payout_facts, payout_totals
+from tillbook.operators.products import with_bare_lines
 from tillbook.operators.sales import daily_order_summary
 from tillbook.operators.selection import ADDRESS, Selection
 from tillbook.operators.sessions import session_facts, session_id, session_orders
@@ -119,9 +120,20 @@ def _payout_facts(run: Run) -> DataFrame:
     return payout_facts(run.records(PAYOUTS), run.started_at)
 
 
+def chosen_orders(run: Run, selection: Selection) -> DataFrame:
+    """The orders whose facts are to be built, read once, without the fields that no order fact comes from."""
+    unused = ("landing_site", "referring_site", "source_name", "shipping_lines", "refunds", "refund_total")
+    return _read_once(run.in_full(ORDERS, selection).drop(*unused))
+
+
+def _read_once(records: DataFrame) -> DataFrame:
+    """Facts that are built by day go over their records for the products, for the days' borders and for the join."""
+    return materialize(with_bare_lines(records).drop("fetch_seq", "fetched_at"))
+
+
 def _chosen_order_facts(run: Run, selection: Selection) -> DataFrame:
     customer_types = selection.among(with_customer_type(run.outlines(ORDERS)))
-    return order_facts(run.in_full(ORDERS, selection), run.current(PRODUCTS), customer_types, by_day=True)
+    return order_facts(chosen_orders(run, selection), run.current(PRODUCTS), customer_types, by_day=True)
 
 
 def _chosen_session_facts(run: Run, selection: Selection) -> DataFrame:
@@ -129,8 +141,8 @@ def _chosen_session_facts(run: Run, selection: Selection) -> DataFrame:
 
 
 def _chosen_fulfilment_facts(run: Run, selection: Selection) -> DataFrame:
-    catalogue = run.raw.table("fulfilment_catalogue")
-    return fulfilment_facts(run.in_full(PRINT_ORDERS, selection), catalogue, run.shop, by_day=True)
+    chosen = run.shop.only(run.in_full(PRINT_ORDERS, selection)).drop("total_price", "total_shipping", "total_tax")
+    return fulfilment_facts(_read_once(chosen), run.raw.table("fulfilment_catalogue"), run.shop, by_day=True)
 
 
 ORDER_FACTS = Facts(layout.ORDER_FACTS, ORDERS, _order_facts, report="orders", build_chosen=_chosen_order_facts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.days import DayRange
 from tillbook.jobs import kpis
-from tillbook.jobs.facts import FULFILMENT_FACTS, ORDER_FACTS, PAYOUT_FACTS, SESSION_FACTS, Facts
+from tillbook.jobs.facts import FULFILMENT_FACTS, ORDER_FACTS, PAYOUT_FACTS, SESSION_FACTS, Facts, chosen_orders
 from tillbook.jobs.run import Run
 from tillbook.operators import hindsight
 from tillbook.operators.calendar import fill_empty_days, join_daily
@@ -87,7 +87,7 @@ def _outlined_spells(run: Run, kind: RecordKind) -> DataFrame:
 
 
 def _order_facts(run: Run, outlines: DataFrame, first_orders: DataFrame, selection: Selection) -> DataFrame:
-    orders = run.in_full(ORDERS, selection)
+    orders = chosen_orders(run, selection)
     labelled = lookup(selection.among(outlines), first_orders, ["customer_id", "business_date"])
     products = hindsight.products_by_night(orders, _spells(run, PRODUCTS))
     return order_facts(orders, products, labelled.withColumn("customer_type", customer_type()), by_day=True)
@@ -104,7 +104,8 @@ def _store_kpis(run: Run, orders: DataFrame, first_orders: DataFrame, print_spel
 
 def _audit(run: Run, facts: Facts, offered: DataFrame) -> DataFrame:
     """For each night, what became of its records. An unusable copy fails on the first night that sees it."""
-    rejected = facts.own(run, run.raw.copies(facts.source)).where(~facts.source.is_usable)
+    # A copy that one of these nights is the first to see was fetched close to them, so it has been put aside.
+    rejected = facts.own(run, run.unusable(facts.source))
     dated = {
         "stored": run.warehouse.read(facts.table).select("business_date"),
         "offered": offered.select("business_date"),

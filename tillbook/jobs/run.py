@@ -91,8 +91,9 @@ class Run:
         return self._once(f"outlines of {kind.table}", screened)
 
     def in_full(self, kind: RecordKind, selection: Selection) -> DataFrame:
-        """The whole records behind some of the ``outlines``."""
-        return self.raw.chosen(kind, selection, self.warehouse)
+        """The whole records behind some outlines of the run's days. The scan skips what was written far from them."""
+        is_near = kind.written_near(self.days, "written_at") if self.days.bounded else F.lit(True)
+        return self.raw.chosen(kind, selection, self.warehouse).where(is_near)
 
     def history(self) -> CustomerHistory:
         """The warehouse's customer history, brought up to date."""
@@ -113,7 +114,11 @@ class Run:
         return orders.unionByName(self._once("first orders", on_other_days), allowMissingColumns=True)
 
     def quarantine(self, kind: RecordKind) -> DataFrame:
-        """Put a table's unusable copies aside, and return those that count against the run's days.
+        """Put a table's unusable copies aside, and return those that count against the run's days."""
+        return self.unusable(kind).withColumn("date", kind.reject_date).where(self.days.covers("date"))
+
+    def unusable(self, kind: RecordKind) -> DataFrame:
+        """Put a table's unusable copies aside, and return them all.
 
         Jobs that share a source screen it once. An unusable copy may have no readable day, so a run
         over some days puts aside all that were written or fetched close to them.
@@ -129,7 +134,7 @@ class Run:
                 copies = copies.where(reduce(or_, fetched_near, kind.written_near(self.days)))
             unusable = materialize(copies.where(~kind.is_usable))
             table.narrowed_to(unusable.select("fetch_seq")).load(kind.rejects(unusable), self.run_id)
-            return unusable.withColumn("date", kind.reject_date).where(self.days.covers("date"))
+            return unusable
 
         return self._once(f"unusable {kind.table}", put_aside)
 

@@ -18,6 +18,12 @@ def ordered_products() -> Column:
     return F.array_except("line_items.product_id", F.array(F.lit(None).cast("bigint")))
 
 
+def with_bare_lines(orders: DataFrame) -> DataFrame:
+    """Orders or print orders whose ``line_items`` hold nothing but the product id."""
+    lines = F.transform("line_items.product_id", lambda product_id: F.struct(product_id.alias("product_id")))
+    return orders.withColumn("line_items", lines)
+
+
 def product_categories(products: DataFrame) -> DataFrame:
     """Add each product's ``categories``: its type and its trimmed tags."""
     tags = F.transform(F.split(or_default("tags", ""), ", "), trimmed)
